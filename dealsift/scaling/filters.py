@@ -1,0 +1,14 @@
+"""A filter on columns that are costly to compute."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
+    """Like ``where``, but evaluated in place.
+
+    The optimizer pushes an ordinary filter towards the scan and copies into it the expressions behind
+    the columns that it reads. For parsed text that means parsing every row two or more times. Exploding
+    an array of one or no elements keeps the same rows and is left where it stands.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
