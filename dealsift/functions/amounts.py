@@ -9,7 +9,8 @@ from dealsift.functions.numbers import two_decimals
 
 def simplify_amount(written: Column, legacy: bool = False) -> Column:
     """Lower-case an amount and drop its commas and the dot of 'rs.', which the legacy rules keep."""
-    return F.regexp_replace(F.lower(written), "," if legacy else r",|(?<=rs),*\.", "")
+    plain = F.replace(F.lower(written), F.lit(","))
+    return plain if legacy else F.replace(plain, F.lit("rs."), F.lit("rs"))
 
 
 def usd_millions(simplified: Column, crore_rate: float = rules.USD_MN_PER_CRORE, legacy: bool = False) -> Column:

@@ -35,6 +35,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.A)
 _SELF_CLOSED = re.compile(r"""(?:\A|[\s"'])/\Z""")
 _ENTITY = re.compile(r"&(#\w+;?|\w+[;=]?)", re.A)
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{600,};?")
 
 
 class Page:
@@ -70,7 +71,7 @@ class Page:
         self._add_piece(text)
 
     def _add_piece(self, text: str) -> None:
-        if piece := unescape(text).strip():
+        if piece := _decode(text).strip():
             self.pieces.append(piece)
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -112,6 +113,11 @@ class Page:
         found = place < len(elements) and (inside is None or elements[place] < self.ends[inside])
         return elements[place] if found else None
 
+    def is_as_short_as_a_tag(self, element: int) -> bool:
+        start, end, _ = slice(*self.spans[element]).indices(len(self.pieces))
+        # Counting pieces first keeps a page of unclosed tags from being joined once for each of them.
+        return end - start < TAG_LENGTHS.stop and len(self.text(element, " ")) in TAG_LENGTHS
+
     def cards(self, articles_only: bool) -> list[int]:
         """The article elements or, if there are none, the divs and sections with the class of a card."""
         if self.by_tag["article"] or articles_only:
@@ -119,9 +125,14 @@ class Page:
         return self.with_class(sorted(self.by_tag["div"] + self.by_tag["section"]), CARD_CLASS)
 
 
+def _decode(text: str) -> str:
+    """Decode entities. A character number that is too long for Python to convert names no character."""
+    return unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+
+
 def _decode_in_attribute(entity: re.Match) -> str:
     """Decode only whole entities, so that the '&region=' of a query string is not taken for '&reg'."""
-    return unescape(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
+    return _decode(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
 
 
 def read_cards(html: str | None, articles_only: bool = False) -> Iterator[tuple[str | None, ...]]:
@@ -129,7 +140,7 @@ def read_cards(html: str | None, articles_only: bool = False) -> Iterator[tuple[
     page = Page(html)
     by_tag, first, text, attribute = page.by_tag, page.first, page.text, page.attribute
     links = [link for link in by_tag["a"] if attribute(link, "href") is not None]
-    tags = [tag for tag in page.with_class(range(len(page.ends)), TAG_CLASS) if len(text(tag, " ")) in TAG_LENGTHS]
+    tags = list(filter(page.is_as_short_as_a_tag, page.with_class(range(len(page.ends)), TAG_CLASS)))
     metas = [meta for meta in by_tag["meta"] if attribute(meta, "property") == "article:published_time"]
     of_page = (
         text(first(by_tag["title"]), ""),

@@ -17,7 +17,11 @@ RECORDS = "records"
 
 
 def write_snapshots(
-    pages: DataFrame, output: VersionedFolder, roles: Sequence[str] = crawls.SITE_ROLES, label: str | None = None
+    pages: DataFrame,
+    output: VersionedFolder,
+    roles: Sequence[str] = crawls.SITE_ROLES,
+    label: str | None = None,
+    legacy: bool = False,
 ) -> Version:
     """Extract the records of each run from its crawls of these ``roles``, and commit them with a report per run.
 
@@ -26,7 +30,7 @@ def write_snapshots(
     crawled = crawls.in_roles(pages, roles)
     in_browser = F.col("crawl_role") == crawls.BROWSER
     cards = split_cards(crawled.where(in_browser | crawls.is_served()), articles_only=in_browser)
-    records = materialize(extract_records(cards).drop("base_url"))
+    records = materialize(extract_records(cards, legacy).drop("base_url"))
     attempted = materialize(crawls.attempted_pages(crawled, crawls.page_log(crawled, records)))
     with output.commit(label) as version:
         choices = version.write(REPORT, crawls.select_source(crawls.crawl_summary(attempted)))

@@ -34,10 +34,10 @@ class LeadDatabase:
     connections: int = 4
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> "LeadDatabase | None":
+    def from_session(cls, spark: SparkSession, **overrides: str) -> "LeadDatabase | None":
         """The database that the settings ``spark.dealsift.jdbc.url``, ``.table``, ``.user`` and so on name."""
         chosen = {key: value for key, value in spark.conf.getAll.items() if key.startswith(SETTING_PREFIX)}
-        options = {key.removeprefix(SETTING_PREFIX): value for key, value in chosen.items()}
+        options = {key.removeprefix(SETTING_PREFIX): value for key, value in chosen.items()} | overrides
         if "url" not in options:
             return None
         url, table = options.pop("url"), options.pop("table", cls.table)

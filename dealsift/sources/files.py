@@ -28,6 +28,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def has_suffix(spark: SparkSession, path: str, suffix: str) -> bool:
+    """Whether the path, or else the first data file in that folder, has this ending."""
+    if path.endswith(suffix) or not exists(spark, path):
+        return path.endswith(suffix)
+    file_system, location = _locate(spark, path)
+    listing = file_system.listFiles(location, False)
+    while listing.hasNext():
+        name = listing.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return name.endswith(suffix)
+    return False
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. It is an error if the file exists."""
     file_system, location = _locate(spark, path)
