@@ -58,7 +58,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
-        subparser = subparsers.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        subparser = subparsers.add_parser(
+            command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__
+        )
         subparser.set_defaults(command=command)
         for parameter in list(inspect.signature(command).parameters.values())[1:]:
             presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}

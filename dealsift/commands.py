@@ -47,16 +47,22 @@ def scrape(spark: SparkSession, pages: str, output: str, browser: bool = False,
     """Turn each crawl run's fetched pages into its raw JSON snapshot."""
     roles = [crawls.BROWSER] if browser else crawls.SITE_ROLES
     fetched = inputs.fetched_pages(spark, pages)
-    print(scraping.write_snapshots(fetched, VersionedFolder(spark, output), roles, legacy=legacy).path(scraping.RECORDS))
+    print(
+        scraping.write_snapshots(fetched, VersionedFolder(spark, output), roles, legacy=legacy).path(scraping.RECORDS)
+    )
 
 
 def clean(spark: SparkSession, files: str, output: str, legacy: bool = False) -> None:
     """Validate, clean and deduplicate JSON snapshot files into CSV."""
-    version = cleaning.clean_snapshots_to_csv(inputs.snapshot_files(spark, files), VersionedFolder(spark, output), legacy)
+    version = cleaning.clean_snapshots_to_csv(
+        inputs.snapshot_files(spark, files), VersionedFolder(spark, output), legacy
+    )
     print(version.path(cleaning.LEADS))
 
 
-def clean_scraped(spark: SparkSession, snapshots: str, output: str, run_time: datetime | None = None, legacy: bool = False) -> None:
+def clean_scraped(
+    spark: SparkSession, snapshots: str, output: str, run_time: datetime | None = None, legacy: bool = False
+) -> None:
     """Clean and deduplicate the newest output of the scrape command into CSV."""
     records = scraping.read_snapshots(VersionedFolder(spark, snapshots).latest())
     version = cleaning.clean_runs_to_csv(records, VersionedFolder(spark, output), run_time or _now(), legacy)
@@ -77,10 +83,14 @@ def score_by_day(spark: SparkSession, leads: str, output: str) -> None:
 
 def load_leads(spark: SparkSession, lines: str, store: str, run_time: datetime | None = None) -> None:
     """Check scored lines and append the unseen leads, each load whole or not at all."""
-    print(loading.load_lead_table(inputs.staged_lines(spark, lines), Store(spark, store).leads, run_time or _now()).folder)
+    print(
+        loading.load_lead_table(inputs.staged_lines(spark, lines), Store(spark, store).leads, run_time or _now()).folder
+    )
 
 
-def load_archive(spark: SparkSession, files: str, store: str, run_time: datetime | None = None, whole: bool = False) -> None:
+def load_archive(
+    spark: SparkSession, files: str, store: str, run_time: datetime | None = None, whole: bool = False
+) -> None:
     """Merge JSON snapshot files into the archive, field by field."""
     archive = Store(spark, store).archive
     print(loading.upsert_raw_archive(inputs.snapshot_files(spark, files), archive, run_time or _now(), whole).folder)
@@ -89,7 +99,9 @@ def load_archive(spark: SparkSession, files: str, store: str, run_time: datetime
 def load(spark: SparkSession, lines: str, files: str, store: str, run_time: datetime | None = None) -> None:
     """Load the lead table and then the archive, and report what each load and file did."""
     opened = Store(spark, store)
-    loading.load_both_stores(inputs.staged_lines(spark, lines), inputs.snapshot_files(spark, files), opened, run_time or _now())
+    loading.load_both_stores(
+        inputs.staged_lines(spark, lines), inputs.snapshot_files(spark, files), opened, run_time or _now()
+    )
     print(opened.reports.latest().folder)
 
 
@@ -229,7 +241,9 @@ def stream_articles(
     """Emit each article on arriving pages that the lead table lacks, once."""
     arriving = stream_parquet(spark, pages, schemas.FETCHED_PAGES, files_per_batch)
     articles = ingest.article_table(spark, output)
-    ingest.emit_new_articles(arriving, Store(spark, store).leads.read(), articles, checkpoint, interval).awaitTermination()
+    ingest.emit_new_articles(
+        arriving, Store(spark, store).leads.read(), articles, checkpoint, interval
+    ).awaitTermination()
 
 
 def stream_monitor(
@@ -287,7 +301,9 @@ def _arriving_snapshots(spark: SparkSession, path: str, json_folder: bool, files
 def _print_json(rows: DataFrame) -> int:
     """Print a short result as JSON Lines, and return its number of rows."""
     printed = 0
-    for printed, row in enumerate(rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator(), 1):
+    for printed, row in enumerate(
+        rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator(), 1
+    ):
         print(row[0])
     return printed
 

@@ -19,9 +19,10 @@ def usd_millions(simplified: Column, crore_rate: float = rules.USD_MN_PER_CRORE,
     Dollars are millions unless marked as billions, and rupees are crores. Lakhs and other currencies
     give null. The legacy rules do not know 'usd' and find rupees in any 'rs', as in 'dollars'.
     """
-    dollars, rupees = (r"\$", "₹|inr|rs") if legacy else (r"\$|usd", r"₹|inr|(?<!\p{L})rs")
-    in_crores = simplified.contains("cr") | ~simplified.contains("lakh")
-    rate = F.when(simplified.rlike(dollars), F.when(simplified.rlike("bn|billion"), 1000.0).otherwise(1.0))
-    rate = rate.when(simplified.rlike(rupees) & in_crores, crore_rate)
+    has = simplified.contains
+    dollars = has("$") if legacy else has("$") | has("usd")
+    rupees = has("₹") | has("inr") | (has("rs") if legacy else simplified.rlike(r"(?<!\p{L})rs"))
+    rate = F.when(dollars, F.when(has("bn") | has("billion"), 1000.0).otherwise(1.0))
+    rate = rate.when(rupees & (has("cr") | ~has("lakh")), crore_rate)
     number = F.regexp_substr(simplified, F.lit("[0-9.]+")).try_cast("double")
     return two_decimals(rate * number).try_cast("double")

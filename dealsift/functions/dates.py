@@ -21,16 +21,11 @@ _TIME = "(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]"
 _OFFSET = "(?:Z|[+-](?:[01][0-9]|2[0-3]):?[0-5][0-9])"
 _GAP = r"\p{IsWhite_Space}"
 
-# The ways in which the news writes a date. A date with slashes is day-first wherever that is possible.
-_NUMERIC_FORMS = (
-    f"{_YEAR}-{_MONTH}-{_DAY}(?:T{_TIME}{_OFFSET}?)?",
-    f"{_DAY}/{_MONTH}/{_YEAR}",
-    f"{_MONTH}/{_DAY}/{_YEAR}",
-)
-_NAMED_FORMS = (
-    f"{_MONTH_NAME}{_GAP}+{_DAY},{_GAP}+{_YEAR}",
-    f"{_DAY}{_GAP}+{_MONTH_NAME}{_GAP}+{_YEAR}",
-)
+# The ways in which the news writes a date.
+_YEAR_FIRST = f"{_YEAR}-{_MONTH}-{_DAY}(?:T{_TIME}{_OFFSET}?)?"
+_DAY_FIRST, _MONTH_FIRST = f"{_DAY}/{_MONTH}/{_YEAR}", f"{_MONTH}/{_DAY}/{_YEAR}"
+_NAMED_MONTH_FIRST = f"{_MONTH_NAME}{_GAP}++{_DAY},{_GAP}++{_YEAR}"
+_NAMED_DAY_FIRST = f"{_DAY}{_GAP}++{_MONTH_NAME}{_GAP}++{_YEAR}"
 
 _ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
@@ -53,22 +48,30 @@ def whole_seconds(moment: Column) -> Column:
 def read_news_date(text: Column) -> Column:
     """The date in any of the forms that news sites use, in any case; null if it is none or no real day.
 
-    The day is taken as written: a time and an offset are checked but never move it.
+    The day is taken as written: a time and an offset are checked but never move it. A date with slashes is
+    day-first wherever that is possible.
     """
 
     def whole(form: str) -> str:
-        return rf"(?i)\A{_GAP}*+{form}{_GAP}*+\z"
+        return rf"(?is)\A{_GAP}*+{form}{_GAP}*+\z"
 
-    def numeric(pattern: str) -> Column:
-        return F.regexp_replace(text, pattern, "${year}-${month}-${day}")
+    def as_iso(form: str, month: str = "${month}") -> Column:
+        """Year, month and day joined by dashes; all are empty if the text has another form."""
+        return F.regexp_replace(text, rf"{whole(form)}|\A.*", "${year}-" + month + "-${day}")
 
-    def named(pattern: str) -> Column:
+    def named_as_iso(form: str) -> Column:
         short_names = F.lit(",".join(month[:3] for month in MONTHS))
         month = F.find_in_set(F.lower(F.regexp_extract(text, "[A-Za-z]{3}", 0)), short_names)
-        return F.replace(F.regexp_replace(text, pattern, "${year}-M-${day}"), F.lit("M"), month.cast("string"))
-
-    forms = [(whole(form), numeric) for form in _NUMERIC_FORMS] + [(whole(form), named) for form in _NAMED_FORMS]
-    return first_that_applies((text.rlike(pattern), to_iso(pattern)) for pattern, to_iso in forms).try_cast("date")
+        return F.replace(as_iso(form, "M"), F.lit("M"), month.cast("string"))
+
+    # Punctuation tells the forms apart, so that most texts meet only one pattern.
+    cases = [
+        (text.contains("-"), as_iso(_YEAR_FIRST)),
+        (text.contains("/"), F.when(text.rlike(whole(_DAY_FIRST)), as_iso(_DAY_FIRST)).otherwise(as_iso(_MONTH_FIRST))),
+        (text.rlike(whole(_NAMED_MONTH_FIRST)), named_as_iso(_NAMED_MONTH_FIRST)),
+        (text.rlike(whole(_NAMED_DAY_FIRST)), named_as_iso(_NAMED_DAY_FIRST)),
+    ]
+    return F.nullif(first_that_applies(cases), F.lit("--")).try_cast("date")
 
 
 def read_iso_date(text: Column) -> Column:

@@ -1,11 +1,11 @@
 """Schemaless JSON, parsed on the JVM through Spark's variant type.
 
-A *document* is a column of type ``map<string, struct<json_type, text>>`` with one entry per top-level
-field of a JSON object. It tells an absent field from a null one. ``text`` is a string's content, null
-for JSON null, and otherwise the value's JSON without optional white space and with sorted keys.
+A *document* is a column of type ``map<string, variant>`` with one entry per top-level field of a JSON object.
+It tells an absent field from a null one. Read its values with ``value_text`` and ``value_type``.
 
 The variant type spells numbers anew (5.0 becomes 5, 1e7 becomes 1.0E7), which an archive must not do.
-So numbers pass through it as strings that start with a Unicode noncharacter, and come out as written.
+So where a text may hold such a number, its numbers pass through as strings that start with a Unicode
+noncharacter, and come out as written.
 """
 
 from collections.abc import Sequence
@@ -13,17 +13,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dealsift.functions.text import first_that_applies
+from dealsift.functions.text import first_that_applies, non_empty
 
 _MARK = "\ufdd0"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_NO_PLAIN_INTEGER = r"[0-9](?:[0-9]{18}|(?:\.[0-9]++|[eE][+-]?[0-9]++|(?<=-0))\s*+[,\]}])"
 _UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})(?=\s*+[,\]}}])'
+_MARKED_NUMBER = rf'\A{_MARK}({_NUMBER})\z|"{_MARK}({_NUMBER})"'
 
 
 def parse_json(text: Column) -> Column:
     """The first JSON value in the text as a variant for ``as_document``; null if it is malformed."""
-    return F.try_parse_json(F.regexp_replace(text, _UP_TO_NEXT_NUMBER, f'$1"{_MARK}$2"'))
+    marked = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, f'$1"{_MARK}$2"')
+    return F.try_parse_json(F.when(text.rlike(_NO_PLAIN_INTEGER), marked).otherwise(text))
 
 
 def parse_sealed(text: Column) -> Column:
@@ -47,9 +50,7 @@ def sealed_array(sealed: Column) -> Column:
 
 def as_document(value: Column) -> Column:
     """The document of a parsed value, or null if it is no JSON object."""
-    fields = F.try_variant_get(value, "$", "map<string,variant>")
-    typed = F.transform_values(fields, lambda _, field: _entry(F.schema_of_variant(field), field.cast("string")))
-    return F.transform_values(typed, lambda _, field: _unmarked(field["json_type"], field["text"]))
+    return F.try_variant_get(value, "$", "map<string,variant>")
 
 
 def read_document(text: Column) -> Column:
@@ -59,47 +60,50 @@ def read_document(text: Column) -> Column:
 
 def document_of(names: Sequence[str]) -> Column:
     """The document made of these string columns. A null column gives an explicit null."""
-    entries = [_entry(F.when(F.isnull(name), "null").otherwise("string"), F.col(name)) for name in names]
-    return F.map_from_arrays(F.lit(list(names)), F.array(*entries))
+    return as_document(F.to_variant_object(F.struct(*names)))
+
+
+def value_text(value: Column) -> Column:
+    """A string's content, null for JSON null, else the JSON without optional white space and with sorted keys."""
+    text = value.cast("string")
+    return F.when(text.contains(_MARK), F.regexp_replace(text, _MARKED_NUMBER, "$1$2")).otherwise(text)
+
+
+def value_type(value: Column) -> Column:
+    """string, number, boolean, array, object or 'null'."""
+    kind, text = F.schema_of_variant(value), value.cast("string")
+    is_number = text.startswith(_MARK) & text.rlike(rf"\A{_MARK}{_NUMBER}\z")
+    cases = [
+        (kind == "STRING", F.when(is_number, "number").otherwise("string")),
+        (kind == "VOID", "null"),
+        (kind == "BOOLEAN", "boolean"),
+        (kind.startswith("ARRAY"), "array"),
+        (kind.startswith("OBJECT"), "object"),
+    ]
+    return first_that_applies(cases, "number")
 
 
 def field_texts(document: str, names: Sequence[str]) -> list[Column]:
     """One column per name, with the text of that field; null if it is absent or null."""
-    return [F.col(document)[name]["text"].alias(name) for name in names]
+    return [value_text(F.col(document)[name]).alias(name) for name in names]
 
 
 def document_url(document: Column) -> Column:
     """The document's ``article_url`` if that is a non-empty string, else null."""
     url = document["article_url"]
-    return F.when((url["json_type"] == "string") & (url["text"] != ""), url["text"])
+    return non_empty(F.when(value_type(url) == "string", url.cast("string")))
 
 
-def json_member(name: Column, entry: Column) -> Column:
-    """One entry of a document as JSON text: ``"name":value``."""
-    value = F.when(entry["json_type"] == "string", _quoted(entry["text"])).otherwise(entry["text"])
-    return F.concat(_quoted(name), F.lit(":"), F.coalesce(value, F.lit("null")))
+def json_member(name: Column, text: Column, is_string: Column) -> Column:
+    """A field as JSON, ``"name":value``, from its ``value_text``."""
+    value = F.when(is_string, _quoted(text)).otherwise(F.coalesce(text, F.lit("null")))
+    return F.concat(_quoted(name), F.lit(":"), value)
 
 
 def _seal(text: Column) -> Column:
     return F.hex(F.xxhash64(text))
 
 
-def _entry(json_type: Column | str, text: Column) -> Column:
-    return F.struct(F.lit(json_type).alias("json_type"), text.alias("text"))
-
-
-def _unmarked(variant_type: Column, text: Column) -> Column:
-    nested = F.regexp_replace(text, f'"{_MARK}({_NUMBER})"', "$1")
-    cases = [
-        (text.startswith(_MARK) & text.rlike(rf"\A.{_NUMBER}\z"), _entry("number", F.substr(text, F.lit(2)))),
-        (variant_type == "STRING", _entry("string", text)),
-        (variant_type == "VOID", _entry("null", text)),
-        (variant_type == "BOOLEAN", _entry("boolean", text)),
-        (variant_type.startswith("ARRAY"), _entry("array", nested)),
-    ]
-    return first_that_applies(cases, _entry("object", nested))
-
-
 def _quoted(text: Column) -> Column:
     plain = F.concat(F.lit('"'), text, F.lit('"'))
     return F.when(text.rlike(r'["\\\x00-\x1f]'), F.to_json(text.cast("variant"))).otherwise(plain)

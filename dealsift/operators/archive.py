@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dealsift.functions import documents
 from dealsift.functions.dates import wall_clock
 from dealsift.functions.text import first_that_applies, non_empty
-from dealsift.scaling.filters import keep_where
+from dealsift.scaling.barriers import keep_where, method_break
 from dealsift.scaling.ordering import with_previous
 from dealsift.scaling.sizing import use_all_cores
 from dealsift.scaling.skew import first_per_key
@@ -21,6 +21,7 @@ from dealsift.schemas import FIELD_ORIGIN, RAW_FIELDS
 from dealsift.sources.scratch import materialize
 
 RECORD_ORDER = tuple(FIELD_ORIGIN.names)
+FIELD_VERSION = ("article_url", "field", "value", "is_string", "origin")
 # The archive keeps this time beside the document, so a field of the same name is never stored.
 RESERVED_FIELD = "loaded_at"
 
@@ -39,7 +40,7 @@ def accepted_records(records: DataFrame) -> DataFrame:
 
 
 def archive_fields(archive: DataFrame) -> DataFrame:
-    """One row per document and ``field``, with its ``entry`` and the ``origin`` record, where that is known."""
+    """One row per document and ``field``, with its ``value`` as text and the ``origin`` record, where that is known."""
     fields = _fields(archive, documents.read_document(F.col("doc"))).drop("doc")
     origin = F.col("origins")[F.col("field")] if "origins" in archive.columns else F.lit(None).cast(FIELD_ORIGIN)
     return fields.withColumn("origin", origin).drop("origins")
@@ -49,7 +50,7 @@ def archived_records(archive: DataFrame, names: Sequence[str] = RAW_FIELDS) -> D
     """The documents as raw records, under the archive's own ``article_url`` and with ``loaded_at``."""
     parsed = use_all_cores(archive, "article_url").withColumn("document", documents.read_document(F.col("doc")))
     fields = documents.field_texts("document", [name for name in names if name != "article_url"])
-    return parsed.select("article_url", "loaded_at", *fields)
+    return method_break(parsed.select("article_url", "loaded_at", *fields))
 
 
 def merged_documents(archive: DataFrame, records: DataFrame, run_time: datetime | None = None) -> DataFrame:
@@ -65,12 +66,13 @@ def merged_documents(archive: DataFrame, records: DataFrame, run_time: datetime
     """
     accepted = accepted_records(records)
     touched = archive.join(accepted.select("article_url").distinct(), "article_url", "left_semi")
-    stored = archive_fields(touched).select("article_url", "field", "entry", "origin", F.lit(False).alias("on_top"))
+    stored = archive_fields(touched).select(*FIELD_VERSION, F.lit(False).alias("on_top"))
     incoming = _record_fields(accepted).withColumn("on_top", F.lit(run_time is not None))
-    last = F.max(F.struct("on_top", "origin", "entry")).alias("last")
+    last = F.max(F.struct("on_top", "origin", "value", "is_string")).alias("last")
     winners = stored.unionByName(incoming).groupBy("article_url", "field").agg(last)
 
-    members = F.sort_array(F.collect_list(documents.json_member(F.col("field"), F.col("last.entry"))))
+    member = documents.json_member(F.col("field"), F.col("last.value"), F.col("last.is_string"))
+    members = F.sort_array(F.collect_list(member))
     known_origin = F.when(F.isnotnull("last.origin"), F.struct("field", "last.origin"))
     return winners.groupBy("article_url").agg(
         F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")).alias("doc"),
@@ -84,7 +86,7 @@ def change_history(archive: DataFrame, records: DataFrame) -> DataFrame:
     incoming = materialize(_record_fields(accepted_records(records)))
     touched = archive.join(incoming.select("article_url").distinct(), "article_url", "left_semi")
     versions = incoming.unionByName(archive_fields(touched).select(*incoming.columns))
-    versions = versions.select("article_url", "field", "origin.*", F.col("entry.text").alias("value"))
+    versions = versions.select("article_url", "field", "origin.*", "value")
     paired = with_previous(versions, ["article_url", "field"], RECORD_ORDER, "value", "previous")
     changed = paired.where(F.isnotnull("previous") & ~F.col("previous.value").eqNullSafe(F.col("value")))
     values = F.col("previous.value").alias("old_value"), F.col("value").alias("new_value")
@@ -95,10 +97,10 @@ def field_profile(archive: DataFrame) -> DataFrame:
     """Per field name and JSON type: how many documents hold it, since when, and whether it is expected."""
     entries = F.explode(documents.read_document(F.col("doc"))).alias("field", "entry")
     fields = use_all_cores(archive, "article_url").select("loaded_at", entries)
-    return fields.groupBy("field", "entry.json_type").agg(
+    return fields.groupBy("field", documents.value_type(F.col("entry")).alias("json_type")).agg(
         F.count("*").alias("documents"),
         (F.count("*") / archive.agg(F.count("*")).scalar()).alias("share"),
-        F.count_if(F.col("entry.text") == "").alias("empty_strings"),
+        F.count_if(documents.value_text(F.col("entry")) == "").alias("empty_strings"),
         F.min("loaded_at").alias("first_loaded"),
         F.max("loaded_at").alias("last_loaded"),
         F.col("field").isin(*RAW_FIELDS).alias("is_expected"),
@@ -114,18 +116,26 @@ def reconcile(leads: DataFrame, archive: DataFrame) -> DataFrame:
 
     def differs(field: str, column: str) -> Column:
         text = non_empty(F.col("raw")[field])
-        return F.when(F.isnotnull("id") & F.isnotnull("raw"), text.isNotNull() & ~text.eqNullSafe(F.col("lead")[column]))
+        return F.when(
+            F.isnotnull("id") & F.isnotnull("raw"), text.isNotNull() & ~text.eqNullSafe(F.col("lead")[column])
+        )
 
     compared = both.withColumns({flag: differs(*pair) for flag, pair in COMPARED_FIELDS.items()})
-    cases = [(F.isnull("raw"), "lead_only"), (F.isnull("id"), "archive_only"), (F.greatest(*COMPARED_FIELDS), "changed")]
+    cases = [
+        (F.isnull("raw"), "lead_only"),
+        (F.isnull("id"), "archive_only"),
+        (F.greatest(*COMPARED_FIELDS), "changed"),
+    ]
     status = first_that_applies(cases, "same").alias("status")
     return compared.select("article_url", F.col("id").alias("lead_id"), status, *COMPARED_FIELDS)
 
 
 def _fields(rows: DataFrame, document: Column) -> DataFrame:
-    return rows.select("*", F.explode(document).alias("field", "entry")).where(F.col("field") != RESERVED_FIELD)
+    entries = rows.select("*", F.explode(document).alias("field", "entry")).where(F.col("field") != RESERVED_FIELD)
+    entry = F.col("entry")
+    read = {"value": documents.value_text(entry), "is_string": documents.value_type(entry) == "string"}
+    return entries.withColumns(read).drop("entry")
 
 
 def _record_fields(accepted: DataFrame) -> DataFrame:
-    fields = _fields(accepted, F.col("document"))
-    return fields.select("article_url", "field", "entry", F.struct(*RECORD_ORDER).alias("origin"))
+    return _fields(accepted.withColumn("origin", F.struct(*RECORD_ORDER)), F.col("document")).select(*FIELD_VERSION)

@@ -13,7 +13,7 @@ from dealsift import rules, schemas
 from dealsift.functions import amounts, categories, dates
 from dealsift.functions.numbers import two_decimals
 from dealsift.functions.text import non_empty, or_default, strip
-from dealsift.scaling.filters import keep_where
+from dealsift.scaling.barriers import keep_where, method_break
 from dealsift.scaling.skew import first_per_key, skew_join
 from dealsift.sources.scratch import materialize
 from dealsift.sources.tables import conform_schema
@@ -70,7 +70,10 @@ def fill_missing(records: DataFrame) -> DataFrame:
     """Make empty strings null, and then give name, funding stage, investors and city their placeholders."""
     text_columns = [name for name, data_type in records.dtypes if data_type == "string"]
     return records.withColumns(
-        {name: or_default(name, PLACEHOLDERS[name]) if name in PLACEHOLDERS else non_empty(name) for name in text_columns}
+        {
+            name: or_default(name, PLACEHOLDERS[name]) if name in PLACEHOLDERS else non_empty(name)
+            for name in text_columns
+        }
     )
 
 
@@ -100,7 +103,9 @@ def add_recency(records: DataFrame, run_time: datetime | Column) -> DataFrame:
 
 def assign_ids(records: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Add ``id``, a hash of the ``identity`` columns. Unlike a random id, a retry gives the same one."""
-    return records.withColumn("id", F.sha2(F.to_json(F.array(*[F.col(name).cast("string") for name in identity])), 256))
+    texts = [F.col(name).cast("string") for name in identity]
+    # With their lengths in front, no two different rows of values join to the same text.
+    return records.withColumn("id", F.sha2(F.concat_ws(" ", *map(F.octet_length, texts), *texts), 256))
 
 
 def clean_records(
@@ -170,6 +175,6 @@ def legacy_rule_differences(raw: DataFrame) -> DataFrame:
         simple = F.when(is_amount, amounts.simplify_amount(F.col("raw_value"), legacy)).otherwise(F.lower("raw_value"))
         amount = two_decimals(amounts.usd_millions(text, legacy=legacy))
         reading = F.when(is_amount, amount).otherwise(categories.sector_category(text, legacy=legacy))
-        counted = counted.withColumn("_text", simple).withColumn(name, reading)
+        counted = method_break(counted).withColumn("_text", simple).withColumn(name, reading)
     differing = keep_where(counted, ~F.col("legacy_value").eqNullSafe(F.col("current_value")))
     return differing.select("field", "raw_value", "legacy_value", "current_value", "records")

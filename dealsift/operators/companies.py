@@ -11,7 +11,7 @@ from dealsift import rules
 from dealsift.functions.names import company_key
 from dealsift.functions.numbers import or_zero
 from dealsift.functions.text import or_default
-from dealsift.scaling.filters import keep_where
+from dealsift.scaling.barriers import keep_where
 from dealsift.scaling.ordering import exact_medians
 from dealsift.scaling.skew import first_per_key, skew_join
 from dealsift.sources.scratch import materialize
@@ -78,7 +78,9 @@ def match_to_history(new: DataFrame, stored: DataFrame) -> DataFrame:
     timeline = known.unionByName(asked, allowMissingColumns=True).withColumns(
         {"earlier_leads": F.sum("leads").over(so_far), "previous": F.last("deal", ignorenulls=True).over(so_far)}
     )
-    answers = timeline.where(F.isnull("leads") & F.isnotnull("previous")).select(*COMPANY_DAY, "earlier_leads", "previous")
+    answers = timeline.where(F.isnull("leads") & F.isnotnull("previous")).select(
+        *COMPANY_DAY, "earlier_leads", "previous"
+    )
     return skew_join(asking, answers, COMPANY_DAY, "left", row_key=["id"]).select(
         "id",
         or_zero("earlier_leads").alias("earlier_leads"),

@@ -25,7 +25,12 @@ LISTS = {
     "funding_trend": ("date_published", "total_funding"),
     "priority_distribution": ("priority", "count"),
 }
-OPTION_LISTS = {"sector": "sectors", "funding_round": "funding_rounds", "city": "cities", "lead_priority": "lead_priorities"}
+OPTION_LISTS = {
+    "sector": "sectors",
+    "funding_round": "funding_rounds",
+    "city": "cities",
+    "lead_priority": "lead_priorities",
+}
 
 
 def lead_sums() -> list[Column]:
@@ -49,7 +54,9 @@ def headline_figures() -> list[Column]:
     ]
 
 
-def sums_by_dimension(leads: DataFrame, dimensions: Sequence[Column | str] = DIMENSIONS, as_of: date | None = None) -> DataFrame:
+def sums_by_dimension(
+    leads: DataFrame, dimensions: Sequence[Column | str] = DIMENSIONS, as_of: date | None = None
+) -> DataFrame:
     """``SUMS`` per ``dimension`` and ``label``, its value as text, from one scan. Works on streams.
 
     Leads are new by their stored age, unless that is to be recomputed ``as_of`` a date.

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from dealsift import rules
 from dealsift.functions import card_fields
 from dealsift.functions.markup import CARD_COLUMNS
-from dealsift.functions.text import first_that_applies, non_empty
+from dealsift.functions.text import first_that_applies
+from dealsift.scaling.barriers import method_break
 from dealsift.schemas import RAW_FIELDS
 
 # Where markup may give a card's date, best first, with the column of ``split_cards`` that holds it.
@@ -85,6 +86,7 @@ def extract_records(cards: DataFrame, legacy: bool = False) -> DataFrame:
         .transform(extract_rounds, () if legacy else rules.FUNDING_ROUNDS)
         .transform(extract_cities, () if legacy else rules.CITIES)
         .transform(extract_investors, legacy)
+        .transform(method_break)
         .transform(extract_dates, not legacy)
         .transform(resolve_urls)
         .transform(extract_sectors)
@@ -94,21 +96,26 @@ def extract_records(cards: DataFrame, legacy: bool = False) -> DataFrame:
 
 def legacy_differences(cards: DataFrame) -> DataFrame:
     """Per site and field that the legacy rules affect: the ``cards``, and the ``differing`` ones among them."""
-    text, lowered = F.col("card_text"), F.lower("card_text")
-    current = extract_dates(extract_investors(extract_cities(extract_rounds(extract_amounts(cards)))))
+    legacy = extract_investors(extract_amounts(cards, legacy=True), legacy=True)
+    legacy = legacy.withColumnsRenamed({"funding_amount": "legacy_amount", "investor_names": "legacy_investors"})
+    current = extract_investors(extract_cities(extract_rounds(extract_amounts(method_break(legacy)))))
+    current = extract_dates(method_break(current))
     differs = {
-        "funding_amount": F.col("funding_amount") != card_fields.money_mention(text, legacy=True),
+        "funding_amount": F.col("funding_amount") != F.col("legacy_amount"),
         "funding_round": F.col("funding_round") != rules.UNDISCLOSED,
-        "investor_names": F.col("investor_names") != card_fields.named_investors(text, lowered, legacy=True),
+        "investor_names": F.col("investor_names") != F.col("legacy_investors"),
         "city": F.col("city") != rules.UNKNOWN,
         "date_published": F.col("found_in") == "text",
     }
     counts = current.groupBy("source").agg(
         F.count("*").alias("cards"), *[F.count_if(flag).alias(name) for name, flag in differs.items()]
     )
-    return counts.unpivot(["source", "cards"], list(differs), "field", "differing").select("source", "field", "cards", "differing")
+    return counts.unpivot(["source", "cards"], list(differs), "field", "differing").select(
+        "source", "field", "cards", "differing"
+    )
 
 
 def _from_lowered_text(cards: DataFrame, name: str, value: Column) -> DataFrame:
     """Add ``value``, which reads the lower-cased text many times. A column of its own lowers it once."""
-    return cards.withColumn("_lowered", F.lower("card_text")).withColumn(name, value).drop("_lowered")
+    lowered = method_break(cards).withColumn("_lowered", F.lower("card_text"))
+    return lowered.withColumn(name, value).drop("_lowered")

@@ -111,4 +111,6 @@ def feature_drift(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _one_hot(value: Column, levels: tuple[str, ...]) -> Column:
-    return F.transform(F.lit(list(levels)).cast("array<string>"), lambda level: (level == value).cast("double"))
+    """Zeros with a one at the value's place. An unknown value has place 0, which is cut off."""
+    place = F.array_position(F.lit(list(levels)).cast("array<string>"), value).cast("int")
+    return F.slice(F.array_insert(F.array_repeat(F.lit(0.0), len(levels)), place + 1, 1.0), 2, len(levels))

@@ -72,7 +72,9 @@ def syndicates(leads: DataFrame, min_deals: int = MIN_SYNDICATE_DEALS) -> DataFr
     ends = both_directions(links).unionByName(everyone, allowMissingColumns=True)
     investors = ends.groupBy(F.col("node").alias("investor")).agg(F.count("partner").alias("links"))
     grouped = label_clusters(investors, "investor", links, "investor")
-    return grouped.select("investor", F.col("cluster_id").alias("syndicate"), F.col("cluster_size").alias("members"), "links")
+    return grouped.select(
+        "investor", F.col("cluster_id").alias("syndicate"), F.col("cluster_size").alias("members"), "links"
+    )
 
 
 def influence(leads: DataFrame, steps: int = INFLUENCE_STEPS) -> DataFrame:

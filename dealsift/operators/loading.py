@@ -52,12 +52,12 @@ def length_violations(leads: DataFrame, place: Sequence[str]) -> DataFrame:
 
 def accepted_batches(rows: DataFrame, violations: DataFrame, batch: Sequence[str], row_key: Sequence[str]) -> DataFrame:
     """The rows of the batches without a violation: a batch is loaded whole or not at all."""
-    return skew_join(rows, violations.select(*batch).distinct(), batch, "left_anti", row_key=row_key)
+    return skew_join(rows, violations.select(*batch), batch, "left_anti", row_key=row_key)
 
 
 def rejected_batches(rows: DataFrame, violations: DataFrame, batch: Sequence[str], row_key: Sequence[str]) -> DataFrame:
     """All rows of the batches with a violation."""
-    return skew_join(rows, violations.select(*batch).distinct(), batch, "left_semi", row_key=row_key)
+    return skew_join(rows, violations.select(*batch), batch, "left_semi", row_key=row_key)
 
 
 def new_leads(candidates: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -67,9 +67,10 @@ def new_leads(candidates: DataFrame, stored: DataFrame, order: Sequence[str]) ->
     with the same id must have the same URL, which ``check_constraints`` and ``assign_ids`` both ensure.
     """
     identity = F.coalesce(F.concat(F.lit("url "), "article_url"), F.concat(F.lit("id "), "id"))
-    firsts = first_per_key(candidates.withColumn("_identity", identity), ["_identity"], order)
-    unseen = not_in_table(firsts, stored.withColumn("_identity", identity), "_identity")
-    return not_in_table(unseen, stored, "id").select(*candidates.columns)
+    identified = candidates.withColumn("_identity", identity)
+    firsts = first_per_key(identified, ["_identity"], order)
+    unseen = not_in_table(firsts, stored.withColumn("_identity", identity), "_identity", drawn_from=identified)
+    return not_in_table(unseen, stored, "id", drawn_from=candidates).select(*candidates.columns)
 
 
 def load_report(rows: DataFrame, violations: DataFrame, inserted: DataFrame, batch: Sequence[str]) -> DataFrame:
@@ -88,7 +89,9 @@ def _number(name: str) -> Column:
 
 
 def _length_checks() -> list[Check]:
-    return [(name, "too_long", F.length(F.col(name).cast("string")) > limit) for name, limit in rules.LENGTH_LIMITS.items()]
+    return [
+        (name, "too_long", F.length(F.col(name).cast("string")) > limit) for name, limit in rules.LENGTH_LIMITS.items()
+    ]
 
 
 def _violations(rows: DataFrame, place: Sequence[str], checks: Sequence[Check]) -> DataFrame:

@@ -52,7 +52,9 @@ def group_deals(raw: DataFrame, max_days: int = MAX_DAYS_APART, tolerance: float
     """
     reports = materialize(with_group_leader(materialize(_reports(raw, tolerance)), "cell", "record_id", "node"))
     edges = _amount_links(reports, max_days, tolerance).unionByName(_investor_links(reports, max_days))
-    shown = reports.select("record_id", "source", "startup_name", "cell.company", "date_published", "funding_amount_usd_mn", "node")
+    shown = reports.select(
+        "record_id", "source", "startup_name", "cell.company", "date_published", "funding_amount_usd_mn", "node"
+    )
     deals = label_clusters(shown, "node", edges, "record_id")
     return deals.select(F.col("cluster_id").alias("deal_id"), *shown.drop("node").columns)
 
@@ -99,14 +101,18 @@ def _stages_agree(other: Column) -> Column:
 def _amount_links(reports: DataFrame, max_days: int, tolerance: float) -> DataFrame:
     """Edges between cells of the same or adjacent bands whose nearest amounts are within the tolerance."""
     amount = F.col("funding_amount_usd_mn")
-    cells = reports.where(F.isnotnull("cell.band")).groupBy("node", "cell.company", "cell.day", "cell.stage", "cell.band")
+    cells = reports.where(F.isnotnull("cell.band")).groupBy(
+        "node", "cell.company", "cell.day", "cell.stage", "cell.band"
+    )
     cells = cells.agg(F.min(amount).alias("low"), F.max(amount).alias("high"))
     in_lanes = cells.withColumn("lane", F.explode(F.array("band", F.col("band") + 1)))
     recent = Window.partitionBy("company", "lane").orderBy("day").rangeBetween(-max_days, 0)
     near = in_lanes.withColumn("others", F.collect_list(F.struct("node", "stage", "low", "high")).over(recent))
     near = near.withColumn("other", F.explode("others"))
     close = F.greatest("low", "other.low") <= F.least("high", "other.high") * (1 + tolerance)
-    return near.where(close & _stages_agree(F.col("other"))).select(F.col("node").alias("a"), F.col("other.node").alias("b"))
+    return near.where(close & _stages_agree(F.col("other"))).select(
+        F.col("node").alias("a"), F.col("other.node").alias("b")
+    )
 
 
 def _investor_links(reports: DataFrame, max_days: int) -> DataFrame:

@@ -9,7 +9,7 @@ from dealsift.functions.names import article_address
 from dealsift.functions.text import or_default
 from dealsift.operators import cleaning
 from dealsift.operators.trends import stage_or_undisclosed
-from dealsift.scaling.filters import keep_where
+from dealsift.scaling.barriers import keep_where, method_break
 from dealsift.scaling.graphs import both_directions
 from dealsift.scaling.ordering import exact_medians
 from dealsift.scaling.pairs import weighted_pairs
@@ -59,6 +59,7 @@ def source_quality(raw: DataFrame, sites: DataFrame) -> DataFrame:
     normalized = (
         raw.transform(cleaning.normalize_amounts)
         .transform(cleaning.normalize_dates, scraped_on)
+        .transform(method_break)
         .transform(cleaning.normalize_sectors)
         .transform(cleaning.normalize_cities)
     )

@@ -18,8 +18,8 @@ from dealsift.scaling.skew import narrow_to_batch, skew_join
 from dealsift.sources.scratch import materialize
 
 LIST = rules.FILTER_COLUMNS
-# A cell is the leads of a list that tie in score and date. Only their ids order them.
-CELL = (*LIST, "tie")
+# A cell is a stretch of a list: the leads with one score that were published in one month.
+CELL = (*LIST, "cell")
 ANSWER_COLUMNS = ("id", "startup_name", "lead_score", "date_published")
 
 # Lists are divided into this many stripes to find the cells that requested pages touch.
@@ -32,7 +32,9 @@ def with_unset_filters(rows: DataFrame) -> DataFrame:
     """Repeat each row once for every list that it is on. A null or empty value matches only an unset filter."""
     unset = F.lit("")
     for name in LIST:
-        rows = rows.withColumn(name, F.explode(F.when(F.col(name) != "", F.array(unset, name)).otherwise(F.array(unset))))
+        rows = rows.withColumn(
+            name, F.explode(F.when(F.col(name) != "", F.array(unset, name)).otherwise(F.array(unset)))
+        )
     return rows
 
 
@@ -69,19 +71,19 @@ def answer_searches(log: DataFrame, leads: DataFrame) -> DataFrame:
     sorted, and a search that is asked many times is answered once.
     """
     requests = materialize(list_requests(log))
-    tied = leads.select(*LIST, F.struct("lead_score", "date_published").alias("tie"), "id", "startup_name")
-    # A list has one cell per score and calendar day, however many leads it has.
+    cell = F.struct("lead_score", F.trunc("date_published", "month").alias("date_published"))
+    placed = leads.select(*LIST, *ANSWER_COLUMNS, cell.alias("cell"))
+    # The window is over a list's cells, which are few however many leads it has.
     earlier = Window.partitionBy(*LIST).orderBy(*list_order()[:2]).rowsBetween(Window.unboundedPreceding, -1)
-    cells = _counts_per_list(tied, requests, ["tie"]).select("*", "tie.*")
+    cells = _counts_per_list(placed, requests, ["cell"]).select("*", "cell.*")
     cells = materialize(cells.withColumn("before", or_zero(F.sum("leads").over(earlier))))
 
     search = [*LIST, "min_score", "page", "page_size"]
     slots = materialize(_page_slots(requests.select(*search).distinct(), _match_counts(requests, cells)))
     wanted = materialize(_cells_touched(cells, slots))
-    candidates = skew_join(with_unset_filters(tied), wanted, CELL, row_key=["id"])
-    ranked = with_position(candidates, CELL, ["id"], "in_cell").select(
-        *LIST, (F.col("before") + F.col("in_cell")).alias("place"), "id", "startup_name", "tie.*"
-    )
+    candidates = skew_join(with_unset_filters(placed), wanted, CELL, row_key=["id"]).drop("cell")
+    ranked = with_position(candidates, [*LIST, "before"], list_order()[1:], "in_cell")
+    ranked = ranked.select(*LIST, (F.col("before") + F.col("in_cell")).alias("place"), *ANSWER_COLUMNS)
 
     filled = skew_join(slots, ranked, [*LIST, "place"], row_key=search)
     pages = filled.groupBy(*search).agg(F.collect_list(F.struct("pos", *ANSWER_COLUMNS)).alias("page_of_leads"))
@@ -99,7 +101,7 @@ def answer_lookups(log: DataFrame, leads: DataFrame) -> DataFrame:
 def _counts_per_list(leads: DataFrame, requests: DataFrame, by: Sequence[str]) -> DataFrame:
     """The number of ``leads`` per requested list and value of ``by``. Leads are counted before they fan out."""
     on_lists = with_unset_filters(leads.groupBy(*LIST, *by).count())
-    requested = skew_join(on_lists, requests.select(*LIST).distinct(), LIST, "left_semi", row_key=[*by, "count"])
+    requested = skew_join(on_lists, requests.select(*LIST), LIST, "left_semi", row_key=[*by, "count"])
     return requested.groupBy(*LIST, *by).agg(F.sum("count").alias("leads"))
 
 

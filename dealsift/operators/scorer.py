@@ -20,6 +20,8 @@ from dealsift.functions.text import first_that_applies
 from dealsift.operators.features import FEATURE_INPUTS, FeatureLayout
 from dealsift.operators.labels import rule_label
 from dealsift.operators.sampling import SEED, Split, balanced_weight, plan_split
+from dealsift.scaling.barriers import method_break
+from dealsift.scaling.concurrency import side_by_side
 from dealsift.scaling.sizing import shuffle_partitions
 from dealsift.sources import files
 
@@ -27,7 +29,7 @@ TREES, DEPTH = 100, 5
 MIN_TRAINING_ROWS = 10
 # Candidate thresholds per numeric feature: enough for splits to land close to those of the rules.
 BINS = 128
-TRAINING_ROWS_PER_TASK = 5_000
+TRAINING_ROWS_PER_TASK = 2_000
 
 PROBABILITIES = tuple(f"p_{priority.lower()}" for priority in rules.PRIORITIES)
 
@@ -49,13 +51,14 @@ class LeadScorer:
         The priority is the most probable class, and the score ten times the probability of High,
         rounded half to even. Works on streams too.
         """
-        encoded = leads.withColumn("_features", array_to_vector(self.layout.features()))
+        encoded = method_break(leads).withColumn("_features", array_to_vector(self.layout.features()))
         voted = self.forest.transform(encoded).withColumn("_votes", vector_to_array(F.col("_votes")))
         rated = voted.withColumns({name: F.col("_votes")[index] for index, name in enumerate(PROBABILITIES)})
+        rated = method_break(rated.drop("_features", "_votes"))
         best = F.greatest(*PROBABILITIES)
         priority = first_that_applies(zip((F.col(name) == best for name in PROBABILITIES), rules.PRIORITIES))
         results = {"lead_priority": priority, "lead_score": F.rint(F.col("p_high") * 10).cast("int")}
-        return rated.withColumns(results).drop("_features", "_votes")
+        return rated.withColumns(results)
 
     def feature_importances(self, spark: SparkSession, top: int = 10) -> DataFrame:
         """The features with the largest shares of the forest's decrease in impurity."""
@@ -95,10 +98,11 @@ class Training:
 def train_model(leads: DataFrame, seed: int = SEED) -> Training | None:
     """Fit the forest to the rule labels of 80% of the leads. With too few leads, nothing is trained."""
     labelled = leads.select("id", *FEATURE_INPUTS, rule_label().alias("label"))
-    split = plan_split(labelled, seed)
+    split, layout = side_by_side(
+        leads.sparkSession, lambda: plan_split(labelled, seed), lambda: FeatureLayout.fit(leads)
+    )
     if split.rows < MIN_TRAINING_ROWS:
         return None
-    layout = FeatureLayout.fit(labelled)
     estimator = RandomForestClassifier(
         numTrees=TREES,
         maxDepth=DEPTH,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dealsift.functions import documents
 from dealsift.functions.text import first_that_applies
-from dealsift.scaling.filters import keep_where
+from dealsift.scaling.barriers import keep_where, method_break
 from dealsift.scaling.sizing import use_all_cores
 from dealsift.schemas import RAW_FIELDS
 
@@ -61,4 +61,4 @@ def snapshot_documents(elements: DataFrame) -> DataFrame:
 
 def snapshot_records(elements: DataFrame) -> DataFrame:
     """The objects as raw records: absent fields are null, extra ones dropped and other types shown as JSON."""
-    return snapshot_documents(elements).select(*PLACE, *documents.field_texts("document", RAW_FIELDS))
+    return method_break(snapshot_documents(elements).select(*PLACE, *documents.field_texts("document", RAW_FIELDS)))

@@ -9,6 +9,7 @@ from dealsift import schemas
 from dealsift.functions.dates import whole_seconds
 from dealsift.operators import snapshots
 from dealsift.operators.cleaning import clean_records, cleaning_report
+from dealsift.scaling.concurrency import side_by_side
 from dealsift.sources.csv_files import read_csv, write_csv
 from dealsift.sources.scratch import materialize
 from dealsift.sources.versions import QUARANTINE, REPORT, Version, VersionedFolder
@@ -47,8 +48,8 @@ def clean_snapshots_to_csv(files: DataFrame, output: VersionedFolder, legacy: bo
     """Commit the clean leads of all usable files, a report per file, and the other files in quarantine."""
     elements = materialize(snapshots.split_snapshots(files))
     with output.commit() as version:
-        version.write(QUARANTINE, snapshots.unreadable_files(elements))
-        _write_cleaned(version, clean_files(elements, legacy), "file_id")
+        quarantine = {QUARANTINE: snapshots.unreadable_files(elements)}
+        _write_cleaned(version, clean_files(elements, legacy), "file_id", **quarantine)
     return version
 
 
@@ -64,7 +65,10 @@ def read_cleaned_files(version: Version) -> DataFrame:
     return read_csv(version.spark, version.path(LEADS), schemas.FILE_LEAD)
 
 
-def _write_cleaned(version: Version, cleaned: DataFrame, batch: str) -> None:
-    cleaned = materialize(cleaned)
-    version.write(REPORT, cleaning_report(cleaned, [batch]))
-    write_csv(cleaned.drop("copies"), version.path(LEADS))
+def _write_cleaned(version: Version, cleaned: DataFrame, batch: str, **parts: DataFrame) -> None:
+    leads = materialize(cleaned)
+    side_by_side(
+        version.spark,
+        lambda: write_csv(leads.drop("copies"), version.path(LEADS)),
+        lambda: version.write_all({REPORT: cleaning_report(leads, [batch]), **parts}),
+    )

@@ -43,7 +43,9 @@ def append_batches(rows: DataFrame, leads: Table, batch: Sequence[str], order: S
     return version
 
 
-def insert_batches(version: Version, rows: DataFrame, stored: DataFrame, batch: Sequence[str], order: Sequence[str]) -> DataFrame:
+def insert_batches(
+    version: Version, rows: DataFrame, stored: DataFrame, batch: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     """The work of ``append_batches`` inside an open commit, to which the caller can add. Returns the report."""
     place = list(dict.fromkeys([*batch, *order]))
     violations = version.write(VIOLATIONS, loading.length_violations(rows, place))
@@ -91,6 +93,5 @@ def load_both_stores(lines: DataFrame, files: DataFrame, store: Store, run_time:
 def _write_outcome(
     version: Version, rows: DataFrame, violations: DataFrame, new: DataFrame, batch: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    inserted = version.write(ROWS, new)
-    version.write(QUARANTINE, loading.rejected_batches(rows, violations, batch, order))
+    inserted, _ = version.write_all({ROWS: new, QUARANTINE: loading.rejected_batches(rows, violations, batch, order)})
     return version.write(REPORT, loading.load_report(rows, violations, inserted, batch))

@@ -1,14 +1,17 @@
 """Trains, saves and applies the lead scorer."""
 
 import logging
+from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealsift import schemas
 from dealsift.operators.evaluation import holdout_report
 from dealsift.operators.features import FEATURE_INPUTS
 from dealsift.operators.scorer import MIN_TRAINING_ROWS, LeadScorer, ModelError, Training, train_model
+from dealsift.scaling.concurrency import side_by_side
 from dealsift.sources.csv_files import read_csv, write_csv
 from dealsift.sources.scratch import materialize
 from dealsift.sources.tables import conform_schema
@@ -31,11 +34,10 @@ log = logging.getLogger(__name__)
 
 def save_model(training: Training, models: VersionedFolder, label: str | None = None, evaluate: bool = True) -> Version:
     """Commit a model, with its hold-out report and its ten most important features if it is to be evaluated."""
+    spark, scorer = models.spark, training.scorer
+    reports = {REPORT: holdout_report(training), IMPORTANCES: scorer.feature_importances(spark)} if evaluate else {}
     with models.commit(label) as version:
-        training.scorer.save(models.spark, version.path(MODEL))
-        if evaluate:
-            version.write(REPORT, holdout_report(training))
-            version.write(IMPORTANCES, training.scorer.feature_importances(models.spark))
+        side_by_side(spark, lambda: scorer.save(spark, version.path(MODEL)), lambda: version.write_all(reports))
     return version
 
 
@@ -47,7 +49,9 @@ def load_model(models: VersionedFolder, version: Version | None = None) -> LeadS
     return LeadScorer.load(models.spark, version.path(MODEL))
 
 
-def train_or_reuse(leads: DataFrame, models: VersionedFolder, label: str | None = None, evaluate: bool = True) -> LeadScorer:
+def train_or_reuse(
+    leads: DataFrame, models: VersionedFolder, label: str | None = None, evaluate: bool = True
+) -> LeadScorer:
     """Train and save a model, and return it as loaded again. With too few leads, the last saved one serves.
 
     If a model was saved under ``label`` before a stop, that one is used.
@@ -73,31 +77,41 @@ def read_scored(version: Version) -> DataFrame:
     return read_csv(version.spark, version.path(LEADS), SCORED_LEAD)
 
 
+def daily_models(spark: SparkSession, root: str, day: date) -> VersionedFolder:
+    """Where ``retrain_per_batch`` keeps the model of a day."""
+    return VersionedFolder(spark, f"{root}/models/{day.isoformat()}")
+
+
 def retrain_per_batch(leads: DataFrame, root: str) -> Table:
     """Score each day's leads with a model trained on that day, or with the last earlier one if they are too few.
 
-    Models and scores are committed under ``root`` day by day, and a restart skips the finished days. A day
-    that has no model to use gets null results. Returns the table of scores.
+    Days train side by side, since no model depends on another. Each model and each day's scores are committed
+    under ``root`` on their own, and a restart keeps the finished ones. A day that has no model to use gets null
+    results. Returns the table of scores.
     """
     spark = leads.sparkSession
-    models, scores = VersionedFolder(spark, f"{root}/models"), Table(spark, f"{root}/scores", BATCH_SCORE)
+    scores = Table(spark, f"{root}/scores", BATCH_SCORE)
     dated = leads.select("id", *FEATURE_INPUTS, F.col("scraped_at").cast("date").alias("batch_date"))
     # One folder per day, so that training on a day reads that day alone.
     by_day = materialize(dated, partition_by=["batch_date"])
-    model_date, scorer = None, None
-    for day in sorted(row.batch_date for row in by_day.select("batch_date").distinct().collect()):
-        batch, label = by_day.where(F.col("batch_date") == day), day.isoformat()
-        if models.find(label):
-            model_date, scorer = day, None
-        if scores.find(label):
-            continue
-        if model_date != day and (training := train_model(batch)):
-            save_model(training, models, label, evaluate=False)
-            model_date, scorer = day, training.scorer
-        if model_date is None:
-            log.error("The batch of %s is too small to train on, and there is no earlier model.", label)
+    finished = {date.fromisoformat(version.label) for version in scores.history()}
+    open_days = sorted({row.batch_date for row in by_day.select("batch_date").distinct().collect()} - finished)
+    batches = {day: by_day.where(F.col("batch_date") == day) for day in open_days}
+
+    def train(day: date) -> LeadScorer | None:
+        models = daily_models(spark, root, day)
+        training = train_model(batches[day]) if models.is_empty() else None
+        if training:
+            save_model(training, models, evaluate=False)
+        return training and training.scorer
+
+    scorers = dict(zip(open_days, side_by_side(spark, *[partial(train, day) for day in open_days])))
+    model_days = [day for day in (*finished, *open_days) if not daily_models(spark, root, day).is_empty()]
+    for day, batch in batches.items():
+        if model_day := max((earlier for earlier in model_days if earlier <= day), default=None):
+            scorer = scorers.get(model_day) or load_model(daily_models(spark, root, model_day))
+            batch = scorer.score(batch).withColumn("model_date", F.lit(model_day))
         else:
-            scorer = scorer or load_model(models, models.find(model_date.isoformat()))
-            batch = scorer.score(batch).withColumn("model_date", F.lit(model_date))
-        scores.append(conform_schema(batch, BATCH_SCORE), label)
+            log.error("The batch of %s is too small to train on, and there is no earlier model.", day)
+        scores.append(conform_schema(batch, BATCH_SCORE), day.isoformat())
     return scores

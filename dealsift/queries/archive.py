@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dealsift.operators import archive, snapshots
 from dealsift.plans import load, maintain
@@ -16,7 +15,7 @@ def upsert_raw_archive(spark: SparkSession, tables: str, run_time: datetime = RU
     table = new_store(spark, tables, archive=True).archive
     load.upsert_raw_archive(read_table(spark, tables, "raw_files"), table, run_time, whole=True)
     fields = archive.archive_fields(table.read())
-    return fields.select("article_url", "field", F.col("entry.text").alias("value"), "loaded_at")
+    return fields.select("article_url", "field", "value", "loaded_at")
 
 
 def reprocess_archive(spark: SparkSession, tables: str) -> DataFrame:

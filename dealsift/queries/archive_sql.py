@@ -42,7 +42,8 @@ FROM ({cleaned(_RECORDS, "loaded_at", ["loaded_at"], order="loaded_at, article_u
 
 FIELD_PROFILE = f"""
 SELECT f.key AS field,
-       CASE WHEN f.type = 'VARCHAR' THEN 'string' WHEN f.type IN ('BOOLEAN', 'ARRAY', 'OBJECT', 'NULL') THEN lower(f.type)
+       CASE WHEN f.type = 'VARCHAR' THEN 'string'
+            WHEN f.type IN ('BOOLEAN', 'ARRAY', 'OBJECT', 'NULL') THEN lower(f.type)
             ELSE 'number' END AS json_type,
        count(*) AS documents, count(*) / (SELECT count(*) FROM raw_archive) AS share,
        count(*) FILTER (f.value::VARCHAR = '""') AS empty_strings,
@@ -64,5 +65,6 @@ SELECT article_url, id AS lead_id, if(name_changed OR amount_changed OR round_ch
        name_changed, amount_changed, round_changed
 FROM compared
 UNION ALL SELECT article_url, id, 'lead_only', NULL, NULL, NULL FROM leads ANTI JOIN raw_archive USING (article_url)
-UNION ALL SELECT article_url, NULL, 'archive_only', NULL, NULL, NULL FROM raw_archive ANTI JOIN leads USING (article_url)
+UNION ALL SELECT article_url, NULL, 'archive_only', NULL, NULL, NULL
+FROM raw_archive ANTI JOIN leads USING (article_url)
 """

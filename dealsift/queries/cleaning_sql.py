@@ -45,9 +45,10 @@ FILLED_NAME = "coalesce(nullif(startup_name, ''), 'Unknown Startup')"
 
 def cleaned(records: str, run_time: str, place: list[str], order: str, batch: str = "0") -> str:
     """The ``place`` and lead columns of the first record by ``order`` of each announcement in each batch."""
-    identity = ", ".join(f"{name}::VARCHAR" for name in [*place, "startup_name", "date_published", "article_url"])
+    texts = [f"{name}::VARCHAR" for name in [*place, "startup_name", "date_published", "article_url"]]
+    identity = ", ".join([*(f"strlen({text})" for text in texts), *texts])
     return f"""
-    SELECT {', '.join(place)}, sha256(to_json([{identity}])::VARCHAR) AS id, startup_name, funding_amount_raw,
+    SELECT {', '.join(place)}, sha256(concat_ws(' ', {identity})) AS id, startup_name, funding_amount_raw,
            funding_amount_usd_mn, funding_round, sector, investor_names, city, date_published,
            (run_time::DATE - date_published)::INT AS days_since_funding, date_was_estimated, article_url, source,
            0 AS lead_score, 'Unknown' AS lead_priority, run_time AS scraped_at
@@ -70,7 +71,10 @@ SELECT file_id, status, count(pos) AS elements, count(*) FILTER (is_object) AS o
 FROM files LEFT JOIN elements USING (file_id) GROUP BY ALL
 """
 
-SNAPSHOT_RECORDS = f"WITH {SNAPSHOTS} SELECT file_id, pos, {json_fields('doc', RAW_FIELDS)} FROM elements WHERE is_object"
+SNAPSHOT_RECORDS = f"""
+WITH {SNAPSHOTS}
+SELECT file_id, pos, {json_fields('doc', RAW_FIELDS)} FROM elements WHERE is_object
+"""
 
 CLEANED_SNAPSHOTS = cleaned(
     f"({SNAPSHOT_RECORDS}) JOIN raw_files USING (file_id)",
@@ -80,7 +84,9 @@ CLEANED_SNAPSHOTS = cleaned(
     batch="file_id",
 )
 
-AMOUNTS = f"SELECT record_id, funding_amount AS funding_amount_raw, {amount()} AS funding_amount_usd_mn FROM raw_records"
+AMOUNTS = f"""
+SELECT record_id, funding_amount AS funding_amount_raw, {amount()} AS funding_amount_usd_mn FROM raw_records
+"""
 
 DATES = f"""
 SELECT record_id, coalesce(parsed, {RUN_TIME}::DATE) AS date_published, parsed IS NULL AS date_was_estimated
@@ -95,7 +101,8 @@ FILLED_RECORDS = f"""
 SELECT record_id, {FILLED_NAME} AS startup_name, nullif(funding_amount, '') AS funding_amount,
        coalesce(nullif(funding_round, ''), 'Undisclosed') AS funding_round, nullif(sector, '') AS sector,
        coalesce(nullif(investor_names, ''), 'Unknown') AS investor_names, coalesce(nullif(city, ''), 'Unknown') AS city,
-       nullif(date_published, '') AS date_published, nullif(article_url, '') AS article_url, nullif(source, '') AS source
+       nullif(date_published, '') AS date_published, nullif(article_url, '') AS article_url,
+       nullif(source, '') AS source
 FROM raw_records
 """
 
@@ -103,7 +110,8 @@ SURVIVORS = f"""
 SELECT *, min(record_id) OVER same AS kept_record_id, record_id = min(record_id) OVER same AS is_kept,
        count(*) OVER same AS copies
 FROM (
-    SELECT DISTINCT record_id, {FILLED_NAME} AS startup_name, coalesce({PARSED_DATE}, {RUN_TIME}::DATE) AS date_published
+    SELECT DISTINCT record_id, {FILLED_NAME} AS startup_name,
+                    coalesce({PARSED_DATE}, {RUN_TIME}::DATE) AS date_published
     FROM raw_records
 )
 WINDOW same AS (PARTITION BY startup_name, date_published)

@@ -79,7 +79,8 @@ WITH months AS (
            coalesce(sum(funding_amount_usd_mn), 0) AS total_funding, median(funding_amount_usd_mn) AS median_amount
     FROM stored_leads WHERE date_published IS NOT NULL GROUP BY ALL
 )
-SELECT m.*, coalesce(p.deals, 0) AS previous_deals, m.deals / sum(m.deals) OVER (PARTITION BY m.month_start) AS deal_share,
+SELECT m.*, coalesce(p.deals, 0) AS previous_deals,
+       m.deals / sum(m.deals) OVER (PARTITION BY m.month_start) AS deal_share,
        (rank() OVER (PARTITION BY m.month_start ORDER BY m.deals DESC))::INT AS deal_rank
 FROM months m LEFT JOIN months p ON p.sector = m.sector AND p.month_start + INTERVAL 1 MONTH = m.month_start
 """

@@ -39,8 +39,9 @@ _CHECKS = [
     (
         "id",
         "duplicate_id",
-        """EXISTS (FROM stored_leads s WHERE s.id = l.id AND s.article_url IS DISTINCT FROM l.article_url) OR EXISTS (
-           FROM lines e WHERE e.id = l.id AND e.line_id < l.line_id AND e.article_url IS DISTINCT FROM l.article_url)""",
+        """EXISTS (FROM stored_leads s WHERE s.id = l.id AND s.article_url IS DISTINCT FROM l.article_url)
+        OR EXISTS (FROM lines e WHERE e.id = l.id AND e.line_id < l.line_id
+                   AND e.article_url IS DISTINCT FROM l.article_url)""",
     ),
 ]
 

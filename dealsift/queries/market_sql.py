@@ -19,11 +19,13 @@ _NETWORK = f"""{INVESTMENTS}, network AS MATERIALIZED (
 
 PORTFOLIOS = f"""
 WITH {INVESTMENTS}
-SELECT investor, count(*) AS deals, count(*) FILTER (is_first) AS first_named, coalesce(sum(amount), 0) AS total_funding,
+SELECT investor, count(*) AS deals, count(*) FILTER (is_first) AS first_named,
+       coalesce(sum(amount), 0) AS total_funding,
        count(DISTINCT sector) AS sectors, first(sector ORDER BY in_sector DESC, sector) AS top_sector,
        min(date_published) AS first_deal, max(date_published) AS last_deal
 FROM (
-    SELECT *, nth = min(nth) OVER (PARTITION BY id) AS is_first, count(*) OVER (PARTITION BY investor, sector) AS in_sector
+    SELECT *, nth = min(nth) OVER (PARTITION BY id) AS is_first,
+           count(*) OVER (PARTITION BY investor, sector) AS in_sector
     FROM investments
 ) GROUP BY investor
 """
@@ -96,7 +98,9 @@ QUALIFY row_number() OVER (PARTITION BY n.id ORDER BY s.date_published DESC, s.i
 
 # The exact numbers that the estimates of distinct companies and investors are held against.
 EXACT_DISTINCT_COUNTS = f"""
-WITH {INVESTMENTS}, leads AS (SELECT id, unnest([{SECTOR_OR_OTHER}, '']) AS sector, {COMPANY} AS company FROM stored_leads)
-SELECT l.sector, count(DISTINCT id) AS lead_count, count(DISTINCT company) AS companies, count(DISTINCT investor) AS investors
+WITH {INVESTMENTS},
+leads AS (SELECT id, unnest([{SECTOR_OR_OTHER}, '']) AS sector, {COMPANY} AS company FROM stored_leads)
+SELECT l.sector, count(DISTINCT id) AS lead_count, count(DISTINCT company) AS companies,
+       count(DISTINCT investor) AS investors
 FROM leads l LEFT JOIN investments USING (id) GROUP BY ALL
 """

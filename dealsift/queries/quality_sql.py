@@ -6,7 +6,8 @@ AMOUNT_OUTLIERS = """
 SELECT *, median(funding_amount_usd_mn) OVER (PARTITION BY funding_round) AS round_median,
        funding_amount_usd_mn / round_median AS times_median
 FROM (
-    SELECT id, coalesce(nullif(funding_round, ''), 'Undisclosed') AS funding_round, funding_amount_raw, funding_amount_usd_mn
+    SELECT id, coalesce(nullif(funding_round, ''), 'Undisclosed') AS funding_round,
+           funding_amount_raw, funding_amount_usd_mn
     FROM stored_leads WHERE funding_amount_usd_mn > 0
 ) QUALIFY times_median > 100
 """

@@ -51,8 +51,9 @@ FROM (SELECT id, lead_score, date_published, row_number() OVER (ORDER BY {LIST_O
 """
 
 SEGMENT_PAGES = f"""
-SELECT sector, city, (row_number() OVER (PARTITION BY sector, city ORDER BY {LIST_ORDER}))::INT AS pos, id, startup_name,
-       lead_score, date_published, funding_amount_usd_mn, count(*) OVER (PARTITION BY sector, city) AS segment_leads
+SELECT sector, city, (row_number() OVER (PARTITION BY sector, city ORDER BY {LIST_ORDER}))::INT AS pos,
+       id, startup_name, lead_score, date_published, funding_amount_usd_mn,
+       count(*) OVER (PARTITION BY sector, city) AS segment_leads
 FROM (SELECT * REPLACE ({SECTOR_OR_OTHER} AS sector, coalesce(nullif(city, ''), 'Unknown') AS city) FROM stored_leads)
 WHERE lead_score >= 1 QUALIFY pos <= 20
 """

@@ -21,7 +21,8 @@ def squeezed(text: str) -> str:
 
 def points(age: str = "days_since_funding") -> dict[str, str]:
     return {
-        "amount_points": "CASE WHEN funding_amount_usd_mn > 10 THEN 4 WHEN funding_amount_usd_mn >= 1 THEN 2 ELSE 0 END",
+        "amount_points": """CASE WHEN funding_amount_usd_mn > 10 THEN 4
+                                 WHEN funding_amount_usd_mn >= 1 THEN 2 ELSE 0 END""",
         "recency_points": f"CASE WHEN {age} <= 30 THEN 3 WHEN {age} <= 90 THEN 1 ELSE 0 END",
         "sector_points": "CASE WHEN sector IN ('Fintech', 'SaaS', 'Healthtech', 'AI/ML') THEN 3 ELSE 0 END",
         "round_points": """CASE WHEN funding_round IN ('Series A', 'Series B', 'Series C') THEN 2

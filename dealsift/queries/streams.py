@@ -1,7 +1,6 @@
 """Queries that read a table as a stream until it is used up, and return what the stream has written."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dealsift import schemas
 from dealsift.operators.archive import archive_fields
@@ -29,7 +28,7 @@ def stream_archive_upsert(spark: SparkSession, tables: str) -> DataFrame:
     files = stream_table(spark, tables, "raw_files")
     ingest.upsert_archive(files, store.archive, f"{store.root}/checkpoint").awaitTermination()
     fields = archive_fields(store.archive.read())
-    return fields.select("article_url", "field", F.col("entry.text").alias("value"), "origin.file_id", "loaded_at")
+    return fields.select("article_url", "field", "value", "origin.file_id", "loaded_at")
 
 
 def stream_new_articles(spark: SparkSession, tables: str) -> DataFrame:

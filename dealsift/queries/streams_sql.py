@@ -15,7 +15,8 @@ QUALIFY article_url IS NULL OR row_number() OVER (PARTITION BY article_url ORDER
 
 NEWEST_FIELDS = f"""
 WITH {FIELD_VERSIONS}
-SELECT article_url, field, value, file_id, coalesce(max(written_at) OVER (PARTITION BY article_url), loaded_at) AS loaded_at
+SELECT article_url, field, value, file_id,
+       coalesce(max(written_at) OVER (PARTITION BY article_url), loaded_at) AS loaded_at
 FROM versions QUALIFY {IS_LAST_VERSION}
 """
 

@@ -1,12 +1,20 @@
 """Connected components and PageRank of undirected graphs, given as edge tables ``(a, b)``."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealsift.scaling.sizing import shuffle_partitions
+from dealsift.scaling.sizing import fits_broadcast, shuffle_partitions
 from dealsift.scaling.skew import Salting, skew_join
+from dealsift.schemas import columns
 from dealsift.sources.scratch import materialize
 
+EDGES_PER_CHUNK = 1_000_000
 STEPS_PER_WRITE = 5
 
 
@@ -26,26 +34,28 @@ def with_group_leader(members: DataFrame, key: str, member_id: str, name: str) -
     return skew_join(members, leaders, [key], "left", row_key=[member_id])
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """``(node, component)`` for every node linked to another; ``component`` is one of its members.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Every node takes the name of the luckiest among itself and its partners, and
-    edges that become loops vanish. The graph shrinks geometrically, so even a long chain takes a
-    logarithmic number of steps, each cheaper than the last.
+    This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
+    2020): nodes draw tickets, and each merges into the partner with the lowest. Here each task goes further and
+    merges all that its own edges connect. Where a node turns up in several tasks, the groups that it joined there
+    are linked, and those links are the next, geometrically smaller graph. Even a long chain thus takes a
+    logarithmic number of steps, and a hub's edges spread over as many tasks as they need.
     """
-    remaining = _without_loops(edges)
-    renamings = []
-    while not remaining.isEmpty():
-        # A draw lasts two steps: the first moves a hub to its luckiest partner, the second gathers the rest.
-        renaming = _luckiest_partners(remaining, draw=len(renamings) // 2)
-        renamings.append(renaming)
-        for end, other_end in ("ab", "ba"):
-            renamed = skew_join(remaining, renaming.toDF(end, "component"), [end], row_key=[other_end])
-            remaining = renamed.withColumnRenamed("component", f"new_{end}")
-        remaining = _without_loops(remaining.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
-
-    components = renamings.pop() if renamings else remaining.toDF("node", "component")
+    remaining, renamings = edges.where(F.col("a") != F.col("b")), []
+    while True:
+        joined = _merged_in_chunks(remaining, len(renamings), edges_per_chunk)
+        # A node has at most one root per chunk.
+        step = materialize(joined.groupBy("node").agg(F.collect_set("root").alias("roots")))
+        renamings.append(step.select("node", F.array_min("roots").alias("component")))
+        shared = step.where(F.size("roots") > 1)
+        if shared.isEmpty():
+            break
+        links = shared.select(F.array_min("roots").alias("a"), F.explode("roots").alias("b"))
+        remaining = links.where(F.col("a") != F.col("b"))
+
+    components = renamings.pop()
     for renaming in reversed(renamings):
         later = components.toDF("component", "final")
         followed = skew_join(renaming, later, ["component"], "left", row_key=["node"])
@@ -70,8 +80,7 @@ def label_clusters(members: DataFrame, node: str, edges: DataFrame, member_id: s
 def page_rank(edges: DataFrame, weight: str, steps: int, damping: float) -> DataFrame:
     """``(node, partners, rank)`` after exactly ``steps`` steps from equal ranks. Ranks sum to 1.
 
-    The edges are partitioned and sorted once, with hubs salted. Each step shuffles only one partial
-    sum per node and task.
+    The edges are laid out once and never shuffled again; a step moves at most one partial sum per node and task.
     """
     links = both_directions(materialize(edges.select("a", "b", F.col(weight).alias("weight"))))
     degrees = [F.count("*").alias("partners"), F.sum("weight").alias("strength")]
@@ -82,33 +91,64 @@ def page_rank(edges: DataFrame, weight: str, steps: int, damping: float) -> Data
     received = F.sum(F.col("weight") * F.col("offer"))
     new_rank = ((1 - damping) * equal_share + damping * received).alias("rank")
     offer = (F.col("rank") / F.col("strength")).alias("offer")
-    salting = Salting(links, ["node"])
-    links = (
-        salting.scatter(links, ["partner"])
-        .repartition(shuffle_partitions(edges.sparkSession), *salting.join_keys)
-        .sortWithinPartitions(*salting.join_keys)
-        .persist()
-    )
-    try:
+    with _prepared_for_joins(links, nodes) as join_links:
         for step in range(1, steps + 1):
-            flows = salting.join(links, ranks.select("node", offer))
+            flows = join_links(ranks.select("node", offer))
             ranks = flows.groupBy(F.col("partner").alias("node")).agg(*degrees, new_rank)
             if step % STEPS_PER_WRITE == 0 or step == steps:
                 ranks = materialize(ranks)
-    finally:
-        links.unpersist()
     return ranks.drop("strength")
 
 
-def _without_loops(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-
+@contextmanager
+def _prepared_for_joins(links: DataFrame, nodes: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that joins the links with a table of the size of ``nodes``, many times over.
 
-def _luckiest_partners(edges: DataFrame, draw: int) -> DataFrame:
-    own, partners = (
-        F.struct(F.xxhash64(F.lit(draw), name).alias("ticket"), F.col(name).alias("holder"))
-        for name in ("node", "partner")
-    )
-    winner = F.least(own, F.min(partners))["holder"]
-    return materialize(both_directions(edges).groupBy("node").agg(winner.alias("component")))
+    If that table can be broadcast, links are kept by their target, so that sums are nearly complete within a task.
+    Otherwise they are kept sorted by their source, with hubs salted. The cache is rebuilt from files if it is lost.
+    """
+    if fits_broadcast(nodes):
+        kept = materialize(links.repartitionByRange("partner", "node").sortWithinPartitions("partner"))
+        yield lambda values: kept.join(F.broadcast(values), "node")
+        return
+    salting = Salting(links, ["node"])
+    kept = salting.scatter(links, ["partner"]).repartition(shuffle_partitions(links.sparkSession), *salting.join_keys)
+    kept = kept.sortWithinPartitions(*salting.join_keys).persist()
+    try:
+        yield lambda values: salting.join(kept, values.hint("merge"))
+    finally:
+        kept.unpersist()
+
+
+def _merged_in_chunks(edges: DataFrame, draw: int, edges_per_chunk: int) -> DataFrame:
+    """``(node, root)``: per chunk of edges, each node with the lowest ticket that it can reach inside the chunk."""
+
+    def merge(chunk: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(chunk)
+        ends = pa.Table.from_struct_array(pa.chunked_array(table["high"].chunks + table["low"].chunks))
+        nodes = ends.sort_by("ticket")["node"].unique()
+        a, b = np.split(pc.index_in(ends["node"], nodes).to_numpy(), 2)
+        root = np.arange(len(nodes))
+        while (apart := a != b).any():
+            a, b = a[apart], b[apart]
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while (root != root[root]).any():
+                root = root[root]
+            a, b = root[a], root[b]
+        return pa.table({"node": nodes, "root": nodes.take(root)}).to_batches(max_chunksize=50_000)
+
+    def merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= edges_per_chunk:
+                yield from merge(chunk)
+                chunk = []
+        yield from merge(chunk) if chunk else ()
+
+    ends = [F.struct(F.xxhash64(F.lit(draw), end).alias("ticket"), F.col(end).alias("node")) for end in "ab"]
+    ticketed = edges.select("a", "b").distinct().select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    # Sorting keeps a node's edges to lower tickets together, and lets a retried task find the same roots.
+    chunks = ticketed.repartitionByRange("high.ticket", "low.ticket").sortWithinPartitions("high.ticket", "low.ticket")
+    node_type = edges.schema["a"].dataType
+    return chunks.mapInArrow(merge_chunks, columns(node=node_type, root=node_type))

@@ -57,7 +57,7 @@ class Salting:
 def skew_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, row_key: Sequence[str]
 ) -> DataFrame:
-    """Join skewed ``rows`` to a ``lookup`` that has few rows per key: inner, left, left_semi or left_anti.
+    """Join skewed ``rows`` to a ``lookup``: left_semi, left_anti or, if it has few rows per key, inner or left.
 
     A lookup within the broadcast limit is broadcast; otherwise hot keys are salted by ``row_key``, the
     columns that tell the rows of a key apart. Adaptive execution cannot stand in for this, because it
@@ -65,6 +65,8 @@ def skew_join(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    if how in ("left_semi", "left_anti"):
+        lookup = lookup.select(*keys).distinct()
     salting = Salting(rows, keys)
     return salting.join(salting.scatter(rows, row_key), lookup, how)
 
@@ -73,13 +75,21 @@ def narrow_to_batch(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Drop rows of a huge ``table`` whose key is not in ``batch``, if that takes no shuffle.
 
     Use it before joining or grouping the two. A day's batch then costs one scan of the table instead
-    of a shuffle. With a batch over the broadcast limit, the table is returned whole.
+    of a shuffle. If the batch is over the broadcast limit, or the table under it, the table is returned whole.
     """
     keys = batch.select(key)
-    return table.join(F.broadcast(keys.distinct()), key, "left_semi") if fits_broadcast(keys) else table
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys), key, "left_semi")
 
 
-def not_in_table(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The rows of ``batch``, which has one per key, whose key the ``table`` lacks."""
-    known = narrow_to_batch(table.select(key), batch, key).distinct()
-    return batch.join(known, key, "left_anti")
+def not_in_table(batch: DataFrame, table: DataFrame, key: str, drawn_from: DataFrame | None = None) -> DataFrame:
+    """The rows of ``batch``, which has one per key, whose key the ``table`` lacks.
+
+    ``drawn_from`` holds at least the batch's keys, and is read for them if it is cheaper to compute.
+    """
+    known = table.select(key)
+    if fits_broadcast(known):
+        return batch.join(F.broadcast(known), key, "left_anti")
+    known = narrow_to_batch(known, batch if drawn_from is None else drawn_from, key)
+    return batch.join(known.distinct(), key, "left_anti")

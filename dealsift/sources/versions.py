@@ -11,15 +11,16 @@ previous state. A folder has one writer at a time.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dealsift.scaling.concurrency import side_by_side
 from dealsift.scaling.skew import first_per_key
 from dealsift.sources import files
 from dealsift.sources.scratch import materialize
@@ -54,6 +55,10 @@ class Version:
         rows.write.parquet(self.path(part))
         return self.read(part, rows.schema)
 
+    def write_all(self, parts: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """Write several independent parts at the same time."""
+        return side_by_side(self.spark, *[partial(self.write, part, rows) for part, rows in parts.items()])
+
     def read(self, part: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(part))
@@ -70,6 +75,9 @@ class VersionedFolder:
         """The committed versions, newest first."""
         return (version for version in self._started() if version.has(_COMMITTED))
 
+    def is_empty(self) -> bool:
+        return next(self.history(), None) is None
+
     def latest(self) -> Version:
         """The newest committed version. It is an error if there is none."""
         for version in self.history():
@@ -104,7 +112,7 @@ class Table(VersionedFolder):
 
     def start_from(self, path: str) -> None:
         """Begin a new table with existing Parquet data, which is read in place and never changed."""
-        if next(self.history(), None) is None:
+        if self.is_empty():
             if not files.exists(self.spark, path):
                 raise FileNotFoundError(path)
             with self.commit("start") as version:
@@ -176,6 +184,5 @@ class KeyedTable(Table):
             changed = materialize(changed.select(*self.schema.names))
             changed = self.read().join(changed.select(*self.key), self.key, "left_anti").unionByName(changed)
         with self.commit(label, REPLACE if whole else APPEND) as version:
-            for part, rows in {ROWS: changed, **parts}.items():
-                version.write(part, rows)
+            version.write_all({ROWS: changed, **parts})
         return version

@@ -19,7 +19,7 @@ from dealsift.operators.loading import accepted_batches
 from dealsift.plans.clean import clean_files
 from dealsift.plans.load import append_batches
 from dealsift.plans.score import load_model
-from dealsift.scaling.filters import keep_where
+from dealsift.scaling.barriers import keep_where
 from dealsift.scaling.skew import first_per_key, not_in_table
 from dealsift.sources.scratch import materialize, temporary_results
 from dealsift.sources.stores import Store
@@ -59,7 +59,9 @@ def ingest_leads(
     return start_stream(files, ingest, checkpoint, interval)
 
 
-def upsert_archive(files: DataFrame, archive: KeyedTable, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def upsert_archive(
+    files: DataFrame, archive: KeyedTable, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
     """Merge arriving snapshot files into the archive. A late file fills gaps but overwrites nothing newer."""
 
     @temporary_results()

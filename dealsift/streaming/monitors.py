@@ -33,7 +33,9 @@ class Monitor:
         """The table of results at ``root``. It can be read while the stream runs."""
         return KeyedTable(spark, root, self.aggregate(empty_table(spark, self.input_schema)).schema, self.key)
 
-    def start(self, stream: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None
+    ) -> StreamingQuery:
         return keep_table_current(self.aggregate(stream), table, checkpoint, interval)
 
 

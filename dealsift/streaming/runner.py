@@ -36,7 +36,9 @@ def start_stream(
     return writer.option("checkpointLocation", checkpoint).start()
 
 
-def keep_table_current(aggregate: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def keep_table_current(
+    aggregate: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
     """Run a streaming aggregate, and write to ``table`` only the groups that each micro-batch changes."""
 
     def upsert(changed: DataFrame, label: str) -> None:

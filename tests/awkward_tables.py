@@ -47,13 +47,15 @@ BROKEN_FILES = [None, "", " \n", "[", "[{}] x", "[1][2]", "[1],2", "[1,]", "[NaN
 MARKUP = [
     "<article>", "<ARTICLE data-x='>'>", "</article>", "</article >", '<div class="Story">', "<section class=result>",
     "</div>", "</section>", "<div>", "<p>", "</p>", "</span>", "<br>", "<br/>", '<img class="tag" alt="Pune">',
-    "<h2>Acme <b>Pay</b></h2>", "<h2> </h2>", "<h2>Bolt - funding | WIRE</h2>", "<h3>| C++ (post)</h3>", "<h3>Zed\n\tLabs",
-    '<a href=" /x?a=1&amp;b=2 ">', "<a href=''>", "<a href>", "<a name=top>", "<a HREF=ai-y>", '<a href="//h/saas">', "</a>",
+    "<h2>Acme <b>Pay</b></h2>", "<h2> </h2>", "<h2>Bolt - funding | WIRE</h2>", "<h3>| C++ (post)</h3>",
+    "<h3>Zed\n\tLabs", '<a href=" /x?a=1&amp;b=2 ">', "<a href=''>", "<a href>", "<a name=top>",
+    "<a HREF=ai-y>", '<a href="//h/saas">', "</a>",
     '<a href="https://news.example/1">', '<i class="badge">*</i>', '<em class="a Label">Gen <u>AI</u></em>',
     f'<b class="tags">{"x" * 51}</b>', '<time datetime=" 2026-04-03 ">then</time>', "<time>now</time>",
     '<meta property="article:published_time" content="3 April 2026">', "<title>Deals &amp; more</title>",
     "<!-- <article> $9 Bn -->", '<script>var a = "<article>led by x</p>";</script>', "<style>article{}</style>",
-    " raised &#8377;40 crore in a pre-series b ", " investors, got US$&nbsp;5.5Mn. ", " seedling Ventures, a SEED deal ",
+    " raised &#8377;40 crore in a pre-series b ", " investors, got US$&nbsp;5.5Mn. ",
+    " seedling Ventures, a SEED deal ",
     " in Pune-based Suratgarh, MUMBAI ", " fuelled by: Sand AND Bandit,, and Co - ", " led by. Backed by A\nB ",
     " on Apr 3,  2026 ", " 13 April 2026 ", " a < b ",
 ]
@@ -158,7 +160,11 @@ def awkward_rows(seed=7):
     """The rows of every input table, by name."""
     make = _Maker(seed)
     records = [
-        {"record_id": 500 - number, "batch_id": make.choice([0, make.randrange(30)]), "scraped_at": make.choice(MOMENTS)}
+        {
+            "record_id": 500 - number,
+            "batch_id": make.choice([0, make.randrange(30)]),
+            "scraped_at": make.choice(MOMENTS),
+        }
         | make.raw_record()
         for number in range(600)
     ]

@@ -20,7 +20,9 @@ def run(spark, capsys):
     """Run a command with keyword options, and return the lines that it printed."""
 
     def command(name, /, status=0, **options):
-        flags = [f"--{key.replace('_', '-')}" + ("" if value is True else f"={value}") for key, value in options.items()]
+        flags = [
+            f"--{key.replace('_', '-')}" + ("" if value is True else f"={value}") for key, value in options.items()
+        ]
         assert main([name, *flags]) == status
         return capsys.readouterr().out.splitlines()
 
@@ -30,7 +32,12 @@ def run(spark, capsys):
 @pytest.fixture
 def store(run, small_tables, tmp_path):
     root = tmp_path / "store"
-    run("init", store=root, initial_leads=table_path(small_tables, "stored_leads"), initial_archive=table_path(small_tables, "raw_archive"))
+    run(
+        "init",
+        store=root,
+        initial_leads=table_path(small_tables, "stored_leads"),
+        initial_archive=table_path(small_tables, "raw_archive"),
+    )
     return root
 
 
@@ -49,10 +56,14 @@ def test_the_stages_one_by_one_insert_the_articles_of_a_refresh(spark, run, smal
 
 
 def test_searching_and_serving(spark, run, store, small_tables, tmp_path):
-    totals, *page = map(json.loads, run("search", store=store, sector="Fintech", city="", min_score=5, page=0, page_size=3))
+    totals, *page = map(
+        json.loads, run("search", store=store, sector="Fintech", city="", min_score=5, page=0, page_size=3)
+    )
     assert (totals["page"], totals["page_size"], [lead["pos"] for lead in page]) == (1, 3, [1, 2, 3])
     assert json.loads(*run("lookup", store=store, lead_id=page[0]["id"])) | {"pos": 1} == page[0]
-    assert {"list_name": "sectors", "value": "Fintech"}.items() <= json.loads(next(line for line in run("filters", store=store) if "Fintech" in line)).items()
+    assert {"list_name": "sectors", "value": "Fintech"}.items() <= json.loads(
+        next(line for line in run("filters", store=store) if "Fintech" in line)
+    ).items()
 
     (export,) = run("export", store=store, output=tmp_path / "export", sector="Fintech", min_score=5)
     assert spark.read.csv(export, header=True, multiLine=True, escape='"').count() == totals["total"]
@@ -66,14 +77,23 @@ def test_mistakes_end_with_an_error_status(run, store, small_tables, tmp_path):
     run("lookup", status=1, store=store, lead_id="nobody")
     run("search", status=1, store=tmp_path / "mistyped")
     run("clean", status=1, files=tmp_path / "mistyped", output=tmp_path / "out")
-    run("score", status=1, leads=table_path(small_tables, "cleaned_leads"), store=store, output=tmp_path, saved_model=True)
+    run(
+        "score",
+        status=1,
+        leads=table_path(small_tables, "cleaned_leads"),
+        store=store,
+        output=tmp_path,
+        saved_model=True,
+    )
     run("query", status=1, name="nothing", tables=small_tables)
 
 
 def test_upkeep_and_ingest_from_a_folder_of_json_files(spark, run, store, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    (inbox / "monday.json").write_text(json.dumps([{"startup_name": "Acme", "article_url": "https://news.example/acme"}]))
+    (inbox / "monday.json").write_text(
+        json.dumps([{"startup_name": "Acme", "article_url": "https://news.example/acme"}])
+    )
     (cleaned,) = run("clean", files=inbox, output=tmp_path / "clean")
     assert spark.read.csv(cleaned, header=True).first().startup_name == "Acme"
 
@@ -87,7 +107,9 @@ def test_upkeep_and_ingest_from_a_folder_of_json_files(spark, run, store, tmp_pa
 
 
 def test_loads_streams_and_queries(spark, run, store, small_tables, tmp_path):
-    lines, files, records, pages = (table_path(small_tables, n) for n in ("staged_leads", "raw_files", "raw_records", "fetched_pages"))
+    lines, files, records, pages = (
+        table_path(small_tables, n) for n in ("staged_leads", "raw_files", "raw_records", "fetched_pages")
+    )
     run("load", lines=lines, files=files, store=store)
     last_run = json.loads(run("catch-up", records=records, store=store, through="2026-04-25")[-1])
     assert last_run["table_rows"] == Store(spark, store).leads.read().count()
@@ -97,5 +119,7 @@ def test_loads_streams_and_queries(spark, run, store, small_tables, tmp_path):
     assert not ingest.article_table(spark, tmp_path / "articles").read().isEmpty()
     run("stream-monitor", kind="crawl-health", source=pages, output=tmp_path / "health", checkpoint=tmp_path / "3")
     (written,) = run("query", name="stream_crawl_health", tables=small_tables, output=tmp_path / "result")
-    assert_same_rows(monitors.CRAWL_HEALTH.table(spark, tmp_path / "health").read(), spark.read.parquet(written).collect())
+    assert_same_rows(
+        monitors.CRAWL_HEALTH.table(spark, tmp_path / "health").read(), spark.read.parquet(written).collect()
+    )
     assert any(line.startswith("search_leads ") for line in run("list-queries"))

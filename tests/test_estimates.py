@@ -31,7 +31,9 @@ def test_distinct_companies_and_investors(spark, any_tables):
 
 def test_distinct_counts_beyond_the_size_of_the_sketch(spark):
     name = F.col("id").cast("string")
-    leads = spark.range(300_000).select(F.lit("SaaS").alias("sector"), name.alias("startup_name"), F.lit("Unknown").alias("investor_names"))
+    leads = spark.range(300_000).select(
+        F.lit("SaaS").alias("sector"), name.alias("startup_name"), F.lit("Unknown").alias("investor_names")
+    )
     for row in trends.distinct_counts(leads).collect():
         assert (row.lead_count, row.investors) == (300_000, 0) and abs(row.companies - 300_000) < 15_000
 
@@ -40,7 +42,9 @@ def test_amount_quantiles(spark, any_tables):
     groups = defaultdict(list)
     for lead in table_rows(any_tables, "stored_leads"):
         if lead["funding_amount_usd_mn"] is not None:
-            groups[lead["sector"] or "Other", lead["funding_round"] or "Undisclosed"].append(lead["funding_amount_usd_mn"])
+            groups[
+                lead["sector"] or "Other", lead["funding_round"] or "Undisclosed"
+            ].append(lead["funding_amount_usd_mn"])
     rows = dashboard.approx_amount_quantiles(spark, any_tables).collect()
     assert {row[:2]: row.deals for row in rows} == {key: len(amounts) for key, amounts in groups.items()}
     for row in rows:
@@ -53,7 +57,9 @@ def test_amount_quantiles(spark, any_tables):
 def test_frequent_investors(spark, any_tables):
     exact = Counter()
     for record in table_rows(any_tables, "raw_records"):
-        exact.update({name.strip().lower() for name in (record["investor_names"] or "").split(",")} - {"", "unknown", "n/a"})
+        exact.update(
+            {name.strip().lower() for name in (record["investor_names"] or "").split(",")} - {"", "unknown", "n/a"}
+        )
     assert_frequent(market.approx_frequent_investors(spark, any_tables).collect(), exact)
 
 

@@ -24,7 +24,9 @@ AMOUNTS = {
     "R,s.50": (6.0, 0.06),
     "USD 1.2 Billion": (1200.0, None),
     "5 million dollars": (None, 0.6),
-    **dict.fromkeys(["₹ 50 Lakh", "€5 million", "$1.2.3", "approx. $5", "$" + "9" * 400, "n/a", "", None], (None, None)),
+    **dict.fromkeys(
+        ["₹ 50 Lakh", "€5 million", "$1.2.3", "approx. $5", "$" + "9" * 400, "n/a", "", None], (None, None)
+    ),
 }
 SECTORS = {
     "health insurance": ("Fintech", "Fintech"),
@@ -62,12 +64,25 @@ def test_sectors(spark, legacy):
 
 
 def test_cities(spark):
-    cases = {f"{NBSP}Bengaluru\t": "Bangalore", "bengaluru": "bengaluru", "Delhi NCR": "Delhi", WIDE_SPACE: "Unknown", None: "Unknown"}
+    cases = {
+        f"{NBSP}Bengaluru\t": "Bangalore",
+        "bengaluru": "bengaluru",
+        "Delhi NCR": "Delhi",
+        WIDE_SPACE: "Unknown",
+        None: "Unknown",
+    }
     assert_gives(spark, lambda city: categories.city_name(text.strip(city)), cases)
 
 
 def test_news_dates(spark, either_mode):
-    readable = ["2024-01-15T01:00:00+05:30", "2024-01-15t23:0:0z", "2024-1-15", "JANUARY  15, 2024", " 15 jan 2024\n", "1/15/2024"]
+    readable = [
+        "2024-01-15T01:00:00+05:30",
+        "2024-01-15t23:0:0z",
+        "2024-1-15",
+        "JANUARY  15, 2024",
+        " 15 jan 2024\n",
+        "1/15/2024",
+    ]
     unreadable = ["2024-01-15T10:00:00.000Z", "2024-01-15 10:00:00", "2024-01-15T10:60:00", "31/02/2024", "1/2/24"]
     unreadable += ["Janu 15, 2024", "Jan 15,2024", "0000-01-15", "२०२४-01-15", "", None]
     cases = dict.fromkeys(readable, date(2024, 1, 15)) | dict.fromkeys(unreadable)
@@ -75,9 +90,16 @@ def test_news_dates(spark, either_mode):
 
 
 def test_numbers_in_text(spark, either_mode):
-    whole = {" +.5 ": 0.5, "7.": 7.0, "1E3": 1000.0} | dict.fromkeys(["1e999", "NaN", "Infinity", "7d", "0x10", "1 2", "."])
+    whole = {" +.5 ": 0.5, "7.": 7.0, "1E3": 1000.0} | dict.fromkeys(
+        ["1e999", "NaN", "Infinity", "7d", "0x10", "1 2", "."]
+    )
     assert_gives(spark, numbers.read_number, whole)
-    leading = {"7up": 7, " -6.9": -6, "+007": 7, "2147483647": 2147483647} | dict.fromkeys(["2147483648", "x7", "- 1", ""])
+    leading = {
+        "7up": 7,
+        " -6.9": -6,
+        "+007": 7,
+        "2147483647": 2147483647,
+    } | dict.fromkeys(["2147483648", "x7", "- 1", ""])
     assert_gives(spark, numbers.read_leading_integer, leading)
 
 
@@ -95,18 +117,33 @@ def test_rounding_goes_by_the_exact_binary_value(spark):
 
 def test_plain_decimals_are_the_shortest_that_identify_the_number(spark):
     draw = random.Random(1)
-    values = [5.0, 14.4, 500000.0, 1e7, 1e-7, 0.1 + 0.2, -2.5, *(draw.random() * 10 ** draw.randint(-9, 12) for _ in range(100))]
-    assert evaluate(spark, numbers.plain_decimal, values, "double") == [f"{Decimal(repr(v)).normalize():f}" for v in values]
+    values = [
+        5.0,
+        14.4,
+        500000.0,
+        1e7,
+        1e-7,
+        0.1 + 0.2,
+        -2.5,
+        *(draw.random() * 10 ** draw.randint(-9, 12) for _ in range(100)),
+    ]
+    assert evaluate(spark, numbers.plain_decimal, values, "double") == [
+        f"{Decimal(repr(v)).normalize():f}" for v in values
+    ]
 
 
 def test_keys_of_companies_investors_and_articles(spark):
     assert_gives(spark, names.company_key, {f" ACME{NBSP} Labs\n": "acme labs", "Unknown  startup": None, " ": None})
     assert_gives(spark, names.investor_list, {f"B  b,{NBSP}a ,,UNKNOWN, A": ["b  b", "a"], "": [], None: None})
-    assert_gives(spark, names.article_address, {"https://www.a.example/x//?q=/#y": "a.example/x", "HTTP://a/": "HTTP://a"})
+    assert_gives(
+        spark, names.article_address, {"https://www.a.example/x//?q=/#y": "a.example/x", "HTTP://a/": "HTTP://a"}
+    )
 
 
 def test_json_values_keep_their_type_and_spelling(spark):
     cases = {
+        "-17": ("number", "-17"),
+        "-0": ("number", "-0"),
         "5.0": ("number", "5.0"),
         "2.50": ("number", "2.50"),
         "-1e-07": ("number", "-1e-07"),
@@ -116,13 +153,20 @@ def test_json_values_keep_their_type_and_spelling(spark):
         '"null"': ("string", "null"),
         "null": ("null", None),
         "true": ("boolean", "true"),
+        "{}": ("object", "{}"),
         '[ 1.0 , "2" ]': ("array", '[1.0,"2"]'),
         '{"b": 1E+2, "a": {"é": []}}': ("object", '{"a":{"é":[]},"b":1E+2}'),
     }
-    assert_gives(spark, lambda value: documents.read_document(F.concat(F.lit('{"x": '), value, F.lit(" }")))["x"], cases)
+
+    def described(text):
+        value = documents.read_document(F.concat(F.lit('{"x": '), text, F.lit(" }")))["x"]
+        return F.struct(documents.value_type(value), documents.value_text(value))
+
+    assert_gives(spark, described, cases)
 
 
 def test_a_very_long_json_text_is_read_whole(spark):
     document = '{"a": "' + '\\"' * 200_000 + '", "b": [' + '"s", ' * 100_000 + "1.50]}"
-    (fields,) = evaluate(spark, documents.read_document, [document])
-    assert fields["a"].text == '"' * 200_000 and fields["b"].text.endswith('"s",1.50]')
+    parsed = spark.createDataFrame([(document,)], "doc string").withColumn("doc", documents.read_document(F.col("doc")))
+    fields = parsed.select(*documents.field_texts("doc", ["a", "b"])).first()
+    assert fields.a == '"' * 200_000 and fields.b.endswith('"s",1.50]')

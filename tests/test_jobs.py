@@ -26,13 +26,17 @@ UNREADABLE_FILES = f"WITH {SNAPSHOTS} SELECT file_id, written_at, status, conten
 
 @pytest.fixture
 def store(spark, awkward_tables, tmp_path):
-    return Store(spark, tmp_path / "store", table_path(awkward_tables, "stored_leads"), table_path(awkward_tables, "raw_archive"))
+    return Store(
+        spark, tmp_path / "store", table_path(awkward_tables, "stored_leads"), table_path(awkward_tables, "raw_archive")
+    )
 
 
 def refreshed_leads_sql(folder, tmp_path):
     """The leads that a refresh inserts, apart from their scores: a tree parser's records, cleaned by SQL."""
     records = tmp_path / "records.parquet"
-    write_parquet(records, schemas.RUN_RECORD, tree_scraper.snapshots(table_rows(folder, "fetched_pages"), crawls.ALL_ROLES))
+    write_parquet(
+        records, schemas.RUN_RECORD, tree_scraper.snapshots(table_rows(folder, "fetched_pages"), crawls.ALL_ROLES)
+    )
     cleaned = cleaning_sql.cleaned(f"'{records}'", RUN_TIME_SQL, ["run_id", "pos"], order="pos", batch="run_id")
     return f"""
         SELECT * EXCLUDE (lead_score, lead_priority)
@@ -42,7 +46,9 @@ def refreshed_leads_sql(folder, tmp_path):
 
 
 def test_cleaning_quarantines_and_reports(spark, awkward_tables, tmp_path):
-    version = clean.clean_snapshots_to_csv(read_table(spark, awkward_tables, "raw_files"), VersionedFolder(spark, tmp_path))
+    version = clean.clean_snapshots_to_csv(
+        read_table(spark, awkward_tables, "raw_files"), VersionedFolder(spark, tmp_path)
+    )
     assert_equals_sql(version.read(QUARANTINE), awkward_tables, UNREADABLE_FILES)
     counts = f"""
         SELECT file_id, objects AS rows_in, objects - count(*) AS duplicates_dropped, count(*) AS rows_out,
@@ -57,7 +63,9 @@ def test_validating_and_reading_name_the_files_that_give_nothing(spark, awkward_
     clean.validate_snapshots(files, output)
     assert_equals_sql(output.latest().read(QUARANTINE), awkward_tables, UNREADABLE_FILES)
     clean.read_snapshot_records(files, output)
-    assert_equals_sql(output.latest().read(REPORT), awkward_tables, f"FROM ({cleaning_sql.SNAPSHOT_STATUSES}) WHERE objects = 0")
+    assert_equals_sql(
+        output.latest().read(REPORT), awkward_tables, f"FROM ({cleaning_sql.SNAPSHOT_STATUSES}) WHERE objects = 0"
+    )
 
 
 def test_a_load_is_all_or_nothing_and_can_be_repeated(spark, awkward_tables, store):
@@ -83,18 +91,25 @@ def test_a_stop_between_the_two_stores_gives_the_same_report(spark, awkward_tabl
         load.load_both_stores(*inputs, store, RUN_TIME)
     assert_equals_sql(store.archive.read().drop("origins"), awkward_tables, "FROM raw_archive")
 
-    assert_equals_sql(load.load_both_stores(*inputs, store, RUN_TIME), awkward_tables, loading_sql.COUNTS_OF_BOTH_STORES)
+    assert_equals_sql(
+        load.load_both_stores(*inputs, store, RUN_TIME), awkward_tables, loading_sql.COUNTS_OF_BOTH_STORES
+    )
     assert_equals_sql(store.leads.read(), awkward_tables, loading_sql.LOADED_LEADS)
     assert_equals_sql(store.archive.latest().read(QUARANTINE), awkward_tables, UNREADABLE_FILES)
 
 
 def test_later_merges_apply_on_top_and_keep_json_types(spark, tmp_path):
     archive = Store(spark, tmp_path).archive
-    contents = ['[{"article_url": "u", "a": 1.0, "b": 2, "n": {"x": 1}}]', *['[{"article_url": "u", "b": null, "c": "3\\n", "n": {}}]'] * 2]
+    contents = [
+        '[{"article_url": "u", "a": 1.0, "b": 2, "n": {"x": 1}}]',
+        *['[{"article_url": "u", "b": null, "c": "3\\n", "n": {}}]'] * 2,
+    ]
     for number, content in enumerate(contents):
         older_each_time = {"file_id": -number, "written_at": datetime(2026, 1, 9 - number), "content": content}
         load.upsert_raw_archive(frame(spark, schemas.RAW_FILES, [older_each_time]), archive, RUN_TIME)
-    assert_same_rows(archive.read().drop("origins"), [("u", '{"a":1.0,"article_url":"u","b":null,"c":"3\\n","n":{}}', RUN_TIME)])
+    assert_same_rows(
+        archive.read().drop("origins"), [("u", '{"a":1.0,"article_url":"u","b":null,"c":"3\\n","n":{}}', RUN_TIME)]
+    )
 
 
 def test_catching_up_day_by_day_with_stops_equals_one_pass(spark, tables, tmp_path):
@@ -108,7 +123,9 @@ def test_catching_up_day_by_day_with_stops_equals_one_pass(spark, tables, tmp_pa
 
     runs = catch_up.catch_up(raw, leads)
     assert_equals_sql(runs, tables, loading_sql.DAILY_RUNS)
-    assert leads.read().count() == leads.read().select("id").distinct().count() == max(run.table_rows for run in runs.collect())
+    assert leads.read().count() == leads.read().select("id").distinct().count() == max(
+        run.table_rows for run in runs.collect()
+    )
     assert leads.appended(schemas.LEAD, part=QUARANTINE).count() == sum(run.rejected for run in runs.collect()) > 0
 
 
@@ -130,7 +147,9 @@ def test_the_daily_refresh_inserts_scored_new_articles(spark, tables, tmp_path):
     assert all(0 <= lead.lead_score <= 10 and lead.lead_priority in rules.PRIORITIES for lead in leads)
 
 
-def test_a_refresh_that_stops_at_every_stage_still_inserts_each_lead_once(spark, awkward_tables, as_on_a_cluster, store, tmp_path):
+def test_a_refresh_that_stops_at_every_stage_still_inserts_each_lead_once(
+    spark, awkward_tables, as_on_a_cluster, store, tmp_path
+):
     pages = read_table(spark, awkward_tables, "fetched_pages")
     stages = [store.scored, store.leads, store.archive]
     for stage in stages:
@@ -140,7 +159,9 @@ def test_a_refresh_that_stops_at_every_stage_still_inserts_each_lead_once(spark,
     daily_refresh(pages, store, RUN_TIME)
     inserted = daily_refresh(pages, store, RUN_TIME)
 
-    assert_equals_sql(inserted.drop("lead_score", "lead_priority"), awkward_tables, refreshed_leads_sql(awkward_tables, tmp_path))
+    assert_equals_sql(
+        inserted.drop("lead_score", "lead_priority"), awkward_tables, refreshed_leads_sql(awkward_tables, tmp_path)
+    )
     assert store.leads.read().count() == len(table_rows(awkward_tables, "stored_leads")) + inserted.count()
     assert inserted.join(store.archive.read(), "article_url", "left_anti").isEmpty()
     assert [len(list(folder.history())) for folder in (store.snapshots, store.models, *stages)] == [1, 1, 1, 2, 2]
@@ -158,7 +179,9 @@ def test_a_refresh_rejects_an_overlong_run_and_needs_a_model(spark, tmp_path):
         daily_refresh(few, store, RUN_TIME)
     assert store.leads.read().isEmpty() and store.archive.read().isEmpty()
 
-    daily_refresh(frame(spark, schemas.FETCHED_PAGES, [run(1, *"abcdefghij"), run(2, "x" * 301, "innocent")]), store, RUN_TIME)
+    daily_refresh(
+        frame(spark, schemas.FETCHED_PAGES, [run(1, *"abcdefghij"), run(2, "x" * 301, "innocent")]), store, RUN_TIME
+    )
     assert store.leads.read().count() == store.archive.read().count() == 10
     assert_same_rows(store.leads.latest().read(REPORT), [(1, 10, 10, 0, 0), (2, 2, 0, 0, 2)])
     assert [lead.startup_name for lead in daily_refresh(few, store, RUN_TIME).collect()] == ["new"]

@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dealsift.scaling import graphs, ordering
-from dealsift.scaling.filters import keep_where
+from dealsift.scaling.barriers import keep_where
 from dealsift.scaling.pairs import weighted_pairs
 from dealsift.scaling.skew import first_per_key, not_in_table, skew_join
 from tests.support import assert_same_rows, plan_of, session_settings
@@ -92,11 +92,19 @@ def test_pairs_are_complete_across_tiles(spark):
     assert_same_rows(summed, [(*pair, 2 * count) for pair, count in expected.items()])
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
+@pytest.fixture
+def small_batches(spark):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
+        yield
+
+
+def test_components_of_a_long_chain_and_a_star(spark, small_batches):
     chain = random.Random(3).sample(range(300), 300)
-    edges = [*zip(chain, chain[1:]), *((1500, leaf) for leaf in range(1000, 2000)), (5000, 5001), (5001, 5000), (7000, 7000)]
+    edges = [
+        *zip(chain, chain[1:]), *((1500, leaf) for leaf in range(1000, 2000)), (5000, 5001), (5001, 5000), (7000, 7000)
+    ]
     members = defaultdict(set)
-    for node, component in graphs.connected_components(spark.createDataFrame(edges, "a long, b long")).collect():
+    for node, component in graphs.connected_components(spark.createDataFrame(edges, "a long, b long"), 40).collect():
         members[component].add(node)
     assert sorted(members.values(), key=min) == [set(chain), set(range(1000, 2000)), {5000, 5001}]
     assert all(component in nodes for component, nodes in members.items())

@@ -75,7 +75,9 @@ def test_the_split_holds_out_a_fifth_of_each_label(spark, sizes):
 
 @pytest.mark.parametrize("size", [0, 1, 6, 10, 15])
 def test_a_small_table_is_split_plainly(spark, size):
-    leads = spark.range(size).select(F.col("id").cast("string"), F.when(F.col("id") == 0, "High").otherwise("Low").alias("label"))
+    leads = spark.range(size).select(
+        F.col("id").cast("string"), F.when(F.col("id") == 0, "High").otherwise("Low").alias("label")
+    )
     held_out = [row.label for row in sampling.split_train_test(leads).collect() if row.split == "test"]
     assert held_out == ["Low"] * (math.ceil(size / 5) if size > 1 else 0)
 
@@ -94,7 +96,9 @@ def test_training_and_scoring_all_leads(spark, tables, cleaned):
     untouched = cleaned.drop("lead_score", "lead_priority")
     assert_same_rows(scored.select(*untouched.columns), untouched.collect())
     assert_follows_the_rules(dicts(scored), rule_labels_of(cleaned))
-    assert scored.select(*FEATURE_INPUTS).distinct().count() == scored.select(*FEATURE_INPUTS, "p_high").distinct().count()
+    assert scored.select(*FEATURE_INPUTS).distinct().count() == scored.select(
+        *FEATURE_INPUTS, "p_high"
+    ).distinct().count()
 
 
 def test_awkward_leads_survive_scoring_into_csv(spark, awkward_tables, as_on_a_cluster):
@@ -146,7 +150,9 @@ def test_amount_and_age_are_among_the_most_important_features(spark, tables, tra
     assert [row.pos for row in ranked] == list(range(1, 11))
     assert ranked == sorted(ranked, key=lambda row: (-row.importance, row.feature))
     assert {"funding_amount_usd_mn", "days_since_funding"} <= {row.feature for row in ranked[:5]}
-    assert sum(row.importance for row in training.scorer.feature_importances(spark, top=999).collect()) == pytest.approx(1)
+    assert sum(
+        row.importance for row in training.scorer.feature_importances(spark, top=999).collect()
+    ) == pytest.approx(1)
 
 
 def test_the_model_does_not_depend_on_partitioning(cleaned, training):
@@ -187,7 +193,9 @@ def test_absent_classes_have_probability_zero(spark):
 
 def test_too_few_leads_give_empty_reports(spark, tmp_path):
     write_parquet(tmp_path / "cleaned_leads.parquet", schemas.LEAD, [{"id": str(number)} for number in range(9)])
-    assert scoring.holdout_report(spark, tmp_path).collect() == scoring.feature_importances(spark, tmp_path).collect() == []
+    assert scoring.holdout_report(spark, tmp_path).collect() == scoring.feature_importances(
+        spark, tmp_path
+    ).collect() == []
 
 
 def test_an_unbounded_layout_is_refused(cleaned):
@@ -208,7 +216,9 @@ def test_each_day_is_scored_by_its_own_or_the_last_model(spark, tables, cleaned)
 
 def test_daily_retraining_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     days = [1] * 3 + [2] * 12 + [3] * 2
-    leads = frame(spark, schemas.LEAD, [{"id": str(n), "scraped_at": datetime(2026, 4, day)} for n, day in enumerate(days)])
+    leads = frame(
+        spark, schemas.LEAD, [{"id": str(n), "scraped_at": datetime(2026, 4, day)} for n, day in enumerate(days)]
+    )
 
     def stop(*_):
         raise Stop
@@ -220,4 +230,4 @@ def test_daily_retraining_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     second = date(2026, 4, 2)
     expected = [(date(2026, 4, 1), None, None, 3), (second, second, "Low", 12), (date(2026, 4, 3), second, "Low", 2)]
     assert_same_rows(scores.groupBy("batch_date", "model_date", "lead_priority").count(), expected)
-    assert [version.label for version in VersionedFolder(spark, tmp_path / "models").history()] == ["2026-04-02"]
+    assert [path.parent.name for path in tmp_path.glob("models/*/*")] == ["2026-04-02"]

@@ -137,8 +137,15 @@ def test_money_mentions(spark):
 
 
 def test_the_list_decides_between_named_stages(spark):
-    cases = {"Angel, then Seed": "Seed", "pre-series b": "Series B", "seedling Ventures": "Undisclosed", "éseed": "Undisclosed"}
-    assert_gives(spark, lambda text: card_fields.first_listed_word(F.lower(text), rules.FUNDING_ROUNDS, "Undisclosed"), cases)
+    cases = {
+        "Angel, then Seed": "Seed",
+        "pre-series b": "Series B",
+        "seedling Ventures": "Undisclosed",
+        "éseed": "Undisclosed",
+    }
+    assert_gives(
+        spark, lambda text: card_fields.first_listed_word(F.lower(text), rules.FUNDING_ROUNDS, "Undisclosed"), cases
+    )
 
 
 def test_facts_at_the_end_of_a_very_long_card_are_found(spark):
@@ -157,13 +164,20 @@ def test_facts_at_the_end_of_a_very_long_card_are_found(spark):
 )
 def test_current_and_legacy_extraction(spark, legacy, facts):
     records = extraction.extract_records(cards.split_cards(pages_of(spark, {"html": CARD})), legacy)
-    assert list(records.select(*schemas.RAW_FIELDS).first()) == ["Acme Pay", *facts, "https://wire.example/acme-🚀", "wire"]
+    assert list(records.select(*schemas.RAW_FIELDS).first()) == [
+        "Acme Pay",
+        *facts,
+        "https://wire.example/acme-🚀",
+        "wire",
+    ]
 
 
 def test_legacy_differences_count_the_cards_that_the_two_rule_sets_read_differently(spark, awkward_tables):
     found = cards.split_cards(cards.served_pages(read_table(spark, awkward_tables, "fetched_pages")))
     current, legacy = (dicts(extraction.extract_records(found, old).orderBy(*scraping.CARD)) for old in (False, True))
-    expected = Counter((new["source"], name) for new, old in zip(current, legacy) for name in new if new[name] != old[name])
+    expected = Counter(
+        (new["source"], name) for new, old in zip(current, legacy) for name in new if new[name] != old[name]
+    )
     report = scraping.legacy_extraction_differences(spark, awkward_tables).collect()
     assert Counter({(row.source, row.field): row.differing for row in report}) == expected
     assert {row.source: row.cards for row in report} == Counter(record["source"] for record in current)

@@ -28,7 +28,9 @@ def test_page_totals(spark, total, pages):
 
 def test_empty_filters_are_ignored_but_a_zero_score_is_not(leads):
     assert search.filter_leads(leads, Filters(sector="", city=None)).count() == leads.count()
-    expected = [row for row in leads.collect() if row.city == "Pune" and row.lead_score is not None and row.lead_score >= 0]
+    expected = [
+        row for row in leads.collect() if row.city == "Pune" and row.lead_score is not None and row.lead_score >= 0
+    ]
     assert_same_rows(search.filter_leads(leads, Filters(city="Pune", min_score=0)), expected)
 
 
@@ -53,5 +55,7 @@ def test_the_trend_shows_the_earliest_sixty_days_and_ages_can_be_recomputed(spar
     leads = frame(spark, schemas.LEAD, [{"date_published": day, "days_since_funding": 0} for day in days])
     trend = dashboard.funding_trend(dashboard.sums_by_dimension(leads))
     assert_same_rows(trend, [(pos, str(day), 0.0) for pos, day in enumerate(days[:60], 1)])
-    totals = [dashboard.headline_totals(dashboard.sums_by_dimension(leads, as_of=as_of)).first() for as_of in (None, days[-1])]
+    totals = [
+        dashboard.headline_totals(dashboard.sums_by_dimension(leads, as_of=as_of)).first() for as_of in (None, days[-1])
+    ]
     assert [row.new_this_week for row in totals] == [61, 8]

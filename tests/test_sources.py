@@ -20,7 +20,25 @@ from dealsift.sources.versions import ROWS, KeyedTable, Table, VersionedFolder
 from tests.support import Stop, assert_same_rows, frame, session_settings
 
 PAIR = schemas.columns(key=schemas.INT, text=schemas.TEXT)
-HARD_TEXTS = [None, "", " ", " x ", "N/A", "null", '"', '""', "\\", 'a\\"b', "a,b", "a\r\nb", "\r", "\n", "#x", "₹🚀", "\0"]
+HARD_TEXTS = [
+    None,
+    "",
+    " ",
+    " x ",
+    "N/A",
+    "null",
+    '"',
+    '""',
+    "\\",
+    'a\\"b',
+    "a,b",
+    "a\r\nb",
+    "\r",
+    "\n",
+    "#x",
+    "₹🚀",
+    "\0",
+]
 
 
 def pairs(spark, *rows):
@@ -50,8 +68,12 @@ def test_a_folder_of_snapshots_reports_even_files_without_a_byte(spark, tmp_path
         (tmp_path / name).write_text(content)
         os.utime(tmp_path / name, (86_400, 86_400))
     elements = snapshots.split_snapshots(inputs.snapshot_files(spark, str(tmp_path)))
-    assert_same_rows(snapshots.file_report(elements).drop("file_id"), [("ok", 2, 1, 0), ("empty", 0, 0, 0), ("malformed", 0, 0, 0)])
-    assert_same_rows(snapshots.snapshot_records(elements).select("written_at", "pos", "city"), [(datetime(1970, 1, 2), 2, "Pune")])
+    assert_same_rows(
+        snapshots.file_report(elements).drop("file_id"), [("ok", 2, 1, 0), ("empty", 0, 0, 0), ("malformed", 0, 0, 0)]
+    )
+    assert_same_rows(
+        snapshots.snapshot_records(elements).select("written_at", "pos", "city"), [(datetime(1970, 1, 2), 2, "Pune")]
+    )
 
 
 def test_the_export_is_quoted_dated_and_in_list_order_across_files(spark, awkward_tables, as_on_a_cluster, tmp_path):
@@ -167,7 +189,9 @@ def test_publishing_sends_only_missing_leads_and_survives_a_retried_task(spark,
 
 def test_the_database_can_be_named_in_the_session(spark):
     assert LeadDatabase.from_session(spark) is None
-    with session_settings(spark, {"spark.dealsift.jdbc.url": "jdbc:x://db.example", "spark.dealsift.jdbc.password": "made-up"}):
+    with session_settings(
+        spark, {"spark.dealsift.jdbc.url": "jdbc:x://db.example", "spark.dealsift.jdbc.password": "made-up"}
+    ):
         database = LeadDatabase.from_session(spark, table="sales")
     assert database == LeadDatabase("jdbc:x://db.example", "sales", {"password": "made-up"})
     assert "made-up" not in repr(database)

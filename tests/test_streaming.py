@@ -5,7 +5,6 @@ import random
 from statistics import mean
 
 import pytest
-from pyspark.sql import functions as F
 
 from dealsift import schemas
 from dealsift.operators.archive import archive_fields
@@ -51,7 +50,9 @@ def new_articles(folder):
 
 @pytest.fixture
 def store(spark, awkward_tables, tmp_path):
-    return Store(spark, tmp_path / "store", table_path(awkward_tables, "stored_leads"), table_path(awkward_tables, "raw_archive"))
+    return Store(
+        spark, tmp_path / "store", table_path(awkward_tables, "stored_leads"), table_path(awkward_tables, "raw_archive")
+    )
 
 
 @pytest.mark.parametrize(
@@ -69,7 +70,9 @@ def test_monitors_survive_cuts_and_a_crash(spark, awkward_tables, as_on_a_cluste
     assert_equals_sql(table.read(), awkward_tables, statement)
 
 
-def test_a_batch_that_was_written_just_before_a_crash_is_not_written_again(spark, awkward_tables, tmp_path, monkeypatch):
+def test_a_batch_that_was_written_just_before_a_crash_is_not_written_again(
+    spark, awkward_tables, tmp_path, monkeypatch
+):
     monitor, checkpoint = monitors.CRAWL_HEALTH, str(tmp_path / "checkpoint")
     table = monitor.table(spark, str(tmp_path / "table"))
     pages, upsert = table_rows(awkward_tables, "fetched_pages"), table.upsert
@@ -97,17 +100,21 @@ def test_late_files_do_not_overwrite_newer_values(spark, awkward_tables, store,
     assert store.archive.appended(schemas.RAW_FILES, part=QUARANTINE).count() == len(BROKEN_FILES)
     start(everything, str(tmp_path / "replay")).awaitTermination()
     fields = archive_fields(store.archive.read())
-    shown = fields.select("article_url", "field", F.col("entry.text").alias("value"), "origin.file_id", "loaded_at")
+    shown = fields.select("article_url", "field", "value", "origin.file_id", "loaded_at")
     assert_equals_sql(shown, awkward_tables, streams_sql.NEWEST_FIELDS)
 
 
 def test_each_new_article_is_emitted_once(spark, awkward_tables, tmp_path):
-    articles, leads = ingest.article_table(spark, str(tmp_path / "table")), read_table(spark, awkward_tables, "stored_leads")
+    articles, leads = ingest.article_table(spark, str(tmp_path / "table")), read_table(
+        spark, awkward_tables, "stored_leads"
+    )
 
     def start(stream, checkpoint):
         return ingest.emit_new_articles(stream, leads, articles, checkpoint)
 
-    everything = deliver_in_three_parts(spark, awkward_tables, "fetched_pages", tmp_path, start, articles, in_order=True)
+    everything = deliver_in_three_parts(
+        spark, awkward_tables, "fetched_pages", tmp_path, start, articles, in_order=True
+    )
     start(everything, str(tmp_path / "replay")).awaitTermination()
     assert_same_rows(articles.read(), new_articles(awkward_tables))
 
@@ -123,7 +130,9 @@ def test_ingest_adds_no_lead_twice(spark, awkward_tables, store, tmp_path):
     with pytest.raises(ModelError):
         start(None, str(tmp_path / "checkpoint"))
     train_or_reuse(store.leads.read(), store.models, evaluate=False)
-    everything = deliver_in_three_parts(spark, awkward_tables, "raw_files", tmp_path, start, store.archive, in_order=True)
+    everything = deliver_in_three_parts(
+        spark, awkward_tables, "raw_files", tmp_path, start, store.archive, in_order=True
+    )
     start(everything, str(tmp_path / "replay")).awaitTermination()
     inserted = store.leads.appended(schemas.FILE_LEAD)
     assert not inserted.where("article_url IS NULL").isEmpty()

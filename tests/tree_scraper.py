@@ -83,7 +83,11 @@ def money(text):
         for sign in ("us$", "usd", "inr", "rs.", "rs", "₹", "$"):
             start = len(before) - len(sign)
             if before.lower().endswith(sign) and (len(sign) == 1 or is_word(before, start, len(before))):
-                units = [after[: len(u)] for u in ("mn", "bn", "cr", "lakh", "million", "billion") if after.lower().startswith(u)]
+                units = [
+                    after[: len(u)]
+                    for u in ("mn", "bn", "cr", "lakh", "million", "billion")
+                    if after.lower().startswith(u)
+                ]
                 return " ".join([before[start:], number[0], *units])
     return "Undisclosed"
 
@@ -101,7 +105,9 @@ def page_records(page, articles_only=False):
     """Everything that the queries say about each card of a page."""
     root = TreeBuilder(page["html"]).path[0]
     others = [] if articles_only else root.select("div", "section", classes="card|story|article|result")
-    metas = [node.attributes for node in root.select("meta") if node.attributes.get("property") == "article:published_time"]
+    metas = [
+        node.attributes for node in root.select("meta") if node.attributes.get("property") == "article:published_time"
+    ]
     title, page_time = root.first_text("title"), root.first_time()
     for position, card in enumerate(root.select("article") or others, 1):
         text, h2, h3 = card.text(" "), card.first_text("h2"), card.first_text("h3")
@@ -111,8 +117,12 @@ def page_records(page, articles_only=False):
             url = "{0.scheme}://{0.netloc}/".format(urlsplit(page["base_url"])) + url.removeprefix("/")
         tags = [node.text(" ") for node in card.select(classes="tag|category|label|badge")]
         words = [word for word in re.findall("[a-z0-9]+", url.lower()) if word in rules.URL_SECTOR_WORDS]
-        sectors = [tag for tag in tags if 1 < len(tag) < 51] + [w.upper() if len(w) == 2 else w.capitalize() for w in words]
-        in_prose = re.findall(r"\b[A-Z][a-z][a-z]\s+\d\d?,\s+\d{4}\b", text) + re.findall(r"\b\d\d?\s+[A-Z][a-z]+\s+\d{4}\b", text)
+        sectors = [tag for tag in tags if 1 < len(tag) < 51] + [
+            w.upper() if len(w) == 2 else w.capitalize() for w in words
+        ]
+        in_prose = re.findall(r"\b[A-Z][a-z][a-z]\s+\d\d?,\s+\d{4}\b", text) + re.findall(
+            r"\b\d\d?\s+[A-Z][a-z]+\s+\d{4}\b", text
+        )
         dates = [("card_time", card.first_time()), ("page_time", page_time)]
         dates += [("meta", meta.get("content")) for meta in metas[:1]] + [("text", passage) for passage in in_prose]
         found_in, published = next((found for found in dates if found[1]), ("none", None))
