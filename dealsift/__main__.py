@@ -1,4 +1,4 @@
-"""Lets ``python -m dealsift`` and ``spark-submit`` start the command line."""
+"""Lets ``python -m dealsift`` start the command line."""
 
 from dealsift.cli import main
 
