@@ -240,10 +240,8 @@ def stream_articles(
 ) -> None:
     """Emit each article on arriving pages that the lead table lacks, once."""
     arriving = stream_parquet(spark, pages, schemas.FETCHED_PAGES, files_per_batch)
-    articles = ingest.article_table(spark, output)
-    ingest.emit_new_articles(
-        arriving, Store(spark, store).leads.read(), articles, checkpoint, interval
-    ).awaitTermination()
+    leads, articles = Store(spark, store).leads.read(), ingest.article_table(spark, output)
+    ingest.emit_new_articles(arriving, leads, articles, checkpoint, interval).awaitTermination()
 
 
 def stream_monitor(
@@ -300,11 +298,11 @@ def _arriving_snapshots(spark: SparkSession, path: str, json_folder: bool, files
 
 def _print_json(rows: DataFrame) -> int:
     """Print a short result as JSON Lines, and return its number of rows."""
+    lines = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
     printed = 0
-    for printed, row in enumerate(
-        rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator(), 1
-    ):
-        print(row[0])
+    for (line,) in lines.toLocalIterator():
+        print(line)
+        printed += 1
     return printed
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from dealsift.functions.text import first_that_applies, non_empty
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 _MARK = "\ufdd0"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
@@ -23,29 +25,23 @@ _UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})(?=\s*+[,\]}}])
 _MARKED_NUMBER = rf'\A{_MARK}({_NUMBER})\z|"{_MARK}({_NUMBER})"'
 
 
-def parse_json(text: Column) -> Column:
-    """The first JSON value in the text as a variant for ``as_document``; null if it is malformed."""
-    marked = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, f'$1"{_MARK}$2"')
-    return F.try_parse_json(F.when(text.rlike(_NO_PLAIN_INTEGER), marked).otherwise(text))
-
+def parse_sealed_array(text: Column) -> Column:
+    """Parse a JSON array for ``unsealed``. Each element becomes a variant of its own, so the array may be of any size.
 
-def parse_sealed(text: Column) -> Column:
-    """Parse ``[text, seal]``, for ``is_one_value`` and ``sealed_array``.
-
-    Spark ignores whatever follows the first JSON value. The seal, a hash of the text, is the second
-    element only if the text is exactly one value.
+    Spark ignores whatever follows the first JSON value. So ``[text, [seal]]`` is parsed instead: the seal, a hash of
+    the text, is in second place only if the text is exactly one value.
     """
-    return parse_json(F.concat(F.lit("["), text, F.lit(',"'), _seal(text), F.lit('"]')))
+    return F.from_json(_with_marked_numbers(_sealed(text)), "array<array<variant>>", _STANDARD_JSON)
 
 
-def is_one_value(sealed: Column, text: Column) -> Column:
-    """Whether ``text`` is exactly one complete, standard JSON value."""
-    return F.try_variant_get(sealed, "$[1]", "string").eqNullSafe(_seal(text))
+def unsealed(parsed: Column, text: Column) -> Column:
+    """The elements, or null unless ``text`` is exactly one complete, standard JSON array."""
+    return F.when(F.get(F.get(parsed, 1), 0).cast("string") == _seal(text), parsed[0])
 
 
-def sealed_array(sealed: Column) -> Column:
-    """The elements of the sealed value, or null if it is no array."""
-    return F.try_variant_get(sealed, "$[0]", "array<variant>")
+def is_one_value(text: Column) -> Column:
+    """Whether ``text`` is exactly one complete, standard JSON value of any type."""
+    return F.try_variant_get(F.try_parse_json(_sealed(text)), "$[1][0]", "string").eqNullSafe(_seal(text))
 
 
 def as_document(value: Column) -> Column:
@@ -55,7 +51,7 @@ def as_document(value: Column) -> Column:
 
 def read_document(text: Column) -> Column:
     """The document of a JSON object's text."""
-    return as_document(parse_json(text))
+    return as_document(F.try_parse_json(_with_marked_numbers(text)))
 
 
 def document_of(names: Sequence[str]) -> Column:
@@ -100,6 +96,15 @@ def json_member(name: Column, text: Column, is_string: Column) -> Column:
     return F.concat(_quoted(name), F.lit(":"), value)
 
 
+def _with_marked_numbers(text: Column) -> Column:
+    marked = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, f'$1"{_MARK}$2"')
+    return F.when(text.rlike(_NO_PLAIN_INTEGER), marked).otherwise(text)
+
+
+def _sealed(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(',["'), _seal(text), F.lit('"]]'))
+
+
 def _seal(text: Column) -> Column:
     return F.hex(F.xxhash64(text))
 

@@ -52,7 +52,8 @@ def split_cards(
             if cards:
                 yield as_batch(batch, cards)
 
-    needed = use_all_cores(pages, "fetch_id").select(*keep, "html", F.lit(articles_only).alias("articles_only"))
+    body = F.make_valid_utf8("html").alias("html")
+    needed = use_all_cores(pages, "fetch_id").select(*keep, body, F.lit(articles_only).alias("articles_only"))
     card_schema = schemas.combine(schemas.columns(card_pos=schemas.INT), schemas.texts(*markup.CARD_COLUMNS))
     return needed.mapInArrow(split, schemas.combine(pages.select(*keep).schema, card_schema))
 
@@ -64,5 +65,5 @@ def count_cards(pages: DataFrame) -> DataFrame:
     def card_count(bodies: pa.Array) -> pa.Array:
         return pa.array([len(markup.Page(html.as_py()).cards(articles_only=False)) for html in bodies], pa.int64())
 
-    served_html = F.when(F.col("status") == rules.STATUS_OK, F.col("html"))
+    served_html = F.when(F.col("status") == rules.STATUS_OK, F.make_valid_utf8("html"))
     return use_all_cores(pages, "fetch_id").withColumn("records", card_count(served_html)).drop("html")

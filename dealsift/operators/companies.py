@@ -78,9 +78,7 @@ def match_to_history(new: DataFrame, stored: DataFrame) -> DataFrame:
     timeline = known.unionByName(asked, allowMissingColumns=True).withColumns(
         {"earlier_leads": F.sum("leads").over(so_far), "previous": F.last("deal", ignorenulls=True).over(so_far)}
     )
-    answers = timeline.where(F.isnull("leads") & F.isnotnull("previous")).select(
-        *COMPANY_DAY, "earlier_leads", "previous"
-    )
+    answers = timeline.where(F.isnull("leads") & F.isnotnull("previous")).drop("leads", "deal")
     return skew_join(asking, answers, COMPANY_DAY, "left", row_key=["id"]).select(
         "id",
         or_zero("earlier_leads").alias("earlier_leads"),

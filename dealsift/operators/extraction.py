@@ -110,9 +110,8 @@ def legacy_differences(cards: DataFrame) -> DataFrame:
     counts = current.groupBy("source").agg(
         F.count("*").alias("cards"), *[F.count_if(flag).alias(name) for name, flag in differs.items()]
     )
-    return counts.unpivot(["source", "cards"], list(differs), "field", "differing").select(
-        "source", "field", "cards", "differing"
-    )
+    by_field = counts.unpivot(["source", "cards"], list(differs), "field", "differing")
+    return by_field.select("source", "field", "cards", "differing")
 
 
 def _from_lowered_text(cards: DataFrame, name: str, value: Column) -> DataFrame:

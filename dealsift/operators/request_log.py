@@ -32,9 +32,8 @@ def with_unset_filters(rows: DataFrame) -> DataFrame:
     """Repeat each row once for every list that it is on. A null or empty value matches only an unset filter."""
     unset = F.lit("")
     for name in LIST:
-        rows = rows.withColumn(
-            name, F.explode(F.when(F.col(name) != "", F.array(unset, name)).otherwise(F.array(unset)))
-        )
+        choices = F.when(F.col(name) != "", F.array(unset, name)).otherwise(F.array(unset))
+        rows = rows.withColumn(name, F.explode(choices))
     return rows
 
 

@@ -20,23 +20,23 @@ def split_snapshots(files: DataFrame) -> DataFrame:
     is an object, its ``document``. Any other file gives one row with its ``content`` and the reason as
     ``status``: missing, empty, malformed, not_array or no_records.
     """
-    content, sealed, array = F.col("content"), F.col("_sealed"), F.col("_array")
-    parsed = use_all_cores(files, "file_id").withColumn("_sealed", documents.parse_sealed(content))
-    faults = [
+    content, array, usable = F.col("content"), F.col("_array"), F.col("status") == OK
+    statuses = [
+        (F.array_size(array) > 0, OK),
+        (array.isNotNull(), "no_records"),
         (content.isNull(), "missing"),
         (~content.rlike(r"[^ \t\r\n]"), "empty"),
-        (~documents.is_one_value(sealed, content), "malformed"),
-        (array.isNull(), "not_array"),
-        (F.size(array) == 0, "no_records"),
+        (documents.is_one_value(content), "not_array"),
     ]
-    judged = parsed.withColumn("_array", documents.sealed_array(sealed))
-    judged = judged.withColumn("status", first_that_applies(faults, OK))
-    usable = F.col("status") == OK
-    elements = judged.withColumn("content", F.when(~usable, content)).select(
-        "file_id", "written_at", "status", "content", F.posexplode_outer(F.when(usable, array)).alias("pos", "value")
-    )
-    return elements.withColumns({"pos": F.col("pos") + 1, "document": documents.as_document(F.col("value"))}).drop(
-        "value"
+    element = F.posexplode_outer(array).alias("index", "value")
+    return (
+        use_all_cores(files, "file_id")
+        .withColumn("_array", documents.parse_sealed_array(content))
+        .withColumn("_array", documents.unsealed(array, content))
+        .withColumn("status", first_that_applies(statuses, "malformed"))
+        .select("file_id", "written_at", "status", F.when(~usable, content).alias("content"), element)
+        .withColumns({"pos": F.col("index") + 1, "document": documents.as_document(F.col("value"))})
+        .drop("index", "value")
     )
 
 

@@ -30,9 +30,7 @@ def rolling_funding(leads: DataFrame) -> DataFrame:
     day = F.col("date_published")
     daily = leads.where(day.isNotNull()).groupBy(day)
     daily = daily.agg(F.count("*").alias("deals"), F.sum("funding_amount_usd_mn").alias("funding"))
-    calendar = daily.agg(F.sequence(F.min(day), F.max(day)).alias("days")).select(
-        F.explode("days").alias("date_published")
-    )
+    calendar = daily.select(F.explode(F.sequence(F.min(day), F.max(day))).alias("date_published"))
 
     # Each day is added to the days that it trails into, so that no window has to span the whole history.
     trailed = daily.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(max(TRAILING_DAYS.values()) - 1))))

@@ -19,10 +19,10 @@ LEADS = "leads"
 
 def validate_snapshots(files: DataFrame, output: VersionedFolder) -> DataFrame:
     """Commit the unusable files to quarantine, and return every file's status and element counts."""
-    judged = materialize(snapshots.file_report(snapshots.split_snapshots(files), "written_at", "content"))
+    checked = materialize(snapshots.file_report(snapshots.split_snapshots(files), "written_at", "content"))
     with output.commit() as version:
-        version.write(QUARANTINE, snapshots.unreadable_files(judged))
-    return judged.drop("written_at", "content")
+        version.write(QUARANTINE, snapshots.unreadable_files(checked))
+    return checked.drop("written_at", "content")
 
 
 def read_snapshot_records(files: DataFrame, output: VersionedFolder) -> DataFrame:

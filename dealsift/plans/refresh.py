@@ -37,23 +37,20 @@ def daily_refresh(pages: DataFrame, store: Store, run_time: datetime) -> DataFra
     label = f"refresh-{fingerprint(pages.drop('html'))}"
 
     log.info("%s: extracting", label)
-    records = read_snapshots(
-        store.snapshots.find(label) or write_snapshots(pages, store.snapshots, crawls.ALL_ROLES, label)
-    )
+    scraped = store.snapshots.find(label) or write_snapshots(pages, store.snapshots, crawls.ALL_ROLES, label)
+    records = read_snapshots(scraped)
 
     log.info("%s: cleaning and scoring", label)
-    scored = (
-        store.scored.find(label) or _clean_and_score(records, store, run_time, label)
-    ).read(ROWS, schemas.RUN_LEAD)
+    scored = store.scored.find(label) or _clean_and_score(records, store, run_time, label)
+    leads = scored.read(ROWS, schemas.RUN_LEAD)
 
     log.info("%s: loading leads", label)
-    load = store.leads.find(label) or append_batches(scored, store.leads, BATCH, ORDER, label)
+    load = store.leads.find(label) or append_batches(leads, store.leads, BATCH, ORDER, label)
 
     log.info("%s: archiving", label)
     if not store.archive.find(label):
-        _archive(
-            accepted_batches(records, load.read(VIOLATIONS, schemas.RUN_PLACE), BATCH, ORDER), store, run_time, label
-        )
+        accepted = accepted_batches(records, load.read(VIOLATIONS, schemas.RUN_PLACE), BATCH, ORDER)
+        _archive(accepted, store, run_time, label)
     return load.read(ROWS, schemas.RUN_LEAD)
 
 

@@ -51,9 +51,9 @@ VIOLATIONS = f"WITH lines AS {_LINES}\n" + "\nUNION ALL ".join(
 )
 
 _OUTCOMES = f"""
-WITH judged AS (SELECT *, load_id IN (SELECT load_id FROM ({VIOLATIONS})) AS is_rejected FROM ({TYPED_LINES})),
+WITH checked AS (SELECT *, load_id IN (SELECT load_id FROM ({VIOLATIONS})) AS is_rejected FROM ({TYPED_LINES})),
 holders AS (
-    SELECT id, article_url, line_id FROM judged WHERE NOT is_rejected
+    SELECT id, article_url, line_id FROM checked WHERE NOT is_rejected
     UNION ALL SELECT id, article_url, -9223372036854775808 FROM stored_leads
 )
 SELECT *, CASE
@@ -61,7 +61,7 @@ SELECT *, CASE
     WHEN EXISTS (FROM holders h WHERE h.id = l.id AND h.line_id < l.line_id) THEN 'skipped'
     WHEN EXISTS (FROM holders h WHERE h.article_url = l.article_url AND h.line_id < l.line_id) THEN 'skipped'
     ELSE 'inserted' END AS outcome
-FROM judged l
+FROM checked l
 """
 
 LOADED_LEADS = f"FROM stored_leads UNION ALL SELECT {LEAD_COLUMNS} FROM ({_OUTCOMES}) WHERE outcome = 'inserted'"
@@ -83,7 +83,7 @@ _CLEANED_BY_DAY = cleaned(
 
 DAILY_RUNS = f"""
 WITH dated AS (SELECT *, scraped_at::DATE AS run_date FROM raw_records),
-judged AS (
+checked AS (
     SELECT *, count(*) FILTER ({TOO_LONG}) OVER (PARTITION BY run_date, batch_id) > 0 AS is_rejected
     FROM ({_CLEANED_BY_DAY})
 ), outcomes AS (
@@ -91,7 +91,7 @@ judged AS (
         row_number() OVER (PARTITION BY article_url, is_rejected ORDER BY run_date, record_id) = 1
         AND NOT EXISTS (FROM stored_leads s WHERE s.article_url = j.article_url)
     )) AS is_inserted
-    FROM judged j
+    FROM checked j
 ), runs AS (
     SELECT run_date, (SELECT count(DISTINCT record_id) FROM dated d WHERE d.run_date = o.run_date) AS records,
            count(*) AS cleaned, count(*) FILTER (is_rejected) AS rejected, count(*) FILTER (is_inserted) AS inserted

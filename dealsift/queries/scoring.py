@@ -78,9 +78,9 @@ def holdout_report(spark: SparkSession, tables: str) -> DataFrame:
 def feature_importances(spark: SparkSession, tables: str) -> DataFrame:
     """The ten features that drive a new forest most; no rows if there are too few leads to train."""
     training = train_model(_cleaned(spark, tables))
-    return training.scorer.feature_importances(spark) if training else empty_table(
-        spark, evaluation.FEATURE_IMPORTANCES
-    )
+    if training is None:
+        return empty_table(spark, evaluation.FEATURE_IMPORTANCES)
+    return training.scorer.feature_importances(spark)
 
 
 def stored_priority_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -30,8 +30,9 @@ def with_group_leader(members: DataFrame, key: str, member_id: str, name: str) -
     Linking the members of a group through its leader takes one node where linking them to each other would
     take a number of edges that is the square of its size.
     """
-    leaders = members.where(F.isnotnull(key)).groupBy(key).agg(F.min(member_id).alias(name))
-    return skew_join(members, leaders, [key], "left", row_key=[member_id])
+    groups = members.where(F.isnotnull(key)).groupBy(key).agg(F.min(member_id).alias(name), F.count("*").alias("_size"))
+    led = skew_join(members, groups.where(F.col("_size") > 1).drop("_size"), [key], "left", row_key=[member_id])
+    return led.withColumn(name, F.when(F.isnotnull(key), F.coalesce(name, member_id)))
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:

@@ -1,5 +1,6 @@
 """Deduplication and joins for keys of which one may hold a third of all rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 from dealsift.scaling.sizing import fits_broadcast, shuffle_partitions
 
 MAX_HOT_KEYS = 1000
-MAX_SALTS = 2048
+# A salt covers this fraction of an average shuffle partition, so that salts which collide still even out.
+SALT_SIZE = 1 / 8
+MIN_ROWS_PER_SALT = 8
 
 _SALT = "_salt"
 
@@ -25,32 +28,35 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *m
 class Salting:
     """Splits the hot keys of ``rows`` for a join, and leaves the other keys alone.
 
-    A key is hot if it would fill more than half of an average shuffle partition. Hot keys are found
-    by a sketch of fixed size, in one pass over the key columns.
+    A key is hot if it would fill more than half of an average shuffle partition. Hot keys are found by a sketch of
+    fixed size, in one pass over the key columns. Each gets salts in proportion to its rows, so that all of them
+    together have only a few per partition.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        partitions = shuffle_partitions(rows.sparkSession)
-        key_hash = F.xxhash64(*keys)
+        # With the casts, a key hashes alike on a side that holds it in a narrower or wider type.
+        key_hash = F.xxhash64(*[F.col(name).try_cast(kind) for name, kind in rows.select(*keys).dtypes])
         frequent = F.call_function("approx_top_k", key_hash, F.lit(MAX_HOT_KEYS))
         top, total = rows.agg(frequent, F.count("*")).first()
-        hot = [item for item, count in top if count * 2 * partitions > total]
-        self._is_hot = key_hash.isin(hot) if hot else None
-        self._salts = min(8 * partitions, MAX_SALTS)
+        partition_rows = total / shuffle_partitions(rows.sparkSession)
+        salt_rows = max(partition_rows * SALT_SIZE, MIN_ROWS_PER_SALT)
+        hot = {key: math.ceil(count / salt_rows) for key, count in top if count > max(partition_rows / 2, salt_rows)}
         self.join_keys = [*keys, _SALT] if hot else list(keys)
+        self._salts = None
+        if hot:
+            salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+            self._salts = F.when(key_hash.isin(*hot), salts_by_key[key_hash]).otherwise(1)
 
     def scatter(self, rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
-        """Give each row of a hot key one salt. It comes from ``row_key``, so a retried task agrees."""
-        if self._is_hot is None:
+        """Give each row one of its key's salts. It comes from ``row_key``, so a retried task agrees."""
+        if self._salts is None:
             return rows
-        salt = F.pmod(F.xxhash64(*row_key), self._salts).cast("int")
-        return rows.withColumn(_SALT, F.when(self._is_hot, salt).otherwise(0))
+        return rows.withColumn(_SALT, F.pmod(F.xxhash64(*row_key), self._salts).cast("int"))
 
     def join(self, scattered: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join scattered rows with ``lookup``, whose rows for hot keys are copied to every salt."""
-        if self._is_hot is not None:
-            last_salt = F.when(self._is_hot, self._salts - 1).otherwise(0)
-            lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        """Join scattered rows with ``lookup``, whose rows are copied to every salt of their key."""
+        if self._salts is not None:
+            lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts - 1)))
         return scattered.join(lookup, self.join_keys, how).drop(_SALT)
 
 

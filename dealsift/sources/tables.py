@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealsift.schemas import INPUT_TABLES
+from dealsift.sources import files
 
 
 def table_path(folder: str, name: str) -> str:
@@ -23,6 +24,8 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a Parquet file, or a folder that keeps receiving them, as a stream; oldest file first."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(path)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

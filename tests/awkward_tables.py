@@ -44,6 +44,7 @@ DATES = [
 MOMENTS = [datetime(2026, 3, 8, 2, 30), datetime(2026, 3, 8, 23, 59, 59, 999999), datetime(2026, 11, 1, 1, 30, 0, 500)]
 JSON_VALUES = [5, 5.0, 2.5, -1e-07, True, None, "5", "", [], [1.0, {"b": None, "a": 'q"\\'}], {"z": "é", "a": 1}]
 BROKEN_FILES = [None, "", " \n", "[", "[{}] x", "[1][2]", "[1],2", "[1,]", "[NaN]", "[01]", "{}", "null", "7", " [ ] "]
+BROKEN_FILES += ['""', "[1],[2]", "[1]]", "['a']", '["\t"]', "[1.0,]", "{1.0: 2}", '{"error": [1]}']
 MARKUP = [
     "<article>", "<ARTICLE data-x='>'>", "</article>", "</article >", '<div class="Story">', "<section class=result>",
     "</div>", "</section>", "<div>", "<p>", "</p>", "</span>", "<br>", "<br/>", '<img class="tag" alt="Pune">',

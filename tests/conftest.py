@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # On inputs this small, the optimizing compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
     }

@@ -85,6 +85,7 @@ def test_mistakes_end_with_an_error_status(run, store, small_tables, tmp_path):
         output=tmp_path,
         saved_model=True,
     )
+    run("stream-archive", status=1, files=tmp_path / "mistyped", store=store, checkpoint=tmp_path / "checkpoint")
     run("query", status=1, name="nothing", tables=small_tables)
 
 

@@ -40,6 +40,11 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     assert_same_rows(joined, skewed.join(lookup, "key", how).collect())
 
 
+def test_a_salted_join_matches_keys_of_different_widths(spark, skewed):
+    lookup = spark.range(2).select(F.col("id").cast("int").alias("key"))
+    assert skew_join(skewed, lookup, ["key"], row_key=["id"]).count() == skewed.join(lookup, "key").count()
+
+
 def test_no_task_gets_a_whole_hot_key(spark, skewed):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         counts = skewed.groupBy("key").count()
@@ -110,7 +115,8 @@ def test_components_of_a_long_chain_and_a_star(spark, small_batches):
     assert all(component in nodes for component, nodes in members.items())
 
 
-def test_page_rank_equals_matrix_iteration(spark):
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10MB"])
+def test_page_rank_equals_matrix_iteration(spark, broadcast_limit):
     edges = [(0, node, node % 3 + 1) for node in range(1, 30)] + [(1, 2, 5), (30, 31, 1)]
     weights = np.zeros((32, 32))
     for a, b, weight in edges:
@@ -118,7 +124,8 @@ def test_page_rank_equals_matrix_iteration(spark):
     ranks = np.full(32, 1 / 32)
     for _ in range(7):
         ranks = 0.15 / 32 + 0.85 * weights @ (ranks / weights.sum(axis=1))
-    result = graphs.page_rank(spark.createDataFrame(edges, "a int, b int, weight long"), "weight", 7, 0.85)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        result = graphs.page_rank(spark.createDataFrame(edges, "a int, b int, weight long"), "weight", 7, 0.85)
     assert_same_rows(result, zip(range(32), (weights > 0).sum(axis=1).tolist(), ranks.tolist()))
 
 

@@ -117,6 +117,12 @@ def test_an_absurd_character_number_does_not_fail_a_page():
     assert len(read(f"<article>&#{'9' * 5000};<a href='&#{'9' * 5000};'>")) == 1
 
 
+def test_a_page_that_is_cut_inside_a_character_is_read(spark):
+    cut = pages_of(spark, {}).withColumn("html", F.lit("<article>5 ₹".encode()[:-1]).cast("string"))
+    assert cards.split_cards(cut).first().card_text == "5 \N{REPLACEMENT CHARACTER}"
+    assert cards.count_cards(cut).first().records == 1
+
+
 def test_large_outputs_are_split_into_batches(spark, monkeypatch):
     monkeypatch.setattr(cards, "MAX_BATCH_CHARACTERS", 10)
     found = cards.split_cards(pages_of(spark, {"html": "<article>word" * 20}, {"html": "<article>end"}))
