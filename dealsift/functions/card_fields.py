@@ -14,25 +14,28 @@ from dealsift.functions.text import (
     has_word,
     or_default,
     squeeze,
+    whole_word,
 )
 
 # A mention of money: currency, number and optional unit. The legacy form has no 'USD' and needs neither
 # a word boundary nor a digit, so that it finds 'rs ,' in 'investors,'.
 _UNIT = "(Mn|Bn|Cr|Lakh|million|billion)?"
-_MONEY = rf"(?iU)(?=[UIR₹$])({WORD_START}(?:US\$|USD|INR|Rs\.?)|₹|\$)\s*+([0-9][0-9,.]*+)\s*+{_UNIT}"
+_CURRENCY = rf"(?=[UuIiRr₹$])((?i)(?=.[sn]){WORD_START}(?:US\$|USD|INR|Rs\.?)|₹|\$)"
+_MONEY = rf"{_CURRENCY}(?iU)\s*+([0-9][0-9,.]*+)\s*+{_UNIT}"
 _LEGACY_MONEY = rf"(?iU)(US\$|INR|₹|\$|Rs\.?)\s*+([\d,.]++)\s*+{_UNIT}"
 
 # Dates in prose, in the order in which they are tried: 'Jan 15, 2024' and '15 January 2024'.
 _PROSE_DATES = (r"[A-Z][a-z]{2}\s++[0-9]{1,2},\s++[0-9]{4}", r"[0-9]{1,2}\s++[A-Z][a-z]++\s++[0-9]{4}")
 
-_NAME_SEPARATORS = f"(?i) ?(?:(?:,|{WORD_START}and{WORD_END}) ?)++"
+_NAME_SEPARATORS = f"(?i) ?(?:(?:,|{whole_word('and')}) ?)++"
 _LIST_PADDING = " \t:-–—"
 
 
 def headline_name(heading: Column, site: Column) -> Column:
     """The heading without a closing '| site' and then a closing '- Funding'; Unknown if nothing is left."""
     literal_site = F.regexp_replace(site, r"\p{Punct}", r"\\$0")
-    unsigned = F.regexp_replace(heading, F.concat(F.lit(r"(?iU)\|\s*"), literal_site, F.lit(r"\s*\z")), F.lit(""))
+    signature = F.concat(F.lit(r"(?iU)\|\s*"), literal_site, F.lit(r"\s*\z"))
+    unsigned = F.when(heading.contains("|"), F.regexp_replace(heading, signature, F.lit(""))).otherwise(heading)
     return or_default(squeeze(F.regexp_replace(unsigned, r"(?iU)-\s*+Funding\s*+\z", "")), rules.UNKNOWN)
 
 
@@ -59,7 +62,7 @@ def named_investors(
     reach, separators = (".*", " ?(?:, ?)++") if legacy else (r"[^.\n]*", _NAME_SEPARATORS)
 
     def names_after(trigger: str) -> Column:
-        passage = F.regexp_extract(text, f"(?isu){re.escape(trigger)}({reach})", 1)
+        passage = F.regexp_extract(text, f"(?is){re.escape(trigger)}({reach})", 1)
         listed = F.regexp_replace(squeeze(F.btrim(passage, F.lit(_LIST_PADDING))), separators, ", ")
         return F.when(lowered.contains(trigger.lower()), F.btrim(listed, F.lit(", "))).otherwise("")
 

@@ -65,12 +65,17 @@ def value_text(value: Column) -> Column:
     return F.when(text.contains(_MARK), F.regexp_replace(text, _MARKED_NUMBER, "$1$2")).otherwise(text)
 
 
+def is_string(value: Column) -> Column:
+    """Whether the value is a JSON string."""
+    text = value.cast("string")
+    return (F.schema_of_variant(value) == "STRING") & ~(text.startswith(_MARK) & text.rlike(rf"\A.{_NUMBER}\z"))
+
+
 def value_type(value: Column) -> Column:
     """string, number, boolean, array, object or 'null'."""
-    kind, text = F.schema_of_variant(value), value.cast("string")
-    is_number = text.startswith(_MARK) & text.rlike(rf"\A{_MARK}{_NUMBER}\z")
+    kind = F.schema_of_variant(value)
     cases = [
-        (kind == "STRING", F.when(is_number, "number").otherwise("string")),
+        (is_string(value), "string"),
         (kind == "VOID", "null"),
         (kind == "BOOLEAN", "boolean"),
         (kind.startswith("ARRAY"), "array"),
@@ -87,12 +92,12 @@ def field_texts(document: str, names: Sequence[str]) -> list[Column]:
 def document_url(document: Column) -> Column:
     """The document's ``article_url`` if that is a non-empty string, else null."""
     url = document["article_url"]
-    return non_empty(F.when(value_type(url) == "string", url.cast("string")))
+    return non_empty(F.when(is_string(url), url.cast("string")))
 
 
-def json_member(name: Column, text: Column, is_string: Column) -> Column:
+def json_member(name: Column, text: Column, needs_quotes: Column) -> Column:
     """A field as JSON, ``"name":value``, from its ``value_text``."""
-    value = F.when(is_string, _quoted(text)).otherwise(F.coalesce(text, F.lit("null")))
+    value = F.when(needs_quotes, _quoted(text)).otherwise(F.coalesce(text, F.lit("null")))
     return F.concat(_quoted(name), F.lit(":"), value)
 
 

@@ -10,24 +10,27 @@ The module imports only the standard library, so that it can be sent to executor
 import re
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 from html.entities import html5
+from itertools import accumulate, groupby
 
 CARD_COLUMNS = ("card_text", "h2", "h3", "href", "tag_text", "card_time", "page_title", "page_time", "meta_time")
 
 # Words in a class attribute that mark a card, and those that mark a sector tag of a plausible length.
-CARD_CLASS = re.compile("card|story|article|result", re.I)
-TAG_CLASS = re.compile("tag|category|label|badge", re.I)
+CARD_CLASS = re.compile("card|story|article|result")
+TAG_CLASS = re.compile("tag|category|label|badge")
 TAG_LENGTHS = range(2, 51)
 
 # HTML elements that never have content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
+# A script or style with its content, a tag, a tag that the page's end cuts off, a comment, or a declaration.
 _MARKUP = re.compile(
     rf"""<(?: (script|style)(?=[\s/>]){_ATTRIBUTES}.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
-            | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(>?)
+            | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>
+            | /?[a-z].*
             | !--.*?(?:-->|\Z)
             | [!?/][^>]*+>? )""",
     re.I | re.S | re.X | re.A,
@@ -39,73 +42,58 @@ _ENDLESS_NUMBER = re.compile(r"&#[0-9]{600,};?")
 
 
 class Page:
-    """A page as a flat list of elements in start-tag order, and the trimmed text pieces between tags.
+    """A page as the sequence of its tags, with the trimmed text that follows each.
 
-    Element ``i`` holds the elements from ``i + 1`` up to ``ends[i]`` and the pieces ``spans[i]``. Unclosed
-    elements end with their parent or the page, and stray end tags are ignored.
+    An element is the number of its start tag, and holds everything from there up to its entry in ``ends``.
+    Unclosed elements end with their parent or the page, and stray end tags are ignored.
     """
 
     def __init__(self, html: str | None):
-        self.pieces: list[str] = []
-        self.attributes: list[str] = []
-        self.ends: list[float] = []
-        self.spans: list[list[int | None]] = []
+        parts = _MARKUP.split(html or "")
+        slashes, tags, self.attributes, texts = (parts[group::5] for group in range(2, 6))
         self.by_tag: dict[str, list[int]] = defaultdict(list)
-        self._open: list[tuple[str, int]] = []
-        self._open_count: dict[str, int] = defaultdict(int)
-
-        parts = iter(_MARKUP.split(html or ""))
-        text = next(parts)
-        for _, slash, tag, attributes, complete, following in zip(*[parts] * 6):
-            tag = tag.lower() if complete else None
-            if slash and not self._open_count[tag]:
-                text += following
+        self.ends = [len(tags)] * len(tags)
+        strays = self._match_tags(slashes, [tag and tag.lower() for tag in tags])
+        for _, run in groupby(enumerate(strays), lambda counted: counted[1] - counted[0]):
+            # Text goes on across a run of stray end tags.
+            places = [place for _, place in run]
+            start, stop = max(places[0] - 1, 0), places[-1] + 1
+            texts[start:stop] = ["".join(texts[start:stop]), *[""] * (stop - start - 1)]
+        self.pieces = [text and (_decode(text) if "&" in text else text).strip() for text in texts]
+
+    def _match_tags(self, slashes: list[str | None], tags: list[str | None]) -> list[int]:
+        """Fill ``by_tag`` and ``ends``, and return the places of the stray end tags."""
+        by_tag, ends, attributes = self.by_tag, self.ends, self.attributes
+        unclosed, unclosed_count, strays = [], defaultdict(int), []
+        for place, tag in enumerate(tags):
+            if not tag:
                 continue
-            if text:
-                self._add_piece(text)
-            text = following
-            if slash:
-                self._end(tag)
-            elif tag:
-                self._start(tag, attributes)
-        self._add_piece(text)
-
-    def _add_piece(self, text: str) -> None:
-        if piece := _decode(text).strip():
-            self.pieces.append(piece)
-
-    def _start(self, tag: str, attributes: str) -> None:
-        element = len(self.ends)
-        self.attributes.append(attributes)
-        self.ends.append(float("inf"))
-        self.spans.append([len(self.pieces), None])
-        self.by_tag[tag].append(element)
-        self._open.append((tag, element))
-        self._open_count[tag] += 1
-        if tag in VOID_TAGS or (attributes[-1:] == "/" and _SELF_CLOSED.search(attributes)):
-            self._end(tag)
-
-    def _end(self, tag: str) -> None:
-        closed = None
-        while closed != tag:
-            closed, element = self._open.pop()
-            self._open_count[closed] -= 1
-            self.ends[element] = len(self.ends)
-            self.spans[element][1] = len(self.pieces)
+            if not slashes[place]:
+                by_tag[tag].append(place)
+                if tag in VOID_TAGS or (attributes[place].endswith("/") and _SELF_CLOSED.search(attributes[place])):
+                    ends[place] = place
+                else:
+                    unclosed.append(place)
+                    unclosed_count[tag] += 1
+            elif unclosed_count[tag]:
+                closed = None
+                while closed != tag:
+                    element = unclosed.pop()
+                    closed, ends[element] = tags[element], place
+                    unclosed_count[closed] -= 1
+            else:
+                strays.append(place)
+        return strays
 
     def text(self, element: int | None, separator: str) -> str | None:
-        return None if element is None else separator.join(self.pieces[slice(*self.spans[element])])
+        return None if element is None else separator.join(filter(None, self.pieces[element : self.ends[element]]))
 
     def attribute(self, element: int | None, name: str) -> str | None:
-        if element is not None:
-            for found, *value in _ATTRIBUTE.findall(self.attributes[element]):
-                if found.lower() == name:
-                    return _ENTITY.sub(_decode_in_attribute, "".join(value)).strip()
-        return None
+        return None if element is None else _attribute(self.attributes[element], name)
 
-    def with_class(self, elements, words: re.Pattern) -> list[int]:
-        likely = (element for element in elements if words.search(self.attributes[element]))
-        return [element for element in likely if words.search(self.attribute(element, "class") or "")]
+    def with_class(self, elements: Iterable[int], words: re.Pattern) -> list[int]:
+        classed = (e for e in elements if self.attributes[e] and "class" in self.attributes[e].lower())
+        return [element for element in classed if _has_class(self.attributes[element], words)]
 
     def first(self, elements: list[int], inside: int | None = None) -> int | None:
         """The first of the sorted ``elements`` on the page, or among the descendants of ``inside``."""
@@ -113,10 +101,11 @@ class Page:
         found = place < len(elements) and (inside is None or elements[place] < self.ends[inside])
         return elements[place] if found else None
 
-    def is_as_short_as_a_tag(self, element: int) -> bool:
-        start, end, _ = slice(*self.spans[element]).indices(len(self.pieces))
-        # Counting pieces first keeps a page of unclosed tags from being joined once for each of them.
-        return end - start < TAG_LENGTHS.stop and len(self.text(element, " ")) in TAG_LENGTHS
+    def sector_tags(self) -> list[int]:
+        """The elements with the class and the length of a tag. Running lengths spare joining the long ones."""
+        before = [0, *accumulate(len(piece) + 1 if piece else 0 for piece in self.pieces)]
+        tags = self.with_class(range(len(self.ends)), TAG_CLASS)
+        return [tag for tag in tags if before[self.ends[tag]] - before[tag] - 1 in TAG_LENGTHS]
 
     def cards(self, articles_only: bool) -> list[int]:
         """The article elements or, if there are none, the divs and sections with the class of a card."""
@@ -125,22 +114,12 @@ class Page:
         return self.with_class(sorted(self.by_tag["div"] + self.by_tag["section"]), CARD_CLASS)
 
 
-def _decode(text: str) -> str:
-    """Decode entities. A character number that is too long for Python to convert names no character."""
-    return unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
-
-
-def _decode_in_attribute(entity: re.Match) -> str:
-    """Decode only whole entities, so that the '&region=' of a query string is not taken for '&reg'."""
-    return _decode(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
-
-
 def read_cards(html: str | None, articles_only: bool = False) -> Iterator[tuple[str | None, ...]]:
     """The values of ``CARD_COLUMNS`` for each card, in start-tag order. Absent elements give None."""
     page = Page(html)
     by_tag, first, text, attribute = page.by_tag, page.first, page.text, page.attribute
-    links = [link for link in by_tag["a"] if attribute(link, "href") is not None]
-    tags = list(filter(page.is_as_short_as_a_tag, page.with_class(range(len(page.ends)), TAG_CLASS)))
+    hrefs = {link: href for link in by_tag["a"] if (href := attribute(link, "href")) is not None}
+    links, tags = list(hrefs), page.sector_tags()
     metas = [meta for meta in by_tag["meta"] if attribute(meta, "property") == "article:published_time"]
     of_page = (
         text(first(by_tag["title"]), ""),
@@ -152,8 +131,31 @@ def read_cards(html: str | None, articles_only: bool = False) -> Iterator[tuple[
             text(card, " "),
             text(first(by_tag["h2"], card), ""),
             text(first(by_tag["h3"], card), ""),
-            attribute(first(links, card), "href"),
+            hrefs.get(first(links, card)),
             text(first(tags, card), " "),
             attribute(first(by_tag["time"], card), "datetime"),
             *of_page,
         )
+
+
+def _attribute(attributes: str, name: str) -> str | None:
+    for found, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(attributes):
+        if found.lower() == name:
+            value = double_quoted or single_quoted or bare
+            return (_ENTITY.sub(_decode_in_attribute, value) if "&" in value else value).strip()
+    return None
+
+
+def _has_class(attributes: str, words: re.Pattern) -> bool:
+    lowered = attributes.lower()
+    return bool(words.search(lowered) and words.search(_attribute(lowered, "class") or ""))
+
+
+def _decode(text: str) -> str:
+    """Decode entities. A character number that is too long for Python to convert names no character."""
+    return unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))
+
+
+def _decode_in_attribute(entity: re.Match) -> str:
+    """Decode only whole entities, so that the '&region=' of a query string is not taken for '&reg'."""
+    return _decode(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]

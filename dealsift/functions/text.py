@@ -36,11 +36,18 @@ def or_default(text: Column | str, default: str) -> Column:
     return F.coalesce(non_empty(text), F.lit(default))
 
 
+def whole_word(word: str) -> str:
+    """A pattern for ``word`` with no letter, digit or underscore adjoining it.
+
+    It looks behind only after the word is found, which is far cheaper than doing so at every character.
+    """
+    literal = re.escape(word)
+    return f"{literal}(?<={WORD_START}{literal}){WORD_END}"
+
+
 def has_word(lowered: Column, word: str) -> Column:
-    """Whether lower-cased text holds ``word`` with no letter, digit or underscore adjoining it."""
-    word = word.lower()
-    # The substring test rules out most rows far more cheaply than the pattern would.
-    return lowered.contains(word) & lowered.rlike(WORD_START + re.escape(word) + WORD_END)
+    """Whether lower-cased text holds ``word`` as a whole. The substring test rules out most rows cheaply."""
+    return lowered.contains(word.lower()) & lowered.rlike(whole_word(word.lower()))
 
 
 def first_that_applies(cases: Iterable[tuple[Column, object]], default: object = None) -> Column:

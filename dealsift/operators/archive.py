@@ -53,8 +53,8 @@ def archived_records(archive: DataFrame, names: Sequence[str] = RAW_FIELDS) -> D
     return method_break(parsed.select("article_url", "loaded_at", *fields))
 
 
-def merged_documents(archive: DataFrame, records: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    """The new state of the documents that ``records`` touch. No other document is parsed or moved.
+def merged_documents(archive: DataFrame, accepted: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """The new state of the documents that ``accepted`` records touch. No other document is parsed or moved.
 
     Per field the last value wins: an explicit null overwrites, an absent field survives, and a nested value
     is replaced whole. With a ``run_time`` the records apply on top of the archive and that is the new
@@ -62,9 +62,8 @@ def merged_documents(archive: DataFrame, records: DataFrame, run_time: datetime
     does not depend on the order of the merges, and ``loaded_at`` is the newest record's time.
 
     The winner of each field is an aggregate, so a URL with very many records costs no more than others.
-    ``records`` is read twice.
+    ``accepted`` is read twice, the first time only for its URLs.
     """
-    accepted = accepted_records(records)
     touched = archive.join(accepted.select("article_url").distinct(), "article_url", "left_semi")
     stored = archive_fields(touched).select(*FIELD_VERSION, F.lit(False).alias("on_top"))
     incoming = _record_fields(accepted).withColumn("on_top", F.lit(run_time is not None))
@@ -133,7 +132,7 @@ def reconcile(leads: DataFrame, archive: DataFrame) -> DataFrame:
 def _fields(rows: DataFrame, document: Column) -> DataFrame:
     entries = rows.select("*", F.explode(document).alias("field", "entry")).where(F.col("field") != RESERVED_FIELD)
     entry = F.col("entry")
-    read = {"value": documents.value_text(entry), "is_string": documents.value_type(entry) == "string"}
+    read = {"value": documents.value_text(entry), "is_string": documents.is_string(entry)}
     return entries.withColumns(read).drop("entry")
 
 

@@ -81,7 +81,8 @@ def extract_sectors(cards: DataFrame) -> DataFrame:
 def extract_records(cards: DataFrame, legacy: bool = False) -> DataFrame:
     """Replace the markup columns of each card by the nine raw fields. Only the date may be null."""
     records = (
-        cards.transform(extract_names)
+        _with_lowered_text(cards)
+        .transform(extract_names)
         .transform(extract_amounts, legacy)
         .transform(extract_rounds, () if legacy else rules.FUNDING_ROUNDS)
         .transform(extract_cities, () if legacy else rules.CITIES)
@@ -114,7 +115,10 @@ def legacy_differences(cards: DataFrame) -> DataFrame:
     return by_field.select("source", "field", "cards", "differing")
 
 
+def _with_lowered_text(cards: DataFrame) -> DataFrame:
+    return cards if "_lowered" in cards.columns else cards.withColumn("_lowered", F.lower("card_text"))
+
+
 def _from_lowered_text(cards: DataFrame, name: str, value: Column) -> DataFrame:
     """Add ``value``, which reads the lower-cased text many times. A column of its own lowers it once."""
-    lowered = method_break(cards).withColumn("_lowered", F.lower("card_text"))
-    return lowered.withColumn(name, value).drop("_lowered")
+    return method_break(_with_lowered_text(cards)).select(*cards.columns, value.alias(name))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealsift.operators import loading, snapshots
-from dealsift.operators.archive import merged_documents
+from dealsift.operators.archive import accepted_records, merged_documents
 from dealsift.sources.scratch import materialize
 from dealsift.sources.stores import Store
 from dealsift.sources.tables import fingerprint
@@ -63,7 +63,7 @@ def upsert_raw_archive(files: DataFrame, archive: KeyedTable, run_time: datetime
     if finished := archive.find(label):
         return finished
     elements = materialize(snapshots.split_snapshots(files))
-    changed = merged_documents(archive.read(), snapshots.snapshot_documents(elements), run_time)
+    changed = merged_documents(archive.read(), accepted_records(snapshots.snapshot_documents(elements)), run_time)
     parts = {REPORT: snapshots.file_report(elements), QUARANTINE: snapshots.unreadable_files(elements)}
     return archive.upsert(changed, label, whole, **parts)
 

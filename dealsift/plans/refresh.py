@@ -64,11 +64,12 @@ def _clean_and_score(records: DataFrame, store: Store, run_time: datetime, label
 
 
 def _archive(records: DataFrame, store: Store, run_time: datetime, label: str) -> None:
-    """Merge the raw records, each run counting as a file that was written at ``run_time``."""
+    """Merge the raw records, which all have a URL. Each run counts as a file that was written at ``run_time``."""
     documents = records.select(
         F.col("run_id").alias("file_id"),
         wall_clock(run_time).alias("written_at"),
         "pos",
+        "article_url",
         document_of(schemas.RAW_FIELDS).alias("document"),
     )
     store.archive.upsert(merged_documents(store.archive.read(), documents, run_time), label)

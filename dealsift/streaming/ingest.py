@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dealsift import schemas
 from dealsift.operators import snapshots
-from dealsift.operators.archive import merged_documents
+from dealsift.operators.archive import accepted_records, merged_documents
 from dealsift.operators.cards import PAGE_COLUMNS, served_pages, split_cards
 from dealsift.operators.extraction import extract_records
 from dealsift.operators.loading import accepted_batches
@@ -95,5 +95,5 @@ def emit_new_articles(
 
 
 def _merge_elements(elements: DataFrame, archive: KeyedTable, label: str) -> None:
-    changed = merged_documents(archive.read(), snapshots.snapshot_documents(elements))
+    changed = merged_documents(archive.read(), accepted_records(snapshots.snapshot_documents(elements)))
     archive.upsert(changed, label, **{QUARANTINE: snapshots.unreadable_files(elements)})
