@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from dealsift.scaling.sizing import fits_broadcast, shuffle_partitions
 from dealsift.scaling.skew import Salting, skew_join
+from dealsift.scaling.union_find import lowest_reachable
 from dealsift.schemas import columns
 from dealsift.sources.scratch import materialize
 
 EDGES_PER_CHUNK = 1_000_000
 STEPS_PER_WRITE = 5
 
+_BY_TICKET = ("high.ticket", "low.ticket")
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge as seen from either end: ``(node, partner)`` and the edge's other columns."""
@@ -41,22 +44,20 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
     2020): nodes draw tickets, and each merges into the partner with the lowest. Here each task goes further and
     merges all that its own edges connect. Where a node turns up in several tasks, the groups that it joined there
-    are linked, and those links are the next, geometrically smaller graph. Even a long chain thus takes a
-    logarithmic number of steps, and a hub's edges spread over as many tasks as they need.
+    are linked, and those links are the next, geometrically smaller graph, until one chunk holds what is left. Even
+    a long chain thus takes a logarithmic number of steps, and a hub's edges spread over as many tasks as they need.
     """
     remaining, renamings = edges.where(F.col("a") != F.col("b")), []
-    while True:
-        joined = _merged_in_chunks(remaining, len(renamings), edges_per_chunk)
+    while (ticketed := materialize(_with_tickets(remaining, len(renamings)))).count() > edges_per_chunk:
+        joined = _merged_in_chunks(ticketed.repartitionByRange(*_BY_TICKET), edges_per_chunk)
         # A node has at most one root per chunk.
         step = materialize(joined.groupBy("node").agg(F.collect_set("root").alias("roots")))
         renamings.append(step.select("node", F.array_min("roots").alias("component")))
-        shared = step.where(F.size("roots") > 1)
-        if shared.isEmpty():
-            break
-        links = shared.select(F.array_min("roots").alias("a"), F.explode("roots").alias("b"))
+        links = step.select(F.array_min("roots").alias("a"), F.explode("roots").alias("b"))
         remaining = links.where(F.col("a") != F.col("b"))
 
-    components = renamings.pop()
+    last_chunk = _merged_in_chunks(ticketed.coalesce(1), edges_per_chunk)
+    components = materialize(last_chunk.toDF("node", "component"))
     for renaming in reversed(renamings):
         later = components.toDF("component", "final")
         followed = skew_join(renaming, later, ["component"], "left", row_key=["node"])
@@ -121,21 +122,20 @@ def _prepared_for_joins(links: DataFrame, nodes: DataFrame) -> Iterator[Callable
         kept.unpersist()
 
 
-def _merged_in_chunks(edges: DataFrame, draw: int, edges_per_chunk: int) -> DataFrame:
+def _with_tickets(edges: DataFrame, draw: int) -> DataFrame:
+    """The distinct edges as their ends ``high`` and ``low``, each a node with the ticket that it has in this draw."""
+    ends = [F.struct(F.xxhash64(F.lit(draw), end).alias("ticket"), F.col(end).alias("node")) for end in "ab"]
+    return edges.select("a", "b").distinct().select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+
+
+def _merged_in_chunks(ticketed: DataFrame, edges_per_chunk: int) -> DataFrame:
     """``(node, root)``: per chunk of edges, each node with the lowest ticket that it can reach inside the chunk."""
 
     def merge(chunk: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         table = pa.Table.from_batches(chunk)
         ends = pa.Table.from_struct_array(pa.chunked_array(table["high"].chunks + table["low"].chunks))
         nodes = ends.sort_by("ticket")["node"].unique()
-        a, b = np.split(pc.index_in(ends["node"], nodes).to_numpy(), 2)
-        root = np.arange(len(nodes))
-        while (apart := a != b).any():
-            a, b = a[apart], b[apart]
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while (root != root[root]).any():
-                root = root[root]
-            a, b = root[a], root[b]
+        root = lowest_reachable(*np.split(pc.index_in(ends["node"], nodes).to_numpy(), 2), len(nodes))
         return pa.table({"node": nodes, "root": nodes.take(root)}).to_batches(max_chunksize=50_000)
 
     def merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,9 +147,7 @@ def _merged_in_chunks(edges: DataFrame, draw: int, edges_per_chunk: int) -> Data
                 chunk = []
         yield from merge(chunk) if chunk else ()
 
-    ends = [F.struct(F.xxhash64(F.lit(draw), end).alias("ticket"), F.col(end).alias("node")) for end in "ab"]
-    ticketed = edges.select("a", "b").distinct().select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     # Sorting keeps a node's edges to lower tickets together, and lets a retried task find the same roots.
-    chunks = ticketed.repartitionByRange("high.ticket", "low.ticket").sortWithinPartitions("high.ticket", "low.ticket")
-    node_type = edges.schema["a"].dataType
+    chunks = ticketed.sortWithinPartitions(*_BY_TICKET)
+    node_type = ticketed.schema["low"].dataType["node"].dataType
     return chunks.mapInArrow(merge_chunks, columns(node=node_type, root=node_type))

@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,12 +47,16 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 @contextmanager
-def temporary_results() -> Iterator[None]:
-    """Remove what ``materialize`` writes inside this block at its end. A stream that never exits needs this."""
+def temporary_results() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what ``materialize`` writes inside this block at its end. A stream that never exits needs this.
+
+    The block is given a ``materialize`` for the results that are to outlive it.
+    """
     made: list[files.TemporaryFolder] = []
+    outside = copy_context()
     token = _made_in_block.set(made)
     try:
-        yield
+        yield lambda rows: outside.run(materialize, rows)
     finally:
         _made_in_block.reset(token)
         for folder in made:

@@ -5,9 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from dealsift.session import build_session
+from dealsift.session import build_session, session_settings
 from tests.awkward_tables import write_awkward_tables
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")

@@ -88,21 +88,6 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def stop_before_commit(folder):
     """Expect the block to crash when it has written a new version of ``folder`` but not yet published it."""

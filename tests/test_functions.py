@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealsift.functions import amounts, categories, dates, documents, names, numbers, text
+from dealsift.session import session_settings
 from tests.awkward_tables import NBSP, WIDE_SPACE
-from tests.support import assert_gives, evaluate, session_settings
+from tests.support import assert_gives, evaluate
 
 # An amount as written, with its value under the current and under the legacy rules.
 AMOUNTS = {

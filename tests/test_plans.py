@@ -6,8 +6,9 @@ import pytest
 
 from dealsift.queries import cleaning, dashboard, loading, market, quality, scraping, search
 from dealsift.scaling.skew import not_in_table
+from dealsift.session import session_settings
 from dealsift.sources.tables import read_table
-from tests.support import assert_same_rows, plan_of, session_settings
+from tests.support import assert_same_rows, plan_of
 
 JIT_LIMIT = 8000
 

@@ -14,7 +14,8 @@ from dealsift.scaling import graphs, ordering
 from dealsift.scaling.barriers import keep_where
 from dealsift.scaling.pairs import weighted_pairs
 from dealsift.scaling.skew import first_per_key, not_in_table, skew_join
-from tests.support import assert_same_rows, plan_of, session_settings
+from dealsift.session import session_settings
+from tests.support import assert_same_rows, plan_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 

@@ -13,11 +13,12 @@ from dealsift import schemas
 from dealsift.operators import snapshots
 from dealsift.operators.search import list_order
 from dealsift.plans import serve
+from dealsift.session import session_settings
 from dealsift.sources import csv_files, files, inputs, scratch, versions
 from dealsift.sources.database import LeadDatabase
 from dealsift.sources.tables import conform_schema, fingerprint, read_table
 from dealsift.sources.versions import ROWS, KeyedTable, Table, VersionedFolder
-from tests.support import Stop, assert_same_rows, frame, session_settings
+from tests.support import Stop, assert_same_rows, frame
 
 PAIR = schemas.columns(key=schemas.INT, text=schemas.TEXT)
 HARD_TEXTS = [
