@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dealsift.llm.corpus import text_bytes, working_space
-from dealsift.llm.page_outline import Outline, token_of
+from dealsift.llm.page_outline import Outline
 from dealsift.llm.words import in_pieces
 from dealsift.scaling.skew import skew_join
 from dealsift.sources.scratch import materialize
@@ -137,14 +137,13 @@ def nest_classes(tokens: list[_Token]) -> list[Part]:
 def _page_tokens(html: str) -> list[tuple]:
     """``(token, parent, count, chars, link_chars, is_prose, story)`` of each distinct token; elements have no chars.
 
-    ``story`` names the page's longest block of prose, and so is the same for copies of an article.
+    ``story`` names all the page's text apart from what is marked as furniture, and so is the same for its copies.
     """
     outline = Outline(html)
-    longest = max((block.text for block in outline.blocks if not block.element.is_furniture), key=len, default="")
-    story = token_of(longest, 0) % 2**31
+    tokens = [block.token for block in outline.blocks]
+    story = sum(token for token, block in zip(tokens, outline.blocks) if not block.element.is_furniture) % 2**31
     counts = Counter((e.role, e.parent.role if e.parent else _NO_PARENT) for e in outline.elements)
     rows = [(*place, count, 0, 0, False, story) for place, count in counts.items()]
-    tokens = [block.token for block in outline.blocks]
     counts = Counter(tokens)
     for token, (element, text, link_chars) in dict(zip(tokens, outline.blocks)).items():
         rows.append((token, element.role, counts[token], len(text), link_chars, not element.is_furniture, story))
