@@ -1,23 +1,33 @@
 """Two interpolated Kneser-Ney models of how words are spelled, one per class, over counts that they partly share.
 
-A word is its UTF-8 bytes between two spaces. An n-gram is an integer with the predicted byte lowest, so dropping the
-lowest byte gives its context and dropping the highest gives the n-gram that it backs off to.
+A word is its UTF-8 bytes between two spaces. A byte is predicted from the whole word before it, backing off to its
+last ``ORDER - 1`` bytes and then to ever fewer. An n-gram of up to ``ORDER`` bytes is those bytes as an integer, the
+predicted one lowest. A longer start of a word is named by a negative hash.
 """
 
-from collections.abc import Iterator, Mapping, Set
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from dealsift.llm.arrays import joined_bytes, ranges, run_sums
+from dealsift.llm.arrays import joined_bytes, mix, ranges, run_sums
 
 ORDER = 5
 DISCOUNT = 0.75
 CLASSES = 2
 
 
+class Level(NamedTuple):
+    """The n-grams of one order: the places where they end, their names, their contexts and what they back off to."""
+
+    places: np.ndarray
+    grams: np.ndarray
+    contexts: np.ndarray
+    shorter: np.ndarray
+
+
 class Spellings(NamedTuple):
     """The bytes to predict: those of each word, and then the space that ends it."""
 
@@ -30,17 +40,20 @@ class Spellings(NamedTuple):
         symbols = np.insert(np.frombuffer(data, np.uint8), offsets[1:], ord(" "))
         return cls(symbols.astype(np.int64), offsets + np.arange(len(offsets)))
 
-    def ngrams(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each order from 1 up, the places where such an n-gram ends within a word, and those n-grams."""
+    def levels(self) -> Iterator[Level]:
+        """The n-grams of each order from 1 up, and then the longer starts of words."""
         history = ranges(np.ones(len(self.offsets) - 1, np.int64), np.diff(self.offsets))
-        places, grams = np.arange(len(self.symbols)), self.symbols
-        yield places, grams
-        for back in range(1, ORDER):
+        places, grams = np.arange(len(self.symbols)), np.zeros_like(self.symbols)
+        for back in range(ORDER + 1):
             reaches = history[places] >= back
-            places = places[reaches]
-            # Before the first word this reads the last symbol, which is a space as well.
-            grams = grams[reaches] | self.symbols[places - back] << 8 * back
-            yield places, grams
+            places, shorter = places[reaches], grams[reaches]
+            if back < ORDER:
+                # Before the first word this reads the last symbol, which is a space as well.
+                grams = shorter | self.symbols[places - back] << 8 * back
+                yield Level(places, grams, grams >> 8, shorter)
+        sums = np.cumsum(mix(np.append(0, history << 8 | self.symbols))).view(np.int64)
+        before_word, sign = sums[places + 1 - history[places]], np.iinfo(np.int64).min
+        yield Level(places, (sums[places + 1] - before_word) | sign, (sums[places] - before_word) | sign, shorter)
 
 
 class KneserNeyPair(NamedTuple):
@@ -56,33 +69,34 @@ class KneserNeyPair(NamedTuple):
     shared: np.ndarray
 
     @classmethod
-    def estimate(cls, counts: Mapping[int, tuple[int, int]], telling: Set[int]) -> Self:
-        """``counts`` has the occurrences per class of the ``telling`` n-grams, of their contexts and of all bytes.
+    def estimate(
+        cls,
+        telling: Iterable[tuple[int, int, int, list[int]]],
+        context_counts: Mapping[int, list[int]],
+        byte_counts: Mapping[int, list[int]],
+    ) -> Self:
+        """From ``telling`` n-grams as ``(gram, context, shorter, counts)``, and the counts of contexts and of bytes.
 
         As in Kneser-Ney smoothing, a lower order counts only what the higher ones pass down. A telling n-gram
-        passes down the discount, once per context that it continues. Any other is too rare or too even to tell the
-        classes apart and passes down its whole count. What reaches the bottom is pooled over both classes.
+        passes down the discount, so its ending is counted once per context. Any other is too rare or too even to
+        tell the classes apart and passes down its whole count. What reaches the bottom is pooled over both classes.
         """
-        left = {gram: np.array(count, np.float64) for gram, count in counts.items()}
-        single_bytes = [gram for gram in counts if gram < 256]
-        totals = {gram >> 8: left[gram >> 8].copy() for gram in telling if gram >= 256}
-        totals[0] = sum((left[byte] for byte in single_bytes), np.zeros(CLASSES))
-
-        kept = {}
-        for gram in sorted(telling, reverse=True):
-            kept[gram] = np.maximum(left[gram] - DISCOUNT, 0)
-            left[gram] -= kept[gram]
-            for shorter in (gram % 256**order for order in range(1, ORDER) if gram >= 256**order):
-                for table, key in ((left, shorter), (totals, shorter >> 8)):
+        longest_first = sorted(telling, key=lambda entry: (entry[0] > 0, -entry[0]))
+        left = {gram: np.array(counts, np.float64) for gram, *_, counts in (*byte_counts.items(), *longest_first)}
+        totals = {context: np.array(context_counts[context], np.float64) for _, context, *_ in longest_first}
+        own, backoff = {}, {context: np.ones(CLASSES) for context in totals}
+        for gram, context, shorter, _ in longest_first:
+            kept = np.maximum(left[gram] - DISCOUNT, 0)
+            own[gram] = kept / np.maximum(totals[context], DISCOUNT)
+            backoff[context] -= own[gram]
+            left[gram] -= kept
+            for ending in {shorter % 256**order for order in range(1, ORDER + 1)} - {0}:
+                for table, key in ((left, ending), (totals, ending >> 8)):
                     if key in table:
-                        table[key] -= kept[gram]
+                        table[key] -= kept
 
-        own = {gram: count / np.maximum(totals[gram >> 8], DISCOUNT) for gram, count in kept.items()}
-        backoff = {context: np.ones(CLASSES) for context in totals}
-        for gram, share in own.items():
-            backoff[gram >> 8] -= share
         shared = np.ones(256)
-        shared[single_bytes] += [left[byte].sum() for byte in single_bytes]
+        shared[list(byte_counts)] += [left[byte].sum() for byte in byte_counts]
         return cls(
             pd.Index(list(own), np.int64),
             np.column_stack([*own.values(), np.zeros(CLASSES)]),
@@ -94,10 +108,10 @@ class KneserNeyPair(NamedTuple):
     def probabilities(self, spellings: Spellings) -> np.ndarray:
         """For each class, the probability of every symbol after those before it."""
         result = np.tile(self.shared[spellings.symbols], (CLASSES, 1))
-        for places, grams in spellings.ngrams():
-            contexts = self.contexts.get_indexer(grams >> 8)
+        for level in spellings.levels():
+            contexts = self.contexts.get_indexer(level.contexts)
             known = np.flatnonzero(contexts >= 0)
-            places, contexts, entries = places[known], contexts[known], self.grams.get_indexer(grams[known])
+            places, contexts, entries = level.places[known], contexts[known], self.grams.get_indexer(level.grams[known])
             for lower, own, backoff in zip(result, self.own, self.backoff):
                 lower[places] = own[entries] + backoff[contexts] * lower[places]
         return result

@@ -6,7 +6,7 @@ All rarer ones fall back on counts that both models share, so unusual words alon
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,27 +16,31 @@ from pyspark.sql import functions as F
 
 from dealsift.llm.arrays import owners, run_sums, structs
 from dealsift.llm.corpus import labelled_sample, working_space
-from dealsift.llm.kneser_ney import CLASSES, KneserNeyPair, Spellings
+from dealsift.llm.kneser_ney import CLASSES, KneserNeyPair, Level, Spellings
 from dealsift.llm.order_minhash import SketchSettings, sketch
 from dealsift.llm.words import NOT_ALPHANUMERIC, in_pieces, per_text, split_words
 from dealsift.sources.scratch import materialize
 
-MAX_TRAINING_ROWS = 30_000
+MAX_TRAINING_ROWS = 20_000
 MAX_NGRAMS = 100_000
-# The G statistic of the texts that hold an n-gram; chance reaches this about once in ten thousand times.
-MIN_EVIDENCE = 15.0
-MIN_RATE_RATIO = 4.0
-COUNTING_PIECE_BYTES = 1024 * 1024
-SLOPE_RANGE = (0.0, 2000.0)
+# What makes an n-gram telling: the ratio of its rates in the classes, and the G statistics of its counts and of the
+# texts that hold it. The latter keeps one long text from being evidence enough.
+MIN_RATE_RATIO, MIN_COUNT_EVIDENCE, MIN_TEXT_EVIDENCE = 8.0, 15.0, 3.0
+# Anything shorter is no expression, but a letter that insults happen to have.
+MIN_TELLING_BYTES = 4
+# On separable training texts the slope would grow without end, and the faintest margin would then decide. So the
+# deciding margin is at least this share of the one that nine in ten recognized toxic training texts reach.
+MIN_DECIDING_SHARE = 1 / 3
 
-_TEXT_BITS = 23
+_TEXT_BITS = 32
+_BISECTIONS = 40
 
 
 class ToxicityModel(NamedTuple):
-    """The log-odds of toxicity are the prior ones plus ``slope`` times the difference of the mean log-likelihoods."""
+    """The log-odds of toxicity are ``intercept`` plus ``slope`` times the difference of the mean log-likelihoods."""
 
     models: KneserNeyPair
-    prior_log_odds: float
+    intercept: float
     slope: float
 
     def log_likelihoods(self, text: Column | str = "text") -> Column:
@@ -58,8 +62,8 @@ class ToxicityModel(NamedTuple):
         return likelihoods["toxic"] - likelihoods["ordinary"]
 
     def score(self, text: Column | str = "text") -> Column:
-        """From 0 to 1, how likely the whole text is toxic. A null text or one without words gets the prior."""
-        return 1 / (1 + F.exp(-self.prior_log_odds - self.slope * self.margin(text)))
+        """From 0 to 1, how likely the whole text is toxic. A null text or one without words has margin 0."""
+        return 1 / (1 + F.exp(-self.intercept - self.slope * self.margin(text)))
 
 
 def fit_toxicity_model(
@@ -77,11 +81,9 @@ def fit_toxicity_model(
         examples = sample.join(F.broadcast(materialize(_copies(sample))), "doc_id", "left_anti")
         ordinary, toxic = examples.agg(*[F.count_if(F.col("label") == label) for label in range(CLASSES)]).first()
         counts = materialize(_ngram_counts(examples))
-        models = _estimate(counts, _telling(counts, ordinary, toxic, max_ngrams))
-        model = ToxicityModel(models, math.log((toxic + 1) / (ordinary + 2)), 0.0)
-        scored = examples.select(model.margin(), F.col("label").cast("double")).toArrow()
-        margins, truth = (column.to_numpy() for column in scored.columns)
-        return model._replace(slope=_best_slope(margins, truth, model.prior_log_odds))
+        models = _estimate(counts, (ordinary, toxic), max_ngrams)
+        scored = examples.select(ToxicityModel(models, 0.0, 0.0).margin(), F.col("label").cast("double")).toArrow()
+        return ToxicityModel(models, *_calibrate(*(column.to_numpy() for column in scored.columns)))
 
 
 def _copies(sample: DataFrame) -> DataFrame:
@@ -94,61 +96,81 @@ def _copies(sample: DataFrame) -> DataFrame:
 
 
 def _ngram_counts(examples: DataFrame) -> DataFrame:
-    """Per ``gram``, its occurrences as ``count_0`` and ``count_1`` and its texts as ``texts_0`` and ``texts_1``."""
+    """Per n-gram and class, its ``counts`` and the ``texts`` that hold it. A word counts once in each text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in in_pieces(batches, "text", COUNTING_PIECE_BYTES):
+        for part in in_pieces(batches, "text"):
             words = split_words(part["text"], NOT_ALPHANUMERIC)
-            spellings = Spellings.of(words.vocabulary.take(words.ids))
-            text_of = owners(spellings.offsets[words.offsets])
-            for places, grams in spellings.ngrams():
-                in_texts, occurrences = np.unique(grams << _TEXT_BITS | text_of[places], return_counts=True)
-                distinct, gram_of = np.unique(in_texts >> _TEXT_BITS, return_inverse=True)
-                labels = part["label"].to_numpy()[in_texts % 2**_TEXT_BITS]
-                sums = {
-                    f"{name}_{label}": np.bincount(gram_of, weight * (labels == label)).astype(np.int64)
-                    for name, weight in (("count", occurrences), ("texts", 1))
-                    for label in range(CLASSES)
-                }
-                yield pa.record_batch({"gram": distinct, **sums})
-
-    measures = ("count_0", "count_1", "texts_0", "texts_1")
-    schema = ", ".join(f"{name} long" for name in ("gram", *measures))
-    parts = examples.select(F.col("label").cast("int"), "text").mapInArrow(count, schema)
-    return parts.groupBy("gram").agg(*[F.sum(name).alias(name) for name in measures])
-
-
-def _telling(counts: DataFrame, ordinary: int, toxic: int, max_ngrams: int) -> DataFrame:
-    """The n-grams that one class uses several times as widely as the other, beyond what chance explains."""
-    if not ordinary or not toxic:
-        return counts.select("gram").limit(0)
-    in_ordinary, in_toxic = F.col("texts_0"), F.col("texts_1")
-    pooled_rate = (in_ordinary + in_toxic) / (ordinary + toxic)
-    cells = [
-        (in_ordinary, ordinary * pooled_rate),
-        (in_toxic, toxic * pooled_rate),
-        (ordinary - in_ordinary, ordinary * (1 - pooled_rate)),
-        (toxic - in_toxic, toxic * (1 - pooled_rate)),
-    ]
-    evidence = sum(F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells)
-    rates = (in_ordinary / ordinary, in_toxic / toxic)
-    telling = counts.where((evidence >= MIN_EVIDENCE) & (F.greatest(*rates) >= MIN_RATE_RATIO * F.least(*rates)))
-    return telling.orderBy(evidence.desc(), "gram").limit(max_ngrams).select("gram")
-
-
-def _estimate(counts: DataFrame, telling: DataFrame) -> KneserNeyPair:
-    telling = materialize(telling)
-    needed = telling.select(F.explode(F.array("gram", F.shiftright("gram", 8))).alias("gram"))
-    needed = needed.union(counts.sparkSession.range(256))
-    rows = counts.join(F.broadcast(needed), "gram", "left_semi").select("gram", "count_0", "count_1").collect()
-    return KneserNeyPair.estimate({row.gram: row[1:] for row in rows}, {row.gram for row in telling.collect()})
-
-
-def _best_slope(margins: np.ndarray, labels: np.ndarray, prior_log_odds: float) -> float:
-    """The slope with the least logistic loss. The loss is convex, so bisection finds where its derivative is 0."""
-    low, high = SLOPE_RANGE
-    while high - low > 1e-3:
+            ids, texts, _ = _distinct_in_texts(words.ids, owners(words.offsets))
+            spellings = Spellings.of(words.vocabulary.take(ids))
+            text_of = np.repeat(texts, np.diff(spellings.offsets))
+            for level in spellings.levels():
+                yield _level_counts(level, text_of[level.places], part["label"].to_numpy())
+
+    def per_class(name: str) -> Column:
+        return F.array(*[F.sum(f"{name}_{label}") for label in range(CLASSES)]).alias(name)
+
+    names = ("gram", "context", "shorter", "counts_0", "counts_1", "texts_0", "texts_1")
+    parts = examples.select(F.col("label").cast("int"), "text").mapInArrow(count, " long, ".join(names) + " long")
+    return parts.groupBy("gram", "context", "shorter").agg(per_class("counts"), per_class("texts"))
+
+
+def _distinct_in_texts(ids: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of an id and a text, and how often each occurs."""
+    pairs, occurrences = np.unique(ids.astype(np.int64) << _TEXT_BITS | texts, return_counts=True)
+    return pairs >> _TEXT_BITS, pairs & 2**_TEXT_BITS - 1, occurrences
+
+
+def _level_counts(level: Level, text_of: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
+    grams = pa.array(level.grams).dictionary_encode()
+    example = np.empty(len(grams.dictionary), np.int64)
+    example[grams.indices.to_numpy()] = np.arange(len(grams))
+    ids, texts, occurrences = _distinct_in_texts(grams.indices.to_numpy(), text_of)
+    sums = {
+        f"{name}_{label}": np.bincount(ids, weight * (labels[texts] == label)).astype(np.int64)
+        for name, weight in (("counts", occurrences), ("texts", 1))
+        for label in range(CLASSES)
+    }
+    names = {"gram": grams.dictionary, "context": level.contexts[example], "shorter": level.shorter[example]}
+    return pa.record_batch(names | sums)
+
+
+def _estimate(counts: DataFrame, texts: tuple[int, int], max_ngrams: int) -> KneserNeyPair:
+    byte_counts = dict(counts.where(F.col("context") == 0).select("gram", "counts").collect())
+    symbols = [sum(per_class[label] for per_class in byte_counts.values()) for label in range(CLASSES)]
+    if not all(symbols):
+        return KneserNeyPair.estimate([], {}, byte_counts)
+    rates = [F.col("counts")[label] / total for label, total in enumerate(symbols)]
+    is_telling = ~F.col("gram").between(0, 256 ** (MIN_TELLING_BYTES - 1))
+    is_telling &= F.greatest(*rates) >= MIN_RATE_RATIO * F.least(*rates)
+    is_telling &= _evidence("counts", symbols) >= MIN_COUNT_EVIDENCE
+    is_telling &= (_evidence("texts", texts) >= MIN_TEXT_EVIDENCE) & (F.array_max("texts") > 1)
+    telling = counts.where(is_telling).orderBy(_evidence("counts", symbols).desc(), "gram").limit(max_ngrams)
+    telling = materialize(telling.drop("texts"))
+    in_contexts = counts.join(F.broadcast(telling.select("context")), "context", "left_semi").groupBy("context")
+    context_counts = in_contexts.agg(F.array(*[F.sum(F.col("counts")[label]) for label in range(CLASSES)]))
+    return KneserNeyPair.estimate(telling.collect(), dict(context_counts.collect()), byte_counts)
+
+
+def _evidence(column: str, exposures: Sequence[int]) -> Column:
+    """The G statistic against the classes having the same rate, given how much text each of them has."""
+    seen = [F.col(column)[label] for label in range(CLASSES)]
+    expected = [sum(seen) * (exposure / sum(exposures)) for exposure in exposures]
+    return sum(F.when(count > 0, 2 * count * F.log(count / mean)).otherwise(0.0) for count, mean in zip(seen, expected))
+
+
+def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """The log-odds among the texts without any sign of toxicity, and the slope with the least logistic loss.
+
+    The loss is convex in the slope, so bisection finds where its derivative is 0.
+    """
+    unsuspected, recognized = labels[margins <= 0], margins[(margins > 0) & (labels == 1)]
+    intercept = math.log((unsuspected.sum() + 1) / (len(unsuspected) - unsuspected.sum() + 2))
+    if not len(recognized):
+        return intercept, 0.0
+    low, high = 0.0, max(-intercept, 1) / (MIN_DECIDING_SHARE * float(np.quantile(recognized, 0.1)))
+    for _ in range(_BISECTIONS):
         slope = (low + high) / 2
-        predicted = (1 + np.tanh((prior_log_odds + slope * margins) / 2)) / 2
+        predicted = (1 + np.tanh((intercept + slope * margins) / 2)) / 2
         low, high = (slope, high) if margins @ (predicted - labels) < 0 else (low, slope)
-    return low
+    return intercept, low
