@@ -1,7 +1,10 @@
 """The scorer's view of a lead: amount, age, and one indicator per sector and funding stage."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +16,6 @@ NUMERIC_FEATURES = ("funding_amount_usd_mn", "days_since_funding")
 FEATURE_INPUTS = (*NUMERIC_FEATURES, "sector", "funding_round")
 SECTOR_PREFIX, STAGE_PREFIX = "sector_", "round_"
 
-# Every row carries a number per level, so a layout beyond this size means that the input was not cleaned.
-MAX_LEVELS = 20_000
-
 
 def sector_level() -> Column:
     return F.coalesce("sector", F.lit(rules.OTHER_SECTOR))
@@ -43,13 +43,10 @@ class FeatureLayout:
     stages: tuple[str, ...]
 
     @classmethod
-    def fit(cls, leads: DataFrame, max_levels: int = MAX_LEVELS) -> "FeatureLayout":
+    def fit(cls, leads: DataFrame) -> "FeatureLayout":
         """The layout with every level of these leads, ascending by code point."""
-        levels = leads.select(F.explode(F.array(sector_feature(), stage_feature())).alias("name")).distinct()
-        names = [row.name for row in levels.orderBy("name").limit(max_levels + 1).collect()]
-        if len(names) > max_levels:
-            raise ValueError(f"The leads have more than {max_levels} different sectors and funding stages.")
-        return cls.from_names(names)
+        levels = leads.select(F.explode(_levels()).alias("name")).distinct()
+        return cls.from_names(sorted(row.name for row in levels.collect()))
 
     @classmethod
     def from_names(cls, names: list[str]) -> "FeatureLayout":
@@ -64,25 +61,39 @@ class FeatureLayout:
         sectors = [SECTOR_PREFIX + sector for sector in self.sectors]
         return [*NUMERIC_FEATURES, *sectors, *(STAGE_PREFIX + stage for stage in self.stages)]
 
-    def features(self) -> Column:
-        """A lead's numbers as an array. A level that the layout lacks sets no indicator."""
-        amount = or_zero(finite(F.col("funding_amount_usd_mn")))
-        age = F.coalesce("days_since_funding", F.lit(rules.UNKNOWN_AGE)).cast("double")
-        indicators = _one_hot(sector_level(), self.sectors), _one_hot(stage_level(), self.stages)
-        return F.concat(F.array(amount, age), *indicators)
+    def with_vectors(self, leads: DataFrame, name: str) -> DataFrame:
+        """Add each lead's numbers as a sparse vector. A level that the layout lacks sets no indicator."""
+        numbers = {
+            "_amount": or_zero(finite(F.col("funding_amount_usd_mn"))),
+            "_age": F.coalesce("days_since_funding", F.lit(rules.UNKNOWN_AGE)).cast("double"),
+        }
+        parts, described = list(numbers), leads.drop(name).withColumns(numbers)
+        if self.sectors or self.stages:
+            parts.append("_indicators")
+            described = self._indicators.transform(described.withColumn("_levels", _levels()))
+        vectors = VectorAssembler(inputCols=parts, outputCol=name).transform(described)
+        return vectors.drop("_levels", *parts).withMetadata(name, {"ml_attr": {"num_attrs": len(self.names)}})
 
     def encode(self, leads: DataFrame) -> DataFrame:
-        """Add ``features``, the names of the lead's two indicators, and whether the layout lacks them."""
-        return leads.withColumns(
+        """Add ``features`` as an array, the names of the lead's two indicators, and whether the layout lacks them."""
+        encoded = self.with_vectors(leads, "features").withColumn("features", vector_to_array(F.col("features")))
+        first_sector = len(NUMERIC_FEATURES) + 1
+        sectors = F.slice("features", first_sector, len(self.sectors))
+        stages = F.slice("features", first_sector + len(self.sectors), len(self.stages))
+        return encoded.withColumns(
             {
                 "sector_feature": sector_feature(),
                 "round_feature": stage_feature(),
-                "features": self.features(),
-                "sector_unseen": ~sector_level().isin(*self.sectors),
-                "round_unseen": ~stage_level().isin(*self.stages),
+                "sector_unseen": ~F.array_contains(sectors, 1.0),
+                "round_unseen": ~F.array_contains(stages, 1.0),
             }
         )
 
+    @cached_property
+    def _indicators(self) -> CountVectorizerModel:
+        """Finds the places of a lead's levels in a hash map, so a row costs the same however wide the layout is."""
+        return CountVectorizerModel.from_vocabulary(self.names[len(NUMERIC_FEATURES) :], "_levels", "_indicators")
+
 
 def feature_drift(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Per feature and level: how many stored and how many new leads have it, and what share that is."""
@@ -110,7 +121,5 @@ def feature_drift(stored: DataFrame, new: DataFrame) -> DataFrame:
     return counts.withColumns({"stored_share": share("stored_count", stored), "new_share": share("new_count", new)})
 
 
-def _one_hot(value: Column, levels: tuple[str, ...]) -> Column:
-    """Zeros with a one at the value's place. An unknown value has place 0, which is cut off."""
-    place = F.array_position(F.lit(list(levels)).cast("array<string>"), value).cast("int")
-    return F.slice(F.array_insert(F.array_repeat(F.lit(0.0), len(levels)), place + 1, 1.0), 2, len(levels))
+def _levels() -> Column:
+    return F.array(sector_feature(), stage_feature())

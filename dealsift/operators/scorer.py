@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +22,14 @@ from dealsift.operators.labels import rule_label
 from dealsift.operators.sampling import SEED, Split, balanced_weight, plan_split
 from dealsift.scaling.barriers import method_break
 from dealsift.scaling.concurrency import side_by_side
-from dealsift.scaling.sizing import shuffle_partitions
 from dealsift.sources import files
 
 TREES, DEPTH = 100, 5
 MIN_TRAINING_ROWS = 10
 # Candidate thresholds per numeric feature: enough for splits to land close to those of the rules.
 BINS = 128
-TRAINING_ROWS_PER_TASK = 2_000
+# Training takes one task for this many leads, and k tasks for k * k times as many.
+LEADS_FOR_ONE_TASK = 400
 
 PROBABILITIES = tuple(f"p_{priority.lower()}" for priority in rules.PRIORITIES)
 
@@ -51,7 +51,7 @@ class LeadScorer:
         The priority is the most probable class, and the score ten times the probability of High,
         rounded half to even. Works on streams too.
         """
-        encoded = method_break(leads).withColumn("_features", array_to_vector(self.layout.features()))
+        encoded = self.layout.with_vectors(method_break(leads), "_features")
         voted = self.forest.transform(encoded).withColumn("_votes", vector_to_array(F.col("_votes")))
         rated = voted.withColumns({name: F.col("_votes")[index] for index, name in enumerate(PROBABILITIES)})
         rated = method_break(rated.drop("_features", "_votes"))
@@ -121,11 +121,10 @@ def train_model(leads: DataFrame, seed: int = SEED) -> Training | None:
 
 
 def _examples(labelled: DataFrame, split: Split, layout: FeatureLayout) -> DataFrame:
-    """The training share, with leads that have equal features merged into one heavier example.
+    """The training share, with one example per lead that weighs as much as its class.
 
-    The forest caches its examples and passes over them once per level, so their number matters more than
-    that of the leads. Their partitions and order are fixed by their values, which makes the bootstrap
-    samples, and so the model, the same on every run and after the loss of an executor.
+    Bootstrap samples are drawn per partition. The partitions and their order thus depend on the leads alone, which
+    gives the same model with any settings, on every run and after the loss of an executor.
     """
     counts = split.train_counts
     label = F.col("label")
@@ -133,16 +132,10 @@ def _examples(labelled: DataFrame, split: Split, layout: FeatureLayout) -> DataF
         (label == name, balanced_weight(size, len(counts), sum(counts.values()))) for name, size in counts.items()
     )
     index = first_that_applies((label == name, float(index)) for index, name in enumerate(rules.PRIORITIES))
-    tasks = min(math.ceil(split.rows / TRAINING_ROWS_PER_TASK), shuffle_partitions(labelled.sparkSession))
-    merged = labelled.where(~split.held_out()).groupBy(*FEATURE_INPUTS, "label").count()
+    tasks = math.ceil(math.sqrt(split.rows / LEADS_FOR_ONE_TASK))
+    lead = ["id", *FEATURE_INPUTS]
+    placed = labelled.where(~split.held_out()).repartition(tasks, *lead).sortWithinPartitions(*lead)
     # Declaring all classes gives one that is absent from training the probability 0.
     classes = {"ml_attr": {"type": "nominal", "vals": list(rules.PRIORITIES)}}
-    return (
-        merged.repartition(tasks, *FEATURE_INPUTS)
-        .sortWithinPartitions(*FEATURE_INPUTS)
-        .select(
-            array_to_vector(layout.features()).alias("_features"),
-            index.alias("class", metadata=classes),
-            (weight * F.col("count")).alias("weight"),
-        )
-    )
+    examples = layout.with_vectors(placed, "_features")
+    return examples.select("_features", index.alias("class", metadata=classes), weight.alias("weight"))

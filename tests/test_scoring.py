@@ -17,6 +17,7 @@ from dealsift.operators.scorer import PROBABILITIES, LeadScorer, ModelError, tra
 from dealsift.plans import maintain, score
 from dealsift.queries import scoring
 from dealsift.queries.workspace import UPKEEP_DATE
+from dealsift.session import session_settings
 from dealsift.sources.tables import read_table
 from dealsift.sources.versions import REPORT, VersionedFolder
 from tests.support import Stop, assert_same_rows, dicts, frame, table_rows, write_parquet
@@ -155,8 +156,17 @@ def test_amount_and_age_are_among_the_most_important_features(spark, tables, tra
     ) == pytest.approx(1)
 
 
-def test_the_model_does_not_depend_on_partitioning(cleaned, training):
-    again = train_model(cleaned.repartition(7))
+def test_equal_leads_each_count_in_the_bootstrap(spark):
+    kinds = {"High": (50.0, 1, "Fintech", "Series A"), "Medium": (5.0, 60, "Media", "Seed"), "Low": (0.1, 400, "", "")}
+    rows = [{"id": f"{kind} {n}", **dict(zip(FEATURE_INPUTS, kinds[kind]))} for kind in kinds for n in range(1000)]
+    leads = frame(spark, schemas.LEAD, rows)
+    p_high = dict(train_model(leads).scorer.score(leads).select(labels.rule_label(), "p_high").distinct().collect())
+    assert p_high["High"] >= 0.95 and max(p_high["Medium"], p_high["Low"]) <= 0.05
+
+
+def test_the_model_does_not_depend_on_partitioning(spark, cleaned, training):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        again = train_model(cleaned.repartition(7))
     assert (again.scorer.forest.getNumTrees, again.scorer.forest.getMaxDepth()) == (100, 5)
     assert_same_rows(again.scorer.score(cleaned), training.scorer.score(cleaned).collect())
 
@@ -198,9 +208,17 @@ def test_too_few_leads_give_empty_reports(spark, tmp_path):
     ).collect() == []
 
 
-def test_an_unbounded_layout_is_refused(cleaned):
-    with pytest.raises(ValueError, match="more than 5"):
-        FeatureLayout.fit(cleaned, max_levels=5)
+def test_a_layout_takes_any_number_of_levels(spark):
+    leads = frame(spark, schemas.LEAD, [{"id": str(n), "funding_round": f"stage {n:05}"} for n in range(25_000)])
+    layout = FeatureLayout.fit(leads)
+    encoded = layout.encode(leads.where("id = '24999'")).first().features
+    assert len(layout.names) == len(encoded) == 25_003
+    assert {name: value for name, value in zip(layout.names, encoded) if value} == {
+        "days_since_funding": 999,
+        "sector_Other": 1,
+        "round_stage 24999": 1,
+    }
+    assert len(layout.with_vectors(leads, "vector").first().vector.values) == 3
 
 
 def test_each_day_is_scored_by_its_own_or_the_last_model(spark, tables, cleaned):
