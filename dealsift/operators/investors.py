@@ -66,10 +66,17 @@ def co_investor_pairs(leads: DataFrame) -> DataFrame:
 
 
 def syndicates(leads: DataFrame, min_deals: int = MIN_SYNDICATE_DEALS) -> DataFrame:
-    """Per investor: the syndicate that chains of repeated joint deals put it in, named after its first member."""
-    links = materialize(joint_deals(leads).where(F.col("shared_deals") >= min_deals).select("a", "b"))
-    everyone = investments(leads).select(F.col("investor").alias("node"))
-    ends = both_directions(links).unionByName(everyone, allowMissingColumns=True)
+    """Per investor: the syndicate that chains of repeated joint deals put it in, named after its first member.
+
+    An investor with fewer than ``min_deals`` deals can have no link, and leaves the lists before pairs are formed.
+    """
+    named = investments(leads).select("id", F.col("investor").alias("node"))
+    everyone = materialize(named.groupBy("node").count())
+    active = skew_join(named, everyone.where(F.col("count") >= min_deals), ["node"], "left_semi", row_key=["id"])
+    deals = active.groupBy("id").agg(F.collect_list("node").alias("investors"), F.lit(1).alias("deals"))
+    pairs = weighted_pairs(deals, "investors", ["deals"]).groupBy("a", "b").agg(F.sum("deals").alias("deals"))
+    links = materialize(pairs.where(F.col("deals") >= min_deals).select("a", "b"))
+    ends = both_directions(links).unionByName(everyone.select("node"), allowMissingColumns=True)
     investors = ends.groupBy(F.col("node").alias("investor")).agg(F.count("partner").alias("links"))
     grouped = label_clusters(investors, "investor", links, "investor")
     return grouped.select(
@@ -79,7 +86,11 @@ def syndicates(leads: DataFrame, min_deals: int = MIN_SYNDICATE_DEALS) -> DataFr
 
 def influence(leads: DataFrame, steps: int = INFLUENCE_STEPS) -> DataFrame:
     """Per investor with partners: their number, and its PageRank in the network weighted by joint deals."""
-    ranks = page_rank(joint_deals(leads), "shared_deals", steps, INFLUENCE_DAMPING)
+    lists = leads.select(F.sort_array(investor_list(F.col("investor_names"))).alias("members"))
+    lists = materialize(lists.where(F.size("members") > 1).groupBy("members").agg(F.count("*").alias("weight")))
+    pairs = weighted_pairs(lists, "members", ["weight"]).select("a", "b").distinct()
+    partners = both_directions(pairs).groupBy("node").agg(F.count("*").alias("partners"))
+    ranks = partners.join(page_rank(lists, steps, INFLUENCE_DAMPING), "node")
     return ranks.select(F.col("node").alias("investor"), "partners", F.col("rank").alias("influence"))
 
 

@@ -9,14 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealsift import rules
-from dealsift.functions import dates
-from dealsift.functions.numbers import read_number
+from dealsift.functions.leads import NUMERIC_COLUMNS, typed_columns, typed_number
 from dealsift.functions.text import non_empty
 from dealsift.scaling.skew import first_per_key, narrow_to_batch, not_in_table, skew_join
-from dealsift.schemas import LEAD_FIELDS
 
 LINE = ("line_id", "load_id")
-NUMERIC_COLUMNS = {"funding_amount_usd_mn": "double", "days_since_funding": "int", "lead_score": "int"}
 
 Check = tuple[str, str, Column]
 
@@ -27,18 +24,14 @@ def coerce_leads(lines: DataFrame, run_time: datetime) -> DataFrame:
     A missing estimated flag is false and a missing ``scraped_at`` is ``run_time``. Integers may be written
     with a fraction, which is cut off.
     """
-    typed = {name: non_empty(name) for name in LEAD_FIELDS} | {name: _number(name) for name in NUMERIC_COLUMNS}
-    typed["date_published"] = dates.read_iso_date(F.col("date_published"))
-    typed["date_was_estimated"] = F.col("date_was_estimated").rlike(r"(?i)\A *(true|1) *\z").eqNullSafe(True)
-    typed["scraped_at"] = F.coalesce(dates.read_iso_time(F.col("scraped_at")), dates.wall_clock(run_time))
-    return lines.withColumns(typed)
+    return lines.withColumns(typed_columns(run_time))
 
 
 def check_constraints(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per CSV line, column and broken rule: required, too_long, not_a_number or duplicate_id."""
     required = [(name, "required", F.isnull(non_empty(name))) for name in rules.REQUIRED_COLUMNS]
     numeric = [
-        (name, "not_a_number", F.isnull(_number(name)) & ~F.col(name).rlike(r"(?i)\A *+(nan)? *\z"))
+        (name, "not_a_number", F.isnull(typed_number(name)) & ~F.col(name).rlike(r"(?i)\A *+(nan)? *\z"))
         for name in NUMERIC_COLUMNS
     ]
     clashes = _clashing_ids(lines, stored).withColumns({"column_name": F.lit("id"), "rule": F.lit("duplicate_id")})
@@ -84,10 +77,6 @@ def load_report(rows: DataFrame, violations: DataFrame, inserted: DataFrame, bat
     return counts.select(*batch, "rows_in", "inserted", skipped.alias("skipped"), rejected.alias("rejected"))
 
 
-def _number(name: str) -> Column:
-    return read_number(F.col(name)).try_cast(NUMERIC_COLUMNS[name])
-
-
 def _length_checks() -> list[Check]:
     return [
         (name, "too_long", F.length(F.col(name).cast("string")) > limit) for name, limit in rules.LENGTH_LIMITS.items()

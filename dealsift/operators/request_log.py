@@ -5,14 +5,13 @@ most sixteen lists, one for each choice of filters to leave unset, so leads and
 are never compared one by one. Lists are ordered by score, so ``min_score`` only cuts a list short.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealsift import rules
+from dealsift.functions.leads import list_order
 from dealsift.functions.numbers import or_zero, read_leading_integer
-from dealsift.operators.search import list_order, page_count
+from dealsift.operators.search import RANK_COLUMNS, page_count
 from dealsift.scaling.ordering import with_position
 from dealsift.scaling.skew import narrow_to_batch, skew_join
 from dealsift.sources.scratch import materialize
@@ -57,7 +56,7 @@ def list_requests(log: DataFrame) -> DataFrame:
 def summarize_searches(log: DataFrame, leads: DataFrame) -> DataFrame:
     """Per search: its number of matches, its effective page and page size, and its number of pages."""
     requests = list_requests(log)
-    scores = _counts_per_list(leads, requests, ["lead_score"])
+    scores = _counts_per_list(leads.groupBy(*LIST, "lead_score").count(), requests, "lead_score")
     totalled = skew_join(requests, _match_counts(requests, scores), [*LIST, "min_score"], row_key=["request_id"])
     pages = page_count(F.col("total"), F.col("page_size")).alias("total_pages")
     return totalled.select("request_id", "total", "page", "page_size", pages)
@@ -66,25 +65,31 @@ def summarize_searches(log: DataFrame, leads: DataFrame) -> DataFrame:
 def answer_searches(log: DataFrame, leads: DataFrame) -> DataFrame:
     """One row per search and lead on its page, with the lead's ``pos`` among all of the search's matches.
 
-    Counts alone say where each cell starts in its list. Only the leads in cells that some page touches are
-    sorted, and a search that is asked many times is answered once.
+    Counts alone say where each cell starts in its list. Only the leads in cells that some page touches are repeated
+    for those lists and sorted, with just their ranking columns. A search that is asked many times is answered once.
     """
     requests = materialize(list_requests(log))
     cell = F.struct("lead_score", F.trunc("date_published", "month").alias("date_published"))
-    placed = leads.select(*LIST, *ANSWER_COLUMNS, cell.alias("cell"))
+    placed = leads.select(F.struct(*LIST).alias("own_values"), cell.alias("cell"), *RANK_COLUMNS)
+    own_cells = materialize(placed.groupBy("own_values", "cell").count()).select("*", "own_values.*")
     # The window is over a list's cells, which are few however many leads it has.
     earlier = Window.partitionBy(*LIST).orderBy(*list_order()[:2]).rowsBetween(Window.unboundedPreceding, -1)
-    cells = _counts_per_list(placed, requests, ["cell"]).select("*", "cell.*")
+    cells = _counts_per_list(own_cells, requests, "cell").select("*", "cell.*")
     cells = materialize(cells.withColumn("before", or_zero(F.sum("leads").over(earlier))))
 
     search = [*LIST, "min_score", "page", "page_size"]
     slots = materialize(_page_slots(requests.select(*search).distinct(), _match_counts(requests, cells)))
     wanted = materialize(_cells_touched(cells, slots))
-    candidates = skew_join(with_unset_filters(placed), wanted, CELL, row_key=["id"]).drop("cell")
-    ranked = with_position(candidates, [*LIST, "before"], list_order()[1:], "in_cell")
-    ranked = ranked.select(*LIST, (F.col("before") + F.col("in_cell")).alias("place"), *ANSWER_COLUMNS)
-
-    filled = skew_join(slots, ranked, [*LIST, "place"], row_key=search)
+    routes = skew_join(with_unset_filters(own_cells), wanted, CELL, row_key=["own_values"])
+    routes = routes.groupBy("own_values", "cell").agg(F.collect_list(F.struct(*LIST, "before")).alias("lists"))
+    candidates = materialize(skew_join(placed, materialize(routes), ["own_values", "cell"], row_key=["id"]))
+    on_lists = candidates.select(*RANK_COLUMNS, F.inline("lists"))
+    ranked = with_position(on_lists, [*LIST, "before"], list_order()[1:], "in_cell")
+    ranked = ranked.select(*LIST, (F.col("before") + F.col("in_cell")).alias("place"), *RANK_COLUMNS)
+
+    filled = materialize(skew_join(slots, ranked, [*LIST, "place"], row_key=search))
+    names = narrow_to_batch(leads.select("id", "startup_name"), filled, "id")
+    filled = skew_join(filled, names, ["id"], row_key=search)
     pages = filled.groupBy(*search).agg(F.collect_list(F.struct("pos", *ANSWER_COLUMNS)).alias("page_of_leads"))
     return skew_join(requests, pages, search, row_key=["request_id"]).select("request_id", F.inline("page_of_leads"))
 
@@ -97,11 +102,10 @@ def answer_lookups(log: DataFrame, leads: DataFrame) -> DataFrame:
     return answered.select("request_id", F.when(F.isnull("id"), 404).otherwise(200).alias("status"), *leads.columns)
 
 
-def _counts_per_list(leads: DataFrame, requests: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The number of ``leads`` per requested list and value of ``by``. Leads are counted before they fan out."""
-    on_lists = with_unset_filters(leads.groupBy(*LIST, *by).count())
-    requested = skew_join(on_lists, requests.select(*LIST), LIST, "left_semi", row_key=[*by, "count"])
-    return requested.groupBy(*LIST, *by).agg(F.sum("count").alias("leads"))
+def _counts_per_list(counts: DataFrame, requests: DataFrame, by: str) -> DataFrame:
+    """The number of ``leads`` per requested list and value of ``by``. Only their counts fan out to the lists."""
+    requested = skew_join(with_unset_filters(counts), requests, LIST, "left_semi", row_key=[by, "count"])
+    return requested.groupBy(*LIST, by).agg(F.sum("count").alias("leads"))
 
 
 def _match_counts(requests: DataFrame, counts: DataFrame) -> DataFrame:

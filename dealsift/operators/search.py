@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealsift import rules
+from dealsift.functions.leads import list_order
 from dealsift.functions.text import or_default
 from dealsift.scaling.ordering import with_position
 
@@ -36,11 +37,6 @@ class Page:
         self.first_pos = self.last_pos - self.size + 1
 
 
-def list_order() -> list[Column]:
-    """Best score first, then newest. Nulls lead, as in a relational database, and the id breaks ties."""
-    return [F.desc_nulls_first("lead_score"), F.desc_nulls_first("date_published"), F.asc("id")]
-
-
 def page_count(total: Column, page_size: Column | int) -> Column:
     """How many pages ``total`` matches fill; no matches still give one."""
     return F.greatest(F.ceil(total / page_size), F.lit(1))

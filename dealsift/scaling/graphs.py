@@ -1,4 +1,4 @@
-"""Connected components and PageRank of undirected graphs, given as edge tables ``(a, b)``."""
+"""Connected components of undirected graphs, given as edge tables ``(a, b)``, and PageRank of overlapping groups."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealsift.scaling.sizing import fits_broadcast, shuffle_partitions
@@ -79,42 +79,44 @@ def label_clusters(members: DataFrame, node: str, edges: DataFrame, member_id: s
     return skew_join(placed, clusters, ["_component"], row_key=[member_id]).drop("_component")
 
 
-def page_rank(edges: DataFrame, weight: str, steps: int, damping: float) -> DataFrame:
-    """``(node, partners, rank)`` after exactly ``steps`` steps from equal ranks. Ranks sum to 1.
+def page_rank(groups: DataFrame, steps: int, damping: float) -> DataFrame:
+    """``(node, rank)`` after exactly ``steps`` steps from equal ranks. Ranks sum to 1.
 
-    The edges are laid out once and never shuffled again; a step moves at most one partial sum per node and task.
+    Each group ``(members, weight)`` links every two of its two or more members with that weight. Those links are never
+    formed: a member receives the summed offers of its group minus its own, so a step is linear in the memberships.
     """
-    links = both_directions(materialize(edges.select("a", "b", F.col(weight).alias("weight"))))
-    degrees = [F.count("*").alias("partners"), F.sum("weight").alias("strength")]
-    nodes = materialize(links.groupBy("node").agg(*degrees))
+    numbered = materialize(groups.withColumn("group", F.monotonically_increasing_id()))
+    spread = (F.col("weight") * (F.size("members") - 1)).alias("spread")
+    memberships = numbered.select("group", "weight", spread, F.explode("members").alias("node"))
+    strength = F.sum("spread").alias("strength")
+    nodes = materialize(memberships.groupBy("node").agg(strength))
     equal_share = 1 / max(nodes.count(), 1)
     ranks = nodes.withColumn("rank", F.lit(equal_share))
 
-    received = F.sum(F.col("weight") * F.col("offer"))
-    new_rank = ((1 - damping) * equal_share + damping * received).alias("rank")
     offer = (F.col("rank") / F.col("strength")).alias("offer")
-    with _prepared_for_joins(links, nodes) as join_links:
+    received = F.col("weight") * (F.sum("offer").over(Window.partitionBy("group")) - F.col("offer"))
+    new_rank = ((1 - damping) * equal_share + damping * F.sum("received")).alias("rank")
+    with _prepared_for_joins(memberships, nodes) as join_memberships:
         for step in range(1, steps + 1):
-            flows = join_links(ranks.select("node", offer))
-            ranks = flows.groupBy(F.col("partner").alias("node")).agg(*degrees, new_rank)
+            flows = join_memberships(ranks.select("node", offer)).withColumn("received", received)
+            ranks = flows.groupBy("node").agg(strength, new_rank)
             if step % STEPS_PER_WRITE == 0 or step == steps:
                 ranks = materialize(ranks)
     return ranks.drop("strength")
 
 
 @contextmanager
-def _prepared_for_joins(links: DataFrame, nodes: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Give a function that joins the links with a table of the size of ``nodes``, many times over.
+def _prepared_for_joins(memberships: DataFrame, nodes: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that joins the memberships with a table of the size of ``nodes``, many times over.
 
-    If that table can be broadcast, links are kept by their target, so that sums are nearly complete within a task.
-    Otherwise they are kept sorted by their source, with hubs salted. The cache is rebuilt from files if it is lost.
+    Unless that table can be broadcast, the memberships are kept sorted by node, with hubs salted. The cache is
+    rebuilt from files if it is lost.
     """
     if fits_broadcast(nodes):
-        kept = materialize(links.repartitionByRange("partner", "node").sortWithinPartitions("partner"))
-        yield lambda values: kept.join(F.broadcast(values), "node")
+        yield lambda values: memberships.join(F.broadcast(values), "node")
         return
-    salting = Salting(links, ["node"])
-    kept = salting.scatter(links, ["partner"]).repartition(shuffle_partitions(links.sparkSession), *salting.join_keys)
+    salting, partitions = Salting(memberships, ["node"]), shuffle_partitions(nodes.sparkSession)
+    kept = salting.scatter(memberships, ["group"]).repartition(partitions, *salting.join_keys)
     kept = kept.sortWithinPartitions(*salting.join_keys).persist()
     try:
         yield lambda values: salting.join(kept, values.hint("merge"))

@@ -69,10 +69,12 @@ def skew_join(
     columns that tell the rows of a key apart. Adaptive execution cannot stand in for this, because it
     does not split a join that has an aggregate for one side.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
+    is_small = fits_broadcast(lookup)
     if how in ("left_semi", "left_anti"):
+        # Repeated keys are small in a file, by which the size is judged, but not in memory.
         lookup = lookup.select(*keys).distinct()
+    if is_small:
+        return rows.join(F.broadcast(lookup), list(keys), how)
     salting = Salting(rows, keys)
     return salting.join(salting.scatter(rows, row_key), lookup, how)
 
@@ -86,7 +88,7 @@ def narrow_to_batch(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     keys = batch.select(key)
     if fits_broadcast(table) or not fits_broadcast(keys):
         return table
-    return table.join(F.broadcast(keys), key, "left_semi")
+    return table.join(F.broadcast(keys.distinct()), key, "left_semi")
 
 
 def not_in_table(batch: DataFrame, table: DataFrame, key: str, drawn_from: DataFrame | None = None) -> DataFrame:

@@ -4,11 +4,14 @@ import re
 
 import pytest
 
+from dealsift import schemas
+from dealsift.operators import request_log
 from dealsift.queries import cleaning, dashboard, loading, market, quality, scraping, search
+from dealsift.scaling.ordering import with_position
 from dealsift.scaling.skew import not_in_table
 from dealsift.session import session_settings
 from dealsift.sources.tables import read_table
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, frame, plan_of
 
 JIT_LIMIT = 8000
 
@@ -59,6 +62,20 @@ def test_nothing_is_broadcast_over_the_limit_or_joined_without_a_key(spark, smal
     assert not re.search("Broadcast|Cartesian", plan_of(query(spark, small_tables)))
 
 
+def test_searches_repeat_only_the_leads_near_their_pages_and_not_their_names(spark, tables, monkeypatch):
+    sorted_rows = []
+
+    def watched(rows, *arguments):
+        sorted_rows.append(rows)
+        return with_position(rows, *arguments)
+
+    monkeypatch.setattr(request_log, "with_position", watched)
+    log = frame(spark, schemas.SEARCH_REQUESTS, [{"request_id": 1, "route": "list", "city": "Pune", "page_size": "5"}])
+    assert request_log.answer_searches(log, read_table(spark, tables, "stored_leads")).count() == 5
+    (fanned_out,) = sorted_rows
+    assert fanned_out.count() < 30 and not re.search("Join|startup_name", plan_of(fanned_out))
+
+
 def test_a_small_batch_is_checked_against_a_large_table_without_shuffling_it(spark, tables):
     stored = read_table(spark, tables, "stored_leads")
     batch = spark.sql("SELECT explode(array(:known, 'new')) AS id", {"known": stored.first().id})

@@ -118,16 +118,16 @@ def test_components_of_a_long_chain_and_a_star(spark, small_batches):
 
 @pytest.mark.parametrize("broadcast_limit", ["-1", "10MB"])
 def test_page_rank_equals_matrix_iteration(spark, broadcast_limit):
-    edges = [(0, node, node % 3 + 1) for node in range(1, 30)] + [(1, 2, 5), (30, 31, 1)]
+    groups = [([0, node], node % 3 + 1) for node in range(1, 30)] + [([1, 2, 3, 4], 5), ([0, 1, 2], 1), ([30, 31], 1)]
     weights = np.zeros((32, 32))
-    for a, b, weight in edges:
-        weights[a, b] = weights[b, a] = weight
+    for members, weight in groups:
+        weights[np.ix_(members, members)] += weight * (1 - np.eye(len(members)))
     ranks = np.full(32, 1 / 32)
     for _ in range(7):
         ranks = 0.15 / 32 + 0.85 * weights @ (ranks / weights.sum(axis=1))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        result = graphs.page_rank(spark.createDataFrame(edges, "a int, b int, weight long"), "weight", 7, 0.85)
-    assert_same_rows(result, zip(range(32), (weights > 0).sum(axis=1).tolist(), ranks.tolist()))
+        result = graphs.page_rank(spark.createDataFrame(groups, "members array<int>, weight long"), 7, 0.85)
+    assert_same_rows(result, enumerate(ranks.tolist()))
 
 
 def test_keep_where_computes_a_column_once(skewed):

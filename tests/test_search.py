@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from dealsift import schemas
+from dealsift.functions.leads import list_order
 from dealsift.operators import dashboard, search
 from dealsift.operators.search import Filters, Page
 from dealsift.sources.tables import read_table
@@ -38,7 +39,7 @@ def test_empty_filters_are_ignored_but_a_zero_score_is_not(leads):
 def test_pages_are_disjoint_and_cover_the_list(leads, max_top_rows):
     pages = [search.page_leads(leads, Page(number, 100), max_top_rows).collect() for number in (1, 2, 3, 4, 5)]
     assert [(row.pos, row.id) for page in pages for row in page] == [
-        (pos, row.id) for pos, row in enumerate(leads.orderBy(*search.list_order()).collect(), 1)
+        (pos, row.id) for pos, row in enumerate(leads.orderBy(*list_order()).collect(), 1)
     ]
 
 
