@@ -1,7 +1,7 @@
 """The raw archive: one schemaless JSON document per article URL, merged field by field.
 
-Incoming *records* are rows ``(file_id, written_at, pos, document)``, as ``snapshot_documents`` gives them.
-They apply in order of ``written_at``, ``file_id`` and ``pos``.
+Incoming *records* are the rows that ``snapshot_documents`` gives. They apply in order of ``written_at``, the file's
+name if it has one, ``file_id`` and ``pos``.
 """
 
 from collections.abc import Sequence
@@ -53,8 +53,8 @@ def archived_records(archive: DataFrame, names: Sequence[str] = RAW_FIELDS) -> D
     return method_break(parsed.select("article_url", "loaded_at", *fields))
 
 
-def merged_documents(archive: DataFrame, accepted: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    """The new state of the documents that ``accepted`` records touch. No other document is parsed or moved.
+def merged_documents(touched: DataFrame, accepted: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """The new state of the documents that ``accepted`` records touch, given those that are archived as ``touched``.
 
     Per field the last value wins: an explicit null overwrites, an absent field survives, and a nested value
     is replaced whole. With a ``run_time`` the records apply on top of the archive and that is the new
@@ -62,9 +62,7 @@ def merged_documents(archive: DataFrame, accepted: DataFrame, run_time: datetime
     does not depend on the order of the merges, and ``loaded_at`` is the newest record's time.
 
     The winner of each field is an aggregate, so a URL with very many records costs no more than others.
-    ``accepted`` is read twice, the first time only for its URLs.
     """
-    touched = archive.join(accepted.select("article_url").distinct(), "article_url", "left_semi")
     stored = archive_fields(touched).select(*FIELD_VERSION, F.lit(False).alias("on_top"))
     incoming = _record_fields(accepted).withColumn("on_top", F.lit(run_time is not None))
     last = F.max(F.struct("on_top", "origin", "value", "is_string")).alias("last")

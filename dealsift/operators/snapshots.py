@@ -1,4 +1,8 @@
-"""Raw JSON snapshot files, each an array of records: validating them and reading their elements in order."""
+"""Raw JSON snapshot files, each an array of records: validating them and reading their elements in order.
+
+Files from a folder have a ``file_name``, which orders those of equal times. They may also be the JSON Lines that the
+scrape job writes, of which each run counts as one file whose ``file_id`` is the ``run_id``.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +14,9 @@ from dealsift.scaling.sizing import use_all_cores
 from dealsift.schemas import RAW_FIELDS
 
 OK = "ok"
-PLACE = ("file_id", "written_at", "pos")
+PLACE = ("file_id", "file_name", "written_at", "pos")
+
+_RUN_LINE_START = r'\A\{"run_id":(-?[0-9]+),"pos":([0-9]+),(?:"written_at":"([^"]+)",)?'
 
 
 def split_snapshots(files: DataFrame) -> DataFrame:
@@ -30,12 +36,12 @@ def split_snapshots(files: DataFrame) -> DataFrame:
     ]
     element = F.posexplode_outer(array).alias("index", "value")
     return (
-        use_all_cores(files, "file_id")
+        use_all_cores(_as_arrays(files), "file_id")
         .withColumn("_array", documents.parse_sealed_array(content))
         .withColumn("_array", documents.unsealed(array, content))
         .withColumn("status", first_that_applies(statuses, "malformed"))
-        .select("file_id", "written_at", "status", F.when(~usable, content).alias("content"), element)
-        .withColumns({"pos": F.col("index") + 1, "document": documents.as_document(F.col("value"))})
+        .select(*PLACE, "status", F.when(~usable, content).alias("content"), element)
+        .withColumns({"pos": F.col("pos") + F.col("index"), "document": documents.as_document(F.col("value"))})
         .drop("index", "value")
     )
 
@@ -50,8 +56,8 @@ def file_report(elements: DataFrame, *keep: str) -> DataFrame:
 
 
 def unreadable_files(elements: DataFrame) -> DataFrame:
-    """The files to quarantine, with their reason and content."""
-    return elements.where(F.col("status") != OK).select("file_id", "written_at", "status", "content")
+    """The files to quarantine, with their reason and content, and their name if they have one."""
+    return elements.where(F.col("status") != OK).select("file_id", "written_at", "status", "content", "file_name")
 
 
 def snapshot_documents(elements: DataFrame) -> DataFrame:
@@ -62,3 +68,24 @@ def snapshot_documents(elements: DataFrame) -> DataFrame:
 def snapshot_records(elements: DataFrame) -> DataFrame:
     """The objects as raw records: absent fields are null, extra ones dropped and other types shown as JSON."""
     return method_break(snapshot_documents(elements).select(*PLACE, *documents.field_texts("document", RAW_FIELDS)))
+
+
+def _as_arrays(files: DataFrame) -> DataFrame:
+    """Add the ``pos`` of each row's first element. A line of the scrape job becomes an array of its own.
+
+    No run is thus ever gathered in one row. A file with any other line, such as a cut-off one, stays as it is.
+    """
+    if "file_name" not in files.columns:
+        return files.withColumns({"file_name": F.lit(None).cast("string"), "pos": F.lit(1)})
+    lines = F.array_remove(F.split("content", "\n"), "")
+    of_runs = F.col("content").rlike(_RUN_LINE_START)
+    of_runs &= F.forall(lines, lambda line: line.rlike(_RUN_LINE_START) & line.endswith("}"))
+    run_id, pos, written_at = (F.regexp_extract("line", _RUN_LINE_START, group) for group in (1, 2, 3))
+    record = F.concat(F.regexp_replace("line", _RUN_LINE_START, "[{"), F.lit("]"))
+    return files.withColumn("line", F.explode_outer(F.when(of_runs, lines))).select(
+        F.coalesce(run_id.try_cast("long"), "file_id").alias("file_id"),
+        F.when(F.isnull("line"), F.col("file_name")).alias("file_name"),
+        F.coalesce(written_at.try_cast("timestamp_ntz"), "written_at").alias("written_at"),
+        F.coalesce(pos.try_cast("int"), F.lit(1)).alias("pos"),
+        F.coalesce(record, "content").alias("content"),
+    )

@@ -1,4 +1,4 @@
-"""Catches up on the daily schedule: cleans and loads every day of raw records that is still open."""
+"""Catches up on the daily schedule: cleans and loads every raw record that has not been loaded yet, day by day."""
 
 import logging
 from datetime import date, time
@@ -10,14 +10,19 @@ from dealsift import schemas
 from dealsift.operators.cleaning import clean_records
 from dealsift.plans.load import insert_batches
 from dealsift.sources.scratch import materialize
+from dealsift.sources.tables import checksum
 from dealsift.sources.versions import APPEND, Table
 
 DAILY_RUN_AT = time(18, 30)
 DAYS_PER_COMMIT = 31
 
-RUNS, LABEL_PREFIX = "runs", "days-through-"
-COUNTS = ("records", "cleaned", "rejected", "inserted", "skipped", "table_rows")
-FINISHED_RUN = schemas.columns(run_date=schemas.DATE, **dict.fromkeys(COUNTS, schemas.LONG))
+# Besides its leads, a commit holds the counts of its runs, what their days held, and the ids of the records it took.
+RUNS, DAYS, RECORDS = "runs", "days", "records"
+LABEL_PREFIX = "days-through-"
+COUNTS = ("records", "cleaned", "rejected", "inserted", "skipped")
+FINISHED_RUN = schemas.columns(run_date=schemas.DATE, **dict.fromkeys([*COUNTS, "table_rows"], schemas.LONG))
+SEEN_DAY = schemas.columns(run_date=schemas.DATE, contents=schemas.TEXT)
+TAKEN_RECORD = schemas.columns(run_date=schemas.DATE, record_id=schemas.LONG)
 
 log = logging.getLogger(__name__)
 
@@ -29,41 +34,50 @@ def catch_up(
     run_at: time = DAILY_RUN_AT,
     days_per_commit: int = DAYS_PER_COMMIT,
 ) -> DataFrame:
-    """Run the open days, oldest first, and return the counts of all finished runs.
+    """Run the open days up to ``through``, oldest first, and return the counts of all days that have run.
 
-    Each date of ``scraped_at`` is a run. A day is closed once it is loaded, so set ``through`` to the last
-    complete one. Loading days in turn is the same as letting the earliest day win each URL, so several days
-    share one pass over the lead table and one commit, which also records them as finished.
+    Each date of ``scraped_at`` is a run. A day is open if its records differ from those that it has run with, so a
+    skipped day and one that gains late records run again. Only the gained records are then loaded, and their counts
+    are added to the day's. Loading days in turn is the same as letting the earliest day win each URL, so several
+    days share one pass over the lead table and one commit, which also records them as finished.
     """
     dated = raw.withColumn("run_date", F.col("scraped_at").cast("date"))
-    done = last_finished_day(leads) or date.min
-    days = sorted(row.run_date for row in dated.select("run_date").distinct().collect())
-    days = [day for day in days if done < day <= (through or date.max)]
+    due = dated.where(F.col("run_date") <= through) if through else dated
+    held = due.groupBy("run_date").agg(checksum(["record_id"]).cast("string").alias("contents"))
+    open_days = materialize(held.join(leads.appended(SEEN_DAY, LABEL_PREFIX, DAYS), SEEN_DAY.names, "left_anti"))
+    days = sorted(day.run_date for day in open_days.collect())
     for start in range(0, len(days), days_per_commit):
         step = days[start : start + days_per_commit]
         log.info("Loading the runs from %s through %s", step[0], step[-1])
-        _load_days(dated.where(F.col("run_date").between(step[0], step[-1])), leads, run_at, step[-1])
-    return leads.appended(FINISHED_RUN, LABEL_PREFIX, RUNS)
+        _load_days(step, dated, open_days, leads, run_at)
+    runs = leads.appended(FINISHED_RUN, LABEL_PREFIX, RUNS).groupBy("run_date")
+    return runs.agg(*[F.sum(name).alias(name) for name in COUNTS], F.max("table_rows").alias("table_rows"))
 
 
 def last_finished_day(leads: Table) -> date | None:
-    """The last day that ``catch_up`` has committed to this table."""
-    labels = (version.label or "" for version in leads.history())
-    days = (label.removeprefix(LABEL_PREFIX) for label in labels if label.startswith(LABEL_PREFIX))
-    return next(map(date.fromisoformat, days), None)
+    """The latest day that ``catch_up`` has committed to this table."""
+    return leads.appended(FINISHED_RUN, LABEL_PREFIX, RUNS).agg(F.max("run_date")).first()[0]
 
 
-def _load_days(records: DataFrame, leads: Table, run_at: time, last_day: date) -> None:
-    batch = ["run_date", "batch_id"]
+def _load_days(days: list[date], dated: DataFrame, open_days: DataFrame, leads: Table, run_at: time) -> None:
+    batch, record = ["run_date", "batch_id"], TAKEN_RECORD.names
+    in_step = F.col("run_date").isin(days)
+    records, taken = dated.where(in_step), leads.appended(TAKEN_RECORD, LABEL_PREFIX, RECORDS).where(in_step)
     run_time = F.concat_ws(" ", "run_date", F.lit(run_at.isoformat())).cast("timestamp_ntz")
-    cleaned = materialize(clean_records(records, run_time, ["record_id"], batch).drop("copies"))
-    received = records.groupBy("run_date").agg(F.count_distinct("record_id").alias("records"))
+    # Records that were taken before are cleaned along, so that a late duplicate of one of them is still dropped.
+    cleaned = clean_records(records, run_time, ["record_id"], batch).drop("copies")
+    cleaned = materialize(cleaned.join(taken, record, "left_anti"))
     stored = leads.read()
-    with leads.commit(f"{LABEL_PREFIX}{last_day}", APPEND) as version:
-        report = insert_batches(version, cleaned, stored, batch, ["run_date", "record_id"])
+    with leads.commit(f"{LABEL_PREFIX}{days[-1]}", APPEND) as version:
+        gained = records.select(*record).distinct().join(taken, record, "left_anti")
+        gained, _ = version.write_all({RECORDS: gained, DAYS: open_days.where(in_step)})
+        received = gained.groupBy("run_date").agg(F.count("*").alias("records"))
+        report = insert_batches(version, cleaned, stored, batch, record)
         outcomes = [F.sum(name).alias(name) for name in ("rejected", "inserted", "skipped")]
-        runs = report.groupBy("run_date").agg(F.sum("rows_in").alias("cleaned"), *outcomes).join(received, "run_date")
+        loaded = report.groupBy("run_date").agg(F.sum("rows_in").alias("cleaned"), *outcomes)
+        runs = received.join(loaded, "run_date", "left").fillna(0)
         # The window spans one row per day of this commit.
-        table_rows = stored.agg(F.count("*")).scalar() + F.col("added")
         runs = runs.withColumn("added", F.sum("inserted").over(Window.orderBy("run_date")))
+        table_rows = stored.agg(F.count("*")).scalar() + F.col("added")
         version.write(RUNS, runs.withColumn("table_rows", table_rows).select(*FINISHED_RUN.names))
+    leads.tidy()

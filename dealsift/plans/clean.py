@@ -19,10 +19,10 @@ LEADS = "leads"
 
 def validate_snapshots(files: DataFrame, output: VersionedFolder) -> DataFrame:
     """Commit the unusable files to quarantine, and return every file's status and element counts."""
-    checked = materialize(snapshots.file_report(snapshots.split_snapshots(files), "written_at", "content"))
+    checked = materialize(snapshots.file_report(snapshots.split_snapshots(files), "written_at", "content", "file_name"))
     with output.commit() as version:
         version.write(QUARANTINE, snapshots.unreadable_files(checked))
-    return checked.drop("written_at", "content")
+    return checked.drop("written_at", "content", "file_name")
 
 
 def read_snapshot_records(files: DataFrame, output: VersionedFolder) -> DataFrame:
@@ -30,13 +30,13 @@ def read_snapshot_records(files: DataFrame, output: VersionedFolder) -> DataFram
     elements = materialize(snapshots.split_snapshots(files))
     with output.commit() as version:
         version.write(REPORT, snapshots.file_report(elements).where(F.col("objects") == 0))
-    return snapshots.snapshot_records(elements).drop("written_at")
+    return snapshots.snapshot_records(elements).drop("written_at", "file_name")
 
 
 def clean_files(elements: DataFrame, legacy: bool = False) -> DataFrame:
     """Clean each snapshot file as a batch of its own, as of the time at which it was written."""
     records = snapshots.snapshot_records(elements)
-    return clean_records(records, whole_seconds(F.col("written_at")), ["pos"], ["file_id"], legacy)
+    return clean_records(records, whole_seconds(F.col("written_at")), ["pos"], ["file_id", "file_name"], legacy)
 
 
 def clean_runs(records: DataFrame, run_time: datetime, legacy: bool = False) -> DataFrame:
@@ -49,7 +49,7 @@ def clean_snapshots_to_csv(files: DataFrame, output: VersionedFolder, legacy: bo
     elements = materialize(snapshots.split_snapshots(files))
     with output.commit() as version:
         quarantine = {QUARANTINE: snapshots.unreadable_files(elements)}
-        _write_cleaned(version, clean_files(elements, legacy), "file_id", **quarantine)
+        _write_cleaned(version, clean_files(elements, legacy).drop("file_name"), "file_id", **quarantine)
     return version
 
 

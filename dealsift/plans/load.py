@@ -10,12 +10,25 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealsift.functions.leads import storage_order
 from dealsift.operators import loading, snapshots
 from dealsift.operators.archive import accepted_records, merged_documents
+from dealsift.schemas import LEAD_FIELDS
+from dealsift.sources.csv_files import read_by_header
 from dealsift.sources.scratch import materialize
 from dealsift.sources.stores import Store
 from dealsift.sources.tables import fingerprint
-from dealsift.sources.versions import APPEND, QUARANTINE, REPORT, ROWS, VIOLATIONS, KeyedTable, Table, Version
+from dealsift.sources.versions import (
+    APPEND,
+    QUARANTINE,
+    REPORT,
+    ROWS,
+    VIOLATIONS,
+    KeyedTable,
+    Table,
+    Version,
+    VersionedFolder,
+)
 
 
 def load_lead_table(lines: DataFrame, leads: Table, run_time: datetime) -> Version:
@@ -28,9 +41,24 @@ def load_lead_table(lines: DataFrame, leads: Table, run_time: datetime) -> Versi
         violations = version.write(VIOLATIONS, loading.check_constraints(lines, stored))
         candidates = loading.coerce_leads(loading.accepted_batches(lines, violations, batch, order), run_time)
         _write_outcome(version, lines, violations, loading.new_leads(candidates, stored, order), batch, order)
+    leads.tidy()
     return version
 
 
+def import_lead_csv(path: str, output: VersionedFolder, run_time: datetime) -> DataFrame:
+    """Commit the lines of lead CSV files with any headers as one typed table, and quarantine the unreadable files.
+
+    Every line gives a row, typed as by ``coerce_leads``, with its ``line_id`` if the file has such a column and with
+    ``absent_columns``, the number of lead columns that its file lacks.
+    """
+    lines, unreadable = read_by_header(output.spark, path, ["line_id", *LEAD_FIELDS])
+    absent_columns = F.size(F.array_remove("absent", "line_id")).alias("absent_columns")
+    typed = loading.coerce_leads(lines, run_time).withColumn("line_id", F.col("line_id").try_cast("long"))
+    with output.commit() as version:
+        parts = {ROWS: typed.select("line_id", *LEAD_FIELDS, absent_columns), QUARANTINE: unreadable}
+        return version.write_all(parts)[0]
+
+
 def append_batches(rows: DataFrame, leads: Table, batch: Sequence[str], order: Sequence[str], label: str) -> Version:
     """Append the unseen ones among typed leads, of which the first by ``order`` wins.
 
@@ -40,6 +68,7 @@ def append_batches(rows: DataFrame, leads: Table, batch: Sequence[str], order: S
     stored = leads.read()
     with leads.commit(label, APPEND) as version:
         insert_batches(version, rows, stored, batch, order)
+    leads.tidy()
     return version
 
 
@@ -53,19 +82,19 @@ def insert_batches(
     return _write_outcome(version, rows, violations, loading.new_leads(candidates, stored, order), batch, order)
 
 
-def upsert_raw_archive(files: DataFrame, archive: KeyedTable, run_time: datetime, whole: bool = False) -> Version:
+def upsert_raw_archive(files: DataFrame, archive: KeyedTable, run_time: datetime) -> Version:
     """Merge the records of snapshot files into the archive, and quarantine the files that cannot be read.
 
     The report has a row per file, whose ``with_url`` is its number of accepted records. Only the documents
-    that change are written, unless the ``whole`` archive is asked for.
+    that change are parsed, shuffled and written.
     """
     label = f"merge-{fingerprint(files)}"
     if finished := archive.find(label):
         return finished
     elements = materialize(snapshots.split_snapshots(files))
-    changed = merged_documents(archive.read(), accepted_records(snapshots.snapshot_documents(elements)), run_time)
+    accepted = accepted_records(snapshots.snapshot_documents(elements))
     parts = {REPORT: snapshots.file_report(elements), QUARANTINE: snapshots.unreadable_files(elements)}
-    return archive.upsert(changed, label, whole, **parts)
+    return archive.upsert(merged_documents(archive.lookup(accepted), accepted, run_time), label, **parts)
 
 
 def load_both_stores(lines: DataFrame, files: DataFrame, store: Store, run_time: datetime) -> DataFrame:
@@ -93,5 +122,6 @@ def load_both_stores(lines: DataFrame, files: DataFrame, store: Store, run_time:
 def _write_outcome(
     version: Version, rows: DataFrame, violations: DataFrame, new: DataFrame, batch: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    inserted, _ = version.write_all({ROWS: new, QUARANTINE: loading.rejected_batches(rows, violations, batch, order)})
+    rejected = loading.rejected_batches(rows, violations, batch, order)
+    inserted, _ = version.write_all({ROWS: new.sortWithinPartitions(*storage_order()), QUARANTINE: rejected})
     return version.write(REPORT, loading.load_report(rows, violations, inserted, batch))

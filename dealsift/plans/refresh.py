@@ -14,9 +14,10 @@ from dealsift.operators.archive import merged_documents
 from dealsift.operators.cleaning import cleaning_report
 from dealsift.operators.loading import accepted_batches
 from dealsift.plans.clean import clean_runs
-from dealsift.plans.load import append_batches
+from dealsift.plans.load import append_batches, upsert_raw_archive
 from dealsift.plans.score import train_or_reuse
-from dealsift.plans.scrape import read_snapshots, write_snapshots
+from dealsift.plans.scrape import RECORDS, write_snapshots
+from dealsift.sources.inputs import snapshot_files
 from dealsift.sources.scratch import materialize
 from dealsift.sources.stores import Store
 from dealsift.sources.tables import fingerprint
@@ -30,15 +31,17 @@ log = logging.getLogger(__name__)
 def daily_refresh(pages: DataFrame, store: Store, run_time: datetime) -> DataFrame:
     """Run all stages on a fetch log, and return the inserted leads with their ``run_id`` and ``pos``.
 
-    Each stage commits under a label made from the fetch log. A failed stage raises and so stops the later ones,
-    and running again with the same log goes on at that stage. The crawl, cleaning and load counts are the
-    reports of the versions in ``store.snapshots``, ``store.scored`` and ``store.leads``.
+    Each stage commits under a label made from the fetch log, bodies included. A failed stage raises and so stops the
+    later ones, and running again with the same log goes on at that stage. The crawl, cleaning and load counts are
+    the reports of the versions in ``store.snapshots``, ``store.scored`` and ``store.leads``.
     """
-    label = f"refresh-{fingerprint(pages.drop('html'))}"
+    label = f"refresh-{fingerprint(pages)}"
 
     log.info("%s: extracting", label)
-    scraped = store.snapshots.find(label) or write_snapshots(pages, store.snapshots, crawls.ALL_ROLES, label)
-    records = read_snapshots(scraped)
+    scraped = store.snapshots.find(label) or write_snapshots(
+        pages, store.snapshots, run_time, crawls.ALL_ROLES, label, with_table=True
+    )
+    records = scraped.read(ROWS, schemas.RUN_RECORD)
 
     log.info("%s: cleaning and scoring", label)
     scored = store.scored.find(label) or _clean_and_score(records, store, run_time, label)
@@ -54,12 +57,22 @@ def daily_refresh(pages: DataFrame, store: Store, run_time: datetime) -> DataFra
     return load.read(ROWS, schemas.RUN_LEAD)
 
 
+def archive_crawls(pages: DataFrame, store: Store, run_time: datetime) -> Version:
+    """Write each run's snapshot, and merge those very files into the archive, without cleaning or scoring.
+
+    The version's report has a row per run, whose ``with_url`` is its number of accepted records.
+    """
+    label = f"crawls-{fingerprint(pages)}"
+    scraped = store.snapshots.find(label) or write_snapshots(pages, store.snapshots, run_time, crawls.ALL_ROLES, label)
+    return upsert_raw_archive(snapshot_files(store.spark, scraped.path(RECORDS)), store.archive, run_time)
+
+
 def _clean_and_score(records: DataFrame, store: Store, run_time: datetime, label: str) -> Version:
     cleaned = materialize(clean_runs(records, run_time))
     scorer = train_or_reuse(cleaned, store.models, label)
     with store.scored.commit(label) as version:
-        version.write(ROWS, scorer.score(cleaned).select(*schemas.RUN_LEAD.names))
-        version.write(REPORT, cleaning_report(cleaned, BATCH))
+        scored = scorer.score(cleaned).select(*schemas.RUN_LEAD.names)
+        version.write_all({ROWS: scored, REPORT: cleaning_report(cleaned, BATCH)})
     return version
 
 
@@ -67,9 +80,10 @@ def _archive(records: DataFrame, store: Store, run_time: datetime, label: str) -
     """Merge the raw records, which all have a URL. Each run counts as a file that was written at ``run_time``."""
     documents = records.select(
         F.col("run_id").alias("file_id"),
+        F.lit(None).cast("string").alias("file_name"),
         wall_clock(run_time).alias("written_at"),
         "pos",
         "article_url",
         document_of(schemas.RAW_FIELDS).alias("document"),
     )
-    store.archive.upsert(merged_documents(store.archive.read(), documents, run_time), label)
+    store.archive.upsert(merged_documents(store.archive.lookup(documents), documents, run_time), label)

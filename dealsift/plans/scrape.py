@@ -1,17 +1,19 @@
 """Turns the fetch log into each run's raw snapshot."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealsift import schemas
+from dealsift.functions.dates import wall_clock
 from dealsift.operators import crawls
 from dealsift.operators.cards import split_cards
 from dealsift.operators.extraction import extract_records
 from dealsift.sources.json_files import read_json_lines, write_json_lines
 from dealsift.sources.scratch import materialize
-from dealsift.sources.versions import REPORT, Version, VersionedFolder
+from dealsift.sources.versions import REPORT, ROWS, Version, VersionedFolder
 
 RECORDS = "records"
 
@@ -19,22 +21,28 @@ RECORDS = "records"
 def write_snapshots(
     pages: DataFrame,
     output: VersionedFolder,
+    run_time: datetime,
     roles: Sequence[str] = crawls.SITE_ROLES,
     label: str | None = None,
     legacy: bool = False,
+    with_table: bool = False,
 ) -> Version:
     """Extract the records of each run from its crawls of these ``roles``, and commit them with a report per run.
 
-    The HTML is parsed once, straight from the scan. Which pages count is then decided on the page log alone.
+    The HTML is parsed once, straight from the scan. Which pages count is then decided on the page log alone. Each
+    JSON line starts with its ``run_id``, its ``pos`` and ``run_time`` as ``written_at``, by which the loaders know
+    it. ``with_table`` commits the records as Parquet rows too, for later stages of the same job.
     """
     crawled = crawls.in_roles(pages, roles)
-    in_browser = F.col("crawl_role") == crawls.BROWSER
-    cards = split_cards(crawled.where(in_browser | crawls.is_served()), articles_only=in_browser)
+    cards = split_cards(crawls.pages_to_parse(crawled), articles_only=F.col("crawl_role") == crawls.BROWSER)
     records = materialize(extract_records(cards, legacy).drop("base_url"))
     attempted = materialize(crawls.attempted_pages(crawled, crawls.page_log(crawled, records)))
     with output.commit(label) as version:
         choices = version.write(REPORT, crawls.select_source(crawls.crawl_summary(attempted)))
-        write_json_lines(crawls.run_records(records, attempted, choices), version.path(RECORDS))
+        placed = crawls.run_records(records, attempted, choices)
+        placed = version.write(ROWS, placed) if with_table else placed
+        lines = placed.select(*schemas.RUN_PLACE.names, wall_clock(run_time).alias("written_at"), *schemas.RAW_FIELDS)
+        write_json_lines(lines, version.path(RECORDS))
     return version
 
 

@@ -5,17 +5,25 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dealsift.operators import archive, snapshots
-from dealsift.plans import load, maintain
+from dealsift.plans import load, maintain, refresh
 from dealsift.queries.workspace import RUN_TIME, new_output, new_store
 from dealsift.sources.tables import read_table
 
+FIELD_COLUMNS = ("article_url", "field", "value", "loaded_at")
+
 
 def upsert_raw_archive(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Every field of every document after merging the snapshot files into the archive."""
     table = new_store(spark, tables, archive=True).archive
-    load.upsert_raw_archive(read_table(spark, tables, "raw_files"), table, run_time, whole=True)
-    fields = archive.archive_fields(table.read())
-    return fields.select("article_url", "field", "value", "loaded_at")
+    load.upsert_raw_archive(read_table(spark, tables, "raw_files"), table, run_time)
+    return archive.archive_fields(table.read()).select(*FIELD_COLUMNS)
+
+
+def archive_crawl_snapshots(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Every field of every document after scraping each crawl run and merging its snapshot into the archive."""
+    store = new_store(spark, tables, archive=True)
+    refresh.archive_crawls(read_table(spark, tables, "fetched_pages"), store, run_time)
+    return archive.archive_fields(store.archive.read()).select(*FIELD_COLUMNS)
 
 
 def reprocess_archive(spark: SparkSession, tables: str) -> DataFrame:

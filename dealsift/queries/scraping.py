@@ -1,26 +1,28 @@
 """Queries over the fetch log."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dealsift.operators import cards, crawls, extraction
 from dealsift.plans import scrape
-from dealsift.queries.workspace import new_output
+from dealsift.queries.workspace import RUN_TIME, new_output
 from dealsift.schemas import RAW_FIELDS
 from dealsift.sources.tables import read_table
 
 CARD = ("fetch_id", "card_pos")
 
 
-def scrape_to_raw_snapshots(spark: SparkSession, tables: str) -> DataFrame:
+def scrape_to_raw_snapshots(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Write each run's records as JSON, from its primary site or else its fallback, and read them back."""
     pages = read_table(spark, tables, "fetched_pages")
-    return scrape.read_snapshots(scrape.write_snapshots(pages, new_output(spark, "snapshots")))
+    return scrape.read_snapshots(scrape.write_snapshots(pages, new_output(spark, "snapshots"), run_time))
 
 
-def browser_pages_to_raw_snapshots(spark: SparkSession, tables: str) -> DataFrame:
+def browser_pages_to_raw_snapshots(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Write the records of browser-rendered pages as JSON, and read them back."""
-    pages = read_table(spark, tables, "fetched_pages")
-    return scrape.read_snapshots(scrape.write_snapshots(pages, new_output(spark, "snapshots"), [crawls.BROWSER]))
+    pages, output = read_table(spark, tables, "fetched_pages"), new_output(spark, "snapshots")
+    return scrape.read_snapshots(scrape.write_snapshots(pages, output, run_time, [crawls.BROWSER]))
 
 
 def split_cards(spark: SparkSession, tables: str) -> DataFrame:

@@ -114,7 +114,7 @@ RUN_LEAD = combine(RUN_PLACE, LEAD)
 FILE_LEAD = combine(FILE_PLACE, LEAD)
 
 # The archive also remembers which record supplied each field, so that a late file cannot undo a newer one.
-FIELD_ORIGIN = columns(written_at=TIME, file_id=LONG, pos=INT)
+FIELD_ORIGIN = columns(written_at=TIME, file_name=TEXT, file_id=LONG, pos=INT)
 ARCHIVE = combine(RAW_ARCHIVE, columns(origins=MapType(TEXT, FIELD_ORIGIN)))
 
 INPUT_TABLES = {
@@ -127,4 +127,6 @@ INPUT_TABLES = {
     "cleaned_leads": LEAD,
     "staged_leads": STAGED_LEADS,
     "search_requests": SEARCH_REQUESTS,
+    "imported_leads": LEAD,
+    "retold_records": RAW_RECORDS,
 }

@@ -5,16 +5,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Streams that never forget a key need their state on disk rather than on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.ui.explainMode": "simple",
-    # Streams that never forget a key need their state on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_ON_DISK,
     # A refresh generates several hundred classes, and a stream needs the same ones for every micro-batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Otherwise each stream and each cached table has a class loader of its own, and compiles those classes again.

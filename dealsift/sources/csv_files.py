@@ -1,16 +1,26 @@
 """CSV that survives a round trip: quotes, backslashes, line breaks, edge spaces, and null against ''."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealsift import schemas
-from dealsift.scaling.ordering import with_position
-from dealsift.sources.tables import conform_schema
+from dealsift.functions.text import first_that_applies
+from dealsift.scaling.skew import skew_join
+from dealsift.sources import files
+from dealsift.sources.scratch import materialize
 
 # A file with line breaks inside values cannot be split, so this bounds what one task has to read.
 MAX_ROWS_PER_FILE = 500_000
+# Files are read with room for this many columns, and again with the next number if a header fills them all.
+COLUMN_ROOM = (32, 256, 4096)
 
+_TOO_WIDE = "too_many_columns"
+_PARSER_FIELDS = 1_000_000
+_BYTE_ORDER_MARK = "\ufeff"
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -20,12 +30,23 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, quote_all: bool = False) -> None:
-    """Write a new folder of CSV files with headers. Sorted rows stay in order, file by file."""
+class CsvFolder(NamedTuple):
+    """The ``lines`` of the readable files, and the ``file_path`` and ``status`` of the ``unreadable`` ones.
+
+    A line has its ``file_path``, the file's ``modified_at``, a ``place`` that ascends within the file, the columns
+    that were asked for, and the names of those that are ``absent`` from its file.
+    """
+
+    lines: DataFrame
+    unreadable: DataFrame
+
+
+def write_csv(rows: DataFrame, path: str, quote_all: bool = False, mode: str = "error") -> None:
+    """Write CSV files with headers, by default to a new folder. Sorted rows stay in order, file by file."""
     # The cast writes 'yyyy-mm-dd hh:mm:ss', as the loader expects, and a fraction only where there is one.
     times = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
     writer = rows.withColumns(times).write.options(**_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
-    writer.csv(path, quoteAll=quote_all, lineSep="\n")
+    writer.csv(path, mode, quoteAll=quote_all, lineSep="\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -33,20 +54,73 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return _reader(spark).schema(schema).csv(path, lineSep="\n", mode="FAILFAST")
 
 
-def read_leads_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed leads from any CSV files with one header. Columns go by name; unreadable values are null."""
-    return conform_schema(_reader(spark).csv(path), schemas.LEAD)
+def read_by_header(spark: SparkSession, path: str, names: Sequence[str]) -> CsvFolder:
+    """Read the columns ``names`` as text from CSV files whose headers may all differ.
 
+    Names compare exactly. A column that a file lacks is null there, an unknown one is dropped, and of two with one
+    name the first counts. All files are read by position in one scan, and each line is then joined with the header
+    of its own file.
+    """
+    for width in COLUMN_ROOM:
+        records = materialize(_records(spark, path, width))
+        headers = materialize(_headers(spark, path, records, names))
+        if headers.where(F.col("status") == _TOO_WIDE).isEmpty():
+            break
 
-def read_staged_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of scored CSV files as text, ready to be checked and loaded.
+    places = F.array(*[F.array_position("header", name) for name in names]).cast("array<int>")
+    usable = headers.where(F.isnull("status")).select("file_path", "header_place", places.alias("places"))
+    lines = skew_join(records, usable, ["file_path"], row_key=["place"]).where(F.col("place") > F.col("header_place"))
+    values = [F.get("fields", F.col("places")[index] - 1).alias(name) for index, name in enumerate(names)]
+    absent = F.filter(F.lit(list(names)), lambda _, index: F.col("places")[index] == 0).alias("absent")
+    unreadable = headers.where(F.isnotnull("status")).select("file_path", "status")
+    return CsvFolder(lines.select("file_path", "modified_at", "place", *values, absent), unreadable)
 
-    Each file is a load. Lines are numbered in order of arrival: by the file's time, then its name.
-    """
-    lines = _reader(spark).csv(path)
-    arrival = F.struct("_metadata.file_modification_time", "_metadata.file_path", F.monotonically_increasing_id())
-    placed = lines.withColumns({"load_id": F.xxhash64("_metadata.file_path"), "_arrival": arrival})
-    return conform_schema(with_position(placed, [], ["_arrival"], "line_id"), schemas.STAGED_LEADS)
+
+def _records(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """The first ``width`` ``fields`` of every record, headers included. One task reads a file, so places ascend."""
+    positions = [f"field_{index}" for index in range(width)]
+    scan = _reader(spark).schema(schemas.texts(*positions)).csv(path, header=False, maxColumns=_PARSER_FIELDS)
+    return scan.select(
+        _file_path(F.col("_metadata.file_path")),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.monotonically_increasing_id().alias("place"),
+        F.array(*positions).alias("fields"),
+    )
+
+
+def _headers(spark: SparkSession, path: str, records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Every file with its ``header``, and as ``status`` what makes it unreadable, if anything does."""
+
+    def used(fields: str) -> Column:
+        return F.array_max(F.transform(fields, lambda field, index: F.when(field.isNotNull(), index)))
+
+    parsed = records.groupBy("file_path").agg(
+        F.transform(F.min_by("fields", "place"), lambda name: F.ltrim(name, F.lit(_BYTE_ORDER_MARK))).alias("header"),
+        F.min("place").alias("header_place"),
+        F.max(used("fields")).alias("widest"),
+    )
+    # The CSV parser forgives a cut-off quote and bad bytes, so those are looked for in the plain text.
+    text = spark.read.text(path)
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    checked = text.groupBy(_file_path(F.col("_metadata.file_path"))).agg(
+        F.every(F.is_valid_utf8("value")).alias("is_utf8"), F.sum(quotes).alias("quotes")
+    )
+    faults = [
+        (~F.col("is_utf8"), "not_utf8"),
+        (F.isnull("header"), "empty"),
+        (F.isnotnull(F.element_at("header", -1)), _TOO_WIDE),
+        (F.size(F.array_intersect("header", F.lit(list(names)))) == 0, "no_known_columns"),
+        (F.col("quotes") % 2 == 1, "unclosed_quote"),
+        (F.col("widest") > used("header"), "too_many_fields"),
+    ]
+    listed = files.scanned_files(text).select(_file_path(F.col("path")))
+    described = listed.join(parsed, "file_path", "left").join(checked, "file_path", "left")
+    return described.select("file_path", "header", "header_place", first_that_applies(faults).alias("status"))
+
+
+def _file_path(uri: Column) -> Column:
+    """Listings and scans spell an empty authority differently."""
+    return F.regexp_replace(uri, r"\A([^/]*:)///", "$1/").alias("file_path")
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:

@@ -1,6 +1,7 @@
 """Small metadata files and folder listings, on whichever Hadoop file system a path names."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -8,6 +9,10 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _as_sequence(spark: SparkSession, java_array):
+    return spark._jvm.scala.Predef.genericWrapArray(java_array).toSeq()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)
@@ -25,7 +30,32 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    # Joined, all names leave the JVM in one call.
+    joined = _as_sequence(spark, paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file that a scan has listed, also those without a byte, which it skips.
+
+    The list stays in the JVM, where the scan already holds it.
+    """
+    spark = scan.sparkSession
+    paths = _as_sequence(spark, scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
+def name_in(path: Column | str) -> Column:
+    """The plain name of a file, from the URI that Spark gives for it."""
+    return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
 def has_suffix(spark: SparkSession, path: str, suffix: str) -> bool:

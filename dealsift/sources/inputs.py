@@ -1,9 +1,19 @@
 """The inputs of the jobs by location. Where two formats are possible, the names of the files decide."""
 
+import logging
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealsift import schemas
+from dealsift.functions.leads import typed_columns
+from dealsift.scaling.ordering import with_position
 from dealsift.sources import csv_files, files, json_files
+from dealsift.sources.tables import conform_schema
+from dealsift.sources.versions import QUARANTINE, VersionedFolder
+
+log = logging.getLogger(__name__)
 
 
 def fetched_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -14,22 +24,40 @@ def raw_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_RECORDS).parquet(path)
 
 
+def news_sites(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(schemas.NEWS_SITES).parquet(path)
+
+
 def snapshot_files(spark: SparkSession, path: str) -> DataFrame:
-    """Snapshots from ``*.json`` files, or from a Parquet table with a row per file."""
+    """Snapshots from ``*.json`` files, be they arrays or the scrape job's output, or from a Parquet table of them."""
     if files.has_suffix(spark, path, ".json"):
         return json_files.read_snapshot_folder(spark, path)
     return spark.read.schema(schemas.RAW_FILES).parquet(path)
 
 
-def typed_leads(spark: SparkSession, path: str) -> DataFrame:
-    """Leads from ``*.csv`` files or from Parquet."""
+def typed_leads(spark: SparkSession, path: str, run_time: datetime, quarantine: VersionedFolder) -> DataFrame:
+    """Leads from Parquet, or from ``*.csv`` files by the rules of the loader. Unreadable files go to ``quarantine``."""
     if files.has_suffix(spark, path, ".csv"):
-        return csv_files.read_leads_csv(spark, path)
+        return _csv_lines(spark, path, quarantine).withColumns(typed_columns(run_time)).select(*schemas.LEAD_FIELDS)
     return spark.read.schema(schemas.LEAD).parquet(path)
 
 
-def staged_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines to load from ``*.csv`` files, or from a Parquet table with a row per line."""
-    if files.has_suffix(spark, path, ".csv"):
-        return csv_files.read_staged_csv(spark, path)
-    return spark.read.schema(schemas.STAGED_LEADS).parquet(path)
+def staged_lines(spark: SparkSession, path: str, quarantine: VersionedFolder) -> DataFrame:
+    """Lines to load from a Parquet table of them, or from ``*.csv`` files. Unreadable files go to ``quarantine``.
+
+    Each file is a load. Its lines stay text and are numbered in order of arrival: by the file's time, then its name.
+    """
+    if not files.has_suffix(spark, path, ".csv"):
+        return spark.read.schema(schemas.STAGED_LEADS).parquet(path)
+    lines = _csv_lines(spark, path, quarantine).withColumn("load_id", F.xxhash64("file_path"))
+    numbered = with_position(lines, [], ["modified_at", "file_path", "place"], "line_id")
+    return conform_schema(numbered, schemas.STAGED_LEADS)
+
+
+def _csv_lines(spark: SparkSession, path: str, quarantine: VersionedFolder) -> DataFrame:
+    lines, unreadable = csv_files.read_by_header(spark, path, schemas.LEAD_FIELDS)
+    if count := unreadable.count():
+        with quarantine.commit("unreadable-csv") as version:
+            version.write(QUARANTINE, unreadable)
+        log.warning("%d files cannot be read; they are listed in %s", count, version.path(QUARANTINE))
+    return lines

@@ -1,11 +1,10 @@
 """Raw snapshots as JSON: the arrays that scrapers deliver, and the JSON Lines that this library writes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dealsift import schemas
-from dealsift.sources.tables import conform_schema
+from dealsift.sources import files
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -25,26 +24,37 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 
 def read_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.json`` files of a folder as rows of ``RAW_FILES``. ``file_id`` is a hash of the file's name."""
+    """The ``*.json`` files of a folder as rows of ``RAW_FILES`` with a ``file_name``, whose hash is the ``file_id``."""
     scan = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.json")
-    filled = _as_raw_files(scan)
-    # A scan skips files without a byte, but they too must be reported.
-    names = spark.createDataFrame([(uri.rpartition("/")[2],) for uri in scan.inputFiles()], "name string")
-    listed = names.select(F.xxhash64("name").alias("file_id"), F.lit("").alias("content"))
-    return filled.unionByName(conform_schema(listed.join(filled, "file_id", "left_anti"), schemas.RAW_FILES))
+    listed = files.scanned_files(scan).withColumn("modificationTime", F.lit(None).cast("timestamp"))
+    return _with_empty_files(_as_raw_files(scan, F.col("_metadata.file_path")), listed)
 
 
 def stream_snapshot_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like ``read_snapshot_folder``, as a stream of arriving files. Files without a byte go unnoticed."""
+    """Like ``read_snapshot_folder``, as a stream of arriving files. Pass its micro-batches to ``whole_batch``."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    return _as_raw_files(reader.load(folder, pathGlobFilter="*.json", **limit))
+    return _as_raw_files(reader.load(folder, pathGlobFilter="*.json", **limit), F.col("_metadata.file_path"))
 
 
-def _as_raw_files(scan: DataFrame) -> DataFrame:
+def whole_batch(batch: DataFrame, number: int, checkpoint: str) -> DataFrame:
+    """A micro-batch of ``stream_snapshot_folder`` with all the files that the stream's own log lists for it."""
+    log = batch.sparkSession.read.schema("path string, timestamp long, batchId long")
+    listed = log.json(f"{checkpoint}/sources/0/{{{number},{number}.compact}}").where(F.col("batchId") == number)
+    return _with_empty_files(batch, listed.withColumn("modificationTime", F.timestamp_millis("timestamp")))
+
+
+def _with_empty_files(filled: DataFrame, listed: DataFrame) -> DataFrame:
+    """A scan skips files without a byte, but they too must be reported."""
+    everything = _as_raw_files(listed.withColumn("content", F.lit("")), F.col("path"))
+    return filled.unionByName(everything.join(filled.select("file_name"), "file_name", "left_anti"))
+
+
+def _as_raw_files(scan: DataFrame, uri: Column) -> DataFrame:
     since_epoch = F.unix_micros("modificationTime") * F.expr("INTERVAL 1 MICROSECOND")
     return scan.select(
-        F.xxhash64("_metadata.file_name").alias("file_id"),
+        F.xxhash64(files.name_in(uri)).alias("file_id"),
         (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("written_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+        files.name_in(uri).alias("file_name"),
     )

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,10 +23,9 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="dealsift-"))
-    return context.getCheckpointDir()
+    return _folder_on_this_machine()
 
 
 def new_path(spark: SparkSession, name: str) -> str:
@@ -61,3 +61,8 @@ def temporary_results() -> Iterator[Callable[[DataFrame], DataFrame]]:
         _made_in_block.reset(token)
         for folder in made:
             folder.remove()
+
+
+@cache
+def _folder_on_this_machine() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='dealsift-')}"

@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from dealsift import schemas
+from dealsift.functions.leads import storage_order
 from dealsift.sources.versions import KeyedTable, Table, VersionedFolder
 
 
@@ -17,7 +18,7 @@ class Store:
     ):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.leads = Table(spark, f"{self.root}/leads", schemas.LEAD)
+        self.leads = Table(spark, f"{self.root}/leads", schemas.LEAD, storage_order)
         self.archive = KeyedTable(spark, f"{self.root}/archive", schemas.ARCHIVE, ["article_url"])
         self.models = VersionedFolder(spark, f"{self.root}/models")
         self.snapshots = VersionedFolder(spark, f"{self.root}/snapshots")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,5 +56,10 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def fingerprint(rows: DataFrame) -> str:
     """A short name for exactly these rows, in any order. A restarted job knows its input by it."""
-    count, checksum = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
-    return f"{count}x{int(checksum or 0) % 2**64:016x}"
+    count, total = rows.agg(F.count("*"), checksum(rows.columns)).first()
+    return f"{count}x{int(total or 0) % 2**64:016x}"
+
+
+def checksum(names: Sequence[str]) -> Column:
+    """An aggregate of these columns in any row order. The hash skips nulls, so it is also told where they are."""
+    return F.sum(F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(38,0)"))

@@ -5,33 +5,38 @@ Every write goes to a new numbered subfolder and counts only when its marker fil
     leads/000001-replace-start/   _LINK  _COMMITTED
     leads/000002-append-load-7x…/ rows/  quarantine/  report/  _COMMITTED
     leads/000003-append-load-9x…/ rows/                  <- stopped half way: ignored
+    leads/000014-merge-2/         rows/  _COMMITTED      <- the rows of versions 2 to 13, read instead of them
 
 Nothing is overwritten or deleted, so readers are never disturbed and a stop at any moment leaves the
 previous state. A folder has one writer at a time.
 """
 
+import math
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealsift.scaling.concurrency import side_by_side
+from dealsift.scaling.sizing import fits_broadcast
 from dealsift.scaling.skew import first_per_key
 from dealsift.sources import files
-from dealsift.sources.scratch import materialize
+from dealsift.sources.buckets import read_buckets, write_buckets
 from dealsift.sources.tables import empty_table
 
-REPLACE, APPEND = "replace", "append"
+REPLACE, APPEND, MERGE = "replace", "append", "merge"
 ROWS, REPORT, QUARANTINE, VIOLATIONS = "rows", "report", "quarantine", "violations"
-MAX_PENDING_UPSERTS = 20
+MAX_VERSIONS = 8
+BUCKET_BYTES = 64 * 1024 * 1024
 
-_COMMITTED, _LINK = "_COMMITTED", "_LINK"
-_FOLDER_NAME = re.compile(rf"(\d+)-({REPLACE}|{APPEND})(?:-(.+))?")
+_COMMITTED, _LINK, _BUCKETS = "_COMMITTED", "_LINK", "_BUCKETS"
+_FOLDER_NAME = re.compile(rf"(\d+)-({REPLACE}|{APPEND}|{MERGE})(?:-(.+))?")
 
 
 @dataclass(frozen=True)
@@ -104,11 +109,17 @@ class VersionedFolder:
 
 
 class Table(VersionedFolder):
-    """A Parquet table: the rows of its last replacing version and of all appending ones since."""
+    """A Parquet table: the rows of its last replacing version and of all appending ones since.
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    Rows that are rewritten are sorted by what ``order`` gives, if there is one.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType, order: Callable[[], list[Column]] | None = None
+    ):
         super().__init__(spark, root)
         self.schema = schema
+        self._order = order
 
     def start_from(self, path: str) -> None:
         """Begin a new table with existing Parquet data, which is read in place and never changed."""
@@ -120,69 +131,136 @@ class Table(VersionedFolder):
 
     def read(self) -> DataFrame:
         """The table as it is now. Later commits do not change the returned DataFrame."""
-        return self._scan(self._current(), self.schema)
+        return self.scan(self.current())
+
+    def current(self) -> list[Version]:
+        """The versions that hold the table's rows, newest first. No other version is opened."""
+        current, merged_from = [], math.inf
+        for version in self._started():
+            if version.number < merged_from and version.has(_COMMITTED):
+                current.append(version)
+                if version.mode == REPLACE:
+                    break
+                if version.mode == MERGE:
+                    merged_from = int(version.label)
+        return current
+
+    def scan(self, versions: Sequence[Version]) -> DataFrame:
+        """All rows of these versions."""
+        return self._scan([self._location(version) for version in versions], self.schema)
 
     def appended(self, schema: StructType, label_prefix: str = "", part: str = ROWS) -> DataFrame:
         """A part of all appends with such a label, as they wrote it: ``schema`` may name their own columns."""
-        chosen = [v for v in self.history() if v.mode == APPEND and (v.label or "").startswith(label_prefix)]
-        return self._scan(chosen, schema, part)
+        chosen = (v for v in self._started() if v.mode == APPEND and (v.label or "").startswith(label_prefix))
+        return self._scan([v.path(part) for v in chosen if v.has(_COMMITTED) and v.has(part)], schema)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         with self.commit(label) as version:
             version.write(ROWS, rows)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
+    def append(self, rows: DataFrame, label: str | None = None, **parts: DataFrame) -> Version:
+        """Commit the rows together with any further ``parts``, such as a report."""
         with self.commit(label, APPEND) as version:
-            version.write(ROWS, rows)
+            version.write_all({ROWS: rows, **parts})
+        self.tidy()
+        return version
+
+    def tidy(self) -> None:
+        """Merge the newest versions once more than ``MAX_VERSIONS`` hold rows.
+
+        A version is rewritten only when the newer ones have together reached its size. A row is therefore rewritten
+        a logarithmic number of times, and the cost of upkeep follows what is added, not what is stored.
+        """
+        if piled_up := self._piled_up(self.current()):
+            self._rewrite(piled_up, str(_first_number(piled_up[-1])), MERGE)
 
     def compact(self) -> None:
-        """Rewrite many small appends as one version."""
-        self.replace(self.read(), "compacted")
+        """Rewrite the whole table as one version."""
+        self._rewrite(self.current(), "compacted", REPLACE)
 
-    def _current(self) -> list[Version]:
-        current = []
-        for version in self.history():
-            current.append(version)
-            if version.mode == REPLACE:
-                break
-        return current
+    def _piled_up(self, current: list[Version]) -> list[Version]:
+        sizes = self._sizes(current) if len(current) > MAX_VERSIONS else []
+        outgrown = [age for age in range(1, len(sizes)) if sizes[age] <= sum(sizes[:age])]
+        return current[: outgrown[-1] + 1] if outgrown else []
+
+    def _rewrite(self, versions: list[Version], label: str, mode: str) -> None:
+        rows = self.scan(versions)
+        with self.commit(label, mode) as version:
+            version.write(ROWS, rows.orderBy(*self._order()) if self._order else rows.hint("rebalance"))
+
+    def _sizes(self, versions: list[Version]) -> list[int]:
+        return [files.size(self.spark, self._location(version)) for version in versions]
+
+    def _location(self, version: Version) -> str:
+        is_link = version.mode == REPLACE and version.has(_LINK)
+        return files.read_text(self.spark, version.path(_LINK)) if is_link else version.path(ROWS)
 
-    def _scan(self, versions: Sequence[Version], schema: StructType, part: str = ROWS) -> DataFrame:
-        paths = [files.read_text(self.spark, v.path(_LINK)) if v.has(_LINK) else v.path(part) for v in versions]
+    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 
 
 class KeyedTable(Table):
     """A table with one row per non-null key, where an appended row supersedes the older one.
 
-    An update thus writes only the rows that changed, however large the table is.
+    An update thus writes only the rows that changed. Every version over the broadcast limit is rewritten in buckets
+    by key, after which neither reading the table nor looking up a batch of keys shuffles its rows.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str]):
         super().__init__(spark, root, schema)
         self.key = list(key)
 
+    def start_from(self, path: str) -> None:
+        super().start_from(path)
+        self.tidy()
+
     def read(self) -> DataFrame:
-        current = self._current()
-        oldest = self._scan(current[-1:], self.schema)
-        if len(current) <= 1:
-            return oldest
-        newer = [self._scan([v], self.schema).withColumn("_age", F.lit(age)) for age, v in enumerate(current[:-1])]
-        changes = reduce(DataFrame.unionByName, newer)
-        unchanged = oldest.join(changes.select(*self.key), self.key, "left_anti")
-        changed = first_per_key(changes, self.key, ["_age"]).drop("_age")
-        return unchanged.unionByName(changed).select(*self.schema.names)
-
-    def upsert(self, changed: DataFrame, label: str | None = None, whole: bool = False, **parts: DataFrame) -> Version:
-        """Commit the ``changed`` rows together with any further ``parts``, such as a report.
-
-        The table is written anew in full if ``whole`` asks for it, or if so many updates have piled up that
-        they slow reading down.
-        """
-        whole = whole or len(self._current()) > MAX_PENDING_UPSERTS
-        if whole:
-            changed = materialize(changed.select(*self.schema.names))
-            changed = self.read().join(changed.select(*self.key), self.key, "left_anti").unionByName(changed)
-        with self.commit(label, REPLACE if whole else APPEND) as version:
-            version.write_all({ROWS: changed, **parts})
-        return version
+        return self._newest_rows(self.current())
+
+    def lookup(self, batch: DataFrame) -> DataFrame:
+        """The rows whose key occurs in ``batch``."""
+        keys = batch.select(*self.key).distinct()
+        return self._first_of([self._join(version, keys, "left_semi") for version in self.current()])
+
+    def upsert(self, changed: DataFrame, label: str | None = None, **parts: DataFrame) -> Version:
+        """Commit the ``changed`` rows together with any further ``parts``, such as a report."""
+        return self.append(changed, label, **parts)
+
+    def _newest_rows(self, versions: list[Version]) -> DataFrame:
+        """The small new versions are grouped by key; from each other one, the keys of all newer ones are taken away."""
+        small = len(list(takewhile(lambda version: not version.has(_BUCKETS), versions[:-1])))
+        parts = [self._first_of([self.scan([version]) for version in versions[:small]])]
+        for age, version in enumerate(versions[small:], small):
+            parts.append(self._join(version, self.scan(versions[:age]).select(*self.key), "left_anti"))
+        return reduce(DataFrame.unionByName, parts)
+
+    def _first_of(self, parts: list[DataFrame]) -> DataFrame:
+        if len(parts) <= 1:
+            return parts[0] if parts else self.scan([])
+        aged = reduce(DataFrame.unionByName, (part.withColumn("_age", F.lit(age)) for age, part in enumerate(parts)))
+        return first_per_key(aged, self.key, ["_age"]).select(*self.schema.names)
+
+    def _join(self, version: Version, keys: DataFrame, how: str) -> DataFrame:
+        """Keys that are dealt like the buckets go to the rows, and the rows stay where they are."""
+        if not version.has(_BUCKETS):
+            return self.scan([version]).join(keys, self.key, how)
+        buckets = int(files.read_text(self.spark, version.path(_BUCKETS)))
+        rows = read_buckets(self.spark, version.path(ROWS), self.schema, self.key, buckets)
+        return rows.join(keys.repartition(buckets, *self.key), self.key, how)
+
+    def _piled_up(self, current: list[Version]) -> list[Version]:
+        large = [age for age, v in enumerate(current) if not v.has(_BUCKETS) and not fits_broadcast(self.scan([v]))]
+        return max(super()._piled_up(current), current[: large[-1] + 1] if large else [], key=len)
+
+    def _rewrite(self, versions: list[Version], label: str, mode: str) -> None:
+        rows, buckets = self._newest_rows(versions), sum(self._sizes(versions)) // BUCKET_BYTES + 1
+        with self.commit(label, mode) as version:
+            write_buckets(rows, version.path(ROWS), self.key, buckets)
+            files.write_text(self.spark, version.path(_BUCKETS), str(buckets))
+
+
+def _first_number(version: Version) -> int:
+    """The lowest number among the versions that this one is read instead of, itself included."""
+    if version.mode == MERGE:
+        return int(version.label)
+    return version.number if version.mode == APPEND else 0

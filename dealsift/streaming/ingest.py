@@ -4,7 +4,7 @@ A URL must never be forgotten, so no watermark could bound Spark's own deduplica
 tables are the state instead: each micro-batch is compared with them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from dealsift.plans.load import append_batches
 from dealsift.plans.score import load_model
 from dealsift.scaling.barriers import keep_where
 from dealsift.scaling.skew import first_per_key, not_in_table
+from dealsift.sources.json_files import whole_batch
 from dealsift.sources.scratch import materialize, temporary_results
 from dealsift.sources.stores import Store
 from dealsift.sources.versions import QUARANTINE, VIOLATIONS, KeyedTable, Table
@@ -30,19 +31,18 @@ ARTICLE = schemas.combine(
     schemas.columns(fetch_id=schemas.LONG, card_pos=schemas.INT, fetched_at=schemas.TIME), schemas.RAW_RECORD
 )
 
-# Which of two leads came first: by the number of its file or, where file ids are hashes, by the file's time.
+# Which of two leads came first: by the number of its file or, for files from a folder, by time and name.
 BY_FILE_ID = ("file_id", "pos")
-BY_FILE_TIME = ("scraped_at", "file_id", "pos")
+BY_FILE_TIME = ("scraped_at", "file_name", "file_id", "pos")
 
 
-def ingest_leads(
-    files: DataFrame, store: Store, checkpoint: str, interval: str | None = None, order: Sequence[str] = BY_FILE_ID
-) -> StreamingQuery:
+def ingest_leads(files: DataFrame, store: Store, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Clean arriving snapshot files, score them with the saved model, insert new leads and update the archive.
 
     A file with a value that is too long reaches neither store. Raises ``ModelError`` without a usable model.
     """
     scorer = load_model(store.models)
+    order = BY_FILE_TIME if "file_name" in files.columns else BY_FILE_ID
 
     @temporary_results()
     def ingest(batch: DataFrame, label: str) -> None:
@@ -51,12 +51,12 @@ def ingest_leads(
         elements = materialize(snapshots.split_snapshots(batch))
         load = store.leads.find(label)
         if load is None:
-            scored = materialize(scorer.score(clean_files(elements)).select(*schemas.FILE_LEAD.names))
+            scored = materialize(scorer.score(clean_files(elements)).select(*schemas.FILE_LEAD.names, "file_name"))
             load = append_batches(scored, store.leads, ["file_id"], order, label)
         violations = load.read(VIOLATIONS, schemas.FILE_PLACE)
         _merge_elements(accepted_batches(elements, violations, ["file_id"], ["pos"]), store.archive, label)
 
-    return start_stream(files, ingest, checkpoint, interval)
+    return _start_on_snapshots(files, ingest, checkpoint, interval)
 
 
 def upsert_archive(
@@ -69,7 +69,7 @@ def upsert_archive(
         if not archive.find(label):
             _merge_elements(materialize(snapshots.split_snapshots(batch)), archive, label)
 
-    return start_stream(files, merge, checkpoint, interval)
+    return _start_on_snapshots(files, merge, checkpoint, interval)
 
 
 def article_table(spark: SparkSession, root: str) -> Table:
@@ -94,6 +94,14 @@ def emit_new_articles(
     return start_stream(linked, append, checkpoint, interval)
 
 
+def _start_on_snapshots(
+    files: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    complete = whole_batch if "file_name" in files.columns else None
+    return start_stream(files, handle, checkpoint, interval, complete=complete)
+
+
 def _merge_elements(elements: DataFrame, archive: KeyedTable, label: str) -> None:
-    changed = merged_documents(archive.read(), accepted_records(snapshots.snapshot_documents(elements)))
+    accepted = accepted_records(snapshots.snapshot_documents(elements))
+    changed = merged_documents(archive.lookup(accepted), accepted)
     archive.upsert(changed, label, **{QUARANTINE: snapshots.unreadable_files(elements)})

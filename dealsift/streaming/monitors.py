@@ -16,6 +16,7 @@ from dealsift import schemas
 from dealsift.operators.cleaning import ANNOUNCEMENT, identify_announcements
 from dealsift.operators.crawls import hourly_health
 from dealsift.operators.dashboard import running_totals
+from dealsift.session import STATE_ON_DISK, session_settings
 from dealsift.sources.tables import empty_table
 from dealsift.sources.versions import KeyedTable
 from dealsift.streaming.runner import keep_table_current
@@ -36,7 +37,9 @@ class Monitor:
     def start(
         self, stream: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None
     ) -> StreamingQuery:
-        return keep_table_current(self.aggregate(stream), table, checkpoint, interval)
+        """Start the stream, with its state in RocksDB whichever session it runs in."""
+        with session_settings(stream.sparkSession, STATE_ON_DISK):
+            return keep_table_current(self.aggregate(stream), table, checkpoint, interval)
 
 
 def announcement_sightings(raw: DataFrame) -> DataFrame:

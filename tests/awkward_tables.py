@@ -188,6 +188,8 @@ def awkward_rows(seed=7):
         "cleaned_leads": [make.lead(f"clean {number}") | {"scraped_at": make.choice(MOMENTS)} for number in range(120)],
         "staged_leads": [make.staged_line(number) for number in range(300)],
         "search_requests": requests + requests[:10],
+        "imported_leads": [make.lead(f"imported {number}") for number in range(100)],
+        "retold_records": records[:200] + records[:10],
     }
 
 

@@ -39,13 +39,20 @@ def as_on_a_cluster(spark):
 
 
 @pytest.fixture(scope="session")
-def tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def sample_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def small_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def tables(sample_data):
+    return str(sample_data / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_tables(sample_data):
+    return str(sample_data / "sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import re
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -88,6 +89,12 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(result):
+    """The names of all columns that pass through a shuffle in the plan."""
+    plan = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))))
+
+
 @contextmanager
 def stop_before_commit(folder):
     """Expect the block to crash when it has written a new version of ``folder`` but not yet published it."""

@@ -1,16 +1,20 @@
 """What the batch jobs write besides their rows, and how they resume after a stop."""
 
+from collections import Counter
 from datetime import date, datetime
 from statistics import mean
 
 import pytest
 
 from dealsift import rules, schemas
+from dealsift.functions.leads import storage_order
 from dealsift.operators import crawls
+from dealsift.operators.archive import archive_fields
 from dealsift.operators.labels import rule_labels
 from dealsift.operators.scorer import ModelError
-from dealsift.plans import catch_up, clean, load, maintain
-from dealsift.plans.refresh import daily_refresh
+from dealsift.operators.search import Filters, filter_leads
+from dealsift.plans import catch_up, clean, index, load, maintain
+from dealsift.plans.refresh import archive_crawls, daily_refresh
 from dealsift.queries import cleaning_sql, loading, loading_sql
 from dealsift.queries.shared_sql import RUN_TIME as RUN_TIME_SQL
 from dealsift.queries.shared_sql import SNAPSHOTS, TOO_LONG
@@ -21,7 +25,9 @@ from dealsift.sources.versions import QUARANTINE, REPORT, VIOLATIONS, VersionedF
 from tests import tree_scraper
 from tests.support import assert_equals_sql, assert_same_rows, frame, stop_before_commit, table_rows, write_parquet
 
-UNREADABLE_FILES = f"WITH {SNAPSHOTS} SELECT file_id, written_at, status, content FROM files WHERE status <> 'ok'"
+UNREADABLE_FILES = f"""
+    WITH {SNAPSHOTS}
+    SELECT file_id, written_at, status, content, NULL::VARCHAR AS file_name FROM files WHERE status <> 'ok'"""
 
 
 @pytest.fixture
@@ -129,6 +135,73 @@ def test_catching_up_day_by_day_with_stops_equals_one_pass(spark, tables, tmp_pa
     assert leads.appended(schemas.LEAD, part=QUARANTINE).count() == sum(run.rejected for run in runs.collect()) > 0
 
 
+def test_late_records_of_finished_and_skipped_days_are_loaded_once(spark, tmp_path):
+    def records(*rows):
+        made = [{"record_id": n, "scraped_at": datetime(2026, 4, day), "startup_name": name} for n, day, name in rows]
+        return frame(spark, schemas.RAW_RECORDS, [record | {"batch_id": 1} for record in made])
+
+    leads = Store(spark, tmp_path).leads
+    on_time, late = [(1, 12, "a"), (2, 14, "b")], [(3, 13, "c"), (4, 14, "d"), (5, 14, "b")]
+    catch_up.catch_up(records(*on_time), leads)
+    catch_up.catch_up(records(*on_time, *late), leads)
+    runs = catch_up.catch_up(records(*on_time, *late), leads).select("run_date", "records", "inserted", "table_rows")
+    assert {run.run_date.day: run[1:] for run in runs.collect()} == {12: (1, 1, 1), 13: (1, 1, 3), 14: (3, 2, 4)}
+    assert sorted(lead.startup_name for lead in leads.read().collect()) == list("abcd")
+    assert len(list(leads.history())) == 2
+
+
+def test_a_corrected_load_is_not_taken_for_the_rejected_one(spark, tmp_path):
+    leads, line = Store(spark, tmp_path).leads, {"line_id": 1, "load_id": 1, "id": "a"}
+    for column, inserted in (("funding_amount_raw", 0), ("startup_name", 1)):
+        load.load_lead_table(frame(spark, schemas.STAGED_LEADS, [line | {column: "Acme"}]), leads, RUN_TIME)
+        assert leads.read().count() == inserted
+
+
+def test_indexed_files_are_ordered_and_even_and_requests_skip_most(spark, tables, tmp_path):
+    leads = Store(spark, tmp_path, table_path(tables, "stored_leads")).leads
+    stored = leads.read()
+    indexed = index.indexed_leads(index.index_leads(leads, 16))
+    numbers = [lead.file_no for lead in indexed.orderBy(*storage_order()).collect()]
+    sizes = Counter(numbers)
+    assert numbers == sorted(numbers) and list(sizes) == list(range(1, 17))
+    assert max(sizes.values()) - min(sizes.values()) <= 1
+    assert_same_rows(leads.read(), stored.collect())
+
+    added = frame(spark, schemas.LEAD, [{"id": "added later", "sector": "SaaS", "lead_score": 9}]).coalesce(1)
+    leads.append(added)
+    wanted = Filters(sector="SaaS", min_score=8)
+    found = index.matching_leads(leads, wanted)
+    assert len(found.inputFiles()) <= 4
+    assert_same_rows(found, filter_leads(stored.union(added), wanted).collect())
+    lead = stored.where("article_url IS NOT NULL").first()
+    for column in index.INDEX_COLUMNS:
+        found = index.leads_with(leads, column, lead[column])
+        assert len(found.inputFiles()) == 2 and found.collect() == [lead]
+    assert index.leads_with(leads, "id", "added later").collect() == added.collect()
+
+
+def test_fewer_leads_than_files_leave_no_gaps(spark, tmp_path):
+    write_parquet(tmp_path / "stored_leads.parquet", schemas.LEAD, [{"id": "b", "sector": ""}, {"id": "a"}])
+    assert_same_rows(loading.index_lead_table(spark, tmp_path).select("id", "file_no"), [("b", 1), ("a", 2)])
+
+
+def test_the_archive_takes_the_scraped_files_in_order_of_run_and_place(spark, awkward_tables, as_on_a_cluster, store):
+    expected = {(row.article_url, row.field): row for row in archive_fields(store.archive.read()).collect()}
+    expected = {key: (row.value, row.loaded_at) for key, row in expected.items()}
+    records = list(tree_scraper.snapshots(table_rows(awkward_tables, "fetched_pages"), crawls.ALL_ROLES))
+    scraped = {record["article_url"] for record in records}
+    expected |= {key: (value, RUN_TIME) for key, (value, _) in expected.items() if key[0] in scraped}
+    for record in sorted(records, key=lambda record: (record["run_id"], record["pos"])):
+        expected |= {(record["article_url"], name): (record[name], RUN_TIME) for name in schemas.RAW_FIELDS}
+
+    pages = read_table(spark, awkward_tables, "fetched_pages")
+    merged = archive_crawls(pages, store, RUN_TIME)
+    assert archive_crawls(pages, store, RUN_TIME) == merged and merged.read(QUARANTINE).isEmpty()
+    assert sum(run.with_url for run in merged.read(REPORT).collect()) == len(records)
+    fields = archive_fields(store.archive.read()).select("article_url", "field", "value", "loaded_at")
+    assert_same_rows(fields, [(*key, *rest) for key, rest in expected.items()])
+
+
 def test_refreshing_ages_changes_nothing_else_and_nothing_twice(store):
     before = store.leads.read()
     with stop_before_commit(store.leads):
@@ -167,7 +240,7 @@ def test_a_refresh_that_stops_at_every_stage_still_inserts_each_lead_once(
     assert [len(list(folder.history())) for folder in (store.snapshots, store.models, *stages)] == [1, 1, 1, 2, 2]
 
 
-def test_a_refresh_rejects_an_overlong_run_and_needs_a_model(spark, tmp_path):
+def test_a_refresh_rejects_an_overlong_run_needs_a_model_and_notices_changed_pages(spark, tmp_path):
     def run(run_id, *names):
         html = "".join(f"<article><h2>{name}</h2><a href='/{name[:9]}'></a></article>" for name in names)
         site = {"crawl_role": "browser", "source": "wire", "base_url": "https://wire.example"}
@@ -185,3 +258,5 @@ def test_a_refresh_rejects_an_overlong_run_and_needs_a_model(spark, tmp_path):
     assert store.leads.read().count() == store.archive.read().count() == 10
     assert_same_rows(store.leads.latest().read(REPORT), [(1, 10, 10, 0, 0), (2, 2, 0, 0, 2)])
     assert [lead.startup_name for lead in daily_refresh(few, store, RUN_TIME).collect()] == ["new"]
+    fetched_in_full = frame(spark, schemas.FETCHED_PAGES, [run(3, "a", "new", "cut off")])
+    assert [lead.startup_name for lead in daily_refresh(fetched_in_full, store, RUN_TIME).collect()] == ["cut off"]

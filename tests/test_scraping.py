@@ -15,6 +15,7 @@ from dealsift.functions import card_fields, markup
 from dealsift.operators import cards, crawls, extraction
 from dealsift.plans import scrape
 from dealsift.queries import scraping
+from dealsift.queries.workspace import RUN_TIME
 from dealsift.sources.tables import read_table
 from dealsift.sources.versions import REPORT, VersionedFolder
 from tests import tree_scraper
@@ -198,11 +199,11 @@ def test_pages_after_a_block_are_ignored(spark):
 
 def test_a_rerun_replaces_the_snapshots(spark, tmp_path):
     output = VersionedFolder(spark, tmp_path)
-    first = scrape.write_snapshots(pages_of(spark, {"html": CARD * 5}), output)
+    first = scrape.write_snapshots(pages_of(spark, {"html": CARD * 5}), output, RUN_TIME)
     lines = [line for file in Path(first.path(scrape.RECORDS)).glob("*.json") for line in file.read_text().splitlines()]
     assert sorted(json.loads(line)["pos"] for line in lines) == [1, 2, 3, 4, 5]
     assert all("₹" in line and "🚀" in line for line in lines)
 
-    scrape.write_snapshots(pages_of(spark, {"html": CARD * 4}), output)
+    scrape.write_snapshots(pages_of(spark, {"html": CARD * 4}), output, RUN_TIME)
     assert scrape.read_snapshots(output.latest()).isEmpty()
     assert_same_rows(output.latest().read(REPORT), [(1, "fallback", "too_few", None, 0, 1, 1, 0)])

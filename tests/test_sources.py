@@ -10,15 +10,16 @@ from types import SimpleNamespace
 import pytest
 
 from dealsift import schemas
+from dealsift.functions.leads import list_order
 from dealsift.operators import snapshots
-from dealsift.operators.search import list_order
-from dealsift.plans import serve
+from dealsift.plans import load, serve
+from dealsift.queries.workspace import RUN_TIME
 from dealsift.session import session_settings
 from dealsift.sources import csv_files, files, inputs, scratch, versions
 from dealsift.sources.database import LeadDatabase
 from dealsift.sources.tables import conform_schema, fingerprint, read_table
-from dealsift.sources.versions import ROWS, KeyedTable, Table, VersionedFolder
-from tests.support import Stop, assert_same_rows, frame
+from dealsift.sources.versions import QUARANTINE, ROWS, KeyedTable, Table, VersionedFolder
+from tests.support import Stop, assert_same_rows, frame, shuffled_columns
 
 PAIR = schemas.columns(key=schemas.INT, text=schemas.TEXT)
 HARD_TEXTS = [
@@ -57,13 +58,44 @@ def test_csv_loads_go_by_header_and_arrival(spark, tmp_path):
     for name, age, body in [("a.csv", 1, b"Late,3\r\n"), ("b.csv", 9, b'"One\nline",1\nTwo,2\n')]:
         (tmp_path / name).write_bytes(b"startup_name,id" + body[body.rindex(b",") + 2 :] + body)
         os.utime(tmp_path / name, (100 - age, 100 - age))
-    lines = inputs.staged_lines(spark, str(tmp_path))
+    lines = inputs.staged_lines(spark, str(tmp_path), VersionedFolder(spark, tmp_path / "_reports"))
     assert lines.schema.simpleString() == schemas.STAGED_LEADS.simpleString()
     expected = [(1, "1", "One\nline", None), (2, "2", "Two", None), (3, "3", "Late", None)]
     assert_same_rows(lines.select("line_id", "id", "startup_name", "city"), expected)
     assert lines.select("load_id").distinct().count() == 2
 
 
+def test_each_csv_file_is_read_by_its_own_header_or_quarantined_alone(spark, tmp_path):
+    wide = ",".join(f"extra {number}" for number in range(40))
+    good = {
+        "marked.csv": "\ufeffid,days_since_funding,line_id\na,7.0,5\n".encode(),
+        "other order +1.csv": b'note,city,id,ID\nx," N/A, ""or"" \\\nso ",b,B\n\ny,,c',
+        "wide.csv": f"{wide},id\n{wide},d\n".encode(),
+        "header only.csv": b"id\n",
+    }
+    bad = {
+        "empty": b"",
+        "not_utf8": b"id\n\xff\xfe\n",
+        "no_known_columns": b"a,b\n1,2\n",
+        "unclosed_quote": b'id,city\ne,Pune\nf,"cut',
+        "too_many_fields": b"id,city\ng,Pune,more\n",
+    }
+    inbox, output = tmp_path / "inbox", VersionedFolder(spark, tmp_path / "output")
+    inbox.mkdir()
+    for name, content in (good | {f"{reason}.csv": content for reason, content in bad.items()}).items():
+        (inbox / name).write_bytes(content)
+
+    imported = load.import_lead_csv(str(inbox), output, RUN_TIME)
+    expected = [("a", 5, 7, None, 14), ("b", None, None, ' N/A, "or" \\\nso ', 14)]
+    expected += [("c", None, None, None, 14), ("d", None, None, None, 15)]
+    assert_same_rows(imported.select("id", "line_id", "days_since_funding", "city", "absent_columns"), expected)
+    quarantined = output.latest().read(QUARANTINE).collect()
+    assert {Path(file_path).stem: status for file_path, status in quarantined} == {reason: reason for reason in bad}
+    typed = inputs.typed_leads(spark, str(inbox), RUN_TIME, output)
+    assert_same_rows(typed, imported.select(*schemas.LEAD_FIELDS).collect())
+    assert_same_rows(output.find("unreadable-csv").read(QUARANTINE), quarantined)
+
+
 def test_a_folder_of_snapshots_reports_even_files_without_a_byte(spark, tmp_path):
     for name, content in {"good one.json": '[7, {"city": "Pune"}]', "void.json": "", "cut.json": "[{"}.items():
         (tmp_path / name).write_text(content)
@@ -118,6 +150,11 @@ def test_a_fingerprint_knows_rows_in_any_order(spark):
     assert prints[0] == prints[1] and len(set(prints)) == 3
 
 
+def test_a_fingerprint_knows_where_the_nulls_are(spark):
+    schema = schemas.texts("first", "last")
+    assert fingerprint(frame(spark, schema, [{"first": "a"}])) != fingerprint(frame(spark, schema, [{"last": "a"}]))
+
+
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, tmp_path, PAIR)
     assert table.read().collect() == []
@@ -144,14 +181,27 @@ def test_a_table_starts_from_existing_data_once(spark, tmp_path):
     assert_same_rows(Table(spark, tmp_path / "table", PAIR).read(), [(1, "a"), (2, "b")])
 
 
-def test_the_newest_row_of_a_key_wins_before_and_after_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versions, "MAX_PENDING_UPSERTS", 2)
+def test_the_newest_row_of_a_key_wins_before_and_after_merging(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_VERSIONS", 2)
     table, expected = KeyedTable(spark, tmp_path, PAIR, ["key"]), {}
     for changes in [{1: "a", 2: "b"}, {2: "c", 3: "d"}, {3: None}, {1: "e"}, {}]:
-        table.upsert(pairs(spark, *changes.items()))
+        table.upsert(pairs(spark, *changes.items()).coalesce(1))
         expected |= changes
         assert_same_rows(table.read(), expected.items())
-    assert [version.mode for version in table.history()] == ["append", "replace", "append", "append", "append"]
+    assert "merge" in [version.mode for version in table.current()]
+    assert_same_rows(table.lookup(pairs(spark, (1, "x"), (1, "y"), (9, "z"))), [(1, "e")])
+
+
+def test_a_large_keyed_table_is_neither_shuffled_nor_rewritten_for_small_changes(spark, as_on_a_cluster, tmp_path):
+    stored = {key: f"text {key * 7919}" for key in range(20_000)}
+    pairs(spark, *stored.items()).write.parquet(str(tmp_path / "old data"))
+    table, changes = KeyedTable(spark, tmp_path / "new table", PAIR, ["key"]), pairs(spark, (5, "new"), (-1, "added"))
+    table.start_from(str(tmp_path / "old data"))
+    (base,) = table.current()
+    assert shuffled_columns(table.lookup(changes)) == {"key"}
+    table.upsert(changes)
+    assert table.current()[-1] == base and shuffled_columns(table.read()) == {"key"}
+    assert dict(table.read().collect()) == stored | {5: "new", -1: "added"}
 
 
 def test_intermediate_results_live_in_the_shared_folder_and_only_they_are_removed(spark, tmp_path):

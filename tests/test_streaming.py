@@ -1,5 +1,6 @@
 """However a stream is cut, stopped or replayed, it ends with the result of one pass over its input."""
 
+import json
 import os
 import random
 from statistics import mean
@@ -12,14 +13,17 @@ from dealsift.operators.labels import rule_labels
 from dealsift.operators.scorer import ModelError
 from dealsift.plans.score import train_or_reuse
 from dealsift.queries import streams, streams_sql
+from dealsift.sources.json_files import stream_snapshot_folder
 from dealsift.sources.stores import Store
 from dealsift.sources.tables import read_table, stream_parquet, table_path
-from dealsift.sources.versions import QUARANTINE
+from dealsift.sources.versions import MAX_VERSIONS, QUARANTINE
 from dealsift.streaming import ingest, monitors
 from tests import tree_scraper
 from tests.awkward_tables import BROKEN_FILES
 from tests.support import assert_equals_sql, assert_same_rows, stop_before_commit, table_rows, write_parquet
 
+BATCHES = 50
+
 
 def deliver_in_three_parts(spark, folder, name, tmp_path, start, crashing_table, in_order=False):
     """Run a stream on each third of a table as it arrives. The second run crashes and is replayed by the third."""
@@ -104,6 +108,28 @@ def test_late_files_do_not_overwrite_newer_values(spark, awkward_tables, store,
     assert_equals_sql(shown, awkward_tables, streams_sql.NEWEST_FIELDS)
 
 
+def test_a_long_stream_of_json_files_reads_few_versions_and_misses_no_file(spark, tmp_path, monkeypatch):
+    inbox, archive, versions_read = tmp_path / "inbox", Store(spark, tmp_path / "store").archive, []
+    inbox.mkdir()
+    for number in range(2 * BATCHES):
+        file = inbox / f"file {number:03}.json"
+        file.write_text(json.dumps([{"article_url": f"u{number // 2 % 3}", "n": number}]) if number % 7 else "")
+        os.utime(file, (1000 + number // 2,) * 2)
+
+    def counted(current=archive.current):
+        versions_read.append(len(current()))
+        return current()
+
+    monkeypatch.setattr(archive, "current", counted)
+    arriving = stream_snapshot_folder(spark, str(inbox), files_per_batch=2)
+    ingest.upsert_archive(arriving, archive, str(tmp_path / "checkpoint")).awaitTermination()
+    last_by_time_and_name = {f"u{number // 2 % 3}": number for number in range(2 * BATCHES) if number % 7}
+    assert {row.article_url: json.loads(row.doc)["n"] for row in archive.read().collect()} == last_by_time_and_name
+    quarantined = archive.appended(schemas.texts("file_name", "status"), part=QUARANTINE)
+    assert_same_rows(quarantined, [(f"file {number:03}.json", "empty") for number in range(0, 2 * BATCHES, 7)])
+    assert max(versions_read) == MAX_VERSIONS + 1
+
+
 def test_each_new_article_is_emitted_once(spark, awkward_tables, tmp_path):
     articles, leads = ingest.article_table(spark, str(tmp_path / "table")), read_table(
         spark, awkward_tables, "stored_leads"
