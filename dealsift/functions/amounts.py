@@ -1,10 +1,19 @@
-"""Dollar and rupee amounts as the news writes them, in millions of US dollars."""
+"""Amounts of money as the news writes them, in millions of US dollars."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dealsift import rules
-from dealsift.functions.numbers import two_decimals
+from dealsift.functions.numbers import finite, two_decimals
+from dealsift.functions.text import first_that_applies
+
+# How currencies are written besides their codes, and the words for multiples, in lower case.
+CURRENCY_SIGNS = {"USD": r"\$|dollar", "INR": r"₹|rupee|(?<!\p{L})rs(?!\p{L})", "EUR": "€", "GBP": "£|pound"}
+MULTIPLES = {"k|thousand": 1e3, "lakh|lac": 1e5, "m|mn|million": 1e6, "cr|crore": 1e7, "b|bn|billion": 1e9}
+# A smaller number without a multiple has had it left out: it counts crores of rupees, or millions of anything else.
+WRITTEN_IN_FULL_FROM = 10_000
 
 
 def simplify_amount(written: Column, legacy: bool = False) -> Column:
@@ -26,3 +35,18 @@ def usd_millions(simplified: Column, crore_rate: float = rules.USD_MN_PER_CRORE,
     rate = rate.when(rupees & (has("cr") | ~has("lakh")), crore_rate)
     number = F.regexp_substr(simplified, F.lit("[0-9.]+")).try_cast("double")
     return two_decimals(rate * number).try_cast("double")
+
+
+def stated_usd_millions(simplified: Column, rates: Mapping[str, float] = rules.USD_RATES) -> Column:
+    """What the result of ``simplify_amount`` is worth, in any currency of ``rates``; null unless it is a positive sum.
+
+    Unlike ``usd_millions``, which keeps to the lead table's rules, this reads thousands, lakhs, millions of rupees
+    and numbers written in full, and does not round.
+    """
+    digits = r"\A[^0-9]*+([0-9]++(?:\.[0-9]++)?+)(?!\.[0-9])"
+    number = F.regexp_extract(simplified, digits, 1).try_cast("double")
+    in_currency = {code: simplified.rlike(f"{code.lower()}|{CURRENCY_SIGNS.get(code, '(?!)')}") for code in rates}
+    multiples = [(simplified.rlike(rf"(?U){digits}\s*+(?:{words})s?\b"), factor) for words, factor in MULTIPLES.items()]
+    multiples += [(number >= WRITTEN_IN_FULL_FROM, 1.0), (in_currency.get("INR", F.lit(False)), 1e7)]
+    rate = first_that_applies((in_currency[code], float(value)) for code, value in rates.items())
+    return finite(F.when(number > 0, number * first_that_applies(multiples, 1e6) * rate / 1e6))

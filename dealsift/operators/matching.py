@@ -1,25 +1,39 @@
 """Groups raw records that report the same thing, beyond what exact deduplication finds."""
 
 import math
+from collections.abc import Iterator, Mapping
+from itertools import groupby, islice
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealsift import rules
+from dealsift.functions.amounts import simplify_amount, stated_usd_millions
+from dealsift.functions.anchors import Cell, Reach, attach_to_anchors
 from dealsift.functions.dates import read_iso_date, read_news_date
 from dealsift.functions.names import NO_INVESTOR, investor_list
-from dealsift.functions.text import non_empty, squeeze
-from dealsift.operators.cleaning import ANNOUNCEMENT, normalize_amounts
+from dealsift.functions.text import non_empty, squeeze, strip
+from dealsift.operators.cleaning import ANNOUNCEMENT, normalize_amounts, normalize_cities, normalize_sectors
 from dealsift.operators.quality import own_link, real_name
 from dealsift.operators.resolution import company_names
+from dealsift.scaling.barriers import method_break
 from dealsift.scaling.graphs import label_clusters, with_group_leader
 from dealsift.scaling.skew import skew_join
 from dealsift.sources.scratch import materialize
 
-# Reports of one deal may be this many days apart, and their amounts may differ by this share, which
-# covers rounding and exchange rates.
-MAX_DAYS_APART = 3
-AMOUNT_TOLERANCE = 0.05
+# The reports of a deal span this many days at most. One without an amount must be this close to the deal's anchor.
+MAX_SPAN_DAYS, MAX_VAGUE_DAYS = 7, 3
+# An amount may differ from the anchor's by this share, which covers rounding and exchange rates.
+AMOUNT_TOLERANCE = 0.06
+LEVELS_PER_TOLERANCE = 12
+
+# What is known about an announcement, and the texts that stand for knowing nothing, in lower case.
+FACTS = ("startup_name", "funding_amount_usd_mn", "funding_round", "sector", "investor_names", "city", "date_published")
+UNKNOWN_TEXTS = ("", rules.UNKNOWN.lower(), rules.UNDISCLOSED.lower(), "n/a")
+
+_CELLS_PER_BATCH = 10_000
 
 
 def announcement_clusters(raw: DataFrame, sites: DataFrame) -> DataFrame:
@@ -38,25 +52,64 @@ def announcement_clusters(raw: DataFrame, sites: DataFrame) -> DataFrame:
     return clustered.select("record_id", "cluster_id", "cluster_size")
 
 
-def group_deals(raw: DataFrame, max_days: int = MAX_DAYS_APART, tolerance: float = AMOUNT_TOLERANCE) -> DataFrame:
+def consolidate_announcements(raw: DataFrame, sites: DataFrame) -> DataFrame:
+    """One row per cluster of ``announcement_clusters``, with each of ``FACTS`` from the latest record that knows it.
+
+    ``recovered`` counts the facts that the cluster's first record lacks and another supplies. Each fact is an
+    aggregate, so a very large cluster is never gathered.
+    """
+
+    def known(text: Column) -> Column:
+        return F.when(~F.lower(text).isin(*UNKNOWN_TEXTS), text)
+
+    records = raw.drop("batch_id", "article_url", "source").distinct()
+    cleaned = normalize_cities(method_break(normalize_sectors(normalize_amounts(records))))
+    facts = cleaned.withColumns(
+        {
+            **{name: known(strip(F.col(name))) for name in ("startup_name", "funding_round", "investor_names", "city")},
+            "sector": F.nullif("sector", F.lit(rules.OTHER_SECTOR)),
+            "date_published": read_news_date(F.col("date_published")),
+        }
+    )
+    known_facts, recency = sum(F.isnotnull(name).cast("int") for name in FACTS), F.struct("scraped_at", "record_id")
+    clusters = facts.join(announcement_clusters(raw, sites), "record_id").groupBy("cluster_id")
+    merged = clusters.agg(
+        F.count("*").alias("records"),
+        *[F.max_by(name, F.when(F.isnotnull(name), recency)).alias(name) for name in FACTS],
+        F.min_by(known_facts, "record_id").alias("known_at_first"),
+    )
+    return merged.withColumn("recovered", known_facts - F.col("known_at_first")).drop("known_at_first")
+
+
+def group_deals(
+    raw: DataFrame,
+    max_span_days: int = MAX_SPAN_DAYS,
+    tolerance: float = AMOUNT_TOLERANCE,
+    rates: Mapping[str, float] = rules.USD_RATES,
+) -> DataFrame:
     """Per record that names a company: the deal that it reports, as ``deal_id``, its smallest ``record_id``.
 
-    Two reports are of one deal if they name the same company in whatever words, are at most ``max_days``
-    apart, do not name different funding stages, and their amounts in dollars agree within ``tolerance``. A
-    report without an amount joins one that has the same investors. A report without a readable date counts
-    as of the day on which it was scraped.
+    The reports of a deal name one company in whatever words, span at most ``max_span_days`` and name one funding
+    stage at most. Each is attached to the deal's anchor, its earliest complete report: amounts, converted by
+    ``rates``, agree with the anchor's within about ``tolerance``, and a report whose investors all differ from the
+    anchor's is of another deal. A report without a readable date counts as of the day on which it was scraped.
 
-    Reports are first merged into *cells*: one company, day, stage and band of amounts, the bands being as wide as
-    the tolerance. Only neighbouring cells are compared, and a cell has a fixed number of those however many
-    reports its company has.
+    Reports are first merged into *cells* of one company, day, stage and nearly equal amount. The calendar thus
+    bounds what a task holds of a company, however many reports it has.
     """
-    reports = materialize(with_group_leader(materialize(_reports(raw, tolerance)), "cell", "record_id", "node"))
-    edges = _amount_links(reports, max_days, tolerance).unionByName(_investor_links(reports, max_days))
-    shown = reports.select(
-        "record_id", "source", "startup_name", "cell.company", "date_published", "funding_amount_usd_mn", "node"
-    )
-    deals = label_clusters(shown, "node", edges, "record_id")
-    return deals.select(F.col("cluster_id").alias("deal_id"), *shown.drop("node").columns)
+    reports = materialize(_reports(raw, tolerance, rates))
+    cells = reports.groupBy("cell").agg(F.min("record_id").alias("first_id"), F.count("*").alias("reports"))
+    cells = materialize(cells)
+    reach = Reach(max_span_days, min(MAX_VAGUE_DAYS, max_span_days), LEVELS_PER_TOLERANCE)
+    backers = reports.select(F.col("record_id").alias("anchor"), F.col("investors").alias("backers"))
+    anchored = materialize(cells.join(_anchors(cells, reach), "first_id").join(backers, "anchor"))
+
+    placed = skew_join(reports, anchored.select("cell", "anchor", "backers"), ["cell"], row_key=["record_id"])
+    has_other_backers = (F.size("backers") > 0) & ~F.arrays_overlap("investors", "backers")
+    deal = F.struct("anchor", F.when(has_other_backers, F.get("investors", 0)).alias("lead_investor")).alias("deal")
+    shown = ["record_id", "source", "startup_name", "company", "date_published", "funding_amount_usd_mn"]
+    placed = materialize(placed.withColumn("company", F.col("cell.company")).select(*shown, deal))
+    return with_group_leader(placed, "deal", "record_id", "deal_id").select("deal_id", *shown)
 
 
 def reworded_announcements(raw: DataFrame) -> DataFrame:
@@ -71,58 +124,36 @@ def reworded_announcements(raw: DataFrame) -> DataFrame:
     return skew_join(reports, missed, ["deal_id"], row_key=["record_id"])
 
 
-def _reports(raw: DataFrame, tolerance: float) -> DataFrame:
-    records = raw.drop("batch_id", "sector", "city", "article_url").distinct()
-    companies = company_names(raw).where(F.isnotnull("company"))
-    named = normalize_amounts(skew_join(records, companies, ["startup_name"], row_key=["record_id"]))
+def _reports(raw: DataFrame, tolerance: float, rates: Mapping[str, float]) -> DataFrame:
+    records = materialize(raw.drop("batch_id", "sector", "city", "article_url").distinct())
+    named = skew_join(records, company_names(records), ["startup_name"], row_key=["record_id"])
+    simplified = method_break(named.withColumn("funding_amount", simplify_amount(F.col("funding_amount"))))
+    valued = simplified.withColumn("funding_amount_usd_mn", stated_usd_millions(F.col("funding_amount"), rates))
 
     written, amount = F.col("date_published"), F.col("funding_amount_usd_mn")
     iso_part = read_iso_date(F.regexp_extract(written, "[0-9]{4}-[0-9]{2}-[0-9]{2}", 0))
     stage = F.lower(squeeze(F.col("funding_round")))
-    investors = F.array_join(F.sort_array(investor_list(F.col("investor_names"), (*NO_INVESTOR, "n/a"))), ",")
-    read = named.withColumns(
+    read = method_break(valued).withColumns(
         {
             "date_published": F.coalesce(read_news_date(written), iso_part, F.col("scraped_at").cast("date")),
             "stage": F.when(stage.isin([name.lower() for name in rules.FUNDING_ROUNDS]), stage),
-            "band": F.floor(F.log(amount) / math.log1p(tolerance)),
-            "investors": F.md5(non_empty(investors)),
+            "level": F.rint(F.log(amount) / math.log1p(tolerance) * LEVELS_PER_TOLERANCE).cast("long"),
+            "investors": investor_list(F.col("investor_names"), (*NO_INVESTOR, "n/a")),
         }
     )
-    # Without an amount, only equal investors make two reports of the same day alike.
-    backers = F.when(F.isnull("band"), F.col("investors")).alias("backers")
-    cell = F.struct("company", F.unix_date("date_published").alias("day"), "stage", "band", backers)
+    cell = F.struct("company", F.unix_date("date_published").alias("day"), "stage", "level")
     return read.select("record_id", "source", *ANNOUNCEMENT, amount, "investors", cell.alias("cell"))
 
 
-def _stages_agree(other: Column) -> Column:
-    return F.coalesce(F.col("stage") == other["stage"], F.lit(True))
-
-
-def _amount_links(reports: DataFrame, max_days: int, tolerance: float) -> DataFrame:
-    """Edges between cells of the same or adjacent bands whose nearest amounts are within the tolerance."""
-    amount = F.col("funding_amount_usd_mn")
-    cells = reports.where(F.isnotnull("cell.band")).groupBy(
-        "node", "cell.company", "cell.day", "cell.stage", "cell.band"
-    )
-    cells = cells.agg(F.min(amount).alias("low"), F.max(amount).alias("high"))
-    in_lanes = cells.withColumn("lane", F.explode(F.array("band", F.col("band") + 1)))
-    recent = Window.partitionBy("company", "lane").orderBy("day").rangeBetween(-max_days, 0)
-    near = in_lanes.withColumn("others", F.collect_list(F.struct("node", "stage", "low", "high")).over(recent))
-    near = near.withColumn("other", F.explode("others"))
-    close = F.greatest("low", "other.low") <= F.least("high", "other.high") * (1 + tolerance)
-    return near.where(close & _stages_agree(F.col("other"))).select(
-        F.col("node").alias("a"), F.col("other.node").alias("b")
-    )
+def _anchors(cells: DataFrame, reach: Reach) -> DataFrame:
+    """The ``first_id`` of every cell, with that of its deal's ``anchor``."""
 
+    def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        companies = ([Cell(*row[1:]) for row in group] for _, group in groupby(rows, itemgetter(0)))
+        pairs = ((cell.first_id, to.first_id) for group in companies for cell, to in attach_to_anchors(group, reach))
+        while chunk := list(islice(pairs, _CELLS_PER_BATCH)):
+            yield pa.record_batch([pa.array(ids, pa.int64()) for ids in zip(*chunk)], names=["first_id", "anchor"])
 
-def _investor_links(reports: DataFrame, max_days: int) -> DataFrame:
-    """An edge from each cell without an amount to one with the same investors, if possible with an amount.
-
-    One edge, not one to each, so that a vague report never ties two different deals together.
-    """
-    candidate = F.struct(F.isnull("cell.band").alias("vague"), "node", "cell.stage")
-    days = reports.where(F.isnotnull("investors")).groupBy("cell.company", "investors", "cell.day", "cell.stage")
-    days = days.agg(F.min(candidate).alias("best"), F.min(F.when(F.isnull("cell.band"), F.col("node"))).alias("a"))
-    around = Window.partitionBy("company", "investors").orderBy("day").rangeBetween(-max_days, max_days)
-    near = days.withColumn("others", F.collect_list("best").over(around))
-    return near.select("a", F.array_min(F.filter("others", _stages_agree))["node"].alias("b"))
+    by_company = cells.select("*", "cell.*").select("company", *Cell._fields).repartition("company")
+    return by_company.sortWithinPartitions("company").mapInArrow(attach, "first_id long, anchor long")

@@ -1,54 +1,37 @@
-"""Which company a headline is about.
+"""Which company a headline is about: the name in it, with misspellings taken back to the usual spelling.
 
-A lead's name is often a whole headline: 'Why Acme went back to its backers'. Common funding verbs mark the
-end of many names, but every site has wordings of its own, so these are learned from the data. Short names
-found by the verbs are looked up inside the other headlines. A phrase that keeps standing right before or
-right after such names, for many different companies, is wording and is cut from every headline.
-
-Headlines are never compared in pairs: all steps are counts and equality joins over their words.
+Names are never compared in pairs across the table. Two that are one slip apart become equal when a letter is left out
+of one or both, so they meet in an equality join, and no more names can meet there than one name has slips.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealsift.functions.names import NO_INVESTOR, investor_list
+from dealsift.operators.headlines import names_in_headlines
 from dealsift.scaling.skew import skew_join
 from dealsift.sources.scratch import materialize
 
-# Verbs that follow a company's name in funding news, and nouns that end a description in front of it.
-FUNDING_VERBS = (
-    "raises", "raised", "bags", "secures", "secured", "lands", "closes", "gets", "nets", "snags", "receives",
-    "attracts", "announces", "picks up", "mops up", "scoops up", "has raised", "in talks", "to raise",
-)
-DESCRIPTIONS = ("based", "backed", "startup", "platform", "unicorn")
-LEGAL_FORMS = ("inc", "incorporated", "ltd", "limited", "pvt", "private", "llc", "llp", "corp", "corporation", "plc")
-# A name made only of these words is a placeholder or a page's title.
-GENERIC_WORDS = ("unknown", "startup", "startups", "n a", "nan", "latest", "deals", "news", "funding", "just in")
-
-MAX_NAME_WORDS, MAX_OPENING_WORDS, CLOSING_WORDS = 3, 8, 2
-# A phrase is wording if it borders on this many known names, and does so in this share of its occurrences.
-MIN_NAMES, MIN_SHARE = 3, 0.5
-
-_BREAK = "|"
-_CLAUSE_BREAK = r"(?U)[:;|\\\n\[\]()]|\s[-–—]\s"
-_WORD = r"[\p{L}\p{M}\p{N}]++(?:['’]\p{L}++)*+|[&|]"
-_ACCENTED, _PLAIN = "àáâãäåçèéêëìíîïñòóôõöùúûü", "aaaaaaceeeeiiiinooooouuuu"
+# Shorter names are so often one letter apart that only a shared investor makes them one company.
+MIN_TELLING_LETTERS = 6
 
 
-def company_names(headlines: DataFrame) -> DataFrame:
-    """Per distinct ``startup_name``: the ``company_name`` in it and the key ``company``; null if it has none.
+def company_names(records: DataFrame) -> DataFrame:
+    """Per distinct ``startup_name`` that names a company: the ``company_name`` in it and the key ``company``.
 
-    The key ignores case, accents, punctuation, spacing and legal forms.
+    The key ignores case, accents, punctuation, spacing and legal forms. A name with a letter dropped, added, replaced
+    or swapped takes the key of its more frequent spelling, unless both have investors and share none.
     """
-    clauses = F.regexp_replace("startup_name", _CLAUSE_BREAK, _BREAK)
-    spaced = F.btrim(F.array_join(F.regexp_extract_all(clauses, F.lit(_WORD), 0), " "), F.lit(f" {_BREAK}"))
-    distinct = headlines.select("startup_name").where(F.isnotnull("startup_name")).distinct()
-    worded = materialize(distinct.withColumns({"headline": F.md5("startup_name"), "words": F.split(spaced, " ")}))
-
-    cuts = worded.join(_learned_cuts(worded), "headline", "left").fillna({"start": 0})
-    start = F.col("start")
-    end = F.coalesce(F.array_min(F.filter("ends", lambda at: at > start)), F.size("words"))
-    named = cuts.withColumn("company_name", _name_in(_phrase(start, end - start)))
-    return materialize(named.select("startup_name", "company_name", _key(F.col("company_name")).alias("company")))
+    names = materialize(names_in_headlines(records))
+    mentions = records.groupBy("startup_name", "investor_names").count()
+    mentions = skew_join(mentions, names.select("startup_name", "key"), ["startup_name"], row_key=["investor_names"])
+    investors = investor_list(F.col("investor_names"), (*NO_INVESTOR, "n/a")).alias("investors")
+    corrections = materialize(_corrections(materialize(mentions.select("key", investors, "count"))))
+    # A slip may be closest to another slip, which in turn leads to the usual spelling.
+    for _ in range(2):
+        names = skew_join(names, corrections, ["key"], "left", row_key=["startup_name"])
+        names = names.select("startup_name", "company_name", F.coalesce("usual_key", "key").alias("key"))
+    return materialize(names.withColumnRenamed("key", "company"))
 
 
 def resolve_companies(leads: DataFrame) -> DataFrame:
@@ -56,8 +39,7 @@ def resolve_companies(leads: DataFrame) -> DataFrame:
 
     All four are null for a placeholder. ``count(distinct company)`` is the number of companies.
     """
-    headlines = leads.groupBy("startup_name").count().join(company_names(leads), "startup_name")
-    headlines = materialize(headlines.where(F.isnotnull("company")))
+    headlines = materialize(leads.groupBy("startup_name").count().join(company_names(leads), "startup_name"))
     spellings = headlines.groupBy("company", "company_name").agg(
         F.sum("count").alias("leads"), F.count("*").alias("headlines")
     )
@@ -71,57 +53,36 @@ def resolve_companies(leads: DataFrame) -> DataFrame:
     return labelled.select("id", "startup_name", *companies.columns)
 
 
-def _phrase(start: Column | int, length: Column | int) -> Column:
-    return F.array_join(F.slice("words", F.lit(start) + 1, length), " ")
-
-
-def _name_in(text: Column) -> Column:
-    """What is left of spaced words without the verb and all after it, a description and a legal form."""
-    subject = F.regexp_replace(text, rf"(?i) (?:\{_BREAK}|{'|'.join(FUNDING_VERBS)}) .*", "")
-    undescribed = F.regexp_replace(subject, rf"(?i)\A.* (?:{'|'.join(DESCRIPTIONS)}) ", "")
-    return F.regexp_replace(undescribed, rf"(?i)(?: (?:{'|'.join(LEGAL_FORMS)})){{1,3}}\z", "")
-
-
-def _key(name: Column) -> Column:
-    is_generic = name.rlike(rf"(?i)\A(?:(?:{'|'.join(GENERIC_WORDS)})(?: |\z))*+\z")
-    spelled_out = F.replace(F.lower(name), F.lit("&"), F.lit("and"))
-    return F.when(~is_generic, F.translate(spelled_out, _ACCENTED + " '’", _PLAIN))
-
-
-def _known_spans(worded: DataFrame) -> DataFrame:
-    """Per headline that holds a name known from elsewhere: the first and longest such ``name`` and its bounds."""
-    known = worded.select(F.lower(_name_in(F.array_join("words", " "))).alias("name")).distinct()
-    size = F.size("words")
-    starts = worded.withColumn("start", F.explode(F.sequence(F.lit(0), F.least(size - 1, F.lit(MAX_OPENING_WORDS)))))
-    lengths = F.sequence(F.lit(1), F.least(size - F.col("start"), F.lit(MAX_NAME_WORDS)))
-    spans = starts.withColumn("length", F.explode(lengths)).select(
-        "headline", "start", "length", F.lower(_phrase(F.col("start"), F.col("length"))).alias("name")
-    )
-    found = skew_join(spans, known, ["name"], "left_semi", row_key=["headline"])
-    best = found.groupBy("headline").agg(F.min(F.struct("start", -F.col("length"), "length", "name")).alias("span"))
-    return best.select("headline", "span.name", "span.start", (F.col("span.start") + F.col("span.length")).alias("end"))
-
-
-def _learned_cuts(worded: DataFrame) -> DataFrame:
-    """Per headline with learned wording: the ``start`` after its opening and the ``ends`` where a closing begins."""
-    at, size = F.col("at"), F.size("words")
-    gaps = worded.join(_known_spans(worded), "headline", "left")
-    gaps = gaps.withColumn("at", F.explode(F.when(size > 1, F.sequence(F.lit(1), size - 1))))
-
-    def side(opens: bool, possible: Column, phrase: Column, bound: str) -> Column:
-        bordered = F.when(at == F.col(bound), F.col("name")).alias("bordered")
-        return F.struct(F.lit(opens).alias("opens"), F.when(possible, F.lower(phrase)).alias("phrase"), bordered)
-
-    sides = F.array(
-        side(True, at <= MAX_OPENING_WORDS, _phrase(0, at), "start"),
-        side(False, at + CLOSING_WORDS <= size, _phrase(at, CLOSING_WORDS), "end"),
-    )
-    cuts = materialize(gaps.select("headline", "at", F.inline(sides)).where(F.isnotnull("phrase")))
-    evidence = cuts.groupBy("opens", "phrase").agg(
-        F.count_distinct("bordered").alias("names"), (F.count("bordered") / F.count("*")).alias("share")
-    )
-    wording = evidence.where((F.col("names") >= MIN_NAMES) & (F.col("share") >= MIN_SHARE))
-    learned = skew_join(cuts, wording, ["opens", "phrase"], "left_semi", row_key=["headline"])
-    return learned.groupBy("headline").agg(
-        F.max(F.when(F.col("opens"), at)).alias("start"), F.collect_list(F.when(~F.col("opens"), at)).alias("ends")
-    )
+def _corrections(mentions: DataFrame) -> DataFrame:
+    """``(key, usual_key)`` for each misspelled name, from mentions ``(key, investors, count)``."""
+    is_backed = F.bool_or(F.coalesce(F.size("investors") > 0, F.lit(False))).alias("is_backed")
+    pairs = materialize(_one_slip_apart(mentions.groupBy("key").agg(F.sum("count").alias("count"), is_backed)))
+    backers = materialize(mentions.select("key", F.explode("investors").alias("investor")).distinct())
+    of_slips = skew_join(backers, pairs, ["key"], row_key=["investor"])
+    confirmed = of_slips.join(backers.toDF("usual_key", "investor"), ["usual_key", "investor"], "left_semi")
+    unopposed = pairs.where(~F.col("both_backed") & (F.length("usual_key") >= MIN_TELLING_LETTERS))
+    accepted = unopposed.unionByName(confirmed.drop("investor"))
+    return accepted.groupBy("key").agg(F.max_by("usual_key", F.struct("usual_count", "usual_key")).alias("usual_key"))
+
+
+def _one_slip_apart(spellings: DataFrame) -> DataFrame:
+    """Each ``key`` with every more frequent ``usual_key`` that differs by one letter or one swap. Digits must agree."""
+    at = F.col("at")
+    # Place 0 leaves the name whole.
+    letter = F.when(at > 0, F.substr("key", at, F.lit(1)))
+    rest = F.concat(F.left("key", at - 1), F.substr("key", at + 1))
+    gaps = spellings.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("key")))).withColumn("letter", letter)
+    gap = F.struct("count", "key", "is_backed", "at", "letter").alias("gap")
+    gaps = materialize(gaps.where((at == 0) | letter.rlike(r"\p{L}")).select(F.xxhash64(rest).alias("rest"), gap))
+
+    slip, usual = F.col("slip"), F.col("usual")
+    met = gaps.toDF("rest", "slip").join(gaps.toDF("rest", "usual"), "rest")
+    swapped = (F.abs(slip["at"] - usual["at"]) == 1) & (slip["letter"] == usual["letter"])
+    one_slip = (slip["at"] == usual["at"]) | (F.least(slip["at"], usual["at"]) == 0) | swapped
+    pairs = met.where((slip < usual) & (slip["key"] != usual["key"]) & one_slip)
+    return pairs.select(
+        slip["key"].alias("key"),
+        usual["key"].alias("usual_key"),
+        usual["count"].alias("usual_count"),
+        (slip["is_backed"] & usual["is_backed"]).alias("both_backed"),
+    ).distinct()

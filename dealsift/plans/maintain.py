@@ -9,6 +9,7 @@ from dealsift import schemas
 from dealsift.functions.dates import age_in_days
 from dealsift.operators.archive import archived_records
 from dealsift.operators.cleaning import clean_records
+from dealsift.operators.matching import consolidate_announcements
 from dealsift.plans.score import train_or_reuse
 from dealsift.sources.versions import ROWS, Table, VersionedFolder
 
@@ -52,3 +53,9 @@ def reprocess_archive(archive: DataFrame, leads: DataFrame, output: VersionedFol
     marked = rebuilt.join(stored_urls, "article_url", "left")
     with output.commit() as version:
         return version.write(ROWS, marked.select(*schemas.LEAD_FIELDS, F.isnotnull("is_stored").alias("is_stored")))
+
+
+def consolidate(raw: DataFrame, sites: DataFrame, output: VersionedFolder) -> DataFrame:
+    """Commit one merged record per announcement, with the facts that keeping only the first report would lose."""
+    with output.commit() as version:
+        return version.write(ROWS, consolidate_announcements(raw, sites))

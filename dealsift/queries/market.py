@@ -51,5 +51,10 @@ def resolve_companies(spark: SparkSession, tables: str) -> DataFrame:
     return resolution.resolve_companies(_leads(spark, tables))
 
 
+def resolve_imported_companies(spark: SparkSession, tables: str) -> DataFrame:
+    """The company that each imported lead is about, although names are misspelled and easy to confuse."""
+    return resolution.resolve_companies(read_table(spark, tables, "imported_leads"))
+
+
 def _leads(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "stored_leads")

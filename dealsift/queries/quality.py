@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dealsift.operators import matching, quality
+from dealsift.plans import maintain
+from dealsift.queries.workspace import new_output
 from dealsift.sources.tables import read_table
 
 
@@ -21,11 +23,21 @@ def announcement_clusters(spark: SparkSession, tables: str) -> DataFrame:
     return matching.announcement_clusters(*_records_and_sites(spark, tables))
 
 
+def consolidate_announcements(spark: SparkSession, tables: str) -> DataFrame:
+    """All edits and reprints of each announcement as one record, with the latest value of every fact that any knows."""
+    return maintain.consolidate(*_records_and_sites(spark, tables), new_output(spark, "announcements"))
+
+
 def match_reworded_announcements(spark: SparkSession, tables: str) -> DataFrame:
     """The reports of deals that several sites carry under other headlines, dates or currencies."""
     return matching.reworded_announcements(read_table(spark, tables, "raw_records"))
 
 
+def match_retold_deals(spark: SparkSession, tables: str) -> DataFrame:
+    """The deal that each retold record reports, whatever its wording, spelling and currency."""
+    return matching.group_deals(read_table(spark, tables, "retold_records"))
+
+
 def source_quality_report(spark: SparkSession, tables: str) -> DataFrame:
     """How often each site's records lack a link, an amount, a date, a sector or a city."""
     return quality.source_quality(*_records_and_sites(spark, tables))

@@ -1,6 +1,7 @@
 """The results of ``quality`` in DuckDB's SQL."""
 
 from dealsift.queries.cleaning_sql import CITY, PARSED_DATE, amount, sector
+from dealsift.queries.shared_sql import stripped
 
 AMOUNT_OUTLIERS = """
 SELECT *, median(funding_amount_usd_mn) OVER (PARTITION BY funding_round) AS round_median,
@@ -56,3 +57,30 @@ SELECT a.source, b.source AS other_source, count(*) AS shared, count(*) / min(a.
        EXISTS (FROM news_sites s WHERE s.source = a.source AND s.fallback_source = b.source) AS is_fallback
 FROM carried a JOIN carried b USING (startup_name, day) WHERE a.source <> b.source GROUP BY a.source, b.source
 """
+
+
+def _known(text: str) -> str:
+    return f"if(lower({text}) IN ('', 'unknown', 'undisclosed', 'n/a'), NULL, {text})"
+
+
+_FACTS = {
+    "startup_name": _known(stripped("startup_name")),
+    "funding_amount_usd_mn": amount(),
+    "funding_round": _known(stripped("funding_round")),
+    "sector": f"nullif({sector()}, 'Other')",
+    "investor_names": _known(stripped("investor_names")),
+    "city": _known(CITY),
+    "date_published": PARSED_DATE,
+}
+_LATEST = "last({0} ORDER BY scraped_at, record_id) FILTER ({0} IS NOT NULL) AS {0}"
+_RECOVERED = "(count({0}) > 0 AND first({0} ORDER BY record_id) IS NULL)::INT"
+
+CONSOLIDATED_ANNOUNCEMENTS = f"""
+SELECT cluster_id, count(*) AS records, {", ".join(map(_LATEST.format, _FACTS))},
+       {" + ".join(map(_RECOVERED.format, _FACTS))} AS recovered
+FROM (
+    SELECT record_id, scraped_at, {", ".join(f"{value} AS {name}" for name, value in _FACTS.items())}
+    FROM (SELECT DISTINCT * FROM raw_records)
+) JOIN ({ANNOUNCEMENT_CLUSTERS}) USING (record_id)
+GROUP BY cluster_id
+"""

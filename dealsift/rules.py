@@ -71,6 +71,9 @@ CITY_ALIASES = {
 # One crore of rupees in millions of US dollars.
 USD_MN_PER_CRORE = 0.12
 
+# For telling whether two reports state the same amount: US dollars per unit of each currency.
+USD_RATES = {"USD": 1.0, "INR": 0.012, "EUR": 1.08, "GBP": 1.27}
+
 # Ages in days: that of a lead without a date, and the oldest that still counts as new this week.
 UNKNOWN_AGE = 999
 NEW_LEAD_DAYS = 7
