@@ -8,7 +8,7 @@ from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 
-from dealsift.commands import COMMANDS, MONITORS
+from dealsift.commands import COMMANDS, CRAWLS, MONITORS
 from dealsift.operators.scorer import ModelError
 from dealsift.session import build_session
 
@@ -19,6 +19,8 @@ OPTIONS = {
     "records": {"help": "Parquet table of raw records"},
     "leads": {"help": "cleaned leads, as Parquet or CSV"},
     "lines": {"help": "scored leads to load: a Parquet table of staged lines, or CSV files"},
+    "csv": {"help": "folder of lead CSV files, each with a header"},
+    "sites": {"help": "Parquet list of the news sites"},
     "snapshots": {"help": "output folder of the scrape command"},
     "source": {"help": "Parquet file or folder to read as a stream"},
     "tables": {"help": "folder with the input tables as <name>.parquet"},
@@ -30,10 +32,10 @@ OPTIONS = {
     "interval": {"help": "keep running, with a micro-batch every INTERVAL, such as '1 minute'"},
     "files_per_batch": {"type": int, "help": "most input files in one micro-batch"},
     "json_folder": {"action": "store_true", "help": "the arriving files are *.json snapshots, not Parquet"},
-    "browser": {"action": "store_true", "help": "use the browser-rendered pages"},
+    "crawls": {"choices": list(CRAWLS), "help": "only the site crawls, or only browser pages (default: all)"},
     "legacy": {"action": "store_true", "help": "apply the older rules"},
     "saved_model": {"action": "store_true", "help": "score with the last saved model instead of training"},
-    "whole": {"action": "store_true", "help": "write the whole archive anew, not only the changed documents"},
+    "data_files": {"type": int, "help": "how many files to write (default: by the table's size)"},
     "run_time": {"type": datetime.fromisoformat, "help": "the run's wall-clock time (default: now)"},
     "run_date": {"type": date.fromisoformat, "help": "the run's date (default: today)"},
     "through": {"type": date.fromisoformat, "help": "the last day that is complete (default: yesterday)"},
@@ -45,6 +47,7 @@ OPTIONS = {
     "page": {"type": int},
     "page_size": {"type": int},
     "lead_id": {},
+    "article_url": {},
     "url": {"help": "JDBC URL; pass user and password as --conf spark.dealsift.jdbc.user=..."},
     "table": {"help": "name of the database table"},
     "kind": {"choices": list(MONITORS)},

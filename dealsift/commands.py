@@ -6,25 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealsift import rules, schemas
-from dealsift.operators import crawls
+from dealsift.operators.crawls import ALL_ROLES, BROWSER, SITE_ROLES
 from dealsift.operators.dashboard import filter_options
-from dealsift.operators.search import Filters, Page, filter_leads, lead_by_id, page_leads, page_summary
+from dealsift.operators.search import Filters, Page, page_leads, page_summary
 from dealsift.plans import catch_up as daily_loads
 from dealsift.plans import clean as cleaning
+from dealsift.plans import index as indexing
 from dealsift.plans import load as loading
 from dealsift.plans import maintain, serve
+from dealsift.plans import refresh as refreshing
 from dealsift.plans import score as scoring
 from dealsift.plans import scrape as scraping
-from dealsift.plans.refresh import daily_refresh
 from dealsift.queries.catalog import all_queries
 from dealsift.sources import inputs
 from dealsift.sources.database import LeadDatabase
 from dealsift.sources.json_files import stream_snapshot_folder
 from dealsift.sources.stores import Store
 from dealsift.sources.tables import stream_parquet
-from dealsift.sources.versions import ROWS, VersionedFolder
+from dealsift.sources.versions import ROWS, Table, VersionedFolder
 from dealsift.streaming import ingest, monitors
 
+CRAWLS = {"all": ALL_ROLES, "sites": SITE_ROLES, "browser": (BROWSER,)}
 MONITORS = {
     "announcements": monitors.ANNOUNCEMENTS,
     "dashboard-totals": monitors.DASHBOARD_TOTALS,
@@ -39,17 +41,28 @@ def init(spark: SparkSession, store: str, initial_leads: str | None = None, init
 
 def refresh(spark: SparkSession, pages: str, store: str, run_time: datetime | None = None) -> None:
     """Run all stages: extract, clean, train, score, insert new leads and update the archive."""
-    inserted = daily_refresh(inputs.fetched_pages(spark, pages), Store(spark, store), run_time or _now())
+    inserted = refreshing.daily_refresh(inputs.fetched_pages(spark, pages), Store(spark, store), run_time or _now())
     print(f"{inserted.count()} leads in {store} come from these pages")
 
 
-def scrape(spark: SparkSession, pages: str, output: str, browser: bool = False, legacy: bool = False) -> None:
-    """Turn each crawl run's fetched pages into its raw JSON snapshot."""
-    roles = [crawls.BROWSER] if browser else crawls.SITE_ROLES
+def scrape(
+    spark: SparkSession,
+    pages: str,
+    output: str,
+    run_time: datetime | None = None,
+    crawls: str = "all",
+    legacy: bool = False,
+) -> None:
+    """Turn each crawl run's fetched pages into its raw JSON snapshot, which all commands that take files can read."""
+    fetched, folder = inputs.fetched_pages(spark, pages), VersionedFolder(spark, output)
+    version = scraping.write_snapshots(fetched, folder, run_time or _now(), CRAWLS[crawls], legacy=legacy)
+    print(version.path(scraping.RECORDS))
+
+
+def archive_crawls(spark: SparkSession, pages: str, store: str, run_time: datetime | None = None) -> None:
+    """Scrape each crawl run and merge its snapshot into the archive, without cleaning or scoring."""
     fetched = inputs.fetched_pages(spark, pages)
-    print(
-        scraping.write_snapshots(fetched, VersionedFolder(spark, output), roles, legacy=legacy).path(scraping.RECORDS)
-    )
+    print(refreshing.archive_crawls(fetched, Store(spark, store), run_time or _now()).folder)
 
 
 def clean(spark: SparkSession, files: str, output: str, legacy: bool = False) -> None:
@@ -71,42 +84,48 @@ def clean_scraped(
 
 def score(spark: SparkSession, leads: str, store: str, output: str, saved_model: bool = False) -> None:
     """Train and save the forest, and score cleaned leads into CSV."""
-    cleaned, models = inputs.typed_leads(spark, leads), Store(spark, store).models
+    opened = Store(spark, store)
+    cleaned, models = inputs.typed_leads(spark, leads, _now(), opened.reports), opened.models
     scorer = scoring.load_model(models) if saved_model else scoring.train_or_reuse(cleaned, models)
     print(scoring.score_to_csv(cleaned, scorer, VersionedFolder(spark, output)).path(scoring.LEADS))
 
 
 def score_by_day(spark: SparkSession, leads: str, output: str) -> None:
     """Score each day's cleaned leads with a model of its own."""
-    print(scoring.retrain_per_batch(inputs.typed_leads(spark, leads), output).root)
+    cleaned = inputs.typed_leads(spark, leads, _now(), VersionedFolder(spark, f"{output}/reports"))
+    print(scoring.retrain_per_batch(cleaned, output).root)
+
+
+def import_csv(spark: SparkSession, csv: str, output: str, run_time: datetime | None = None) -> None:
+    """Import lead CSV files whose headers differ into one typed table."""
+    folder = VersionedFolder(spark, output)
+    loading.import_lead_csv(csv, folder, run_time or _now())
+    print(folder.latest().path(ROWS))
 
 
 def load_leads(spark: SparkSession, lines: str, store: str, run_time: datetime | None = None) -> None:
     """Check scored lines and append the unseen leads, each load whole or not at all."""
-    print(
-        loading.load_lead_table(inputs.staged_lines(spark, lines), Store(spark, store).leads, run_time or _now()).folder
-    )
+    opened = Store(spark, store)
+    staged = inputs.staged_lines(spark, lines, opened.reports)
+    print(loading.load_lead_table(staged, opened.leads, run_time or _now()).folder)
 
 
-def load_archive(
-    spark: SparkSession, files: str, store: str, run_time: datetime | None = None, whole: bool = False
-) -> None:
+def load_archive(spark: SparkSession, files: str, store: str, run_time: datetime | None = None) -> None:
     """Merge JSON snapshot files into the archive, field by field."""
     archive = Store(spark, store).archive
-    print(loading.upsert_raw_archive(inputs.snapshot_files(spark, files), archive, run_time or _now(), whole).folder)
+    print(loading.upsert_raw_archive(inputs.snapshot_files(spark, files), archive, run_time or _now()).folder)
 
 
 def load(spark: SparkSession, lines: str, files: str, store: str, run_time: datetime | None = None) -> None:
     """Load the lead table and then the archive, and report what each load and file did."""
     opened = Store(spark, store)
-    loading.load_both_stores(
-        inputs.staged_lines(spark, lines), inputs.snapshot_files(spark, files), opened, run_time or _now()
-    )
+    staged, snapshots = inputs.staged_lines(spark, lines, opened.reports), inputs.snapshot_files(spark, files)
+    loading.load_both_stores(staged, snapshots, opened, run_time or _now())
     print(opened.reports.latest().folder)
 
 
 def catch_up(spark: SparkSession, records: str, store: str, through: date | None = None) -> None:
-    """Clean and load every day of raw records that has not been loaded yet."""
+    """Clean and load the raw records that have not been loaded yet, day by day."""
     through = through or date.today() - timedelta(days=1)
     runs = daily_loads.catch_up(inputs.raw_records(spark, records), Store(spark, store).leads, through)
     _print_json(runs.orderBy("run_date"))
@@ -124,17 +143,24 @@ def search(
     page_size: int = rules.DEFAULT_PAGE_SIZE,
 ) -> None:
     """Print the paging totals of a search, and then the leads on its page."""
-    matches = filter_leads(_leads(spark, store), Filters(sector, funding_round, city, lead_priority, min_score))
+    wanted = Filters(sector, funding_round, city, lead_priority, min_score)
+    matches = indexing.matching_leads(_lead_table(spark, store), wanted)
     _print_json(page_summary(matches, Page(page, page_size)))
     _print_json(page_leads(matches, Page(page, page_size)))
 
 
 def lookup(spark: SparkSession, store: str, lead_id: str) -> None:
     """Print the lead with this id."""
-    if not _print_json(lead_by_id(_leads(spark, store), lead_id)):
+    if not _print_json(indexing.leads_with(_lead_table(spark, store), "id", lead_id)):
         raise LookupError(f"No lead has the id {lead_id!r}.")
 
 
+def lookup_article(spark: SparkSession, store: str, article_url: str) -> None:
+    """Print the lead that was made from this article."""
+    if not _print_json(indexing.leads_with(_lead_table(spark, store), "article_url", article_url)):
+        raise LookupError(f"No lead has the URL {article_url!r}.")
+
+
 def filters(spark: SparkSession, store: str) -> None:
     """Print the values that the search filters offer."""
     _print_json(filter_options(_leads(spark, store)).orderBy("list_name", "pos"))
@@ -159,7 +185,8 @@ def export(
     run_date: date | None = None,
 ) -> None:
     """Export the matching leads as dated, fully quoted CSV."""
-    matches = filter_leads(_leads(spark, store), Filters(sector, funding_round, city, lead_priority, min_score))
+    wanted = Filters(sector, funding_round, city, lead_priority, min_score)
+    matches = indexing.matching_leads(_lead_table(spark, store), wanted)
     folder, run_date = VersionedFolder(spark, output), run_date or date.today()
     serve.export_leads(matches, folder, run_date)
     print(folder.latest().path(serve.export_name(run_date)))
@@ -192,12 +219,24 @@ def reprocess(spark: SparkSession, store: str, output: str) -> None:
     print(folder.latest().path(ROWS))
 
 
+def consolidate(spark: SparkSession, records: str, sites: str, output: str) -> None:
+    """Merge all edits and reprints of each announcement into one record."""
+    folder = VersionedFolder(spark, output)
+    maintain.consolidate(inputs.raw_records(spark, records), inputs.news_sites(spark, sites), folder)
+    print(folder.latest().path(ROWS))
+
+
+def index(spark: SparkSession, store: str, data_files: int | None = None) -> None:
+    """Rewrite the lead table as sorted, indexed files, of which searches and lookups then skip most."""
+    print(indexing.index_leads(_lead_table(spark, store), data_files).path(ROWS))
+
+
 def compact(spark: SparkSession, store: str) -> None:
-    """Rewrite the lead table and the archive as one version each."""
+    """Rewrite the lead table, indexed, and the archive as one version each."""
     opened = Store(spark, store)
-    for table in (opened.leads, opened.archive):
-        table.compact()
-        print(table.latest().path(ROWS))
+    print(indexing.index_leads(opened.leads).path(ROWS))
+    opened.archive.compact()
+    print(opened.archive.latest().path(ROWS))
 
 
 def stream_ingest(
@@ -211,8 +250,7 @@ def stream_ingest(
 ) -> None:
     """Clean, score and load snapshot files as they arrive."""
     arriving = _arriving_snapshots(spark, files, json_folder, files_per_batch)
-    order = ingest.BY_FILE_TIME if json_folder else ingest.BY_FILE_ID
-    ingest.ingest_leads(arriving, Store(spark, store), checkpoint, interval, order).awaitTermination()
+    ingest.ingest_leads(arriving, Store(spark, store), checkpoint, interval).awaitTermination()
 
 
 def stream_archive(
@@ -283,11 +321,15 @@ def _now() -> datetime:
     return datetime.now().replace(microsecond=0)
 
 
-def _leads(spark: SparkSession, store: str) -> DataFrame:
-    """The stored leads. A mistyped store is an error here, not an empty table."""
+def _lead_table(spark: SparkSession, store: str) -> Table:
+    """A mistyped store is an error here, not an empty table."""
     table = Store(spark, store).leads
     table.latest()
-    return table.read()
+    return table
+
+
+def _leads(spark: SparkSession, store: str) -> DataFrame:
+    return _lead_table(spark, store).read()
 
 
 def _arriving_snapshots(spark: SparkSession, path: str, json_folder: bool, files_per_batch: int | None) -> DataFrame:
@@ -307,9 +349,10 @@ def _print_json(rows: DataFrame) -> int:
 
 
 COMMANDS = (
-    init, refresh, scrape, clean, clean_scraped, score, score_by_day, load_leads, load_archive, load, catch_up,
-    search, lookup, filters, dashboard, export, publish,
-    refresh_ages, rescore, reprocess, compact,
+    init, refresh, scrape, archive_crawls, clean, clean_scraped, score, score_by_day,
+    import_csv, load_leads, load_archive, load, catch_up,
+    search, lookup, lookup_article, filters, dashboard, export, publish,
+    refresh_ages, rescore, reprocess, consolidate, index, compact,
     stream_ingest, stream_archive, stream_articles, stream_monitor,
     query, list_queries,
 )

@@ -43,19 +43,22 @@ def store(run, small_tables, tmp_path):
 
 def test_the_stages_one_by_one_insert_the_articles_of_a_refresh(spark, run, small_tables, tmp_path):
     pages, staged, whole = table_path(small_tables, "fetched_pages"), tmp_path / "staged", tmp_path / "whole"
-    run("scrape", pages=pages, output=tmp_path / "raw")
+    (snapshots,) = run("scrape", pages=pages, output=tmp_path / "raw")
     (cleaned,) = run("clean-scraped", snapshots=tmp_path / "raw", output=tmp_path / "clean", run_time=AT)
     (scored,) = run("score", leads=cleaned, store=staged, output=tmp_path / "scored")
     run("load-leads", lines=scored, store=staged)
+    run("load-archive", files=snapshots, store=staged, run_time=AT)
 
-    spark.read.parquet(pages).where("crawl_role <> 'browser'").write.parquet(str(tmp_path / "pages"))
-    run("refresh", pages=tmp_path / "pages", store=whole, run_time=AT)
+    run("refresh", pages=pages, store=whole, run_time=AT)
+    archives = [Store(spark, root).archive.read().drop("origins") for root in (staged, whole)]
+    assert_same_rows(archives[0], archives[1].collect())
     expected = Store(spark, whole).leads.read().select("article_url", "scraped_at").collect()
     assert len(expected) > 10
     assert_same_rows(Store(spark, staged).leads.read().select("article_url", "scraped_at"), expected)
 
 
 def test_searching_and_serving(spark, run, store, small_tables, tmp_path):
+    run("index", store=store, data_files=4)
     totals, *page = map(
         json.loads, run("search", store=store, sector="Fintech", city="", min_score=5, page=0, page_size=3)
     )
@@ -75,6 +78,7 @@ def test_searching_and_serving(spark, run, store, small_tables, tmp_path):
 
 def test_mistakes_end_with_an_error_status(run, store, small_tables, tmp_path):
     run("lookup", status=1, store=store, lead_id="nobody")
+    run("lookup-article", status=1, store=store, article_url="nowhere")
     run("search", status=1, store=tmp_path / "mistyped")
     run("clean", status=1, files=tmp_path / "mistyped", output=tmp_path / "out")
     run(
