@@ -78,8 +78,9 @@ def fit_rates(
     """Add ``rate``, from 0 to ``max_rate``, so that each domain's expected tokens come as near its target as can be.
 
     Rates start at 1. A step is one aggregation, which returns a number per domain, and then moves every rate
-    against its gradient and clips it. Each domain's squared error is divided by its tokens and each document's
-    gradient by its own, which makes 1 a safe step size for any corpus. ``memberships`` is read many times.
+    against its gradient and clips it. A domain's squared error is divided by its tokens, or by the fewest that could
+    meet its target, and a document's gradient by its own tokens. That makes 1 a safe step size for any corpus.
+    ``memberships`` is read many times.
     """
     totals = _domain_tokens(memberships, F.lit(1.0), len(targets))
     scales = [max(total, target / max_rate, 1e-9) for total, target in zip(totals, targets)]
