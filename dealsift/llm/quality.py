@@ -8,8 +8,6 @@ column expression.
 import math
 import re
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -30,18 +28,14 @@ _BRANCH = re.compile(r"^ {4}( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re
 
 
 class Bound(NamedTuple):
-    """A statistic is above a threshold, or else at most that."""
+    """A statistic is above a threshold, or else at most that. As a string it is that condition in SQL."""
 
     statistic: str
     above: bool
     threshold: float
 
-    def holds(self, statistics: Column) -> Column:
-        value = statistics[self.statistic]
-        return value > self.threshold if self.above else value <= self.threshold
-
     def __str__(self) -> str:
-        return f"{self.statistic} {'>' if self.above else '<='} {self.threshold:.4g}"
+        return f"{self.statistic} {'>' if self.above else '<='} {self.threshold!r}D"
 
 
 Rule = tuple[Bound, ...]
@@ -53,19 +47,15 @@ class RuleEnsemble(NamedTuple):
     intercept: float
     weights: dict[Rule, float]
 
-    def probability(self, statistics: Column) -> Column:
-        """The compiled model, over a struct of statistics."""
-        terms = [F.when(_holds(rule, statistics), weight).otherwise(0.0) for rule, weight in self.weights.items()]
-        return 1 / (1 + F.exp(-_balanced_sum([F.lit(self.intercept), *terms])))
-
-    def score(self, text: Column | str = "text") -> Column:
-        """From 0 to 1, how likely the whole text is of good quality. A null text scores as the empty one does."""
-        return self.probability(text_statistics(text))
+    def compile(self) -> Column:
+        """The probability of good quality, as one expression over columns that are named as in ``STATISTICS``."""
+        terms = [f"if({_condition(rule)}, {weight!r}D, 0D)" for rule, weight in self.weights.items()]
+        return 1 / (1 + F.exp(-F.expr(" + ".join([f"{self.intercept!r}D", *terms]))))
 
     def describe(self) -> list[str]:
         """The rules in words, the weightiest first."""
         ranked = sorted(self.weights.items(), key=lambda entry: -abs(entry[1]))
-        return [f"{weight:+.2f} if {' and '.join(map(str, rule))}" for rule, weight in ranked]
+        return [f"{weight:+.2f} if {_condition(rule)}" for rule, weight in ranked]
 
 
 def fit_rule_ensemble(
@@ -79,7 +69,7 @@ def fit_rule_ensemble(
     """
     sample = labelled_sample(docs, labels.where(F.col("label").isin(0, 1)), max_training_rows)
     with temporary_results():
-        described = sample.select("doc_id", F.col("label").cast("double"), text_statistics("text").alias("statistics"))
+        described = _described(sample).select("row.doc_id", "row.label", *STATISTICS)
         # The bounded sample is put into one order, because the forest's draws depend on partitions and row order.
         examples = materialize(described.repartition(1).sortWithinPartitions("doc_id"))
         rows, good = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
@@ -89,9 +79,18 @@ def fit_rule_ensemble(
         return _lasso(examples, rules, penalty)
 
 
+def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
+    """``(doc_id, score)`` for every row: from 0 to 1, how likely its whole text is of good quality.
+
+    A null text scores as the empty one does, whose statistics are all 0. Equal texts get equal scores, other columns
+    are ignored, and an empty table gives no rows.
+    """
+    return _described(docs).select("row.doc_id", model.compile().alias("score"))
+
+
 def keep_good_documents(docs: DataFrame, model: RuleEnsemble, min_score: float = 0.5) -> DataFrame:
     """The rows, with all their columns, whose text scores at least ``min_score``. Nothing is shuffled."""
-    return docs.where(model.score("text") >= min_score)
+    return _described(docs).where(model.compile() >= min_score).select("row.*")
 
 
 def tree_paths(forest_text: str, statistics: Sequence[str] = STATISTICS) -> list[Rule]:
@@ -104,14 +103,14 @@ def tree_paths(forest_text: str, statistics: Sequence[str] = STATISTICS) -> list
 
 
 def _candidate_rules(examples: DataFrame) -> list[Rule]:
-    features = array_to_vector(F.array(*[F.col("statistics")[name] for name in STATISTICS]))
+    features = array_to_vector(F.array(*STATISTICS))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=TREE_DEPTH, maxBins=SPLIT_CANDIDATES, seed=SEED)
     return tree_paths(forest.fit(examples.select("label", features.alias("features"))).toDebugString)
 
 
 def _lasso(examples: DataFrame, rules: list[Rule], penalty: float) -> RuleEnsemble:
     """Examples that meet the same rules become one weighted row, which leaves the loss as it is."""
-    met = F.array(*[_holds(rule, F.col("statistics")) for rule in rules]).alias("met")
+    met = F.expr(f"array({', '.join(map(_condition, rules))})").alias("met")
     patterns = examples.select("label", met).groupBy("label", "met").count().repartition(1)
     features = array_to_vector(F.col("met").cast("array<double>")).alias("features")
     weighted = materialize(patterns.sortWithinPartitions("label", "met").select("label", "count", features))
@@ -123,11 +122,10 @@ def _lasso(examples: DataFrame, rules: list[Rule], penalty: float) -> RuleEnsemb
     return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
 
 
-def _holds(rule: Rule, statistics: Column) -> Column:
-    return reduce(and_, (bound.holds(statistics) for bound in rule))
+def _described(docs: DataFrame) -> DataFrame:
+    """Each ``row`` as a struct, where its columns clash with nothing, beside the statistics of its text."""
+    return docs.select(F.struct("*").alias("row"), text_statistics("text").alias("found")).select("row", "found.*")
 
 
-def _balanced_sum(terms: list[Column]) -> Column:
-    """A shallow tree of additions, which Spark analyses far faster than a long chain."""
-    middle = len(terms) // 2
-    return _balanced_sum(terms[:middle]) + _balanced_sum(terms[middle:]) if middle else terms[0]
+def _condition(rule: Rule) -> str:
+    return " AND ".join(map(str, rule))

@@ -20,7 +20,7 @@ from dealsift.llm.main_text import extract_main_text
 from dealsift.llm.mixing import apply_mixture, plan_mixture
 from dealsift.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from dealsift.llm.packing import pack_documents, write_packed
-from dealsift.llm.quality import RuleEnsemble, fit_rule_ensemble, keep_good_documents
+from dealsift.llm.quality import RuleEnsemble, fit_rule_ensemble, keep_good_documents, score_quality
 from dealsift.llm.sharding import assign_shards, shard_of
 from dealsift.llm.tokenizer_files import tokenizer_file
 from dealsift.llm.toxicity import fit_toxicity_model
@@ -93,8 +93,8 @@ def suffix_array_overlaps(spark: SparkSession, tables: str) -> DataFrame:
 
 def rule_ensemble_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's quality, by a model that has not seen the labels of a third of them."""
-    score = _quality_model(spark, tables).score("text")
-    return _predictions(_read(spark, tables, "documents"), _held_out_of_quality(), score)
+    scored = score_quality(_read(spark, tables, "documents"), _quality_model(spark, tables))
+    return _predictions(scored, _held_out_of_quality(), F.col("score"))
 
 
 def order_minhash_groups(spark: SparkSession, tables: str) -> DataFrame:

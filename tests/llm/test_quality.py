@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from dealsift.llm.quality import Bound, fit_rule_ensemble, keep_good_documents, tree_paths
+from dealsift.llm.quality import Bound, fit_rule_ensemble, keep_good_documents, score_quality, tree_paths
 from dealsift.llm.text_statistics import STATISTICS, text_statistics
 from tests.llm.corpus import ODD_ROWS, documents, labels, prose
 from tests.support import evaluate, plan_of
@@ -52,21 +52,21 @@ def test_a_few_rules_tell_held_out_junk_from_prose(spark):
     assert fit_rule_ensemble(training.repartition(2), known.repartition(2), max_training_rows=200) == model
 
     docs = documents(spark, [(number, text_of(number)) for number in range(1000, 1200)] + ODD_ROWS)
-    scored = docs.select("doc_id", text_statistics("text"), model.score()).collect()
-    for _, values, score in scored:
+    scored = score_quality(docs, model).collect()
+    for (_, score), (values,) in zip(scored, docs.select(text_statistics("text")).collect(), strict=True):
         holding = [w for rule, w in model.weights.items() if all((values[s] > t) == above for s, above, t in rule)]
         assert score == pytest.approx(1 / (1 + math.exp(-model.intercept - sum(holding))))
-    assert sum((score >= 0.5) == (doc_id % 4 > 0) for doc_id, _, score in scored if (doc_id or 0) > 0) >= 197
+    assert sum((score >= 0.5) == (doc_id % 4 > 0) for doc_id, score in scored if (doc_id or 0) > 0) >= 197
 
     kept = keep_good_documents(docs, model)
     assert plan_of(kept).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(kept)
-    assert kept.columns == docs.columns and kept.count() == sum(score >= 0.5 for *_, score in scored)
+    assert kept.columns == docs.columns and kept.count() == sum(score >= 0.5 for _, score in scored)
 
 
 @pytest.mark.parametrize("known, score", [([], 0.5), ([(1, 1)], 2 / 3), ([(1, 1), (2, 0)], 0.5)])
 def test_with_nothing_to_learn_everything_is_kept(spark, known, score):
     docs = documents(spark, [(1, "same"), (2, "same"), (3, None)])
     model = fit_rule_ensemble(docs, labels(spark, known))
-    kept = keep_good_documents(docs, model).select(model.score()).collect()
-    assert [row[0] for row in kept] == pytest.approx([score] * 3)
+    kept = score_quality(keep_good_documents(docs, model), model).collect()
+    assert [row.score for row in kept] == pytest.approx([score] * 3)
     assert keep_good_documents(documents(spark, []), model).collect() == []

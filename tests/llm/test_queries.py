@@ -13,6 +13,7 @@ import pytest
 
 import corpus_pipeline
 from dealsift.llm import queries, queries_sql
+from dealsift.llm.__main__ import main
 from dealsift.sources.scratch import materialize
 from dealsift.sources.tables import table_path
 from tests.llm.corpus import CLASHING_NAMES, ODD_ROWS
@@ -71,6 +72,12 @@ def test_held_out_labels_are_predicted_although_they_are_never_learned(
     assert mean(scored[doc_id].predicted == value for doc_id, value in truth.items()) >= accuracy
 
 
+def test_the_command_line_writes_a_result(spark, small_tables, tmp_path):
+    main(["packed_sequences", "--tables", small_tables, "--output", str(tmp_path / "packed")])
+    written = pq.read_table(tmp_path / "packed")["doc_ids"].combine_chunks().flatten()
+    assert set(written.to_pylist()) == {row["doc_id"] for row in table_rows(small_tables, "documents")}
+
+
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tables):
     docs = original = spark.read.parquet(table_path(tables, "documents"))
     kept = []
