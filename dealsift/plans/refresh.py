@@ -12,16 +12,17 @@ from dealsift.functions.documents import document_of
 from dealsift.operators import crawls
 from dealsift.operators.archive import merged_documents
 from dealsift.operators.cleaning import cleaning_report
-from dealsift.operators.loading import accepted_batches
+from dealsift.operators.loading import accepted_batches, length_violations
 from dealsift.plans.clean import clean_runs
 from dealsift.plans.load import append_batches, upsert_raw_archive
 from dealsift.plans.score import train_or_reuse
 from dealsift.plans.scrape import RECORDS, write_snapshots
+from dealsift.scaling.concurrency import side_by_side
 from dealsift.sources.inputs import snapshot_files
 from dealsift.sources.scratch import materialize
 from dealsift.sources.stores import Store
 from dealsift.sources.tables import fingerprint
-from dealsift.sources.versions import REPORT, ROWS, VIOLATIONS, Version
+from dealsift.sources.versions import REPORT, ROWS, Version
 
 BATCH, ORDER = ("run_id",), ("run_id", "pos")
 
@@ -36,25 +37,25 @@ def daily_refresh(pages: DataFrame, store: Store, run_time: datetime) -> DataFra
     the reports of the versions in ``store.snapshots``, ``store.scored`` and ``store.leads``.
     """
     label = f"refresh-{fingerprint(pages)}"
-
-    log.info("%s: extracting", label)
-    scraped = store.snapshots.find(label) or write_snapshots(
-        pages, store.snapshots, run_time, crawls.ALL_ROLES, label, with_table=True
-    )
-    records = scraped.read(ROWS, schemas.RUN_RECORD)
-
-    log.info("%s: cleaning and scoring", label)
-    scored = store.scored.find(label) or _clean_and_score(records, store, run_time, label)
-    leads = scored.read(ROWS, schemas.RUN_LEAD)
-
-    log.info("%s: loading leads", label)
-    load = store.leads.find(label) or append_batches(leads, store.leads, BATCH, ORDER, label)
-
-    log.info("%s: archiving", label)
     if not store.archive.find(label):
-        accepted = accepted_batches(records, load.read(VIOLATIONS, schemas.RUN_PLACE), BATCH, ORDER)
-        _archive(accepted, store, run_time, label)
-    return load.read(ROWS, schemas.RUN_LEAD)
+        log.info("%s: extracting", label)
+        scraped = store.snapshots.find(label) or write_snapshots(
+            pages, store.snapshots, run_time, crawls.ALL_ROLES, label, with_table=True
+        )
+        records = scraped.read(ROWS, schemas.RUN_RECORD)
+
+        log.info("%s: cleaning, scoring and loading", label)
+        cleaned = materialize(clean_runs(records, run_time))
+        # The merge needs no score and is worked out meanwhile, but it is committed only after the leads.
+        _, changed = side_by_side(
+            store.spark,
+            lambda: _score_and_load(cleaned, store, label),
+            lambda: materialize(_merged_documents(records, cleaned, store, run_time)),
+        )
+
+        log.info("%s: archiving", label)
+        store.archive.upsert(changed, label)
+    return store.leads.find(label).read(ROWS, schemas.RUN_LEAD)
 
 
 def archive_crawls(pages: DataFrame, store: Store, run_time: datetime) -> Version:
@@ -67,18 +68,18 @@ def archive_crawls(pages: DataFrame, store: Store, run_time: datetime) -> Versio
     return upsert_raw_archive(snapshot_files(store.spark, scraped.path(RECORDS)), store.archive, run_time)
 
 
-def _clean_and_score(records: DataFrame, store: Store, run_time: datetime, label: str) -> Version:
-    cleaned = materialize(clean_runs(records, run_time))
-    scorer = train_or_reuse(cleaned, store.models, label)
-    with store.scored.commit(label) as version:
-        scored = scorer.score(cleaned).select(*schemas.RUN_LEAD.names)
-        version.write_all({ROWS: scored, REPORT: cleaning_report(cleaned, BATCH)})
-    return version
+def _score_and_load(cleaned: DataFrame, store: Store, label: str) -> None:
+    if not store.scored.find(label):
+        scored = train_or_reuse(cleaned, store.models, label).score(cleaned).select(*schemas.RUN_LEAD.names)
+        with store.scored.commit(label) as version:
+            version.write_all({ROWS: scored, REPORT: cleaning_report(cleaned, BATCH)})
+    if not store.leads.find(label):
+        append_batches(store.scored.find(label).read(ROWS, schemas.RUN_LEAD), store.leads, BATCH, ORDER, label)
 
 
-def _archive(records: DataFrame, store: Store, run_time: datetime, label: str) -> None:
-    """Merge the raw records, which all have a URL. Each run counts as a file that was written at ``run_time``."""
-    documents = records.select(
+def _merged_documents(records: DataFrame, cleaned: DataFrame, store: Store, run_time: datetime) -> DataFrame:
+    """Merge the accepted runs' records, which all have a URL. A run counts as a file written at ``run_time``."""
+    documents = accepted_batches(records, length_violations(cleaned, BATCH), BATCH, ORDER).select(
         F.col("run_id").alias("file_id"),
         F.lit(None).cast("string").alias("file_name"),
         wall_clock(run_time).alias("written_at"),
@@ -86,4 +87,4 @@ def _archive(records: DataFrame, store: Store, run_time: datetime, label: str) -
         "article_url",
         document_of(schemas.RAW_FIELDS).alias("document"),
     )
-    store.archive.upsert(merged_documents(store.archive.lookup(documents), documents, run_time), label)
+    return merged_documents(store.archive.lookup(documents), documents, run_time)

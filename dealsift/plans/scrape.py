@@ -11,6 +11,7 @@ from dealsift.functions.dates import wall_clock
 from dealsift.operators import crawls
 from dealsift.operators.cards import split_cards
 from dealsift.operators.extraction import extract_records
+from dealsift.scaling.concurrency import side_by_side
 from dealsift.sources.json_files import read_json_lines, write_json_lines
 from dealsift.sources.scratch import materialize
 from dealsift.sources.versions import REPORT, ROWS, Version, VersionedFolder
@@ -37,12 +38,16 @@ def write_snapshots(
     cards = split_cards(crawls.pages_to_parse(crawled), articles_only=F.col("crawl_role") == crawls.BROWSER)
     records = materialize(extract_records(cards, legacy).drop("base_url"))
     attempted = materialize(crawls.attempted_pages(crawled, crawls.page_log(crawled, records)))
-    with output.commit(label) as version:
-        choices = version.write(REPORT, crawls.select_source(crawls.crawl_summary(attempted)))
+    choices = crawls.select_source(crawls.crawl_summary(attempted))
+
+    def write_records(version: Version) -> None:
         placed = crawls.run_records(records, attempted, choices)
         placed = version.write(ROWS, placed) if with_table else placed
         lines = placed.select(*schemas.RUN_PLACE.names, wall_clock(run_time).alias("written_at"), *schemas.RAW_FIELDS)
         write_json_lines(lines, version.path(RECORDS))
+
+    with output.commit(label) as version:
+        side_by_side(output.spark, lambda: version.write(REPORT, choices), lambda: write_records(version))
     return version
 
 

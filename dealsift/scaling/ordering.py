@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dealsift.scaling.sizing import fits_broadcast
 from dealsift.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -24,9 +25,10 @@ def with_running_sum(
     rows: DataFrame, keys: Sequence[str], order: Order, weight: Column, before: str, total: str | None = None
 ) -> DataFrame:
     """Add ``before``, the sum of ``weight`` over the earlier rows of the group, and the group's ``total``."""
-    sliced = _slice(rows.withColumn("_weight", weight), keys, order)
     carried = _across_cuts(
-        sliced,
+        rows.withColumn("_weight", weight),
+        keys,
+        order,
         F.sum("_weight"),
         _carried=F.sum("_summary").over(_earlier_slices()),
         _whole=F.sum("_summary").over(Window.partitionBy(_GROUP)),
@@ -46,11 +48,8 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Order, name: str
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add ``name``: a struct with the ``value`` of the group's previous row, or null for its first row."""
     boxed = F.struct(value)
-    carried = _across_cuts(
-        _slice(rows, keys, order),
-        F.max_by(boxed, F.struct(*order)),
-        _carried=F.last("_summary").over(_earlier_slices()),
-    )
+    last = F.max_by(boxed, F.struct(*order))
+    carried = _across_cuts(rows, keys, order, last, _carried=F.last("_summary").over(_earlier_slices()))
     in_slice = F.lag(boxed).over(Window.partitionBy(_SLICE, _GROUP).orderBy(*order))
     return carried.select(*rows.columns, F.coalesce(in_slice, "_carried").alias(name))
 
@@ -66,15 +65,19 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -
     return ranked.where(holds_middle).groupBy(*keys).agg(F.avg(value).alias(name))
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Cut the rows into ordered slices. They are written out, because sampling may cut elsewhere next time."""
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-    # As a struct, a group whose key holds nulls still equals itself in a join.
-    return sliced.withColumn(_GROUP, F.struct(*keys) if keys else F.col(_SLICE) >= 0)
-
+def _across_cuts(rows: DataFrame, keys: Sequence[str], order: Order, summary: Column, **carried: Column) -> DataFrame:
+    """Cut the rows into ordered slices, and add ``carried``: windows over each slice's ``_summary`` of the group.
 
-def _across_cuts(sliced: DataFrame, summary: Column, **carried: Column) -> DataFrame:
-    """Add ``carried``, windows over each slice's ``_summary`` of the group; null for an uncut group."""
+    They are null for an uncut group. Rows within the broadcast limit fit any task, and are a single slice.
+    """
+    # As a struct, a group whose key holds nulls still equals itself in a join.
+    group = F.struct(*keys) if keys else F.col(_SLICE) >= 0
+    if fits_broadcast(rows):
+        nothing = F.lit(None).cast(rows.agg(summary).schema[0].dataType)
+        return rows.withColumn(_SLICE, F.lit(0)).withColumns({_GROUP: group, **dict.fromkeys(carried, nothing)})
+    # The slices are written out, because sampling may cut elsewhere next time.
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+    sliced = sliced.withColumn(_GROUP, group)
     parts = sliced.groupBy(_SLICE, _GROUP).agg(summary.alias("_summary"))
     parts = parts.withColumns({**carried, "_parts": F.count("*").over(Window.partitionBy(_GROUP))})
     cut = parts.where(F.col("_parts") > 1).select(_SLICE, _GROUP, *carried)
