@@ -27,7 +27,7 @@ OPTIONS = {
     "output": {"help": "folder that gets a new version with the results"},
     "store": {"help": "root folder of the lead table, the archive and the models"},
     "initial_leads": {"help": "Parquet leads that the table starts with; they are read in place"},
-    "initial_archive": {"help": "Parquet archive that the store starts with; it is read in place"},
+    "initial_archive": {"help": "Parquet archive that the store starts with; a large one is copied into buckets"},
     "checkpoint": {"help": "folder where the stream keeps its progress"},
     "interval": {"help": "keep running, with a micro-batch every INTERVAL, such as '1 minute'"},
     "files_per_batch": {"type": int, "help": "most input files in one micro-batch"},

@@ -20,7 +20,8 @@ def company_names(records: DataFrame) -> DataFrame:
     """Per distinct ``startup_name`` that names a company: the ``company_name`` in it and the key ``company``.
 
     The key ignores case, accents, punctuation, spacing and legal forms. A name with a letter dropped, added, replaced
-    or swapped takes the key of its more frequent spelling, unless both have investors and share none.
+    or swapped takes the key of its more frequent spelling. If both have investors and share none, that holds only for
+    what looks like a slip: a spelling that occurs once and, if a letter is replaced, beside one that recurs.
     """
     names = materialize(names_in_headlines(records))
     mentions = records.groupBy("startup_name", "investor_names").count()
@@ -43,8 +44,9 @@ def resolve_companies(leads: DataFrame) -> DataFrame:
     spellings = headlines.groupBy("company", "company_name").agg(
         F.sum("count").alias("leads"), F.count("*").alias("headlines")
     )
+    in_one_case = F.col("company_name").isin(F.lower("company_name"), F.upper("company_name"))
     companies = spellings.groupBy("company").agg(
-        F.min(F.struct(-F.col("leads"), "company_name"))["company_name"].alias("company_name"),
+        F.min(F.struct(-F.col("leads"), in_one_case, "company_name"))["company_name"].alias("company_name"),
         F.sum("leads").alias("company_leads"),
         F.sum("headlines").alias("company_headlines"),
     )
@@ -60,7 +62,7 @@ def _corrections(mentions: DataFrame) -> DataFrame:
     backers = materialize(mentions.select("key", F.explode("investors").alias("investor")).distinct())
     of_slips = skew_join(backers, pairs, ["key"], row_key=["investor"])
     confirmed = of_slips.join(backers.toDF("usual_key", "investor"), ["usual_key", "investor"], "left_semi")
-    unopposed = pairs.where(~F.col("both_backed") & (F.length("usual_key") >= MIN_TELLING_LETTERS))
+    unopposed = pairs.where(F.col("is_plausible") & (F.length("usual_key") >= MIN_TELLING_LETTERS))
     accepted = unopposed.unionByName(confirmed.drop("investor"))
     return accepted.groupBy("key").agg(F.max_by("usual_key", F.struct("usual_count", "usual_key")).alias("usual_key"))
 
@@ -78,11 +80,13 @@ def _one_slip_apart(spellings: DataFrame) -> DataFrame:
     slip, usual = F.col("slip"), F.col("usual")
     met = gaps.toDF("rest", "slip").join(gaps.toDF("rest", "usual"), "rest")
     swapped = (F.abs(slip["at"] - usual["at"]) == 1) & (slip["letter"] == usual["letter"])
-    one_slip = (slip["at"] == usual["at"]) | (F.least(slip["at"], usual["at"]) == 0) | swapped
+    replaced = slip["at"] == usual["at"]
+    one_slip = replaced | swapped | (F.least(slip["at"], usual["at"]) == 0)
+    looks_like_slip = (slip["count"] == 1) & (~replaced | (usual["count"] > 1))
     pairs = met.where((slip < usual) & (slip["key"] != usual["key"]) & one_slip)
     return pairs.select(
         slip["key"].alias("key"),
         usual["key"].alias("usual_key"),
         usual["count"].alias("usual_count"),
-        (slip["is_backed"] & usual["is_backed"]).alias("both_backed"),
+        (looks_like_slip | ~slip["is_backed"] | ~usual["is_backed"]).alias("is_plausible"),
     ).distinct()

@@ -15,7 +15,7 @@ from dealsift.scaling.concurrency import side_by_side
 from dealsift.sources.csv_files import read_csv, write_csv
 from dealsift.sources.scratch import materialize
 from dealsift.sources.tables import conform_schema
-from dealsift.sources.versions import REPORT, Table, Version, VersionedFolder
+from dealsift.sources.versions import APPEND, REPORT, Table, Version, VersionedFolder
 
 MODEL, IMPORTANCES, LEADS = "model", "importances", "leads"
 
@@ -94,7 +94,7 @@ def retrain_per_batch(leads: DataFrame, root: str) -> Table:
     dated = leads.select("id", *FEATURE_INPUTS, F.col("scraped_at").cast("date").alias("batch_date"))
     # One folder per day, so that training on a day reads that day alone.
     by_day = materialize(dated, partition_by=["batch_date"])
-    finished = {date.fromisoformat(version.label) for version in scores.history()}
+    finished = {date.fromisoformat(version.label) for version in scores.history() if version.mode == APPEND}
     open_days = sorted({row.batch_date for row in by_day.select("batch_date").distinct().collect()} - finished)
     batches = {day: by_day.where(F.col("batch_date") == day) for day in open_days}
 

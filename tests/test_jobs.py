@@ -21,7 +21,7 @@ from dealsift.queries.shared_sql import SNAPSHOTS, TOO_LONG
 from dealsift.queries.workspace import RUN_TIME, UPKEEP_DATE
 from dealsift.sources.stores import Store
 from dealsift.sources.tables import read_table, table_path
-from dealsift.sources.versions import QUARANTINE, REPORT, VIOLATIONS, VersionedFolder
+from dealsift.sources.versions import MERGE, QUARANTINE, REPORT, VIOLATIONS, VersionedFolder
 from tests import tree_scraper
 from tests.support import assert_equals_sql, assert_same_rows, frame, stop_before_commit, table_rows, write_parquet
 
@@ -224,11 +224,11 @@ def test_a_refresh_that_stops_at_every_stage_still_inserts_each_lead_once(
     spark, awkward_tables, as_on_a_cluster, store, tmp_path
 ):
     pages = read_table(spark, awkward_tables, "fetched_pages")
-    stages = [store.scored, store.leads, store.archive]
+    stages, archived = [store.scored, store.leads, store.archive], store.archive.latest()
     for stage in stages:
         with stop_before_commit(stage):
             daily_refresh(pages, store, RUN_TIME)
-        assert store.archive.latest().label == "start"
+        assert store.archive.latest() == archived
     daily_refresh(pages, store, RUN_TIME)
     inserted = daily_refresh(pages, store, RUN_TIME)
 
@@ -237,7 +237,8 @@ def test_a_refresh_that_stops_at_every_stage_still_inserts_each_lead_once(
     )
     assert store.leads.read().count() == len(table_rows(awkward_tables, "stored_leads")) + inserted.count()
     assert inserted.join(store.archive.read(), "article_url", "left_anti").isEmpty()
-    assert [len(list(folder.history())) for folder in (store.snapshots, store.models, *stages)] == [1, 1, 1, 2, 2]
+    folders = (store.snapshots, store.models, *stages)
+    assert [sum(version.mode != MERGE for version in folder.history()) for folder in folders] == [1, 1, 1, 2, 2]
 
 
 def test_a_refresh_rejects_an_overlong_run_needs_a_model_and_notices_changed_pages(spark, tmp_path):

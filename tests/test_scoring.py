@@ -244,6 +244,8 @@ def test_daily_retraining_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(LeadScorer, "score", stop)
         score.retrain_per_batch(leads, str(tmp_path))
+    monkeypatch.setattr("dealsift.sources.versions.MAX_VERSIONS", 2)
+    score.retrain_per_batch(leads, str(tmp_path))
     scores = score.retrain_per_batch(leads, str(tmp_path)).read()
     second = date(2026, 4, 2)
     expected = [(date(2026, 4, 1), None, None, 3), (second, second, "Low", 12), (date(2026, 4, 3), second, "Low", 2)]
