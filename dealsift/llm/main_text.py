@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealsift.llm.corpus import text_bytes
-from dealsift.llm.page_outline import Block, Element, Outline
+from dealsift.llm.page_outline import HEADINGS, Block, Element, Outline
 from dealsift.llm.site_templates import Part, deduce_templates, host_of
 from dealsift.llm.words import in_pieces
 from dealsift.scaling.skew import skew_join
@@ -20,7 +20,7 @@ from dealsift.scaling.skew import skew_join
 # The main region narrows to a child that holds this share of its prose.
 DOMINANT_SHARE = 2 / 3
 # Elements that make up running text. One of them is never a whole article, and its slot never boilerplate.
-RUNNING_TEXT = frozenset("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 p pre".split())
+RUNNING_TEXT = HEADINGS | {"blockquote", "caption", "dd", "dl", "dt", "figcaption", "figure", "p", "pre"}
 LISTS = frozenset({"ol", "ul"})
 
 

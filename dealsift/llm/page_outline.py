@@ -28,7 +28,7 @@ ALLOWED_IN_PARAGRAPH = INLINE | {"audio", "button", "canvas", "math", "object",
 
 # Elements, and words of class names, ids and roles, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form head header menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer form head menu nav object select svg template video".split()
 )
 FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
@@ -37,6 +37,10 @@ FURNITURE_WORDS = frozenset(
     "social sponsor sponsored subscribe toolbar widget".split()
 )
 NEVER_FURNITURE = frozenset({"html", "body", "main"})
+# Outside an article these names mark the site's header. Inside one they mark the headline.
+HEADER_NAMES = frozenset({"header", "globalheader", "siteheader", "topbar"})
+# The id of a heading usually repeats its words, and says nothing about its part in the layout.
+HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -120,7 +124,7 @@ class Outline:
         if tag in VOID or (attributes.endswith("/") and tag not in INLINE):
             self._text.append("" if tag in ("img", "wbr") else " ")
             return
-        name, is_marked = _read_attributes(attributes) if attributes else ("", False)
+        name, is_marked = _read_attributes(tag, attributes) if attributes else ("", False)
         if tag in INLINE and not is_marked and self._open.tag != tag:
             self._in_link |= tag == "a" and "href" in attributes.lower()
             return
@@ -132,7 +136,7 @@ class Outline:
         if not name and tag in ("div", "td"):
             parent.unnamed_children += 1
             name = str(parent.unnamed_children)
-        is_marked |= tag in FURNITURE_TAGS and not (tag == "header" and parent.in_article)
+        is_marked |= tag in FURNITURE_TAGS or (not parent.in_article and (tag == "header" or name in HEADER_NAMES))
         is_furniture = (is_marked or parent.is_furniture) and tag not in NEVER_FURNITURE
         role = token_of(f"<{tag} {name}\n", parent.role)
         self._open = Element(tag, role, parent, is_furniture, parent.in_article or tag == "article")
@@ -163,10 +167,11 @@ def _ends_before(open_tag: str, new_tag: str) -> bool:
     return new_tag in CLOSED_BY.get(open_tag, ())
 
 
-def _read_attributes(attributes: str) -> tuple[str, bool]:
+def _read_attributes(tag: str, attributes: str) -> tuple[str, bool]:
     """The element's first class name or id without digits, and whether it is hidden or named as furniture."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".split()
+    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = [name for attribute in naming for name in values.get(attribute, "").split()]
     words = (word for name in names if not _DESCRIPTIVE.search(name) for word in _NOT_LETTERS.split(name))
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return _NOT_LETTERS.sub("", names[0]) if names else "", is_hidden or not FURNITURE_WORDS.isdisjoint(words)

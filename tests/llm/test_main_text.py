@@ -37,10 +37,11 @@ def unnamed_site_page(number):
         ("<article><p>a</p><form>f</form><div id=comments><article>long remark</article></div><p>b<a hr", "a b"),
         ("<body class=has-sidebar><form><main><p>a <a href=x>link</a></p><p hidden>h</p></main></form>", "a link"),
         ("<div>Site</div><div><h1>T</h1><div><p>a long article body</div></div>", "T a long article body"),
+        ("<div id=site-header><h1>Site</h1></div><div><h2 id=social-life>Social life</h2><p>a", "Social life a"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<nav>only furniture</nav><script>never closed", ""),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_a_page_without_a_template(html, text):
     assert main_text(Outline(html), {}) == text
