@@ -23,18 +23,21 @@ from dealsift.scaling.skew import skew_join
 from dealsift.scaling.union_find import lowest_reachable
 from dealsift.sources.scratch import materialize
 
-MIN_SAMPLE_PER_CODEWORD = 8
+MIN_CODEWORDS, MIN_SAMPLE_PER_CODEWORD = 4, 8
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """``sample_rows`` vectors fit the codebooks and ``recall_queries`` of them measure recall; all are indexed."""
+    """``sample_rows`` vectors fit the codebooks and ``recall_queries`` of them measure recall; all are indexed.
+
+    Sending a vector to one more cell costs about as much as comparing it with a thousand others, hence ``cell_rows``.
+    """
 
     min_cosine: float = 0.9
     target_recall: float = 0.97
     sample_rows: int = 20_000
     recall_queries: int = 1000
-    cell_rows: int = 128
+    cell_rows: int = 1000
     tile_rows: int = 1024
     seed: int = 0
 
@@ -97,8 +100,8 @@ def _tuned_index(vectors: DataFrame, settings: IndexSettings) -> tuple[MultiInde
     sample, nodes = unit_vectors(embeddings.filter(usual), dimensions), nodes.to_numpy()[usual]
 
     random = np.random.default_rng(settings.seed)
-    codewords = min(math.sqrt(vectors.count() / settings.cell_rows), len(sample) / MIN_SAMPLE_PER_CODEWORD)
-    index = MultiIndex.fit(sample, math.ceil(codewords), random)
+    codewords = max(math.sqrt(vectors.count() / settings.cell_rows), MIN_CODEWORDS)
+    index = MultiIndex.fit(sample, math.ceil(min(codewords, len(sample) / MIN_SAMPLE_PER_CODEWORD)), random)
     probes = index.probes_for_recall(sample, settings.min_cosine, settings.target_recall, random)
     queries = slice(settings.recall_queries)
     while True:

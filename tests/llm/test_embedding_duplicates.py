@@ -53,7 +53,7 @@ def test_a_crowd_and_a_chain_are_counted_exactly_across_tiles(spark):
     crowd = at_cosines(np.tile(np.eye(8)[0], (150, 1)), random.uniform(0.93, 1, 150), random)
     chain = np.array([[0] * 6 + [math.cos(step / 3), math.sin(step / 3)] for step in range(12)])
     vectors = random.permutation(np.vstack([crowd, chain, np.tile(crowd[0], (80, 1))]))
-    settings = IndexSettings(cell_rows=1000, tile_rows=40)
+    settings = IndexSettings(target_recall=1.0, tile_rows=40)
     found = group_embeddings(embeddings(spark, enumerate(vectors.tolist())), settings).groups.collect()
     links = all_links(vectors)
     roots = lowest_reachable(*np.nonzero(links), len(vectors))
