@@ -1,8 +1,9 @@
 """Groups embeddings that point in nearly the same direction, by a self-join through an inverted multi-index.
 
 Equal vectors are indexed once. Every vector lives in its nearest cell and visits the next nearest ones, where it is
-compared exactly with those who live there. Crowded cells are cut into tiles, and a tile returns counts and a spanning
-forest, never its pairs. A crowd of different but near vectors still costs arithmetic in the square of its size.
+compared exactly with those who live there. Large cells are cut into tiles, and a tile returns counts and a spanning
+forest, never its pairs. The near copies that crowd a cell are not compared with each other at all: whatever lies
+within half the limiting angle of one of them is linked by the triangle inequality, and only has to be counted.
 """
 
 import math
@@ -24,6 +25,7 @@ from dealsift.scaling.union_find import lowest_reachable
 from dealsift.sources.scratch import materialize
 
 MIN_CODEWORDS, MIN_SAMPLE_PER_CODEWORD = 4, 8
+ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,7 @@ class IndexSettings:
     sample_rows: int = 20_000
     recall_queries: int = 1000
     cell_rows: int = 1000
+    crowd_rows: int = 2000
     tile_rows: int = 1024
     seed: int = 0
 
@@ -153,19 +156,57 @@ def _compare_in_cells(vectors: DataFrame, index: MultiIndex, probes: int, settin
 
     placed = materialize(vectors.select("node", nearest_cells("embedding").alias("cells")))
     placed = placed.withColumn("home", F.col("cells")[0])
-    visitors = placed.withColumn("group", F.explode("cells")).where(F.col("group") >= F.col("home"))
-    residents = placed.withColumn("group", F.col("home"))
+    visitors = placed.withColumn("cell", F.explode("cells")).where(F.col("cell") >= F.col("home"))
+    residents = placed.withColumn("cell", F.col("home"))
     entries = visitors.withColumn("is_left", F.lit(True)).unionByName(residents.withColumn("is_left", F.lit(False)))
-    tiles = in_tiles(entries.drop("cells").withColumn("weight", F.lit(1)), settings.tile_rows)
+    cores = materialize(_cores(visitors.drop("cells"), vectors, index.dimensions, settings))
+    entries = entries.join(cores.select("cell", "node", "pivot"), ["cell", "node"], "left")
+    # A cell's core and its other residents are two groups. Visitors from the core meet only the second.
+    in_core = F.isnotnull("pivot")
+    visited = F.when(in_core, F.lit([False])).otherwise(F.lit([False, True]))
+    meets_core = F.when(F.col("is_left"), visited).otherwise(F.array(in_core))
+    entries = entries.withColumn("core", F.explode(meets_core)).withColumn("group", F.struct("cell", "core"))
+    at_home = (F.col("home") == F.col("cell")).alias("at_home")
+    entries = materialize(entries.select("group", "node", "is_left", at_home, F.lit(1).alias("weight")))
+    tiles = in_tiles(entries, settings.tile_rows)
     filled = tiles.join(vectors.select("node", "copies", "embedding", F.size("embedding").alias("length")), "node")
-    return filled.groupBy(*TILE, "length").applyInArrow(compare, "node long, root long, links long")
+    compared = filled.groupBy(*TILE, "length").applyInArrow(compare, "node long, root long, links long")
+    return compared.unionByName(_links_within(cores))
+
+
+def _cores(visitors: DataFrame, vectors: DataFrame, dimensions: int, settings: IndexSettings) -> DataFrame:
+    """In each crowded cell, the visitors and residents within half the limiting angle of a resident ``pivot``."""
+
+    @F.arrow_udf("double")
+    def cosine(first: pa.Array, second: pa.Array) -> pa.Array:
+        return pa.array((unit_vectors(first, dimensions) * unit_vectors(second, dimensions)).sum(axis=1))
+
+    usual = vectors.where(F.size("embedding") == dimensions).select("node", "copies", "embedding")
+    cells = visitors.where(F.col("cell") == F.col("home")).groupBy("cell")
+    crowded = cells.agg(F.count("*").alias("residents"), F.min_by("node", F.xxhash64("node")).alias("pivot"))
+    centres = usual.select(F.col("node").alias("pivot"), F.col("embedding").alias("centre"))
+    pivots = materialize(crowded.where(F.col("residents") > settings.crowd_rows).join(centres, "pivot"))
+    candidates = skew_join(visitors, pivots, ["cell"], row_key=["node"]).join(usual, "node")
+    is_close = cosine("embedding", "centre") > math.sqrt((1 + settings.min_cosine) / 2) + ROUNDING_MARGIN
+    return candidates.where(is_close).select("cell", "home", "node", "copies", "pivot")
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    """What tiles would find in the cores: a resident links with all others, and a visitor with the residents."""
+    at_home = F.col("cell") == F.col("home")
+    sizes = cores.groupBy("cell").agg(
+        F.sum("copies").alias("everyone"), F.sum(F.when(at_home, F.col("copies"))).alias("residents")
+    )
+    links = F.when(at_home, F.col("everyone") - F.col("copies")).otherwise(F.col("residents"))
+    counted = skew_join(cores, sizes, ["cell"], row_key=["node"])
+    return counted.select("node", F.col("pivot").alias("root"), links.alias("links"))
 
 
 def _compare_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    nodes, copies, homes, is_left = (tile[name].to_numpy() for name in ("node", "copies", "home", "is_left"))
+    nodes, copies, at_home, is_left = (tile[name].to_numpy() for name in ("node", "copies", "at_home", "is_left"))
     units = unit_vectors(tile["embedding"], tile["length"][0].as_py())
     left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
-    counted_here = (homes[left, None] != homes[right]) | (nodes[left, None] < nodes[right])
+    counted_here = ~at_home[left, None] | (nodes[left, None] < nodes[right])
     rows, columns = np.nonzero((units[left] @ units[right].T >= min_cosine) & counted_here)
     a, b = left[rows], right[columns]
     links = (np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))).astype(np.int64)

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from dealsift.llm.embedding_duplicates import IndexSettings, group_embeddings
 from dealsift.llm.multi_index import MultiIndex
@@ -48,12 +49,13 @@ def test_pairs_just_above_the_limit_are_found_and_none_below(spark):
     assert found.probes < 100 and abs(found.recall - n_links.sum() / true_links.sum()) < 0.02
 
 
-def test_a_crowd_and_a_chain_are_counted_exactly_across_tiles(spark):
+@pytest.mark.parametrize("crowd_rows", [5, 1000])
+def test_a_crowd_and_a_chain_are_counted_exactly_across_cores_and_tiles(spark, crowd_rows):
     random = np.random.default_rng(2)
-    crowd = at_cosines(np.tile(np.eye(8)[0], (150, 1)), random.uniform(0.93, 1, 150), random)
+    crowd = at_cosines(np.tile(np.eye(8)[0], (150, 1)), 1 - 0.07 * random.random(150) ** 4, random)
     chain = np.array([[0] * 6 + [math.cos(step / 3), math.sin(step / 3)] for step in range(12)])
     vectors = random.permutation(np.vstack([crowd, chain, np.tile(crowd[0], (80, 1))]))
-    settings = IndexSettings(target_recall=1.0, tile_rows=40)
+    settings = IndexSettings(target_recall=1.0, crowd_rows=crowd_rows, tile_rows=10)
     found = group_embeddings(embeddings(spark, enumerate(vectors.tolist())), settings).groups.collect()
     links = all_links(vectors)
     roots = lowest_reachable(*np.nonzero(links), len(vectors))
