@@ -19,10 +19,13 @@ from dealsift.llm.corpus import labelled_sample, working_space
 from dealsift.llm.kneser_ney import CLASSES, KneserNeyPair, Level, Spellings
 from dealsift.llm.order_minhash import SketchSettings, sketch
 from dealsift.llm.words import NOT_ALPHANUMERIC, in_pieces, per_text, split_words
+from dealsift.scaling.skew import skew_join
 from dealsift.sources.scratch import materialize
 
 MAX_TRAINING_ROWS = 20_000
 MAX_NGRAMS = 100_000
+# Counting holds over a hundred bytes for each byte of text.
+COUNTING_PIECE_BYTES = 768 * 1024
 # What makes an n-gram telling: the ratio of its rates in the classes, and the G statistics of its counts and of the
 # texts that hold it. The latter keeps one long text from being evidence enough.
 MIN_RATE_RATIO, MIN_COUNT_EVIDENCE, MIN_TEXT_EVIDENCE = 8.0, 15.0, 3.0
@@ -91,7 +94,7 @@ def _copies(sample: DataFrame) -> DataFrame:
     buckets = sketch("text", SketchSettings(samples=2, bands=8))["buckets"]
     entries = materialize(sample.select("doc_id", "label", F.explode_outer(buckets).alias("bucket")))
     leaders = entries.groupBy("label", "bucket").agg(F.min("doc_id").alias("leader"))
-    led = entries.join(F.broadcast(leaders), ["label", "bucket"])
+    led = skew_join(entries, leaders, ["label", "bucket"], row_key=["doc_id"])
     return led.where(F.col("doc_id") != F.col("leader")).select("doc_id").distinct()
 
 
@@ -99,7 +102,7 @@ def _ngram_counts(examples: DataFrame) -> DataFrame:
     """Per n-gram and class, its ``counts`` and the ``texts`` that hold it. A word counts once in each text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in in_pieces(batches, "text"):
+        for part in in_pieces(batches, "text", COUNTING_PIECE_BYTES):
             words = split_words(part["text"], NOT_ALPHANUMERIC)
             ids, texts, _ = _distinct_in_texts(words.ids, owners(words.offsets))
             spellings = Spellings.of(words.vocabulary.take(ids))
