@@ -1,7 +1,8 @@
 """Groups embeddings that point in nearly the same direction, by a self-join through an inverted multi-index.
 
-Equal vectors are indexed once. Every vector lives in its nearest cell and visits the next nearest ones, where it is
-compared exactly with those who live there. Large cells are cut into tiles, and a tile returns counts and a spanning
+Equal vectors are indexed once. Every vector lives in its nearest cell and visits the next nearest ones, to meet those
+who live there. It travels as a code of one byte per component, and follows in full, to be compared exactly, only
+where the codes cannot rule out a link. Large cells are cut into tiles, and a tile returns counts and a spanning
 forest, never its pairs. The near copies that crowd a cell are not compared with each other at all: whatever lies
 within half the limiting angle of one of them is linked by the triangle inequality, and only has to be counted.
 """
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from dealsift.llm.arrays import lists
 from dealsift.llm.corpus import TILE, bounded_sample, in_tiles, working_space
 from dealsift.llm.multi_index import BLOCK_ROWS, MultiIndex, unit_vectors
+from dealsift.llm.vector_codes import encode_directions, may_reach
 from dealsift.scaling.graphs import connected_components
 from dealsift.scaling.skew import skew_join
 from dealsift.scaling.union_find import lowest_reachable
@@ -27,6 +29,8 @@ from dealsift.sources.scratch import materialize
 MIN_CODEWORDS, MIN_SAMPLE_PER_CODEWORD = 4, 8
 ROUNDING_MARGIN = 1e-9
 
+_SEAT = (*TILE, "node", "is_left", "at_home")
+
 
 @dataclass(frozen=True)
 class IndexSettings:
@@ -165,15 +169,30 @@ def _compare_in_cells(vectors: DataFrame, index: MultiIndex, probes: int, settin
     in_core = F.isnotnull("pivot")
     visited = F.when(in_core, F.lit([False])).otherwise(F.lit([False, True]))
     meets_core = F.when(F.col("is_left"), visited).otherwise(F.array(in_core))
-    entries = entries.withColumn("core", F.explode(meets_core)).withColumn("group", F.struct("cell", "core"))
+    entries = entries.withColumn("core", F.explode(meets_core))
+    group = (2 * F.col("cell") + F.col("core").cast("long")).alias("group")
     at_home = (F.col("home") == F.col("cell")).alias("at_home")
-    entries = materialize(entries.select("group", "node", "is_left", at_home, F.lit(1).alias("weight")))
-    tiles = in_tiles(entries, settings.tile_rows)
+    entries = materialize(entries.select(group, "node", "is_left", at_home, F.lit(1).alias("weight")))
+    tiles = materialize(_shortlisted(in_tiles(entries, settings.tile_rows), vectors, settings.min_cosine))
     filled = tiles.join(vectors.select("node", "copies", "embedding", F.size("embedding").alias("length")), "node")
     compared = filled.groupBy(*TILE, "length").applyInArrow(compare, "node long, root long, links long")
     return compared.unionByName(_links_within(cores))
 
 
+def _shortlisted(tiles: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
+    """The entries of each tile whose codes leave room for a link in it."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        left, right, counted_here = _sides(tile)
+        possible = may_reach(tile["code"], left, right, min_cosine) & counted_here
+        return tile.select(_SEAT).take(np.append(left[possible.any(axis=1)], right[possible.any(axis=0)]))
+
+    seats = tiles.select(*_SEAT)
+    code = F.arrow_udf(encode_directions, "binary")("embedding").alias("code")
+    coded = seats.join(vectors.select("node", code, F.size("embedding").alias("length")), "node")
+    return coded.groupBy(*TILE, "length").applyInArrow(screen, seats.schema.toNullable())
+
+
 def _cores(visitors: DataFrame, vectors: DataFrame, dimensions: int, settings: IndexSettings) -> DataFrame:
     """In each crowded cell, the visitors and residents within half the limiting angle of a resident ``pivot``."""
 
@@ -202,11 +221,17 @@ def _links_within(cores: DataFrame) -> DataFrame:
     return counted.select("node", F.col("pivot").alias("root"), links.alias("links"))
 
 
+def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of a tile's two sides, and which of their pairs count here. Two residents meet from both sides."""
+    nodes, at_home, is_left = (tile[name].to_numpy() for name in ("node", "at_home", "is_left"))
+    left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
+    return left, right, ~at_home[left, None] | (nodes[left, None] < nodes[right])
+
+
 def _compare_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    nodes, copies, at_home, is_left = (tile[name].to_numpy() for name in ("node", "copies", "at_home", "is_left"))
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     units = unit_vectors(tile["embedding"], tile["length"][0].as_py())
-    left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
-    counted_here = ~at_home[left, None] | (nodes[left, None] < nodes[right])
+    left, right, counted_here = _sides(tile)
     rows, columns = np.nonzero((units[left] @ units[right].T >= min_cosine) & counted_here)
     a, b = left[rows], right[columns]
     links = (np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))).astype(np.int64)

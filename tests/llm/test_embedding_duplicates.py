@@ -8,6 +8,7 @@ import pytest
 
 from dealsift.llm.embedding_duplicates import IndexSettings, group_embeddings
 from dealsift.llm.multi_index import MultiIndex
+from dealsift.llm.vector_codes import encode_directions, may_reach
 from dealsift.scaling.union_find import lowest_reachable
 from tests.llm.corpus import by_repr, table, with_clashing_columns
 
@@ -38,6 +39,20 @@ def test_the_traversal_visits_all_cells_by_distance():
     assert (index.nearest_cells(vectors, 99) == np.argsort(distances, axis=1)).all()
 
 
+@pytest.mark.parametrize("dimensions", [2, 3, 64, 768])
+@pytest.mark.parametrize("cosine", [0.5, 0.9, 1.0])
+def test_codes_rule_out_distant_pairs_and_never_one_at_the_limit(dimensions, cosine):
+    random, pairs = np.random.default_rng(dimensions), np.arange(500)
+    vectors = units(random.standard_normal((len(pairs), dimensions)) ** random.choice([1, 5], (len(pairs), 1)))
+
+    def possible_at(actual):
+        partners = at_cosines(vectors, np.full(len(pairs), actual), random)
+        codes = encode_directions(pa.array([*(1e-300 * vectors), *(1e300 * partners)]))
+        return may_reach(codes, pairs, len(pairs) + pairs, cosine).diagonal()
+
+    assert possible_at(cosine).all() and not possible_at(cosine - 0.3).any()
+
+
 def test_pairs_just_above_the_limit_are_found_and_none_below(spark):
     random = np.random.default_rng(1)
     originals = units(random.standard_normal((1200, 32)))
