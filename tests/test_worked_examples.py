@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from dealsift.queries import archive, dashboard, loading, market, quality, scraping, search
+from dealsift.queries import archive, dashboard, loading, market, quality, scoring, scraping, search
 from dealsift.queries.workspace import RUN_TIME
 from dealsift.schemas import INPUT_TABLES
 from dealsift.sources.tables import table_path
@@ -230,3 +230,141 @@ def test_an_unknown_never_replaces_a_known_fact(run):
     )
     found = run(quality.consolidate_announcements, raw_records=records + records[:1], news_sites=[])
     assert_same_rows(found, [(1, 3, "Acme", 2.0, "Bridge", None, None, "Bangalore", day(3), 3)])
+
+
+def test_an_outlier_is_more_than_a_hundred_medians(run):
+    amounts = [(None, 1.0), ("", 1.0), ("Undisclosed", 1.0), (None, 3.0), (None, 200.0), ("", 201.0)]
+    amounts += [(None, 0.0), (None, -5.0), (None, None), ("Seed", 9000.0)]
+    leads = rows("id funding_round funding_amount_usd_mn", *[(str(n), *lead) for n, lead in enumerate(amounts)])
+    assert_same_rows(run(quality.amount_outliers, stored_leads=leads), [("5", "Undisclosed", None, 201.0, 2.0, 100.5)])
+
+
+def test_the_earliest_copy_of_an_article_is_kept(run):
+    leads = rows(
+        "id article_url scraped_at",
+        ("a", "https://www.x.example/p//?from=/q", None),
+        ("c", "http://x.example/p#top", minute(1)),
+        ("b", "x.example/p", minute(1)),
+        ("d", "x.example/P", minute(0)),
+        ("e", "https://?q", minute(0)),
+        ("f", "/", minute(0)),
+        ("g", None, minute(0)),
+    )
+    expected = [(lead, "x.example/p", "b", lead == "b", 3) for lead in "abc"]
+    assert_same_rows(run(quality.republished_leads, stored_leads=leads), expected)
+
+
+def test_a_listing_page_is_no_link_and_a_lag_may_be_negative(run):
+    records = rows(
+        "record_id scraped_at source article_url funding_amount date_published sector city",
+        (1, minute(0), None, "https://x.example", "$2 Mn", "2026-04-08", "fintech", "Pune"),
+        (2, minute(0), "", "u", "Undisclosed", "2026-04-13", None, None),
+        (3, minute(0), "wire", "", None, "soon", "fintech", "Pune"),
+    )
+    sites = rows("source base_url", ("x", "https://x.example"))
+    found = run(quality.source_quality_report, raw_records=records + records[:1], news_sites=sites)
+    assert_same_rows(found, [("Unknown", 2, 1, 1, 0, 1, 1, 1.5), ("wire", 1, 1, 1, 1, 0, 0, None)])
+
+
+def test_a_territory_has_twenty_leads_however_many_tie(run):
+    tied = [(f"{n:02d}", None, "", 5, day(1)) for n in range(21)]
+    others = [("undated", "", None, 5, None), ("cold", None, None, 0, None), ("unscored", "SaaS", "Pune", None, None)]
+    leads = rows("id sector city lead_score date_published", *tied, *others)
+    found = run(search.top_leads_per_segment, stored_leads=leads).select("sector", "city", "pos", "id", "segment_leads")
+    ids = ["undated", *(lead[0] for lead in tied[:19])]
+    assert_same_rows(found, [("Other", "Unknown", pos, lead, 22) for pos, lead in enumerate(ids, 1)])
+
+
+def test_the_twenty_first_lead_opens_the_second_page(run):
+    tied = [(f"{n:02d}", 5, day(2)) for n in range(18)]
+    others = [("unscored", None, day(1)), ("undated", 5, None), ("a", 5, day(1)), ("B", 5, day(1))]
+    found = run(search.paginate_all_leads, stored_leads=rows("id lead_score date_published", *tied, *others))
+    expected = [("unscored", 1, 1, 1), ("undated", 2, 1, 2), ("B", 21, 2, 1), ("a", 22, 2, 2)]
+    expected += [(lead[0], pos, 1, pos) for pos, lead in enumerate(tied, 3)]
+    assert_same_rows(found.select("id", "pos", "page", "pos_on_page"), expected)
+
+
+def test_a_lead_is_new_for_seven_days(run):
+    dates = {"week": date(2026, 4, 5), "older": date(2026, 4, 4), "future": date(2026, 4, 13), "undated": None}
+    leads = rows("id date_published days_since_funding", *[(*lead, 1) for lead in dates.items()])
+    found = run(loading.refresh_lead_ages, stored_leads=leads).drop("old_label", "new_label")
+    expected = [("week", 1, 7, True), ("older", 1, 8, False), ("future", 1, -1, True), ("undated", 1, 999, False)]
+    assert_same_rows(found, expected)
+
+
+def test_co_investors_overlap_by_the_deals_of_either(run):
+    leads = rows(
+        "id investor_names funding_amount_usd_mn",
+        ("1", "Oak,\xa0ELM ,oak,,Unknown", 2.0),
+        ("2", "elm, oak", None),
+        ("3", "Elm, Ash", None),
+        ("4", "Oak", 9.0),
+        ("5", None, 9.0),
+    )
+    expected = [("elm", "oak", 2, 2.0, 2 / 4), ("ash", "elm", 1, 0.0, 1 / 3)]
+    assert_same_rows(run(market.co_investor_pairs, stored_leads=leads), expected)
+
+
+def test_a_field_is_profiled_per_type_without_entering_it(run):
+    documents = [{"city": "", "City": {"city": 1}}, {"city": "Pune"}, {"city": None}, {}]
+    stored = rows("article_url doc loaded_at", *[(str(n), json.dumps(d), minute(n)) for n, d in enumerate(documents)])
+    expected = [
+        ("city", "string", 2, 0.5, 1, minute(0), minute(1), True),
+        ("city", "null", 1, 0.25, 0, minute(2), minute(2), True),
+        ("City", "object", 1, 0.25, 0, minute(0), minute(0), False),
+    ]
+    assert_same_rows(run(archive.archive_field_profile, raw_archive=stored), expected)
+
+
+def test_a_lead_without_a_value_counts_only_where_that_filter_is_unset(run):
+    leads = rows(
+        "sector city funding_amount_usd_mn lead_score days_since_funding",
+        ("SaaS", "", 2.0, 4, 7),
+        ("SaaS", "Pune", None, None, -1),
+        (None, None, 3.0, 1, 8),
+    )
+    expected = [
+        ("", "", "", "", 3, 5.0, 2.5, 2),
+        ("SaaS", "", "", "", 2, 2.0, 4.0, 2),
+        ("", "", "Pune", "", 1, 0.0, 0.0, 1),
+        ("SaaS", "", "Pune", "", 1, 0.0, 0.0, 1),
+    ]
+    assert_same_rows(run(dashboard.dashboard_by_filter, stored_leads=leads), expected)
+
+
+def test_drift_bands_include_their_upper_limits(run):
+    names = "sector funding_round funding_amount_usd_mn days_since_funding"
+    stored, new = rows(names, (None, None, 1.0, 30), ("", None, 10.0, 90)), rows(names, ("Other", None, None, 31))
+    expected = [
+        ("sector", "Other", 1, 1, 0.5, 1.0),
+        ("sector", "", 1, 0, 0.5, 0.0),
+        ("funding_round", "Undisclosed", 2, 1, 1.0, 1.0),
+        ("amount", "1 to 10", 2, 0, 1.0, 0.0),
+        ("amount", "missing", 0, 1, 0.0, 1.0),
+        ("age", "to 30", 1, 0, 0.5, 0.0),
+        ("age", "31 to 90", 1, 1, 0.5, 1.0),
+    ]
+    assert_same_rows(run(scoring.feature_drift_report, stored_leads=stored, cleaned_leads=new), expected)
+
+
+def test_a_lookup_needs_the_exact_id(run):
+    asked = [(1, "lookup", "a"), (1, "lookup", "a"), (2, "lookup", "a"), (3, "lookup", "A"), (4, "lookup", None)]
+    requests = rows("request_id route lead_id", *asked, (5, "list", "a"))
+    found = run(search.lookup_leads, search_requests=requests, stored_leads=rows("id startup_name", ("a", "Acme")))
+    expected = [(1, 200, "a", "Acme"), (2, 200, "a", "Acme"), (3, 404, None, None), (4, 404, None, None)]
+    assert_same_rows(found.select("request_id", "status", "id", "startup_name"), expected)
+
+
+def test_clusters_follow_urls_and_dated_names_but_no_placeholders(run):
+    records = rows(
+        "record_id article_url startup_name date_published",
+        (4, "u", "Acme", "soon"),
+        (2, "u", "Acme Pay", "2026-01-03"),
+        (3, "v", "Acme Pay", "3 January 2026"),
+        (5, "https://x.example", "Acme", "soon"),
+        (6, "https://x.example", "Unknown", "2026-01-03"),
+        (7, None, "Unknown", "2026-01-03"),
+    )
+    sites = rows("source base_url", ("x", "https://x.example"))
+    found = run(quality.announcement_clusters, raw_records=records + records[:1], news_sites=sites)
+    assert_same_rows(found, [(2, 2, 3), (3, 2, 3), (4, 2, 3), (5, 5, 1), (6, 6, 1), (7, 7, 1)])
