@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealsift.sources import files
+from dealsift.sources.tables import micro_batch_limit
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -32,7 +33,7 @@ def read_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_snapshot_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Like ``read_snapshot_folder``, as a stream of arriving files. Pass its micro-batches to ``whole_batch``."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    limit = micro_batch_limit(files_per_batch)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     return _as_raw_files(reader.load(folder, pathGlobFilter="*.json", **limit), F.col("_metadata.file_path"))
 

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from dealsift.schemas import INPUT_TABLES
 from dealsift.sources import files
 
+MICRO_BATCH_BYTES = 64 * 1024**3
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder of input tables keeps the table ``name``: one file, or a folder of files."""
@@ -20,15 +22,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(folder, name))
 
 
+def micro_batch_limit(files_per_batch: int | None) -> dict[str, int]:
+    """The reader option that makes a stream work off a backlog in steps, so that a stop repeats only one of them."""
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MICRO_BATCH_BYTES}
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a Parquet file, or a folder that keeps receiving them, as a stream; oldest file first."""
     if not files.exists(spark, path):
         raise FileNotFoundError(path)
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).options(**micro_batch_limit(files_per_batch))
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

@@ -18,6 +18,7 @@ from dealsift.sources.stores import Store
 from dealsift.sources.tables import read_table, stream_parquet, table_path
 from dealsift.sources.versions import MAX_VERSIONS, QUARANTINE
 from dealsift.streaming import ingest, monitors
+from dealsift.streaming.runner import start_stream
 from tests import tree_scraper
 from tests.awkward_tables import BROKEN_FILES
 from tests.support import assert_equals_sql, assert_same_rows, stop_before_commit, table_rows, write_parquet
@@ -173,3 +174,19 @@ def test_ingested_leads_are_scored_like_the_rules(spark, tables):
     inserted = streams.stream_ingest_leads(spark, tables)
     assert_equals_sql(inserted.drop("lead_score", "lead_priority"), tables, streams_sql.INGESTED_LEADS)
     assert mean(lead.lead_priority == lead.label for lead in rule_labels(inserted).collect()) >= 0.7
+
+
+@pytest.mark.parametrize("files_that_fit, expected", [(0.5, [[0], [1], [2]]), (2.5, [[0, 1], [2]])])
+def test_a_backlog_is_worked_off_whole_in_bounded_steps(spark, tmp_path, monkeypatch, files_that_fit, expected):
+    schema, batches = schemas.columns(number=schemas.LONG), []
+    for number in range(3):
+        part = tmp_path / "inbox" / f"{number}.parquet"
+        write_parquet(part, schema, [{"number": number}])
+        os.utime(part, (1000 + number, 1000 + number))
+    monkeypatch.setattr("dealsift.sources.tables.MICRO_BATCH_BYTES", int(files_that_fit * part.stat().st_size))
+
+    def note(batch, label):
+        batches.append(sorted(row.number for row in batch.collect()))
+
+    start_stream(stream_parquet(spark, str(part.parent), schema), note, str(tmp_path / "checkpoint")).awaitTermination()
+    assert batches == expected
