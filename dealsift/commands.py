@@ -86,8 +86,8 @@ def score(spark: SparkSession, leads: str, store: str, output: str, saved_model:
     """Train and save the forest, and score cleaned leads into CSV."""
     opened = Store(spark, store)
     cleaned, models = inputs.typed_leads(spark, leads, _now(), opened.reports), opened.models
-    scorer = scoring.load_model(models) if saved_model else scoring.train_or_reuse(cleaned, models)
-    print(scoring.score_to_csv(cleaned, scorer, VersionedFolder(spark, output)).path(scoring.LEADS))
+    scored = scoring.score_to_csv(cleaned, models, VersionedFolder(spark, output), train=not saved_model)
+    print(scored.path(scoring.LEADS))
 
 
 def score_by_day(spark: SparkSession, leads: str, output: str) -> None:

@@ -13,6 +13,7 @@ from dealsift.operators import crawls
 from dealsift.operators.archive import merged_documents
 from dealsift.operators.cleaning import cleaning_report
 from dealsift.operators.loading import accepted_batches, length_violations
+from dealsift.operators.scorer import LeadScorer
 from dealsift.plans.clean import clean_runs
 from dealsift.plans.load import append_batches, upsert_raw_archive
 from dealsift.plans.score import train_or_reuse
@@ -70,9 +71,13 @@ def archive_crawls(pages: DataFrame, store: Store, run_time: datetime) -> Versio
 
 def _score_and_load(cleaned: DataFrame, store: Store, label: str) -> None:
     if not store.scored.find(label):
-        scored = train_or_reuse(cleaned, store.models, label).score(cleaned).select(*schemas.RUN_LEAD.names)
         with store.scored.commit(label) as version:
-            version.write_all({ROWS: scored, REPORT: cleaning_report(cleaned, BATCH)})
+
+            def write(scorer: LeadScorer) -> None:
+                scored = scorer.score(cleaned).select(*schemas.RUN_LEAD.names)
+                version.write_all({ROWS: scored, REPORT: cleaning_report(cleaned, BATCH)})
+
+            train_or_reuse(cleaned, store.models, label, use=write)
     if not store.leads.find(label):
         append_batches(store.scored.find(label).read(ROWS, schemas.RUN_LEAD), store.leads, BATCH, ORDER, label)
 

@@ -1,8 +1,10 @@
 """Trains, saves and applies the lead scorer."""
 
 import logging
+from collections.abc import Callable
 from datetime import date
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,16 +31,14 @@ BATCH_SCORE = schemas.columns(
     lead_score=schemas.INT,
 )
 
+Result = TypeVar("Result")
+
 log = logging.getLogger(__name__)
 
 
 def save_model(training: Training, models: VersionedFolder, label: str | None = None, evaluate: bool = True) -> Version:
     """Commit a model, with its hold-out report and its ten most important features if it is to be evaluated."""
-    spark, scorer = models.spark, training.scorer
-    reports = {REPORT: holdout_report(training), IMPORTANCES: scorer.feature_importances(spark)} if evaluate else {}
-    with models.commit(label) as version:
-        side_by_side(spark, lambda: scorer.save(spark, version.path(MODEL)), lambda: version.write_all(reports))
-    return version
+    return _commit_model(training, models, label, evaluate, once_saved=lambda version: version)
 
 
 def load_model(models: VersionedFolder, version: Version | None = None) -> LeadScorer:
@@ -50,25 +50,42 @@ def load_model(models: VersionedFolder, version: Version | None = None) -> LeadS
 
 
 def train_or_reuse(
-    leads: DataFrame, models: VersionedFolder, label: str | None = None, evaluate: bool = True
+    leads: DataFrame,
+    models: VersionedFolder,
+    label: str | None = None,
+    evaluate: bool = True,
+    use: Callable[[LeadScorer], object] = lambda scorer: None,
 ) -> LeadScorer:
     """Train and save a model, and return it as loaded again. With too few leads, the last saved one serves.
 
-    If a model was saved under ``label`` before a stop, that one is used.
+    If a model was saved under ``label`` before a stop, that one is used. ``use`` is called with the model as soon as
+    it is loaded, while a new one is still being evaluated. Commit what ``use`` writes only after this has returned.
     """
+
+    def load_and_use(version: Version | None) -> LeadScorer:
+        scorer = load_model(models, version)
+        use(scorer)
+        return scorer
+
     version = models.find(label) if label else None
     if version is None:
         if training := train_model(leads):
-            version = save_model(training, models, label, evaluate)
-        else:
-            log.warning("Fewer than %d leads: reusing the last saved model.", MIN_TRAINING_ROWS)
-    return load_model(models, version)
+            return _commit_model(training, models, label, evaluate, once_saved=load_and_use)
+        log.warning("Fewer than %d leads: reusing the last saved model.", MIN_TRAINING_ROWS)
+    return load_and_use(version)
 
 
-def score_to_csv(leads: DataFrame, scorer: LeadScorer, output: VersionedFolder) -> Version:
-    """Commit the scored leads as CSV that the loader can read."""
+def score_to_csv(leads: DataFrame, models: VersionedFolder, output: VersionedFolder, train: bool = True) -> Version:
+    """Commit the leads as CSV that the loader can read, scored by a model trained on them or by the last saved one."""
     with output.commit() as version:
-        write_csv(scorer.score(leads).select(*SCORED_LEAD.names), version.path(LEADS))
+
+        def write(scorer: LeadScorer) -> None:
+            write_csv(scorer.score(leads).select(*SCORED_LEAD.names), version.path(LEADS))
+
+        if train:
+            train_or_reuse(leads, models, use=write)
+        else:
+            write(load_model(models))
     return version
 
 
@@ -115,3 +132,26 @@ def retrain_per_batch(leads: DataFrame, root: str) -> Table:
             log.error("The batch of %s is too small to train on, and there is no earlier model.", day)
         scores.append(conform_schema(batch, BATCH_SCORE), day.isoformat())
     return scores
+
+
+def _commit_model(
+    training: Training,
+    models: VersionedFolder,
+    label: str | None,
+    evaluate: bool,
+    once_saved: Callable[[Version], Result],
+) -> Result:
+    """Save the model and call ``once_saved``, beside its evaluation. It is committed when both have ended."""
+    spark, scorer = models.spark, training.scorer
+    with models.commit(label) as version:
+
+        def save() -> Result:
+            scorer.save(spark, version.path(MODEL))
+            return once_saved(version)
+
+        def report() -> None:
+            if evaluate:
+                version.write_all({REPORT: holdout_report(training), IMPORTANCES: scorer.feature_importances(spark)})
+
+        result, _ = side_by_side(spark, save, report)
+    return result

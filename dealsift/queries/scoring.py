@@ -16,9 +16,8 @@ from dealsift.sources.tables import empty_table, read_table
 
 def train_and_score_leads(spark: SparkSession, tables: str) -> DataFrame:
     """Train the forest on the cleaned leads, save it, and score all of them into CSV with the saved copy."""
-    leads = _cleaned(spark, tables)
-    scorer = score.train_or_reuse(leads, new_output(spark, "models"))
-    return score.read_scored(score.score_to_csv(leads, scorer, new_output(spark, "scored")))
+    models, output = new_output(spark, "models"), new_output(spark, "scored")
+    return score.read_scored(score.score_to_csv(_cleaned(spark, tables), models, output))
 
 
 def score_with_saved_model(spark: SparkSession, tables: str) -> DataFrame:

@@ -20,7 +20,7 @@ from dealsift.queries.workspace import UPKEEP_DATE
 from dealsift.session import session_settings
 from dealsift.sources.tables import read_table
 from dealsift.sources.versions import REPORT, VersionedFolder
-from tests.support import Stop, assert_same_rows, dicts, frame, table_rows, write_parquet
+from tests.support import Stop, assert_same_rows, dicts, frame, stop_before_commit, table_rows, write_parquet
 
 
 def leads_of(spark, count, **values):
@@ -183,6 +183,17 @@ def test_a_saved_model_scores_as_before_and_serves_small_batches(spark, cleaned,
     assert_same_rows(score.train_or_reuse(few, models).score(leads), training.scorer.score(leads).collect())
 
 
+def test_scores_are_not_published_before_their_model(spark, tmp_path):
+    leads, models, output = leads_of(spark, 12), *(VersionedFolder(spark, tmp_path / name) for name in "ab")
+    with stop_before_commit(models):
+        score.score_to_csv(leads, models, output)
+    assert models.is_empty() and output.is_empty()
+
+    trained = score.read_scored(score.score_to_csv(leads, models, output)).collect()
+    assert_same_rows(score.read_scored(score.score_to_csv(leads, models, output, train=False)), trained)
+    assert len(trained) == 12 and len(list(models.history())) == 1
+
+
 @pytest.mark.parametrize("names", ["{", "7", '["sector_x"]', json.dumps(FeatureLayout(("x",), ()).names), None])
 def test_a_malformed_model_is_an_error(spark, training, tmp_path, names):
     # These damaged feature lists are made up for the test.
