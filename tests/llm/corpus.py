@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -55,6 +56,20 @@ def labels(spark, rows):
     return table(spark, rows, doc_id=pa.int64(), label=pa.int32())
 
 
+def conversations(spark, rows):
+    """A table of ``(conv_id, turn, role, text)``, with further columns whose names could confuse an operator."""
+    turns = table(spark, rows, conv_id=pa.int64(), turn=pa.int64(), role=pa.string(), text=pa.string())
+    return with_clashing_columns(turns).withColumns(dict.fromkeys(["part", "depth", "size", "count"], F.lit("own")))
+
+
+def turns_in_order(rows):
+    """The ``(role, text)`` pairs of each conversation."""
+    whole = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        whole[conv_id].append((turn is not None, turn or 0, role or "", text or ""))
+    return {conv_id: [turn[2:] for turn in sorted(turns)] for conv_id, turns in whole.items()}
+
+
 def by_repr(rows):
     return sorted(map(tuple, rows), key=repr)
 
@@ -74,3 +89,16 @@ ODD_ROWS = [
     (None, "a text without an id"),
     (None, None),
 ]
+ODD_TURNS = [
+    (-1, None, None, None),
+    (-2, 0, "user", ""),
+    (-2, 1, "assistant", LONG_TEXT),
+    (-3, 0, "user", "a tie, second"),
+    (-3, 0, "user", "a tie, first"),
+    (-3, 0, "assistant", "z"),
+    (-3, None, "system", "no number"),
+    (-4, 1, "assistant", "twice 🚀"),
+    (-4, 1, "assistant", "twice 🚀"),
+    (-5, 7, "", ""),
+    (None, 0, "user", "without a conversation"),
+]
