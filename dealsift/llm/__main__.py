@@ -17,6 +17,9 @@ QUERIES = (
     queries.soft_mixture_rates,
     queries.packed_sequences,
     queries.jump_hash_shards,
+    queries.chat_examples,
+    queries.shared_prefixes,
+    queries.quotient_filter_phrases,
 )
 
 

@@ -5,12 +5,15 @@
 * ``benchmark``: ``item_id``, ``text``.
 * ``embeddings``: ``vec_id``, ``embedding``.
 * ``pages``: ``page_id``, ``url``, ``html``.
+* ``conversations``: ``conv_id``, ``turn``, ``role``, ``text``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealsift.llm.byte_pairs import BytePairVocabulary
+from dealsift.llm.chat_format import format_conversations, training_examples
+from dealsift.llm.collocations import mine_collocations, top_collocations
 from dealsift.llm.corpus import text_bytes
 from dealsift.llm.decontamination import find_overlaps, remove_contaminated
 from dealsift.llm.embedding_duplicates import group_embeddings
@@ -20,6 +23,7 @@ from dealsift.llm.main_text import extract_main_text
 from dealsift.llm.mixing import apply_mixture, plan_mixture
 from dealsift.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from dealsift.llm.packing import pack_documents, write_packed
+from dealsift.llm.prefix_trie import build_prefix_trie, trie_report
 from dealsift.llm.quality import RuleEnsemble, fit_rule_ensemble, keep_good_documents, score_quality
 from dealsift.llm.sharding import assign_shards, shard_of
 from dealsift.llm.tokenizer_files import tokenizer_file
@@ -32,6 +36,7 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 BYTE_PAIR_VOCABULARY = "byte_bpe_50k.tiktoken"
 DOMAIN_COLUMN = "lang"
 DOMAIN_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
+TOP_PHRASES = 2000
 
 
 def jump_hash_shards(spark: SparkSession, tables: str, shards: int = SHARDS) -> DataFrame:
@@ -102,6 +107,23 @@ def order_minhash_groups(spark: SparkSession, tables: str) -> DataFrame:
     return group_near_duplicates(_read(spark, tables, "documents"))
 
 
+def chat_examples(spark: SparkSession, tables: str) -> DataFrame:
+    """Every conversation as a ChatML training example, with its loss mask and whether its turns are in order."""
+    return training_examples(format_conversations(_read(spark, tables, "conversations")))
+
+
+def shared_prefixes(spark: SparkSession, tables: str) -> DataFrame:
+    """Every distinct beginning of a conversation, with how many share it and the bytes that sharing saves below it."""
+    return trie_report(build_prefix_trie(_read(spark, tables, "conversations")))
+
+
+def quotient_filter_phrases(spark: SparkSession, tables: str, top: int = TOP_PHRASES) -> DataFrame:
+    """The strongest collocations of each language: the counts of the phrase (a), its parts (l, r) and all words (n)."""
+    best = top_collocations(mine_collocations(_read(spark, tables, "documents")), top)
+    counts = {"count": "a", "left_count": "l", "right_count": "r", "words": "n"}
+    return best.select("lang", "rank", "phrase", *counts, "score").withColumnsRenamed(counts)
+
+
 def filter_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Stage: the documents that the quality model, fitted on the folder's labelled documents, accepts."""
     return keep_good_documents(docs, _quality_model(spark, tables))

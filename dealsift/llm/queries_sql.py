@@ -53,3 +53,56 @@ SELECT doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_
        sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
 FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words
 """
+
+TOP_PHRASES = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und'), unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')) FROM documents)
+         AS cut(lang, piece)
+), totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang), frequent AS (
+    SELECT lang, words[start : start + size - 1] AS words, count(*) AS a
+    FROM (SELECT *, unnest(range(1, len(words) - size + 2)) AS start FROM pieces, range(1, 6) sizes(size))
+    GROUP BY ALL HAVING a >= 100
+), cuts AS (SELECT *, unnest(range(1, len(words))) AS k FROM frequent), scored AS (
+    SELECT lang, cuts.words, cuts.a, head.a AS l, rest.a AS r, n,
+           (1000::HUGEINT * cuts.a * n // (head.a::HUGEINT * rest.a))::BIGINT AS score
+    FROM cuts JOIN totals USING (lang) JOIN frequent head USING (lang) JOIN frequent rest USING (lang)
+    WHERE head.words = cuts.words[:k] AND rest.words = cuts.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY lang, cuts.words ORDER BY score, k) = 1
+), covered AS (
+    SELECT lang, words[start:stop] AS words, a FROM frequent, range(1, 6) starts(start), range(1, 6) stops(stop)
+    WHERE start < stop AND stop <= len(words) AND stop - start + 1 < len(words)
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, array_to_string(words, ' ')) AS rank,
+       array_to_string(words, ' ') AS phrase, a, l, r, n, score
+FROM scored ANTI JOIN covered USING (lang, words, a) QUALIFY rank <= 2000
+"""
+
+# Reads ``members(conv_id)`` and ``ordered_turns(conv_id, place, role, text)``.
+TRIE_NODES = """
+WITH whole AS (
+    SELECT conv_id, coalesce(list([role, text] ORDER BY place) FILTER (place IS NOT NULL), []) AS turns
+    FROM members LEFT JOIN ordered_turns USING (conv_id) GROUP BY conv_id
+), nodes AS (
+    SELECT turns[:depth] AS path, min(conv_id) AS conv_id, count(*) AS n_convs,
+           sha256(coalesce(string_agg(conv_id, ',' ORDER BY conv_id) FILTER (depth = len(turns)), '')) AS ends_sha256
+    FROM (SELECT *, unnest(range(len(turns) + 1)) AS depth FROM whole) GROUP BY path
+), children AS (SELECT path[:-2] AS path, count(*) AS n FROM nodes WHERE len(path) > 0 GROUP BY 1), subtrees AS (
+    SELECT path[:depth] AS path, count(*) FILTER (n IS NULL) AS n_leaves,
+           sum((n_convs - 1) * coalesce(strlen(path[-1][2]), 0))::BIGINT AS saved_tokens
+    FROM (SELECT *, unnest(range(len(path) + 1)) AS depth FROM nodes LEFT JOIN children USING (path)) GROUP BY 1
+)
+SELECT nodes.conv_id, len(nodes.path) AS depth, parent.conv_id AS parent_conv_id, nodes.n_convs,
+       coalesce(n, 0) AS n_children, n_leaves, saved_tokens, nodes.ends_sha256
+FROM nodes JOIN subtrees USING (path) LEFT JOIN children USING (path)
+LEFT JOIN (SELECT path AS above, conv_id FROM nodes) parent ON len(nodes.path) > 0 AND above = nodes.path[:-2]
+"""
+
+ORDERED_TURNS = """
+SELECT conv_id, row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS FIRST, role, text) AS place, role, text
+FROM (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations)
+"""
+
+SHARED_PREFIXES = f"""
+WITH members AS (SELECT DISTINCT conv_id FROM conversations), ordered_turns AS ({ORDERED_TURNS}) FROM ({TRIE_NODES})
+"""

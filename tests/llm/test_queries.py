@@ -16,14 +16,14 @@ from dealsift.llm import queries, queries_sql
 from dealsift.llm.__main__ import main
 from dealsift.sources.scratch import materialize
 from dealsift.sources.tables import table_path
-from tests.llm.corpus import CLASHING_NAMES, ODD_ROWS
+from tests.llm.corpus import CLASHING_NAMES, ODD_ROWS, turns_in_order
 from tests.support import SQL_TYPES, assert_same_rows, table_rows
 
 
 def run_sql(tables, statement):
     with duckdb.connect() as connection:
         connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "conversations"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(tables, name)}'")
         result = connection.execute(statement)
         return [(name, SQL_TYPES[str(kind)]) for name, kind, *_ in result.description], result.fetchall()
@@ -35,8 +35,9 @@ def run_sql(tables, statement):
         (queries.jump_hash_shards, queries_sql.SHARD_PLACES),
         (queries.lattice_likelihoods, queries_sql.WORD_MODEL_SCORES),
         (queries.suffix_array_overlaps, queries_sql.BENCHMARK_OVERLAPS),
+        (queries.shared_prefixes, queries_sql.SHARED_PREFIXES),
     ],
-    ids=["shards", "likelihoods", "overlaps"],
+    ids=["shards", "likelihoods", "overlaps", "prefixes"],
 )
 def test_the_leading_columns_equal_their_sql(spark, small_tables, query, statement):
     columns, rows = run_sql(small_tables, statement)
@@ -45,6 +46,19 @@ def test_the_leading_columns_equal_their_sql(spark, small_tables, query, stateme
     assert_same_rows(result.select(*dict(columns)), rows)
 
 
+def test_the_top_phrases_equal_their_sql(spark, tables):
+    columns, rows = run_sql(tables, queries_sql.TOP_PHRASES)
+    result = queries.quotient_filter_phrases(spark, tables)
+    assert result.dtypes == columns and rows
+    assert_same_rows(result, rows)
+
+
+def test_every_sample_conversation_is_in_order_and_finished_by_an_answer(spark, small_tables):
+    whole = turns_in_order(tuple(row.values()) for row in table_rows(small_tables, "conversations"))
+    statuses = [(conv_id, "ok" if turns[-1][0] == "assistant" else "unfinished") for conv_id, turns in whole.items()]
+    assert_same_rows(queries.chat_examples(spark, small_tables).select("conv_id", "status"), statuses)
+
+
 def test_the_main_text_of_a_sample_page_is_its_article(spark, tables):
     def article(html):
         return " ".join(unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>(.*)</article>", html)[1])).split())
