@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dealsift import rules
 from dealsift.functions.leads import NUMERIC_COLUMNS, typed_columns, typed_number
 from dealsift.functions.text import non_empty
-from dealsift.scaling.skew import first_per_key, narrow_to_batch, not_in_table, skew_join
+from dealsift.scaling.skew import first_per_key, not_in_table, screen_by_batch, skew_join
 
 LINE = ("line_id", "load_id")
 
@@ -98,7 +98,7 @@ def _clashing_ids(lines: DataFrame, stored: DataFrame) -> DataFrame:
     so lines need not be compared with each other. Stored leads have no line and sort first.
     """
     claims = lines.select(*LINE, "id", non_empty("article_url").alias("article_url")).where(F.col("id") != "")
-    held = narrow_to_batch(stored.select("id", "article_url"), claims, "id")
+    held = screen_by_batch(stored.select("id", "article_url"), claims, "id")
     urls = claims.unionByName(held, allowMissingColumns=True).groupBy("id", "article_url")
     urls = urls.agg(F.when(F.every(F.isnotnull("line_id")), F.min("line_id")).alias("first_line"))
     # With this limit on the row number, each task passes on at most two URLs per id.

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealsift.scaling import bloom
 from dealsift.scaling.sizing import fits_broadcast, shuffle_partitions
 
 MAX_HOT_KEYS = 1000
@@ -91,13 +92,24 @@ def narrow_to_batch(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(keys.distinct()), key, "left_semi")
 
 
+def screen_by_batch(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Like ``narrow_to_batch``, but a batch over the broadcast limit screens the table through a Bloom filter.
+
+    A few rows with other keys then remain, which the exact join that follows leaves out.
+    """
+    if fits_broadcast(table) or fits_broadcast(batch.select(key)):
+        return narrow_to_batch(table, batch, key)
+    return bloom.screen(table, batch, key)
+
+
 def not_in_table(batch: DataFrame, table: DataFrame, key: str, drawn_from: DataFrame | None = None) -> DataFrame:
     """The rows of ``batch``, which has one per key, whose key the ``table`` lacks.
 
-    ``drawn_from`` holds at least the batch's keys, and is read for them if it is cheaper to compute.
+    Of a large table, little more than the batch's keys is shuffled. ``drawn_from`` holds at least those keys, and is
+    read for them if it is cheaper to compute.
     """
     known = table.select(key)
     if fits_broadcast(known):
         return batch.join(F.broadcast(known), key, "left_anti")
-    known = narrow_to_batch(known, batch if drawn_from is None else drawn_from, key)
+    known = screen_by_batch(known, batch if drawn_from is None else drawn_from, key)
     return batch.join(known.distinct(), key, "left_anti")

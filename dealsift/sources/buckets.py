@@ -9,6 +9,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealsift.sources import files
@@ -31,6 +32,20 @@ def read_buckets(spark: SparkSession, path: str, schema: StructType, key: Sequen
         return spark.table(name)
 
 
+def in_buckets_of(rows: DataFrame, keys: DataFrame, buckets: int) -> DataFrame:
+    """Restrict what ``read_buckets`` gave to the buckets that any of these keys hash to. No other file is opened.
+
+    The columns of ``keys`` are those of the bucket key. At most one number per bucket is collected.
+    """
+    typed = [F.col(name).cast(rows.schema[name].dataType) for name in keys.columns]
+    needed = [bucket for (bucket,) in keys.select(F.pmod(F.hash(*typed), F.lit(buckets))).distinct().collect()]
+    if len(needed) == buckets:
+        return rows
+    # Spark ends a file's name with its bucket, and applies a filter on names to the listing.
+    bucket = "int(regexp_extract(_metadata.file_name, '_([0-9]+)[^_]*$', 1))"
+    return rows.where(f"{bucket} IN ({', '.join(map(str, needed))})" if needed else "false")
+
+
 @contextmanager
 def _table_name(spark: SparkSession) -> Iterator[str]:
     name = f"dealsift_{uuid.uuid4().hex}"

@@ -27,7 +27,8 @@ from dealsift.scaling.concurrency import side_by_side
 from dealsift.scaling.sizing import fits_broadcast
 from dealsift.scaling.skew import first_per_key
 from dealsift.sources import files
-from dealsift.sources.buckets import read_buckets, write_buckets
+from dealsift.sources.buckets import in_buckets_of, read_buckets, write_buckets
+from dealsift.sources.scratch import materialize
 from dealsift.sources.tables import empty_table
 
 REPLACE, APPEND, MERGE = "replace", "append", "merge"
@@ -149,9 +150,10 @@ class Table(VersionedFolder):
         """All rows of these versions."""
         return self._scan([self._location(version) for version in versions], self.schema)
 
-    def appended(self, schema: StructType, label_prefix: str = "", part: str = ROWS) -> DataFrame:
-        """A part of all appends with such a label, as they wrote it: ``schema`` may name their own columns."""
-        chosen = (v for v in self._started() if v.mode == APPEND and (v.label or "").startswith(label_prefix))
+    def appended(self, schema: StructType, label_prefix: str = "", part: str = ROWS, after: int = 0) -> DataFrame:
+        """A part of the appends with such a label ``after`` a version number. ``schema`` may name their columns."""
+        later = (version for version in self._started() if version.mode == APPEND and version.number > after)
+        chosen = (version for version in later if (version.label or "").startswith(label_prefix))
         return self._scan([v.path(part) for v in chosen if v.has(_COMMITTED) and v.has(part)], schema)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
@@ -218,9 +220,11 @@ class KeyedTable(Table):
         return self._newest_rows(self.current())
 
     def lookup(self, batch: DataFrame) -> DataFrame:
-        """The rows whose key occurs in ``batch``."""
-        keys = batch.select(*self.key).distinct()
-        return self._first_of([self._join(version, keys, "left_semi") for version in self.current()])
+        """The rows whose key occurs in ``batch``. Of a version in buckets, only those of these keys are read."""
+        keys, current = batch.select(*self.key).distinct(), self.current()
+        if any(version.has(_BUCKETS) for version in current):
+            keys = materialize(keys)
+        return self._first_of([self._join(version, keys, "left_semi") for version in current])
 
     def upsert(self, changed: DataFrame, label: str | None = None, **parts: DataFrame) -> Version:
         """Commit the ``changed`` rows together with any further ``parts``, such as a report."""
@@ -246,6 +250,10 @@ class KeyedTable(Table):
             return self.scan([version]).join(keys, self.key, how)
         buckets = int(files.read_text(self.spark, version.path(_BUCKETS)))
         rows = read_buckets(self.spark, version.path(ROWS), self.schema, self.key, buckets)
+        if how == "left_semi":
+            rows = in_buckets_of(rows, keys, buckets)
+            if fits_broadcast(keys):
+                return rows.join(F.broadcast(keys), self.key, how)
         return rows.join(keys.repartition(buckets, *self.key), self.key, how)
 
     def _piled_up(self, current: list[Version]) -> list[Version]:
