@@ -1,7 +1,7 @@
 """Raw JSON snapshot files, each an array of records: validating them and reading their elements in order.
 
-Files from a folder have a ``file_name``, which orders those of equal times. They may also be the JSON Lines that the
-scrape job writes, of which each run counts as one file whose ``file_id`` is the ``run_id``.
+Files come as the rows of a table, each with its whole content, or from a folder, already cut into elements by
+``read_snapshot_files``. Only the latter have a ``file_name``, which orders those of equal times.
 """
 
 from pyspark.sql import DataFrame
@@ -12,20 +12,21 @@ from dealsift.functions.text import first_that_applies
 from dealsift.scaling.barriers import keep_where, method_break
 from dealsift.scaling.sizing import use_all_cores
 from dealsift.schemas import RAW_FIELDS
+from dealsift.sources.json_files import OK
 
-OK = "ok"
 PLACE = ("file_id", "file_name", "written_at", "pos")
 
-_RUN_LINE_START = r'\A\{"run_id":(-?[0-9]+),"pos":([0-9]+),(?:"written_at":"([^"]+)",)?'
-
 
 def split_snapshots(files: DataFrame) -> DataFrame:
     """Parse each file once into the *elements* that the other functions here take.
 
     A usable file has ``status`` ok and gives a row per array element, with its ``pos`` from 1 and, if it
-    is an object, its ``document``. Any other file gives one row with its ``content`` and the reason as
-    ``status``: missing, empty, malformed, not_array or no_records.
+    is an object, its ``document``. Any other file gives one row with the reason as ``status``: missing, empty,
+    malformed, not_array or no_records. If it comes from a table, that row also has its ``content``.
     """
+    if "status" in files.columns:
+        parsed = {"content": F.lit(None).cast("string"), "document": documents.read_document(F.col("content"))}
+        return files.select(*PLACE, "status", *[value.alias(name) for name, value in parsed.items()])
     content, array, usable = F.col("content"), F.col("_array"), F.col("status") == OK
     statuses = [
         (F.array_size(array) > 0, OK),
@@ -36,7 +37,8 @@ def split_snapshots(files: DataFrame) -> DataFrame:
     ]
     element = F.posexplode_outer(array).alias("index", "value")
     return (
-        use_all_cores(_as_arrays(files), "file_id")
+        use_all_cores(files, "file_id")
+        .withColumns({"file_name": F.lit(None).cast("string"), "pos": F.lit(1)})
         .withColumn("_array", documents.parse_sealed_array(content))
         .withColumn("_array", documents.unsealed(array, content))
         .withColumn("status", first_that_applies(statuses, "malformed"))
@@ -68,24 +70,3 @@ def snapshot_documents(elements: DataFrame) -> DataFrame:
 def snapshot_records(elements: DataFrame) -> DataFrame:
     """The objects as raw records: absent fields are null, extra ones dropped and other types shown as JSON."""
     return method_break(snapshot_documents(elements).select(*PLACE, *documents.field_texts("document", RAW_FIELDS)))
-
-
-def _as_arrays(files: DataFrame) -> DataFrame:
-    """Add the ``pos`` of each row's first element. A line of the scrape job becomes an array of its own.
-
-    No run is thus ever gathered in one row. A file with any other line, such as a cut-off one, stays as it is.
-    """
-    if "file_name" not in files.columns:
-        return files.withColumns({"file_name": F.lit(None).cast("string"), "pos": F.lit(1)})
-    lines = F.array_remove(F.split("content", "\n"), "")
-    of_runs = F.col("content").rlike(_RUN_LINE_START)
-    of_runs &= F.forall(lines, lambda line: line.rlike(_RUN_LINE_START) & line.endswith("}"))
-    run_id, pos, written_at = (F.regexp_extract("line", _RUN_LINE_START, group) for group in (1, 2, 3))
-    record = F.concat(F.regexp_replace("line", _RUN_LINE_START, "[{"), F.lit("]"))
-    return files.withColumn("line", F.explode_outer(F.when(of_runs, lines))).select(
-        F.coalesce(run_id.try_cast("long"), "file_id").alias("file_id"),
-        F.when(F.isnull("line"), F.col("file_name")).alias("file_name"),
-        F.coalesce(written_at.try_cast("timestamp_ntz"), "written_at").alias("written_at"),
-        F.coalesce(pos.try_cast("int"), F.lit(1)).alias("pos"),
-        F.coalesce(record, "content").alias("content"),
-    )

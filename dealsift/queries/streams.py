@@ -8,8 +8,9 @@ from dealsift.operators.scorer import train_model
 from dealsift.plans.score import save_model
 from dealsift.queries.workspace import new_store
 from dealsift.sources.scratch import new_path
-from dealsift.sources.tables import read_table, stream_table
+from dealsift.sources.tables import read_table, stream_table, table_path
 from dealsift.streaming import ingest, monitors
+from dealsift.streaming.arrivals import ParquetArrivals
 
 
 def stream_ingest_leads(spark: SparkSession, tables: str) -> DataFrame:
@@ -17,7 +18,7 @@ def stream_ingest_leads(spark: SparkSession, tables: str) -> DataFrame:
     store = new_store(spark, tables, leads=True, archive=True)
     if training := train_model(store.leads.read()):
         save_model(training, store.models, evaluate=False)
-    files = stream_table(spark, tables, "raw_files")
+    files = _arriving(spark, tables, "raw_files")
     ingest.ingest_leads(files, store, f"{store.root}/checkpoint").awaitTermination()
     return store.leads.appended(schemas.FILE_LEAD)
 
@@ -25,7 +26,7 @@ def stream_ingest_leads(spark: SparkSession, tables: str) -> DataFrame:
 def stream_archive_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Every field of the archive after the snapshot files have arrived, with the file that supplied it."""
     store = new_store(spark, tables, archive=True)
-    files = stream_table(spark, tables, "raw_files")
+    files = _arriving(spark, tables, "raw_files")
     ingest.upsert_archive(files, store.archive, f"{store.root}/checkpoint").awaitTermination()
     fields = archive_fields(store.archive.read())
     return fields.select("article_url", "field", "value", "origin.file_id", "loaded_at")
@@ -35,7 +36,7 @@ def stream_new_articles(spark: SparkSession, tables: str) -> DataFrame:
     """Each article on the fetched pages that the lead table lacks, once."""
     root = new_path(spark, "new-articles")
     articles = ingest.article_table(spark, f"{root}/table")
-    pages, leads = stream_table(spark, tables, "fetched_pages"), read_table(spark, tables, "stored_leads")
+    pages, leads = _arriving(spark, tables, "fetched_pages"), read_table(spark, tables, "stored_leads")
     ingest.emit_new_articles(pages, leads, articles, f"{root}/checkpoint").awaitTermination()
     return articles.read()
 
@@ -55,6 +56,10 @@ def stream_crawl_health(spark: SparkSession, tables: str) -> DataFrame:
     return _monitor(spark, tables, "fetched_pages", monitors.CRAWL_HEALTH)
 
 
+def _arriving(spark: SparkSession, tables: str, name: str) -> ParquetArrivals:
+    return ParquetArrivals(spark, table_path(tables, name), schemas.INPUT_TABLES[name])
+
+
 def _monitor(spark: SparkSession, tables: str, name: str, monitor: monitors.Monitor) -> DataFrame:
     root = new_path(spark, "monitor")
     table = monitor.table(spark, f"{root}/table")

@@ -3,24 +3,22 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dealsift import schemas
-from dealsift.functions.text import first_that_applies
+from dealsift.functions import record_cuts
+from dealsift.functions.numbers import or_zero
+from dealsift.functions.text import first_that_applies, non_empty
+from dealsift.scaling.barriers import method_break
 from dealsift.scaling.skew import skew_join
-from dealsift.sources import files
+from dealsift.sources.record_files import Syntax, scan_records
 from dealsift.sources.scratch import materialize
 
-# A file with line breaks inside values cannot be split, so this bounds what one task has to read.
+OK = "ok"
+# Spark's own reader cannot split a file with line breaks inside values, so this bounds what one task has to read.
 MAX_ROWS_PER_FILE = 500_000
-# Files are read with room for this many columns, and again with the next number if a header fills them all.
-COLUMN_ROOM = (32, 256, 4096)
 
-_TOO_WIDE = "too_many_columns"
-_PARSER_FIELDS = 1_000_000
-_BYTE_ORDER_MARK = "\ufeff"
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -28,17 +26,24 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD_AND_COMMA = rf'\G((?:"{_IN_QUOTES}")?+[^,]*+),'
+_QUOTED_FIELD = rf'(?s)\A"({_IN_QUOTES})"(.*)'
 
 
 class CsvFolder(NamedTuple):
-    """The ``lines`` of the readable files, and the ``file_path`` and ``status`` of the ``unreadable`` ones.
+    """The ``lines`` of the readable files, and all ``files`` with their ``file_path`` and ``status``.
 
     A line has its ``file_path``, the file's ``modified_at``, a ``place`` that ascends within the file, the columns
     that were asked for, and the names of those that are ``absent`` from its file.
     """
 
     lines: DataFrame
-    unreadable: DataFrame
+    files: DataFrame
+
+    @property
+    def unreadable(self) -> DataFrame:
+        return self.files.where(F.col("status") != OK)
 
 
 def write_csv(rows: DataFrame, path: str, quote_all: bool = False, mode: str = "error") -> None:
@@ -51,78 +56,82 @@ def write_csv(rows: DataFrame, path: str, quote_all: bool = False, mode: str = "
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote. A header or a value that does not fit ``schema`` is an error."""
-    return _reader(spark).schema(schema).csv(path, lineSep="\n", mode="FAILFAST")
+    # With a noncharacter as the null marker, only an unquoted empty field is null and "" stays ''.
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=chr(0xFDD0))
+    return reader.schema(schema).csv(path, lineSep="\n", mode="FAILFAST")
 
 
 def read_by_header(spark: SparkSession, path: str, names: Sequence[str]) -> CsvFolder:
-    """Read the columns ``names`` as text from CSV files whose headers may all differ.
+    """Read the columns ``names`` as text from CSV files of any size and width, whose headers may all differ.
 
-    Names compare exactly. A column that a file lacks is null there, an unknown one is dropped, and of two with one
-    name the first counts. All files are read by position in one scan, and each line is then joined with the header
-    of its own file.
-    """
-    for width in COLUMN_ROOM:
-        records = materialize(_records(spark, path, width))
-        headers = materialize(_headers(spark, path, records, names))
-        if headers.where(F.col("status") == _TOO_WIDE).isEmpty():
-            break
-
-    places = F.array(*[F.array_position("header", name) for name in names]).cast("array<int>")
-    usable = headers.where(F.isnull("status")).select("file_path", "header_place", places.alias("places"))
-    lines = skew_join(records, usable, ["file_path"], row_key=["place"]).where(F.col("place") > F.col("header_place"))
-    values = [F.get("fields", F.col("places")[index] - 1).alias(name) for index, name in enumerate(names)]
-    absent = F.filter(F.lit(list(names)), lambda _, index: F.col("places")[index] == 0).alias("absent")
-    unreadable = headers.where(F.isnotnull("status")).select("file_path", "status")
-    return CsvFolder(lines.select("file_path", "modified_at", "place", *values, absent), unreadable)
-
-
-def _records(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """The first ``width`` ``fields`` of every record, headers included. One task reads a file, so places ascend."""
-    positions = [f"field_{index}" for index in range(width)]
-    scan = _reader(spark).schema(schemas.texts(*positions)).csv(path, header=False, maxColumns=_PARSER_FIELDS)
-    return scan.select(
-        _file_path(F.col("_metadata.file_path")),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.monotonically_increasing_id().alias("place"),
-        F.array(*positions).alias("fields"),
-    )
+    Names compare exactly. A column that a file lacks is null there, an unknown or unnamed one is dropped, and of two
+    with one name the first counts. Records end with CR, LF or both, and empty lines are skipped.
 
+    A quote opens a quoted value only as the first character of a field. Inside, two quotes stand for one, and a single
+    one closes it. Every other quote is plain text, as is every backslash. An unquoted empty field is null.
+
+    A file is unreadable with the first status that applies: cut_off if it ends inside a quoted value, record_too_large,
+    not_utf8, empty, no_known_columns, or too_many_fields if a value stands beyond the end of the header.
+    """
+    scanned = scan_records(spark, path, _CSV)
+    records = scanned.records.where(F.col("text") != "").withColumnRenamed("number", "place")
+    headers = materialize(_headers(scanned.files, records, names))
 
-def _headers(spark: SparkSession, path: str, records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Every file with its ``header``, and as ``status`` what makes it unreadable, if anything does."""
+    usable = headers.where(F.col("status") == OK)
+    lines = skew_join(records, usable, ["file_path"], row_key=["place"]).where(F.col("place") > F.col("header_place"))
+    lines = method_break(lines.withColumn("fields", _fields(F.col("text"))))
+    lines = method_break(lines.withColumn("values", F.transform("places", lambda at: _value(F.get("fields", at - 1)))))
+    values = [F.col("values")[index].alias(name) for index, name in enumerate(names)]
+    shown = lines.select("file_path", "modified_at", "place", *values, "absent")
+    return CsvFolder(shown, headers.select("file_path", "status"))
 
-    def used(fields: str) -> Column:
-        return F.array_max(F.transform(fields, lambda field, index: F.when(field.isNotNull(), index)))
 
-    parsed = records.groupBy("file_path").agg(
-        F.transform(F.min_by("fields", "place"), lambda name: F.ltrim(name, F.lit(_BYTE_ORDER_MARK))).alias("header"),
+def _headers(files: DataFrame, records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Every file with its ``status``, and the ``places`` of the names in its header from 1, which are 0 if absent."""
+    is_utf8 = F.is_valid_utf8("text")
+    found = records.groupBy("file_path").agg(
         F.min("place").alias("header_place"),
-        F.max(used("fields")).alias("widest"),
-    )
-    # The CSV parser forgives a cut-off quote and bad bytes, so those are looked for in the plain text.
-    text = spark.read.text(path)
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    checked = text.groupBy(_file_path(F.col("_metadata.file_path"))).agg(
-        F.every(F.is_valid_utf8("value")).alias("is_utf8"), F.sum(quotes).alias("quotes")
+        F.every(is_utf8).alias("is_utf8"),
+        F.max(F.when(is_utf8, F.size(_fields(F.rtrim("text", F.lit(",")))))).alias("widest"),
     )
+    found = materialize(files.join(found, "file_path", "left"))
+    firsts = records.select("file_path", F.col("place").alias("header_place"), "text")
+    firsts = firsts.join(found.select("file_path", "header_place"), ["file_path", "header_place"])
+    parsed = firsts.select("file_path", F.transform(_fields(F.col("text")), _value).alias("header"))
+    described = found.join(parsed, "file_path", "left")
+    described = described.withColumn("places", F.array(*[F.array_position("header", n).cast("int") for n in names]))
     faults = [
+        (F.isnotnull("fault"), F.col("fault")),
         (~F.col("is_utf8"), "not_utf8"),
         (F.isnull("header"), "empty"),
-        (F.isnotnull(F.element_at("header", -1)), _TOO_WIDE),
-        (F.size(F.array_intersect("header", F.lit(list(names)))) == 0, "no_known_columns"),
-        (F.col("quotes") % 2 == 1, "unclosed_quote"),
-        (F.col("widest") > used("header"), "too_many_fields"),
+        (F.array_max("places") == 0, "no_known_columns"),
+        (F.col("widest") > F.size("header"), "too_many_fields"),
     ]
-    listed = files.scanned_files(text).select(_file_path(F.col("path")))
-    described = listed.join(parsed, "file_path", "left").join(checked, "file_path", "left")
-    return described.select("file_path", "header", "header_place", first_that_applies(faults).alias("status"))
+    absent = F.filter(F.lit(list(names)), lambda _, index: F.col("places")[index] == 0).alias("absent")
+    status = first_that_applies(faults, OK).alias("status")
+    return described.select("file_path", "modified_at", "header_place", "places", absent, status)
 
 
-def _file_path(uri: Column) -> Column:
-    """Listings and scans spell an empty authority differently."""
-    return F.regexp_replace(uri, r"\A([^/]*:)///", "$1/").alias("file_path")
+def _fields(record: Column) -> Column:
+    """The fields of a record as they are written."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    # With a noncharacter as the null marker, only an unquoted empty field is null and "" stays ''.
-    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=chr(0xFDD0))
+def _value(field: Column) -> Column:
+    quoted, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
+    unquoted = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), unquoted).otherwise(non_empty(field))
+
+
+def _settle(blocks: DataFrame, earlier: WindowSpec) -> DataFrame:
+    """A block either ends in the same state however it begins, or else keeps or flips the state that it begins in."""
+    from_outside, from_inside = (F.col("survey.readings")[start]["ends_quoted"] for start in range(2))
+    flips = F.col("flips_before")
+    blocks = blocks.withColumn("flips_before", or_zero(F.sum(from_outside.cast("int")).over(earlier)))
+    flips_forgotten = or_zero(F.max(F.when(from_outside == from_inside, flips)).over(earlier))
+    blocks = blocks.withColumn("state", F.struct(((flips - flips_forgotten) % 2 == 1).alias("quoted")))
+    reading = F.col("survey.readings")[F.col("state.quoted").cast("int")]
+    return blocks.withColumns({"cuts": reading["cuts"], "is_unbalanced": F.col("is_last") & reading["ends_quoted"]})
+
+
+_CSV = Syntax("\n", record_cuts.survey_csv, record_cuts.CSV_SURVEY, _settle, record_cuts.csv_cuts)

@@ -58,8 +58,8 @@ def name_in(path: Column | str) -> Column:
     return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
-def has_suffix(spark: SparkSession, path: str, suffix: str) -> bool:
-    """Whether the path, or else the first data file in that folder, has this ending."""
+def has_suffix(spark: SparkSession, path: str, suffix: str | tuple[str, ...]) -> bool:
+    """Whether the path, or else the first data file in that folder, has this ending or one of these."""
     if path.endswith(suffix) or not exists(spark, path):
         return path.endswith(suffix)
     file_system, location = _locate(spark, path)

@@ -13,11 +13,20 @@ from dealsift.sources import csv_files, files, json_files
 from dealsift.sources.tables import conform_schema
 from dealsift.sources.versions import QUARANTINE, VersionedFolder
 
+FILE_STAMP = "file_stamp"
+
 log = logging.getLogger(__name__)
 
 
-def fetched_pages(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.FETCHED_PAGES).parquet(path)
+def fetched_pages(spark: SparkSession, path: str, stamped: bool = False) -> DataFrame:
+    """The fetch log. If ``stamped``, each page has the path, size and time of its file as ``FILE_STAMP``."""
+    pages = spark.read.schema(schemas.FETCHED_PAGES).parquet(path)
+    facts = "_metadata.file_path", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time")
+    return pages.withColumn(FILE_STAMP, F.concat_ws(" ", *facts)) if stamped else pages
+
+
+def search_requests(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(schemas.SEARCH_REQUESTS).parquet(path)
 
 
 def raw_records(spark: SparkSession, path: str) -> DataFrame:
@@ -29,9 +38,9 @@ def news_sites(spark: SparkSession, path: str) -> DataFrame:
 
 
 def snapshot_files(spark: SparkSession, path: str) -> DataFrame:
-    """Snapshots from ``*.json`` files, be they arrays or the scrape job's output, or from a Parquet table of them."""
-    if files.has_suffix(spark, path, ".json"):
-        return json_files.read_snapshot_folder(spark, path)
+    """Snapshots from JSON files, be they arrays, lines or the scrape job's output, or from a Parquet table of them."""
+    if files.has_suffix(spark, path, json_files.SUFFIXES):
+        return json_files.read_snapshot_files(spark, path)
     return spark.read.schema(schemas.RAW_FILES).parquet(path)
 
 
@@ -55,9 +64,9 @@ def staged_lines(spark: SparkSession, path: str, quarantine: VersionedFolder) ->
 
 
 def _csv_lines(spark: SparkSession, path: str, quarantine: VersionedFolder) -> DataFrame:
-    lines, unreadable = csv_files.read_by_header(spark, path, schemas.LEAD_FIELDS)
-    if count := unreadable.count():
+    folder = csv_files.read_by_header(spark, path, schemas.LEAD_FIELDS)
+    if count := folder.unreadable.count():
         with quarantine.commit("unreadable-csv") as version:
-            version.write(QUARANTINE, unreadable)
+            version.write(QUARANTINE, folder.unreadable)
         log.warning("%d files cannot be read; they are listed in %s", count, version.path(QUARANTINE))
-    return lines
+    return folder.lines

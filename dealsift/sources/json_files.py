@@ -1,20 +1,33 @@
-"""Raw snapshots as JSON: the arrays that scrapers deliver, and the JSON Lines that this library writes."""
+"""Raw records as JSON files of any size: the arrays that scrapers deliver, and JSON Lines as this library writes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dealsift.functions import record_cuts
+from dealsift.functions.documents import is_one_value
+from dealsift.functions.numbers import or_zero
+from dealsift.functions.text import first_that_applies
+from dealsift.scaling.skew import skew_join
+from dealsift.schemas import RAW_FIELDS
 from dealsift.sources import files
-from dealsift.sources.tables import micro_batch_limit
+from dealsift.sources.record_files import CUT_OFF, Syntax, scan_records
+from dealsift.sources.scratch import materialize
+
+OK = "ok"
+SUFFIXES = (".json", ".jsonl", ".ndjson")
+FILE_PATTERN = f"*{{{','.join(SUFFIXES)}}}"
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_RUN_LINE_START = r'\A\{"run_id":(-?[0-9]+),"pos":([0-9]+),(?:"written_at":"([^"]+)",)?'
+_RECORD_START = rf'(?s)\A\s*\{{.*?"(?:{"|".join(RAW_FIELDS)})"\s*:'
 
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
     """Write a new folder of UTF-8 JSON Lines, with explicit nulls and non-ASCII characters unescaped.
 
-    An array per run would put a whole run in one task. Lines that carry their place can be written and read
-    by any number.
+    An array per run would put a whole run in one task. Lines that carry their place can be written by any number.
     """
     rows.write.json(path, ignoreNullFields=False)
 
@@ -24,38 +37,113 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).json(path, mode="FAILFAST")
 
 
-def read_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.json`` files of a folder as rows of ``RAW_FILES`` with a ``file_name``, whose hash is the ``file_id``."""
-    scan = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.json")
-    listed = files.scanned_files(scan).withColumn("modificationTime", F.lit(None).cast("timestamp"))
-    return _with_empty_files(_as_raw_files(scan, F.col("_metadata.file_path")), listed)
+def read_elements(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The elements of the JSON files at ``paths``: ``file_name``, ``written_at``, ``status``, ``pos`` and ``content``.
 
+    A file that begins with a bracket is one array, indented or not. Any other holds values that each begin on a new
+    line. A sound file has the status ok and a row per element, with its place from 1 and its JSON text. Nothing is
+    salvaged from any other file. It has one row, without place or text, whose status is
 
-def stream_snapshot_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like ``read_snapshot_folder``, as a stream of arriving files. Pass its micro-batches to ``whole_batch``."""
-    limit = micro_batch_limit(files_per_batch)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    return _as_raw_files(reader.load(folder, pathGlobFilter="*.json", **limit), F.col("_metadata.file_path"))
+    * empty: nothing but white space;
+    * malformed: cut off, or not standard JSON anywhere;
+    * no_records: an array without elements;
+    * not_array: a single value that is no record, such as a server's error message;
+    * record_too_large: see ``record_files.MAX_RECORD_BYTES``.
+    """
+    scanned = scan_records(spark, paths, _JSON, pathGlobFilter=FILE_PATTERN)
+    records = scanned.records.withColumn("text", F.make_valid_utf8("text"))
+    since_epoch = F.unix_micros("modified_at") * F.expr("INTERVAL 1 MICROSECOND")
+    judged = scanned.files.join(_findings(records), "file_path", "left").select(
+        "file_path",
+        files.name_in("file_path").alias("file_name"),
+        (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("written_at"),
+        _status().alias("status"),
+        "first_number",
+    )
+    judged, described = materialize(judged), ["file_name", "written_at", "status"]
+    sound = judged.where(F.col("status") == OK)
+    placed = skew_join(records.where(_is_filled()), sound, ["file_path"], row_key=["number"])
+    place = F.col("number") - F.col("first_number") + 1
+    elements = placed.select(*described, place.alias("pos"), F.col("text").alias("content"))
+    return elements.unionByName(judged.where(F.col("status") != OK).select(*described), allowMissingColumns=True)
 
 
-def whole_batch(batch: DataFrame, number: int, checkpoint: str) -> DataFrame:
-    """A micro-batch of ``stream_snapshot_folder`` with all the files that the stream's own log lists for it."""
-    log = batch.sparkSession.read.schema("path string, timestamp long, batchId long")
-    listed = log.json(f"{checkpoint}/sources/0/{{{number},{number}.compact}}").where(F.col("batchId") == number)
-    return _with_empty_files(batch, listed.withColumn("modificationTime", F.timestamp_millis("timestamp")))
+def read_snapshot_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The rows of ``read_elements`` with the ``file_id`` of their snapshot, as the jobs on snapshots take them.
 
+    A file is a snapshot, whose id is the hash of its name. The lines that the scrape job writes are an exception: each
+    run is a snapshot, in whichever files its lines are. Its id is the ``run_id``, and its name the time of scraping.
+    """
+    run_id, pos, written_at = (F.regexp_extract("content", _RUN_LINE_START, group) for group in (1, 2, 3))
+    elements = read_elements(spark, paths).withColumn("run_id", run_id.try_cast("long"))
+    of_run = F.isnotnull("run_id")
+    return elements.select(
+        F.coalesce("run_id", F.xxhash64("file_name")).alias("file_id"),
+        F.when(of_run, written_at).otherwise(F.col("file_name")).alias("file_name"),
+        F.coalesce(F.when(of_run, written_at.try_cast("timestamp_ntz")), "written_at").alias("written_at"),
+        "status",
+        F.when(of_run, pos.try_cast("long")).otherwise(F.col("pos")).cast("int").alias("pos"),
+        F.when(of_run, F.regexp_replace("content", _RUN_LINE_START, "{")).otherwise(F.col("content")).alias("content"),
+    )
 
-def _with_empty_files(filled: DataFrame, listed: DataFrame) -> DataFrame:
-    """A scan skips files without a byte, but they too must be reported."""
-    everything = _as_raw_files(listed.withColumn("content", F.lit("")), F.col("path"))
-    return filled.unionByName(everything.join(filled.select("file_name"), "file_name", "left_anti"))
 
+def _settle(blocks: DataFrame, earlier: WindowSpec) -> DataFrame:
+    """The quotes before a block choose its reading, and the readings before it give its depth."""
+    quotes_before = F.col("quotes_before")
+    blocks = blocks.withColumn("quotes_before", or_zero(F.sum("survey.quotes").over(earlier)))
+    blocks = blocks.withColumn("reading", F.col("survey.readings")[quotes_before % 2])
+    whole_file = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    state = F.struct(
+        (quotes_before % 2 == 1).alias("in_string"),
+        or_zero(F.sum("reading.depth_change").over(earlier)).alias("depth"),
+        F.first("survey.first_byte", ignorenulls=True).over(whole_file).eqNullSafe(ord("[")).alias("is_array"),
+    )
+    shallowest = F.when(F.col("state.is_array"), F.col("reading.as_array")).otherwise(F.col("reading.as_lines"))
+    level = F.col("state.depth") + shallowest["level"]
+    ends_in_string = (quotes_before + F.col("survey.quotes")) % 2 == 1
+    ends_nested = F.col("state.depth") + F.col("reading.depth_change") + F.col("overhang") != 0
+    return blocks.withColumn("state", state).withColumns(
+        {
+            "cuts": F.when(level == 0, shallowest["cuts"]).otherwise(0),
+            "is_unbalanced": (level < 0) | F.col("is_last") & (ends_in_string | ends_nested),
+        }
+    )
 
-def _as_raw_files(scan: DataFrame, uri: Column) -> DataFrame:
-    since_epoch = F.unix_micros("modificationTime") * F.expr("INTERVAL 1 MICROSECOND")
-    return scan.select(
-        F.xxhash64(files.name_in(uri)).alias("file_id"),
-        (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("written_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-        files.name_in(uri).alias("file_name"),
+
+_JSON = Syntax("}", record_cuts.survey_json, record_cuts.JSON_SURVEY, _settle, record_cuts.json_cuts)
+
+
+def _is_filled() -> Column:
+    return F.col("text").rlike(r"[^ \t\r\n]")
+
+
+def _findings(records: DataFrame) -> DataFrame:
+    """All that decides whether a file is sound, as an aggregate of its records."""
+    end, filled = F.col("end"), F.col("filled")
+    in_array = F.coalesce(end.isin(",", "]"), F.lit(False))
+    return records.withColumn("filled", _is_filled()).groupBy("file_path").agg(
+        F.count_if(end == "[").alias("arrays"),
+        F.count_if(end == "]").alias("closed"),
+        F.count_if(in_array).alias("slots"),
+        F.count_if(filled).alias("values"),
+        F.count_if(filled & ~in_array).alias("outside"),
+        F.count_if(filled & ~is_one_value(F.col("text"))).alias("invalid"),
+        F.count_if((F.col("number") < 2) & F.col("text").rlike(_RECORD_START)).alias("leading_records"),
+        F.min(F.when(filled, F.col("number"))).alias("first_number"),
     )
+
+
+def _status() -> Column:
+    arrays, slots, values = F.col("arrays"), F.col("slots"), F.col("values")
+    is_one_array = (arrays == 1) & (F.col("closed") == 1) & (F.col("outside") == 0)
+    cases = [
+        (F.col("fault") == CUT_OFF, "malformed"),
+        (F.isnotnull("fault"), F.col("fault")),
+        (F.col("invalid") > 0, "malformed"),
+        (is_one_array & (slots == values), OK),
+        (is_one_array & (slots == 1), "no_records"),
+        (arrays > 0, "malformed"),
+        (or_zero(values) == 0, "empty"),
+        ((values == 1) & (F.col("leading_records") == 0), "not_array"),
+    ]
+    return first_that_applies(cases, OK)

@@ -30,10 +30,15 @@ def micro_batch_limit(files_per_batch: int | None) -> dict[str, int]:
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a Parquet file, or a folder that keeps receiving them, as a stream; oldest file first."""
+    """A Parquet file or folder as a stream, oldest file first. It suits results that no order of rows can change."""
+    return open_parquet_stream(spark, path, schema, **micro_batch_limit(files_per_batch))
+
+
+def open_parquet_stream(spark: SparkSession, path: str, schema: StructType, **options: int) -> DataFrame:
+    """Read a Parquet file, or a folder that keeps receiving them, as a stream."""
     if not files.exists(spark, path):
         raise FileNotFoundError(path)
-    reader = spark.readStream.schema(schema).options(**micro_batch_limit(files_per_batch))
+    reader = spark.readStream.schema(schema).options(**options)
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")
@@ -65,6 +70,11 @@ def fingerprint(rows: DataFrame) -> str:
     return f"{count}x{int(total or 0) % 2**64:016x}"
 
 
-def checksum(names: Sequence[str]) -> Column:
-    """An aggregate of these columns in any row order. The hash skips nulls, so it is also told where they are."""
-    return F.sum(F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(38,0)"))
+def row_hash(names: Sequence[str]) -> Column:
+    """A hash of these columns. Spark's hash skips nulls, so it is also told where they are."""
+    return F.xxhash64(*names, *map(F.isnull, names))
+
+
+def checksum(names: Sequence[str], counts: Column | bool = True) -> Column:
+    """An aggregate of these columns over the rows that ``counts`` holds for, in any order; null without any."""
+    return F.sum(F.when(F.lit(counts), row_hash(names)).cast("decimal(38,0)"))

@@ -1,16 +1,15 @@
 """Streams that add to the lead table, the archive or a list of new articles.
 
 A URL must never be forgotten, so no watermark could bound Spark's own deduplication state. The written
-tables are the state instead: each micro-batch is compared with them.
+tables are the state instead: each step of the arriving rows is compared with them.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dealsift import schemas
+from dealsift.functions.dates import whole_seconds
 from dealsift.operators import snapshots
 from dealsift.operators.archive import accepted_records, merged_documents
 from dealsift.operators.cards import PAGE_COLUMNS, served_pages, split_cards
@@ -21,11 +20,10 @@ from dealsift.plans.load import append_batches
 from dealsift.plans.score import load_model
 from dealsift.scaling.barriers import keep_where
 from dealsift.scaling.skew import first_per_key, not_in_table
-from dealsift.sources.json_files import whole_batch
 from dealsift.sources.scratch import materialize, temporary_results
 from dealsift.sources.stores import Store
 from dealsift.sources.versions import QUARANTINE, VIOLATIONS, KeyedTable, Table
-from dealsift.streaming.runner import start_stream
+from dealsift.streaming.arrivals import Arrivals, SnapshotArrivals
 
 ARTICLE = schemas.combine(
     schemas.columns(fetch_id=schemas.LONG, card_pos=schemas.INT, fetched_at=schemas.TIME), schemas.RAW_RECORD
@@ -34,15 +32,17 @@ ARTICLE = schemas.combine(
 # Which of two leads came first: by the number of its file or, for files from a folder, by time and name.
 BY_FILE_ID = ("file_id", "pos")
 BY_FILE_TIME = ("scraped_at", "file_name", "file_id", "pos")
+# A run that is scraped again has the same id, but is another snapshot.
+SNAPSHOT = schemas.columns(file_id=schemas.LONG, scraped_at=schemas.TIME)
 
 
-def ingest_leads(files: DataFrame, store: Store, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def ingest_leads(files: Arrivals, store: Store, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Clean arriving snapshot files, score them with the saved model, insert new leads and update the archive.
 
     A file with a value that is too long reaches neither store. Raises ``ModelError`` without a usable model.
     """
     scorer = load_model(store.models)
-    order = BY_FILE_TIME if "file_name" in files.columns else BY_FILE_ID
+    order = BY_FILE_TIME if isinstance(files, SnapshotArrivals) else BY_FILE_ID
 
     @temporary_results()
     def ingest(batch: DataFrame, label: str) -> None:
@@ -52,15 +52,16 @@ def ingest_leads(files: DataFrame, store: Store, checkpoint: str, interval: str
         load = store.leads.find(label)
         if load is None:
             scored = materialize(scorer.score(clean_files(elements)).select(*schemas.FILE_LEAD.names, "file_name"))
-            load = append_batches(scored, store.leads, ["file_id"], order, label)
-        violations = load.read(VIOLATIONS, schemas.FILE_PLACE)
-        _merge_elements(accepted_batches(elements, violations, ["file_id"], ["pos"]), store.archive, label)
+            load = append_batches(scored, store.leads, SNAPSHOT.names, order, label)
+        dated = elements.withColumn("scraped_at", whole_seconds(F.col("written_at")))
+        accepted = accepted_batches(dated, load.read(VIOLATIONS, SNAPSHOT), SNAPSHOT.names, ["pos"])
+        _merge_elements(accepted, store.archive, label)
 
-    return _start_on_snapshots(files, ingest, checkpoint, interval)
+    return files.start(ingest, checkpoint, interval)
 
 
 def upsert_archive(
-    files: DataFrame, archive: KeyedTable, checkpoint: str, interval: str | None = None
+    files: Arrivals, archive: KeyedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Merge arriving snapshot files into the archive. A late file fills gaps but overwrites nothing newer."""
 
@@ -69,7 +70,7 @@ def upsert_archive(
         if not archive.find(label):
             _merge_elements(materialize(snapshots.split_snapshots(batch)), archive, label)
 
-    return _start_on_snapshots(files, merge, checkpoint, interval)
+    return files.start(merge, checkpoint, interval)
 
 
 def article_table(spark: SparkSession, root: str) -> Table:
@@ -78,27 +79,20 @@ def article_table(spark: SparkSession, root: str) -> Table:
 
 
 def emit_new_articles(
-    pages: DataFrame, leads: DataFrame, articles: Table, checkpoint: str, interval: str | None = None
+    pages: Arrivals, leads: DataFrame, articles: Table, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the first record of each article on the arriving pages that neither table has yet."""
-    records = extract_records(split_cards(served_pages(pages), [*PAGE_COLUMNS, "fetched_at"]))
-    linked = keep_where(records, F.col("article_url") != F.col("base_url")).select(*ARTICLE.names)
 
     @temporary_results()
     def append(batch: DataFrame, label: str) -> None:
         if not articles.find(label):
-            firsts = materialize(first_per_key(batch, ["article_url"], ["fetch_id", "card_pos"]))
+            records = extract_records(split_cards(served_pages(batch), [*PAGE_COLUMNS, "fetched_at"]))
+            linked = keep_where(records, F.col("article_url") != F.col("base_url")).select(*ARTICLE.names)
+            firsts = materialize(first_per_key(linked, ["article_url"], ["fetch_id", "card_pos"]))
             known = leads.select("article_url").unionByName(articles.read().select("article_url"))
             articles.append(not_in_table(firsts, known, "article_url"), label)
 
-    return start_stream(linked, append, checkpoint, interval)
-
-
-def _start_on_snapshots(
-    files: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str, interval: str | None
-) -> StreamingQuery:
-    complete = whole_batch if "file_name" in files.columns else None
-    return start_stream(files, handle, checkpoint, interval, complete=complete)
+    return pages.start(append, checkpoint, interval)
 
 
 def _merge_elements(elements: DataFrame, archive: KeyedTable, label: str) -> None:

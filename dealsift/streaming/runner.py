@@ -20,9 +20,8 @@ def start_stream(
     checkpoint: str,
     interval: str | None = None,
     output_mode: str = "append",
-    complete: Callable[[DataFrame, int, str], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Call ``handle(batch, label)`` for each micro-batch, after ``complete(batch, number, checkpoint)`` if given.
+    """Call ``handle(batch, label)`` for each micro-batch.
 
     With an ``interval`` such as '1 minute' the stream runs until it is stopped. Without one it handles what has
     arrived and ends, which suits a scheduled job.
@@ -30,13 +29,18 @@ def start_stream(
 
     def labelled(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(complete(batch, number, checkpoint) if complete else batch, f"{LABEL_PREFIX}{stream_id}-{number}")
+        handle(batch, f"{LABEL_PREFIX}{stream_id}-{number}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(labelled).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint).start()
 
 
+def batch_number(label: str) -> int:
+    """The number of the micro-batch that ``start_stream`` gave this label."""
+    return int(label.rpartition("-")[2])
+
+
 def keep_table_current(
     aggregate: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:

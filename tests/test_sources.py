@@ -12,7 +12,7 @@ import pytest
 from dealsift import schemas
 from dealsift.functions.leads import list_order
 from dealsift.operators import snapshots
-from dealsift.plans import load, serve
+from dealsift.plans import imports, serve
 from dealsift.queries.workspace import RUN_TIME
 from dealsift.session import session_settings
 from dealsift.sources import csv_files, files, inputs, scratch, versions
@@ -77,7 +77,7 @@ def test_each_csv_file_is_read_by_its_own_header_or_quarantined_alone(spark, tmp
         "empty": b"",
         "not_utf8": b"id\n\xff\xfe\n",
         "no_known_columns": b"a,b\n1,2\n",
-        "unclosed_quote": b'id,city\ne,Pune\nf,"cut',
+        "cut_off": b'id,city\ne,Pune\nf,"cut',
         "too_many_fields": b"id,city\ng,Pune,more\n",
     }
     inbox, output = tmp_path / "inbox", VersionedFolder(spark, tmp_path / "output")
@@ -85,7 +85,7 @@ def test_each_csv_file_is_read_by_its_own_header_or_quarantined_alone(spark, tmp
     for name, content in (good | {f"{reason}.csv": content for reason, content in bad.items()}).items():
         (inbox / name).write_bytes(content)
 
-    imported = load.import_lead_csv(str(inbox), output, RUN_TIME)
+    imported = imports.import_lead_csv(str(inbox), output, RUN_TIME)
     expected = [("a", 5, 7, None, 14), ("b", None, None, ' N/A, "or" \\\nso ', 14)]
     expected += [("c", None, None, None, 14), ("d", None, None, None, 15)]
     assert_same_rows(imported.select("id", "line_id", "days_since_funding", "city", "absent_columns"), expected)

@@ -3,7 +3,9 @@
 import json
 import os
 import random
+from dataclasses import replace
 from statistics import mean
+from unittest.mock import patch
 
 import pytest
 
@@ -13,11 +15,11 @@ from dealsift.operators.labels import rule_labels
 from dealsift.operators.scorer import ModelError
 from dealsift.plans.score import train_or_reuse
 from dealsift.queries import streams, streams_sql
-from dealsift.sources.json_files import stream_snapshot_folder
 from dealsift.sources.stores import Store
 from dealsift.sources.tables import read_table, stream_parquet, table_path
 from dealsift.sources.versions import MAX_VERSIONS, QUARANTINE
 from dealsift.streaming import ingest, monitors
+from dealsift.streaming.arrivals import ParquetArrivals, SnapshotArrivals
 from dealsift.streaming.runner import start_stream
 from tests import tree_scraper
 from tests.awkward_tables import BROKEN_FILES
@@ -26,7 +28,7 @@ from tests.support import assert_equals_sql, assert_same_rows, stop_before_commi
 BATCHES = 50
 
 
-def deliver_in_three_parts(spark, folder, name, tmp_path, start, crashing_table, in_order=False):
+def deliver_in_three_parts(spark, folder, name, tmp_path, start, crashing_table, in_order=False, read=ParquetArrivals):
     """Run a stream on each third of a table as it arrives. The second run crashes and is replayed by the third."""
     schema = schemas.INPUT_TABLES[name]
     rows = sorted(table_rows(folder, name), key=lambda row: row[schema.names[0]])
@@ -37,13 +39,25 @@ def deliver_in_three_parts(spark, folder, name, tmp_path, start, crashing_table,
         part = tmp_path / "inbox" / f"{number}.parquet"
         write_parquet(part, schema, rows[number * third : (number + 1) * third])
         os.utime(part, (1000 + number, 1000 + number))
-        stream = stream_parquet(spark, str(part.parent), schema, files_per_batch=1)
+        stream = read(spark, str(part.parent), schema, 1)
         if number == 1:
             with stop_before_commit(crashing_table):
                 start(stream, str(tmp_path / "checkpoint")).awaitTermination()
         else:
             start(stream, str(tmp_path / "checkpoint")).awaitTermination()
-    return stream_parquet(spark, str(tmp_path / "inbox"), schema)
+    return read(spark, str(tmp_path / "inbox"), schema)
+
+
+def backlog_in_reverse(spark, folder, name, tmp_path, files_per_step):
+    """A table as three files, of which the one with the last ids is the oldest and the other two interleave."""
+    schema = schemas.INPUT_TABLES[name]
+    rows = sorted(table_rows(folder, name), key=lambda row: row[schema.names[0]])
+    early, late = rows[: len(rows) // 3], rows[len(rows) // 3 :]
+    for number, part in enumerate([late, early[1::2], early[::2]]):
+        file = tmp_path / "inbox" / f"part [{number}] 100%.parquet"
+        write_parquet(file, schema, part)
+        os.utime(file, (1000 + number, 1000 + number))
+    return ParquetArrivals(spark, str(tmp_path / "inbox"), schema, files_per_step)
 
 
 def new_articles(folder):
@@ -71,7 +85,11 @@ def store(spark, awkward_tables, tmp_path):
 )
 def test_monitors_survive_cuts_and_a_crash(spark, awkward_tables, as_on_a_cluster, tmp_path, monitor, name, statement):
     table = monitor.table(spark, str(tmp_path / "table"))
-    deliver_in_three_parts(spark, awkward_tables, name, tmp_path, lambda s, at: monitor.start(s, table, at), table)
+
+    def start(stream, checkpoint):
+        return monitor.start(stream, table, checkpoint)
+
+    deliver_in_three_parts(spark, awkward_tables, name, tmp_path, start, table, read=stream_parquet)
     assert_equals_sql(table.read(), awkward_tables, statement)
 
 
@@ -122,7 +140,7 @@ def test_a_long_stream_of_json_files_reads_few_versions_and_misses_no_file(spark
         return current()
 
     monkeypatch.setattr(archive, "current", counted)
-    arriving = stream_snapshot_folder(spark, str(inbox), files_per_batch=2)
+    arriving = SnapshotArrivals(spark, str(inbox), files_per_step=2)
     ingest.upsert_archive(arriving, archive, str(tmp_path / "checkpoint")).awaitTermination()
     last_by_time_and_name = {f"u{number // 2 % 3}": number for number in range(2 * BATCHES) if number % 7}
     assert {row.article_url: json.loads(row.doc)["n"] for row in archive.read().collect()} == last_by_time_and_name
@@ -146,6 +164,47 @@ def test_each_new_article_is_emitted_once(spark, awkward_tables, tmp_path):
     assert_same_rows(articles.read(), new_articles(awkward_tables))
 
 
+def test_ids_decide_the_first_article_whatever_the_file_times_cuts_and_stops(spark, awkward_tables, tmp_path):
+    articles, leads = ingest.article_table(spark, tmp_path / "table"), read_table(spark, awkward_tables, "stored_leads")
+    pages = backlog_in_reverse(spark, awkward_tables, "fetched_pages", tmp_path, 1)
+    append, checkpoint = articles.append, str(tmp_path / "checkpoint")
+
+    def append_and_crash(*arguments):
+        append(*arguments)
+        raise OSError("crashed after the first step")
+
+    with patch.object(articles, "append", append_and_crash), pytest.raises(Exception, match="after the first step"):
+        ingest.emit_new_articles(pages, leads, articles, checkpoint).awaitTermination()
+    ingest.emit_new_articles(replace(pages, files_per_step=None), leads, articles, checkpoint).awaitTermination()
+    assert len(list(articles.history())) == 3
+    assert_same_rows(articles.read(), new_articles(awkward_tables))
+
+
+def test_ids_decide_the_first_lead_whatever_the_file_times(spark, awkward_tables, store, tmp_path, monkeypatch):
+    files = backlog_in_reverse(spark, awkward_tables, "raw_files", tmp_path, None)
+    backlog_bytes = sum(file.stat().st_size for file in (tmp_path / "inbox").iterdir())
+    monkeypatch.setattr("dealsift.sources.tables.MICRO_BATCH_BYTES", backlog_bytes // 3 + 1)
+    train_or_reuse(store.leads.read(), store.models, evaluate=False)
+    ingest.ingest_leads(files, store, str(tmp_path / "checkpoint")).awaitTermination()
+    inserted = store.leads.appended(schemas.FILE_LEAD).drop("lead_score", "lead_priority")
+    assert len(list(store.leads.history())) == 1 + 3
+    assert_equals_sql(inserted, awkward_tables, streams_sql.INGESTED_LEADS)
+
+
+def test_a_scraped_run_stays_whole_although_its_lines_are_in_several_files(spark, tmp_path):
+    inbox, steps = tmp_path / "inbox", []
+    inbox.mkdir()
+    for pos in (1, 2):
+        lines = [{"run_id": run_id, "pos": pos, "written_at": "2026-04-25T18:30:00", "city": None} for run_id in (8, 7)]
+        (inbox / f"part-{pos}.json").write_text("\n".join(json.dumps(line, separators=",:") for line in lines))
+
+    def note(elements, label):
+        steps.append(sorted((row.file_id, row.pos) for row in elements.collect()))
+
+    SnapshotArrivals(spark, str(inbox), 1).start(note, str(tmp_path / "checkpoint"), None).awaitTermination()
+    assert steps == [[(7, 1), (7, 2)], [(8, 1), (8, 2)]]
+
+
 def test_new_articles_of_a_whole_table(spark, any_tables):
     assert_same_rows(streams.stream_new_articles(spark, any_tables), new_articles(any_tables))
 
