@@ -24,13 +24,15 @@ def served_pages(pages: DataFrame) -> DataFrame:
 
 
 def split_cards(
-    pages: DataFrame, keep: Sequence[str] = PAGE_COLUMNS, articles_only: Column | bool = False
+    pages: DataFrame, keep: Sequence[str] = PAGE_COLUMNS, articles_only: Column | bool = False, outer: bool = False
 ) -> DataFrame:
     """One row per card: the page's ``keep`` columns, ``card_pos`` from 1, and ``markup.CARD_COLUMNS``.
 
-    Where ``articles_only`` holds, a page without article elements has no cards. Works on streams too.
+    Where ``articles_only`` holds, a page without article elements has no cards. With ``outer``, a page without cards
+    gives one row of nulls instead of none. Works on streams too.
     """
     names = [*keep, "card_pos", *markup.CARD_COLUMNS]
+    no_card = [None] * (1 + len(markup.CARD_COLUMNS))
 
     def as_batch(source: pa.RecordBatch, cards: list[tuple]) -> pa.RecordBatch:
         page_rows, positions, *texts = zip(*cards)
@@ -42,6 +44,7 @@ def split_cards(
         for batch in batches:
             cards, characters = [], 0
             for row, (html, only) in enumerate(zip(batch["html"], batch["articles_only"])):
+                position = 0
                 for position, card in enumerate(markup.read_cards(html.as_py(), only.as_py()), 1):
                     cards.append((row, position, *card))
                     characters += len(card[0])
@@ -49,6 +52,8 @@ def split_cards(
                     if characters > MAX_BATCH_CHARACTERS:
                         yield as_batch(batch, cards)
                         cards, characters = [], 0
+                if outer and not position:
+                    cards.append((row, *no_card))
             if cards:
                 yield as_batch(batch, cards)
 

@@ -43,22 +43,22 @@ def in_roles(pages: DataFrame, roles: Sequence[str]) -> DataFrame:
     return pages.where(F.col("crawl_role").isin(*roles))
 
 
-def pages_to_parse(pages: DataFrame) -> DataFrame:
-    """The served and rendered pages, without those that the statuses alone rule out for every snapshot.
+def mark_pages_to_parse(pages: DataFrame) -> DataFrame:
+    """Add ``to_parse``: whether a page was served or rendered, and the statuses alone do not rule it out.
 
-    Those are the pages after a block, all of a blocked primary crawl, and the site crawls of a run that went on in a
-    browser. If the runs concerned are too many to broadcast they are parsed after all, which costs less than
+    They rule out the pages after a block, all of a blocked primary crawl, and the site crawls of a run that went on in
+    a browser. If the runs concerned are too many to broadcast they are parsed after all, which costs less than
     shuffling the HTML of all pages.
     """
     role, place = F.col("crawl_role"), F.struct(*PAGE_ORDER)
-    readable = pages.where((role == BROWSER) | is_served())
+    readable = (role == BROWSER) | role.isin(*SITE_ROLES) & is_served()
     setbacks = pages.where((role == BROWSER) | is_block()).select(*CRAWL, *PAGE_ORDER)
     if not fits_broadcast(setbacks):
-        return readable
+        return pages.withColumn("to_parse", readable)
     runs = setbacks.groupBy("run_id").agg(*[F.min(F.when(role == name, place)).alias(name) for name in ALL_ROLES])
     unblocked = F.when(role == PRIMARY, F.isnull(PRIMARY)).otherwise(F.isnull(FALLBACK) | (place < F.col(FALLBACK)))
     counts = (role == BROWSER) | (F.isnull(BROWSER) & unblocked)
-    return readable.join(F.broadcast(runs), "run_id", "left").where(counts).drop(*ALL_ROLES)
+    return pages.join(F.broadcast(runs), "run_id", "left").withColumn("to_parse", readable & counts).drop(*ALL_ROLES)
 
 
 def page_log(pages: DataFrame, records: DataFrame) -> DataFrame:

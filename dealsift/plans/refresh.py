@@ -1,4 +1,4 @@
-"""The whole daily refresh: extract, clean, train, score, insert and archive."""
+"""The whole daily refresh: extract, clean, train, score, insert and archive, for the runs that need it."""
 
 import logging
 from datetime import datetime
@@ -13,39 +13,105 @@ from dealsift.operators import crawls
 from dealsift.operators.archive import merged_documents
 from dealsift.operators.cleaning import cleaning_report
 from dealsift.operators.loading import accepted_batches, length_violations
-from dealsift.operators.scorer import LeadScorer
+from dealsift.operators.scorer import LeadScorer, ModelError
+from dealsift.plans import manifest
 from dealsift.plans.clean import clean_runs
 from dealsift.plans.load import append_batches, upsert_raw_archive
 from dealsift.plans.score import train_or_reuse
 from dealsift.plans.scrape import RECORDS, write_snapshots
 from dealsift.scaling.concurrency import side_by_side
 from dealsift.sources.inputs import snapshot_files
-from dealsift.sources.scratch import materialize
+from dealsift.sources.scratch import materialize, temporary_results
 from dealsift.sources.stores import Store
-from dealsift.sources.tables import fingerprint
-from dealsift.sources.versions import REPORT, ROWS, Version
+from dealsift.sources.tables import conform_schema, empty_table, fingerprint
+from dealsift.sources.versions import APPEND, REPORT, ROWS, Version
 
 BATCH, ORDER = ("run_id",), ("run_id", "pos")
+CALL_PREFIX = "refresh-"
+RUN_REPORT = schemas.columns(run_id=schemas.LONG, state=schemas.TEXT, **dict.fromkeys(schemas.RUN_COUNTS, schemas.LONG))
 
 log = logging.getLogger(__name__)
 
 
+def refresh_runs(pages: DataFrame, store: Store, run_time: datetime) -> Version:
+    """Run all stages on the runs of a fetch log that are new or changed, and return this call's manifest version.
+
+    Such a run is taken whole, and leads that it inserted earlier stay. Without one, only the manifest is written.
+
+    Each stage commits under a label made from the call's number and the digests of those runs, and the manifest comes
+    last. A failed stage raises and so stops the later ones, and calling again goes on at that stage. If the log has
+    grown in between, a call that had got as far as its scores is finished first. The crawl, cleaning and load counts
+    are the reports of the versions in ``store.snapshots``, ``store.scored`` and ``store.leads``.
+    """
+    with temporary_results():
+        resumed, stopped = None, _stopped_call(store)
+        if stopped and store.scored.find(stopped.label):
+            resumed, stopped = _finish_call(stopped, store, run_time), None
+
+        call = _next_call(store)
+        log.info("%s: looking for new and changed runs", call)
+        scan = manifest.scan_log(pages, store, _last_call(store), parse=stopped is None)
+        if scan.open_digest is None:
+            nothing_done = scan.runs.withColumns(dict.fromkeys(("snapshot", *schemas.RUN_COUNTS), F.lit(0)))
+            return resumed or _record_call(nothing_done, scan.files, store, call)
+        label = f"{call}-{scan.open_digest}"
+        scraped = store.snapshots.find(label) or manifest.write_open_snapshots(pages, scan, store, run_time, label)
+        return _finish_call(scraped, store, run_time)
+
+
+def refresh_report(call: Version, store: Store) -> DataFrame:
+    """Per run that a call saw: ``call_no``, its state and its counts, and the sizes that both stores have now."""
+    sizes = {"table_rows": store.leads.read(), "archive_urls": store.archive.read()}
+    report = call.read(REPORT, RUN_REPORT).select(F.lit(_number_of(call)).alias("call_no"), "*")
+    return report.withColumns({name: rows.agg(F.count("*")).scalar() for name, rows in sizes.items()})
+
+
 def daily_refresh(pages: DataFrame, store: Store, run_time: datetime) -> DataFrame:
-    """Run all stages on a fetch log, and return the inserted leads with their ``run_id`` and ``pos``.
+    """Call ``refresh_runs``, and return the leads that it inserted with their ``run_id`` and ``pos``.
 
-    Each stage commits under a label made from the fetch log, bodies included. A failed stage raises and so stops the
-    later ones, and running again with the same log goes on at that stage. The crawl, cleaning and load counts are
-    the reports of the versions in ``store.snapshots``, ``store.scored`` and ``store.leads``.
+    Raises ``ModelError`` if the store has no model and the log gives too few leads to train one.
     """
-    label = f"refresh-{fingerprint(pages)}"
-    if not store.archive.find(label):
-        log.info("%s: extracting", label)
-        scraped = store.snapshots.find(label) or write_snapshots(
-            pages, store.snapshots, run_time, crawls.ALL_ROLES, label, with_table=True
-        )
-        records = scraped.read(ROWS, schemas.RUN_RECORD)
+    if loaded := store.leads.find(refresh_runs(pages, store, run_time).label):
+        return loaded.read(ROWS, schemas.RUN_LEAD)
+    if store.models.is_empty():
+        raise ModelError(f"The log has no runs to train on, and no model is saved in {store.models.root}.")
+    return empty_table(store.spark, schemas.RUN_LEAD)
+
+
+def archive_crawls(pages: DataFrame, store: Store, run_time: datetime) -> Version:
+    """Write each run's snapshot, and merge those very files into the archive, without cleaning or scoring.
+
+    The version's report has a row per run, whose ``with_url`` is its number of accepted records.
+    """
+    label = f"crawls-{fingerprint(pages)}"
+    scraped = store.snapshots.find(label) or write_snapshots(pages, store.snapshots, run_time, crawls.ALL_ROLES, label)
+    return upsert_raw_archive(snapshot_files(store.spark, scraped.path(RECORDS)), store.archive, run_time)
 
+
+def _last_call(store: Store) -> Version | None:
+    return next((version for version in store.runs.history() if version.mode == APPEND), None)
+
+
+def _number_of(call: Version) -> int:
+    return int(call.label.split("-")[1])
+
+
+def _next_call(store: Store) -> str:
+    last = _last_call(store)
+    return f"{CALL_PREFIX}{_number_of(last) + 1 if last else 1}"
+
+
+def _stopped_call(store: Store) -> Version | None:
+    """The snapshots of a call that was begun but not recorded."""
+    begun = next((v for v in store.snapshots.history() if (v.label or "").startswith(CALL_PREFIX)), None)
+    return begun if begun and begun.label.startswith(f"{_next_call(store)}-") else None
+
+
+def _finish_call(scraped: Version, store: Store, run_time: datetime) -> Version:
+    label = scraped.label
+    if not store.archive.find(label):
         log.info("%s: cleaning, scoring and loading", label)
+        records = scraped.read(ROWS, schemas.RUN_RECORD)
         cleaned = materialize(clean_runs(records, run_time))
         # The merge needs no score and is worked out meanwhile, but it is committed only after the leads.
         _, changed = side_by_side(
@@ -53,20 +119,22 @@ def daily_refresh(pages: DataFrame, store: Store, run_time: datetime) -> DataFra
             lambda: _score_and_load(cleaned, store, label),
             lambda: materialize(_merged_documents(records, cleaned, store, run_time)),
         )
-
         log.info("%s: archiving", label)
         store.archive.upsert(changed, label)
-    return store.leads.find(label).read(ROWS, schemas.RUN_LEAD)
 
+    def counts(version: Version, *names: str) -> DataFrame:
+        return version.read(REPORT, schemas.columns(**dict.fromkeys(("run_id", *names), schemas.LONG)))
 
-def archive_crawls(pages: DataFrame, store: Store, run_time: datetime) -> Version:
-    """Write each run's snapshot, and merge those very files into the archive, without cleaning or scoring.
+    loads = counts(store.leads.find(label), "rows_in", "rejected", "inserted", "skipped")
+    runs = scraped.read(manifest.RUNS, manifest.RUN_STATE).join(counts(scraped, "records"), "run_id", "left")
+    runs = runs.join(loads.withColumnRenamed("rows_in", "cleaned"), "run_id", "left").fillna(0, schemas.RUN_COUNTS)
+    files = scraped.read(manifest.FILES, manifest.FILE_SHARE)
+    return _record_call(runs.withColumn("snapshot", F.lit(scraped.number)), files, store, label)
 
-    The version's report has a row per run, whose ``with_url`` is its number of accepted records.
-    """
-    label = f"crawls-{fingerprint(pages)}"
-    scraped = store.snapshots.find(label) or write_snapshots(pages, store.snapshots, run_time, crawls.ALL_ROLES, label)
-    return upsert_raw_archive(snapshot_files(store.spark, scraped.path(RECORDS)), store.archive, run_time)
+
+def _record_call(runs: DataFrame, files: DataFrame, store: Store, label: str) -> Version:
+    finished = conform_schema(runs.where(F.col("state") != manifest.UNCHANGED), schemas.FINISHED_RUN)
+    return store.runs.upsert(finished, label, **{REPORT: conform_schema(runs, RUN_REPORT), manifest.FILES: files})
 
 
 def _score_and_load(cleaned: DataFrame, store: Store, label: str) -> None:

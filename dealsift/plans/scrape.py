@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealsift import schemas
 from dealsift.functions.dates import wall_clock
 from dealsift.operators import crawls
-from dealsift.operators.cards import split_cards
+from dealsift.operators.cards import PAGE_COLUMNS, split_cards
 from dealsift.operators.extraction import extract_records
 from dealsift.scaling.concurrency import side_by_side
 from dealsift.sources.json_files import read_json_lines, write_json_lines
@@ -26,18 +26,44 @@ def write_snapshots(
     roles: Sequence[str] = crawls.SITE_ROLES,
     label: str | None = None,
     legacy: bool = False,
-    with_table: bool = False,
 ) -> Version:
     """Extract the records of each run from its crawls of these ``roles``, and commit them with a report per run.
 
-    The HTML is parsed once, straight from the scan. Which pages count is then decided on the page log alone. Each
-    JSON line starts with its ``run_id``, its ``pos`` and ``run_time`` as ``written_at``, by which the loaders know
-    it. ``with_table`` commits the records as Parquet rows too, for later stages of the same job.
+    The HTML is parsed once, straight from the scan. Which pages count is then decided on the page log alone.
     """
     crawled = crawls.in_roles(pages, roles)
-    cards = split_cards(crawls.pages_to_parse(crawled), articles_only=F.col("crawl_role") == crawls.BROWSER)
-    records = materialize(extract_records(cards, legacy).drop("base_url"))
-    attempted = materialize(crawls.attempted_pages(crawled, crawls.page_log(crawled, records)))
+    return commit_snapshots(crawled, materialize(extract_pages(crawled, legacy=legacy)), output, run_time, label)
+
+
+def extract_pages(
+    pages: DataFrame, wanted: Column | bool = True, every_page_with: Sequence[str] = (), legacy: bool = False
+) -> DataFrame:
+    """The records on the ``wanted`` pages that can count for a snapshot, by ``fetch_id`` and ``card_pos``.
+
+    If ``every_page_with`` names columns, they are kept, and every other page gives one row without a ``card_pos``.
+    """
+    marked, is_parsed = crawls.mark_pages_to_parse(pages), F.col("to_parse") & F.lit(wanted)
+    chosen = marked.withColumn("html", F.when(is_parsed, F.col("html"))) if every_page_with else marked.where(is_parsed)
+    in_browser = F.col("crawl_role") == crawls.BROWSER
+    cards = split_cards(chosen, [*PAGE_COLUMNS, *every_page_with], in_browser, outer=bool(every_page_with))
+    return extract_records(cards, legacy).drop("base_url")
+
+
+def commit_snapshots(
+    pages: DataFrame,
+    records: DataFrame,
+    output: VersionedFolder,
+    run_time: datetime,
+    label: str | None,
+    with_table: bool = False,
+    **parts: DataFrame,
+) -> Version:
+    """Commit the snapshots of the runs in ``pages``, given their extracted ``records``, and any further ``parts``.
+
+    Each JSON line starts with its ``run_id``, its ``pos`` and ``run_time`` as ``written_at``, by which the loaders know
+    it. ``with_table`` commits the records as Parquet rows too, for later stages of the same job.
+    """
+    attempted = materialize(crawls.attempted_pages(pages, crawls.page_log(pages, records)))
     choices = crawls.select_source(crawls.crawl_summary(attempted))
 
     def write_records(version: Version) -> None:
@@ -47,7 +73,8 @@ def write_snapshots(
         write_json_lines(lines, version.path(RECORDS))
 
     with output.commit(label) as version:
-        side_by_side(output.spark, lambda: version.write(REPORT, choices), lambda: write_records(version))
+        parts[REPORT] = choices
+        side_by_side(output.spark, lambda: version.write_all(parts), lambda: write_records(version))
     return version
 
 

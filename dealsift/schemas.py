@@ -1,6 +1,7 @@
 """Declared schemas of every table that the library reads or keeps. Nothing is ever inferred."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
@@ -15,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+TEXTS = ArrayType(TEXT)
 INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()
@@ -117,6 +119,10 @@ FILE_LEAD = combine(FILE_PLACE, LEAD)
 FIELD_ORIGIN = columns(written_at=TIME, file_name=TEXT, file_id=LONG, pos=INT)
 ARCHIVE = combine(RAW_ARCHIVE, columns(origins=MapType(TEXT, FIELD_ORIGIN)))
 
+# A run that a refresh has finished: what its pages were, which version holds its snapshot, and what became of it.
+RUN_COUNTS = ("records", "cleaned", "rejected", "inserted", "skipped")
+FINISHED_RUN = columns(run_id=LONG, digest=TEXT, snapshot=INT, **dict.fromkeys(RUN_COUNTS, LONG))
+
 INPUT_TABLES = {
     "news_sites": NEWS_SITES,
     "fetched_pages": FETCHED_PAGES,

@@ -8,7 +8,7 @@ from dealsift.sources.versions import KeyedTable, Table, VersionedFolder
 
 
 class Store:
-    """The lead table, the raw archive, the saved models and the stages of each refresh.
+    """The lead table, the raw archive, the saved models, and the stages and the manifest of the refreshes.
 
     A table that is absent begins empty, or with the Parquet data at ``initial_leads`` or ``initial_archive``.
     """
@@ -20,6 +20,7 @@ class Store:
         self.root = str(root).rstrip("/")
         self.leads = Table(spark, f"{self.root}/leads", schemas.LEAD, storage_order)
         self.archive = KeyedTable(spark, f"{self.root}/archive", schemas.ARCHIVE, ["article_url"])
+        self.runs = KeyedTable(spark, f"{self.root}/runs", schemas.FINISHED_RUN, ["run_id"])
         self.models = VersionedFolder(spark, f"{self.root}/models")
         self.snapshots = VersionedFolder(spark, f"{self.root}/snapshots")
         self.scored = VersionedFolder(spark, f"{self.root}/scored")

@@ -229,8 +229,8 @@ def test_a_refresh_that_stops_at_every_stage_still_inserts_each_lead_once(
         with stop_before_commit(stage):
             daily_refresh(pages, store, RUN_TIME)
         assert store.archive.latest() == archived
-    daily_refresh(pages, store, RUN_TIME)
     inserted = daily_refresh(pages, store, RUN_TIME)
+    assert daily_refresh(pages, store, RUN_TIME).isEmpty()
 
     assert_equals_sql(
         inserted.drop("lead_score", "lead_priority"), awkward_tables, refreshed_leads_sql(awkward_tables, tmp_path)
