@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +16,12 @@ FEATURE_INPUTS = (*NUMERIC_FEATURES, "sector", "funding_round")
 SECTOR_PREFIX, STAGE_PREFIX = "sector_", "round_"
 
 
+def numeric_features() -> tuple[Column, Column]:
+    """The amount and the age, with their defaults where they are unknown."""
+    amount, age = map(F.col, NUMERIC_FEATURES)
+    return or_zero(finite(amount)), F.coalesce(age, F.lit(rules.UNKNOWN_AGE)).cast("double")
+
+
 def sector_level() -> Column:
     return F.coalesce("sector", F.lit(rules.OTHER_SECTOR))
 
@@ -37,7 +42,10 @@ def stage_feature() -> Column:
 
 @dataclass(frozen=True)
 class FeatureLayout:
-    """The sectors and funding stages that have an indicator, in order. It is fixed when a model is trained."""
+    """The sectors and funding stages that have an indicator, in order. It is fixed when a model is trained.
+
+    It is part of that model, and like it is held in memory. ``LevelDictionary`` is the same layout as a table.
+    """
 
     sectors: tuple[str, ...]
     stages: tuple[str, ...]
@@ -63,10 +71,7 @@ class FeatureLayout:
 
     def with_vectors(self, leads: DataFrame, name: str) -> DataFrame:
         """Add each lead's numbers as a sparse vector. A level that the layout lacks sets no indicator."""
-        numbers = {
-            "_amount": or_zero(finite(F.col("funding_amount_usd_mn"))),
-            "_age": F.coalesce("days_since_funding", F.lit(rules.UNKNOWN_AGE)).cast("double"),
-        }
+        numbers = dict(zip(("_amount", "_age"), numeric_features()))
         parts, described = list(numbers), leads.drop(name).withColumns(numbers)
         if self.sectors or self.stages:
             parts.append("_indicators")
@@ -74,21 +79,6 @@ class FeatureLayout:
         vectors = VectorAssembler(inputCols=parts, outputCol=name).transform(described)
         return vectors.drop("_levels", *parts).withMetadata(name, {"ml_attr": {"num_attrs": len(self.names)}})
 
-    def encode(self, leads: DataFrame) -> DataFrame:
-        """Add ``features`` as an array, the names of the lead's two indicators, and whether the layout lacks them."""
-        encoded = self.with_vectors(leads, "features").withColumn("features", vector_to_array(F.col("features")))
-        first_sector = len(NUMERIC_FEATURES) + 1
-        sectors = F.slice("features", first_sector, len(self.sectors))
-        stages = F.slice("features", first_sector + len(self.sectors), len(self.stages))
-        return encoded.withColumns(
-            {
-                "sector_feature": sector_feature(),
-                "round_feature": stage_feature(),
-                "sector_unseen": ~F.array_contains(sectors, 1.0),
-                "round_unseen": ~F.array_contains(stages, 1.0),
-            }
-        )
-
     @cached_property
     def _indicators(self) -> CountVectorizerModel:
         """Finds the places of a lead's levels in a hash map, so a row costs the same however wide the layout is."""

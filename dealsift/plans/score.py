@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from dealsift import schemas
 from dealsift.operators.evaluation import holdout_report
+from dealsift.operators.explanations import explain_scores
 from dealsift.operators.features import FEATURE_INPUTS
 from dealsift.operators.scorer import MIN_TRAINING_ROWS, LeadScorer, ModelError, Training, train_model
 from dealsift.scaling.concurrency import side_by_side
 from dealsift.sources.csv_files import read_csv, write_csv
-from dealsift.sources.scratch import materialize
+from dealsift.sources.scratch import materialize, temporary_results
 from dealsift.sources.tables import conform_schema
-from dealsift.sources.versions import APPEND, REPORT, Table, Version, VersionedFolder
+from dealsift.sources.versions import APPEND, REPORT, ROWS, Table, Version, VersionedFolder
 
 MODEL, IMPORTANCES, LEADS = "model", "importances", "leads"
 
@@ -94,6 +95,12 @@ def read_scored(version: Version) -> DataFrame:
     return read_csv(version.spark, version.path(LEADS), SCORED_LEAD)
 
 
+def write_explanations(leads: DataFrame, models: VersionedFolder, output: VersionedFolder) -> DataFrame:
+    """Commit what each factor does to each lead's probability of High under the last saved model, and return it."""
+    with temporary_results(), output.commit() as version:
+        return version.write(ROWS, explain_scores(leads, load_model(models)))
+
+
 def daily_models(spark: SparkSession, root: str, day: date) -> VersionedFolder:
     """Where ``retrain_per_batch`` keeps the model of a day."""
     return VersionedFolder(spark, f"{root}/models/{day.isoformat()}")

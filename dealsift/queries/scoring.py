@@ -1,15 +1,15 @@
 """Queries that label, encode and score leads."""
 
-import json
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dealsift.operators import evaluation, features, labels, sampling
+from dealsift.operators.explanations import EXPLANATION
+from dealsift.operators.levels import LevelDictionary
 from dealsift.operators.scorer import PROBABILITIES, train_model
 from dealsift.plans import maintain, score
 from dealsift.queries.workspace import UPKEEP_DATE, new_output, new_store
-from dealsift.sources import files
 from dealsift.sources.scratch import new_path
 from dealsift.sources.tables import empty_table, read_table
 
@@ -26,6 +26,16 @@ def score_with_saved_model(spark: SparkSession, tables: str) -> DataFrame:
     return scorer.score(_cleaned(spark, tables)).select("id", *PROBABILITIES, "lead_priority", "lead_score")
 
 
+def explain_lead_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How much amount, age, sector and stage move each lead's probability of High; no rows if too few to train."""
+    leads, models = _cleaned(spark, tables), new_output(spark, "models")
+    training = train_model(leads)
+    if training is None:
+        return empty_table(spark, EXPLANATION)
+    score.save_model(training, models, evaluate=False)
+    return score.write_explanations(leads, models, new_output(spark, "explanations"))
+
+
 def retrain_per_batch(spark: SparkSession, tables: str) -> DataFrame:
     """Each day's leads, scored by that day's own model or the last earlier one."""
     return score.retrain_per_batch(_cleaned(spark, tables), new_path(spark, "daily-models")).read()
@@ -47,14 +57,13 @@ def rule_labels(spark: SparkSession, tables: str) -> DataFrame:
 def encode_features(spark: SparkSession, tables: str) -> DataFrame:
     """The cleaned leads as feature arrays in their own layout, whose names are written out."""
     leads = _cleaned(spark, tables)
-    layout = features.FeatureLayout.fit(leads)
-    files.write_text(spark, f"{new_path(spark, 'layout')}/features.json", json.dumps(layout.names))
+    layout = LevelDictionary.fit(leads, new_path(spark, "feature-names"))
     return layout.encode(leads).select("id", "sector_feature", "round_feature", "features")
 
 
 def align_features(spark: SparkSession, tables: str) -> DataFrame:
     """The cleaned leads as feature arrays in the layout of the stored leads."""
-    layout = features.FeatureLayout.fit(_stored(spark, tables))
+    layout = LevelDictionary.fit(_stored(spark, tables), new_path(spark, "feature-names"))
     return layout.encode(_cleaned(spark, tables)).select("id", "features", "sector_unseen", "round_unseen")
 
 

@@ -4,6 +4,7 @@ import json
 import math
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from itertools import permutations
 from pathlib import Path
 from statistics import mean
 
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 from dealsift import rules, schemas
 from dealsift.operators import evaluation, labels, sampling
+from dealsift.operators.explanations import DEFAULT_LEAD, EFFECTS, explain_scores
 from dealsift.operators.features import FEATURE_INPUTS, FeatureLayout
+from dealsift.operators.levels import LevelDictionary
 from dealsift.operators.scorer import PROBABILITIES, LeadScorer, ModelError, train_model
 from dealsift.plans import maintain, score
 from dealsift.queries import scoring
@@ -219,10 +222,19 @@ def test_too_few_leads_give_empty_reports(spark, tmp_path):
     ).collect() == []
 
 
-def test_a_layout_takes_any_number_of_levels(spark):
+def test_a_layout_takes_any_number_of_levels(spark, as_on_a_cluster, tmp_path, monkeypatch):
     leads = frame(spark, schemas.LEAD, [{"id": str(n), "funding_round": f"stage {n:05}"} for n in range(25_000)])
-    layout = FeatureLayout.fit(leads)
-    encoded = layout.encode(leads.where("id = '24999'")).first().features
+    layout, collect = FeatureLayout.fit(leads), type(leads).collect
+
+    def one_row_at_most(rows):
+        assert len(collected := collect(rows)) <= 1
+        return collected
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(leads), "collect", one_row_at_most)
+        dictionary = LevelDictionary.fit(leads, str(tmp_path / "names"))
+        encoded = dictionary.encode(leads.where("id = '24999'")).first().features
+    assert [row.name for row in dictionary.names.orderBy("place").collect()] == layout.names
     assert len(layout.names) == len(encoded) == 25_003
     assert {name: value for name, value in zip(layout.names, encoded) if value} == {
         "days_since_funding": 999,
@@ -232,6 +244,38 @@ def test_a_layout_takes_any_number_of_levels(spark):
     assert len(layout.with_vectors(leads, "vector").first().vector.values) == 3
 
 
+def test_effects_are_the_mean_changes_over_all_orders_of_the_factors(spark, training):
+    default = dict(zip(FEATURE_INPUTS, DEFAULT_LEAD))
+    cases = [(25.0, 3, "Fintech", "Series A"), (None, 60, "SaaS", None), (2.0, 999, "unseen", "Seed"), (None,) * 4]
+    leads = [{"id": str(number), **dict(zip(FEATURE_INPUTS, case))} for number, case in enumerate(cases * 2)]
+    orders = list(permutations(FEATURE_INPUTS))
+    steps = [
+        default | {name: lead[name] for name in order[:done]} | {"id": repr((lead["id"], order, done))}
+        for lead in leads
+        for order in orders
+        for done in range(5)
+    ]
+    p = dict(training.scorer.score(frame(spark, schemas.LEAD, steps)).select("id", "p_high").collect())
+
+    def expected(lead_id):
+        def change(order, name):
+            return p[repr((lead_id, order, order.index(name) + 1))] - p[repr((lead_id, order, order.index(name)))]
+
+        ends = [p[repr((lead_id, orders[0], done))] for done in (4, 0)]
+        return lead_id, *ends, *[mean(change(order, name) for order in orders) for name in FEATURE_INPUTS]
+
+    explained = explain_scores(frame(spark, schemas.LEAD, leads), training.scorer)
+    assert_same_rows(explained, [expected(lead["id"]) for lead in leads])
+
+
+def test_factors_that_earn_points_raise_the_explained_probability(spark, tables, cleaned):
+    rows = dicts(scoring.explain_lead_scores(spark, tables).join(labels.rule_labels(cleaned), "id"))
+    assert len(rows) == cleaned.count() and len({row["p_base"] for row in rows}) == 1
+    assert all(abs(row["p_base"] + sum(map(row.get, EFFECTS)) - row["p_high"]) < 1e-12 for row in rows)
+    for effect, points in zip(EFFECTS, ("amount_points", "recency_points", "sector_points")):
+        assert mean(row[effect] for row in rows if row[points]) > mean(row[effect] for row in rows if not row[points])
+
+
 def test_each_day_is_scored_by_its_own_or_the_last_model(spark, tables, cleaned):
     truth, batches = rule_labels_of(cleaned), defaultdict(list)
     for row in dicts(scoring.retrain_per_batch(spark, tables)):
