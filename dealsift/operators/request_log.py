@@ -36,6 +36,12 @@ def with_unset_filters(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def search_filters() -> list[Column]:
+    """A request's list and ``min_score``, as the service reads them."""
+    min_score = F.coalesce(read_leading_integer(F.col("min_score")), F.lit(NO_SCORE)).alias("min_score")
+    return [*[F.coalesce(name, F.lit("")).alias(name) for name in LIST], min_score]
+
+
 def list_requests(log: DataFrame) -> DataFrame:
     """The distinct searches of a request log, with their parameters read as the service reads them."""
 
@@ -45,8 +51,7 @@ def list_requests(log: DataFrame) -> DataFrame:
     size = F.least(F.greatest(number("page_size", rules.DEFAULT_PAGE_SIZE), F.lit(1)), F.lit(rules.MAX_PAGE_SIZE))
     searches = log.where(F.col("route") == "list").select(
         "request_id",
-        *[F.coalesce(name, F.lit("")).alias(name) for name in LIST],
-        number("min_score", NO_SCORE).alias("min_score"),
+        *search_filters(),
         F.greatest(number("page", 1), F.lit(1)).alias("page"),
         size.alias("page_size"),
     )

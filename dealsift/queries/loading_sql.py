@@ -2,7 +2,8 @@
 
 from dealsift import rules
 from dealsift.queries.cleaning_sql import SNAPSHOT_STATUSES, cleaned
-from dealsift.queries.shared_sql import LEAD_COLUMNS, RUN_TIME, TOO_LONG, label
+from dealsift.queries.search_sql import MATCHES, REQUESTS
+from dealsift.queries.shared_sql import LEAD_COLUMNS, LIST_ORDER, RUN_TIME, TOO_LONG, label
 from dealsift.schemas import LEAD_FIELDS
 
 
@@ -72,6 +73,16 @@ SELECT load_id, count(*) AS rows_in, count(*) FILTER (outcome = 'inserted') AS i
 FROM ({_OUTCOMES}) GROUP BY load_id
 """
 
+_FILTERS = ", ".join([*(f"nullif({name}, '') AS {name}" for name in rules.FILTER_COLUMNS), "min_score"])
+
+DAILY_ALERTS = f"""
+SELECT search_id, scraped_at::DATE AS alert_date, count(*) AS leads,
+       coalesce(sum(funding_amount_usd_mn), 0) AS total_funding, list(id ORDER BY {LIST_ORDER})[:20] AS lead_ids
+FROM (SELECT {_FILTERS}, min(request_id) AS search_id, min(requested_at) AS since FROM {REQUESTS} GROUP BY ALL) r
+JOIN (FROM ({_OUTCOMES}) WHERE outcome = 'inserted' AND lead_priority = 'High') l ON scraped_at >= since AND {MATCHES}
+GROUP BY search_id, alert_date
+"""
+
 COUNTS_OF_BOTH_STORES = f"""
 SELECT 'leads' AS store, load_id AS batch_id, rows_in, inserted AS written, skipped, rejected FROM ({LOAD_COUNTS})
 UNION ALL SELECT 'archive', file_id, elements, with_url, elements - with_url, 0 FROM ({SNAPSHOT_STATUSES})

@@ -17,13 +17,13 @@ def _integer(text: str) -> str:
     return rf"TRY_CAST(regexp_extract({text}, '^ *([+-]?\d+)', 1) AS INT)"
 
 
-_REQUESTS = f"""(
+REQUESTS = f"""(
     SELECT DISTINCT * REPLACE (
         {_integer('min_score')} AS min_score, greatest({_integer('page')}, 1) AS page,
         least(greatest(coalesce({_integer('page_size')}, 20), 1), 100) AS page_size
     ) FROM search_requests WHERE route = 'list'
 )"""
-_MATCHES = " AND ".join(
+MATCHES = " AND ".join(
     ["(min_score IS NULL OR lead_score >= min_score)"]
     + [f"(coalesce(r.{name}, '') = '' OR r.{name} = l.{name})" for name in rules.FILTER_COLUMNS]
 )
@@ -31,13 +31,13 @@ _MATCHES = " AND ".join(
 ANSWERED_SEARCHES = f"""
 SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY {LIST_ORDER}) AS pos,
        id, startup_name, lead_score, date_published
-FROM {_REQUESTS} r JOIN stored_leads l ON {_MATCHES}
+FROM {REQUESTS} r JOIN stored_leads l ON {MATCHES}
 QUALIFY (pos - 1) // page_size + 1 = page
 """
 
 SEARCH_TOTALS = f"""
 SELECT request_id, count(id) AS total, page, page_size, greatest((total + page_size - 1) // page_size, 1) AS total_pages
-FROM {_REQUESTS} r LEFT JOIN stored_leads l ON {_MATCHES} GROUP BY request_id, page, page_size
+FROM {REQUESTS} r LEFT JOIN stored_leads l ON {MATCHES} GROUP BY request_id, page, page_size
 """
 
 ANSWERED_LOOKUPS = """

@@ -22,6 +22,7 @@ SQL_TYPES = {
     "DOUBLE": "double",
     "DOUBLE[]": "array<double>",
     "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
     "BOOLEAN": "boolean",
     "DATE": "date",
     "TIMESTAMP": "timestamp_ntz",
