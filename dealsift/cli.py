@@ -20,6 +20,9 @@ OPTIONS = {
     "leads": {"help": "cleaned leads, as Parquet or CSV"},
     "lines": {"help": "scored leads to load: a Parquet table of staged lines, or CSV files"},
     "csv": {"help": "folder of lead CSV files, each with a header"},
+    "dumps": {"help": "folder of *.json, *.jsonl or *.ndjson files with raw records"},
+    "requests": {"help": "Parquet log of search requests"},
+    "outbox": {"help": "root folder of the saved searches and their alerts"},
     "sites": {"help": "Parquet list of the news sites"},
     "snapshots": {"help": "output folder of the scrape command"},
     "source": {"help": "Parquet file or folder to read as a stream"},
@@ -30,9 +33,10 @@ OPTIONS = {
     "initial_archive": {"help": "Parquet archive that the store starts with; a large one is copied into buckets"},
     "checkpoint": {"help": "folder where the stream keeps its progress"},
     "interval": {"help": "keep running, with a micro-batch every INTERVAL, such as '1 minute'"},
-    "files_per_batch": {"type": int, "help": "most input files in one micro-batch"},
+    "files_per_batch": {"type": int, "help": "work a backlog off in steps of about this many files"},
     "json_folder": {"action": "store_true", "help": "the arriving files are *.json snapshots, not Parquet"},
     "crawls": {"choices": list(CRAWLS), "help": "only the site crawls, or only browser pages (default: all)"},
+    "trust_file_times": {"action": "store_true", "help": "take a log file of the same size and time as unchanged"},
     "legacy": {"action": "store_true", "help": "apply the older rules"},
     "saved_model": {"action": "store_true", "help": "score with the last saved model instead of training"},
     "data_files": {"type": int, "help": "how many files to write (default: by the table's size)"},

@@ -11,20 +11,21 @@ from dealsift.operators.dashboard import filter_options
 from dealsift.operators.search import Filters, Page, page_leads, page_summary
 from dealsift.plans import catch_up as daily_loads
 from dealsift.plans import clean as cleaning
+from dealsift.plans import imports, maintain, serve
 from dealsift.plans import index as indexing
 from dealsift.plans import load as loading
-from dealsift.plans import maintain, serve
 from dealsift.plans import refresh as refreshing
 from dealsift.plans import score as scoring
 from dealsift.plans import scrape as scraping
+from dealsift.plans.outbox import Outbox
 from dealsift.queries.catalog import all_queries
 from dealsift.sources import inputs
 from dealsift.sources.database import LeadDatabase
-from dealsift.sources.json_files import stream_snapshot_folder
 from dealsift.sources.stores import Store
 from dealsift.sources.tables import stream_parquet
-from dealsift.sources.versions import ROWS, Table, VersionedFolder
+from dealsift.sources.versions import REPORT, ROWS, Table, VersionedFolder
 from dealsift.streaming import ingest, monitors
+from dealsift.streaming.arrivals import Arrivals, ParquetArrivals, SnapshotArrivals
 
 CRAWLS = {"all": ALL_ROLES, "sites": SITE_ROLES, "browser": (BROWSER,)}
 MONITORS = {
@@ -39,10 +40,14 @@ def init(spark: SparkSession, store: str, initial_leads: str | None = None, init
     print(Store(spark, store, initial_leads, initial_archive).root)
 
 
-def refresh(spark: SparkSession, pages: str, store: str, run_time: datetime | None = None) -> None:
-    """Run all stages: extract, clean, train, score, insert new leads and update the archive."""
-    inserted = refreshing.daily_refresh(inputs.fetched_pages(spark, pages), Store(spark, store), run_time or _now())
-    print(f"{inserted.count()} leads in {store} come from these pages")
+def refresh(
+    spark: SparkSession, pages: str, store: str, run_time: datetime | None = None, trust_file_times: bool = False
+) -> None:
+    """Run all stages on the log's new and changed runs: extract, clean, train, score, insert leads and archive."""
+    fetched = inputs.fetched_pages(spark, pages, stamped=trust_file_times)
+    runs = refreshing.refresh_runs(fetched, Store(spark, store), run_time or _now()).read(REPORT)
+    totals = [F.sum(name).alias(name) for name in schemas.RUN_COUNTS]
+    _print_json(runs.groupBy("state").agg(F.count("*").alias("runs"), *totals).orderBy("state"))
 
 
 def scrape(
@@ -96,10 +101,29 @@ def score_by_day(spark: SparkSession, leads: str, output: str) -> None:
     print(scoring.retrain_per_batch(cleaned, output).root)
 
 
+def explain(spark: SparkSession, leads: str, store: str, output: str) -> None:
+    """Show how much each lead's amount, age, sector and stage move its score under the store's last model."""
+    opened, folder = Store(spark, store), VersionedFolder(spark, output)
+    scoring.write_explanations(inputs.typed_leads(spark, leads, _now(), opened.reports), opened.models, folder)
+    print(folder.latest().path(ROWS))
+
+
+def import_dumps(spark: SparkSession, dumps: str, output: str) -> None:
+    """Import JSON arrays and JSON Lines of any size into one table of raw records."""
+    print(imports.import_raw_dumps(dumps, VersionedFolder(spark, output)).path(ROWS))
+
+
+def audit_csv(spark: SparkSession, csv: str, output: str) -> None:
+    """Report which lead CSV files can be loaded, and how full and how long each of their lead columns is."""
+    folder = VersionedFolder(spark, output)
+    imports.audit_lead_csv(csv, folder)
+    print(folder.latest().path(REPORT))
+
+
 def import_csv(spark: SparkSession, csv: str, output: str, run_time: datetime | None = None) -> None:
     """Import lead CSV files whose headers differ into one typed table."""
     folder = VersionedFolder(spark, output)
-    loading.import_lead_csv(csv, folder, run_time or _now())
+    imports.import_lead_csv(csv, folder, run_time or _now())
     print(folder.latest().path(ROWS))
 
 
@@ -131,6 +155,12 @@ def catch_up(spark: SparkSession, records: str, store: str, through: date | None
     _print_json(runs.orderBy("run_date"))
 
 
+def alerts(spark: SparkSession, requests: str, store: str, outbox: str) -> None:
+    """Save new searches, and write their daily alerts on newly inserted High-priority leads to an outbox."""
+    written = Outbox(outbox, _lead_table(spark, store)).update(inputs.search_requests(spark, requests))
+    print(f"{written.count()} alerts in {outbox}")
+
+
 def search(
     spark: SparkSession,
     store: str,
@@ -277,7 +307,7 @@ def stream_articles(
     files_per_batch: int | None = None,
 ) -> None:
     """Emit each article on arriving pages that the lead table lacks, once."""
-    arriving = stream_parquet(spark, pages, schemas.FETCHED_PAGES, files_per_batch)
+    arriving = ParquetArrivals(spark, pages, schemas.FETCHED_PAGES, files_per_batch)
     leads, articles = Store(spark, store).leads.read(), ingest.article_table(spark, output)
     ingest.emit_new_articles(arriving, leads, articles, checkpoint, interval).awaitTermination()
 
@@ -332,10 +362,10 @@ def _leads(spark: SparkSession, store: str) -> DataFrame:
     return _lead_table(spark, store).read()
 
 
-def _arriving_snapshots(spark: SparkSession, path: str, json_folder: bool, files_per_batch: int | None) -> DataFrame:
+def _arriving_snapshots(spark: SparkSession, path: str, json_folder: bool, files_per_batch: int | None) -> Arrivals:
     if json_folder:
-        return stream_snapshot_folder(spark, path, files_per_batch)
-    return stream_parquet(spark, path, schemas.RAW_FILES, files_per_batch)
+        return SnapshotArrivals(spark, path, files_per_batch)
+    return ParquetArrivals(spark, path, schemas.RAW_FILES, files_per_batch)
 
 
 def _print_json(rows: DataFrame) -> int:
@@ -349,9 +379,9 @@ def _print_json(rows: DataFrame) -> int:
 
 
 COMMANDS = (
-    init, refresh, scrape, archive_crawls, clean, clean_scraped, score, score_by_day,
-    import_csv, load_leads, load_archive, load, catch_up,
-    search, lookup, lookup_article, filters, dashboard, export, publish,
+    init, refresh, scrape, archive_crawls, clean, clean_scraped, score, score_by_day, explain,
+    import_dumps, audit_csv, import_csv, load_leads, load_archive, load, catch_up,
+    alerts, search, lookup, lookup_article, filters, dashboard, export, publish,
     refresh_ages, rescore, reprocess, consolidate, index, compact,
     stream_ingest, stream_archive, stream_articles, stream_monitor,
     query, list_queries,
