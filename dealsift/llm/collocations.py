@@ -7,7 +7,6 @@ from dealsift.llm.corpus import working_space
 from dealsift.llm.ngram_counts import frequent_ngrams
 from dealsift.llm.word_shards import SHARD_BYTES, code_words
 from dealsift.scaling.ordering import with_position
-from dealsift.scaling.sizing import use_all_cores
 from dealsift.scaling.skew import skew_join
 from dealsift.sources.scratch import materialize
 
@@ -38,7 +37,7 @@ def mine_collocations(
         raise ValueError("A phrase has at least two words and occurs at least once.")
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), "text")
     with working_space(docs.sparkSession) as keep:
-        corpus = code_words(use_all_cores(texts, "text"), min_count, shard_bytes)
+        corpus = code_words(texts, min_count, shard_bytes)
         ngrams = materialize(frequent_ngrams(corpus, max_words, min_count))
         phrases = materialize(_uncovered(ngrams.where(F.size("ids") > 1), cover_percent))
         described = _spelled(phrases, corpus.vocabulary).join(_cuts(phrases, ngrams), "ids")
