@@ -8,12 +8,16 @@ from dealsift.llm.ngram_counts import frequent_ngrams
 from dealsift.llm.word_shards import SHARD_BYTES, code_words
 from dealsift.scaling.ordering import with_position
 from dealsift.scaling.skew import skew_join
+from dealsift.session import session_settings
 from dealsift.sources.scratch import materialize
 
 MIN_COUNT, MAX_WORDS, COVER_PERCENT = 100, 5, 100
 NO_LANGUAGE = "und"
 SCORE_SCALE = 1000
 
+# A row here can be a whole shard, and a task should hold one of them at a time.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def mine_collocations(
     docs: DataFrame,
@@ -36,7 +40,7 @@ def mine_collocations(
     if min_count < 1 or max_words < 2:
         raise ValueError("A phrase has at least two words and occurs at least once.")
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    with working_space(docs.sparkSession) as keep:
+    with session_settings(docs.sparkSession, _SMALL_BATCHES), working_space(docs.sparkSession) as keep:
         corpus = code_words(texts, min_count, shard_bytes)
         ngrams = materialize(frequent_ngrams(corpus, max_words, min_count))
         phrases = materialize(_uncovered(ngrams.where(F.size("ids") > 1), cover_percent))

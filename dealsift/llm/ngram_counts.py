@@ -45,7 +45,7 @@ def frequent_ngrams(
     """
     spark = corpus.shards.sparkSession
     found = corpus.vocabulary.select(F.array("id").alias("ids"), "count")
-    id_bits = max(corpus.vocabulary.count(), 1).bit_length()
+    id_bits = (corpus.vocabulary.agg(F.max("id")).first()[0] or 1).bit_length()
     steps = _butterfly(corpus.shards.count(), fan_bits)
     screen = None
     for words in range(2, max_words + 1):

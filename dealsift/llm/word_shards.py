@@ -1,7 +1,8 @@
 """Turns a corpus into shards of word ids, without ever holding its vocabulary in one place.
 
-Each shard is coded with a dictionary of its own. Only those dictionaries are counted and joined with the corpus's
-vocabulary, so no row is made for an occurrence of a word.
+Each shard is coded with a dictionary of its own. The dictionaries are cut by the hashes of their words, and each
+*segment* of all of them is counted in one task, which tells every shard the ids of its frequent words. No row is made
+for a word, and even the commonest is only one entry per shard.
 """
 
 from collections.abc import Iterable, Iterator
@@ -10,29 +11,36 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from dealsift.llm.arrays import binary_values, joined_bytes, lists, offsets_of, structs
-from dealsift.llm.words import bytes_in, in_pieces, is_one_of
-from dealsift.scaling.ordering import with_position
+from dealsift.llm.arrays import binary_values, joined_bytes, lists, offsets_of
+from dealsift.llm.words import Words, bytes_in, in_pieces, is_one_of
 from dealsift.sources.scratch import materialize
 
 SHARD_BYTES = 8 * 1024 * 1024
+SEGMENT_ENTRIES = 400_000
 # The id that stands for a rare word or the end of a piece: no phrase runs across it.
 GAP = 0
 
 PIECE_ENDS = bytes_in(rb"[.,;:!?\x0A-\x0D]")
 SEPARATORS = PIECE_ENDS + b" \t"
 
-_CODED = "codes binary, dictionary array<struct<lang: string, word: binary, count: long>>"
+# Binary columns hold pairs of 32-bit integers: a word's code in its shard, and its count there or its id.
+_ENTRIES = "segment long, shard long, lang string, words binary, counts binary"
+# A row is either a frequent word, or the sum of a language's counts, or ``ids`` for a shard.
+_COUNTED = "id long, lang string, word binary, count long, shard long, ids binary"
 
 
 class WordShards(NamedTuple):
     """A corpus as ``shards`` (``shard``, ``ids`` as 32-bit integers), with what is needed to read them.
 
-    ``vocabulary`` has the ``id``, ``lang``, ``word`` and ``count`` of each frequent word, with ids from 1. One spelling
-    has different ids in different languages. ``totals`` has the number ``n`` of all words of each ``lang``.
+    ``vocabulary`` has the ``id``, ``lang``, ``word`` and ``count`` of each frequent word. Ids are positive and nearly
+    dense, and one spelling has different ones in different languages. ``totals`` has the number ``n`` of all words of
+    each ``lang``.
     """
 
     shards: DataFrame
@@ -40,54 +48,123 @@ class WordShards(NamedTuple):
     totals: DataFrame
 
 
-def code_words(texts: DataFrame, min_count: int, shard_bytes: int = SHARD_BYTES) -> WordShards:
+def code_words(
+    texts: DataFrame, min_count: int, shard_bytes: int = SHARD_BYTES, segment_entries: int = SEGMENT_ENTRIES
+) -> WordShards:
     """Code the rows ``(lang, text)``. Words that occur less than ``min_count`` times in their language become gaps."""
-    coded = texts.select("lang", "text").mapInArrow(partial(_code_shards, shard_bytes=shard_bytes), _CODED)
+    code = partial(_code_shards, shard_bytes=shard_bytes)
+    coded = texts.select("lang", "text").mapInArrow(code, "codes binary, dictionary binary, entries long")
     coded = materialize(coded.withColumn("shard", F.monotonically_increasing_id()))
-    entries = coded.select("shard", F.posexplode("dictionary").alias("code", "entry"))
-    entries = entries.select("shard", "code", "entry.*")
-
-    counts = entries.groupBy("lang", "word").agg(F.sum("count").alias("count"))
-    # The rare words of a language are kept as one row without a word, for the sake of its total.
-    frequent_word = F.when(F.col("count") >= min_count, F.col("word")).alias("word")
-    counts = materialize(counts.groupBy("lang", frequent_word).agg(F.sum("count").alias("count")))
-    vocabulary = materialize(with_position(counts.where(F.isnotnull("word")), [], ["lang", "word"], "id"))
-
-    # A word has at most one entry per shard, so even the commonest is no hot key here.
-    known = entries.drop("count").join(vocabulary.drop("count").hint("shuffle_hash"), ["lang", "word"])
-    translations = known.groupBy("shard").agg(F.collect_list(F.struct("code", "id")).alias("translation"))
+    segments = (coded.agg(F.sum("entries")).first()[0] or 0) // segment_entries + 1
+    schema = to_arrow_schema(StructType.fromDDL(_COUNTED))
+
+    def count_segment(entries: pa.Table) -> pa.Table:
+        found = [schema.empty_table(), *_count_segment(entries, segments, min_count)]
+        return pa.concat_tables(found, promote_options="default")
+
+    entries = coded.select("shard", "dictionary").mapInArrow(partial(_cut_dictionaries, segments=segments), _ENTRIES)
+    counted = materialize(entries.groupBy("segment").applyInArrow(count_segment, _COUNTED))
+    translations = counted.where(F.isnotnull("shard")).groupBy("shard").agg(F.collect_list("ids").alias("ids"))
     paired = coded.select("shard", "codes").join(translations.hint("merge"), "shard")
-    shards = materialize(paired.mapInArrow(_translate, "shard long, ids binary"))
-    return WordShards(shards, vocabulary, counts.groupBy("lang").agg(F.sum("count").alias("n")))
+    return WordShards(
+        materialize(paired.mapInArrow(_translate, "shard long, ids binary")),
+        materialize(counted.where(F.isnotnull("id")).select("id", "lang", "word", "count")),
+        counted.where(F.isnull("id") & F.isnull("shard")).groupBy("lang").agg(F.sum("count").alias("n")),
+    )
 
 
 def _code_shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
     """Per shard: its ``dictionary``, and as ``codes`` each word's place in it from 1, with a gap after every piece."""
-    for shard in _gathered(in_pieces(batches, "text", max(shard_bytes // 8, 1)), shard_bytes):
-        data, bounds = joined_bytes(shard["text"])
-        in_word = np.pad(~is_one_of(data, SEPARATORS), 1)
-        is_edge = in_word[:-1] != in_word[1:]
-        is_edge[bounds] = True
-        starts, ends = np.flatnonzero(is_edge & in_word[1:]), np.flatnonzero(is_edge & in_word[:-1])
-        if not len(starts):
-            continue
-        words = binary_values(data.translate(None, SEPARATORS).lower(), offsets_of(ends - starts)).dictionary_encode()
-        langs = shard["lang"].combine_chunks().dictionary_encode()
-        first_words = np.searchsorted(starts, bounds)
-        lang_of_word = np.repeat(langs.indices.to_numpy().astype(np.int64), np.diff(first_words))
-        entries = pa.array(lang_of_word << 32 | words.indices.to_numpy()).dictionary_encode()
-        codes, pairs = entries.indices.to_numpy(), entries.dictionary.to_numpy()
-
-        opens_piece = np.zeros(len(starts) + 1, bool)
-        opens_piece[first_words] = True
-        opens_piece[np.searchsorted(starts, np.flatnonzero(is_one_of(data, PIECE_ENDS)))] = True
-        with_gaps = np.insert(codes + 1, np.flatnonzero(opens_piece), GAP).astype("<u4")
-        dictionary = structs(
-            lang=langs.dictionary.take(pairs >> 32),
-            word=words.dictionary.take(pairs & 2**32 - 1),
-            count=np.bincount(codes),
-        )
-        yield pa.record_batch({"codes": [with_gaps.tobytes()], "dictionary": lists(dictionary, [0, len(pairs)])})
+    split = map(_split, in_pieces(batches, "text", max(shard_bytes // 16, 1)))
+    for shard in _gathered(split, shard_bytes):
+        words = shard["words"].combine_chunks()
+        if len(words.values):
+            codes, dictionary = _distinct_words(shard["lang"], words)
+            piece_starts = np.flatnonzero(pc.list_flatten(shard["opens_piece"]).to_numpy())
+            with_gaps = np.insert(codes + 1, piece_starts, GAP).astype("<u4").tobytes()
+            counted = _serialized(dictionary.append_column("count", [np.bincount(codes)]))
+            yield pa.record_batch({"codes": [with_gaps], "dictionary": [counted], "entries": [len(dictionary)]})
+
+
+def _split(texts: pa.RecordBatch) -> pa.RecordBatch:
+    """Each text's ``lang`` and ``words``, and for every word whether it ``opens_piece``."""
+    data, bounds = joined_bytes(texts["text"])
+    in_word = np.pad(~is_one_of(data, SEPARATORS), 1)
+    is_edge = in_word[:-1] != in_word[1:]
+    is_edge[bounds] = True
+    starts, ends = np.flatnonzero(is_edge & in_word[1:]), np.flatnonzero(is_edge & in_word[:-1])
+    words = binary_values(data.translate(None, SEPARATORS).lower(), offsets_of(ends - starts))
+    firsts, opens_piece = np.searchsorted(starts, bounds), np.zeros(len(starts) + 1, bool)
+    opens_piece[firsts] = opens_piece[np.searchsorted(starts, np.flatnonzero(is_one_of(data, PIECE_ENDS)))] = True
+    columns = {"lang": texts["lang"], "words": lists(words, firsts), "opens_piece": lists(opens_piece[:-1], firsts)}
+    return pa.record_batch(columns)
+
+
+def _cut_dictionaries(batches: Iterator[pa.RecordBatch], segments: int) -> Iterator[pa.RecordBatch]:
+    """A row per shard, segment and language, with its words joined by spaces."""
+    for batch in batches:
+        for shard, serialized in zip(batch["shard"], batch["dictionary"]):
+            langs, words, counts = (c.combine_chunks() for c in pa.ipc.open_stream(serialized.as_py()).read_all())
+            segment = (Words(np.arange(len(words)), None, words).hashes() % segments).astype(np.int64)
+            rows = segment << 32 | langs.dictionary_encode().indices.to_numpy()
+            order = np.argsort(rows, kind="stable")
+            offsets = np.flatnonzero(np.diff(rows[order], prepend=-1, append=-1))
+            firsts, pairs = order[offsets[:-1]], _pairs(order + 1, counts.to_numpy()[order], offsets)
+            joined = pc.binary_join(lists(words.take(order), offsets), b" ")
+            columns = [segment[firsts], pa.repeat(shard, len(firsts)), langs.take(firsts), joined, pairs]
+            yield pa.record_batch(columns, ["segment", "shard", "lang", "words", "counts"])
+
+
+def _count_segment(entries: pa.Table, segments: int, min_count: int) -> Iterator[pa.Table]:
+    """The ids of a segment are those that leave its number as their remainder, so segments need not agree on any."""
+    words = pc.split_pattern(entries["words"].combine_chunks(), b" ")
+    offsets = words.offsets.to_numpy()
+    codes, counts = np.frombuffer(joined_bytes(entries["counts"])[0], "<u4").reshape(-1, 2).T
+    places, distinct = _distinct_words(entries["lang"], words)
+    totals = np.zeros(len(distinct), np.int64)
+    np.add.at(totals, places, counts.astype(np.int64))
+    frequent, counted = totals >= min_count, distinct.append_column("count", [totals])
+    ids = (np.cumsum(frequent) - 1) * segments + entries["segment"][0].as_py() + 1
+    known = frequent[places]
+    answers = _pairs(codes[known], ids[places[known]], offsets_of(known)[offsets])
+
+    yield counted.append_column("id", [ids]).filter(frequent)
+    yield counted.group_by("lang").aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+    yield pa.table({"shard": entries["shard"], "ids": answers})
+
+
+def _translate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for shard, data, answers in zip(batch["shard"], batch["codes"], batch["ids"]):
+            codes = np.frombuffer(data.as_buffer(), "<u4")
+            known_codes, known_ids = np.frombuffer(joined_bytes(answers.values)[0], "<u4").reshape(-1, 2).T
+            ids = np.full(int(codes.max()) + 1, GAP, "<u4")
+            ids[known_codes] = known_ids
+            yield pa.record_batch({"shard": [shard], "ids": [ids[codes].tobytes()]})
+
+
+def _distinct_words(langs: pa.ChunkedArray, words: pa.ListArray) -> tuple[np.ndarray, pa.Table]:
+    """For lists of words, each of one language: every word's place among the distinct ``(lang, word)``, and those."""
+    lengths = np.diff(words.offsets.to_numpy())
+    langs, words = langs.combine_chunks().dictionary_encode(), words.flatten().dictionary_encode()
+    pairs = np.repeat(langs.indices.to_numpy().astype(np.int64) << 32, lengths)
+    pairs |= words.indices.to_numpy()
+    both = pa.array(pairs).dictionary_encode()
+    lang, word = np.divmod(both.dictionary.to_numpy(), 2**32)
+    return both.indices.to_numpy(), pa.table({"lang": langs.dictionary.take(lang), "word": words.dictionary.take(word)})
+
+
+def _pairs(codes: np.ndarray, values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    if values.max(initial=0) >= 2**32:
+        raise OverflowError("There are too many frequent words for 32-bit ids; raise the minimum count.")
+    return binary_values(np.column_stack([codes, values]).astype("<u4").tobytes(), 8 * offsets.astype(np.int64))
+
+
+def _serialized(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
 
 
 def _gathered(pieces: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -99,12 +176,3 @@ def _gathered(pieces: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]
             held = []
     if held:
         yield pa.Table.from_batches(held)
-
-
-def _translate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for shard, data, translation in zip(batch["shard"], batch["codes"], batch["translation"]):
-            codes, known = np.frombuffer(data.as_buffer(), "<u4"), translation.values
-            ids = np.full(int(codes.max()) + 1, GAP, "<u4")
-            ids[known.field("code").to_numpy() + 1] = known.field("id").cast(pa.uint32()).to_numpy()
-            yield pa.record_batch({"shard": [shard], "ids": [ids[codes].tobytes()]})

@@ -129,7 +129,7 @@ def test_mined_phrases_equal_plain_counting(spark, min_count, cover_percent):
 @pytest.mark.parametrize("max_screen_ngrams", [0, 200], ids=["no screen", "pairs only"])
 def test_counts_depend_on_neither_the_steps_of_the_merge_nor_the_screen(spark, max_screen_ngrams):
     rows = [("en", text) for _, text in made_up_corpus(2, 60)]
-    corpus = code_words(corpus_table(spark, rows), 3, shard_bytes=1000)
+    corpus = code_words(corpus_table(spark, rows), 3, shard_bytes=1000, segment_entries=150)
     assert corpus.shards.count() > 16
     words = {row.id: bytes(row.word).decode() for row in corpus.vocabulary.collect()}
     found = frequent_ngrams(corpus, 4, 3, fan_bits=2, max_screen_ngrams=max_screen_ngrams).collect()
