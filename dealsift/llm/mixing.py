@@ -5,24 +5,40 @@ document's tokens count towards the domains in those proportions. Projected grad
 every document, so that the expected tokens of each domain meet its target in the least-squares sense.
 """
 
+import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealsift.llm.corpus import labelled_sample, text_bytes, working_space
+from dealsift.scaling import bloom
 from dealsift.sources.scratch import materialize
 
 MAX_TRAINING_ROWS = 10_000
 # Words are hashed into this many features, which bounds the classifier that is broadcast.
 FEATURES = 2**15
 SMOOTHING = 0.5
-MAX_RATE = 8.0
-MAX_STEPS, STEPS_PER_WRITE = 200, 10
-# Descent ends when a step moves no domain's total by more than this share of all tokens.
+MAX_STEPS, STEPS_PER_WRITE = 1000, 10
+# Descent has converged when every domain is this close to its target, or moves this little in a step.
 TOLERANCE = 1e-5
+# A domain that ends further from its target than this is reported in the log.
+MAX_QUIET_RESIDUAL = 1e-3
+
+log = logging.getLogger(__name__)
+
+
+class NotConverged(RuntimeError):
+    """The descent has used up its steps."""
+
+
+class FittedRates(NamedTuple):
+    """The memberships with their ``rate``, and per domain the expected tokens less the target."""
+
+    rated: DataFrame
+    residuals: list[float]
 
 
 class DomainClassifier(NamedTuple):
@@ -72,29 +88,44 @@ def fit_domain_classifier(examples: DataFrame, domains: int) -> DomainClassifier
     return DomainClassifier(log_priors, counts.select("feature", weights.alias("weights")))
 
 
-def fit_rates(
-    memberships: DataFrame, targets: Sequence[float], max_rate: float = MAX_RATE, max_steps: int = MAX_STEPS
-) -> DataFrame:
-    """Add ``rate``, from 0 to ``max_rate``, so that each domain's expected tokens come as near its target as can be.
+def fit_rates(memberships: DataFrame, targets: Sequence[float], max_steps: int = MAX_STEPS) -> FittedRates:
+    """Find rates of 0 or more, with no upper bound, that bring each domain's tokens as near its target as can be.
 
-    Rates start at 1. A step is one aggregation, which returns a number per domain, and then moves every rate
-    against its gradient and clips it. A domain's squared error is divided by its tokens, or by the fewest that could
-    meet its target, and a document's gradient by its own tokens. That makes 1 a safe step size for any corpus.
-    ``memberships`` is read many times.
+    A domain's squared error is divided by the greater of its target and its tokens. Rates start at 1. A step is one
+    aggregation, which returns a number per domain. It moves every rate against its gradient, by the document's own
+    safe step size, and raises it to 0 if need be. Nesterov's momentum is dropped whenever the error rises.
+    ``memberships`` is read many times. Raises ``NotConverged`` after ``max_steps``.
     """
-    totals = _domain_tokens(memberships, F.lit(1.0), len(targets))
-    scales = [max(total, target / max_rate, 1e-9) for total, target in zip(totals, targets)]
-    rated = memberships.withColumn("rate", F.lit(1.0))
+
+    def weighted(values: Sequence[float]) -> Column:
+        return sum(F.col("posterior")[domain] * (value / scales[domain]) for domain, value in enumerate(values))
+
+    def less_targets(tokens: Sequence[float]) -> list[float]:
+        return [total - target for total, target in zip(tokens, targets)]
+
+    def is_negligible(differences: Iterable[float]) -> bool:
+        return all(abs(difference) <= TOLERANCE * scale for difference, scale in zip(differences, scales))
+
+    def error(tokens: Sequence[float]) -> float:
+        return sum(residual**2 / scale for residual, scale in zip(less_targets(tokens), scales))
+
+    before = totals = _domain_tokens(memberships, F.lit(1.0), len(targets))
+    scales = [max(total, target, 1.0) for total, target in zip(totals, targets)]
+    step_size = F.zeroifnull(F.try_divide(F.lit(1.0), weighted(totals)))
+    rated, streak = memberships.withColumns({"rate": F.lit(1.0), "_before": F.lit(1.0), "_step_size": step_size}), 0
     for step in range(1, max_steps + 1):
-        errors = F.lit([(total - target) / scale for total, target, scale in zip(totals, targets, scales)])
-        gradient = _total(F.zip_with("posterior", errors, lambda share, error: share * error))
-        rated = rated.withColumn("rate", F.least(F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(max_rate)))
+        momentum = streak / (streak + 3)
+        gradient = weighted(less_targets([new + momentum * (new - old) for new, old in zip(totals, before)]))
+        moved = (1 + momentum) * F.col("rate") - momentum * F.col("_before") - F.col("_step_size") * gradient
+        rated = rated.withColumns({"rate": F.greatest(moved, F.lit(0.0)), "_before": F.col("rate")})
         if step % STEPS_PER_WRITE == 0:
             rated = materialize(rated)
         before, totals = totals, _domain_tokens(rated, F.col("rate"), len(targets))
-        if max(abs(new - old) for new, old in zip(totals, before)) <= TOLERANCE * sum(targets):
-            break
-    return rated
+        has_stalled = is_negligible(new - old for new, old in zip(totals, before))
+        if is_negligible(less_targets(totals)) or has_stalled and not momentum:
+            return FittedRates(rated.drop("_before", "_step_size"), less_targets(totals))
+        streak = 0 if has_stalled or error(totals) > error(before) else streak + 1
+    raise NotConverged(f"After {max_steps} steps the domains still miss their targets by {less_targets(totals)}.")
 
 
 def plan_mixture(
@@ -102,7 +133,6 @@ def plan_mixture(
     labels: DataFrame,
     weights: Mapping[str, float],
     scale: float = 1.0,
-    max_rate: float = MAX_RATE,
     max_training_rows: int = MAX_TRAINING_ROWS,
     seed: int = 0,
 ) -> DataFrame:
@@ -116,6 +146,10 @@ def plan_mixture(
     There is one row per distinct id and text: ``doc_id``, ``text_hash``, ``repeats`` (its input rows, which all count),
     ``n_tokens``, ``posterior`` (a map), ``rate``, and ``copies``, the rate rounded up or down by a hash. A null or
     empty text has no tokens and the priors as its posterior. Other columns are ignored; no rows give no rows.
+
+    Rates have no upper bound, so a small domain is repeated as often as its target takes. A target can be missed only
+    if no document is purely enough of its domain. ``residuals``, the same map in every row, has each domain's expected
+    tokens less its target, and a miss is logged.
     """
     if "" in weights or min(weights.values(), default=-1) < 0 or not sum(weights.values()) or scale <= 0:
         raise ValueError("Domains need names, weights must not be negative or all 0, and the scale must be positive.")
@@ -128,18 +162,28 @@ def plan_mixture(
         *named, others = _domain_tokens(memberships, F.lit(1.0), len(domains))
         shares = [weight * (tokens > 0) for weight, tokens in zip(weights.values(), named)]
         targets = [sum(named) * share / (sum(shares) or 1) for share in shares] + [others]
-        rated = fit_rates(memberships, [scale * target for target in targets], max_rate)
+        rated, residuals = fit_rates(memberships, [scale * target for target in targets])
+        for domain, residual, target in zip(domains, residuals, targets):
+            if abs(residual) > MAX_QUIET_RESIDUAL * max(scale * target, 1):
+                log.warning("Domain %r misses its target of %.0f tokens by %+.0f.", domain, scale * target, residual)
+        missed = F.map_from_arrays(F.lit(domains), F.lit(residuals)).alias("residuals")
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 11) / 2.0**53
         posterior = F.map_from_arrays(F.lit(domains), "posterior").alias("posterior")
         copies = F.floor(F.col("rate") + draw).cast("int").alias("copies")
-        return keep(rated.select("key.*", "repeats", "n_tokens", posterior, "rate", copies))
+        return keep(rated.select("key.*", "repeats", "n_tokens", posterior, "rate", copies, missed))
 
 
 def apply_mixture(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row of ``docs``, with all its columns, as many times as the ``copies`` in its plan say."""
-    copies = plan.select(F.struct("doc_id", "text_hash").alias("key"), "copies")
-    rows = docs.select(_key().alias("key"), F.struct("*").alias("row")).join(copies.hint("merge"), "key")
-    return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
+    """Each row of ``docs``, with all its columns, as many times as the ``copies`` in its plan say.
+
+    Nearly all rows that are used just once stay where they are: only those that a Bloom filter of the others lets
+    through are joined with the plan.
+    """
+    changes = plan.where(F.col("copies") != 1).select(F.struct("doc_id", "text_hash").alias("key"), "copies")
+    doubtful, once = bloom.split(docs.select(_key().alias("key"), F.struct("*").alias("row")), changes, "key")
+    copies = F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1))))
+    repeated = doubtful.join(changes.hint("merge"), "key", "left").select("row", copies)
+    return once.select("row.*").union(repeated.select("row.*"))
 
 
 def _key() -> Column:

@@ -6,7 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from dealsift.llm.mixing import apply_mixture, fit_rates, plan_mixture
+from dealsift.llm.mixing import (
+    FEATURES,
+    SMOOTHING,
+    NotConverged,
+    apply_mixture,
+    fit_domain_classifier,
+    fit_rates,
+    plan_mixture,
+)
 from tests.llm.corpus import ODD_ROWS, documents, prose, table
 
 
@@ -42,18 +50,48 @@ def test_expected_tokens_meet_the_targets(spark):
     assert sum(len(rows[n][1].split()) * drawn[n] for n in range(300)) == pytest.approx(half, rel=0.25)
 
 
-def test_targets_out_of_reach_give_the_constrained_optimum(spark):
-    shares = [0.9, 0.7, 0.4]
+def soft_memberships(spark, shares):
     rows = [(1, 100, [share, 1 - share]) for share in shares]
-    memberships = table(spark, rows, repeats=pa.int64(), n_tokens=pa.int64(), posterior=pa.list_(pa.float64()))
-    rates = [row.rate for row in sorted(fit_rates(memberships, [0.0, 300.0], max_rate=2.0).collect(), reverse=True)]
-    tokens = 100 * np.array([row[2] for row in rows])
-    grid = np.stack(np.meshgrid(*[np.linspace(0, 2, 41)] * 3), axis=-1).reshape(-1, 3)
+    return table(spark, rows, repeats=pa.int64(), n_tokens=pa.int64(), posterior=pa.list_(pa.float64()))
+
+
+def test_targets_out_of_reach_give_the_constrained_optimum_and_their_residuals(spark):
+    shares = [0.9, 0.7, 0.4]
+    fitted = fit_rates(soft_memberships(spark, shares), [0.0, 300.0])
+    rates = np.array([row.rate for row in sorted(fitted.rated.collect(), reverse=True)])
+    tokens = 100 * np.array([[share, 1 - share] for share in shares])
+    grid = np.stack(np.meshgrid(*[np.linspace(0, 5, 51)] * 3), axis=-1).reshape(-1, 3)
 
     def error(candidates):
-        return ((candidates @ tokens - [0, 300]) ** 2 / [200, 300 / 2]).sum(axis=-1)
+        return ((candidates @ tokens - [0, 300]) ** 2 / [200, 300]).sum(axis=-1)
+
+    assert rates == pytest.approx([0, 0, 3], abs=1e-3) and error(rates) <= 1.0001 * error(grid).min()
+    assert fitted.residuals == pytest.approx([120, -120], rel=1e-3)
+    with pytest.raises(NotConverged):
+        fit_rates(soft_memberships(spark, shares), [0.0, 300.0], max_steps=2)
+
+
+def test_a_domain_with_two_percent_of_the_text_reaches_half_of_the_mixture(spark):
+    domains = ["web"] * 196 + ["law"] * 4
+    docs = documents(spark, [(number, in_domain(domain, number, 400)) for number, domain in enumerate(domains)])
+    planned = plan_mixture(docs, domain_labels(spark, list(enumerate(domains))), {"web": 1, "law": 1}).collect()
+    for domain in ("web", "law"):
+        expected_tokens = sum(row.rate * row.n_tokens * row.posterior[domain] for row in planned)
+        assert expected_tokens == pytest.approx(40_000, rel=1e-3)
+        assert planned[0].residuals[domain] == pytest.approx(expected_tokens - 40_000, abs=1e-6)
+
+
+def test_posteriors_are_those_of_plain_naive_bayes(spark):
+    examples = [(0, "a a b"), (0, "A c"), (1, "b c c c")]
+    classifier = fit_domain_classifier(table(spark, examples, label=pa.int32(), text=pa.string()), 2)
+    (found,) = classifier.memberships(documents(spark, [(1, "a c C unseen")])).collect()
+
+    def odds(texts, words, a, c):
+        likelihood = (a + SMOOTHING) * (c + SMOOTHING) ** 2 / (words + SMOOTHING * FEATURES) ** 3
+        return texts * likelihood ** (1 / 4**0.5)
 
-    assert (rates[0], rates[2]) == (0, 2) and error(np.array(rates)) <= 1.0001 * error(grid).min()
+    expected = np.array([odds(2, 5, 3, 1), odds(1, 4, 0, 3)])
+    assert found.posterior == pytest.approx(expected / expected.sum())
 
 
 def test_odd_rows_all_count_and_without_labels_all_stay(spark):
