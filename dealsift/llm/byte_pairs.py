@@ -1,7 +1,10 @@
 """Turns texts into token ids with an existing byte-level BPE vocabulary."""
 
 import base64
+import re
 from collections.abc import Callable
+from functools import cache
+from itertools import cycle
 from pathlib import Path
 from typing import NamedTuple, Self
 
@@ -9,15 +12,19 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
+from dealsift.functions.text import WHITE_SPACE as UNICODE_WHITE_SPACE
 from dealsift.llm.arrays import binary_values, joined_bytes
 from dealsift.llm.words import WHITE_SPACE, bytes_in, is_one_of
 
 # How byte-level BPE vocabularies of the GPT-2 kind split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A longer stretch is encoded in parts, since the pattern's engine overflows its stack on huge runs of white space.
-MAX_STRETCH_CHARACTERS = 200_000
 
 _VISIBLE_ASCII = bytes_in(rb"[!-~]")
+# The piece that the pattern makes of a very long run of white space. The pattern's own engine overflows its stack on
+# such a run, so it is found beforehand and merged on its own.
+_LONG_RUN = 10_000
+_SPACE = f"[{UNICODE_WHITE_SPACE}]"
+_LONG_SPACE_PIECE = re.compile(rf"(?<!{_SPACE})({_SPACE}{{{_LONG_RUN},}})(?={_SPACE}|\Z)")
 
 
 class BytePairVocabulary(NamedTuple):
@@ -35,22 +42,28 @@ class BytePairVocabulary(NamedTuple):
     def end_id(self) -> int:
         return max(self.ranks.values()) + 1
 
-    def encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("byte pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+    def encoding(self, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
+        return tiktoken.Encoding("byte pairs", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
 
     def batch_encoder(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
         """A function from texts to the ids of all of them, each followed by the end id, and to their offsets.
 
         No token spans from a visible character to the white space after it. Texts are cut there, and each distinct
-        stretch of a batch is encoded only once. Bytes that are not UTF-8 become U+FFFD.
+        stretch of a batch is encoded only once. The ids are the tokenizer's own for a text of any length. Bytes that
+        are not UTF-8 become U+FFFD.
         """
         encode, end_id = self.encoding().encode_ordinary, self.end_id
+        encoding_with = cache(self.encoding)
+
+        def encode_piece(piece: str) -> list[int]:
+            return encoding_with("(?s).+").encode_ordinary(piece)
 
         def encode_stretch(stretch: bytes) -> list[int]:
-            text, step = stretch.decode(errors="replace"), MAX_STRETCH_CHARACTERS
-            if len(text) <= step:
+            text = stretch.decode(errors="replace")
+            if len(text) < _LONG_RUN:
                 return encode(text)
-            return [token for start in range(0, len(text), step) for token in encode(text[start : start + step])]
+            parts = zip(cycle([encode, encode_piece]), _LONG_SPACE_PIECE.split(text))
+            return [token for encode_part, part in parts for token in encode_part(part)]
 
         def encode_batch(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             data, bounds = joined_bytes(texts)

@@ -47,7 +47,8 @@ def pack_documents(
 
     Every document ends with the end id, so a null or empty text is that id alone. Repeated rows are each packed,
     mostly into different shards, and a null id stays null in ``doc_ids``. Segments of equal length are placed in
-    the order of their ids. Other columns are ignored, and an empty table gives no rows.
+    the order of their ids. A text of any length gets the tokenizer's own ids, and is split over as many sequences as
+    it fills. Other columns are ignored, and an empty table gives no rows.
     """
     if sequence_length < 1:
         raise ValueError("A sequence must hold at least one token.")

@@ -70,8 +70,8 @@ def test_scores_equal_plain_counting_however_many_words_are_broadcast(spark, bro
     assert np.allclose([row[1:] for row in found], [row[1:] for row in sorted(expected)], rtol=1e-9)
 
 
-def test_adapting_helps_unseen_prose_and_learns_nothing_from_held_out_rows(spark):
-    model = PieceModel.load(tokenizer_file(PIECE_VOCABULARY))
+def test_adapting_helps_unseen_prose_and_learns_nothing_from_held_out_rows(spark, tokenizers):
+    model = PieceModel.load(tokenizer_file(PIECE_VOCABULARY, tokenizers))
     assert np.exp(model.log_weights).sum() == pytest.approx(1)
     rows = [(number, prose(number, 2000)) for number in range(-1, 20)]
 

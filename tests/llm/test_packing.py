@@ -18,8 +18,8 @@ from tests.llm.corpus import ODD_ROWS, documents, prose
 
 
 @pytest.fixture(scope="module")
-def vocabulary():
-    return BytePairVocabulary.load(tokenizer_file(BYTE_PAIR_VOCABULARY))
+def vocabulary(tokenizers):
+    return BytePairVocabulary.load(tokenizer_file(BYTE_PAIR_VOCABULARY, tokenizers))
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +66,21 @@ def test_a_huge_run_of_white_space_survives(encoders):
     assert encoding.decode(encode_batch(pa.array([text]))[0][:-1].tolist()) == text
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "information," * 30_000,
+        "a" + "\n" * 30_001 + "b",
+        "é" + "\xa0\n" * 9000 + " b" + "\n" * 10_000,
+        "\n" * 10_000 + "b",
+    ],
+    ids=["no white space", "odd run", "two runs", "at the limit"],
+)
+def test_a_very_long_stretch_gets_the_tokenizers_own_ids(encoders, text):
+    encode_batch, encoding = encoders
+    assert encode_batch(pa.array([text]))[0][:-1].tolist() == encoding.encode_ordinary(text)
+
+
 def test_written_sequences_give_every_document_back(spark, vocabulary, encoders, tmp_path):
     rows = ODD_ROWS + [(0, "<|endoftext|>")] + [(number, prose(number, number)) for number in range(1, 200)]
     write_packed(pack_documents(documents(spark, rows), vocabulary, 256, 1_000_000), str(tmp_path / "packed"))
