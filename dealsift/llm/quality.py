@@ -42,7 +42,10 @@ Rule = tuple[Bound, ...]
 
 
 class RuleEnsemble(NamedTuple):
-    """The log-odds of good quality are the intercept plus the weights of the rules that hold."""
+    """The log-odds of good quality are the intercept plus the weights of the rules that hold.
+
+    A text without a word scores 0 whatever the rules say, since its statistics, all 0, look like those of clean prose.
+    """
 
     intercept: float
     weights: dict[Rule, float]
@@ -50,7 +53,8 @@ class RuleEnsemble(NamedTuple):
     def compile(self) -> Column:
         """The probability of good quality, as one expression over columns that are named as in ``STATISTICS``."""
         terms = [f"if({_condition(rule)}, {weight!r}D, 0D)" for rule, weight in self.weights.items()]
-        return 1 / (1 + F.exp(-F.expr(" + ".join([f"{self.intercept!r}D", *terms]))))
+        log_odds = F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
+        return F.when(F.col("words") > 0, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
 
     def describe(self) -> list[str]:
         """The rules in words, the weightiest first."""
@@ -64,8 +68,8 @@ def fit_rule_ensemble(
     """Learn from a sample of at most ``max_training_rows`` of ``labels`` (``doc_id``; ``label`` 1 good, 0 junk).
 
     Only texts are inputs; other columns are ignored. Rows with a null id or any other label are left out, and a
-    repeated id counts once. Unless both labels occur there are no rules and every text gets the smoothed share of
-    good ones, which is 0.5 without any labels.
+    repeated id counts once. Unless both labels occur there are no rules and every text with a word gets the smoothed
+    share of good ones, which is 0.5 without any labels.
     """
     sample = labelled_sample(docs, labels.where(F.col("label").isin(0, 1)), max_training_rows)
     with temporary_results():
@@ -82,8 +86,8 @@ def fit_rule_ensemble(
 def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     """``(doc_id, score)`` for every row: from 0 to 1, how likely its whole text is of good quality.
 
-    A null text scores as the empty one does, whose statistics are all 0. Equal texts get equal scores, other columns
-    are ignored, and an empty table gives no rows.
+    Null and empty texts, and any others without a word, score 0. Equal texts get equal scores, other columns are
+    ignored, and an empty table gives no rows.
     """
     return _described(docs).select("row.doc_id", model.compile().alias("score"))
 

@@ -125,27 +125,47 @@ def quotient_filter_phrases(spark: SparkSession, tables: str, top: int = TOP_PHR
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Stage: the documents that the quality model, fitted on the folder's labelled documents, accepts."""
+    """Stage: the documents that the quality model, fitted on the folder's labelled documents, accepts.
+
+    Texts without a word, null and empty ones included, go. Every other text is scored whole and on its own, so repeated
+    rows share their fate, and a score of exactly 0.5 stays. Other columns pass through; no rows give no rows.
+    """
     return keep_good_documents(docs, _quality_model(spark, tables))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Stage: one document of each group of copies and near copies."""
+    """Stage: one document of each group of copies and near copies.
+
+    The smallest id stays, a null id last, and one of repeated rows. Texts without words are one group, and long texts
+    are aligned whole. Other columns pass through; no rows give no rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Stage: the documents that hold no passage of the folder's benchmark."""
+    """Stage: the documents that hold no passage of the folder's benchmark.
+
+    Null and empty texts stay, a long text goes for a passage anywhere in it, and repeated rows share their fate. Other
+    columns pass through; no rows give no rows.
+    """
     return remove_contaminated(docs, _read(spark, tables, "benchmark"))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Stage: the documents, dropped or repeated so that their tokens are divided as ``DOMAIN_WEIGHTS`` says."""
+    """Stage: the documents, dropped or repeated so that their tokens are divided as ``DOMAIN_WEIGHTS`` says.
+
+    A row with a null language teaches nothing but is still mixed by its text, and one without words by the priors. All
+    words of a long text count, as do repeated rows. Other columns pass through; no rows give no rows.
+    """
     return apply_mixture(docs, _mixture_plan(docs))
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, tables: str, tokenizers: str | None = None) -> DataFrame:
-    """Stage: the documents as packed sequences of token ids."""
+    """Stage: the documents as packed sequences of token ids.
+
+    A null or empty text is just the end id, and a long one is split without loss. Repeated rows are each packed, and
+    ties in length go by id. Other columns are left behind; no rows give no rows.
+    """
     return pack_documents(docs, BytePairVocabulary.load(tokenizer_file(BYTE_PAIR_VOCABULARY, tokenizers)))
 
 

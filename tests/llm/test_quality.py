@@ -2,8 +2,10 @@
 
 import math
 
+import numpy as np
 import pytest
 
+from dealsift.llm import quality
 from dealsift.llm.quality import Bound, fit_rule_ensemble, keep_good_documents, score_quality, tree_paths
 from dealsift.llm.text_statistics import STATISTICS, text_statistics
 from tests.llm.corpus import ODD_ROWS, documents, labels, prose
@@ -55,18 +57,37 @@ def test_a_few_rules_tell_held_out_junk_from_prose(spark):
     scored = score_quality(docs, model).collect()
     for (_, score), (values,) in zip(scored, docs.select(text_statistics("text")).collect(), strict=True):
         holding = [w for rule, w in model.weights.items() if all((values[s] > t) == above for s, above, t in rule)]
-        assert score == pytest.approx(1 / (1 + math.exp(-model.intercept - sum(holding))))
+        assert score == pytest.approx(bool(values.words) / (1 + math.exp(-model.intercept - sum(holding))))
     assert sum((score >= 0.5) == (doc_id % 4 > 0) for doc_id, score in scored if (doc_id or 0) > 0) >= 197
+    assert [score for doc_id, score in scored if doc_id in (-1, -2, -3, -4)] == [0, 0, 0, 0]
 
     kept = keep_good_documents(docs, model)
     assert plan_of(kept).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(kept)
     assert kept.columns == docs.columns and kept.count() == sum(score >= 0.5 for _, score in scored)
 
 
+def test_the_lasso_agrees_with_plain_proximal_descent(spark):
+    draw, penalty = np.random.default_rng(5), 0.02
+    values = draw.random((400, 3))
+    rules = [(Bound("x", True, 0.5),), (Bound("x", True, 0.2), Bound("y", False, 0.6)), (Bound("z", True, 0.5),)]
+    met = np.column_stack([values[:, 0] > 0.5, (values[:, 0] > 0.2) & (values[:, 1] <= 0.6), values[:, 2] > 0.5])
+    good = draw.random(400) < 1 / (1 + np.exp(1 - met @ [3, -2, 0]))
+    weights, intercept = np.zeros(3), 0.0
+    for _ in range(5000):
+        errors = 1 / (1 + np.exp(-intercept - met @ weights)) - good
+        moved, intercept = weights - errors @ met / 400, intercept - errors.mean()
+        weights = np.sign(moved) * np.maximum(abs(moved) - penalty, 0)
+
+    rows = [(int(label), *row) for label, row in zip(good, values.tolist())]
+    fitted = quality._lasso(spark.createDataFrame(rows, "label int, x double, y double, z double"), rules, penalty)
+    assert weights[2] == 0 and list(fitted.weights) == rules[:2]
+    assert [fitted.intercept, *fitted.weights.values()] == pytest.approx([intercept, *weights[:2]], abs=0.01)
+
+
 @pytest.mark.parametrize("known, score", [([], 0.5), ([(1, 1)], 2 / 3), ([(1, 1), (2, 0)], 0.5)])
-def test_with_nothing_to_learn_everything_is_kept(spark, known, score):
+def test_with_nothing_to_learn_every_text_with_a_word_is_kept(spark, known, score):
     docs = documents(spark, [(1, "same"), (2, "same"), (3, None)])
     model = fit_rule_ensemble(docs, labels(spark, known))
     kept = score_quality(keep_good_documents(docs, model), model).collect()
-    assert [row.score for row in kept] == pytest.approx([score] * 3)
+    assert [row.score for row in kept] == pytest.approx([score] * 2)
     assert keep_good_documents(documents(spark, []), model).collect() == []

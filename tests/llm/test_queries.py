@@ -39,7 +39,7 @@ def run_sql(tables, statement):
     ],
     ids=["shards", "likelihoods", "overlaps", "prefixes"],
 )
-def test_the_leading_columns_equal_their_sql(spark, small_tables, query, statement):
+def test_the_leading_columns_equal_their_sql(spark, small_tables, tokenizers, query, statement):
     columns, rows = run_sql(small_tables, statement)
     result = query(spark, small_tables)
     assert result.dtypes[: len(columns)] == columns
@@ -84,15 +84,19 @@ def test_held_out_labels_are_predicted_although_they_are_never_learned(
     assert len(scored) == len(table_rows(tables, "documents")) and all(scored[doc_id].held_out for doc_id in truth)
     assert all(row.predicted == (row.score >= 0.5) and 0 <= row.score <= 1 for row in scored.values())
     assert mean(scored[doc_id].predicted == value for doc_id, value in truth.items()) >= accuracy
+    for wanted in (0, 1):
+        recall = mean(scored[doc_id].predicted == wanted for doc_id, value in truth.items() if value == wanted)
+        precision = mean(value == wanted for doc_id, value in truth.items() if scored[doc_id].predicted == wanted)
+        assert recall >= 0.6 and precision >= 0.9
 
 
-def test_the_command_line_writes_a_result(spark, small_tables, tmp_path):
+def test_the_command_line_writes_a_result(spark, small_tables, tokenizers, tmp_path):
     main(["packed_sequences", "--tables", small_tables, "--output", str(tmp_path / "packed")])
     written = pq.read_table(tmp_path / "packed")["doc_ids"].combine_chunks().flatten()
     assert set(written.to_pylist()) == {row["doc_id"] for row in table_rows(small_tables, "documents")}
 
 
-def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tables):
+def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tables, tokenizers):
     docs = original = spark.read.parquet(table_path(tables, "documents"))
     kept = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -117,8 +121,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tables):
     assert started == Counter(row.doc_id for row in mixed)
 
 
-@pytest.mark.parametrize("rows, packed_ids", [(ODD_ROWS, {-4, -5, -6, -7, -8}), ([], set())], ids=["odd", "empty"])
-def test_the_pipeline_takes_odd_and_empty_tables(spark, tmp_path, rows, packed_ids):
+@pytest.mark.parametrize("rows, packed_ids", [(ODD_ROWS, {-5, -6, -7, -8}), ([], set())], ids=["odd", "empty"])
+def test_the_pipeline_takes_odd_and_empty_tables(spark, tokenizers, tmp_path, rows, packed_ids):
     texts = dict.fromkeys(["text", "lang", *CLASHING_NAMES], pa.string())
     contents = {
         "documents": ([dict(zip(("doc_id", "text"), row)) for row in rows], {"doc_id": pa.int64(), **texts}),
