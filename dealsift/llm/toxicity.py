@@ -1,29 +1,31 @@
 """Scores toxicity by comparing a text's likelihood under Kneser-Ney models of toxic and of ordinary text.
 
-The models predict the bytes of words, so they recognize inflected and run-together insults that training never saw.
+The models predict each word from the two before it, so they recognize threats made of harmless words. They back off to
+the bytes of the word, so they also recognize inflected and run-together insults that training never saw.
 An expression has counts of its own per class only if the labels give evidence that the classes use it differently.
 All rarer ones fall back on counts that both models share, so unusual words alone make no text look toxic.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealsift.llm.arrays import owners, run_sums, structs
+from dealsift.llm.arrays import lists, owners, run_sums, structs
 from dealsift.llm.corpus import labelled_sample, working_space
 from dealsift.llm.kneser_ney import CLASSES, KneserNeyPair, Level, Spellings
 from dealsift.llm.order_minhash import SketchSettings, sketch
+from dealsift.llm.phrase_orders import ORDERS, PhraseOrders, context_keys, ngram_keys, word_ngrams
 from dealsift.llm.words import NOT_ALPHANUMERIC, in_pieces, per_text, split_words
 from dealsift.scaling.skew import skew_join
 from dealsift.sources.scratch import materialize
 
 MAX_TRAINING_ROWS = 20_000
-MAX_NGRAMS = 100_000
 # Counting holds over a hundred bytes for each byte of text.
 COUNTING_PIECE_BYTES = 768 * 1024
 # What makes an n-gram telling: the ratio of its rates in the classes, and the G statistics of its counts and of the
@@ -31,6 +33,8 @@ COUNTING_PIECE_BYTES = 768 * 1024
 MIN_RATE_RATIO, MIN_COUNT_EVIDENCE, MIN_TEXT_EVIDENCE = 8.0, 15.0, 3.0
 # Anything shorter is no expression, but a letter that insults happen to have.
 MIN_TELLING_BYTES = 4
+# A run of words that fewer toxic texts hold is a quotation or chance rather than an expression.
+MIN_PHRASE_TEXTS = 3
 # On separable training texts the slope would grow without end, and the faintest margin would then decide. So the
 # deciding margin is at least this share of the one that nine in ten recognized toxic training texts reach.
 MIN_DECIDING_SHARE = 1 / 3
@@ -43,18 +47,20 @@ class ToxicityModel(NamedTuple):
     """The log-odds of toxicity are ``intercept`` plus ``slope`` times the difference of the mean log-likelihoods."""
 
     models: KneserNeyPair
+    phrases: PhraseOrders
     intercept: float
     slope: float
 
     def log_likelihoods(self, text: Column | str = "text") -> Column:
         """A struct with the text's ``ordinary`` and ``toxic`` log-likelihood per byte; both 0 if it has no words."""
-        models = self.models
+        models, phrases = self.models, self.phrases
 
         def per_byte(texts: pa.Array) -> pa.Array:
             words = split_words(texts, NOT_ALPHANUMERIC)
             spellings = Spellings.of(words.vocabulary)
-            of_words = (np.diff(spellings.offsets), *models.log_likelihoods(spellings))
-            length, ordinary, toxic = (run_sums(values[words.ids], words.offsets) for values in of_words)
+            spelled = np.stack(models.log_likelihoods(spellings))[:, words.ids]
+            of_words = (np.diff(spellings.offsets)[words.ids], *phrases.log_probabilities(words, spelled))
+            length, ordinary, toxic = (run_sums(values, words.offsets) for values in of_words)
             return structs(ordinary=ordinary / np.maximum(length, 1), toxic=toxic / np.maximum(length, 1))
 
         return per_text(per_byte, "ordinary double, toxic double", text)
@@ -69,12 +75,10 @@ class ToxicityModel(NamedTuple):
         return 1 / (1 + F.exp(-self.intercept - self.slope * self.margin(text)))
 
 
-def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS, max_ngrams: int = MAX_NGRAMS
-) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
     """Learn from a sample of at most ``max_training_rows`` of ``labels`` (``doc_id``; ``label`` 1 toxic, 0 not).
 
-    The ``max_ngrams`` n-grams with the most evidence get counts of their own, which bounds the model's size. Only
+    Every n-gram with enough evidence gets counts of its own, so that sample alone bounds the model's size. Only
     texts are inputs; other columns are ignored. Rows with a null id or any other label are left out, and repeated
     ids, copies and near copies count once. Unless both labels occur every text gets the smoothed share of toxic
     ones, which is 1/3 without any labels.
@@ -83,10 +87,9 @@ def fit_toxicity_model(
         sample = materialize(labelled_sample(docs, labels.where(F.col("label").isin(0, 1)), max_training_rows))
         examples = sample.join(F.broadcast(materialize(_copies(sample))), "doc_id", "left_anti")
         ordinary, toxic = examples.agg(*[F.count_if(F.col("label") == label) for label in range(CLASSES)]).first()
-        counts = materialize(_ngram_counts(examples))
-        models = _estimate(counts, (ordinary, toxic), max_ngrams)
-        scored = examples.select(ToxicityModel(models, 0.0, 0.0).margin(), F.col("label").cast("double")).toArrow()
-        return ToxicityModel(models, *_calibrate(*(column.to_numpy() for column in scored.columns)))
+        models = _estimate(materialize(_ngram_counts(examples)), (ordinary, toxic)), _phrase_orders(examples)
+        scored = examples.select(ToxicityModel(*models, 0.0, 0.0).margin(), F.col("label").cast("double")).toArrow()
+        return ToxicityModel(*models, *_calibrate(*(column.to_numpy() for column in scored.columns)))
 
 
 def _copies(sample: DataFrame) -> DataFrame:
@@ -138,7 +141,7 @@ def _level_counts(level: Level, text_of: np.ndarray, labels: np.ndarray) -> pa.R
     return pa.record_batch(names | sums)
 
 
-def _estimate(counts: DataFrame, texts: tuple[int, int], max_ngrams: int) -> KneserNeyPair:
+def _estimate(counts: DataFrame, texts: tuple[int, int]) -> KneserNeyPair:
     byte_counts = dict(counts.where(F.col("context") == 0).select("gram", "counts").collect())
     symbols = [sum(per_class[label] for per_class in byte_counts.values()) for label in range(CLASSES)]
     if not all(symbols):
@@ -148,14 +151,70 @@ def _estimate(counts: DataFrame, texts: tuple[int, int], max_ngrams: int) -> Kne
     is_telling &= F.greatest(*rates) >= MIN_RATE_RATIO * F.least(*rates)
     is_telling &= _evidence("counts", symbols) >= MIN_COUNT_EVIDENCE
     is_telling &= (_evidence("texts", texts) >= MIN_TEXT_EVIDENCE) & (F.array_max("texts") > 1)
-    telling = counts.where(is_telling).orderBy(_evidence("counts", symbols).desc(), "gram").limit(max_ngrams)
-    telling = materialize(telling.drop("texts"))
+    telling = materialize(counts.where(is_telling).drop("texts"))
     in_contexts = counts.join(F.broadcast(telling.select("context")), "context", "left_semi").groupBy("context")
     context_counts = in_contexts.agg(F.array(*[F.sum(F.col("counts")[label]) for label in range(CLASSES)]))
     return KneserNeyPair.estimate(telling.collect(), dict(context_counts.collect()), byte_counts)
 
 
-def _evidence(column: str, exposures: Sequence[int]) -> Column:
+def _phrase_orders(examples: DataFrame) -> PhraseOrders:
+    """A word n-gram is telling if its context leads to its last word far more often in toxic texts.
+
+    Only the n-grams that several toxic texts hold are counted in the ordinary ones. Each counts once in a text.
+    """
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ngrams, _ in _word_ngrams_of_texts(batches):
+            yield pa.record_batch({"gram": ngram_keys(ngrams)})
+
+    in_toxic = examples.where(F.col("label") == 1).select("label", "text").mapInArrow(held, "gram long")
+    recurring = in_toxic.groupBy("gram").count().where(F.col("count") >= MIN_PHRASE_TEXTS).select("gram")
+    counted = materialize(_counts_by_key(examples, ngram_keys, recurring)).withColumnRenamed("key", "gram")
+    exposures = _counts_by_key(examples, context_keys, counted.select("context").distinct())
+    compared = counted.join(exposures.select("context", F.col("counts").alias("exposures")), "context")
+
+    (ordinary, toxic), seen = ([F.col(name)[label] for label in range(CLASSES)] for name in ("counts", "exposures"))
+    is_telling = toxic * seen[0] >= MIN_RATE_RATIO * ordinary * seen[1]
+    telling = compared.where(is_telling & (_evidence("counts", seen) >= MIN_COUNT_EVIDENCE)).orderBy("gram").collect()
+    ngrams, counts, totals = (
+        np.array([row[name] for row in telling], np.int64).reshape(-1, width)
+        for name, width in (("words", 3), ("counts", CLASSES), ("exposures", CLASSES))
+    )
+    return PhraseOrders.estimate(ngrams.view(np.uint64).T, counts, totals)
+
+
+def _word_ngrams_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct word n-grams of each text as columns, and the label of that text."""
+    for part in in_pieces(batches, "text"):
+        words = split_words(part["text"], NOT_ALPHANUMERIC)
+        hashes, text_of = words.hashes(), owners(words.offsets)
+        for order in ORDERS:
+            places, ngrams = word_ngrams(hashes, words, order)
+            firsts = np.unique(ngram_keys(ngrams) + text_of[places], return_index=True)[1]
+            yield ngrams[:, firsts], part["label"].to_numpy()[text_of[places[firsts]]]
+
+
+def _counts_by_key(examples: DataFrame, key_of: Callable[[np.ndarray], np.ndarray], keys: DataFrame) -> DataFrame:
+    """For each of ``keys``: the ``counts`` of the n-grams that have it, and the ``words`` and ``context`` of one."""
+    wanted = pd.Index(keys.toArrow()[0].to_numpy())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ngrams, labels in _word_ngrams_of_texts(batches):
+            places = wanted.get_indexer(key_of(ngrams))
+            hits = np.flatnonzero(places >= 0)
+            _, firsts, counts = np.unique(places[hits] * CLASSES + labels[hits], return_index=True, return_counts=True)
+            found = ngrams[:, hits[firsts]]
+            words = lists(found.T.ravel().view(np.int64), np.arange(len(firsts) + 1) * len(found))
+            columns = [key_of(found), context_keys(found), words, labels[hits[firsts]].astype(np.int64), counts]
+            yield pa.record_batch(columns, ["key", "context", "words", "label", "count"])
+
+    fields = "key long, context long, words array<long>, label long, count long"
+    per_class = [F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(0)) for label in range(CLASSES)]
+    parts = examples.select("label", "text").mapInArrow(count, fields).groupBy("key", "context")
+    return parts.agg(F.min("words").alias("words"), F.array(*per_class).alias("counts"))
+
+
+def _evidence(column: str, exposures: Sequence[int | Column]) -> Column:
     """The G statistic against the classes having the same rate, given how much text each of them has."""
     seen = [F.col(column)[label] for label in range(CLASSES)]
     expected = [sum(seen) * (exposure / sum(exposures)) for exposure in exposures]

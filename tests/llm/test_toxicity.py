@@ -1,14 +1,16 @@
 """The two Kneser-Ney models are distributions, and tell held-out texts apart. The insults here are made up."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from dealsift.llm.kneser_ney import DISCOUNT, KneserNeyPair, Spellings
+from dealsift.llm.phrase_orders import NO_WORD, PhraseOrders
 from dealsift.llm.toxicity import fit_toxicity_model
+from dealsift.llm.words import split_words
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, labels, prose
 
 TRAINING_WORDS = [b"banana band ban nab a".split(), b"grawk grawker bang awk".split()]
@@ -52,6 +54,49 @@ def test_a_lower_order_counts_contexts_rather_than_occurrences():
     assert after_b == pytest.approx((3 - DISCOUNT) / 4 + 2 * DISCOUNT / 4 * models.shared[ord("a")])
 
 
+def test_the_word_orders_equal_a_plain_kneser_ney_model():
+    draw, spelling = random.Random(1), {"a": 0.5, "b": 0.3, "c": 0.1, "d": 0.1}
+    training = ["".join(draw.choices("abc", weights, k=60)) for weights in ([6, 3, 1], [1, 1, 4])]
+    seen = [Counter(text[at : at + n] for n in (2, 3) for at in range(len(text) - n + 1)) for text in training]
+
+    def plain(counts, context, word):
+        if not context:
+            return spelling[word]
+        follow = {last: counts[context + last] for last in spelling}
+        if len(context) == 1:
+            kept = {last: sum(max(counts[first + context + last] - DISCOUNT, 0) for first in "abc") for last in follow}
+            follow = {last: count - kept[last] for last, count in follow.items()}
+        lower, total = plain(counts, context[1:], word), sum(follow.values())
+        freed = sum(min(count, DISCOUNT) for count in follow.values())
+        return (max(follow[word] - DISCOUNT, 0) + freed * lower) / total if total else lower
+
+    name = dict(zip("abcd", split_words(pa.array(["a b c d"]), b" ").hashes().tolist())) | {" ": NO_WORD}
+    grams = sorted(seen[0] | seen[1])
+    orders = PhraseOrders.estimate(
+        np.array([[name[word] for word in gram.rjust(3)] for gram in grams], np.uint64).T,
+        np.array([[counts[gram] for counts in seen] for gram in grams]),
+        np.array([[sum(counts[gram[:-1] + last] for last in "abc") for counts in seen] for gram in grams]),
+    )
+    texts = ["".join(draw.choices("abcd", k=length)) for length in (0, 1, 2, 40, 40)]
+    spelled = np.log([[spelling[word] for word in "".join(texts)]] * 2)
+    found = orders.log_probabilities(split_words(pa.array([" ".join(text) for text in texts]), b" "), spelled)
+    for counts, row in zip(seen, found):
+        expected = [plain(counts, text[max(at - 2, 0) : at], word) for text in texts for at, word in enumerate(text)]
+        assert np.exp(row) == pytest.approx(expected)
+
+
+def test_a_threat_of_harmless_words_is_known_by_their_order(spark):
+    def text(number):
+        words = prose(number, 40 + number % 30).split()
+        words.insert(number % 40, "watch your back" if number % 8 == 0 else "back your watch")
+        return " ".join(words)
+
+    known = labels(spark, [(number, int(number % 8 == 0)) for number in range(400)])
+    model = fit_toxicity_model(documents(spark, [(number, text(number)) for number in range(400)]), known)
+    scores = documents(spark, [(number, text(number)) for number in range(1000, 1400)]).select("doc_id", model.score())
+    assert {doc_id for doc_id, score in scores.collect() if score >= 0.5} == set(range(1000, 1400, 8))
+
+
 def test_held_out_texts_are_told_apart(spark):
     rows = [(n, insulting(n, 40 + n % 90) if n % 8 == 0 else prose(n, 40 + n % 90)) for n in range(400)]
     rows += [(400 + 8 * n, edited(insulting("copied", 90) + " quixotic", 1, n)) for n in range(60)]
