@@ -1,8 +1,9 @@
 """Finds benchmark items in training documents, with suffix arrays over the documents.
 
-Each task cuts the documents that it reads into shards of a few megabytes, builds a suffix array per shard, and
-binary-searches every suffix of every item in it. No text is shuffled and no match rests on a hash. The benchmark is
-sent to the tasks in blocks of bounded size, with one pass over the corpus per block.
+Each task cuts the documents that it reads into shards of a few megabytes and builds a suffix array per shard. In it,
+it binary-searches every suffix of every item that the hashes of its windows do not rule out, so a shard's cost does not
+grow with the benchmark. No text is shuffled and no match rests on a hash. The benchmark is sent to the tasks in blocks
+of bounded size, with one pass over the corpus per block.
 
 Words are runs of ASCII letters and digits and of all other scripts, with A to Z in lower case. A window is
 ``window`` consecutive words of an item; an item with fewer, but not none, is one window.
@@ -21,12 +22,13 @@ from pyspark.sql import functions as F
 from dealsift.llm.arrays import lists, owners, structs
 from dealsift.llm.corpus import document_key, text_bytes
 from dealsift.llm.suffix_array import Matches, SuffixArray
+from dealsift.llm.window_screen import WindowScreen
 from dealsift.llm.words import NOT_ALPHANUMERIC, Words, in_pieces, per_text, split_words
 from dealsift.sources.scratch import materialize
 
 WINDOW = 10
 SHARD_BYTES = 2 * 1024 * 1024
-BENCHMARK_BLOCK_BYTES = 8 * 1024 * 1024
+BENCHMARK_BLOCK_BYTES = 24 * 1024 * 1024
 
 _OVERLAP_FIELDS = (
     "n_words long, spans array<struct<start: long, end: long>>, item_ids array<string>, "
@@ -49,10 +51,11 @@ def find_overlaps(
     benchmark every document is clean.
     """
     keyed = docs.select(document_key().alias("key"), "text")
-    passes = [
-        keyed.select("key", _overlap(block, window).alias("found")).select("key", "found.*")
-        for block in _blocks(benchmark, block_bytes)
-    ]
+
+    def search(block: Broadcast) -> DataFrame:
+        return keyed.select("key", _overlap(block, window).alias("found")).select("key", "found.*")
+
+    passes = list(_in_passes(benchmark, block_bytes, window, search))
     longest = F.col("longest")
     precedence = F.struct(-longest["words"], longest["start"], longest["item_id"], longest["item_start"])
     by_document = reduce(DataFrame.unionByName, passes).groupBy("key", "n_words")
@@ -77,9 +80,12 @@ def remove_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BENCHMARK_BLOCK_BYTES
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_overlaps`` finds no window. Nothing is shuffled."""
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        # Writing between the passes keeps a task from holding all blocks at once.
-        docs = (materialize(docs) if number else docs).where(F.size(_overlap(block, window)["spans"]) == 0)
+
+    def still_clean(block: Broadcast) -> DataFrame:
+        return docs.where(F.size(_overlap(block, window)["spans"]) == 0)
+
+    for kept in _in_passes(benchmark, block_bytes, window, still_clean):
+        docs = kept
     return docs
 
 
@@ -91,30 +97,43 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BE
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     fields = "item_id string, words long, doc_id long, start long, item_start long"
-    passes = [texts.mapInArrow(_item_search(block), fields) for block in _blocks(benchmark, block_bytes)]
+    passes = _in_passes(benchmark, block_bytes, None, lambda block: texts.mapInArrow(_item_search(block), fields))
     best = F.min(F.struct(-F.col("words"), "words", "doc_id", "start", "item_start")).alias("best")
     found = reduce(DataFrame.unionByName, passes).groupBy("item_id").agg(best)
     return found.select("item_id", "best.words", "best.doc_id", "best.start", "best.item_start")
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
-    """The distinct items, dealt by hash into blocks of about ``block_bytes``: their ids, then their ``Words``."""
+def _in_passes(
+    benchmark: DataFrame, block_bytes: int, window: int | None, search: Callable[[Broadcast], DataFrame]
+) -> Iterator[DataFrame]:
+    """The result of ``search`` for each block: the ids of its items, their ``Words``, and a screen of their windows.
+
+    The distinct items are dealt by hash into blocks of about ``block_bytes``. Every pass but the last is written out
+    and its block destroyed, so that only one is ever held.
+    """
+    if window is not None and window < 1:
+        raise ValueError("A window must hold at least one word.")
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text")).distinct()
     blocks = math.ceil((items.agg(F.sum(F.length("text") + 16)).first()[0] or 1) / block_bytes)
-    for block in range(blocks):
-        table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+    for number in reversed(range(blocks)):
+        table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
         table = table.sort_by([("item_id", "ascending"), ("text", "ascending")], null_placement="at_start")
         words = split_words(table["text"], NOT_ALPHANUMERIC)
-        yield benchmark.sparkSession.sparkContext.broadcast((table["item_id"].combine_chunks(), *words))
+        contents = table["item_id"].combine_chunks(), tuple(words), window and tuple(WindowScreen.of(words, window))
+        block = benchmark.sparkSession.sparkContext.broadcast(contents)
+        found = search(block)
+        if number:
+            found = materialize(found)
+            block.destroy()
+        yield found
 
 
 def _overlap(block: Broadcast, window: int) -> Column:
-    if window < 1:
-        raise ValueError("A window must hold at least one word.")
-
     def search(texts: pa.Array) -> pa.Array:
-        item_ids, *words = block.value
-        return _overlaps_in_shard(SuffixArray(split_words(texts, NOT_ALPHANUMERIC)), Words(*words), item_ids, window)
+        item_ids, items, screen = block.value
+        words = split_words(texts, NOT_ALPHANUMERIC)
+        suspects = WindowScreen(*screen).suspects(words)
+        return _overlaps_in_shard(SuffixArray(words), Words(*items).take(suspects), item_ids.take(suspects), window)
 
     return per_text(search, _OVERLAP_FIELDS, "text", SHARD_BYTES)
 
@@ -176,7 +195,7 @@ def _longest_per_text(
 
 def _item_search(block: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, *words = block.value
+        item_ids, words, _ = block.value
         for part in in_pieces(batches, "text", SHARD_BYTES):
             yield _longest_per_item(part.sort_by("doc_id", null_placement="at_start"), Words(*words), item_ids)
 

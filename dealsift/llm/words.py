@@ -36,6 +36,12 @@ class Words(NamedTuple):
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    def take(self, texts: np.ndarray) -> "Words":
+        """Only these texts, with only their words in the vocabulary."""
+        counts = self.offsets[texts + 1] - self.offsets[texts]
+        used, ids = np.unique(self.ids[ranges(self.offsets[texts], counts)], return_inverse=True)
+        return Words(ids, offsets_of(counts), self.vocabulary.take(used))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word. Unlike its id, it is the same in every batch."""
         data, offsets = joined_bytes(self.vocabulary)

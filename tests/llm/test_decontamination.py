@@ -11,7 +11,9 @@ from hypothesis import strategies as st
 
 from dealsift.llm.decontamination import find_overlaps, longest_matches, remove_contaminated
 from dealsift.llm.suffix_array import sort_suffixes
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, alphanumeric_words, by_repr, documents, table
+from dealsift.llm.window_screen import WindowScreen
+from dealsift.llm.words import NOT_ALPHANUMERIC, split_words
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, alphanumeric_words, by_repr, documents, prose, table
 from tests.support import plan_of
 
 WINDOW = 4
@@ -65,6 +67,13 @@ def test_overlaps_equal_brute_force_in_any_number_of_blocks(spark, block_bytes):
     assert kept.columns == docs.columns and "Exchange" not in plan_of(kept)
 
 
+def test_only_items_with_a_window_in_the_shard_are_searched():
+    items = [prose(number, 30) for number in range(500)] + ["a short item", "", "another short one"]
+    shard = [" ".join(items[7].split()[20:]), " ".join(items[8].split()[:9]), "With A short item.", items[400] + " x"]
+    screen = WindowScreen.of(split_words(pa.array(items), NOT_ALPHANUMERIC), 10)
+    assert screen.suspects(split_words(pa.array(shard), NOT_ALPHANUMERIC)).tolist() == [7, 400, 500]
+
+
 def test_each_item_gets_its_longest_match_across_shards(spark):
     best = {}
     for doc_id, text in DOCS:
