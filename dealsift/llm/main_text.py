@@ -1,7 +1,8 @@
 """Extracts the article of every web page: the slots that remain in its main region once the template is taken away.
 
-The site's template says which texts are fixed, which slots hold rotating boilerplate or links, and where the pages
-of that site keep their prose. So a short article is found even beside long comments in unnamed elements.
+The site's template says which texts are fixed, which slots hold rotating boilerplate or links, which nested classes are
+lists of records, and where the pages of that site keep their prose. So a short article is found even beside long
+comments in unnamed elements.
 """
 
 from collections import Counter
@@ -12,16 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealsift.llm.corpus import text_bytes
-from dealsift.llm.page_outline import HEADINGS, Block, Element, Outline
+from dealsift.llm.furniture import HEADINGS
+from dealsift.llm.page_outline import Block, Element, Outline
 from dealsift.llm.site_templates import Part, deduce_templates, host_of
 from dealsift.llm.words import in_pieces
 from dealsift.scaling.skew import skew_join
 
 # The main region narrows to a child that holds this share of its prose.
 DOMINANT_SHARE = 2 / 3
-# Elements that make up running text. One of them is never a whole article, and its slot never boilerplate.
-RUNNING_TEXT = HEADINGS | {"blockquote", "caption", "dd", "dl", "dt", "figcaption", "figure", "p", "pre"}
-LISTS = frozenset({"ol", "ul"})
+# Elements that make up running text, and the items of lists and tables. Their slots are data however often a value
+# recurs.
+RUNNING_TEXT = HEADINGS | {"blockquote", "caption", "figcaption", "figure", "p", "pre"}
+ITEMS = frozenset({"dd", "dt", "li", "td", "th"})
+LISTS = frozenset({"dl", "ol", "ul"})
+RECORDS = frozenset({"article", "div"})
+# Elements whose fixed text labels the data that follows it.
+LABELS = HEADINGS | ITEMS | {"caption"}
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -54,47 +61,102 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
 
 def main_text(outline: Outline, template: Mapping[int, Part]) -> str:
-    """The content of the main region. A headline before the region starts the article, unless the region has one."""
-    content = [block for block in outline.blocks if _is_content(block, template.get(block.element.role))]
-    inside = {_main_region(outline, content, template)}
+    """All slots of the article in order. A headline before them starts the article, unless they hold one."""
+    readable = [block for block in outline.blocks if not block.element.is_furniture]
+    inside = set(_article_elements(outline, readable, template))
     for element in outline.elements:
         if element.parent in inside:
             inside.add(element)
+    content = _without_template(readable, inside, template)
     places = [place for place, block in enumerate(content) if block.element in inside]
     start, end = (places[0], places[-1] + 1) if places else (0, 0)
     headlines = [place for place, block in enumerate(content[:end]) if block.element.tag == "h1"]
-    return " ".join(block.text for block in content[min([start, *headlines[-1:]]) : end])
+    return " ".join(content[place].text for place in [*range(min([start, *headlines[-1:]]), start), *places])
 
 
-def _is_content(block: Block, part: Part | None) -> bool:
-    if block.element.is_furniture:
-        return False
-    if part is None:
-        return block.element.tag in RUNNING_TEXT or block.link_chars < len(block.text) - block.text.count(" ")
-    if part.fixed_texts and block.token in part.fixed_texts:
-        return False
-    return not part.is_boilerplate or block.element.tag in RUNNING_TEXT
+def _is_fixed(block: Block, template: Mapping[int, Part]) -> bool:
+    part = template.get(block.element.role)
+    return bool(part and part.fixed_texts) and block.token in part.fixed_texts
 
 
-def _main_region(outline: Outline, content: list[Block], template: Mapping[int, Part]) -> Element:
-    """Descend while one container dominates. Prose is that of the site's mean page, where the template knows it."""
+def _is_link(block: Block) -> bool:
+    return block.link_chars >= len(block.text) - block.text.count(" ")
+
+
+def _without_template(blocks: list[Block], inside: set[Element], template: Mapping[int, Part]) -> list[Block]:
+    """The blocks that are data, and inside the article the fixed labels that lead up to one."""
+    lists_with_prose = {block.element.parent for block in blocks if block.element.tag in ITEMS and not _is_link(block)}
+    kept, is_kept = [], False
+    for block in reversed(blocks):
+        element, part = block.element, template.get(block.element.role)
+        if _is_fixed(block, template):
+            is_kept = element in inside and (element.tag in ITEMS or is_kept and element.tag in LABELS)
+            is_kept &= not _is_link(block)
+        elif element.tag in ITEMS and element in inside:
+            is_kept = element.in_article or element.parent in lists_with_prose
+        else:
+            is_kept = element.tag in RUNNING_TEXT or not (part.is_boilerplate if part else _is_link(block))
+        if is_kept:
+            kept.append(block)
+    return kept[::-1]
+
+
+def _article_elements(outline: Outline, blocks: list[Block], template: Mapping[int, Part]) -> list[Element]:
+    """Descend while one container dominates and no sibling continues it. Of equal regions none dominates, so all stay.
+
+    Prose is that of the site's mean page, where the template knows it.
+    """
     own_chars: Counter[Element] = Counter()
-    for block in content:
-        own_chars[block.element] += len(block.text) - block.link_chars
-    present, usual = {}, {}
+    for block in blocks:
+        own_chars[block.element] += 0 if _is_link(block) else len(block.text) - block.link_chars
+    present, usual, unlisted = {}, {}, {}
     for element in reversed(outline.elements):
         part = template.get(element.role)
         children = {child.role if child.role in template else child: usual[child] for child in element.children}
-        present[element] = usual[element] = (part.own_chars if part else own_chars[element]) + sum(children.values())
+        own = part.own_chars if part else own_chars[element]
+        present[element] = usual[element] = own + sum(children.values())
         if part:
             usual[element] = part.chars if part.repeats else max(part.chars, present[element])
+        unlisted[element] = own + sum(unlisted[child] for child in _single_children(element, template))
 
-    region = outline.elements[0]
+    region, in_main = outline.elements[0], False
     while region.children and not region.in_article:
-        best = max(region.children, key=usual.get)
+        best, in_main = max(region.children, key=usual.get), in_main or region.tag == "main"
         is_alone = sum(child.role == best.role for child in region.children) == 1
-        is_container = best.tag not in RUNNING_TEXT and best.tag not in LISTS
-        if not (is_alone and is_container and usual[best] >= DOMINANT_SHARE * present[region] > 0):
+        if not (is_alone and _is_container(best) and usual[best] >= DOMINANT_SHARE * present[region] > 0):
             break
+        siblings = [child for child in _single_children(region, template) if child is not best and unlisted[child]]
+        sequel = [child for child in siblings if in_main or child.tag == best.tag == "section"]
+        if sequel and not _holds_article(best):
+            return [best, *sequel]
         region = best
-    return region
+    return [region]
+
+
+def _is_container(element: Element) -> bool:
+    return element.tag not in RUNNING_TEXT and element.tag not in LISTS
+
+
+def _single_children(element: Element, template: Mapping[int, Part]) -> list[Element]:
+    """The children without the lists of records, such as comments and teasers.
+
+    A record is a container whose class is nested in its parent's and repeats. Without a template it must repeat here.
+    """
+    if not element.children:
+        return []
+    outer, counts = template.get(element.role), Counter(child.role for child in element.children)
+
+    def is_record(child: Element) -> bool:
+        part = template.get(child.role)
+        repeats = part.repeats and part.parent_class == outer.token_class if part else counts[child.role] > 1
+        return repeats and child.tag in RECORDS
+
+    return [child for child in element.children if not is_record(child)]
+
+
+def _holds_article(element: Element) -> bool:
+    """Whether an article element below this one marks the limits of the text by itself."""
+    below = [element]
+    for reached in below:
+        below.extend(reached.children)
+    return any(reached.in_article and not reached.is_furniture for reached in below)

@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
 
+from dealsift.llm.furniture import HEADINGS, TAG_HINTS, Hint, Naming, read_naming, words_in
+
 # Element names of HTML, by how they are parsed.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture q rp rt ruby s "
@@ -26,21 +28,11 @@ CLOSED_BY = {
 }
 ALLOWED_IN_PARAGRAPH = INLINE | {"audio", "button", "canvas", "math", "object", "select", "svg", "template", "video"}
 
-# Elements, and words of class names, ids and roles, that mark what surrounds an article.
-FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form head menu nav object select svg template video".split()
-)
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer footer masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup "
-    "social sponsor sponsored subscribe toolbar widget".split()
-)
 NEVER_FURNITURE = frozenset({"html", "body", "main"})
 # Outside an article these names mark the site's header. Inside one they mark the headline.
 HEADER_NAMES = frozenset({"header", "globalheader", "siteheader", "topbar"})
-# The id of a heading usually repeats its words, and says nothing about its part in the layout.
-HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+# How much the prose of a marked element counts, against that of the rest of the page, towards being the article.
+PROSE_WEIGHTS = {Hint.NONE: 1, Hint.TOPICAL: 1 / 4, Hint.AMBIGUOUS: 1 / 20, Hint.PLAIN: 0}
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -50,20 +42,20 @@ _MARKUP = re.compile(
     r"|[!?][^>]*+>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-# Class names such as "has-sidebar" or "tag-social" describe the content; they do not name the element.
-_DESCRIPTIVE = re.compile(r"(?:^|[-_])(?:has|with|no|and|tag|category)[-_]")
-_NOT_LETTERS = re.compile(r"[^a-z]+")
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """``role`` is a hash of the element's path, so the same part of a site's layout has it on every page."""
+    """``role`` is a hash of the element's path, so the same part of a site's layout has it on every page.
+
+    ``zone`` is the nearest element with a hint among itself and its ancestors, or else the page.
+    """
 
     tag: str
     role: int
     parent: "Element | None" = None
+    naming: Naming = Naming()
+    zone: "Element | None" = None
     is_furniture: bool = False
     in_article: bool = False
     children: list["Element"] = field(default_factory=list)
@@ -93,7 +85,7 @@ class Outline:
     def __init__(self, html: str):
         self.elements = [Element("", token_of("", 0))]
         self.blocks: list[Block] = []
-        self._open = self.elements[0]
+        self._open = self.elements[0].zone = self.elements[0]
         self._open_tags: Counter[str] = Counter()
         self._text: list[str] = []
         self._link_chars, self._in_link = 0, False
@@ -108,6 +100,46 @@ class Outline:
             if text:
                 self._add_text(text)
         self._end_block()
+        self._mark_furniture()
+
+    def _mark_furniture(self) -> None:
+        """Every zone is furniture, but for those around the article and sections whose id only names their subject."""
+        page, cleared, zone = self.elements[0], set(), self._article_zone()
+        while zone is not page:
+            cleared.add(zone)
+            zone = zone.parent.zone
+        for element, text, link_chars in self.blocks:
+            if subject := element.zone.naming.subject:
+                is_titled = element.tag in HEADINGS and subject <= words_in(text)
+                if is_titled or element.zone.tag == "section" and element.in_article and link_chars < len(text) / 2:
+                    cleared.add(element.zone)
+        for element in self.elements[1:]:
+            if element.zone is element:
+                element.is_furniture = element not in cleared or element.parent.is_furniture
+            else:
+                element.is_furniture = element.zone.is_furniture
+
+    def _article_zone(self) -> Element:
+        """The zone with prose under a headline, else with prose in an article, else with by far the most prose."""
+        page, prose, headlined, with_article = self.elements[0], Counter(), set(), set()
+        strongest = {page: Hint.NONE}
+        for element in self.elements[1:]:
+            if element.zone is element:
+                strongest[element] = max(element.naming.hint, strongest[element.parent.zone])
+        for element, text, link_chars in self.blocks:
+            if element.tag == "h1":
+                headlined.add(element.zone)
+            elif link_chars < len(text) and strongest[element.zone] != Hint.CERTAIN:
+                prose[element.zone] += len(text) - link_chars
+                if element.in_article:
+                    with_article.add(element.zone)
+
+        def claim(zone: Element) -> tuple[bool, bool, float]:
+            is_doubtful = strongest[zone] < Hint.PLAIN
+            has_headline = zone in headlined and (prose[zone] > 0 if is_doubtful else prose[zone] > prose[page])
+            return has_headline, zone in with_article and is_doubtful, prose[zone] * PROSE_WEIGHTS[strongest[zone]]
+
+        return max([page, *prose], key=claim)
 
     def _add_text(self, text: str) -> None:
         self._text.append(unescape(text))
@@ -124,22 +156,25 @@ class Outline:
         if tag in VOID or (attributes.endswith("/") and tag not in INLINE):
             self._text.append("" if tag in ("img", "wbr") else " ")
             return
-        name, is_marked = _read_attributes(tag, attributes) if attributes else ("", False)
-        if tag in INLINE and not is_marked and self._open.tag != tag:
+        naming = read_naming(tag, attributes) if attributes else Naming()
+        if tag in INLINE and not naming.hint and self._open.tag != tag:
             self._in_link |= tag == "a" and "href" in attributes.lower()
             return
 
         self._end_block()
         while _ends_before(self._open.tag, tag):
             self._close()
-        parent = self._open
+        parent, name = self._open, naming.name
         if not name and tag in ("div", "td"):
             parent.unnamed_children += 1
             name = str(parent.unnamed_children)
-        is_marked |= tag in FURNITURE_TAGS or (not parent.in_article and (tag == "header" or name in HEADER_NAMES))
-        is_furniture = (is_marked or parent.is_furniture) and tag not in NEVER_FURNITURE
-        role = token_of(f"<{tag} {name}\n", parent.role)
-        self._open = Element(tag, role, parent, is_furniture, parent.in_article or tag == "article")
+        # An article inside another is a comment on it or a teaser, unless the outer one is a mere wrapper.
+        is_aside = tag == "article" if parent.in_article else tag == "header" or name in HEADER_NAMES
+        if (by_tag := Hint.PLAIN if is_aside else TAG_HINTS.get(tag, Hint.NONE)) > naming.hint:
+            naming = Naming(name, by_tag)
+        role, in_article = token_of(f"<{tag} {name}\n", parent.role), parent.in_article or tag == "article"
+        self._open = Element(tag, role, parent, naming, in_article=in_article)
+        self._open.zone = self.elements[0] if tag in NEVER_FURNITURE else self._open if naming.hint else parent.zone
         self._open_tags[tag] += 1
         parent.children.append(self._open)
         self.elements.append(self._open)
@@ -165,13 +200,3 @@ def _ends_before(open_tag: str, new_tag: str) -> bool:
     if open_tag in ("p", "head"):
         return new_tag not in ALLOWED_IN_PARAGRAPH
     return new_tag in CLOSED_BY.get(open_tag, ())
-
-
-def _read_attributes(tag: str, attributes: str) -> tuple[str, bool]:
-    """The element's first class name or id without digits, and whether it is hidden or named as furniture."""
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
-    names = [name for attribute in naming for name in values.get(attribute, "").split()]
-    words = (word for name in names if not _DESCRIPTIVE.search(name) for word in _NOT_LETTERS.split(name))
-    is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return _NOT_LETTERS.sub("", names[0]) if names else "", is_hidden or not FURNITURE_WORDS.isdisjoint(words)

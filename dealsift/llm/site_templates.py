@@ -27,6 +27,8 @@ MIN_PAGE_SHARE = 0.02
 # A slot holds boilerplate if this share of its texts also stands beside other articles, or of its characters in links.
 MAX_RECURRING_SHARE = 0.8
 MAX_LINK_SHARE = 0.6
+# Recurring texts that are several and on average shorter than this are the values of a field, not boilerplate.
+MIN_NOTICE_CHARS = 24
 
 _NO_PARENT = 0
 _PART_FIELDS = (
@@ -54,7 +56,7 @@ class Part(NamedTuple):
 
 
 class _Token(NamedTuple):
-    """A frequent token. The last three fields describe the texts directly in an element."""
+    """A frequent token. The last four fields describe the texts directly in an element."""
 
     token: int
     parent: int
@@ -66,6 +68,7 @@ class _Token(NamedTuple):
     recurring_share: float | None
     link_share: float | None
     new_chars: int | None
+    holds_values: bool | None
 
     @property
     def vector(self) -> tuple[int, int, int]:
@@ -123,7 +126,7 @@ def nest_classes(tokens: list[_Token]) -> list[Part]:
     for element, token_class, parent_class, repeats in reversed(placed):
         children = below[element.token]
         fixed = [text.token for text in children if text.is_text and text.recurs and text.vector == element.vector]
-        is_boilerplate = (element.recurring_share or 0) >= MAX_RECURRING_SHARE
+        is_boilerplate = (element.recurring_share or 0) >= MAX_RECURRING_SHARE and not element.holds_values
         is_boilerplate |= (element.link_share or 0) >= MAX_LINK_SHARE
         own_chars = 0.0 if is_boilerplate else (element.new_chars or 0) / element.pages
         inner = [parts[child.token].chars * child.pages for child in children if not child.is_text]
@@ -184,4 +187,5 @@ def _slot_statistics(tokens: DataFrame) -> DataFrame:
         (F.sum(F.when(F.col("recurs"), F.col("occurrences"))) / F.sum("occurrences")).alias("recurring_share"),
         (F.sum("link_chars") / F.sum("chars")).alias("link_share"),
         F.sum(F.when(is_new, (F.col("chars") - F.col("link_chars")) * F.col("occurrences"))).alias("new_chars"),
+        ((F.count("*") > 1) & (F.avg("chars") < MIN_NOTICE_CHARS)).alias("holds_values"),
     )

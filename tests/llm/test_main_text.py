@@ -1,5 +1,7 @@
 """Articles out of made-up pages, by their site's template and by their own structure."""
 
+from collections import Counter, defaultdict
+
 import pyarrow as pa
 import pytest
 
@@ -59,6 +61,63 @@ def test_the_template_finds_what_a_page_alone_cannot(spark):
     assert not any(main_text(Outline(html), {}) == text for html, text in made)
 
 
+def layouts(number):
+    """Pages whose names or whose regularity could hide a part of their article, each with that article."""
+    title, body, end = f"Story {number}", prose(number, 90), prose(f"end {number}", 6)
+    story, rest = f"<h1>{title}</h1><p>{body}</p>", f"<p>{end}</p>"
+    text, whole = f"{title} {body}", f"{title} {body} {end}"
+    sidebar = f"<div class=sidebar><p>{prose(f'side {number}', 120)}</p></div>"
+    comments = "".join(f"<div class=c><p>{prose(f'c {number} {n}', 9)}</p></div>" for n in range(2))
+    spice, stage = ["salt", "pepper"][number % 2], ["Seed", "Bridge", "Angel"][number % 3]
+    facts = f"<h2>Ingredients</h2><ul><li>{spice}<li>egg</ul><table><tr><th>Round<td>{stage}</table><div>{stage}</div>"
+    more = f"<h2>More</h2><div class=y><a href=/{number}>{prose(f'more {number}', 4)}</a></div>"
+    return [
+        (f'<div class="layout sidebar-right"><article>{story}</article>{sidebar}</div>', text),
+        (f'<p>Welcome</p><div class="content-sidebar-wrap"><div>{story}</div>{sidebar}</div>', text),
+        (f"<form><div>{story}</div>{sidebar}<button>Send</button></form>", text),
+        (f'<article class="post comments-open">{story}</article><div id=comments>{rest}</div>', text),
+        (f"<article>{story}<section id=related-work>{rest}</section><div id=related-posts>{rest}</div>", whole),
+        (f"<div>{story}<div id=social-impact><h2>Its impact</h2>{rest}</div></div>", f"{text} Its impact {end}"),
+        (f"<article>{story}{facts}</article>", f"{text} Ingredients {spice} egg Round {stage} {stage}"),
+        (f"<main><section id=a>{story}</section><section id=z>{rest}</section><div>{comments}</div></main>", whole),
+        (f"<article>{story}<ul><li><a href=/x>{end}</a></ul></article>{more}", whole),
+        (f"<article>{story}<article>{rest}</article></article>", text),
+        (f"<div><p>{end}</p></div><div><p>{end}</p></div>", f"{end} {end}"),
+    ]
+
+
+def test_no_name_and_no_template_takes_a_part_of_the_article_away(spark):
+    cases = [
+        (f"https://{kind}.of-{size}.example/{number}", f"<body><nav><a href=/>Home</a></nav>{html}</body>", text)
+        for size in (1, 3, 30)
+        for number in range(size)
+        for kind, (html, text) in enumerate(layouts(number))
+    ]
+    found = extract_main_text(pages(spark, [(n, url, html) for n, (url, html, _) in enumerate(cases)])).collect()
+    assert {row.url: row.text for row in found} == {url: text for url, _, text in cases}
+
+
+def test_the_classes_are_those_of_plain_occurrence_vectors(spark):
+    made = [unnamed_site_page(number)[0] for number in range(30)]
+    outlines = [Outline(html) for html in made]
+    counts = [Counter(element.role for element in outline.elements) for outline in outlines]
+    parent = {e.role: e.parent and e.parent.role for outline in outlines for e in outline.elements}
+    vector = {role: tuple(page[role] for page in counts) for role in parent}
+
+    def enclosing(role):
+        """The nearest element above with another vector."""
+        return enclosing(parent[role]) if vector.get(parent[role]) == vector[role] else parent[role]
+
+    plain, found = defaultdict(set), defaultdict(set)
+    for role in parent:
+        plain[enclosing(role), vector[role]].add(role)
+    ((_, parts),) = deduce_templates(pages(spark, [(n, "//a.example", html) for n, html in enumerate(made)])).collect()
+    for part in parts:
+        found[part.token_class].add(part.role)
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, plain.values()))
+    assert all(enclosing(part.role) in found.get(part.parent_class, [None]) for part in parts)
+
+
 def test_odd_pages_and_copies_of_one_article(spark):
     copy = "<article><h1>Same</h1><p>story</p></article>"
     cases = [(number, "http://copies.example/", copy, "Same story") for number in (1, 1, 2, 3, 4, None)]
