@@ -4,12 +4,14 @@ Equal vectors are indexed once. Every vector lives in its nearest cell and visit
 who live there. It travels as a code of one byte per component, and follows in full, to be compared exactly, only
 where the codes cannot rule out a link. Large cells are cut into tiles, and a tile returns counts and a spanning
 forest, never its pairs. The near copies that crowd a cell are not compared with each other at all: whatever lies
-within half the limiting angle of one of them is linked by the triangle inequality, and only has to be counted.
+within half the limiting angle of one of them is linked by the triangle inequality, and only has to be counted. By the
+same inequality, two such crowds that lie far enough apart never meet.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +29,10 @@ from dealsift.scaling.union_find import lowest_reachable
 from dealsift.sources.scratch import materialize
 
 MIN_CODEWORDS, MIN_SAMPLE_PER_CODEWORD = 4, 8
-ROUNDING_MARGIN = 1e-9
+# In radians, and far more than an angle from a rounded cosine can be off.
+ROUNDING_MARGIN = 1e-5
+MAX_MISSED_DRAWS = 3
+NO_CORE = -1
 
 _SEAT = (*TILE, "node", "is_left", "at_home")
 
@@ -163,14 +168,14 @@ def _compare_in_cells(vectors: DataFrame, index: MultiIndex, probes: int, settin
     visitors = placed.withColumn("cell", F.explode("cells")).where(F.col("cell") >= F.col("home"))
     residents = placed.withColumn("cell", F.col("home"))
     entries = visitors.withColumn("is_left", F.lit(True)).unionByName(residents.withColumn("is_left", F.lit(False)))
-    cores = materialize(_cores(visitors.drop("cells"), vectors, index.dimensions, settings))
-    entries = entries.join(cores.select("cell", "node", "pivot"), ["cell", "node"], "left")
-    # A cell's core and its other residents are two groups. Visitors from the core meet only the second.
-    in_core = F.isnotnull("pivot")
-    visited = F.when(in_core, F.lit([False])).otherwise(F.lit([False, True]))
-    meets_core = F.when(F.col("is_left"), visited).otherwise(F.array(in_core))
-    entries = entries.withColumn("core", F.explode(meets_core))
-    group = (2 * F.col("cell") + F.col("core").cast("long")).alias("group")
+    cores = _cores(visitors.drop("cells"), vectors, index.dimensions, settings)
+    entries = entries.join(cores.select("cell", "node", "pivot"), ["cell", "node"], "left").fillna({"pivot": NO_CORE})
+    meetings = materialize(_cores_to_meet(cores, vectors, index.dimensions, settings.min_cosine))
+    entries = skew_join(entries, meetings, ["cell", "pivot"], "left", row_key=["node"])
+    # Each core of a cell is a group, and so are its other residents, whom every visitor meets.
+    visited = F.coalesce(F.array_append("hosts", F.lit(NO_CORE).cast("long")), F.lit([NO_CORE]))
+    entries = entries.withColumn("host", F.explode(F.when(F.col("is_left"), visited).otherwise(F.array("pivot"))))
+    group = F.when(F.col("host") == NO_CORE, -1 - F.col("cell")).otherwise(F.col("host")).alias("group")
     at_home = (F.col("home") == F.col("cell")).alias("at_home")
     entries = materialize(entries.select(group, "node", "is_left", at_home, F.lit(1).alias("weight")))
     tiles = materialize(_shortlisted(in_tiles(entries, settings.tile_rows), vectors, settings.min_cosine))
@@ -194,30 +199,59 @@ def _shortlisted(tiles: DataFrame, vectors: DataFrame, min_cosine: float) -> Dat
 
 
 def _cores(visitors: DataFrame, vectors: DataFrame, dimensions: int, settings: IndexSettings) -> DataFrame:
-    """In each crowded cell, the visitors and residents within half the limiting angle of a resident ``pivot``."""
-
-    @F.arrow_udf("double")
-    def cosine(first: pa.Array, second: pa.Array) -> pa.Array:
-        return pa.array((unit_vectors(first, dimensions) * unit_vectors(second, dimensions)).sum(axis=1))
+    """The *cores* of the crowded cells: the visitors and residents within half the limiting ``angle`` of a ``pivot``.
 
+    Pivots are drawn from the residents in no core yet, until those are few or several draws have hit no crowd.
+    """
     usual = vectors.where(F.size("embedding") == dimensions).select("node", "copies", "embedding")
-    cells = visitors.where(F.col("cell") == F.col("home")).groupBy("cell")
-    crowded = cells.agg(F.count("*").alias("residents"), F.min_by("node", F.xxhash64("node")).alias("pivot"))
     centres = usual.select(F.col("node").alias("pivot"), F.col("embedding").alias("centre"))
-    pivots = materialize(crowded.where(F.col("residents") > settings.crowd_rows).join(centres, "pivot"))
-    candidates = skew_join(visitors, pivots, ["cell"], row_key=["node"]).join(usual, "node")
-    is_close = cosine("embedding", "centre") > math.sqrt((1 + settings.min_cosine) / 2) + ROUNDING_MARGIN
-    return candidates.where(is_close).select("cell", "home", "node", "copies", "pivot")
+    found, outside, misses = [], visitors, 0
+    while misses < MAX_MISSED_DRAWS:
+        cells = outside.where(F.col("cell") == F.col("home")).groupBy("cell")
+        ticket = F.xxhash64(F.lit(len(found)), "node")
+        drawn = cells.agg(F.count("*").alias("n"), F.min_by("node", ticket).alias("pivot"))
+        pivots = materialize(drawn.where(F.col("n") > settings.crowd_rows).join(centres, "pivot"))
+        candidates = skew_join(outside, pivots, ["cell"], row_key=["node"]).join(usual, "node")
+        measured = candidates.withColumn("angle", _angle("embedding", "centre", dimensions))
+        close = measured.where(F.col("angle") < math.acos(settings.min_cosine) / 2 - ROUNDING_MARGIN)
+        found.append(materialize(close.select("cell", "home", "node", "copies", "pivot", "angle")))
+        cores = reduce(DataFrame.unionByName, found)
+        largest = found[-1].groupBy("pivot").count().agg(F.max("count")).first()[0]
+        if largest is None:
+            break
+        misses = 0 if 4 * largest > settings.crowd_rows else misses + 1
+        outside = visitors.join(cores, ["cell", "node"], "left_anti")
+    return cores
+
+
+def _cores_to_meet(cores: DataFrame, vectors: DataFrame, dimensions: int, min_cosine: float) -> DataFrame:
+    """``(cell, pivot, hosts)``: the other cores that the members of a core, or of none, can have a link with."""
+    balls = cores.groupBy("cell", "pivot").agg(F.max("angle").alias("radius"))
+    balls = materialize(balls.join(vectors.select(F.col("node").alias("pivot"), "embedding"), "pivot"))
+    others = balls.withColumnsRenamed({"pivot": "host", "radius": "host_radius", "embedding": "centre"})
+    gap = _angle("embedding", "centre", dimensions) - F.col("radius") - F.col("host_radius")
+    near = balls.join(others, "cell").where(F.col("pivot") != F.col("host"))
+    near = near.where(gap <= math.acos(min_cosine) + ROUNDING_MARGIN).select("cell", "pivot", "host")
+    from_outside = others.select("cell", F.lit(NO_CORE).alias("pivot"), "host")
+    return near.unionByName(from_outside).groupBy("cell", "pivot").agg(F.collect_list("host").alias("hosts"))
+
+
+def _angle(first: str, second: str, dimensions: int) -> Column:
+    @F.arrow_udf("double")
+    def angle(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array(np.arccos((unit_vectors(a, dimensions) * unit_vectors(b, dimensions)).sum(axis=1).clip(-1, 1)))
+
+    return angle(first, second)
 
 
 def _links_within(cores: DataFrame) -> DataFrame:
     """What tiles would find in the cores: a resident links with all others, and a visitor with the residents."""
     at_home = F.col("cell") == F.col("home")
-    sizes = cores.groupBy("cell").agg(
+    sizes = cores.groupBy("pivot").agg(
         F.sum("copies").alias("everyone"), F.sum(F.when(at_home, F.col("copies"))).alias("residents")
     )
     links = F.when(at_home, F.col("everyone") - F.col("copies")).otherwise(F.col("residents"))
-    counted = skew_join(cores, sizes, ["cell"], row_key=["node"])
+    counted = skew_join(cores, sizes, ["pivot"], row_key=["node"])
     return counted.select("node", F.col("pivot").alias("root"), links.alias("links"))
 
 

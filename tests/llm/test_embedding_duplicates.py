@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from dealsift.llm import embedding_duplicates
 from dealsift.llm.embedding_duplicates import IndexSettings, group_embeddings
 from dealsift.llm.multi_index import MultiIndex
 from dealsift.llm.vector_codes import encode_directions, may_reach
@@ -78,6 +79,21 @@ def test_a_crowd_and_a_chain_are_counted_exactly_across_cores_and_tiles(spark, c
     assert sorted(found) == [(n, links[n].sum(), roots[n], roots[n] == n) for n in range(len(vectors))]
 
 
+def test_several_crowds_in_one_cell_are_counted_without_comparing_their_pairs(spark, monkeypatch):
+    random, seated, in_tiles = np.random.default_rng(3), [], embedding_duplicates.in_tiles
+    vectors = at_cosines(np.repeat(np.eye(8)[:3], 100, axis=0), 1 - 0.002 * random.random(300), random)
+
+    def watched(*arguments):
+        seated.append(in_tiles(*arguments).count())
+        return in_tiles(*arguments)
+
+    one_cell = MultiIndex(np.zeros((1, 4)), np.zeros((1, 4)))
+    monkeypatch.setattr(embedding_duplicates, "_tuned_index", lambda *_: (one_cell, 1, None))
+    monkeypatch.setattr(embedding_duplicates, "in_tiles", watched)
+    found = group_embeddings(embeddings(spark, enumerate(vectors.tolist())), IndexSettings(crowd_rows=20)).groups
+    assert sorted(found.collect()) == [(n, 99, n - n % 100, n % 100 == 0) for n in range(300)] and seated == [0]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [*enumerate(broken * 2), (20, [1e-300, 1e-300]), (21, [1e300, 1e300]), (21, [1e300, 1e300])]
