@@ -24,11 +24,14 @@ _HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
 
 @dataclass(frozen=True)
 class SketchSettings:
-    """With the defaults, two long texts that have 80% of their k-mers aligned share a band 99.9% of the time."""
+    """With the defaults, 95% of long texts share a band with a copy that has a fifth of its words changed at random.
+
+    With a seventh changed, or a fifth in one stretch, they nearly always do.
+    """
 
     kmer_words: int = 5
-    samples: int = 3
-    bands: int = 24
+    samples: int = 2
+    bands: int = 80
 
 
 class Kmers(NamedTuple):
