@@ -160,7 +160,23 @@ def _known_word_stretches(worded: DataFrame, names: DataFrame) -> DataFrame:
     def separates(place: Column) -> Column:
         return F.col("usual")[place] | ~(F.array_contains("familiar", place) | _has_own_capital(place))
 
-    return _candidates(placed, separates)
+    stretches = materialize(_candidates(placed, separates))
+    return stretches.unionByName(_after_descriptions(stretches, worded))
+
+
+def _after_descriptions(stretches: DataFrame, worded: DataFrame) -> DataFrame:
+    """Where capitals tell nothing, the end of a stretch after a word like 'platform' that elsewhere leads to names."""
+
+    def leads_to_name(word: Column, place: Column) -> Column:
+        return _is_lower_case(word) & ~F.get("wording", place + 1)
+
+    leads = worded.where("is_cased").select(F.explode(F.filter("words", leads_to_name)).alias("word"))
+    usual = leads.groupBy("word").count().where(F.col("count") >= MIN_HEADLINES)
+    words = F.split("company_name", " ")
+    inner = stretches.where(~F.col("is_cased")).select("*", F.posexplode(words).alias("at", "word"))
+    described = skew_join(inner.withColumn("word", F.lower("word")), usual, ["word"], "left_semi", row_key=["headline"])
+    rest = F.array_join(F.slice(words, F.col("at") + 2, F.size(words)), " ")
+    return described.withColumns({"company_name": rest, "key": _key(rest)}).select(*stretches.columns)
 
 
 def _bystanders(records: DataFrame, candidates: DataFrame) -> DataFrame:

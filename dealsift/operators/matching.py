@@ -19,7 +19,7 @@ from dealsift.operators.cleaning import ANNOUNCEMENT, normalize_amounts, normali
 from dealsift.operators.quality import own_link, real_name
 from dealsift.operators.resolution import company_names
 from dealsift.scaling.barriers import method_break
-from dealsift.scaling.graphs import label_clusters, with_group_leader
+from dealsift.scaling.graphs import connected_components, label_clusters, with_group_leader
 from dealsift.scaling.skew import skew_join
 from dealsift.sources.scratch import materialize
 
@@ -92,7 +92,8 @@ def group_deals(
     The reports of a deal name one company in whatever words, span at most ``max_span_days`` and name one funding
     stage at most. Each is attached to the deal's anchor, its earliest complete report: amounts, converted by
     ``rates``, agree with the anchor's within about ``tolerance``, and a report whose investors all differ from the
-    anchor's is of another deal. A report without a readable date counts as of the day on which it was scraped.
+    anchor's is of another deal, together with all such reports that shared investors lead to. A report without a
+    readable date counts as of the day on which it was scraped.
 
     Reports are first merged into *cells* of one company, day, stage and nearly equal amount. The calendar thus
     bounds what a task holds of a company, however many reports it has.
@@ -106,10 +107,12 @@ def group_deals(
 
     placed = skew_join(reports, anchored.select("cell", "anchor", "backers"), ["cell"], row_key=["record_id"])
     has_other_backers = (F.size("backers") > 0) & ~F.arrays_overlap("investors", "backers")
-    deal = F.struct("anchor", F.when(has_other_backers, F.get("investors", 0)).alias("lead_investor")).alias("deal")
+    own_backers = F.when(has_other_backers, F.col("investors")).alias("own_backers")
     shown = ["record_id", "source", "startup_name", "company", "date_published", "funding_amount_usd_mn"]
-    placed = materialize(placed.withColumn("company", F.col("cell.company")).select(*shown, deal))
-    return with_group_leader(placed, "deal", "record_id", "deal_id").select("deal_id", *shown)
+    placed = materialize(placed.withColumn("company", F.col("cell.company")).select(*shown, "anchor", own_backers))
+    side_deal = F.when(F.size("own_backers") > 0, F.coalesce("side_deal", "record_id"))
+    dealt = placed.join(_side_deals(placed), "record_id", "left").withColumn("deal", F.struct("anchor", side_deal))
+    return with_group_leader(dealt, "deal", "record_id", "deal_id").select("deal_id", *shown)
 
 
 def reworded_announcements(raw: DataFrame) -> DataFrame:
@@ -145,6 +148,13 @@ def _reports(raw: DataFrame, tolerance: float, rates: Mapping[str, float]) -> Da
     return read.select("record_id", "source", *ANNOUNCEMENT, amount, "investors", cell.alias("cell"))
 
 
+def _side_deals(placed: DataFrame) -> DataFrame:
+    """``(record_id, side_deal)`` for the reports that one anchor has turned away and that share an investor."""
+    backed = placed.select("record_id", "anchor", F.explode("own_backers").alias("investor"))
+    led = with_group_leader(backed.withColumn("backing", F.struct("anchor", "investor")), "backing", "record_id", "b")
+    return connected_components(led.select(F.col("record_id").alias("a"), "b")).toDF("record_id", "side_deal")
+
+
 def _anchors(cells: DataFrame, reach: Reach) -> DataFrame:
     """The ``first_id`` of every cell, with that of its deal's ``anchor``."""
 
