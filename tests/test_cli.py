@@ -111,6 +111,24 @@ def test_upkeep_and_ingest_from_a_folder_of_json_files(spark, run, store, tmp_pa
     assert spark.read.parquet(rebuilt).where("startup_name = 'Acme'").first().is_stored
 
 
+def test_importing_auditing_explaining_and_alerting(spark, run, store, small_tables, tmp_path):
+    (snapshots,) = run("scrape", pages=table_path(small_tables, "fetched_pages"), output=tmp_path / "raw")
+    (imported,) = run("import-dumps", dumps=snapshots, output=tmp_path / "imported")
+    scraped = spark.read.json(snapshots).select("run_id", "pos", "article_url").collect()
+    assert_same_rows(spark.read.parquet(imported).select("run_id", "run_pos", "article_url"), scraped)
+
+    cleaned = table_path(small_tables, "cleaned_leads")
+    (scored,) = run("score", leads=cleaned, store=store, output=tmp_path / "scored")
+    (audit,) = run("audit-csv", csv=scored, output=tmp_path / "audit")
+    (explained,) = run("explain", leads=scored, store=store, output=tmp_path / "explained")
+    ids = sum(row.filled for row in spark.read.parquet(audit).where("column_name = 'id'").collect())
+    assert ids == spark.read.parquet(explained).count() == spark.read.parquet(cleaned).count()
+
+    run("load-leads", lines=scored, store=store)
+    (said,) = run("alerts", requests=table_path(small_tables, "search_requests"), store=store, outbox=tmp_path / "out")
+    assert int(said.split()[0]) > 0
+
+
 def test_loads_streams_and_queries(spark, run, store, small_tables, tmp_path):
     lines, files, records, pages = (
         table_path(small_tables, n) for n in ("staged_leads", "raw_files", "raw_records", "fetched_pages")

@@ -368,3 +368,66 @@ def test_clusters_follow_urls_and_dated_names_but_no_placeholders(run):
     sites = rows("source base_url", ("x", "https://x.example"))
     found = run(quality.announcement_clusters, raw_records=records + records[:1], news_sites=sites)
     assert_same_rows(found, [(2, 2, 3), (3, 2, 3), (4, 2, 3), (5, 5, 1), (6, 6, 1), (7, 7, 1)])
+
+
+def test_the_rarer_of_two_labels_weighs_three_times_as_much(run):
+    high = {"id": "h", "funding_amount_usd_mn": 11.0, "sector": "SaaS"}
+    weights = run(scoring.class_weights, cleaned_leads=[high, *rows("id", "a", "b", "c")])
+    assert_same_rows(weights, [("High", 1, 2.0), ("Low", 3, 2 / 3)])
+
+
+def test_the_report_rounds_by_the_binary_value_and_lets_its_bands_disagree(run):
+    leads = rows(
+        "id sector city funding_amount_usd_mn date_published lead_score lead_priority",
+        ("a", "", " ", 2.675, day(3), 7, "LOW"),
+        ("b", "SaaS", None, 1234.125, None, 4, "urgent"),
+        ("c", None, "", None, None, None, ""),
+    )
+    shown = run(search.lead_report, stored_leads=leads).drop("startup_name", "article_url", "investor_names")
+    assert_same_rows(
+        shown,
+        [
+            ("a", "Other", "Undisclosed", "2.67", " ", "2026-01-03", 7, "LOW", "high", "low"),
+            ("b", "SaaS", "Undisclosed", "1234.13", "Unknown", "-", 4, "urgent", "medium", "unknown"),
+            ("c", "Other", "Undisclosed", "-", "Unknown", "-", 0, "Unknown", "low", "unknown"),
+        ],
+    )
+
+
+def test_an_unknown_priority_is_a_class_that_is_never_true(run):
+    leads = rows(
+        "id funding_amount_usd_mn sector lead_priority",
+        ("high", 11.0, "SaaS", "HIGH"),
+        *[(f"low {n}", None, None, stored) for n, stored in enumerate(["High", "low", None])],
+    )
+    assert_same_rows(
+        run(scoring.stored_priority_report, stored_leads=leads),
+        [
+            ("High", 1, 2, 1, 1 / 2, 1.0, 2 / 3, 0.5),
+            ("Low", 3, 1, 1, 1.0, 1 / 3, 1 / 2, 0.5),
+            ("Unknown", 0, 1, 0, 0.0, 0.0, 0.0, 0.5),
+            ("macro avg", 4, 4, 2, 1 / 2, 4 / 9, 7 / 18, 0.5),
+            ("weighted avg", 4, 4, 2, 7 / 8, 1 / 2, 13 / 24, 0.5),
+        ],
+    )
+
+
+def test_paging_parameters_are_read_from_their_start_and_clamped(run):
+    leads = rows("id city lead_score", ("a", "Pune", 7), ("b", "Pune", 6), ("c", "Pune", None), ("d", "pune", 9))
+    requests = rows(
+        "request_id route city min_score page page_size",
+        *[(1, "list", "Pune", " 7up", "9", "500")] * 2,
+        (2, "list", "", "high", "-3", "3.9"),
+        (3, "list", "Pune", "-1", "2147483648", "0"),
+        (4, "list", "Kochi", None, None, None),
+        (5, "lookup", None, None, None, None),
+    )
+    summary = run(search.search_page_summary, search_requests=requests, stored_leads=leads)
+    assert_same_rows(summary, [(1, 1, 9, 100, 1), (2, 4, 1, 3, 2), (3, 2, 1, 1, 2), (4, 0, 1, 20, 1)])
+
+
+def test_three_joint_deals_link_investors_and_two_do_not(run):
+    lists = ["b, A", "a,B,b", " a ,b,Unknown", *["b,c"] * 3, *["c,d"] * 2, None]
+    leads = [{"id": str(number), "investor_names": names} for number, names in enumerate(lists)]
+    expected = [("a", "a", 3, 1), ("b", "a", 3, 2), ("c", "a", 3, 1), ("d", "d", 1, 0)]
+    assert_same_rows(run(market.investor_syndicates, stored_leads=leads), expected)
