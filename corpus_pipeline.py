@@ -23,8 +23,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, and give the packed sequences.
 
     Each stage's result is written as Parquet under ``spark.checkpoint.dir`` and read again, so the loss of an
-    executor repeats part of one stage at most. A null text is an empty one, repeated rows leave with the other copies,
-    further columns pass through all stages but the last, and an empty table gives no sequences.
+    executor repeats part of one stage at most. Null and empty texts leave at the first stage. Repeated rows leave with
+    the other copies, of which the smallest id stays. A very long text is judged whole and split only for packing.
+    Further columns pass through all stages but the last, and an empty table gives no sequences.
     """
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     *filters, (_, last_stage) = STAGES
