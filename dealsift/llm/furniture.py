@@ -34,10 +34,11 @@ FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
-# Words that designers put beside those, and that name no subject.
-LAYOUT_WORDS = frozenset(
-    "area article articles bar block bottom box buttons container content icons left links list media news panel post "
-    "posts reader right section slot stories top user wrap wrapper".split()
+# Words in the names of what holds an article, and further ones that designers use and that name no subject.
+WRAPPER_WORDS = frozenset("article body container content entry layout main page post story wrap wrapper".split())
+LAYOUT_WORDS = WRAPPER_WORDS | frozenset(
+    "area articles bar block bottom box buttons form icons left links list media news panel posts reader right "
+    "section slot stories thread top user".split()
 )
 # The id of a heading usually repeats its words, and says nothing about its part in the layout.
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
@@ -69,17 +70,16 @@ def read_naming(tag: str, attributes: str) -> Naming:
     if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
         return Naming(name, Hint.CERTAIN)
 
-    in_id, elsewhere = _naming_words(ids), _naming_words(classes + roles)
-    if FURNITURE_WORDS.isdisjoint(in_id | elsewhere):
+    worded = [_LETTERS.findall(each) for each in classes + roles + ids if not _DESCRIPTIVE.search(each)]
+    marked = [words for words in worded if not FURNITURE_WORDS.isdisjoint(words)]
+    if not marked:
         return Naming(name)
-    if FURNITURE_WORDS.isdisjoint(elsewhere) and (subject := in_id - FURNITURE_WORDS - LAYOUT_WORDS):
-        return Naming(name, Hint.TOPICAL, subject)
-    return Naming(name, Hint.PLAIN if in_id | elsewhere <= FURNITURE_WORDS else Hint.AMBIGUOUS)
+    if any(FURNITURE_WORDS.isdisjoint(words[:1] + words[-1:]) and WRAPPER_WORDS & {*words} for words in worded):
+        return Naming(name, Hint.AMBIGUOUS)
+    is_only_in_id = marked == [_LETTERS.findall(each) for each in ids]
+    subject = frozenset(marked[0]) - FURNITURE_WORDS - LAYOUT_WORDS if is_only_in_id else frozenset()
+    return Naming(name, Hint.TOPICAL if marked[0][-1] in subject else Hint.PLAIN, subject)
 
 
 def words_in(text: str) -> frozenset[str]:
     return frozenset(_LETTERS.findall(text.lower()))
-
-
-def _naming_words(names: list[str]) -> frozenset[str]:
-    return words_in(" ".join(name for name in names if not _DESCRIPTIVE.search(name)))

@@ -31,8 +31,10 @@ ALLOWED_IN_PARAGRAPH = INLINE | {"audio", "button", "canvas", "math", "object",
 NEVER_FURNITURE = frozenset({"html", "body", "main"})
 # Outside an article these names mark the site's header. Inside one they mark the headline.
 HEADER_NAMES = frozenset({"header", "globalheader", "siteheader", "topbar"})
-# How much the prose of a marked element counts, against that of the rest of the page, towards being the article.
-PROSE_WEIGHTS = {Hint.NONE: 1, Hint.TOPICAL: 1 / 4, Hint.AMBIGUOUS: 1 / 20, Hint.PLAIN: 0}
+# Plainly marked prose counts this much less towards being the article, and prose under a headline this much more.
+MARKED_DISCOUNT, HEADLINE_BONUS = 50, 40
+# A page that has less prose than this outside its furniture is measured as if it had this much.
+MIN_ARTICLE_CHARS = 40
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -104,24 +106,26 @@ class Outline:
 
     def _mark_furniture(self) -> None:
         """Every zone is furniture, but for those around the article and sections whose id only names their subject."""
-        page, cleared, zone = self.elements[0], set(), self._article_zone()
-        while zone is not page:
-            cleared.add(zone)
-            zone = zone.parent.zone
+        cleared = {self.elements[0]}
+        for zone in self._article_zones():
+            while zone not in cleared:
+                cleared.add(zone)
+                zone = zone.parent.zone
         for element, text, link_chars in self.blocks:
-            if subject := element.zone.naming.subject:
-                is_titled = element.tag in HEADINGS and subject <= words_in(text)
-                if is_titled or element.zone.tag == "section" and element.in_article and link_chars < len(text) / 2:
-                    cleared.add(element.zone)
+            zone = element.zone
+            is_titled = element.tag in HEADINGS and zone.naming.subject and zone.naming.subject <= words_in(text)
+            is_prose = element.tag == "p" and link_chars < len(text) / 2 and (zone.in_article or zone.tag == "section")
+            if is_titled or is_prose and zone.naming.hint == Hint.TOPICAL:
+                cleared.add(zone)
         for element in self.elements[1:]:
             if element.zone is element:
                 element.is_furniture = element not in cleared or element.parent.is_furniture
             else:
                 element.is_furniture = element.zone.is_furniture
 
-    def _article_zone(self) -> Element:
-        """The zone with prose under a headline, else with prose in an article, else with by far the most prose."""
-        page, prose, headlined, with_article = self.elements[0], Counter(), set(), set()
+    def _article_zones(self) -> list[Element]:
+        """The wrappers with a headline or most of the prose, and any other zone that outweighs them and the page."""
+        page, prose, headlined = self.elements[0], Counter(), set()
         strongest = {page: Hint.NONE}
         for element in self.elements[1:]:
             if element.zone is element:
@@ -129,17 +133,16 @@ class Outline:
         for element, text, link_chars in self.blocks:
             if element.tag == "h1":
                 headlined.add(element.zone)
-            elif link_chars < len(text) and strongest[element.zone] != Hint.CERTAIN:
+            elif strongest[element.zone] != Hint.CERTAIN:
                 prose[element.zone] += len(text) - link_chars
-                if element.in_article:
-                    with_article.add(element.zone)
 
-        def claim(zone: Element) -> tuple[bool, bool, float]:
-            is_doubtful = strongest[zone] < Hint.PLAIN
-            has_headline = zone in headlined and (prose[zone] > 0 if is_doubtful else prose[zone] > prose[page])
-            return has_headline, zone in with_article and is_doubtful, prose[zone] * PROSE_WEIGHTS[strongest[zone]]
+        def weight(zone: Element) -> int:
+            return prose[zone] * (HEADLINE_BONUS if zone in headlined else 1)
 
-        return max([page, *prose], key=claim)
+        doubtful = (zone for zone in prose if strongest[zone] == Hint.AMBIGUOUS)
+        wrappers = [zone for zone in doubtful if weight(zone) > 2 * prose[page]]
+        to_beat = MARKED_DISCOUNT * max(MIN_ARTICLE_CHARS, *map(weight, [page, *wrappers]))
+        return wrappers + [zone for zone in prose if weight(zone) > to_beat]
 
     def _add_text(self, text: str) -> None:
         self._text.append(unescape(text))
@@ -169,7 +172,8 @@ class Outline:
             parent.unnamed_children += 1
             name = str(parent.unnamed_children)
         # An article inside another is a comment on it or a teaser, unless the outer one is a mere wrapper.
-        is_aside = tag == "article" if parent.in_article else tag == "header" or name in HEADER_NAMES
+        is_nested = tag == "article" and bool(self.blocks) and self.blocks[-1].element.in_article
+        is_aside = is_nested if parent.in_article else tag == "header" or name in HEADER_NAMES
         if (by_tag := Hint.PLAIN if is_aside else TAG_HINTS.get(tag, Hint.NONE)) > naming.hint:
             naming = Naming(name, by_tag)
         role, in_article = token_of(f"<{tag} {name}\n", parent.role), parent.in_article or tag == "article"

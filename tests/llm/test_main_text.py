@@ -49,6 +49,30 @@ def test_a_page_without_a_template(html, text):
     assert main_text(Outline(html), {}) == text
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ('<div class="layout sidebar-right"><div>{body}</div><div class=sidebar>{long}</div></div>', "{body}"),
+        ("<form id=page><div class=content>{body}</div></form>", "{body}"),
+        ("<h1>T</h1><p>By</p><div class=content-sidebar-wrap><div>{body}</div><aside>s</aside></div>", "T By {body}"),
+        ('<article><h1>T</h1><p>By</p><div class="article-body share-enabled">{body}</div></article>', "T By {body}"),
+        ("<div class=sidebar-left><h1>T</h1>{body}</div>", "T {body}"),
+        ("<nav><a href=/>never closed</a><article><h1>T</h1>{body}</article>", "T {body}"),
+        ("<article><article><h2>T</h2>{body}</article></article>", "T {body}"),
+        ("<article><h1>T</h1><p>short</p></article><div class=comments-area>{long}</div>", "T short"),
+        ("<div>{body}</div><div class=comment-list><article>{long}</article></div>", "{body}"),
+        ("<article>{body}<div id=related-work><p>a</div><section id=all-comments><p>b</section></article>", "{body} a"),
+        ("<main>{body}<section id=market-share><h2>Market share</h2><p>a</section></main>", "{body} Market share a"),
+        ("<div id=cookie-notice>{body}</div>", ""),
+    ],
+    ids=range(12),
+)
+def test_a_name_is_only_a_hint(html, text):
+    body, site = prose(1, 60), "<header><h1>Site</h1><p>A tagline</p></header><nav><a href=/>Home</a></nav>"
+    page = site + html.format(body=f"<p>{body}</p>", long=f"<p>{prose(2, 300)}</p>") + "<footer>Terms</footer>"
+    assert main_text(Outline(page), {}) == text.format(body=body)
+
+
 def test_the_template_finds_what_a_page_alone_cannot(spark):
     made = [unnamed_site_page(number) for number in range(30)]
     site = pages(spark, [(n, f"https://user@News.Example:80/{n}", html) for n, (html, _) in enumerate(made)])
