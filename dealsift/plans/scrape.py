@@ -29,10 +29,14 @@ def write_snapshots(
 ) -> Version:
     """Extract the records of each run from its crawls of these ``roles``, and commit them with a report per run.
 
-    The HTML is parsed once, straight from the scan. Which pages count is then decided on the page log alone.
+    The HTML is parsed once, straight from the scan. Which pages count is then decided on the page log alone. Under
+    the ``legacy`` rules an undated card gets the date of ``run_time``, which cleaning then does not flag as estimated.
     """
     crawled = crawls.in_roles(pages, roles)
-    return commit_snapshots(crawled, materialize(extract_pages(crawled, legacy=legacy)), output, run_time, label)
+    records = extract_pages(crawled, legacy=legacy)
+    if legacy:
+        records = records.fillna({"date_published": run_time.date().isoformat()})
+    return commit_snapshots(crawled, materialize(records), output, run_time, label)
 
 
 def extract_pages(

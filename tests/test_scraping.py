@@ -207,3 +207,10 @@ def test_a_rerun_replaces_the_snapshots(spark, tmp_path):
     scrape.write_snapshots(pages_of(spark, {"html": CARD * 4}), output, RUN_TIME)
     assert scrape.read_snapshots(output.latest()).isEmpty()
     assert_same_rows(output.latest().read(REPORT), [(1, "fallback", "too_few", None, 0, 1, 1, 0)])
+
+
+@pytest.mark.parametrize("legacy, written", [(False, None), (True, "2026-04-25")])
+def test_only_the_legacy_rules_date_an_undated_card(spark, tmp_path, legacy, written):
+    pages, output = pages_of(spark, {"html": "<article>Acme</article>" * 5}), VersionedFolder(spark, tmp_path)
+    records = scrape.read_snapshots(scrape.write_snapshots(pages, output, RUN_TIME, legacy=legacy))
+    assert_same_rows(records.select("date_published"), [(written,)] * 5)
