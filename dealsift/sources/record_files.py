@@ -5,7 +5,7 @@ middle cannot know whether it is inside quotes. Here it need not know:
 
 1. Every task packs its split into blocks, and surveys each for all the states that it could begin in.
 2. A window over those surveys, a short row per block, settles each block's true state and first record number.
-3. Every block is cut on its own. Only the records that cross from one block into the next are shuffled and joined.
+3. Every block is joined with its row and cut on its own. The records that cross into the next are put together.
 
 Time is linear in the bytes. The longest stretch without a ``Syntax.block_end`` must fit in memory, but no file has to.
 """
