@@ -1,8 +1,7 @@
 """Finds the bytes that end a record in one block of a JSON or CSV file, with array operations.
 
-Whether a comma or a line break is such a *cut* depends on all the text before it. So each format has two functions. Its
-``survey`` sums a block up for every state that the block could begin in, and its ``cuts`` finds the cuts once that
-state is known.
+Whether a comma or a line break is such a *cut* depends on all the text before it. So each format has two functions. One
+summarizes a block for every state that it could begin in, and the other finds the cuts once that state is known.
 """
 
 import sys
@@ -17,11 +16,11 @@ _QUOTE, _LINE_FEED, _SPACE = b'"\n '
 _LEVEL = "struct<level: long, cuts: long>"
 _READING = f"struct<depth_change: long, as_array: {_LEVEL}, as_lines: {_LEVEL}>"
 
-JSON_SURVEY = f"struct<first_byte: int, quotes: long, readings: array<{_READING}>>"
-CSV_SURVEY = "struct<readings: array<struct<ends_quoted: boolean, cuts: long>>>"
+JSON_SUMMARY = f"struct<first_byte: int, quotes: long, readings: array<{_READING}>>"
+CSV_SUMMARY = "struct<readings: array<struct<ends_quoted: boolean, cuts: long>>>"
 
 
-def survey_json(block: bytes) -> dict:
+def summarize_json(block: bytes) -> dict:
     """A reading for a block that begins outside a string, and one for a block that begins inside.
 
     Levels are relative to the depth at which the block begins. Only its shallowest separators can be cuts.
@@ -47,7 +46,7 @@ def json_cuts(block: bytes, in_string: bool, depth: int, is_array: bool) -> np.n
     return places[levels + depth == 0]
 
 
-def survey_csv(block: bytes) -> dict:
+def summarize_csv(block: bytes) -> dict:
     """A reading for a block that begins a record, and one for a block that begins inside a quoted value."""
     scans = (_scan_csv(block, quoted) for quoted in (False, True))
     return {"readings": [{"ends_quoted": ends_quoted, "cuts": len(cuts)} for cuts, ends_quoted in scans]}

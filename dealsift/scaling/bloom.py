@@ -30,7 +30,7 @@ def split(table: DataFrame, batch: DataFrame, key: str, max_blocks: int = MAX_BL
 
     If the batch is so large that a filter of ``max_blocks`` would pass most rows, all rows are of the first kind.
     """
-    keys = batch.select(F.col(key).try_cast(table.schema.toNullable()[key].dataType)).dropna()
+    keys = batch.select(F.col(key).try_cast(table.schema.toNullable()[key].dataType)).where(F.isnotnull(key))
     distinct_keys = keys.agg(F.approx_count_distinct(key)).first()[0]
     if distinct_keys > max_blocks * SATURATED_KEYS_PER_BLOCK:
         return table, table.limit(0)

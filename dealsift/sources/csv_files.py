@@ -125,13 +125,13 @@ def _value(field: Column) -> Column:
 
 def _settle(blocks: DataFrame, earlier: WindowSpec) -> DataFrame:
     """A block either ends in the same state however it begins, or else keeps or flips the state that it begins in."""
-    from_outside, from_inside = (F.col("survey.readings")[start]["ends_quoted"] for start in range(2))
+    from_outside, from_inside = (F.col("summary.readings")[start]["ends_quoted"] for start in range(2))
     flips = F.col("flips_before")
     blocks = blocks.withColumn("flips_before", or_zero(F.sum(from_outside.cast("int")).over(earlier)))
     flips_forgotten = or_zero(F.max(F.when(from_outside == from_inside, flips)).over(earlier))
     blocks = blocks.withColumn("state", F.struct(((flips - flips_forgotten) % 2 == 1).alias("quoted")))
-    reading = F.col("survey.readings")[F.col("state.quoted").cast("int")]
+    reading = F.col("summary.readings")[F.col("state.quoted").cast("int")]
     return blocks.withColumns({"cuts": reading["cuts"], "is_unbalanced": F.col("is_last") & reading["ends_quoted"]})
 
 
-_CSV = Syntax("\n", record_cuts.survey_csv, record_cuts.CSV_SURVEY, _settle, record_cuts.csv_cuts)
+_CSV = Syntax("\n", record_cuts.summarize_csv, record_cuts.CSV_SUMMARY, _settle, record_cuts.csv_cuts)

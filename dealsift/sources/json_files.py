@@ -90,17 +90,17 @@ def read_snapshot_files(spark: SparkSession, paths: str | Sequence[str]) -> Data
 def _settle(blocks: DataFrame, earlier: WindowSpec) -> DataFrame:
     """The quotes before a block choose its reading, and the readings before it give its depth."""
     quotes_before = F.col("quotes_before")
-    blocks = blocks.withColumn("quotes_before", or_zero(F.sum("survey.quotes").over(earlier)))
-    blocks = blocks.withColumn("reading", F.col("survey.readings")[quotes_before % 2])
+    blocks = blocks.withColumn("quotes_before", or_zero(F.sum("summary.quotes").over(earlier)))
+    blocks = blocks.withColumn("reading", F.col("summary.readings")[quotes_before % 2])
     whole_file = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     state = F.struct(
         (quotes_before % 2 == 1).alias("in_string"),
         or_zero(F.sum("reading.depth_change").over(earlier)).alias("depth"),
-        F.first("survey.first_byte", ignorenulls=True).over(whole_file).eqNullSafe(ord("[")).alias("is_array"),
+        F.first("summary.first_byte", ignorenulls=True).over(whole_file).eqNullSafe(ord("[")).alias("is_array"),
     )
     shallowest = F.when(F.col("state.is_array"), F.col("reading.as_array")).otherwise(F.col("reading.as_lines"))
     level = F.col("state.depth") + shallowest["level"]
-    ends_in_string = (quotes_before + F.col("survey.quotes")) % 2 == 1
+    ends_in_string = (quotes_before + F.col("summary.quotes")) % 2 == 1
     ends_nested = F.col("state.depth") + F.col("reading.depth_change") + F.col("overhang") != 0
     return blocks.withColumn("state", state).withColumns(
         {
@@ -110,7 +110,7 @@ def _settle(blocks: DataFrame, earlier: WindowSpec) -> DataFrame:
     )
 
 
-_JSON = Syntax("}", record_cuts.survey_json, record_cuts.JSON_SURVEY, _settle, record_cuts.json_cuts)
+_JSON = Syntax("}", record_cuts.summarize_json, record_cuts.JSON_SUMMARY, _settle, record_cuts.json_cuts)
 
 
 def _is_filled() -> Column:

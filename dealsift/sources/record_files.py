@@ -3,8 +3,8 @@
 Spark reads a JSON array, or CSV with line breaks in its values, in one task per file, because a task that starts in the
 middle cannot know whether it is inside quotes. Here it need not know:
 
-1. Every task packs its split into blocks, and surveys each for all the states that it could begin in.
-2. A window over those surveys, a short row per block, settles each block's true state and first record number.
+1. Every task packs its split into blocks, and summarizes each for all the states that it could begin in.
+2. A window over those summaries, a short row per block, settles each block's true state and first record number.
 3. Every block is joined with its row and cut on its own. The records that cross into the next are put together.
 
 Time is linear in the bytes. The longest stretch without a ``Syntax.block_end`` must fit in memory, but no file has to.
@@ -38,14 +38,14 @@ _BYTE_ORDER_MARK_BYTES = 3
 class Syntax(NamedTuple):
     """How a format ends its records.
 
-    Blocks end with the character ``block_end``. ``survey`` maps a block to a value of ``survey_type``. ``settle`` gets
-    the surveys and a window over each file's earlier blocks. It adds the block's ``state``, a struct of the further
-    arguments of ``find_cuts``, its number of ``cuts``, and ``is_unbalanced`` if the file cannot be whole.
+    Blocks end with the character ``block_end``. ``summarize`` maps a block to its ``summary``, of ``summary_type``.
+    ``settle`` gets those and a window over each file's earlier blocks. It adds the block's ``state``, a struct of the
+    further arguments of ``find_cuts``, its number of ``cuts``, and ``is_unbalanced`` if the file cannot be whole.
     """
 
     block_end: str
-    survey: Callable[[bytes], dict]
-    survey_type: str
+    summarize: Callable[[bytes], dict]
+    summary_type: str
     settle: Callable[[DataFrame, WindowSpec], DataFrame]
     find_cuts: Callable[..., np.ndarray]
 
@@ -65,7 +65,7 @@ def scan_records(spark: SparkSession, paths: str | Sequence[str], syntax: Syntax
     """Cut the files at ``paths`` into records. A byte-order mark is skipped. ``options`` go to Spark's reader."""
     scan = spark.read.options(**options).text(paths, lineSep=syntax.block_end)
     with temporary_results() as keep:
-        blocks = materialize(_surveyed_blocks(scan, syntax))
+        blocks = materialize(_summarized_blocks(scan, syntax))
         plan = keep(_settled(blocks.drop("data"), syntax))
         sound = plan.where(F.isnull("fault")).drop("fault", "modified_at")
         pieces = keep(_cut(blocks.select(*_BLOCK, "data").join(sound, _BLOCK), syntax))
@@ -87,9 +87,9 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _surveyed_blocks(scan: DataFrame, syntax: Syntax) -> DataFrame:
-    schema = StructType.fromDDL(f"{_SPLIT}, block long, data binary, length long, survey {syntax.survey_type}")
-    arrow_schema, survey, block_bytes = to_arrow_schema(schema), syntax.survey, BLOCK_BYTES
+def _summarized_blocks(scan: DataFrame, syntax: Syntax) -> DataFrame:
+    schema = StructType.fromDDL(f"{_SPLIT}, block long, data binary, length long, summary {syntax.summary_type}")
+    arrow_schema, summarize, block_bytes = to_arrow_schema(schema), syntax.summarize, BLOCK_BYTES
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed = 0
@@ -103,7 +103,7 @@ def _surveyed_blocks(scan: DataFrame, syntax: Syntax) -> DataFrame:
             contents = pc.binary_join(stretches, pa.scalar(b"", batch["data"].type)).to_pylist()
             rows = batch.drop_columns("data").take(starts).to_pylist()
             for packed, (row, data) in enumerate(zip(rows, contents), packed + 1):
-                row |= {"block": packed, "data": data, "length": len(data), "survey": survey(data)}
+                row |= {"block": packed, "data": data, "length": len(data), "summary": summarize(data)}
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return scan.select(
@@ -115,7 +115,7 @@ def _surveyed_blocks(scan: DataFrame, syntax: Syntax) -> DataFrame:
     ).mapInArrow(pack, schema)
 
 
-def _settled(surveys: DataFrame, syntax: Syntax) -> DataFrame:
+def _settled(summaries: DataFrame, syntax: Syntax) -> DataFrame:
     """What each block needs to be cut, and its file's ``fault``.
 
     The reader drops every ``block_end``, and each was put back. If that made the file a byte longer than it is, it did
@@ -125,7 +125,7 @@ def _settled(surveys: DataFrame, syntax: Syntax) -> DataFrame:
     in_order = whole_file.orderBy("split", "block")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     place, surplus = F.row_number().over(in_order), F.sum("length").over(whole_file) - F.col("file_size")
-    placed = surveys.withColumns({"is_first": place == 1, "is_last": place == F.count("*").over(whole_file)})
+    placed = summaries.withColumns({"is_first": place == 1, "is_last": place == F.count("*").over(whole_file)})
     overhang = F.col("is_last") & surplus.isin(1, 1 - _BYTE_ORDER_MARK_BYTES)
     return syntax.settle(placed.withColumn("overhang", overhang.cast("int")), earlier).select(
         *_BLOCK,
