@@ -11,13 +11,15 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from dealsift.llm.arrays import binary_values, joined_bytes, lists, mix, offsets_of, owners, ranges, structs
+from dealsift.llm.arrays import binary_values, joined_bytes, mix, offsets_of, owners, ranges, structs
 from dealsift.llm.words import NOT_ALPHANUMERIC, per_text, split_words
 
 SKETCH_PIECE_BYTES = 512 * 1024
 
+_BAND_BYTES = 8
 _WORD_CODE = np.dtype("<u4")
 _HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
 
@@ -75,11 +77,12 @@ def encode_words(texts: pa.Array) -> pa.Array:
 
 def band_buckets(kmers: Kmers, settings: SketchSettings) -> np.ndarray:
     """For each text a row with the hash of every band."""
-    labelled, places = kmers.labelled(), np.arange(len(kmers.hashes), dtype=np.uint64)
-    buckets = []
+    labelled, places = kmers.labelled() & _HIGH_HALF, np.arange(len(kmers.hashes), dtype=np.uint64)
+    buckets, ranked = [], np.empty_like(places)
     for multiplier in mix(np.arange(1, settings.bands + 1)) | 1:
         # With the place in the low half, a minimum also tells where it is.
-        ranked = labelled * multiplier & _HIGH_HALF | places
+        np.multiply(labelled, multiplier, out=ranked)
+        ranked |= places
         sampled = []
         for _ in range(settings.samples):
             sampled.append(np.minimum.reduceat(ranked, kmers.offsets[:-1]) & ~_HIGH_HALF)
@@ -92,11 +95,19 @@ def band_buckets(kmers: Kmers, settings: SketchSettings) -> np.ndarray:
 
 
 def sketch(text: Column | str, settings: SketchSettings = SketchSettings()) -> Column:
-    """A struct with the number of the text's ``kmers`` and its ``buckets``, one per band."""
+    """A struct with the number of the text's ``kmers`` and its ``bands``, as eight bytes each."""
 
     def sketch_piece(texts: pa.Array) -> pa.Array:
         kmers = Kmers.of(encode_words(texts), settings.kmer_words)
-        buckets = lists(band_buckets(kmers, settings).ravel(), np.arange(len(texts) + 1) * settings.bands)
-        return structs(kmers=np.diff(kmers.offsets), buckets=buckets)
+        ends = np.arange(len(texts) + 1) * settings.bands * _BAND_BYTES
+        return structs(kmers=np.diff(kmers.offsets), bands=binary_values(band_buckets(kmers, settings).tobytes(), ends))
 
-    return per_text(sketch_piece, "kmers long, buckets array<long>", text, SKETCH_PIECE_BYTES)
+    return per_text(sketch_piece, "kmers long, bands binary", text, SKETCH_PIECE_BYTES)
+
+
+def with_buckets(rows: DataFrame, name: str) -> DataFrame:
+    """Replace each row's ``sketch`` by one row per band, with the number of its bucket as ``name``."""
+    bands = rows.withColumn("_bands", F.col("sketch.bands")).drop("sketch")
+    starts = bands.withColumn("_start", F.explode(F.sequence(F.lit(1), F.length("_bands"), F.lit(_BAND_BYTES))))
+    band = F.substring("_bands", F.col("_start"), _BAND_BYTES)
+    return starts.withColumn(name, F.xxhash64(band)).drop("_bands", "_start")

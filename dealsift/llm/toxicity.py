@@ -16,16 +16,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealsift.llm.alignment import allowed_edits, banded_distance
 from dealsift.llm.arrays import lists, owners, run_sums, structs
 from dealsift.llm.corpus import labelled_sample, working_space
 from dealsift.llm.kneser_ney import CLASSES, KneserNeyPair, Level, Spellings
-from dealsift.llm.order_minhash import SketchSettings, sketch
+from dealsift.llm.order_minhash import Kmers, SketchSettings, encode_words, sketch, with_buckets
 from dealsift.llm.phrase_orders import ORDERS, PhraseOrders, context_keys, ngram_keys, word_ngrams
 from dealsift.llm.words import NOT_ALPHANUMERIC, in_pieces, per_text, split_words
 from dealsift.scaling.skew import skew_join
 from dealsift.sources.scratch import materialize
 
 MAX_TRAINING_ROWS = 20_000
+COPY_SIMILARITY = 0.8
 # Counting holds over a hundred bytes for each byte of text.
 COUNTING_PIECE_BYTES = 768 * 1024
 # What makes an n-gram telling: the ratio of its rates in the classes, and the G statistics of its counts and of the
@@ -93,12 +95,25 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_training_rows: in
 
 
 def _copies(sample: DataFrame) -> DataFrame:
-    """The ids whose text resembles that of a smaller id of its class. A much-copied text is not much evidence."""
-    buckets = sketch("text", SketchSettings(samples=2, bands=8))["buckets"]
-    entries = materialize(sample.select("doc_id", "label", F.explode_outer(buckets).alias("bucket")))
+    """The ids whose text aligns with that of a smaller id of its class. A much-copied text is not much evidence."""
+
+    @F.arrow_udf("boolean")
+    def are_alike(texts: pa.Array, originals: pa.Array) -> pa.Array:
+        first, second = Kmers.of(texts, 1), Kmers.of(originals, 1)
+        limits = allowed_edits(np.maximum(np.diff(first.offsets), np.diff(second.offsets)), COPY_SIMILARITY).tolist()
+        edits = (banded_distance(first.of_text(n), second.of_text(n), most) for n, most in enumerate(limits))
+        return pa.array([count is not None for count in edits], pa.bool_())
+
+    sketched = sample.select("doc_id", "label", sketch("text", SketchSettings(samples=2, bands=8)).alias("sketch"))
+    entries = materialize(with_buckets(sketched, "bucket"))
     leaders = entries.groupBy("label", "bucket").agg(F.min("doc_id").alias("leader"))
     led = skew_join(entries, leaders, ["label", "bucket"], row_key=["doc_id"])
-    return led.where(F.col("doc_id") != F.col("leader")).select("doc_id").distinct()
+    pairs = materialize(led.where(F.col("doc_id") != F.col("leader")).select("doc_id", "leader").distinct())
+    involved = F.broadcast(pairs.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct())
+    coded = per_text(encode_words, "binary", "text").alias("words")
+    words = materialize(sample.join(involved, "doc_id", "left_semi").select("doc_id", coded))
+    both = skew_join(words.join(pairs, "doc_id"), words.toDF("leader", "original"), ["leader"], row_key=["doc_id"])
+    return both.where(are_alike("words", "original")).select("doc_id").distinct()
 
 
 def _ngram_counts(examples: DataFrame) -> DataFrame:
