@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from dealsift.sources import files
 from dealsift.sources.scratch import materialize, temporary_results
 
-BLOCK_BYTES = 256 * 1024
+BLOCK_BYTES, BLOCKS_AT_ONCE = 256 * 1024, 16
 # No record is put together beyond this size, which is the most that Spark parses as one JSON value.
 MAX_RECORD_BYTES = 128 * 1024 * 1024
 CUT_OFF, RECORD_TOO_LARGE = "cut_off", "record_too_large"
@@ -65,7 +65,7 @@ def scan_records(spark: SparkSession, paths: str | Sequence[str], syntax: Syntax
     """Cut the files at ``paths`` into records. A byte-order mark is skipped. ``options`` go to Spark's reader."""
     scan = spark.read.options(**options).text(paths, lineSep=syntax.block_end)
     with temporary_results() as keep:
-        blocks = materialize(_summarized_blocks(scan, syntax))
+        blocks = materialize(_summarized_blocks(scan, syntax), rows_per_group=BLOCKS_AT_ONCE)
         plan = keep(_settled(blocks.drop("data"), syntax))
         sound = plan.where(F.isnull("fault")).drop("fault", "modified_at")
         pieces = keep(_cut(blocks.select(*_BLOCK, "data").join(sound, _BLOCK), syntax))

@@ -33,16 +33,19 @@ def new_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), rows_per_group: int | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table that lasts until the application exits.
 
     Unlike a cache, the table survives the loss of executors and cuts the lineage. Unlike a
     checkpoint, it lets readers prune columns and tells the optimizer its true size.
+
+    A reader takes thousands of rows at once, but never more than a row group. Give ``rows_per_group`` for large rows.
     """
     spark = rows.sparkSession
     folder = files.TemporaryFolder(spark, new_path(spark, "intermediate"))
     _made_in_block.get([]).append(folder)
-    rows.write.partitionBy(*partition_by).parquet(f"{folder.path}/rows")
+    options = {"parquet.block.row.count.limit": rows_per_group} if rows_per_group else {}
+    rows.write.options(**options).partitionBy(*partition_by).parquet(f"{folder.path}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 

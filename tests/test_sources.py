@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from dealsift import schemas
@@ -214,6 +215,11 @@ def test_intermediate_results_live_in_the_shared_folder_and_only_they_are_remove
         files.TemporaryFolder(spark, str(tmp_path))
 
 
+def test_large_intermediate_rows_can_be_kept_in_small_row_groups(spark):
+    (file,) = scratch.materialize(spark.range(10, numPartitions=1), rows_per_group=4).inputFiles()
+    assert pq.read_metadata(file).num_row_groups == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
