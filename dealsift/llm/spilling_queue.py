@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain, count, islice
+from urllib.parse import quote
 
 from pyarrow import fs
 
@@ -17,10 +18,10 @@ _PAGE_ENTRIES = 2048
 class SpillingQueue:
     """Gives back tuples, smallest first.
 
-    When ``capacity`` entries wait in memory, they are written as a sorted run to a new file in ``folder``, a path or a
-    URI that PyArrow can open. Only a page of each run is in memory, and ``max_runs`` runs of one generation are merged
-    into one of the next, so an entry is rewritten a logarithmic number of times. The folder is not touched before the
-    first spill, and its owner removes it.
+    When ``capacity`` entries wait in memory, they are written as a sorted run to a new file in ``folder``, a path with
+    a scheme that PyArrow knows. Only a page of each run is in memory, and ``max_runs`` runs of one generation are
+    merged into one of the next, so an entry is rewritten a logarithmic number of times. The folder is not touched
+    before the first spill, and its owner removes it.
     """
 
     def __init__(self, folder: str, capacity: int = CAPACITY, max_runs: int = MAX_RUNS):
@@ -72,9 +73,9 @@ class SpillingQueue:
             self._spill(heapq.merge(*peers), generation + 1)
 
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop and PyArrow have different names for S3."""
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+def _open_folder(path: str) -> tuple[fs.FileSystem, str]:
+    """Hadoop writes its paths unescaped, and has other names for S3 than PyArrow."""
+    return fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", path), safe=":/@"))
 
 
 def _read_run(file_system: fs.FileSystem, path: str, pages: int) -> Iterator[tuple]:
