@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealsift.llm.chat_template import CHAT_ML, ChatTemplate, TurnOrder
-from dealsift.scaling.ordering import with_position
+from dealsift.scaling.ordering import with_position, with_running_sum
 from dealsift.scaling.skew import skew_join
 from dealsift.sources.scratch import materialize
 
@@ -69,6 +69,38 @@ def training_examples(parts: DataFrame, template: ChatTemplate = CHAT_ML) -> Dat
     return whole.select("conv_id", text.alias("text"), "segments", "faults", status.alias("status"))
 
 
+def loss_spans(parts: DataFrame) -> DataFrame:
+    """The loss mask as rows ``(conv_id, start, end)``, to be laid over the offsets that a tokenizer reports.
+
+    They count the code points of the whole formatted conversation from 0, and ``end`` is the first one outside.
+    Neighbouring segments under the mask are one span, and an empty one gives no row. No text is shuffled, and no
+    conversation is gathered in a row, however long it is.
+    """
+
+    def step(so_far: Column, segment: Column) -> Column:
+        chars, edges = so_far["chars"], so_far["edges"]
+        switches = segment["loss"] != (F.size(edges) % 2 == 1)
+        edges = F.when(switches, F.array_append(edges, chars)).otherwise(edges)
+        return F.struct((chars + F.length(segment["text"])).alias("chars"), edges.alias("edges"))
+
+    nothing = F.struct(F.lit(0).cast("long").alias("chars"), F.array().cast("array<long>").alias("edges"))
+    mask = F.aggregate("segments", nothing, step).alias("mask")
+    masks = materialize(parts.select("conv_id", "part", "n_parts", mask))
+    chars, is_cut = F.col("mask.chars"), F.col("n_parts") > 1
+    placed = with_running_sum(masks.where(is_cut), ["conv_id"], ["part"], chars, "before")
+    placed = placed.unionByName(masks.where(~is_cut).withColumn("before", F.lit(0)))
+    # A part begins with a header, so a span that is still open ends with its part.
+    spans = F.transform(
+        "mask.edges",
+        lambda edge, index: F.struct(
+            (F.col("before") + edge).alias("start"),
+            (F.col("before") + F.coalesce(F.get("mask.edges", index + 1), chars)).alias("end"),
+        ),
+    )
+    under_mask = F.filter(spans, lambda span, index: (index % 2 == 0) & (span["start"] < span["end"]))
+    return placed.select("conv_id", F.inline(under_mask))
+
+
 def read_back(examples: DataFrame, template: ChatTemplate = CHAT_ML) -> DataFrame:
     """Parse ``training_examples`` again, and give digests by which they can be audited against their source.
 

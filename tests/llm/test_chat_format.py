@@ -10,10 +10,10 @@ from urllib.parse import quote_plus
 import pytest
 from pyspark.sql import functions as F
 
-from dealsift.llm.chat_format import format_conversations, read_back, training_examples
+from dealsift.llm.chat_format import format_conversations, loss_spans, read_back, training_examples
 from dealsift.llm.chat_template import CHAT_ML, HEADER_IDS, ChatTemplate, TurnOrder
 from tests.llm.corpus import ODD_TURNS, conversations, turns_in_order
-from tests.support import evaluate, plan_of
+from tests.support import assert_same_rows, evaluate, plan_of
 
 FRAGMENTS = ["<|im_end|>", "<|im_start|>", "<\\|im_end|>", "<\\\\|im_end|>", "<|eot_id|>"]
 FRAGMENTS += ["<", "\\", "\n", "é🚀", "$0", " a"]
@@ -99,6 +99,16 @@ def test_any_cut_into_parts_equals_the_plain_machine_and_parses_back(spark, temp
         assert list(map(tuple, row.turns)) == turns
 
 
+@pytest.mark.parametrize("template, part_turns", [(CHAT_ML, 256), (STRICT, 9)])
+def test_loss_spans_are_the_runs_of_the_plain_mask(spark, as_on_a_cluster, template, part_turns):
+    rows = made_up_turns(6, [1, 2, 9, 10, 70]) + ODD_TURNS + [(None, 1, "assistant", "é🚀")] * 12
+    expected = []
+    for conv_id, turns in turns_in_order(rows).items():
+        mask = "".join(str(int(loss)) * len(text) for text, loss in plainly_formatted(turns, template)[1])
+        expected += [(conv_id, *run.span()) for run in re.finditer("1+", mask)]
+    assert_same_rows(loss_spans(format_conversations(conversations(spark, rows), template, part_turns)), expected)
+
+
 def test_a_conversation_with_most_rows_is_never_one_group(spark):
     rows = [(1, None, "user", "again")] * 1000 + made_up_turns(2, [4])
     sizes = defaultdict(list)
@@ -131,6 +141,7 @@ def test_no_python_runs_and_an_empty_table_gives_no_rows(spark):
     plan = plan_of(read_back(examples(spark, made_up_turns(5, [2, 9]), part_turns=4)))
     assert not re.search("Python|InArrow|InPandas", plan)
     assert read_back(examples(spark, [])).collect() == []
+    assert loss_spans(format_conversations(conversations(spark, []))).collect() == []
 
 
 @pytest.mark.parametrize(
