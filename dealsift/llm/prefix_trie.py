@@ -99,6 +99,23 @@ def trie_report(trie: PrefixTrie, ids_per_chunk: int = IDS_PER_CHUNK) -> DataFra
     )
 
 
+def branch_points(trie: PrefixTrie) -> DataFrame:
+    """Per ``conv_id``, where it leaves all conversations with smaller ids, so that shared turns can be stored once.
+
+    ``shared_turns`` is the length of its longest beginning that one of them has too, and ``shared_with`` the smallest
+    such id, or null if no turn is shared. It ``is_contained`` if it has no turn beyond that beginning, as a copy or a
+    shortened copy has not. The smallest conversation shares nothing and is not contained, even if it has no turns.
+    """
+    conv_id, depth = F.col("conv_id"), F.col("depth")
+    first_own = trie.nodes.where(~conv_id.eqNullSafe(F.col("parent_conv_id")))
+    branching = first_own.select("conv_id", F.greatest(depth - 1, F.lit(0)), "parent_conv_id", F.lit(False))
+    shared_ends = trie.nodes.where((F.col("n_ends") > 0) & (F.col("n_convs") > 1))
+    ends = skew_join(trie.ends, shared_ends.select(*NODE, conv_id.alias("first")), NODE, row_key=["conv_id"])
+    contained = ends.where(conv_id != F.col("first")).select("conv_id", "depth", "first", F.lit(True))
+    points = branching.union(contained).toDF("conv_id", "shared_turns", "shared_with", "is_contained")
+    return points.withColumn("shared_with", F.when(F.col("shared_turns") > 0, F.col("shared_with")))
+
+
 def _steps(turns: DataFrame, conversations: DataFrame | None, size: Column) -> DataFrame:
     """A row for each conversation and node on its path: ``(conv_id, depth, node, parent, size, is_end)``."""
     texts = [F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text")]

@@ -4,12 +4,13 @@ import hashlib
 import heapq
 import random
 from collections import Counter, defaultdict
+from os.path import commonprefix
 
 import pytest
 from pyspark.sql import functions as F
 
 from dealsift.llm import prefix_trie
-from dealsift.llm.prefix_trie import build_prefix_trie, trie_report
+from dealsift.llm.prefix_trie import branch_points, build_prefix_trie, trie_report
 from dealsift.llm.spilling_queue import SpillingQueue
 from tests.llm.corpus import ODD_TURNS, conversations, turns_in_order
 from tests.support import assert_same_rows
@@ -31,6 +32,16 @@ def plain_report(whole):
         yield ids[0], len(path), parent, len(ids), children[path], leaves, saved, digest
 
 
+def plain_branch_points(whole):
+    earlier = {}
+    for conv_id in sorted(conv_id for conv_id in whole if conv_id is not None):
+        turns = whole[conv_id]
+        common = {other: len(commonprefix([turns, theirs])) for other, theirs in earlier.items()}
+        shared = max(common.values(), default=0)
+        yield conv_id, shared, max(common, key=common.get) if shared else None, bool(common) and shared == len(turns)
+        earlier[conv_id] = turns
+
+
 def branching_turns(seed, count):
     draw, said = random.Random(seed), [("user", "a"), ("user", "é"), ("usera", ""), ("tool", "a")]
     return [
@@ -59,6 +70,7 @@ def test_any_sharding_gives_the_trie_built_in_memory(spark, options):
     named = spark.createDataFrame([(5000,), (5000,), (-1,), (None,)], "conv_id long")
     trie = build_prefix_trie(conversations(spark, rows), named, **options)
     assert_same_rows(trie_report(trie, ids_per_chunk=7), plain_report(turns_in_order(rows) | {5000: []}))
+    assert_same_rows(branch_points(trie), plain_branch_points(turns_in_order(rows) | {5000: []}))
 
 
 def test_shards_stay_small_below_a_common_first_turn_and_along_a_long_conversation(spark, monkeypatch):
@@ -82,6 +94,7 @@ def test_an_empty_table_has_a_root_only_if_it_has_conversations(spark):
     assert trie_report(build_prefix_trie(nothing)).collect() == []
     turnless = build_prefix_trie(nothing, spark.range(9, 12).toDF("conv_id"))
     assert_same_rows(trie_report(turnless), [(9, 0, None, 3, 0, 1, 0, hashlib.sha256(b"9,10,11").hexdigest())])
+    assert_same_rows(branch_points(turnless), [(9, 0, None, False), (10, 0, None, True), (11, 0, None, True)])
 
 
 def test_the_queue_equals_a_heap_while_it_spills_and_merges(tmp_path):
