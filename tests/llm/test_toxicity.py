@@ -1,15 +1,18 @@
 """The two Kneser-Ney models are distributions, and tell held-out texts apart. The insults here are made up."""
 
+import math
 import random
+import re
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from dealsift.llm.kneser_ney import DISCOUNT, KneserNeyPair, Spellings
+from dealsift.llm.kneser_ney import DISCOUNT, ORDER, KneserNeyPair, Spellings
 from dealsift.llm.phrase_orders import NO_WORD, PhraseOrders
-from dealsift.llm.toxicity import fit_toxicity_model
+from dealsift.llm.toxicity import ToxicityModel, fit_toxicity_model
 from dealsift.llm.words import split_words
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, labels, prose
 
@@ -54,6 +57,35 @@ def test_a_lower_order_counts_contexts_rather_than_occurrences():
     assert after_b == pytest.approx((3 - DISCOUNT) / 4 + 2 * DISCOUNT / 4 * models.shared[ord("a")])
 
 
+def test_whole_texts_score_as_under_a_plain_kneser_ney_model_of_bytes(spark):
+    def longest_grams(words):
+        padded = [b" " + word + b" " for word in words]
+        return [word[max(end - ORDER, 0) : end] for word in padded for end in range(2, len(word) + 1)]
+
+    seen = [Counter(gram[at:] for gram in longest_grams(words) for at in range(len(gram))) for words in TRAINING_WORDS]
+
+    @cache
+    def passed_down(label, gram):
+        longer = [other for other in seen[label] if other != gram and other.endswith(gram)]
+        return seen[label][gram] - sum(max(passed_down(label, other) - DISCOUNT, 0) for other in longer)
+
+    def probability(label, gram):
+        counts = [[passed_down(each, gram[:-1] + bytes([last])) for last in range(256)] for each in (0, 1)]
+        if len(gram) == 1:
+            return (1 + counts[0][gram[0]] + counts[1][gram[0]]) / (256 + sum(map(sum, counts)))
+        lower, total = probability(label, gram[1:]), sum(counts[label])
+        freed = sum(min(count, DISCOUNT) for count in counts[label])
+        return (max(counts[label][gram[-1]] - DISCOUNT, 0) + freed * lower) / total if total else lower
+
+    no_phrases = PhraseOrders.estimate(np.zeros((3, 0), np.uint64), *np.zeros((2, 0, 2), np.int64))
+    model = ToxicityModel(models_with(lambda gram: gram >= 256), no_phrases, 0.0, 0.0)
+    texts = ["Banana, GRAWKER! bang bang", "a nab bandé grawk7 awkward", "a", "?!", "", None]
+    for doc_id, found in documents(spark, list(enumerate(texts))).select("doc_id", model.log_likelihoods()).collect():
+        grams = longest_grams(re.findall(rb"[0-9a-z\x80-\xff]+", (texts[doc_id] or "").encode().lower()))
+        expected = [sum(math.log(probability(label, gram)) for gram in grams) / max(len(grams), 1) for label in (0, 1)]
+        assert list(found) == pytest.approx(expected)
+
+
 def test_the_word_orders_equal_a_plain_kneser_ney_model():
     draw, spelling = random.Random(1), {"a": 0.5, "b": 0.3, "c": 0.1, "d": 0.1}
     training = ["".join(draw.choices("abc", weights, k=60)) for weights in ([6, 3, 1], [1, 1, 4])]
