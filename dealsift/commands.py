@@ -21,9 +21,10 @@ from dealsift.plans.outbox import Outbox
 from dealsift.queries.catalog import all_queries
 from dealsift.sources import inputs
 from dealsift.sources.database import LeadDatabase
+from dealsift.sources.lead_table import LeadTable
 from dealsift.sources.stores import Store
 from dealsift.sources.tables import stream_parquet
-from dealsift.sources.versions import REPORT, ROWS, Table, VersionedFolder
+from dealsift.sources.versions import REPORT, ROWS, VersionedFolder
 from dealsift.streaming import ingest, monitors
 from dealsift.streaming.arrivals import Arrivals, ParquetArrivals, SnapshotArrivals
 
@@ -257,14 +258,17 @@ def consolidate(spark: SparkSession, records: str, sites: str, output: str) -> N
 
 
 def index(spark: SparkSession, store: str, data_files: int | None = None) -> None:
-    """Rewrite the lead table as sorted, indexed files, of which searches and lookups then skip most."""
-    print(indexing.index_leads(_lead_table(spark, store), data_files).path(ROWS))
+    """Rewrite the lead table as sorted, indexed files, of which searches, lookups and loads then skip most."""
+    leads = _lead_table(spark, store)
+    print(indexing.index_leads(leads, data_files).path(ROWS))
+    leads.index_keys()
 
 
 def compact(spark: SparkSession, store: str) -> None:
     """Rewrite the lead table, indexed, and the archive as one version each."""
     opened = Store(spark, store)
     print(indexing.index_leads(opened.leads).path(ROWS))
+    opened.leads.index_keys()
     opened.archive.compact()
     print(opened.archive.latest().path(ROWS))
 
@@ -351,7 +355,7 @@ def _now() -> datetime:
     return datetime.now().replace(microsecond=0)
 
 
-def _lead_table(spark: SparkSession, store: str) -> Table:
+def _lead_table(spark: SparkSession, store: str) -> LeadTable:
     """A mistyped store is an error here, not an empty table."""
     table = Store(spark, store).leads
     table.latest()

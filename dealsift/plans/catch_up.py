@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from dealsift import schemas
 from dealsift.operators.cleaning import clean_records
 from dealsift.plans.load import insert_batches
+from dealsift.sources.lead_table import LeadTable
 from dealsift.sources.scratch import materialize
 from dealsift.sources.tables import checksum
-from dealsift.sources.versions import APPEND, Table
+from dealsift.sources.versions import APPEND
 
 DAILY_RUN_AT = time(18, 30)
 DAYS_PER_COMMIT = 31
@@ -29,7 +30,7 @@ log = logging.getLogger(__name__)
 
 def catch_up(
     raw: DataFrame,
-    leads: Table,
+    leads: LeadTable,
     through: date | None = None,
     run_at: time = DAILY_RUN_AT,
     days_per_commit: int = DAYS_PER_COMMIT,
@@ -54,12 +55,12 @@ def catch_up(
     return runs.agg(*[F.sum(name).alias(name) for name in COUNTS], F.max("table_rows").alias("table_rows"))
 
 
-def last_finished_day(leads: Table) -> date | None:
+def last_finished_day(leads: LeadTable) -> date | None:
     """The latest day that ``catch_up`` has committed to this table."""
     return leads.appended(FINISHED_RUN, LABEL_PREFIX, RUNS).agg(F.max("run_date")).first()[0]
 
 
-def _load_days(days: list[date], dated: DataFrame, open_days: DataFrame, leads: Table, run_at: time) -> None:
+def _load_days(days: list[date], dated: DataFrame, open_days: DataFrame, leads: LeadTable, run_at: time) -> None:
     batch, record = ["run_date", "batch_id"], TAKEN_RECORD.names
     in_step = F.col("run_date").isin(days)
     records, taken = dated.where(in_step), leads.appended(TAKEN_RECORD, LABEL_PREFIX, RECORDS).where(in_step)
@@ -67,12 +68,12 @@ def _load_days(days: list[date], dated: DataFrame, open_days: DataFrame, leads:
     # Records that were taken before are cleaned along, so that a late duplicate of one of them is still dropped.
     cleaned = clean_records(records, run_time, ["record_id"], batch).drop("copies")
     cleaned = materialize(cleaned.join(taken, record, "left_anti"))
-    stored = leads.read()
+    stored, stored_keys = leads.read(), leads.keys_taken(cleaned)
     with leads.commit(f"{LABEL_PREFIX}{days[-1]}", APPEND) as version:
         gained = records.select(*record).distinct().join(taken, record, "left_anti")
         gained, _ = version.write_all({RECORDS: gained, DAYS: open_days.where(in_step)})
         received = gained.groupBy("run_date").agg(F.count("*").alias("records"))
-        report = insert_batches(version, cleaned, stored, batch, record)
+        report = insert_batches(version, cleaned, stored_keys, batch, record)
         outcomes = [F.sum(name).alias(name) for name in ("rejected", "inserted", "skipped")]
         loaded = report.groupBy("run_date").agg(F.sum("rows_in").alias("cleaned"), *outcomes)
         runs = received.join(loaded, "run_date", "left").fillna(0)

@@ -11,6 +11,7 @@ from dealsift.functions.leads import storage_order
 from dealsift.operators.search import Filters, filter_leads
 from dealsift.scaling.ordering import with_running_sum
 from dealsift.scaling.sizing import estimated_bytes
+from dealsift.sources.lead_table import LeadTable
 from dealsift.sources.scratch import temporary_results
 from dealsift.sources.versions import ROWS, Table, Version
 
@@ -20,14 +21,14 @@ INDEX_COLUMNS = ("id", "article_url")
 FILE_BYTES = 256 * 1024 * 1024
 
 
-def index_leads(table: Table, files: int | None = None) -> Version:
+def index_leads(table: LeadTable, files: int | None = None) -> Version:
     """Commit all leads in storage order as that many ``files`` of equal length, by default of ``FILE_BYTES`` each.
 
     The version also holds each file's ranges, and an index, itself sorted, from every id and URL to its file.
     """
     leads = table.read()
     files = files or estimated_bytes(leads) // FILE_BYTES + 1
-    with temporary_results(), table.commit("indexed") as version:
+    with temporary_results(), table.revise("indexed") as version:
         placed = with_running_sum(leads, [], storage_order(), F.lit(1), "before", "total")
         file_index = F.call_function("div", F.col("before") * F.least(F.lit(files), "total"), F.col("total"))
         in_files = placed.repartitionById(files, file_index.cast("int")).sortWithinPartitions(*storage_order())

@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 from dealsift.functions.leads import storage_order
 from dealsift.operators import loading, snapshots
 from dealsift.operators.archive import accepted_records, merged_documents
+from dealsift.sources.lead_table import LeadTable
 from dealsift.sources.scratch import materialize
 from dealsift.sources.stores import Store
 from dealsift.sources.tables import fingerprint
-from dealsift.sources.versions import APPEND, QUARANTINE, REPORT, ROWS, VIOLATIONS, KeyedTable, Table, Version
+from dealsift.sources.versions import APPEND, QUARANTINE, REPORT, ROWS, VIOLATIONS, KeyedTable, Version
 
 
-def load_lead_table(lines: DataFrame, leads: Table, run_time: datetime) -> Version:
+def load_lead_table(lines: DataFrame, leads: LeadTable, run_time: datetime) -> Version:
     """Check the staged CSV lines and append the unseen leads of every load that breaks no constraint."""
     label = f"load-{fingerprint(lines)}"
     if finished := leads.find(label):
         return finished
-    stored, batch, order = leads.read(), ["load_id"], ["line_id"]
+    stored, batch, order = leads.keys_taken(lines), ["load_id"], ["line_id"]
     with leads.commit(label, APPEND) as version:
         violations = version.write(VIOLATIONS, loading.check_constraints(lines, stored))
         candidates = loading.coerce_leads(loading.accepted_batches(lines, violations, batch, order), run_time)
@@ -33,13 +34,15 @@ def load_lead_table(lines: DataFrame, leads: Table, run_time: datetime) -> Versi
     return version
 
 
-def append_batches(rows: DataFrame, leads: Table, batch: Sequence[str], order: Sequence[str], label: str) -> Version:
+def append_batches(
+    rows: DataFrame, leads: LeadTable, batch: Sequence[str], order: Sequence[str], label: str
+) -> Version:
     """Append the unseen ones among typed leads, of which the first by ``order`` wins.
 
     A batch with a value that is too long is quarantined whole. The inserted rows keep their batch and order
     columns in the files. ``rows`` is read several times.
     """
-    stored = leads.read()
+    stored = leads.keys_taken(rows)
     with leads.commit(label, APPEND) as version:
         insert_batches(version, rows, stored, batch, order)
     leads.tidy()

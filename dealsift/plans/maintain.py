@@ -11,7 +11,8 @@ from dealsift.operators.archive import archived_records
 from dealsift.operators.cleaning import clean_records
 from dealsift.operators.matching import consolidate_announcements
 from dealsift.plans.score import train_or_reuse
-from dealsift.sources.versions import ROWS, Table, VersionedFolder
+from dealsift.sources.lead_table import LeadTable
+from dealsift.sources.versions import ROWS, VersionedFolder
 
 
 def with_current_ages(leads: DataFrame, run_date: date) -> DataFrame:
@@ -19,18 +20,18 @@ def with_current_ages(leads: DataFrame, run_date: date) -> DataFrame:
     return leads.withColumn("days_since_funding", age_in_days("date_published", run_date))
 
 
-def refresh_ages(leads: Table, run_date: date) -> DataFrame:
+def refresh_ages(leads: LeadTable, run_date: date) -> DataFrame:
     """Commit a new version of the lead table in which only the ages differ.
 
     The new files also hold ``old_days`` for auditing, which readers of the table do not see. Returns the rows as
     written.
     """
     remembered = leads.read().withColumn("old_days", F.col("days_since_funding"))
-    with leads.commit(f"ages-{run_date}") as version:
+    with leads.revise(f"ages-{run_date}") as version:
         return version.write(ROWS, with_current_ages(remembered, run_date))
 
 
-def rescore(leads: Table, models: VersionedFolder, run_date: date) -> DataFrame:
+def rescore(leads: LeadTable, models: VersionedFolder, run_date: date) -> DataFrame:
     """Retrain on the leads at their current ages, and commit them with new ages, scores and priorities.
 
     The new files also hold ``old_score``, ``old_priority`` and ``p_high`` for auditing, which readers of the table
@@ -39,7 +40,7 @@ def rescore(leads: Table, models: VersionedFolder, run_date: date) -> DataFrame:
     aged = with_current_ages(leads.read(), run_date)
     scorer = train_or_reuse(aged, models)
     old = {"old_score": F.col("lead_score"), "old_priority": F.col("lead_priority")}
-    with leads.commit(f"scores-{run_date}") as version:
+    with leads.revise(f"scores-{run_date}") as version:
         return version.write(ROWS, scorer.score(aged.withColumns(old)).select(*schemas.LEAD_FIELDS, *old, "p_high"))
 
 

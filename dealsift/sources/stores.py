@@ -3,8 +3,8 @@
 from pyspark.sql import SparkSession
 
 from dealsift import schemas
-from dealsift.functions.leads import storage_order
-from dealsift.sources.versions import KeyedTable, Table, VersionedFolder
+from dealsift.sources.lead_table import LeadTable
+from dealsift.sources.versions import KeyedTable, VersionedFolder
 
 
 class Store:
@@ -18,7 +18,7 @@ class Store:
     ):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.leads = Table(spark, f"{self.root}/leads", schemas.LEAD, storage_order)
+        self.leads = LeadTable(spark, f"{self.root}/leads")
         self.archive = KeyedTable(spark, f"{self.root}/archive", schemas.ARCHIVE, ["article_url"])
         self.runs = KeyedTable(spark, f"{self.root}/runs", schemas.FINISHED_RUN, ["run_id"])
         self.models = VersionedFolder(spark, f"{self.root}/models")
