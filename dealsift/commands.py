@@ -312,7 +312,7 @@ def stream_articles(
 ) -> None:
     """Emit each article on arriving pages that the lead table lacks, once."""
     arriving = ParquetArrivals(spark, pages, schemas.FETCHED_PAGES, files_per_batch)
-    leads, articles = Store(spark, store).leads.read(), ingest.article_table(spark, output)
+    leads, articles = Store(spark, store).leads, ingest.article_table(spark, output)
     ingest.emit_new_articles(arriving, leads, articles, checkpoint, interval).awaitTermination()
 
 

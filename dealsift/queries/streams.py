@@ -8,7 +8,7 @@ from dealsift.operators.scorer import train_model
 from dealsift.plans.score import save_model
 from dealsift.queries.workspace import new_store
 from dealsift.sources.scratch import new_path
-from dealsift.sources.tables import read_table, stream_table, table_path
+from dealsift.sources.tables import stream_table, table_path
 from dealsift.streaming import ingest, monitors
 from dealsift.streaming.arrivals import ParquetArrivals
 
@@ -34,10 +34,10 @@ def stream_archive_upsert(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_new_articles(spark: SparkSession, tables: str) -> DataFrame:
     """Each article on the fetched pages that the lead table lacks, once."""
-    root = new_path(spark, "new-articles")
-    articles = ingest.article_table(spark, f"{root}/table")
-    pages, leads = _arriving(spark, tables, "fetched_pages"), read_table(spark, tables, "stored_leads")
-    ingest.emit_new_articles(pages, leads, articles, f"{root}/checkpoint").awaitTermination()
+    store = new_store(spark, tables, leads=True)
+    articles = ingest.article_table(spark, f"{store.root}/articles")
+    pages = _arriving(spark, tables, "fetched_pages")
+    ingest.emit_new_articles(pages, store.leads, articles, f"{store.root}/checkpoint").awaitTermination()
     return articles.read()
 
 

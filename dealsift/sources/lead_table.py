@@ -1,102 +1,43 @@
-"""The insert-only lead table, with an index by which a load looks its ids and URLs up instead of scanning for them.
-
-The index is a ``KeyedTable`` in the subfolder ``keys``, so it is bucketed, and a batch opens only the buckets that its
-keys hash to. Each of its commits is labelled with the last version of the leads that it covers. Later appends are
-scanned, so an index that lags, or whose update was stopped, costs time but never changes a result.
-"""
-
-from collections.abc import Iterator
-from contextlib import contextmanager
-from itertools import islice, takewhile
+"""The insert-only lead table, whose ids and URLs share one index."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealsift import schemas
 from dealsift.functions.leads import storage_order
-from dealsift.scaling.sizing import estimated_bytes, fits_broadcast
-from dealsift.sources import files
-from dealsift.sources.scratch import materialize
-from dealsift.sources.versions import APPEND, MAX_VERSIONS, REPLACE, KeyedTable, Table, Version
+from dealsift.sources.indexed_table import IndexedTable
 
 KEYS = ("id", "article_url")
 # An id's entry also holds its lead's URL, which tells a lead that is sent again from a clash.
 ENTRY = schemas.columns(key=schemas.TEXT, url_of_id=schemas.TEXT)
-# The index of a smaller table would have so few buckets that every batch opens them all.
-INDEXED_FROM_BYTES = 4 * 1024**3
 
 _ID, _URL = "id ", "url "
-_THROUGH, _SAME_KEYS = "through-", "_SAME_KEYS"
-
 
-class LeadTable(Table):
-    """Leads with unique ids. A large table gets its index after its second load, so a single load never pays for it."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, schemas.LEAD, storage_order)
-        self.keys = KeyedTable(spark, f"{self.root}/keys", ENTRY, ["key"])
 
-    def keys_taken(self, batch: DataFrame) -> DataFrame:
-        """Rows ``(id, article_url)`` that stand for the stored leads when ``batch`` is checked and inserted.
+class LeadTable(IndexedTable):
+    """Leads with unique ids.
 
-        They hold each of the batch's ids that is stored, with the URL stored for it, and each of its URLs that is
-        stored, possibly without the id. They may hold other stored leads too, and without an index they hold all.
-        """
-        pending = self._unindexed()
-        if pending is None:
-            return self.read().select(*KEYS)
-        found = materialize(_as_leads(self.keys.lookup(_entries(batch))))
-        return found.unionByName(self.scan(pending).select(*KEYS))
+    ``keys_taken`` gives rows ``(id, article_url)``: each of the batch's ids that is stored, with the URL stored for it,
+    and each of its URLs that is stored, possibly without the id.
+    """
 
-    def index_keys(self) -> None:
-        """Bring the index up to date. The whole table is read only the first time, and after it was replaced."""
-        if self.is_empty():
-            return
-        pending, label = self._unindexed(), f"{_THROUGH}{self.latest().number}"
-        if pending is None:
-            self.keys.replace(_entries(self.read()).distinct(), label)
-        elif pending:
-            self.keys.upsert(_entries(self.scan(pending)).distinct(), label)
-        self.keys.tidy()
-
-    @contextmanager
-    def revise(self, label: str) -> Iterator[Version]:
-        """Like ``commit``, for a version with the same ids and URLs as the table has now. The index stays valid."""
-        with self.commit(label) as version:
-            yield version
-            files.write_text(self.spark, version.path(_SAME_KEYS), "")
-
-    def tidy(self) -> None:
-        """Also index the appends, once they are too many or too large to be scanned by every load."""
-        super().tidy()
-        pending = self._unindexed()
-        if pending is None:
-            loads = islice((version for version in self.history() if version.mode == APPEND), 2)
-            is_due = len(list(loads)) == 2 and estimated_bytes(self.read()) >= INDEXED_FROM_BYTES
-        else:
-            is_due = len(pending) > MAX_VERSIONS or not fits_broadcast(self.scan(pending))
-        if is_due:
-            self.index_keys()
-
-    def _unindexed(self) -> list[Version] | None:
-        """The appends that the index lacks. None if there is no index, or the leads were replaced since."""
-        labels = (version.label for version in self.keys.history() if version.label.startswith(_THROUGH))
-        if (label := next(labels, None)) is None:
-            return None
-        covered = int(label.removeprefix(_THROUGH))
-        later = list(takewhile(lambda version: version.number > covered, self.history()))
-        if any(version.mode == REPLACE and not version.has(_SAME_KEYS) for version in later):
-            return None
-        return [version for version in later if version.mode == APPEND]
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, schemas.LEAD, ENTRY, storage_order)
 
+    def urls_taken(self, records: DataFrame) -> DataFrame:
+        """Like ``keys_taken``, for records that have an ``article_url`` but no id yet."""
+        batch = records.select(F.lit(None).cast("string").alias("id"), "article_url")
+        return self.keys_taken(batch).select("article_url")
 
-def _entries(leads: DataFrame) -> DataFrame:
-    keys = F.array(F.concat(F.lit(_ID), "id"), F.concat(F.lit(_URL), "article_url"))
-    listed = leads.select(F.explode(keys).alias("key"), "article_url").where(F.isnotnull("key"))
-    return listed.select("key", F.when(F.col("key").startswith(_ID), F.col("article_url")).alias("url_of_id"))
+    def _key_columns(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*KEYS)
 
+    def _entries(self, rows: DataFrame) -> DataFrame:
+        keys = F.array(F.concat(F.lit(_ID), "id"), F.concat(F.lit(_URL), "article_url"))
+        listed = rows.select(F.explode(keys).alias("key"), "article_url").where(F.isnotnull("key"))
+        return listed.select("key", F.when(F.col("key").startswith(_ID), F.col("article_url")).alias("url_of_id"))
 
-def _as_leads(entries: DataFrame) -> DataFrame:
-    key = F.col("key")
-    lead_id, url = (F.when(key.startswith(kind), F.substr(key, F.lit(len(kind) + 1))) for kind in (_ID, _URL))
-    return entries.select(lead_id, F.coalesce(url, "url_of_id")).toDF(*KEYS)
+    def _as_rows(self, entries: DataFrame) -> DataFrame:
+        key = F.col("key")
+        lead_id, url = (F.when(key.startswith(kind), F.substr(key, F.lit(len(kind) + 1))) for kind in (_ID, _URL))
+        return entries.select(lead_id, F.coalesce(url, "url_of_id")).toDF(*KEYS)

@@ -20,9 +20,11 @@ from dealsift.plans.load import append_batches
 from dealsift.plans.score import load_model
 from dealsift.scaling.barriers import keep_where
 from dealsift.scaling.skew import first_per_key, not_in_table
+from dealsift.sources.indexed_table import IndexedTable
+from dealsift.sources.lead_table import LeadTable
 from dealsift.sources.scratch import materialize, temporary_results
 from dealsift.sources.stores import Store
-from dealsift.sources.versions import QUARANTINE, VIOLATIONS, KeyedTable, Table
+from dealsift.sources.versions import QUARANTINE, VIOLATIONS, KeyedTable
 from dealsift.streaming.arrivals import Arrivals, SnapshotArrivals
 
 ARTICLE = schemas.combine(
@@ -73,15 +75,18 @@ def upsert_archive(
     return files.start(merge, checkpoint, interval)
 
 
-def article_table(spark: SparkSession, root: str) -> Table:
-    """The table that ``emit_new_articles`` appends to."""
-    return Table(spark, root, ARTICLE)
+def article_table(spark: SparkSession, root: str) -> IndexedTable:
+    """The table that ``emit_new_articles`` appends to, indexed by URL."""
+    return IndexedTable(spark, root, ARTICLE, schemas.texts("article_url"))
 
 
 def emit_new_articles(
-    pages: Arrivals, leads: DataFrame, articles: Table, checkpoint: str, interval: str | None = None
+    pages: Arrivals, leads: LeadTable, articles: IndexedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the first record of each article on the arriving pages that neither table has yet."""
+    """Append the first record of each article on the arriving pages that neither table has yet.
+
+    Each step sees the leads as they are then. It looks its URLs up in a table that has an index, and scans any other.
+    """
 
     @temporary_results()
     def append(batch: DataFrame, label: str) -> None:
@@ -89,7 +94,7 @@ def emit_new_articles(
             records = extract_records(split_cards(served_pages(batch), [*PAGE_COLUMNS, "fetched_at"]))
             linked = keep_where(records, F.col("article_url") != F.col("base_url")).select(*ARTICLE.names)
             firsts = materialize(first_per_key(linked, ["article_url"], ["fetch_id", "card_pos"]))
-            known = leads.select("article_url").unionByName(articles.read().select("article_url"))
+            known = leads.urls_taken(firsts).unionByName(articles.keys_taken(firsts))
             articles.append(not_in_table(firsts, known, "article_url"), label)
 
     return pages.start(append, checkpoint, interval)

@@ -11,11 +11,13 @@ from dealsift.plans.index import index_leads
 from dealsift.plans.load import load_lead_table
 from dealsift.queries import loading_sql
 from dealsift.queries.workspace import RUN_DATE, RUN_TIME
-from dealsift.sources import lead_table, versions
+from dealsift.sources import indexed_table, lead_table, versions
 from dealsift.sources.lead_table import LeadTable
 from dealsift.sources.tables import conform_schema, read_table, table_path
 from dealsift.sources.versions import REPORT, VIOLATIONS
-from tests.support import assert_equals_sql, assert_same_rows, frame, stop_before_commit
+from dealsift.streaming.arrivals import ParquetArrivals
+from dealsift.streaming.ingest import ARTICLE, article_table, emit_new_articles
+from tests.support import assert_equals_sql, assert_same_rows, frame, stop_before_commit, write_parquet
 
 
 @pytest.fixture
@@ -96,8 +98,8 @@ def test_upkeep_leaves_the_index_valid_and_other_leads_in_its_place_do_not(spark
 
 
 def test_a_large_table_is_indexed_from_its_second_load_and_then_in_steps(spark, table, monkeypatch):
-    monkeypatch.setattr(lead_table, "INDEXED_FROM_BYTES", 1)
-    monkeypatch.setattr(lead_table, "MAX_VERSIONS", 1)
+    monkeypatch.setattr(indexed_table, "INDEXED_FROM_BYTES", 1)
+    monkeypatch.setattr(indexed_table, "MAX_VERSIONS", 1)
     monkeypatch.setattr(versions, "MAX_VERSIONS", 2)
     table.index_keys()
     entries = []
@@ -113,3 +115,28 @@ def test_a_url_that_many_leads_share_is_one_entry(spark, table):
     table.replace(numbered(spark, 0, 50).withColumn("article_url", F.lit("u")))
     table.index_keys()
     assert_same_rows(table.keys_taken(staged(spark, ("new", "u"))), [(None, "u")])
+
+
+def test_the_article_stream_opens_no_indexed_row_and_sees_later_leads(spark, table, tmp_path):
+    site, articles = "https://news.example/", article_table(spark, tmp_path / "articles")
+
+    def with_urls(schema, *names):
+        return frame(spark, schema, [{"id": name, "article_url": site + name} for name in names])
+
+    table.replace(with_urls(schemas.LEAD, "stored"))
+    articles.append(with_urls(ARTICLE, "emitted"))
+    for indexed in (table, articles):
+        indexed.index_keys()
+        for file in parquet_files(indexed):
+            file.write_text("Spoilt on purpose, so that reading it fails.")
+    table.append(with_urls(schemas.LEAD, "stored-later"))
+    articles.append(with_urls(ARTICLE, "emitted-later"))
+
+    names = ("stored", "emitted", "stored-later", "emitted-later", "new", "Stored", "new")
+    html = "".join(f'<article><h2>Acme</h2><a href="{site}{name}">More</a></article>' for name in names)
+    page = {"fetch_id": 1, "run_id": 1, "page_no": 1, "status": 200, "fetched_at": RUN_TIME, "html": html}
+    page |= {"crawl_role": "primary", "source": "news", "base_url": site}
+    write_parquet(tmp_path / "inbox" / "1.parquet", schemas.FETCHED_PAGES, [page])
+    pages = ParquetArrivals(spark, str(tmp_path / "inbox"), schemas.FETCHED_PAGES)
+    emit_new_articles(pages, table, articles, str(tmp_path / "checkpoint")).awaitTermination()
+    assert_same_rows(articles.scan([articles.latest()]).select("article_url"), [(site + "new",), (site + "Stored",)])

@@ -15,8 +15,9 @@ from dealsift.operators.labels import rule_labels
 from dealsift.operators.scorer import ModelError
 from dealsift.plans.score import train_or_reuse
 from dealsift.queries import streams, streams_sql
+from dealsift.sources import indexed_table
 from dealsift.sources.stores import Store
-from dealsift.sources.tables import read_table, stream_parquet, table_path
+from dealsift.sources.tables import stream_parquet, table_path
 from dealsift.sources.versions import MAX_VERSIONS, QUARANTINE
 from dealsift.streaming import ingest, monitors
 from dealsift.streaming.arrivals import ParquetArrivals, SnapshotArrivals
@@ -149,10 +150,13 @@ def test_a_long_stream_of_json_files_reads_few_versions_and_misses_no_file(spark
     assert max(versions_read) == MAX_VERSIONS + 1
 
 
-def test_each_new_article_is_emitted_once(spark, awkward_tables, tmp_path):
-    articles, leads = ingest.article_table(spark, str(tmp_path / "table")), read_table(
-        spark, awkward_tables, "stored_leads"
-    )
+@pytest.mark.parametrize("indexed", [False, True])
+def test_each_new_article_is_emitted_once(spark, awkward_tables, tmp_path, monkeypatch, indexed):
+    articles = ingest.article_table(spark, str(tmp_path / "table"))
+    leads = Store(spark, tmp_path / "store", table_path(awkward_tables, "stored_leads")).leads
+    if indexed:
+        monkeypatch.setattr(indexed_table, "INDEXED_FROM_BYTES", 0)
+        leads.index_keys()
 
     def start(stream, checkpoint):
         return ingest.emit_new_articles(stream, leads, articles, checkpoint)
@@ -162,10 +166,12 @@ def test_each_new_article_is_emitted_once(spark, awkward_tables, tmp_path):
     )
     start(everything, str(tmp_path / "replay")).awaitTermination()
     assert_same_rows(articles.read(), new_articles(awkward_tables))
+    assert articles.keys.is_empty() != indexed
 
 
 def test_ids_decide_the_first_article_whatever_the_file_times_cuts_and_stops(spark, awkward_tables, tmp_path):
-    articles, leads = ingest.article_table(spark, tmp_path / "table"), read_table(spark, awkward_tables, "stored_leads")
+    articles = ingest.article_table(spark, tmp_path / "table")
+    leads = Store(spark, tmp_path / "store", table_path(awkward_tables, "stored_leads")).leads
     pages = backlog_in_reverse(spark, awkward_tables, "fetched_pages", tmp_path, 1)
     append, checkpoint = articles.append, str(tmp_path / "checkpoint")
 
