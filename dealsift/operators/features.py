@@ -1,19 +1,24 @@
 """The scorer's view of a lead: amount, age, and one indicator per sector and funding stage."""
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealsift import rules
 from dealsift.functions.numbers import finite, or_zero, ratio
 from dealsift.functions.text import first_that_applies
+from dealsift.sources import files
 
 NUMERIC_FEATURES = ("funding_amount_usd_mn", "days_since_funding")
 FEATURE_INPUTS = (*NUMERIC_FEATURES, "sector", "funding_round")
 SECTOR_PREFIX, STAGE_PREFIX = "sector_", "round_"
+# A layout with more levels stays a table. The model is the same either way.
+LEVELS_IN_MEMORY = 10_000
 
 
 def numeric_features() -> tuple[Column, Column]:
@@ -51,10 +56,23 @@ class FeatureLayout:
     stages: tuple[str, ...]
 
     @classmethod
-    def fit(cls, leads: DataFrame) -> "FeatureLayout":
-        """The layout with every level of these leads, ascending by code point."""
-        levels = leads.select(F.explode(_levels()).alias("name")).distinct()
-        return cls.from_names(sorted(row.name for row in levels.collect()))
+    def fit(cls, leads: DataFrame) -> "FeatureLayout | None":
+        """The layout with every level of these leads, ascending by code point. None if they are too many to hold."""
+        levels = leads.select(F.explode(_levels()).alias("name")).distinct().take(LEVELS_IN_MEMORY + 1)
+        return cls.from_names(sorted(row.name for row in levels)) if len(levels) <= LEVELS_IN_MEMORY else None
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "FeatureLayout":
+        """Read what ``save`` wrote. Raises ``ValueError`` if the file holds anything else."""
+        names = json.loads(files.read_text(spark, f"{folder}/features.json"))
+        is_list = isinstance(names, list) and all(isinstance(name, str) for name in names)
+        layout = cls.from_names(names if is_list else [])
+        if layout.names != names:
+            raise ValueError("These are not the ordered names of features.")
+        return layout
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        files.write_text(spark, f"{folder}/features.json", json.dumps(self.names))
 
     @classmethod
     def from_names(cls, names: list[str]) -> "FeatureLayout":
@@ -69,6 +87,18 @@ class FeatureLayout:
         sectors = [SECTOR_PREFIX + sector for sector in self.sectors]
         return [*NUMERIC_FEATURES, *sectors, *(STAGE_PREFIX + stage for stage in self.stages)]
 
+    @property
+    def width(self) -> int:
+        return len(self.names)
+
+    def used_at(self, places: Sequence[int]) -> "FeatureLayout":
+        """The layout for a model that reads only these places. One that is in memory has nothing to leave out."""
+        return self
+
+    def names_to_rank(self, top: int) -> dict[int, str]:
+        """By place, the names among which a model's ``top`` features are."""
+        return dict(enumerate(self.names))
+
     def with_vectors(self, leads: DataFrame, name: str) -> DataFrame:
         """Add each lead's numbers as a sparse vector. A level that the layout lacks sets no indicator."""
         numbers = dict(zip(("_amount", "_age"), numeric_features()))
@@ -77,7 +107,7 @@ class FeatureLayout:
             parts.append("_indicators")
             described = self._indicators.transform(described.withColumn("_levels", _levels()))
         vectors = VectorAssembler(inputCols=parts, outputCol=name).transform(described)
-        return vectors.drop("_levels", *parts).withMetadata(name, {"ml_attr": {"num_attrs": len(self.names)}})
+        return vectors.drop("_levels", *parts).withMetadata(name, {"ml_attr": {"num_attrs": self.width}})
 
     @cached_property
     def _indicators(self) -> CountVectorizerModel:

@@ -1,14 +1,18 @@
 """The feature layout as a table, for encoding leads whose free-text sectors and stages have any number of levels."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dealsift import schemas
 from dealsift.operators.features import NUMERIC_FEATURES, numeric_features, sector_feature, stage_feature
 from dealsift.scaling.ordering import with_position
 from dealsift.scaling.skew import skew_join
+from dealsift.sources import files
 from dealsift.sources.scratch import materialize
 
 NUMBERS, SECTORS, STAGES = range(3)
@@ -27,8 +31,11 @@ class LevelDictionary:
     sizes: tuple[int, int, int]
 
     @classmethod
-    def fit(cls, leads: DataFrame, path: str) -> "LevelDictionary":
-        """Write the dictionary of these leads to a new folder: the numbers, then sectors and stages by code point."""
+    def fit(cls, leads: DataFrame, path: str | None = None) -> "LevelDictionary":
+        """The dictionary of these leads: the numbers, then sectors and stages by code point.
+
+        It is written to the new folder ``path``, or else as an intermediate result.
+        """
         levels = leads.select(F.posexplode(F.array(sector_feature(), stage_feature())).alias("index", "name"))
         levels = materialize(levels.select((F.col("index") + SECTORS).alias("group"), "name").distinct())
         numbered = with_position(levels, [], ["group", "name"], "place")
@@ -36,12 +43,18 @@ class LevelDictionary:
         numbers = leads.sparkSession.range(1, numPartitions=1).select(
             F.posexplode(F.lit(list(NUMERIC_FEATURES))).alias("place", "name"), F.lit(NUMBERS).alias("group")
         )
-        numbers.unionByName(numbered).select(*FEATURE_NAME.names).write.parquet(path)
+        names = numbers.unionByName(numbered).select(*FEATURE_NAME.names)
+        if path is None:
+            return cls._of(materialize(names))
+        names.write.parquet(path)
         return cls.load(leads.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LevelDictionary":
-        names = spark.read.schema(FEATURE_NAME).parquet(path)
+        return cls._of(spark.read.schema(FEATURE_NAME).parquet(path))
+
+    @classmethod
+    def _of(cls, names: DataFrame) -> "LevelDictionary":
         sizes = names.agg(*[F.count_if(F.col("group") == group) for group in (NUMBERS, SECTORS, STAGES)]).first()
         return cls(names, tuple(sizes))
 
@@ -72,3 +85,65 @@ class LevelDictionary:
         zero = F.lit(0.0)
         one_set = F.concat(F.array_repeat(zero, before), F.array(F.lit(1.0)), F.array_repeat(zero, size - 1 - before))
         return F.coalesce(one_set, F.array_repeat(zero, size))
+
+
+@dataclass(frozen=True)
+class WideLayout:
+    """Serves a model in place of a ``FeatureLayout`` whose levels are too many to hold, and gives it the same numbers.
+
+    Training joins the whole dictionary. A trained forest reads at most one place per split, so for scoring only the
+    places that are ``used`` are broadcast.
+    """
+
+    dictionary: LevelDictionary
+    used: tuple[int, ...] | None = None
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "WideLayout | None":
+        """Read what ``save`` wrote. None if the folder holds no such layout."""
+        path = f"{folder}/features"
+        return cls(LevelDictionary.load(spark, path)) if files.exists(spark, path) else None
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.dictionary.names.write.parquet(f"{folder}/features")
+
+    @property
+    def width(self) -> int:
+        return sum(self.dictionary.sizes)
+
+    def used_at(self, places: Sequence[int]) -> "WideLayout":
+        """The layout for a model that reads only these places."""
+        return WideLayout(self.dictionary, tuple(places))
+
+    def names_to_rank(self, top: int) -> dict[int, str]:
+        """By place, the used names and the first ``top`` of all, which win the tie among the unused ones."""
+        first = self.dictionary.names.orderBy("name").limit(top)
+        return dict(self._used_names().union(first).select("place", "name").collect())
+
+    def with_vectors(self, leads: DataFrame, name: str) -> DataFrame:
+        """Add each lead's numbers as a sparse vector. A level that is unseen or unused sets no indicator."""
+        places = F.array_compact(F.array("sector_place", "round_place"))
+        indices = F.concat(F.lit(list(range(len(NUMERIC_FEATURES)))), places)
+        values = F.concat(F.array(*numeric_features()), F.array_repeat(F.lit(1.0), F.size(places)))
+        vector = _sparse_vector(self.width, indices, values)
+        described = vector.alias(name, metadata={"ml_attr": {"num_attrs": self.width}})
+        placed = self._with_places(leads.drop(name)).select("*", described)
+        return placed.drop("sector_feature", "sector_place", "round_feature", "round_place")
+
+    def _with_places(self, leads: DataFrame) -> DataFrame:
+        if self.used is None:
+            return self.dictionary.with_places(leads)
+        for kind, feature in {"sector": sector_feature(), "round": stage_feature()}.items():
+            places = self._used_names().select("name", "place").toDF(f"{kind}_feature", f"{kind}_place")
+            leads = leads.withColumn(f"{kind}_feature", feature).join(F.broadcast(places), f"{kind}_feature", "left")
+        return leads
+
+    def _used_names(self) -> DataFrame:
+        return self.dictionary.names.where(F.col("place").isin(*self.used))
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """No built-in function makes a sparse vector, but the JSON parser builds one from its fields, on the JVM."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    written = F.to_json(F.struct(F.struct(*[value.alias(name) for name, value in fields.items()]).alias("vector")))
+    return F.from_json(written, StructType().add("vector", VectorUDT()))["vector"]

@@ -4,7 +4,6 @@ The forest learns from rule labels, so its accuracy says how well it imitates th
 leads are.
 """
 
-import json
 import math
 from dataclasses import dataclass
 
@@ -19,10 +18,10 @@ from dealsift import rules
 from dealsift.functions.text import first_that_applies
 from dealsift.operators.features import FEATURE_INPUTS, FeatureLayout
 from dealsift.operators.labels import rule_label
+from dealsift.operators.levels import LevelDictionary, WideLayout
 from dealsift.operators.sampling import SEED, Split, balanced_weight, plan_split
 from dealsift.scaling.barriers import method_break
 from dealsift.scaling.concurrency import side_by_side
-from dealsift.sources import files
 
 TREES, DEPTH = 100, 5
 MIN_TRAINING_ROWS = 10
@@ -33,6 +32,8 @@ LEADS_FOR_ONE_TASK = 400
 
 PROBABILITIES = tuple(f"p_{priority.lower()}" for priority in rules.PRIORITIES)
 
+Layout = FeatureLayout | WideLayout
+
 
 class ModelError(RuntimeError):
     """No usable model: it is missing or malformed, and none can be trained."""
@@ -42,9 +43,14 @@ class ModelError(RuntimeError):
 class LeadScorer:
     """A trained forest with the feature layout that it was trained on."""
 
-    layout: FeatureLayout
+    layout: Layout
     forest: RandomForestClassificationModel
 
+    @classmethod
+    def of(cls, layout: Layout, forest: RandomForestClassificationModel) -> "LeadScorer":
+        """Every split lowers the impurity, so the forest reads just the features that have an importance."""
+        return cls(layout.used_at(forest.featureImportances.indices.tolist()), forest)
+
     def score(self, leads: DataFrame) -> DataFrame:
         """Add ``PROBABILITIES``, and set ``lead_priority`` and ``lead_score``. Needs no shuffle.
 
@@ -62,7 +68,8 @@ class LeadScorer:
 
     def feature_importances(self, spark: SparkSession, top: int = 10) -> DataFrame:
         """The features with the largest shares of the forest's decrease in impurity."""
-        shares = zip(self.layout.names, self.forest.featureImportances.toArray().tolist())
+        importances = self.forest.featureImportances
+        shares = [(name, float(importances[place])) for place, name in self.layout.names_to_rank(top).items()]
         ranked = sorted(shares, key=lambda share: (-share[1], share[0]))[:top]
         rows = [F.struct(*map(F.lit, (pos, *share))) for pos, share in enumerate(ranked, 1)]
         return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows))).toDF("pos", "feature", "importance")
@@ -70,21 +77,19 @@ class LeadScorer:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the forest and its ordered feature names to a new folder."""
         self.forest.write().session(spark).save(f"{path}/forest")
-        files.write_text(spark, f"{path}/features.json", json.dumps(self.layout.names))
+        self.layout.save(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LeadScorer":
         """Read what ``save`` wrote. Raises ``ModelError`` if it is missing or malformed."""
         try:
-            names = json.loads(files.read_text(spark, f"{path}/features.json"))
+            layout = WideLayout.load(spark, path) or FeatureLayout.load(spark, path)
             forest = RandomForestClassificationModel.read().session(spark).load(f"{path}/forest")
         except (Py4JJavaError, PySparkException, ValueError) as error:
             raise ModelError(f"The model at {path} is missing or malformed.") from error
-        is_list = isinstance(names, list) and all(isinstance(name, str) for name in names)
-        layout = FeatureLayout.from_names(names if is_list else [])
-        if layout.names != names or len(names) != forest.numFeatures:
+        if layout.width != forest.numFeatures:
             raise ModelError(f"The feature names at {path} do not describe its forest.")
-        return cls(layout, forest)
+        return cls.of(layout, forest)
 
 
 @dataclass(frozen=True)
@@ -103,6 +108,7 @@ def train_model(leads: DataFrame, seed: int = SEED) -> Training | None:
     )
     if split.rows < MIN_TRAINING_ROWS:
         return None
+    layout = layout or WideLayout(LevelDictionary.fit(leads))
     estimator = RandomForestClassifier(
         numTrees=TREES,
         maxDepth=DEPTH,
@@ -117,10 +123,10 @@ def train_model(leads: DataFrame, seed: int = SEED) -> Training | None:
     forest = estimator.fit(_examples(labelled, split, layout))
     # Each further output column would walk all trees again.
     forest = forest.setRawPredictionCol("").setPredictionCol("")
-    return Training(LeadScorer(layout, forest), labelled.where(split.held_out()))
+    return Training(LeadScorer.of(layout, forest), labelled.where(split.held_out()))
 
 
-def _examples(labelled: DataFrame, split: Split, layout: FeatureLayout) -> DataFrame:
+def _examples(labelled: DataFrame, split: Split, layout: Layout) -> DataFrame:
     """The training share, with one example per lead that weighs as much as its class.
 
     Bootstrap samples are drawn per partition. The partitions and their order thus depend on the leads alone, which
@@ -134,8 +140,8 @@ def _examples(labelled: DataFrame, split: Split, layout: FeatureLayout) -> DataF
     index = first_that_applies((label == name, float(index)) for index, name in enumerate(rules.PRIORITIES))
     tasks = math.ceil(math.sqrt(split.rows / LEADS_FOR_ONE_TASK))
     lead = ["id", *FEATURE_INPUTS]
-    placed = labelled.where(~split.held_out()).repartition(tasks, *lead).sortWithinPartitions(*lead)
+    encoded = layout.with_vectors(labelled.where(~split.held_out()), "_features")
+    examples = encoded.repartition(tasks, *lead).sortWithinPartitions(*lead)
     # Declaring all classes gives one that is absent from training the probability 0.
     classes = {"ml_attr": {"type": "nominal", "vals": list(rules.PRIORITIES)}}
-    examples = layout.with_vectors(placed, "_features")
     return examples.select("_features", index.alias("class", metadata=classes), weight.alias("weight"))

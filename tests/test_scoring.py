@@ -12,10 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealsift import rules, schemas
-from dealsift.operators import evaluation, labels, sampling
+from dealsift.operators import evaluation, features, labels, sampling
 from dealsift.operators.explanations import DEFAULT_LEAD, EFFECTS, explain_scores
 from dealsift.operators.features import FEATURE_INPUTS, FeatureLayout
-from dealsift.operators.levels import LevelDictionary
+from dealsift.operators.levels import LevelDictionary, WideLayout
 from dealsift.operators.scorer import PROBABILITIES, LeadScorer, ModelError, train_model
 from dealsift.plans import maintain, score
 from dealsift.queries import scoring
@@ -23,7 +23,7 @@ from dealsift.queries.workspace import UPKEEP_DATE
 from dealsift.session import session_settings
 from dealsift.sources.tables import read_table
 from dealsift.sources.versions import REPORT, VersionedFolder
-from tests.support import Stop, assert_same_rows, dicts, frame, stop_before_commit, table_rows, write_parquet
+from tests.support import Stop, assert_same_rows, dicts, frame, plan_of, stop_before_commit, table_rows, write_parquet
 
 
 def leads_of(spark, count, **values):
@@ -306,3 +306,29 @@ def test_daily_retraining_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     expected = [(date(2026, 4, 1), None, None, 3), (second, second, "Low", 12), (date(2026, 4, 3), second, "Low", 2)]
     assert_same_rows(scores.groupBy("batch_date", "model_date", "lead_priority").count(), expected)
     assert [path.parent.name for path in tmp_path.glob("models/*/*")] == ["2026-04-02"]
+
+
+def test_a_layout_that_stays_a_table_gives_the_same_model(spark, any_tables, tmp_path, monkeypatch):
+    leads, others = (read_table(spark, any_tables, name) for name in ("stored_leads", "cleaned_leads"))
+    held = train_model(leads).scorer
+    monkeypatch.setattr(features, "LEVELS_IN_MEMORY", 3)
+    train_model(leads).scorer.save(spark, str(tmp_path / "model"))
+    wide = LeadScorer.load(spark, str(tmp_path / "model"))
+
+    assert isinstance(held.layout, FeatureLayout) and isinstance(wide.layout, WideLayout)
+    assert [row.name for row in wide.layout.dictionary.names.orderBy("place").collect()] == held.layout.names
+    assert wide.forest.toDebugString.splitlines()[1:] == held.forest.toDebugString.splitlines()[1:]
+    scored, expected = wide.score(others), held.score(others)
+    assert scored.columns == expected.columns and "hashpartitioning" not in plan_of(scored)
+    assert_same_rows(scored, expected.collect())
+    for top in (10, held.layout.width):
+        assert_same_rows(wide.feature_importances(spark, top), held.feature_importances(spark, top).collect())
+
+
+def test_a_forest_without_a_split_scores_through_a_wide_layout(spark, monkeypatch):
+    monkeypatch.setattr(features, "LEVELS_IN_MEMORY", 1)
+    leads = leads_of(spark, 12)
+    scorer = train_model(leads).scorer
+    assert scorer.layout.used == ()
+    assert_same_rows(scorer.score(leads).select("lead_priority", "lead_score"), [("Low", 0)] * 12)
+    assert_same_rows(scorer.feature_importances(spark, 1), [(1, "days_since_funding", 0.0)])
