@@ -4,16 +4,16 @@ The models predict each word from the two before it, so they recognize threats m
 the bytes of the word, so they also recognize inflected and run-together insults that training never saw.
 An expression has counts of its own per class only if the labels give evidence that the classes use it differently.
 All rarer ones fall back on counts that both models share, so unusual words alone make no text look toxic.
+How much evidence is enough is chosen on a part of the training sample, never on texts outside it.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dealsift.llm.alignment import allowed_edits, banded_distance
@@ -22,7 +22,8 @@ from dealsift.llm.corpus import labelled_sample, working_space
 from dealsift.llm.kneser_ney import CLASSES, KneserNeyPair, Level, Spellings
 from dealsift.llm.order_minhash import Kmers, SketchSettings, encode_words, sketch, with_buckets
 from dealsift.llm.phrase_orders import ORDERS, PhraseOrders, context_keys, ngram_keys, word_ngrams
-from dealsift.llm.words import NOT_ALPHANUMERIC, in_pieces, per_text, split_words
+from dealsift.llm.toxicity_tuning import PRUNINGS, Candidates, Pruning, Trial, calibrate, ranked_trials
+from dealsift.llm.words import NOT_ALPHANUMERIC, Words, in_pieces, per_text, split_words
 from dealsift.scaling.skew import skew_join
 from dealsift.sources.scratch import materialize
 
@@ -30,40 +31,38 @@ MAX_TRAINING_ROWS = 20_000
 COPY_SIMILARITY = 0.8
 # Counting holds over a hundred bytes for each byte of text.
 COUNTING_PIECE_BYTES = 768 * 1024
-# What makes an n-gram telling: the ratio of its rates in the classes, and the G statistics of its counts and of the
-# texts that hold it. The latter keeps one long text from being evidence enough.
-MIN_RATE_RATIO, MIN_COUNT_EVIDENCE, MIN_TEXT_EVIDENCE = 8.0, 15.0, 3.0
-# Anything shorter is no expression, but a letter that insults happen to have.
-MIN_TELLING_BYTES = 4
+# The G statistic that chance exceeds once in twenty times. The texts that hold a telling n-gram must reach it, so that
+# one long text is not evidence enough.
+MIN_TEXT_EVIDENCE = 3.84
 # A run of words that fewer toxic texts hold is a quotation or chance rather than an expression.
 MIN_PHRASE_TEXTS = 3
-# On separable training texts the slope would grow without end, and the faintest margin would then decide. So the
-# deciding margin is at least this share of the one that nine in ten recognized toxic training texts reach.
-MIN_DECIDING_SHARE = 1 / 3
+# One in this many examples validates the settings.
+VALIDATION_EVERY = 4
 
+# An example's cell is its label, plus ``CLASSES`` if it validates. Counts per cell serve both fits.
+_CELLS = 2 * CLASSES
 _TEXT_BITS = 32
-_BISECTIONS = 40
 
 
 class ToxicityModel(NamedTuple):
-    """The log-odds of toxicity are ``intercept`` plus ``slope`` times the difference of the mean log-likelihoods."""
+    """The log-odds of toxicity are ``intercept`` plus ``slope`` times the difference of the mean log-likelihoods.
+
+    ``trials`` are the settings that were tried on the validation texts, the chosen one first.
+    """
 
     models: KneserNeyPair
     phrases: PhraseOrders
     intercept: float
     slope: float
+    trials: Sequence[Trial] = ()
 
     def log_likelihoods(self, text: Column | str = "text") -> Column:
         """A struct with the text's ``ordinary`` and ``toxic`` log-likelihood per byte; both 0 if it has no words."""
         models, phrases = self.models, self.phrases
 
         def per_byte(texts: pa.Array) -> pa.Array:
-            words = split_words(texts, NOT_ALPHANUMERIC)
-            spellings = Spellings.of(words.vocabulary)
-            spelled = np.stack(models.log_likelihoods(spellings))[:, words.ids]
-            of_words = (np.diff(spellings.offsets)[words.ids], *phrases.log_probabilities(words, spelled))
-            length, ordinary, toxic = (run_sums(values, words.offsets) for values in of_words)
-            return structs(ordinary=ordinary / np.maximum(length, 1), toxic=toxic / np.maximum(length, 1))
+            ordinary, toxic = _per_byte(split_words(texts, NOT_ALPHANUMERIC), models, phrases)
+            return structs(ordinary=ordinary, toxic=toxic)
 
         return per_text(per_byte, "ordinary double, toxic double", text)
 
@@ -77,9 +76,17 @@ class ToxicityModel(NamedTuple):
         return 1 / (1 + F.exp(-self.intercept - self.slope * self.margin(text)))
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
+def fit_toxicity_model(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    prunings: Sequence[Pruning] = PRUNINGS,
+) -> ToxicityModel:
     """Learn from a sample of at most ``max_training_rows`` of ``labels`` (``doc_id``; ``label`` 1 toxic, 0 not).
 
+    Each of the ``prunings`` is fitted to three quarters of that sample and tried on the rest. The best, or the first of
+    equally good ones, is then fitted to all of it.
+
     Every n-gram with enough evidence gets counts of its own, so that sample alone bounds the model's size. Only
     texts are inputs; other columns are ignored. Rows with a null id or any other label are left out, and repeated
     ids, copies and near copies count once. Unless both labels occur every text gets the smoothed share of toxic
@@ -87,11 +94,44 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_training_rows: in
     """
     with working_space(docs.sparkSession):
         sample = materialize(labelled_sample(docs, labels.where(F.col("label").isin(0, 1)), max_training_rows))
+        validates = F.pmod(F.xxhash64(F.lit("validation"), "doc_id"), F.lit(VALIDATION_EVERY)) == 0
         examples = sample.join(F.broadcast(materialize(_copies(sample))), "doc_id", "left_anti")
-        ordinary, toxic = examples.agg(*[F.count_if(F.col("label") == label) for label in range(CLASSES)]).first()
-        models = _estimate(materialize(_ngram_counts(examples)), (ordinary, toxic)), _phrase_orders(examples)
-        scored = examples.select(ToxicityModel(*models, 0.0, 0.0).margin(), F.col("label").cast("double")).toArrow()
-        return ToxicityModel(*models, *_calibrate(*(column.to_numpy() for column in scored.columns)))
+        examples = examples.withColumn("cell", F.col("label").cast("int") + CLASSES * validates.cast("int"))
+        byte_ngrams, phrases = materialize(_ngram_counts(examples)), materialize(_phrase_counts(examples))
+        texts = np.reshape(examples.agg(*[F.count_if(F.col("cell") == n) for n in range(_CELLS)]).first(), (2, -1))
+        loosest = Pruning(*map(min, zip(*prunings)))
+
+        def candidates(parts: int) -> Candidates:
+            spelling = _per_class(byte_ngrams, parts, "counts", "texts"), texts[:parts].sum(axis=0).tolist()
+            telling_phrases = _telling_phrases(_per_class(phrases, parts, "counts", "exposures"), loosest)
+            return Candidates(*_telling_bytes(*spelling, loosest), telling_phrases)
+
+        tried = list(map(candidates(parts=1).models, prunings))
+        trials = ranked_trials(prunings, *_margins(examples.where(validates), tried))
+        models = candidates(parts=2).models(trials[0].pruning)
+        margins, known = _margins(examples, [models])
+        return ToxicityModel(*models, *calibrate(margins[:, 0], known, trials[0].deciding_share), trials)
+
+
+def _per_byte(words: Words, models: KneserNeyPair, phrases: PhraseOrders) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's ordinary and toxic log-likelihood per byte."""
+    spellings = Spellings.of(words.vocabulary)
+    spelled = np.stack(models.log_likelihoods(spellings))[:, words.ids]
+    of_words = (np.diff(spellings.offsets)[words.ids], *phrases.log_probabilities(words, spelled))
+    length, ordinary, toxic = (run_sums(values, words.offsets) for values in of_words)
+    return ordinary / np.maximum(length, 1), toxic / np.maximum(length, 1)
+
+
+def _margins(examples: DataFrame, tried: Sequence[tuple[KneserNeyPair, PhraseOrders]]) -> tuple[np.ndarray, np.ndarray]:
+    """For each example a row with its margin under each of the models, and its label."""
+
+    def under_each(texts: pa.Array) -> pa.Array:
+        words = split_words(texts, NOT_ALPHANUMERIC)
+        margins = np.column_stack([toxic - ordinary for ordinary, toxic in (_per_byte(words, *one) for one in tried)])
+        return lists(margins.ravel(), np.arange(len(texts) + 1) * len(tried))
+
+    scored = examples.select(per_text(under_each, "array<double>", "text"), F.col("label").cast("double")).toArrow()
+    return scored[0].combine_chunks().flatten().to_numpy().reshape(-1, len(tried)), scored[1].to_numpy()
 
 
 def _copies(sample: DataFrame) -> DataFrame:
@@ -117,7 +157,7 @@ def _copies(sample: DataFrame) -> DataFrame:
 
 
 def _ngram_counts(examples: DataFrame) -> DataFrame:
-    """Per n-gram and class, its ``counts`` and the ``texts`` that hold it. A word counts once in each text."""
+    """Per n-gram and cell, its ``counts`` and the ``texts`` that hold it. A word counts once in each text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_pieces(batches, "text", COUNTING_PIECE_BYTES):
@@ -126,14 +166,15 @@ def _ngram_counts(examples: DataFrame) -> DataFrame:
             spellings = Spellings.of(words.vocabulary.take(ids))
             text_of = np.repeat(texts, np.diff(spellings.offsets))
             for level in spellings.levels():
-                yield _level_counts(level, text_of[level.places], part["label"].to_numpy())
+                yield _level_counts(level, text_of[level.places], part["cell"].to_numpy())
 
-    def per_class(name: str) -> Column:
-        return F.array(*[F.sum(f"{name}_{label}") for label in range(CLASSES)]).alias(name)
+    def per_cell(name: str) -> Column:
+        return F.array(*[F.sum(f"{name}_{cell}") for cell in range(_CELLS)]).alias(name)
 
-    names = ("gram", "context", "shorter", "counts_0", "counts_1", "texts_0", "texts_1")
-    parts = examples.select(F.col("label").cast("int"), "text").mapInArrow(count, " long, ".join(names) + " long")
-    return parts.groupBy("gram", "context", "shorter").agg(per_class("counts"), per_class("texts"))
+    sums = [f"{name}_{cell}" for name in ("counts", "texts") for cell in range(_CELLS)]
+    fields = ", ".join(f"{name} long" for name in ("gram", "context", "shorter", *sums))
+    parts = examples.select("cell", "text").mapInArrow(count, fields)
+    return parts.groupBy("gram", "context", "shorter").agg(per_cell("counts"), per_cell("texts"))
 
 
 def _distinct_in_texts(ids: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,38 +183,62 @@ def _distinct_in_texts(ids: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray,
     return pairs >> _TEXT_BITS, pairs & 2**_TEXT_BITS - 1, occurrences
 
 
-def _level_counts(level: Level, text_of: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
+def _level_counts(level: Level, text_of: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
     grams = pa.array(level.grams).dictionary_encode()
     example = np.empty(len(grams.dictionary), np.int64)
     example[grams.indices.to_numpy()] = np.arange(len(grams))
     ids, texts, occurrences = _distinct_in_texts(grams.indices.to_numpy(), text_of)
     sums = {
-        f"{name}_{label}": np.bincount(ids, weight * (labels[texts] == label)).astype(np.int64)
+        f"{name}_{cell}": np.bincount(ids, weight * (cells[texts] == cell)).astype(np.int64)
         for name, weight in (("counts", occurrences), ("texts", 1))
-        for label in range(CLASSES)
+        for cell in range(_CELLS)
     }
     names = {"gram": grams.dictionary, "context": level.contexts[example], "shorter": level.shorter[example]}
     return pa.record_batch(names | sums)
 
 
-def _estimate(counts: DataFrame, texts: tuple[int, int]) -> KneserNeyPair:
+def _per_class(counted: DataFrame, parts: int, *names: str) -> DataFrame:
+    """Turn arrays per cell into arrays per class: of the fitting examples (one part), or of all examples (two)."""
+
+    def summed(name: str) -> Column:
+        return F.array(*[sum(F.col(name)[n] for n in range(label, parts * CLASSES, CLASSES)) for label in (0, 1)])
+
+    return counted.withColumns({name: summed(name) for name in names})
+
+
+def _telling_bytes(counts: DataFrame, texts: Sequence[int], pruning: Pruning) -> tuple[list[Row], dict, dict]:
+    """The byte n-grams with enough evidence, the counts of their contexts, and the counts of single bytes."""
     byte_counts = dict(counts.where(F.col("context") == 0).select("gram", "counts").collect())
     symbols = [sum(per_class[label] for per_class in byte_counts.values()) for label in range(CLASSES)]
     if not all(symbols):
-        return KneserNeyPair.estimate([], {}, byte_counts)
+        return [], {}, byte_counts
     rates = [F.col("counts")[label] / total for label, total in enumerate(symbols)]
-    is_telling = ~F.col("gram").between(0, 256 ** (MIN_TELLING_BYTES - 1))
-    is_telling &= F.greatest(*rates) >= MIN_RATE_RATIO * F.least(*rates)
-    is_telling &= _evidence("counts", symbols) >= MIN_COUNT_EVIDENCE
-    is_telling &= (_evidence("texts", texts) >= MIN_TEXT_EVIDENCE) & (F.array_max("texts") > 1)
-    telling = materialize(counts.where(is_telling).drop("texts"))
+    spread = counts.where((F.array_max("texts") > 1) & (_evidence("texts", texts) >= MIN_TEXT_EVIDENCE))
+    telling = materialize(_with_evidence(spread.drop("texts"), F.greatest(*rates), F.least(*rates), symbols, pruning))
     in_contexts = counts.join(F.broadcast(telling.select("context")), "context", "left_semi").groupBy("context")
     context_counts = in_contexts.agg(F.array(*[F.sum(F.col("counts")[label]) for label in range(CLASSES)]))
-    return KneserNeyPair.estimate(telling.collect(), dict(context_counts.collect()), byte_counts)
+    return telling.collect(), dict(context_counts.collect()), byte_counts
+
+
+def _telling_phrases(counts: DataFrame, pruning: Pruning) -> list[Row]:
+    """The word n-grams whose context leads to their last word far more often in toxic texts."""
+    (ordinary, toxic), seen = ([F.col(name)[label] for label in range(CLASSES)] for name in ("counts", "exposures"))
+    recurring = counts.where(toxic >= MIN_PHRASE_TEXTS)
+    telling = _with_evidence(recurring, toxic * seen[0], ordinary * seen[1], seen, pruning)
+    return sorted(telling.collect(), key=lambda row: row.gram)
+
+
+def _with_evidence(
+    ngrams: DataFrame, higher: Column, lower: Column, exposures: Sequence[int | Column], pruning: Pruning
+) -> DataFrame:
+    """Add the ``rate_ratio`` and the ``evidence`` of the counts, and keep the n-grams that have enough of both."""
+    rate_ratio = F.coalesce(F.try_divide(higher, lower), F.lit(np.inf))
+    rated = ngrams.withColumns({"rate_ratio": rate_ratio, "evidence": _evidence("counts", exposures)})
+    return rated.where((F.col("rate_ratio") >= pruning.rate_ratio) & (F.col("evidence") >= pruning.evidence))
 
 
-def _phrase_orders(examples: DataFrame) -> PhraseOrders:
-    """A word n-gram is telling if its context leads to its last word far more often in toxic texts.
+def _phrase_counts(examples: DataFrame) -> DataFrame:
+    """Per word n-gram and cell, its ``counts`` and as ``exposures`` those of its context.
 
     Only the n-grams that several toxic texts hold are counted in the ordinary ones. Each counts once in a text.
     """
@@ -182,31 +247,22 @@ def _phrase_orders(examples: DataFrame) -> PhraseOrders:
         for ngrams, _ in _word_ngrams_of_texts(batches):
             yield pa.record_batch({"gram": ngram_keys(ngrams)})
 
-    in_toxic = examples.where(F.col("label") == 1).select("label", "text").mapInArrow(held, "gram long")
+    in_toxic = examples.where(F.col("label") == 1).select("cell", "text").mapInArrow(held, "gram long")
     recurring = in_toxic.groupBy("gram").count().where(F.col("count") >= MIN_PHRASE_TEXTS).select("gram")
     counted = materialize(_counts_by_key(examples, ngram_keys, recurring)).withColumnRenamed("key", "gram")
     exposures = _counts_by_key(examples, context_keys, counted.select("context").distinct())
-    compared = counted.join(exposures.select("context", F.col("counts").alias("exposures")), "context")
-
-    (ordinary, toxic), seen = ([F.col(name)[label] for label in range(CLASSES)] for name in ("counts", "exposures"))
-    is_telling = toxic * seen[0] >= MIN_RATE_RATIO * ordinary * seen[1]
-    telling = compared.where(is_telling & (_evidence("counts", seen) >= MIN_COUNT_EVIDENCE)).orderBy("gram").collect()
-    ngrams, counts, totals = (
-        np.array([row[name] for row in telling], np.int64).reshape(-1, width)
-        for name, width in (("words", 3), ("counts", CLASSES), ("exposures", CLASSES))
-    )
-    return PhraseOrders.estimate(ngrams.view(np.uint64).T, counts, totals)
+    return counted.join(exposures.select("context", F.col("counts").alias("exposures")), "context")
 
 
 def _word_ngrams_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The distinct word n-grams of each text as columns, and the label of that text."""
+    """The distinct word n-grams of each text as columns, and the cell of that text."""
     for part in in_pieces(batches, "text"):
         words = split_words(part["text"], NOT_ALPHANUMERIC)
         hashes, text_of = words.hashes(), owners(words.offsets)
         for order in ORDERS:
             places, ngrams = word_ngrams(hashes, words, order)
             firsts = np.unique(ngram_keys(ngrams) + text_of[places], return_index=True)[1]
-            yield ngrams[:, firsts], part["label"].to_numpy()[text_of[places[firsts]]]
+            yield ngrams[:, firsts], part["cell"].to_numpy()[text_of[places[firsts]]]
 
 
 def _counts_by_key(examples: DataFrame, key_of: Callable[[np.ndarray], np.ndarray], keys: DataFrame) -> DataFrame:
@@ -214,40 +270,23 @@ def _counts_by_key(examples: DataFrame, key_of: Callable[[np.ndarray], np.ndarra
     wanted = pd.Index(keys.toArrow()[0].to_numpy())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ngrams, labels in _word_ngrams_of_texts(batches):
+        for ngrams, cells in _word_ngrams_of_texts(batches):
             places = wanted.get_indexer(key_of(ngrams))
             hits = np.flatnonzero(places >= 0)
-            _, firsts, counts = np.unique(places[hits] * CLASSES + labels[hits], return_index=True, return_counts=True)
+            _, firsts, counts = np.unique(places[hits] * _CELLS + cells[hits], return_index=True, return_counts=True)
             found = ngrams[:, hits[firsts]]
             words = lists(found.T.ravel().view(np.int64), np.arange(len(firsts) + 1) * len(found))
-            columns = [key_of(found), context_keys(found), words, labels[hits[firsts]].astype(np.int64), counts]
+            columns = [key_of(found), context_keys(found), words, cells[hits[firsts]].astype(np.int64), counts]
             yield pa.record_batch(columns, ["key", "context", "words", "label", "count"])
 
-    fields = "key long, context long, words array<long>, label long, count long"
-    per_class = [F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(0)) for label in range(CLASSES)]
-    parts = examples.select("label", "text").mapInArrow(count, fields).groupBy("key", "context")
-    return parts.agg(F.min("words").alias("words"), F.array(*per_class).alias("counts"))
+    fields = "key long, context long, words array<long>, cell long, count long"
+    per_cell = [F.sum(F.when(F.col("cell") == cell, F.col("count")).otherwise(0)) for cell in range(_CELLS)]
+    parts = examples.select("cell", "text").mapInArrow(count, fields).groupBy("key", "context")
+    return parts.agg(F.min("words").alias("words"), F.array(*per_cell).alias("counts"))
 
 
 def _evidence(column: str, exposures: Sequence[int | Column]) -> Column:
     """The G statistic against the classes having the same rate, given how much text each of them has."""
     seen = [F.col(column)[label] for label in range(CLASSES)]
-    expected = [sum(seen) * (exposure / sum(exposures)) for exposure in exposures]
+    expected = [sum(seen) * F.try_divide(F.lit(exposure), F.lit(sum(exposures))) for exposure in exposures]
     return sum(F.when(count > 0, 2 * count * F.log(count / mean)).otherwise(0.0) for count, mean in zip(seen, expected))
-
-
-def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The log-odds among the texts without any sign of toxicity, and the slope with the least logistic loss.
-
-    The loss is convex in the slope, so bisection finds where its derivative is 0.
-    """
-    unsuspected, recognized = labels[margins <= 0], margins[(margins > 0) & (labels == 1)]
-    intercept = math.log((unsuspected.sum() + 1) / (len(unsuspected) - unsuspected.sum() + 2))
-    if not len(recognized):
-        return intercept, 0.0
-    low, high = 0.0, max(-intercept, 1) / (MIN_DECIDING_SHARE * float(np.quantile(recognized, 0.1)))
-    for _ in range(_BISECTIONS):
-        slope = (low + high) / 2
-        predicted = (1 + np.tanh((intercept + slope * margins) / 2)) / 2
-        low, high = (slope, high) if margins @ (predicted - labels) < 0 else (low, slope)
-    return intercept, low

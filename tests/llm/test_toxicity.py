@@ -12,7 +12,8 @@ import pytest
 
 from dealsift.llm.kneser_ney import DISCOUNT, ORDER, KneserNeyPair, Spellings
 from dealsift.llm.phrase_orders import NO_WORD, PhraseOrders
-from dealsift.llm.toxicity import ToxicityModel, fit_toxicity_model
+from dealsift.llm.toxicity import VALIDATION_EVERY, ToxicityModel, fit_toxicity_model
+from dealsift.llm.toxicity_tuning import Pruning, ranked_trials
 from dealsift.llm.words import split_words
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, labels, prose
 
@@ -149,3 +150,30 @@ def test_without_both_labels_all_texts_score_alike(spark, known, score):
     model = fit_toxicity_model(docs, labels(spark, known))
     assert [row[0] for row in docs.select(model.score()).collect()] == pytest.approx([score, score])
     assert documents(spark, []).select(model.score()).collect() == []
+
+
+def test_settings_are_ranked_by_their_mistakes_and_ties_keep_their_order():
+    known = np.array([1.0] * 4 + [0.0] * 12)
+    blind, half, sharp = np.zeros(16), np.array([1.0, 1.0] + [0.0] * 14), known.copy()
+    prunings = [Pruning(ratio, 1, 1) for ratio in range(4)]
+    trials = ranked_trials(prunings, np.column_stack([blind, sharp, half, sharp]), known)
+    assert list(dict.fromkeys((t.pruning.rate_ratio, t.mistakes) for t in trials)) == [(1, 0), (3, 0), (2, 2), (0, 4)]
+    assert ranked_trials(prunings, np.zeros((0, 4)), np.zeros(0))[0].pruning == prunings[0]
+
+
+def test_validation_chooses_the_pruning_and_its_texts_teach_only_the_final_model(spark):
+    ids = spark.range(400).selectExpr("id", f"pmod(xxhash64('validation', id), {VALIDATION_EVERY}) = 0")
+    toxic = {number: validates for number, validates in ids.collect() if number % 4 == 0}
+    unseen = sorted(number for number, validates in toxic.items() if validates)[:12]
+
+    def text(number):
+        return prose(number, 60) + (" xjqzzkv" if number in unseen else " grawk" if number in toxic else "")
+
+    docs = documents(spark, [(number, text(number)) for number in range(400)])
+    blind, useful = Pruning(8, 1e9, 4), Pruning(8, 15, 4)
+    known = labels(spark, [(number, int(number in toxic)) for number in range(400)])
+    model = fit_toxicity_model(docs, known, prunings=[blind, useful])
+    best, *_, worst = model.trials
+    assert (best.pruning, best.mistakes) == (useful, len(unseen))
+    assert (worst.pruning, worst.mistakes) == (blind, sum(toxic.values()))
+    assert {doc_id for doc_id, score in docs.select("doc_id", model.score()).collect() if score >= 0.5} == set(toxic)
