@@ -105,10 +105,10 @@ class KneserNeyPair(NamedTuple):
             shared / shared.sum(),
         )
 
-    def probabilities(self, spellings: Spellings) -> np.ndarray:
-        """For each class, the probability of every symbol after those before it."""
+    def probabilities(self, spellings: Spellings, levels: list[Level] | None = None) -> np.ndarray:
+        """For each class, the probability of every symbol after those before it. See ``known_levels``."""
         result = np.tile(self.shared[spellings.symbols], (CLASSES, 1))
-        for level in spellings.levels():
+        for level in levels or spellings.levels():
             contexts = self.contexts.get_indexer(level.contexts)
             known = np.flatnonzero(contexts >= 0)
             places, contexts, entries = level.places[known], contexts[known], self.grams.get_indexer(level.grams[known])
@@ -116,6 +116,13 @@ class KneserNeyPair(NamedTuple):
                 lower[places] = own[entries] + backoff[contexts] * lower[places]
         return result
 
-    def log_likelihoods(self, spellings: Spellings) -> list[np.ndarray]:
+    def log_likelihoods(self, spellings: Spellings, levels: list[Level] | None = None) -> list[np.ndarray]:
         """For each class, the natural logarithm of each word's probability."""
-        return [run_sums(np.log(row), spellings.offsets) for row in self.probabilities(spellings)]
+        return [run_sums(np.log(row), spellings.offsets) for row in self.probabilities(spellings, levels)]
+
+
+def known_levels(spellings: Spellings, models: Iterable[KneserNeyPair]) -> list[Level]:
+    """The n-grams whose context any of the models knows. No other changes a probability, so all can share these."""
+    contexts = pd.Index(np.concatenate([pair.contexts for pair in models])).unique()
+    found = ((level, np.flatnonzero(contexts.get_indexer(level.contexts) >= 0)) for level in spellings.levels())
+    return [Level(*(values[known] for values in level)) for level, known in found]

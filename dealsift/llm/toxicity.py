@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from dealsift.llm.alignment import allowed_edits, banded_distance
 from dealsift.llm.arrays import lists, owners, run_sums, structs
 from dealsift.llm.corpus import labelled_sample, working_space
-from dealsift.llm.kneser_ney import CLASSES, KneserNeyPair, Level, Spellings
+from dealsift.llm.kneser_ney import CLASSES, KneserNeyPair, Level, Spellings, known_levels
 from dealsift.llm.order_minhash import Kmers, SketchSettings, encode_words, sketch, with_buckets
 from dealsift.llm.phrase_orders import ORDERS, PhraseOrders, context_keys, ngram_keys, word_ngrams
-from dealsift.llm.toxicity_tuning import PRUNINGS, Candidates, Pruning, Trial, calibrate, ranked_trials
-from dealsift.llm.words import NOT_ALPHANUMERIC, Words, in_pieces, per_text, split_words
+from dealsift.llm.toxicity_tuning import PRUNINGS, Candidates, Models, Pruning, Trial, calibrate, ranked_trials
+from dealsift.llm.words import NOT_ALPHANUMERIC, in_pieces, per_text, split_words
 from dealsift.scaling.skew import skew_join
 from dealsift.sources.scratch import materialize
 
@@ -61,7 +61,7 @@ class ToxicityModel(NamedTuple):
         models, phrases = self.models, self.phrases
 
         def per_byte(texts: pa.Array) -> pa.Array:
-            ordinary, toxic = _per_byte(split_words(texts, NOT_ALPHANUMERIC), models, phrases)
+            ordinary, toxic = next(_per_byte(texts, [(models, phrases)]))
             return structs(ordinary=ordinary, toxic=toxic)
 
         return per_text(per_byte, "ordinary double, toxic double", text)
@@ -113,21 +113,22 @@ def fit_toxicity_model(
         return ToxicityModel(*models, *calibrate(margins[:, 0], known, trials[0].deciding_share), trials)
 
 
-def _per_byte(words: Words, models: KneserNeyPair, phrases: PhraseOrders) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's ordinary and toxic log-likelihood per byte."""
+def _per_byte(texts: pa.Array, tried: Sequence[Models]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Under each of the models, every text's ordinary and toxic log-likelihood per byte."""
+    words = split_words(texts, NOT_ALPHANUMERIC)
     spellings = Spellings.of(words.vocabulary)
-    spelled = np.stack(models.log_likelihoods(spellings))[:, words.ids]
-    of_words = (np.diff(spellings.offsets)[words.ids], *phrases.log_probabilities(words, spelled))
-    length, ordinary, toxic = (run_sums(values, words.offsets) for values in of_words)
-    return ordinary / np.maximum(length, 1), toxic / np.maximum(length, 1)
+    levels = known_levels(spellings, (models for models, _ in tried))
+    lengths = np.maximum(run_sums(np.diff(spellings.offsets)[words.ids], words.offsets), 1)
+    for models, phrases in tried:
+        spelled = np.stack(models.log_likelihoods(spellings, levels)).take(words.ids, axis=1)
+        yield tuple(run_sums(row, words.offsets) / lengths for row in phrases.log_probabilities(words, spelled))
 
 
-def _margins(examples: DataFrame, tried: Sequence[tuple[KneserNeyPair, PhraseOrders]]) -> tuple[np.ndarray, np.ndarray]:
+def _margins(examples: DataFrame, tried: Sequence[Models]) -> tuple[np.ndarray, np.ndarray]:
     """For each example a row with its margin under each of the models, and its label."""
 
     def under_each(texts: pa.Array) -> pa.Array:
-        words = split_words(texts, NOT_ALPHANUMERIC)
-        margins = np.column_stack([toxic - ordinary for ordinary, toxic in (_per_byte(words, *one) for one in tried)])
+        margins = np.column_stack([toxic - ordinary for ordinary, toxic in _per_byte(texts, tried)])
         return lists(margins.ravel(), np.arange(len(texts) + 1) * len(tried))
 
     scored = examples.select(per_text(under_each, "array<double>", "text"), F.col("label").cast("double")).toArrow()

@@ -25,6 +25,8 @@ DECIDING_SHARES = (1 / 2, 1 / 4)
 
 _BISECTIONS = 40
 
+Models = tuple[KneserNeyPair, PhraseOrders]
+
 
 class Pruning(NamedTuple):
     """What makes an n-gram telling: the ratio of its rates in the classes, the G statistic of its counts, its size."""
@@ -51,7 +53,7 @@ class Candidates(NamedTuple):
     byte_counts: Mapping[int, list[int]]
     phrases: list[Row]
 
-    def models(self, pruning: Pruning) -> tuple[KneserNeyPair, PhraseOrders]:
+    def models(self, pruning: Pruning) -> Models:
         kept = filter(pruning.keeps_bytes, self.byte_ngrams)
         telling = [(row.gram, row.context, row.shorter, row.counts) for row in kept]
         ngrams, counts, totals = (
