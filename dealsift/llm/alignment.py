@@ -1,7 +1,11 @@
-"""Decides whether two sequences are within a number of edits, by alignment in a band of diagonals (Ukkonen, 1985)."""
+"""Edit distances: of two sequences in a band of diagonals (Ukkonen, 1985), of one to many in bits (Myers, 1999)."""
+
+from collections.abc import Sequence
 
 import numpy as np
 
+from dealsift.llm.arrays import offsets_of, owners, run_sums
+
 _UNREACHED = -(2**40)
 
 
@@ -40,6 +44,41 @@ def banded_distance(a: np.ndarray, b: np.ndarray, max_edits: int) -> int | None:
     return None
 
 
+def edit_distances(a: np.ndarray, others: Sequence[np.ndarray]) -> np.ndarray:
+    """The Levenshtein distance of ``a`` to each of ``others``, in a time that does not grow with the distances.
+
+    The others lie side by side in one long integer, with a bit for each symbol and a spare one that stops carries. The
+    bits tell where a column of the distance matrices rises and falls, and each symbol of ``a`` leads to the next
+    column. Memory is a bit for each two symbols compared. A start or an end that all have in common is left out.
+    """
+    for _ in ("start", "end"):
+        common = min(_common_prefix(a, other) for other in others)
+        a, others = a[common:][::-1], [other[common:][::-1] for other in others]
+    offsets, joined = offsets_of([len(other) for other in others]), np.concatenate(others)
+    places, width = np.arange(len(joined)) + owners(offsets), (len(joined) + len(others)) // 8 + 1
+
+    def integers(count: int, number: np.ndarray | int, bits: np.ndarray) -> list[int]:
+        table = np.zeros((count, width), np.uint8)
+        np.bitwise_or.at(table, (number, bits >> 3), (1 << (bits & 7)).astype(np.uint8))
+        return [int.from_bytes(row.tobytes(), "little") for row in table]
+
+    def bits_of_each(integer: int) -> np.ndarray:
+        bits = np.unpackbits(np.frombuffer(integer.to_bytes(width, "little"), np.uint8), bitorder="little")
+        return run_sums(bits[places], offsets, np.int64)
+
+    symbols, sequence = np.unique(a, return_inverse=True)
+    is_in_a = np.isin(joined, symbols)
+    matches = integers(len(symbols), np.searchsorted(symbols, joined[is_in_a]), places[is_in_a])
+    (used,), (starts,) = integers(1, 0, places), integers(1, 0, offsets[:-1] + np.arange(len(others)))
+    rises, falls = used, 0
+    for symbol in sequence.tolist():
+        level = matches[symbol] | falls
+        level |= ((level & rises) + rises) ^ rises
+        gains, losses = (falls | (used ^ (level | rises))) << 1 | starts, (rises & level) << 1
+        rises, falls = (losses | (used ^ (level | gains))) & used, gains & level & used
+    return len(a) + bits_of_each(rises) - bits_of_each(falls)
+
+
 def _common_prefix(a: np.ndarray, b: np.ndarray) -> int:
     length, start, step = min(len(a), len(b)), 0, 256
     while start < length:

@@ -5,12 +5,14 @@ threshold. The candidates are the texts that share a band of their sketches, and
 
 1. Equal texts are one node.
 2. Every member of a bucket is aligned with the bucket's leader. That is linear, and joins most groups of copies.
-3. Where a bucket's members are still in different components, those are set aside that have more words outside the
-   k-mers of other components than the threshold allows edits. That clears the buckets which a common passage fills.
-4. What then lies outside a bucket's largest component meets all the bucket's members, in tiles of bounded size.
-
-So no link is lost between candidates that agree in runs of k words. A copy with edits so dense that step 3 sets it
-aside is found through the leaders, of which it has one for every band that it shares.
+3. Where a bucket's members are still in different components, those are set aside that provably resemble no member of
+   another: more of their short runs of words are their own than the allowed edits could change. That clears the
+   buckets which a common line fills.
+4. Buckets that overlap are pooled. What lies outside a pool's largest component meets all the pool's members, in tiles
+   of bounded size.
+
+So any two texts that share a band and meet the threshold end up in one group, however their edits are spread. Step 4 is
+quadratic in the number of texts that consist mostly of one passage and yet are not linked.
 """
 
 from collections.abc import Iterator
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealsift.llm.alignment import allowed_edits, banded_distance
+from dealsift.llm.alignment import allowed_edits, banded_distance, edit_distances
 from dealsift.llm.arrays import owners, run_sums
 from dealsift.llm.corpus import TILE, document_key, in_tiles, working_space
 from dealsift.llm.hash_filter import hash_filter, may_hold
@@ -32,6 +34,10 @@ from dealsift.scaling.graphs import connected_components
 from dealsift.scaling.skew import skew_join
 from dealsift.sources.scratch import materialize, temporary_results
 
+# A text of up to this many words is aligned with several others at once, if it has that many to meet.
+MAX_BATCHED_WORDS, MIN_BATCH = 4096, 4
+WORDS_PER_BATCH = 32_768
+
 
 @dataclass(frozen=True)
 class DuplicateSettings(SketchSettings):
@@ -100,8 +106,8 @@ def _components(keyed: DataFrame, texts: DataFrame, members: DataFrame, settings
 
     followers = members.where((F.col("node") != F.col("leader")) & (F.col("size") > 2)).join(components, "node", "left")
     unsettled = _unsettled(followers.withColumn("component", F.coalesce("component", "node")))
-    unsettled = _unsettled(unsettled.join(_well_covered(unsettled, words, settings), "node", "left_semi"))
-    if unsettled.isEmpty():
+    possible = materialize(unsettled.join(_within_reach(unsettled, words, settings), "node", "left_semi"))
+    if possible.isEmpty() or (unsettled := _unsettled(_pooled(possible))).isEmpty():
         return components
     sides = F.when(F.col("component") == F.col("largest"), F.lit([False])).otherwise(F.lit([False, True]))
     more_links = _aligned_links(unsettled.withColumn("is_left", F.explode(sides)).drop("largest"), words, settings)
@@ -148,12 +154,24 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return materialize(skew_join(members, buckets.where(F.col("parts") > 1).drop("parts"), ["group"], row_key=["node"]))
 
 
-def _well_covered(members: DataFrame, words: DataFrame, settings: DuplicateSettings) -> DataFrame:
-    """The members with enough words in k-mers that a member of another component has too.
+def _pooled(members: DataFrame) -> DataFrame:
+    """Name each bucket after its member with the most buckets, so that texts do not meet anew for every band."""
+    counts = members.groupBy("node").agg(F.count("*").alias("buckets"))
+    hub = F.max_by("node", F.struct("buckets", "node")).alias("hub")
+    hubs = materialize(members.join(counts, "node").groupBy("group").agg(hub))
+    pooled = skew_join(members, hubs, ["group"], row_key=["node"])
+    return pooled.select(F.col("hub").alias("group"), "node", "weight", "component").distinct()
+
+
+def _within_reach(members: DataFrame, words: DataFrame, settings: DuplicateSettings) -> DataFrame:
+    """All members that resemble a member of another component, and some more.
 
-    Those k-mers are known through a Bloom filter, whose rare mistakes only keep a member that could have gone.
+    An edit changes at most k of a text's k-mers, so a text with more than k unshared ones for each allowed edit has no
+    partner. That holds for any k, but rules texts out only if k is less than the words for each edit. Shared k-mers are
+    known through a Bloom filter, whose rare mistakes only keep a member that could have gone.
     """
-    k = settings.kmer_words
+    similarity = settings.min_similarity
+    k = max((k for k in range(1, settings.kmer_words + 1) if k * (1 - similarity) < similarity - 1e-6), default=1)
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_pieces(batches, "words", SKETCH_PIECE_BYTES):
@@ -161,21 +179,19 @@ def _well_covered(members: DataFrame, words: DataFrame, settings: DuplicateSetti
             component = part["component"].take(owners(kmers.offsets))
             yield pa.record_batch({"kmer": kmers.labelled().view(np.int64), "component": component})
 
-    def with_enough_cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sharing_enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_pieces(batches, "words", SKETCH_PIECE_BYTES):
             kmers = Kmers.of(part["words"], k)
-            found = np.flatnonzero(may_hold(shared.value, kmers.labelled()))
-            text = owners(kmers.offsets)[found]
-            # A k-mer adds the words that the shared one before it in the same text has not covered.
-            gains = np.minimum(np.diff(found + k * text, prepend=-k), k)
-            needed = settings.min_similarity * (np.diff(kmers.offsets) + k - 1) - 1e-6
-            yield part.select(["node"]).filter(np.bincount(text, gains, len(part)) >= needed)
+            unshared = run_sums(~may_hold(shared.value, kmers.labelled()), kmers.offsets, np.int64)
+            length, least_edits = np.diff(kmers.offsets) + k - 1, -(-unshared // k)
+            # Edits weigh least if they all add a word, because the partner is then longest.
+            yield part.select(["node"]).filter(least_edits <= allowed_edits(length + least_edits, similarity))
 
     texts = materialize(words.join(members.select("node", "component").distinct(), "node"))
     holders = texts.mapInArrow(held, "kmer long, component long").groupBy("kmer")
     across = holders.agg((F.min("component") < F.max("component")).alias("differ")).where("differ")
     shared = texts.sparkSession.sparkContext.broadcast(hash_filter(materialize(across.select("kmer"))))
-    return texts.mapInArrow(with_enough_cover, "node long")
+    return texts.mapInArrow(sharing_enough, "node long")
 
 
 def _aligned_links(entries: DataFrame, words: DataFrame, settings: DuplicateSettings) -> DataFrame:
@@ -200,9 +216,16 @@ def _links_in_tile(tile: pa.Table, settings: DuplicateSettings) -> Iterator[tupl
         longer = np.maximum(sizes, sizes[left])
         max_edits = allowed_edits(longer, settings.min_similarity)
         within_reach = longer - run_sums(in_left[ids], words.offsets, np.int64) <= max_edits
-        for right in np.flatnonzero(within_reach & ~is_left & (component != component[left])):
-            if component[right] == component[left]:
-                continue
-            if banded_distance(words.of_text(left), words.of_text(right), int(max_edits[right])) is not None:
-                component[component == component[right]] = component[left]
-                yield left, right
+        waiting = np.flatnonzero(within_reach & ~is_left)
+        while len(waiting := waiting[component[waiting] != component[left]]):
+            if len(waiting) >= MIN_BATCH and sizes[left] <= MAX_BATCHED_WORDS:
+                batch = waiting[: WORDS_PER_BATCH // sizes[left]]
+                close = edit_distances(words.of_text(left), list(map(words.of_text, batch))) <= max_edits[batch]
+            else:
+                (right,) = batch = waiting[:1]
+                close = [banded_distance(words.of_text(left), words.of_text(right), int(max_edits[right])) is not None]
+            waiting = waiting[len(batch) :]
+            for right in batch[close]:
+                if component[right] != component[left]:
+                    component[component == component[right]] = component[left]
+                    yield left, right

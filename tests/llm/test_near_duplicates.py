@@ -8,7 +8,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dealsift.llm.alignment import banded_distance
+from dealsift.llm.alignment import banded_distance, edit_distances
 from dealsift.llm.hash_filter import hash_filter, may_hold
 from dealsift.llm.near_duplicates import DuplicateSettings, drop_near_duplicates, group_near_duplicates
 from dealsift.llm.order_minhash import Kmers, SketchSettings, band_buckets, encode_words
@@ -52,6 +52,13 @@ def test_banded_alignment_equals_the_full_matrix(a, b, max_edits):
     assert banded_distance(np.array(a), np.array(b), max_edits) == (distance if distance <= max_edits else None)
 
 
+@settings(deadline=None, max_examples=500)
+@given(SEQUENCES, st.lists(SEQUENCES, min_size=1, max_size=6))
+def test_aligning_many_at_once_equals_the_full_matrix(a, others):
+    found = edit_distances(np.array(a, np.uint64), [np.array(other, np.uint64) for other in others])
+    assert found.tolist() == [levenshtein(a, other) for other in others]
+
+
 def test_sketches_notice_order_and_repetition():
     parts = [prose(number, 300) for number in range(8)]
     text = " ".join(parts)
@@ -106,6 +113,22 @@ def test_copies_with_scattered_edits_are_found_down_to_the_threshold_and_no_furt
     assert set(range(20)) <= linked <= similar and len(linked) >= 0.95 * len(similar)
 
 
+def test_densely_edited_copies_are_linked_when_unlike_texts_lead_all_their_buckets(spark):
+    def replacing(words):
+        return [f"edit{at}" if at < 60 and at % 3 == 2 else word for at, word in enumerate(words)]
+
+    def adding(words, count=25):
+        return [f"{word} more{at}" if at < 2 * count and at % 2 else word for at, word in enumerate(words)]
+
+    changes = [replacing, adding, lambda words: adding(words, 26)]
+    originals = [prose(f"led {number}", 100) for number in range(3)]
+    leaders = [f"{text} {prose(f'{text} {number}', 40)}" for text in originals for number in range(20)]
+    copies = [" ".join(change(text.split())) for change, text in zip(changes, originals)]
+    assert [are_similar(*map(words_of, pair)) for pair in zip(originals, copies)] == [True, True, False]
+    found = group_near_duplicates(documents(spark, enumerate(leaders + originals + copies))).where("NOT kept")
+    assert sorted(found.select("doc_id", "group_id").collect()) == [(63, 60), (64, 61)]
+
+
 def test_odd_rows_keep_one_of_each_kind(spark):
     docs = documents(spark, [*ODD_ROWS, (1, edited(LONG_TEXT, 100, 1)), (2, "A text, without an ID.")])
     kept = drop_near_duplicates(docs)
