@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dealsift import rules
 from dealsift.functions.leads import NUMERIC_COLUMNS, typed_columns, typed_number
 from dealsift.functions.text import non_empty
+from dealsift.scaling.sizing import fits_broadcast
 from dealsift.scaling.skew import first_per_key, not_in_table, screen_by_batch, skew_join
 
 LINE = ("line_id", "load_id")
@@ -104,5 +105,8 @@ def _clashing_ids(lines: DataFrame, stored: DataFrame) -> DataFrame:
     # With this limit on the row number, each task passes on at most two URLs per id.
     arrival = F.row_number().over(Window.partitionBy("id").orderBy(F.asc_nulls_first("first_line")))
     second_urls = urls.withColumn("arrival", arrival).where(F.col("arrival") == 2).select("id", "first_line")
+    if not fits_broadcast(second_urls):
+        # Otherwise the optimizer, which underrates a few columns of a wide table, would broadcast every line's claim.
+        second_urls = second_urls.hint("merge")
     contested = skew_join(claims, second_urls, ["id"], row_key=["line_id"])
     return contested.where(F.col("line_id") >= F.col("first_line")).select(*LINE)

@@ -1,9 +1,12 @@
 """Size checks that choose between plans. They never change a result."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MIN_TASK_BYTES = 64 * 1024
 WELL_SPLIT_BYTES_PER_CORE = 16 * 1024 * 1024
+# What a join's hash table takes for an entry, beside two copies of its key.
+HASH_ENTRY_BYTES = 80
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -18,8 +21,17 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
+def keys_fit_broadcast(rows: DataFrame, key: str) -> bool:
+    """Whether a hash table of the distinct values of ``key`` is within the broadcast limit. It takes a scan to tell.
+
+    The optimizer's estimate of one column is a share of the compressed files, and can be twenty times too low.
+    """
+    entry_bytes = HASH_ENTRY_BYTES + 2 * F.avg(F.octet_length(F.col(key).cast("string")))
+    table_bytes = rows.agg(F.approx_count_distinct(key) * entry_bytes).first()[0]
+    return (table_bytes or 0) <= _broadcast_limit(rows.sparkSession)
 
 
 def use_all_cores(rows: DataFrame, row_key: str) -> DataFrame:
@@ -36,3 +48,7 @@ def use_all_cores(rows: DataFrame, row_key: str) -> DataFrame:
     if tasks < 2 or size >= cores * WELL_SPLIT_BYTES_PER_CORE:
         return rows
     return rows.repartition(tasks, row_key)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

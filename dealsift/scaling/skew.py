@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealsift.scaling import bloom
-from dealsift.scaling.sizing import fits_broadcast, shuffle_partitions
+from dealsift.scaling.sizing import fits_broadcast, keys_fit_broadcast, shuffle_partitions
 
 MAX_HOT_KEYS = 1000
 # A salt covers this fraction of an average shuffle partition, so that salts which collide still even out.
@@ -85,10 +85,13 @@ def narrow_to_batch(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
     Use it before joining or grouping the two. A day's batch then costs one scan of the table instead
     of a shuffle. If the batch is over the broadcast limit, or the table under it, the table is returned whole.
+    Keys that are small only in their files are sent as a Bloom filter, which lets a few other rows through.
     """
     keys = batch.select(key)
     if fits_broadcast(table) or not fits_broadcast(keys):
         return table
+    if not keys_fit_broadcast(batch, key):
+        return bloom.screen(table, batch, key)
     return table.join(F.broadcast(keys.distinct()), key, "left_semi")
 
 

@@ -11,6 +11,7 @@ from dealsift.operators.loading import check_constraints, new_leads
 from dealsift.plans.load import upsert_raw_archive
 from dealsift.queries.workspace import RUN_TIME
 from dealsift.scaling import bloom
+from dealsift.scaling.sizing import estimated_bytes
 from dealsift.session import session_settings
 from dealsift.sources import versions
 from dealsift.sources.scratch import materialize
@@ -38,6 +39,17 @@ def shuffled_rows(result):
     return below(result._jdf.queryExecution().executedPlan())
 
 
+def broadcast_rows(result):
+    """The rows that the broadcasts of a result, collected without adaptive execution, have held."""
+
+    def below(node):
+        children = map(node.children().apply, range(node.children().size()))
+        own = node.metrics().apply("numOutputRows").value() if node.nodeName() == "BroadcastExchange" else 0
+        return own + sum(map(below, children))
+
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def test_a_bloom_filter_passes_every_key_of_the_batch_and_few_others(spark):
     table, batch = spark.range(200_000), spark.range(0, 200_000, 40).select(F.col("id").cast("int"))
     passed = bloom.screen(table, batch, "id").agg(F.count_if(F.col("id") % 40 == 0), F.count("*")).first()
@@ -62,6 +74,17 @@ def test_without_broadcasts_a_load_shuffles_rows_in_proportion_to_its_batch(spar
         assert 1000 <= shuffled_rows(inserted) < 4000 and 1000 <= shuffled_rows(violations) < 5000
 
 
+def test_the_ids_of_a_batch_that_is_small_only_in_its_files_are_not_broadcast(spark):
+    moved = F.when(F.col("line_id") == 7, "https://news.example/moved").otherwise(F.col("article_url"))
+    stored, batch = leads(spark, 0, 100_000).withColumn("article_url", moved), leads(spark, -10_000, 10_000)
+    limit = estimated_bytes(batch.select("line_id", "load_id", "id"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": str(limit)}
+    with session_settings(spark, settings):
+        violations = check_constraints(batch, stored)
+        assert violations.collect() == [(7, 7, "id", "duplicate_id")]
+        assert broadcast_rows(violations) < 1000
+
+
 @pytest.mark.parametrize("broadcast_limit", ["-1", "10MB"])
 def test_merging_one_url_opens_one_bucket_file_of_each_version(spark, tmp_path, monkeypatch, broadcast_limit):
     def documents(count, city):
