@@ -2,6 +2,7 @@
 
 import math
 import re
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -96,6 +97,21 @@ def shuffled_columns(result):
     return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))))
 
 
+@contextmanager
+def recorded_stages(spark):
+    """Give a list that, after the block, holds the metrics of the stages that ran in it."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages.extend(map(context._jsc.sc().statusStore().lastStageAttempt, numbers))
+
+
 @contextmanager
 def stop_before_commit(folder):
     """Expect the block to crash when it has written a new version of ``folder`` but not yet published it."""
