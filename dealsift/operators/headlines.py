@@ -49,7 +49,8 @@ _ACCENTED, _PLAIN = "àáâãäåçèéêëìíîïñòóôõöùúûü", "aaaaa
 
 def names_in_headlines(records: DataFrame) -> DataFrame:
     """Per distinct ``startup_name`` that names a company: its ``company_name`` as written, and that name's ``key``."""
-    worded = materialize(_with_wording(materialize(_split(records))))
+    split = materialize(_split(records))
+    worded = materialize(_with_wording(split.drop("startup_name")))
     stretches = materialize(_candidates(worded, lambda at: F.col("is_sentence") & F.col("wording")[at]))
     is_trusted = ~F.col("is_sentence") | (F.col("before_verb") & F.col("is_cased"))
     trusted = stretches.where(is_trusted)
@@ -69,7 +70,7 @@ def names_in_headlines(records: DataFrame) -> DataFrame:
         "company_name",
     )
     best = doubted.groupBy("headline").agg(F.min_by(F.struct("company_name", "key"), precedence).alias("best"))
-    return worded.select("headline", "startup_name").join(best, "headline").select("startup_name", "best.*")
+    return split.select("headline", "startup_name").join(best, "headline").select("startup_name", "best.*")
 
 
 def _key(name: Column) -> Column:
@@ -80,17 +81,24 @@ def _key(name: Column) -> Column:
 
 
 def _split(records: DataFrame) -> DataFrame:
-    """Each distinct text as ``words`` and ``lowered`` ones. It ``is_cased`` if its capitals tell names from prose."""
+    """Each distinct text as ``words``, numbered as ``headline``. It ``is_cased`` if its capitals tell names from prose.
+
+    The numbers hold only once the result is materialized.
+    """
     marked = F.regexp_replace(F.translate("startup_name", "’", "'"), _AMOUNT, f" \\{_MONEY} ")
     marked = F.regexp_replace(marked, _CLAUSE_BREAK, _BREAK)
     distinct = records.select("startup_name").where(F.isnotnull("startup_name")).distinct()
     words = F.regexp_extract_all(marked, F.lit(_WORD), 0)
-    split = distinct.withColumns({"headline": F.md5("startup_name"), "words": words})
+    split = distinct.withColumns({"headline": F.monotonically_increasing_id(), "words": words})
     minor = (*FUNCTION_WORDS, *CONNECTORS, *LEGAL_FORMS)
     has_prose = F.exists("words", lambda word: _is_lower_case(word) & ~word.isin(*minor))
     has_capitals = F.exists("words", lambda word: word != F.lower(word))
-    lowered = F.transform("words", lambda word: F.lower(word))
-    return split.withColumns({"lowered": lowered, "is_cased": has_prose & has_capitals})
+    return split.withColumn("is_cased", has_prose & has_capitals)
+
+
+def _with_lowered(rows: DataFrame) -> DataFrame:
+    """Add the ``lowered`` words, which cost less to compute again than to store and shuffle."""
+    return rows.withColumn("lowered", F.transform("words", lambda word: F.lower(word)))
 
 
 def _is_lower_case(word: Column) -> Column:
@@ -102,10 +110,11 @@ def _with_wording(split: DataFrame) -> DataFrame:
     at, word = F.col("at"), F.col("word")
     before, after = F.get("lowered", at - 1), F.get("lowered", at + 1)
     pairs = F.array(F.concat(before, F.lit(" ["), word), F.concat(word, F.lit("] "), after))
-    words = split.select("*", F.posexplode("lowered").alias("at", "word"))
+    words = _with_lowered(split).select("*", F.posexplode("lowered").alias("at", "word"))
     is_lower = F.when(F.col("is_cased"), _is_lower_case(F.col("words")[at])).alias("is_lower")
     contexts = materialize(words.select("headline", "at", is_lower, F.explode(F.array_compact(pairs)).alias("pair")))
-    seen = contexts.groupBy("pair").agg(F.count_if("is_lower").alias("lower"), F.count("is_lower").alias("cased"))
+    seen = contexts.where(F.isnotnull("is_lower")).groupBy("pair")
+    seen = seen.agg(F.count_if("is_lower").alias("lower"), F.count("*").alias("cased"))
     prose = seen.where((F.col("lower") >= MIN_HEADLINES) & (2 * F.col("lower") > F.col("cased")))
     learned = skew_join(contexts, prose, ["pair"], "left_semi", row_key=["headline"])
     learned = learned.groupBy("headline").agg(F.collect_set("at").alias("learned"))
@@ -120,11 +129,12 @@ def _with_wording(split: DataFrame) -> DataFrame:
     def is_wording(text: Column, place: Column) -> Column:
         return F.col("usual")[place] | (F.col("is_cased") & _is_lower_case(text))
 
-    marked = split.join(learned, "headline", "left").withColumn("usual", F.transform("lowered", is_usual))
+    marked = _with_lowered(split.join(learned, "headline", "left"))
+    marked = marked.withColumn("usual", F.transform("lowered", is_usual))
     marked = marked.withColumn("wording", F.transform("words", is_wording)).drop("learned")
     found = F.filter("lowered", lambda text, place: F.col("wording")[place] & ~text.isin(*CONNECTORS))
     has_marks = F.arrays_overlap("lowered", F.lit([_BREAK, _MONEY]))
-    return marked.withColumn("is_sentence", F.col("is_cased") | has_marks | (F.size(found) > 1))
+    return marked.withColumn("is_sentence", F.col("is_cased") | has_marks | (F.size(found) > 1)).drop("lowered")
 
 
 def _has_own_capital(place: Column) -> Column:
@@ -153,7 +163,7 @@ def _known_word_stretches(worded: DataFrame, names: DataFrame) -> DataFrame:
     """In sentences, the longest stretches of words that occur in ``names``. Capitals are not needed to find them."""
     sentences = worded.where("is_sentence")
     vocabulary = names.select(F.explode(F.split(F.lower("company_name"), " ")).alias("word"))
-    words = sentences.select("headline", F.posexplode("lowered").alias("at", "word"))
+    words = _with_lowered(sentences).select("headline", F.posexplode("lowered").alias("at", "word"))
     familiar = skew_join(words, vocabulary, ["word"], "left_semi", row_key=["headline"])
     placed = sentences.join(familiar.groupBy("headline").agg(F.collect_set("at").alias("familiar")), "headline")
 

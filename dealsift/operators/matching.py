@@ -1,13 +1,15 @@
 """Groups raw records that report the same thing, beyond what exact deduplication finds."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from dealsift import rules
 from dealsift.functions.amounts import simplify_amount, stated_usd_millions
@@ -18,6 +20,7 @@ from dealsift.functions.text import non_empty, squeeze, strip
 from dealsift.operators.cleaning import ANNOUNCEMENT, normalize_amounts, normalize_cities, normalize_sectors
 from dealsift.operators.quality import own_link, real_name
 from dealsift.operators.resolution import company_names
+from dealsift.scaling import bloom
 from dealsift.scaling.barriers import method_break
 from dealsift.scaling.graphs import connected_components, label_clusters, with_group_leader
 from dealsift.scaling.skew import skew_join
@@ -99,38 +102,54 @@ def group_deals(
     bounds what a task holds of a company, however many reports it has.
     """
     reports = materialize(_reports(raw, tolerance, rates))
-    cells = reports.groupBy("cell").agg(F.min("record_id").alias("first_id"), F.count("*").alias("reports"))
-    cells = materialize(cells)
     reach = Reach(max_span_days, min(MAX_VAGUE_DAYS, max_span_days), LEVELS_PER_TOLERANCE)
-    backers = reports.select(F.col("record_id").alias("anchor"), F.col("investors").alias("backers"))
-    anchored = materialize(cells.join(_anchors(cells, reach), "first_id").join(backers, "anchor"))
+    placed = skew_join(reports, materialize(_anchors(reports, reach)), ["cell"], row_key=["record_id"])
+    day = F.date_from_unix_date("cell.day")
+    placed = placed.withColumns({"company": F.col("cell.company"), "date_published": day})
 
-    placed = skew_join(reports, anchored.select("cell", "anchor", "backers"), ["cell"], row_key=["record_id"])
-    has_other_backers = (F.size("backers") > 0) & ~F.arrays_overlap("investors", "backers")
-    own_backers = F.when(has_other_backers, F.col("investors")).alias("own_backers")
+    named, named_first = F.col("investor_names"), F.col("backer_names")
+    investors, backers = (investor_list(names, (*NO_INVESTOR, "n/a")) for names in (named, named_first))
+    has_other_backers = (named != named_first) & ~F.arrays_overlap(investors, backers) & (F.size(backers) > 0)
     shown = ["record_id", "source", "startup_name", "company", "date_published", "funding_amount_usd_mn"]
-    placed = materialize(placed.withColumn("company", F.col("cell.company")).select(*shown, "anchor", own_backers))
-    side_deal = F.when(F.size("own_backers") > 0, F.coalesce("side_deal", "record_id"))
-    dealt = placed.join(_side_deals(placed), "record_id", "left").withColumn("deal", F.struct("anchor", side_deal))
-    return with_group_leader(dealt, "deal", "record_id", "deal_id").select("deal_id", *shown)
+    placed = materialize(placed.select(*shown, "anchor", F.when(has_other_backers, investors).alias("own_backers")))
+
+    # Only the reports of an anchor that has turned one away have to be grouped again.
+    is_turned_away = F.size("own_backers") > 0
+    disputed, agreed = bloom.split(placed, placed.where(is_turned_away), "anchor")
+    side_deal = F.when(is_turned_away, F.coalesce("side_deal", "record_id")).alias("side_deal")
+    dealt = disputed.join(_side_deals(placed), "record_id", "left")
+    dealt = materialize(dealt.select(*shown, F.struct("anchor", side_deal).alias("deal")))
+    settled = materialize(with_group_leader(dealt, "deal", "record_id", "deal_id").select("deal_id", *shown))
+    return settled.union(agreed.select("anchor", *shown))
 
 
 def reworded_announcements(raw: DataFrame) -> DataFrame:
     """The reports of each deal that several sites carry and that exact deduplication would count more than once."""
-    reports = materialize(group_deals(raw))
+    reports, site = group_deals(raw), non_empty(F.lower(squeeze(F.col("source"))))
+    # Of a deal with a single source, no more is shuffled than that source.
+    sources = reports.groupBy("deal_id").agg((F.min("source") < F.max("source")).alias("differ"))
+    reports = materialize(bloom.screen(reports, materialize(sources.where("differ")), "deal_id"))
     deals = reports.groupBy("deal_id").agg(
         F.count("*").alias("reports"),
-        F.count_distinct(non_empty(F.lower(squeeze(F.col("source"))))).alias("sites"),
+        F.count_distinct(site).alias("sites"),
         F.count_distinct(*ANNOUNCEMENT).alias("exact_announcements"),
     )
-    missed = deals.where((F.col("sites") > 1) & (F.col("exact_announcements") > 1))
+    missed = materialize(deals.where((F.col("sites") > 1) & (F.col("exact_announcements") > 1)))
     return skew_join(reports, missed, ["deal_id"], row_key=["record_id"])
 
 
+def _without_copies(records: DataFrame) -> DataFrame:
+    """The distinct rows. Only those whose id is repeated are shuffled; the others are read from ``records`` again."""
+    keyed = records.withColumn("_id", F.zeroifnull("record_id"))
+    repeated = materialize(keyed.groupBy("_id").count().where(F.col("count") > 1))
+    doubtful, single = bloom.split(keyed, repeated, "_id")
+    return single.drop("_id").unionByName(materialize(doubtful.drop("_id").distinct()))
+
+
 def _reports(raw: DataFrame, tolerance: float, rates: Mapping[str, float]) -> DataFrame:
-    records = materialize(raw.drop("batch_id", "sector", "city", "article_url").distinct())
-    named = skew_join(records, company_names(records), ["startup_name"], row_key=["record_id"])
-    simplified = method_break(named.withColumn("funding_amount", simplify_amount(F.col("funding_amount"))))
+    """Each record with its ``cell``. Amounts and dates are read before the join with the names, to keep it narrow."""
+    records = _without_copies(raw.drop("batch_id", "sector", "city", "article_url"))
+    simplified = method_break(records.withColumn("funding_amount", simplify_amount(F.col("funding_amount"))))
     valued = simplified.withColumn("funding_amount_usd_mn", stated_usd_millions(F.col("funding_amount"), rates))
 
     written, amount = F.col("date_published"), F.col("funding_amount_usd_mn")
@@ -140,12 +159,12 @@ def _reports(raw: DataFrame, tolerance: float, rates: Mapping[str, float]) -> Da
         {
             "date_published": F.coalesce(read_news_date(written), iso_part, F.col("scraped_at").cast("date")),
             "stage": F.when(stage.isin([name.lower() for name in rules.FUNDING_ROUNDS]), stage),
-            "level": F.rint(F.log(amount) / math.log1p(tolerance) * LEVELS_PER_TOLERANCE).cast("long"),
-            "investors": investor_list(F.col("investor_names"), (*NO_INVESTOR, "n/a")),
         }
     )
-    cell = F.struct("company", F.unix_date("date_published").alias("day"), "stage", "level")
-    return read.select("record_id", "source", *ANNOUNCEMENT, amount, "investors", cell.alias("cell"))
+    named = skew_join(read, company_names(records), ["startup_name"], row_key=["record_id"])
+    level = F.rint(F.log(amount) / math.log1p(tolerance) * LEVELS_PER_TOLERANCE).cast("long").alias("level")
+    cell = F.struct("company", F.unix_date("date_published").alias("day"), "stage", level)
+    return named.select("record_id", "source", "startup_name", amount, "investor_names", cell.alias("cell"))
 
 
 def _side_deals(placed: DataFrame) -> DataFrame:
@@ -155,15 +174,30 @@ def _side_deals(placed: DataFrame) -> DataFrame:
     return connected_components(led.select(F.col("record_id").alias("a"), "b")).toDF("record_id", "side_deal")
 
 
-def _anchors(cells: DataFrame, reach: Reach) -> DataFrame:
-    """The ``first_id`` of every cell, with that of its deal's ``anchor``."""
+def _anchors(reports: DataFrame, reach: Reach) -> DataFrame:
+    """Every ``cell`` with its ``anchor``, known by the least id attached to it, and that anchor's ``backer_names``."""
+    schema = StructType.fromDDL("company string, day int, stage string, level long, anchor long, backer_names string")
+    arrow_schema = to_arrow_schema(schema)
+
+    def of_company(company: str, rows: Iterable[tuple]) -> Iterator[tuple]:
+        backers = {Cell(*cell): names for _, *cell, names in rows}
+        least_ids = {}
+        for cell, anchor in sorted(attach_to_anchors(backers, reach), key=lambda pair: pair[0].first_id):
+            least_id = least_ids.setdefault(anchor, cell.first_id)
+            yield company, cell.day, cell.stage, cell.level, least_id, backers[anchor]
 
     def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        companies = ([Cell(*row[1:]) for row in group] for _, group in groupby(rows, itemgetter(0)))
-        pairs = ((cell.first_id, to.first_id) for group in companies for cell, to in attach_to_anchors(group, reach))
-        while chunk := list(islice(pairs, _CELLS_PER_BATCH)):
-            yield pa.record_batch([pa.array(ids, pa.int64()) for ids in zip(*chunk)], names=["first_id", "anchor"])
+        attached = (cell for company in groupby(rows, itemgetter(0)) for cell in of_company(*company))
+        while chunk := list(islice(attached, _CELLS_PER_BATCH)):
+            yield pa.record_batch(list(map(list, zip(*chunk))), schema=arrow_schema)
 
-    by_company = cells.select("*", "cell.*").select("company", *Cell._fields).repartition("company")
-    return by_company.sortWithinPartitions("company").mapInArrow(attach, "first_id long, anchor long")
+    cells = reports.select("*", "cell.*").groupBy("company", "day", "stage", "level")
+    cells = cells.agg(
+        F.min("record_id").alias("first_id"),
+        F.count("*").alias("reports"),
+        F.min_by("investor_names", "record_id").alias("backer_names"),
+    )
+    by_company = cells.select("company", *Cell._fields, "backer_names").repartition("company")
+    anchored = by_company.sortWithinPartitions("company").mapInArrow(attach, schema)
+    return anchored.select(F.struct("company", "day", "stage", "level").alias("cell"), "anchor", "backer_names")

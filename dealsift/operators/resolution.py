@@ -4,11 +4,12 @@ Names are never compared in pairs across the table. Two that are one slip apart
 of one or both, so they meet in an equality join, and no more names can meet there than one name has slips.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealsift.functions.names import NO_INVESTOR, investor_list
 from dealsift.operators.headlines import names_in_headlines
+from dealsift.scaling import bloom
 from dealsift.scaling.skew import skew_join
 from dealsift.sources.scratch import materialize
 
@@ -24,15 +25,13 @@ def company_names(records: DataFrame) -> DataFrame:
     what looks like a slip: a spelling that occurs once and, if a letter is replaced, beside one that recurs.
     """
     names = materialize(names_in_headlines(records))
-    mentions = records.groupBy("startup_name", "investor_names").count()
-    mentions = skew_join(mentions, names.select("startup_name", "key"), ["startup_name"], row_key=["investor_names"])
-    investors = investor_list(F.col("investor_names"), (*NO_INVESTOR, "n/a")).alias("investors")
-    corrections = materialize(_corrections(materialize(mentions.select("key", investors, "count"))))
+    mentions = skew_join(records, names.select("startup_name", "key"), ["startup_name"], row_key=records.columns)
+    corrections = materialize(_corrections(materialize(_backers(mentions))))
     # A slip may be closest to another slip, which in turn leads to the usual spelling.
-    for _ in range(2):
-        names = skew_join(names, corrections, ["key"], "left", row_key=["startup_name"])
-        names = names.select("startup_name", "company_name", F.coalesce("usual_key", "key").alias("key"))
-    return materialize(names.withColumnRenamed("key", "company"))
+    followed = skew_join(corrections, corrections.toDF("usual_key", "next_key"), ["usual_key"], "left", row_key=["key"])
+    names = skew_join(names, materialize(followed), ["key"], "left", row_key=["startup_name"])
+    company = F.coalesce("next_key", "usual_key", "key").alias("company")
+    return materialize(names.select("startup_name", "company_name", company))
 
 
 def resolve_companies(leads: DataFrame) -> DataFrame:
@@ -55,31 +54,46 @@ def resolve_companies(leads: DataFrame) -> DataFrame:
     return labelled.select("id", "startup_name", *companies.columns)
 
 
-def _corrections(mentions: DataFrame) -> DataFrame:
-    """``(key, usual_key)`` for each misspelled name, from mentions ``(key, investors, count)``."""
-    is_backed = F.bool_or(F.coalesce(F.size("investors") > 0, F.lit(False))).alias("is_backed")
-    pairs = materialize(_one_slip_apart(mentions.groupBy("key").agg(F.sum("count").alias("count"), is_backed)))
-    backers = materialize(mentions.select("key", F.explode("investors").alias("investor")).distinct())
-    of_slips = skew_join(backers, pairs, ["key"], row_key=["investor"])
-    confirmed = of_slips.join(backers.toDF("usual_key", "investor"), ["usual_key", "investor"], "left_semi")
-    unopposed = pairs.where(F.col("is_plausible") & (F.length("usual_key") >= MIN_TELLING_LETTERS))
-    accepted = unopposed.unionByName(confirmed.drop("investor"))
+def _backers(mentions: DataFrame) -> DataFrame:
+    """Each ``key`` with each ``investor`` beside it, or null for none. ``count`` adds up to the mentions of a key."""
+    investors = investor_list(F.col("investor_names"), (*NO_INVESTOR, "n/a"))
+    listed = mentions.select("key", F.posexplode_outer(investors).alias("at", "investor"))
+    return listed.groupBy("key", "investor").agg(F.count_if(F.zeroifnull("at") == 0).alias("count"))
+
+
+def _corrections(backers: DataFrame) -> DataFrame:
+    """``(key, usual_key)`` for each misspelled name."""
+    spellings = backers.groupBy("key").agg(F.sum("count").alias("count"), (F.count("investor") > 0).alias("is_backed"))
+    pairs = materialize(_one_slip_apart(spellings))
+    is_unopposed = F.col("is_plausible") & (F.length("usual_key") >= MIN_TELLING_LETTERS)
+    backers = backers.select("key", "investor").dropna()
+    backing = F.xxhash64("usual_key", "investor").alias("backing")
+    of_slips = skew_join(backers, pairs.where(~is_unopposed), ["key"], row_key=["investor"]).select("*", backing)
+    of_usual = backers.toDF("usual_key", "investor").select("*", backing)
+    # Each investor of a name is repeated for every similar name, and few of these rows have a match to be shuffled to.
+    confirmed = bloom.screen(of_slips, of_usual, "backing").join(of_usual, ["usual_key", "investor"], "left_semi")
+    accepted = pairs.where(is_unopposed).unionByName(confirmed.select(*pairs.columns))
     return accepted.groupBy("key").agg(F.max_by("usual_key", F.struct("usual_count", "usual_key")).alias("usual_key"))
 
 
 def _one_slip_apart(spellings: DataFrame) -> DataFrame:
     """Each ``key`` with every more frequent ``usual_key`` that differs by one letter or one swap. Digits must agree."""
-    at = F.col("at")
+
+    def letter(gap: Column) -> Column:
+        return F.when(gap["at"] > 0, F.substr(gap["key"], gap["at"], F.lit(1)))
+
+    def rest(gap: Column) -> Column:
+        return F.xxhash64(F.concat(F.left(gap["key"], gap["at"] - 1), F.substr(gap["key"], gap["at"] + 1)))
+
+    gap, slip, usual = F.col("gap"), F.col("slip"), F.col("usual")
     # Place 0 leaves the name whole.
-    letter = F.when(at > 0, F.substr("key", at, F.lit(1)))
-    rest = F.concat(F.left("key", at - 1), F.substr("key", at + 1))
-    gaps = spellings.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("key")))).withColumn("letter", letter)
-    gap = F.struct("count", "key", "is_backed", "at", "letter").alias("gap")
-    gaps = materialize(gaps.where((at == 0) | letter.rlike(r"\p{L}")).select(F.xxhash64(rest).alias("rest"), gap))
-
-    slip, usual = F.col("slip"), F.col("usual")
-    met = gaps.toDF("rest", "slip").join(gaps.toDF("rest", "usual"), "rest")
-    swapped = (F.abs(slip["at"] - usual["at"]) == 1) & (slip["letter"] == usual["letter"])
+    gaps = spellings.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("key"))))
+    gaps = gaps.select(F.struct("count", "key", "is_backed", "at").alias("gap"))
+    gaps = materialize(gaps.where((gap["at"] == 0) | letter(gap).rlike(r"\p{L}")))
+
+    # The gaps of a name take next to no room in a file, by which the optimizer would judge them fit to broadcast.
+    met = gaps.toDF("slip").join(gaps.toDF("usual").hint("merge"), rest(slip) == rest(usual))
+    swapped = (F.abs(slip["at"] - usual["at"]) == 1) & (letter(slip) == letter(usual))
     replaced = slip["at"] == usual["at"]
     one_slip = replaced | swapped | (F.least(slip["at"], usual["at"]) == 0)
     looks_like_slip = (slip["count"] == 1) & (~replaced | (usual["count"] > 1))
