@@ -56,9 +56,14 @@ class FeatureLayout:
     stages: tuple[str, ...]
 
     @classmethod
-    def fit(cls, leads: DataFrame) -> "FeatureLayout | None":
-        """The layout with every level of these leads, ascending by code point. None if they are too many to hold."""
-        levels = leads.select(F.explode(_levels()).alias("name")).distinct().take(LEVELS_IN_MEMORY + 1)
+    def fit(cls, leads: DataFrame) -> "FeatureLayout":
+        """The layout with every level of these leads, ascending by code point, however many they are."""
+        return cls.from_names(sorted(row.name for row in _distinct_levels(leads).collect()))
+
+    @classmethod
+    def fit_if_small(cls, leads: DataFrame) -> "FeatureLayout | None":
+        """Like ``fit``, but None if the levels are more than ``LEVELS_IN_MEMORY``. The rest is then never fetched."""
+        levels = _distinct_levels(leads).take(LEVELS_IN_MEMORY + 1)
         return cls.from_names(sorted(row.name for row in levels)) if len(levels) <= LEVELS_IN_MEMORY else None
 
     @classmethod
@@ -141,5 +146,9 @@ def feature_drift(stored: DataFrame, new: DataFrame) -> DataFrame:
     return counts.withColumns({"stored_share": share("stored_count", stored), "new_share": share("new_count", new)})
 
 
+def _distinct_levels(leads: DataFrame) -> DataFrame:
+    return leads.select(F.explode(_levels()).alias("name")).distinct()
+
+
 def _levels() -> Column:
     return F.array(sector_feature(), stage_feature())

@@ -104,7 +104,7 @@ def train_model(leads: DataFrame, seed: int = SEED) -> Training | None:
     """Fit the forest to the rule labels of 80% of the leads. With too few leads, nothing is trained."""
     labelled = leads.select("id", *FEATURE_INPUTS, rule_label().alias("label"))
     split, layout = side_by_side(
-        leads.sparkSession, lambda: plan_split(labelled, seed), lambda: FeatureLayout.fit(leads)
+        leads.sparkSession, lambda: plan_split(labelled, seed), lambda: FeatureLayout.fit_if_small(leads)
     )
     if split.rows < MIN_TRAINING_ROWS:
         return None
