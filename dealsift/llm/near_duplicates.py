@@ -8,11 +8,11 @@ threshold. The candidates are the texts that share a band of their sketches, and
 3. Where a bucket's members are still in different components, those are set aside that provably resemble no member of
    another: more of their short runs of words are their own than the allowed edits could change. That clears the
    buckets which a common line fills.
-4. Buckets that overlap are pooled. What lies outside a pool's largest component meets all the pool's members, in tiles
-   of bounded size.
+4. Buckets that overlap are pooled. What lies outside a pool's largest component meets all the pool's members, each
+   pair once. How often a text is shuffled for a pool is bounded by the number of cores, not by the pool's size.
 
-So any two texts that share a band and meet the threshold end up in one group, however their edits are spread. Step 4 is
-quadratic in the number of texts that consist mostly of one passage and yet are not linked.
+So any two texts that share a band and meet the threshold end up in one group, however their edits are spread. The time
+of step 4 is quadratic in the number of texts that consist mostly of one passage and yet are not linked.
 """
 
 from collections.abc import Iterator
@@ -20,14 +20,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealsift.llm.alignment import allowed_edits, banded_distance, edit_distances
 from dealsift.llm.arrays import owners, run_sums
-from dealsift.llm.corpus import TILE, document_key, in_tiles, working_space
+from dealsift.llm.corpus import TILE, document_key, working_space
 from dealsift.llm.hash_filter import hash_filter, may_hold
 from dealsift.llm.order_minhash import SKETCH_PIECE_BYTES, Kmers, SketchSettings, encode_words, sketch, with_buckets
+from dealsift.llm.tiling import in_few_tiles, meetings
 from dealsift.llm.words import in_pieces, per_text
 from dealsift.scaling import bloom
 from dealsift.scaling.graphs import connected_components
@@ -37,6 +38,7 @@ from dealsift.sources.scratch import materialize, temporary_results
 # A text of up to this many words is aligned with several others at once, if it has that many to meet.
 MAX_BATCHED_WORDS, MIN_BATCH = 4096, 4
 WORDS_PER_BATCH = 32_768
+BYTES_PER_WORD = 4
 
 
 @dataclass(frozen=True)
@@ -109,8 +111,8 @@ def _components(keyed: DataFrame, texts: DataFrame, members: DataFrame, settings
     possible = materialize(unsettled.join(_within_reach(unsettled, words, settings), "node", "left_semi"))
     if possible.isEmpty() or (unsettled := _unsettled(_pooled(possible))).isEmpty():
         return components
-    sides = F.when(F.col("component") == F.col("largest"), F.lit([False])).otherwise(F.lit([False, True]))
-    more_links = _aligned_links(unsettled.withColumn("is_left", F.explode(sides)).drop("largest"), words, settings)
+    is_outside = F.col("component") != F.col("largest")
+    more_links = _aligned_links(unsettled.withColumn("is_left", is_outside).drop("largest"), words, settings)
     return connected_components(links.unionByName(more_links))
 
 
@@ -156,9 +158,9 @@ def _unsettled(members: DataFrame) -> DataFrame:
 
 def _pooled(members: DataFrame) -> DataFrame:
     """Name each bucket after its member with the most buckets, so that texts do not meet anew for every band."""
-    counts = members.groupBy("node").agg(F.count("*").alias("buckets"))
+    counted = members.withColumn("buckets", F.count("*").over(Window.partitionBy("node")))
     hub = F.max_by("node", F.struct("buckets", "node")).alias("hub")
-    hubs = materialize(members.join(counts, "node").groupBy("group").agg(hub))
+    hubs = materialize(counted.groupBy("group").agg(hub))
     pooled = skew_join(members, hubs, ["group"], row_key=["node"])
     return pooled.select(F.col("hub").alias("group"), "node", "weight", "component").distinct()
 
@@ -195,28 +197,39 @@ def _within_reach(members: DataFrame, words: DataFrame, settings: DuplicateSetti
 
 
 def _aligned_links(entries: DataFrame, words: DataFrame, settings: DuplicateSettings) -> DataFrame:
-    """Enough links ``(a, b)`` to connect every left entry with the right entries of its group that it resembles."""
+    """Enough links ``(a, b)`` to connect every left entry with the other entries of its group that it resembles."""
 
-    def align(tile: pa.Table) -> pa.Table:
-        links = np.array(list(_links_in_tile(tile, settings)), np.int64).reshape(-1, 2)
-        return pa.table({"a": tile["node"].take(links[:, 0]), "b": tile["node"].take(links[:, 1])})
+    def align(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged: dict[int, int] = {}
+        for lefts, rights in meetings(in_pieces(tile, "words", BYTES_PER_WORD * settings.tile_kmers)):
+            if links := list(_links_between(lefts, rights, merged, settings)):
+                yield pa.record_batch([pa.array(ends, pa.int64()) for ends in zip(*links)], names=["a", "b"])
 
-    tiles = in_tiles(materialize(entries), settings.tile_kmers).join(words, "node")
+    tiles = in_few_tiles(materialize(entries), settings.tile_kmers).drop("weight").join(words, "node")
     return materialize(tiles.groupBy(*TILE).applyInArrow(align, "a long, b long"))
 
 
-def _links_in_tile(tile: pa.Table, settings: DuplicateSettings) -> Iterator[tuple[int, int]]:
-    """Align only texts that are not connected yet and share enough words for an alignment to succeed."""
-    words = Kmers.of(tile["words"], 1)
-    sizes, is_left, component = np.diff(words.offsets), tile["is_left"].to_numpy(), tile["component"].to_numpy().copy()
+def _links_between(
+    lefts: pa.RecordBatch, rights: pa.RecordBatch, merged: dict[int, int], settings: DuplicateSettings
+) -> Iterator[tuple[int, int]]:
+    """Align only texts that are not connected yet and share enough words for an alignment to succeed.
+
+    ``merged`` tells which component each has joined in this tile so far, and is kept up to date.
+    """
+    texts, count = pa.Table.from_batches([rights, lefts]), len(rights)
+    words, nodes = Kmers.of(texts["words"], 1), texts["node"].to_numpy()
+    sizes, component = np.diff(words.offsets), np.array([_root(merged, old) for old in texts["component"].to_pylist()])
     ids = pa.array(words.labelled()).dictionary_encode().indices.to_numpy().astype(np.intp)
-    for left in np.flatnonzero(is_left):
+    right_ids, right_offsets = ids[: words.offsets[count]], words.offsets[: count + 1]
+    is_only_right = ~rights["is_left"].to_numpy(zero_copy_only=False)
+    for left in range(count, len(texts)):
         in_left = np.zeros(len(ids), bool)
         in_left[ids[words.offsets[left] : words.offsets[left + 1]]] = True
-        longer = np.maximum(sizes, sizes[left])
+        longer = np.maximum(sizes[:count], sizes[left])
         max_edits = allowed_edits(longer, settings.min_similarity)
-        within_reach = longer - run_sums(in_left[ids], words.offsets, np.int64) <= max_edits
-        waiting = np.flatnonzero(within_reach & ~is_left)
+        within_reach = longer - run_sums(in_left[right_ids], right_offsets, np.int64) <= max_edits
+        # Two texts that are on both sides would otherwise meet twice.
+        waiting = np.flatnonzero(within_reach & (is_only_right | (nodes[:count] > nodes[left])))
         while len(waiting := waiting[component[waiting] != component[left]]):
             if len(waiting) >= MIN_BATCH and sizes[left] <= MAX_BATCHED_WORDS:
                 batch = waiting[: WORDS_PER_BATCH // sizes[left]]
@@ -227,5 +240,15 @@ def _links_in_tile(tile: pa.Table, settings: DuplicateSettings) -> Iterator[tupl
             waiting = waiting[len(batch) :]
             for right in batch[close]:
                 if component[right] != component[left]:
+                    merged[int(component[right])] = int(component[left])
                     component[component == component[right]] = component[left]
-                    yield left, right
+                    yield nodes[left], nodes[right]
+
+
+def _root(merged: dict[int, int], component: int) -> int:
+    passed = []
+    while component in merged:
+        passed.append(component)
+        component = merged[component]
+    merged.update(dict.fromkeys(passed, component))
+    return component

@@ -8,12 +8,14 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from dealsift.llm import near_duplicates
 from dealsift.llm.alignment import banded_distance, edit_distances
 from dealsift.llm.hash_filter import hash_filter, may_hold
 from dealsift.llm.near_duplicates import DuplicateSettings, drop_near_duplicates, group_near_duplicates
 from dealsift.llm.order_minhash import Kmers, SketchSettings, band_buckets, encode_words
 from dealsift.scaling.union_find import lowest_reachable
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, alphanumeric_words, by_repr, documents, edited, prose
+from tests.support import plan_of, recorded_stages
 
 SEQUENCES = st.lists(st.integers(0, 2), max_size=14)
 
@@ -129,6 +131,41 @@ def test_densely_edited_copies_are_linked_when_unlike_texts_lead_all_their_bucke
     assert sorted(found.select("doc_id", "group_id").collect()) == [(63, 60), (64, 61)]
 
 
+def links_in_one_group(spark, sides, tile_kmers):
+    """The links among texts of which only 0 and 1, 2 and 3 and so on resemble each other, and the rows shuffled."""
+    texts = [edited(prose(f"twin {node // 2}", 30), node % 2, node) for node in range(len(sides))]
+    words = spark.createDataFrame(pa.table({"node": range(len(texts)), "words": encode_words(pa.array(texts))}))
+    entries = spark.createDataFrame(pa.table({"node": range(len(texts)), "is_left": sides}))
+    entries = entries.selectExpr("0L AS group", "node", "26L AS weight", "node AS component", "is_left")
+    with recorded_stages(spark) as stages:
+        links = near_duplicates._aligned_links(entries, words, DuplicateSettings(tile_kmers=tile_kmers)).collect()
+    return sorted(map(sorted, links)), sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def test_the_rows_shuffled_for_a_group_grow_no_faster_than_the_group(spark):
+    (few, few_rows), (many, many_rows) = (links_in_one_group(spark, [True, False] * pairs, 52) for pairs in (50, 150))
+    assert many == [[node, node + 1] for node in range(0, 300, 2)] and few == many[:50]
+    assert many_rows <= 3.3 * few_rows
+
+
+def test_a_left_text_meets_every_other_once_in_tiles_of_any_size(spark):
+    sides = [True, True, True, False, False, True, False, False] * 100
+    expected = [[node, node + 1] for node in range(0, len(sides), 2) if sides[node] or sides[node + 1]]
+    for tile_kmers in (500, 4000, 200_000):
+        assert links_in_one_group(spark, sides, tile_kmers)[0] == expected
+
+
+def test_pooling_counts_the_buckets_of_a_text_without_a_join(spark, monkeypatch):
+    buckets = {10: [1, 2], 11: [2, 3], 12: [2, 3, 4], 13: [5, 6]}
+    rows = [(group, node, 1, node) for group, nodes in buckets.items() for node in nodes]
+    members = spark.createDataFrame(rows, "group long, node long, weight long, component long")
+    plans, materialize = [], near_duplicates.materialize
+    monkeypatch.setattr(near_duplicates, "materialize", lambda hubs: plans.append(plan_of(hubs)) or materialize(hubs))
+    pooled = near_duplicates._pooled(members).select("group", "node")
+    assert sorted(pooled.collect()) == [(2, 1), (2, 2), (2, 3), (2, 4), (6, 5), (6, 6)]
+    assert plans and not any("Join" in plan for plan in plans)
+
+
 def test_odd_rows_keep_one_of_each_kind(spark):
     docs = documents(spark, [*ODD_ROWS, (1, edited(LONG_TEXT, 100, 1)), (2, "A text, without an ID.")])
     kept = drop_near_duplicates(docs)
