@@ -24,6 +24,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
 
 
+def as_hash_table(lookup: DataFrame) -> DataFrame:
+    """Have a join hold the narrow ``lookup`` in memory and stream its other side, even beyond the broadcast limit.
+
+    Spark would otherwise sort both sides, and each task would hold its whole share of the wide one.
+    """
+    return lookup if fits_broadcast(lookup) else lookup.hint("shuffle_hash")
+
+
 def keys_fit_broadcast(rows: DataFrame, key: str) -> bool:
     """Whether a hash table of the distinct values of ``key`` is within the broadcast limit. It takes a scan to tell.
 

@@ -10,6 +10,7 @@ from dealsift.functions import record_cuts
 from dealsift.functions.documents import is_one_value
 from dealsift.functions.numbers import or_zero
 from dealsift.functions.text import first_that_applies
+from dealsift.scaling.sizing import as_hash_table
 from dealsift.scaling.skew import skew_join
 from dealsift.schemas import RAW_FIELDS
 from dealsift.sources import files
@@ -61,7 +62,7 @@ def read_elements(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         "first_number",
     )
     judged, described = materialize(judged), ["file_name", "written_at", "status"]
-    sound = judged.where(F.col("status") == OK)
+    sound = as_hash_table(judged.where(F.col("status") == OK))
     placed = skew_join(records.where(_is_filled()), sound, ["file_path"], row_key=["number"])
     place = F.col("number") - F.col("first_number") + 1
     elements = placed.select(*described, place.alias("pos"), F.col("text").alias("content"))

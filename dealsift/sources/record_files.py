@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dealsift.scaling.sizing import as_hash_table
 from dealsift.sources import files
 from dealsift.sources.scratch import materialize, temporary_results
 
@@ -67,7 +68,7 @@ def scan_records(spark: SparkSession, paths: str | Sequence[str], syntax: Syntax
     with temporary_results() as keep:
         blocks = materialize(_summarized_blocks(scan, syntax), rows_per_group=BLOCKS_AT_ONCE)
         plan = keep(_settled(blocks.drop("data"), syntax))
-        sound = plan.where(F.isnull("fault")).drop("fault", "modified_at")
+        sound = as_hash_table(plan.where(F.isnull("fault")).drop("fault", "modified_at"))
         pieces = keep(_cut(blocks.select(*_BLOCK, "data").join(sound, _BLOCK), syntax))
     joined = materialize(_joined(pieces.where("is_fragment")))
     records = pieces.where(~F.col("is_fragment")).select(*joined.columns).unionByName(joined)

@@ -19,7 +19,7 @@ from dealsift.session import session_settings
 from dealsift.sources import csv_files, json_files, record_files
 from dealsift.sources.versions import QUARANTINE, ROWS, VersionedFolder
 from tests.awkward_tables import BROKEN_FILES
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 TRICKY = ["}", "{", "]", "[", ",", '"', "\\", '\\"', "},{", '"},{"', "\n", "\r", " ", "é🚀", "a"]
 # Bytes per split and per block: whole files, splits that end inside records, and a block for every stretch.
@@ -200,3 +200,12 @@ def test_the_audit_measures_every_lead_column_of_every_file(spark, tmp_path):
         "header": ("ok", 0, 0, 0, 0),
         "void": ("empty", 0, 0, 0, 0),
     }
+
+
+def test_the_contents_of_files_are_not_sorted_beyond_the_broadcast_limit(spark, as_on_a_cluster, tmp_path):
+    values = tricky_records(1, 20)
+    with patch.object(record_files, "_cut", wraps=record_files._cut) as cut:
+        elements = json_files.read_elements(spark, write_files(tmp_path / "inbox", {"a.json": json.dumps(values)}))
+    for plan in map(plan_of, (cut.call_args.args[0], elements)):
+        assert "Join" in plan and "Sort" not in plan
+    assert [json.loads(row.content) for row in sorted(elements.select("pos", "content").collect())] == values
