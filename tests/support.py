@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -109,7 +110,14 @@ def recorded_stages(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    stages.extend(map(context._jsc.sc().statusStore().lastStageAttempt, numbers))
+    # A long session forgets skipped stages, which have no metrics, but keeps the last 900 of those that ran.
+    assert len(numbers) < 900
+    for number in numbers:
+        try:
+            stages.append(context._jsc.sc().statusStore().lastStageAttempt(number))
+        except Py4JJavaError as error:
+            assert "No stage with id" in str(error)
+    assert stages
 
 
 @contextmanager
